@@ -11,19 +11,19 @@ from gaugeline.operators.skew import join_in_period
 from gaugeline.operators.stations import ALERT_LEVELS, alert_heights, alert_levels, alert_stage
 from gaugeline.plans.validation import Validation
 from gaugeline.session import materialize
-from gaugeline.variables import SERIES, WATERLEVEL
+from gaugeline.variables import SERIES, SERIES_NO, WATERLEVEL
 
 
 def _with_station(pairs: DataFrame, validation: Validation, facts: DataFrame) -> DataFrame:
     """Join facts about stations to their pairs without gathering a long series in one task."""
-    periods = validation.series.select(*SERIES, "start_t", "end_t").join(facts, "station_id")
-    return join_in_period(pairs, materialize(periods, "station-facts"), SERIES)
+    periods = validation.series.select(*SERIES_NO, *SERIES, "start_t", "end_t").join(facts, "station_id")
+    return join_in_period(pairs.drop(*SERIES), materialize(periods, "station-facts"), SERIES_NO)
 
 
 def errors_by_flood_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's water-level error by observed alert stage and by rising, falling or steady water."""
     validation = Validation.of(spark, data_dir, WATERLEVEL)
-    pairs = with_neighbours(materialize(validation.pairs, "pairs"), SERIES, "day", ["obs"])
+    pairs = with_neighbours(materialize(validation.pairs.drop(*SERIES), "pairs"), SERIES_NO, "block", ["obs"])
     limb = """CASE WHEN prev_obs IS NULL THEN 'unknown' WHEN obs > prev_obs THEN 'rising'
                    WHEN obs < prev_obs THEN 'falling' ELSE 'steady' END AS limb"""
     return (

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import HOUR, SPAN, wall_clock
 from gaugeline.functions.columns import exprs
-from gaugeline.operators.metrics import daily_moments, series_metrics, trapezoid, with_metrics
+from gaugeline.operators.metrics import block_moments, trapezoid, with_metrics
 from gaugeline.operators.ordered import in_overlapping_blocks, with_neighbours, with_running_sums
 from gaugeline.plans.validation import Validation
 from gaugeline.session import materialize
-from gaugeline.variables import DISCHARGE, SERIES, WATERLEVEL
+from gaugeline.variables import DISCHARGE, SERIES, SERIES_NO, WATERLEVEL
 
 TRAILING_WINDOW = 6 * HOUR
 
@@ -20,7 +20,7 @@ _QUANTILE_ACCURACY = 5000
 
 def efficiency_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' Kling-Gupta components, and its mean square error split into offset, amplitude and timing."""
-    return series_metrics(Validation.of(spark, data_dir).pairs).select(
+    return Validation.of(spark, data_dir).alignment.metrics.select(
         *SERIES,
         "n_points",
         "r",
@@ -37,7 +37,8 @@ def efficiency_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' scores for every calendar day on its own, to see when a long simulation goes wrong."""
-    return with_metrics(daily_moments(Validation.of(spark, data_dir).pairs)).select(
+    alignment = Validation.of(spark, data_dir).alignment
+    return alignment.named(with_metrics(block_moments(alignment.pairs, SERIES_NO, "day"))).select(
         *SERIES,
         wall_clock("day").alias("day_start"),
         "n_points",
@@ -47,10 +48,10 @@ def daily_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_errors(pairs: DataFrame, length: int = TRAILING_WINDOW) -> DataFrame:
     """Add to each pair its error and the count, bias and RMSE of the pairs less than ``length`` before it."""
-    trailing = Window.partitionBy(*SERIES, "block").orderBy("t").rangeBetween(1 - length, 0)
+    trailing = Window.partitionBy(*SERIES_NO, "block").orderBy("t").rangeBetween(1 - length, 0)
     error = F.col("error_m")
     return (
-        in_overlapping_blocks(pairs.selectExpr(*SERIES, "t", "sim - obs AS error_m"), SPAN, look_back=length)
+        in_overlapping_blocks(pairs.selectExpr("*", "sim - obs AS error_m"), SPAN, look_back=length)
         .select(
             "*",
             F.count("*").over(trailing).alias("window_points"),
@@ -71,12 +72,12 @@ def rolling_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mass_curves(pairs: DataFrame) -> DataFrame:
     """Add to each pair the observed and simulated volume from its series' first pair up to it."""
-    steps = with_neighbours(materialize(pairs, "pairs"), SERIES, "day", ["t", "obs", "sim"])
+    steps = with_neighbours(materialize(pairs, "pairs"), SERIES_NO, "block", ["t", "obs", "sim"])
     segments = {
         f"{side}_volume_m3": F.expr(f"coalesce({trapezoid('prev_t', f'prev_{side}', 't', side)}, 0D)")
         for side in ("obs", "sim")
     }
-    return with_running_sums(steps, SERIES, "day", segments).select(*pairs.columns, *segments)
+    return with_running_sums(steps, SERIES_NO, "block", segments).select(*pairs.columns, *segments)
 
 
 def cumulative_volume_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import wall_clock
+from gaugeline.functions.clock import DAY, wall_clock
 from gaugeline.functions.columns import exprs
 from gaugeline.operators import solver_files
-from gaugeline.operators.metrics import daily_moments, merged_moments
-from gaugeline.operators.ordered import interpolate, partitioned_by_block, peak, with_neighbours
+from gaugeline.operators.interpolation import interpolate
+from gaugeline.operators.metrics import block_moments, merged_moments
+from gaugeline.operators.ordered import partitioned_by_block, peak, with_neighbours
 from gaugeline.operators.ranking import with_successor
 from gaugeline.operators.runs import run_catalogs
 from gaugeline.operators.skew import salted_join
@@ -61,9 +62,10 @@ def reach_volume_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Both ends of a reach stand in one line, so their series need no join. They are integrated like a pair.
     ends = [*SOLVER_COLUMN, "next_i_id"]
-    picks = run_reaches.select(*ends, "position", "next_position")
-    flows = solver_files.pick_cells(validation.lines, picks, obs="position", sim="next_position")
-    volumes = merged_moments(daily_moments(flows, ends), ends).where("n_points > 1")
+    timed = solver_files.timed_lines(validation.lines)
+    picks = solver_files.on_each_day(run_reaches.select(*ends, "position", "next_position").distinct(), timed)
+    flows = solver_files.pick_cells(solver_files.time_steps(timed), picks, obs="position", sim="next_position")
+    volumes = merged_moments(block_moments(flows, ends, "day"), ends, "day").where("n_points > 1")
     return run_reaches.join(volumes, ends).selectExpr(
         "run_id",
         "section_id AS upstream_section_id",
@@ -93,8 +95,8 @@ def solver_oscillations(spark: SparkSession, data_dir: str) -> DataFrame:
     validation = Validation.of(spark, data_dir, WATERLEVEL)
     zigzags = reversals(validation.solver_values).groupBy(*SOLVER_COLUMN).agg(
         F.count("*").alias("reversals"),
-        wall_clock(F.min("t")).alias("first_ts"),
-        wall_clock(F.max("t")).alias("last_ts"),
+        wall_clock("min(t)").alias("first_ts"),
+        wall_clock("max(t)").alias("last_ts"),
         F.max("swing").alias("max_swing_m"),
     )
     return validation.per_run(zigzags.where(F.col("reversals") >= LEAST_REVERSALS)).drop("variable")
@@ -124,7 +126,7 @@ def _variants(validation: Validation, values: DataFrame) -> DataFrame:
 def run_field_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each variant's water level differs from its study's baseline, section by section."""
     validation = Validation.of(spark, data_dir, WATERLEVEL)
-    values = materialize(validation.solver_values, "solver-values")
+    values = materialize(validation.solver_values, "solver-values").withColumn("block", F.expr(f"t DIV {DAY}"))
     variants = _variants(validation, values)
     # A file is compared once, under the first run that uses it. The variants of a large study are dealt
     # into lanes, each with its own copy of the baseline.
@@ -136,7 +138,7 @@ def run_field_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     keys = ["baseline_run_id", "lane", "i_id"]
     lanes = comparisons.selectExpr("baseline_run_id", "lane", "baseline_file AS file_path").distinct()
-    probes = values.join(comparisons, "file_path").selectExpr(*keys, "t", "first_user", "value AS level")
+    probes = values.join(comparisons, "file_path").selectExpr(*keys, "block", "t", "first_user", "value AS level")
     statistics = {
         "n_points": "count(*)",
         "mean_diff_m": "avg(level - baseline)",

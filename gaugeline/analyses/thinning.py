@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import DAY, floor_to, wall_clock
+from gaugeline.functions.clock import wall_clock
 from gaugeline.functions.columns import exprs
 from gaugeline.operators import solver_files
-from gaugeline.operators.ordered import interpolate, peak, with_neighbours
+from gaugeline.operators.interpolation import interpolate
+from gaugeline.operators.ordered import peak, with_neighbours
 from gaugeline.operators.ranking import with_rank
 from gaugeline.operators.skew import join_in_period
 from gaugeline.plans.validation import Validation
@@ -72,28 +73,27 @@ def _thinned_by_stretch(values: DataFrame, tolerance: float) -> DataFrame:
         return _thin_stretches(stretches, tolerance)
 
     kept = materialize(
-        values.groupBy(*SOLVER_COLUMN, "stretch")
+        values.groupBy(*SOLVER_COLUMN, "block")
         .agg(F.sort_array(F.collect_list(F.struct("t", "value"))).alias("points"))
-        .select(*SOLVER_COLUMN, F.inline(thin("points"))),
+        .select(*SOLVER_COLUMN, "block", F.inline(thin("points"))),
         "thinned",
     )
     landmarks = kept.groupBy(*SOLVER_COLUMN).agg(*exprs(start_t="min(t)", end_t="max(t)"), *peak())
     return join_in_period(kept, landmarks, SOLVER_COLUMN).selectExpr(
-        *SOLVER_COLUMN, "t", "value", "t NOT IN (start_t, end_t, peak_t) AS optional", "pinned AND optional AS loose"
+        *SOLVER_COLUMN, "block", "t", "value", "t NOT IN (start_t, end_t, peak_t) AS optional", "pinned AND optional AS loose"
     )
 
 
 def _weed_once(kept: DataFrame, values: DataFrame, tolerance: float, seed: int) -> DataFrame:
     """Try leaving out some loose points, no two of them adjacent. Each either goes or proves to be needed."""
     lot = F.expr(f"if(loose, struct(hash(t, {seed}) AS draw, t), struct(2147483647 AS draw, t))")
-    tickets = kept.withColumns({"day": floor_to("t", DAY), "lot": lot})
     trial = materialize(
-        with_neighbours(tickets, SOLVER_COLUMN, "day", ["t", "lot"]).withColumn(
+        with_neighbours(kept.withColumn("lot", lot), SOLVER_COLUMN, "block", ["t", "lot"]).withColumn(
             "on_trial", F.expr("loose AND lot < prev_lot AND lot < next_lot")
         ),
         "thinning-trial",
     )
-    redrawn = interpolate(trial.where("NOT on_trial"), values.selectExpr(*SOLVER_COLUMN, "t", "value AS exact"), SOLVER_COLUMN)
+    redrawn = interpolate(trial.where("NOT on_trial"), values.selectExpr(*SOLVER_COLUMN, "block", "t", "value AS exact"), SOLVER_COLUMN)
     strained = redrawn.where(F.abs(F.col("exact") - F.col("value")) > tolerance).select(*SOLVER_COLUMN, "prev_t")
     # The neighbours of a dropped point face a longer segment and have to be tried again.
     verdicts = (
@@ -117,9 +117,8 @@ def thin_files(
     tolerance = tolerance_m + _SLACK_M
     wanted = lines.join(files.select("file_path"), "file_path", "left_semi")
     steps = with_rank(solver_files.timed_lines(wanted).where("t IS NOT NULL"), ["file_path"], ["t"])
-    stretches = steps.selectExpr(*lines.columns, f"(rank - 1) DIV {steps_per_stretch} AS stretch")
-    days = steps.select("file_path", "day").distinct()
-    values = solver_files.cell_values(stretches, solver_files.header_columns(wanted), days)
+    stretches = steps.withColumn("block", F.expr(f"(rank - 1) DIV {steps_per_stretch}"))
+    values = solver_files.cell_values(stretches, solver_files.header_columns(wanted))
     kept, finished = _thinned_by_stretch(values, tolerance), None
     for seed in count():
         shares = kept.groupBy("file_path").agg(F.expr("count_if(loose) / count(*) AS share"))

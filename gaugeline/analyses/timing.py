@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import DAY, HOUR, MINUTE, floor_to, micros, wall_clock
 from gaugeline.functions.columns import exprs
-from gaugeline.operators.ordered import interpolate, peak
+from gaugeline.operators.alignment import ON_TIME_AXIS, Alignment
+from gaugeline.operators.ordered import peak
 from gaugeline.operators.ranking import with_successor
 from gaugeline.operators.skew import join_in_period
 from gaugeline.plans.validation import Validation
-from gaugeline.variables import SERIES, WATERLEVEL
+from gaugeline.variables import SERIES, SERIES_NO, WATERLEVEL
 
 SHIFT_STEP_MINUTES = 20
 LARGEST_SHIFT_MINUTES = 180
@@ -19,7 +20,7 @@ WARP_REACH = 3 * HOUR
 LEAST_POINTS = 6
 
 
-def time_shifts(simulated: DataFrame, observed: DataFrame) -> DataFrame:
+def time_shifts(alignment: Alignment) -> DataFrame:
     """For each series, the shift of the simulation under which the error varies least.
 
     Observations a whole number of steps apart need the simulation at largely the same times. A day's such
@@ -29,35 +30,34 @@ def time_shifts(simulated: DataFrame, observed: DataFrame) -> DataFrame:
     step, reach = SHIFT_STEP_MINUTES * MINUTE, LARGEST_SHIFT_MINUTES * MINUTE
     shifts = range(-LARGEST_SHIFT_MINUTES, LARGEST_SHIFT_MINUTES + 1, SHIFT_STEP_MINUTES)
     teeth = (
-        observed.groupBy(*SERIES, floor_to("t", DAY), F.pmod("t", F.lit(step)))
+        alignment.observed.groupBy(*ON_TIME_AXIS, floor_to("t", DAY), F.pmod("t", F.lit(step)))
         .agg(*exprs(comb="min(t)", last_t="max(t)", seen="map_from_entries(collect_list(struct(t, obs)))"))
-        .selectExpr(*SERIES, "comb", "seen", f"explode(sequence(comb - {reach}, last_t + {reach}, {step}L)) AS t")
-        .selectExpr(*SERIES, "comb", "t", "try_element_at(seen, t) AS obs")
+        .selectExpr(*ON_TIME_AXIS, "comb", "seen", f"explode(sequence(comb - {reach}, last_t + {reach}, {step}L)) AS t")
+        .selectExpr(*ON_TIME_AXIS, "comb", "t", "try_element_at(seen, t) AS obs")
     )
-    along_comb = Window.partitionBy(*SERIES, "comb").orderBy("t")
+    along_comb = Window.partitionBy("comb", *SERIES_NO).orderBy("t")
     shifted = F.array(*(F.lead("sim", shift // SHIFT_STEP_MINUTES).over(along_comb) for shift in shifts))
     spreads = {shift: f"stddev_pop(shifted[{place}] - obs)" for place, shift in enumerate(shifts)}
     trials = ", ".join(
         f"struct(round({spread}, 9) AS rounded, {abs(shift)} AS size, {shift} AS shift, {spread} AS spread)"
         for shift, spread in spreads.items()
     )
-    return (
-        interpolate(simulated, teeth, SERIES, name="sim")
+    best = (
+        alignment.simulated_at(teeth)
         .withColumn("shifted", shifted)
         .where(f"obs IS NOT NULL AND shifted[0] IS NOT NULL AND shifted[{len(shifts) - 1}] IS NOT NULL")
-        .groupBy(*SERIES)
+        .groupBy(*SERIES_NO)
         .agg(*exprs(n_points="count(*)", best=f"least({trials})", unshifted_spread_m=spreads[0]))
         .where(F.col("n_points") >= LEAST_POINTS)
-        .selectExpr(
-            *SERIES, "n_points", "best.shift AS best_shift_minutes", "best.spread AS best_spread_m", "unshifted_spread_m"
-        )
+    )
+    return alignment.named(best).selectExpr(
+        *SERIES, "n_points", "best.shift AS best_shift_minutes", "best.spread AS best_spread_m", "unshifted_spread_m"
     )
 
 
 def best_time_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many minutes the simulated water level runs late (positive) or early at each station."""
-    validation = Validation.of(spark, data_dir, WATERLEVEL)
-    return time_shifts(validation.simulated, validation.observed).drop("variable")
+    return time_shifts(Validation.of(spark, data_dir, WATERLEVEL).alignment).drop("variable")
 
 
 def _cheapest_paths(t: np.ndarray, obs: np.ndarray, sim: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -100,41 +100,42 @@ def warped_errors(pairs: DataFrame) -> DataFrame:
     """Each series' and day's mean absolute error, plain and after warping time. A day has at most 1,440 pairs."""
     warped_mae = F.arrow_udf(_warping_costs, "double")("points") / F.col("n_points")
     return (
-        pairs.groupBy(*SERIES, "day")
+        pairs.groupBy(*SERIES_NO, "day")
         .agg(*exprs(n_points="count(*)", mae_m="avg(abs(sim - obs))", points="sort_array(collect_list(struct(t, obs, sim)))"))
         .where(F.col("n_points") >= LEAST_POINTS)
-        .select(*SERIES, "day", "n_points", "mae_m", F.least(warped_mae, "mae_m").alias("warped_mae_m"))
+        .select(*SERIES_NO, "day", "n_points", "mae_m", F.least(warped_mae, "mae_m").alias("warped_mae_m"))
     )
 
 
 def warped_hydrograph_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each day's water-level shapes agree once timing errors of up to three hours are forgiven."""
-    return warped_errors(Validation.of(spark, data_dir, WATERLEVEL).pairs).select(
+    alignment = Validation.of(spark, data_dir, WATERLEVEL).alignment
+    return alignment.named(warped_errors(alignment.pairs)).select(
         "run_id", "station_id", wall_clock("day").alias("day_start"), "n_points", "mae_m", "warped_mae_m"
     )
 
 
 def peak_sampling_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each simulated peak the metrics miss by looking only at the times of observations."""
-    validation = Validation.of(spark, data_dir)
+    alignment = Validation.of(spark, data_dir).alignment
     full = (
-        validation.simulated.groupBy(*SERIES)
+        alignment.simulated.groupBy(*SERIES_NO)
         .agg(*peak(), *exprs(start_t="min(t)", end_t="max(t)"))
         .withColumnsRenamed({"peak_value": "full_peak", "peak_t": "full_peak_t"})
     )
-    return (
-        join_in_period(validation.pairs, full, SERIES)
-        .groupBy(*SERIES, "full_peak", "full_peak_t")
+    peaks = (
+        join_in_period(alignment.pairs, full, SERIES_NO)
+        .groupBy(*SERIES_NO, "full_peak", "full_peak_t")
         .agg(*peak("sim"), *exprs(minutes_to_nearest_pair=f"min(abs(t - full_peak_t)) / {MINUTE}"))
-        .select(
-            *SERIES,
-            F.col("peak_value").alias("paired_peak"),
-            wall_clock("peak_t").alias("paired_peak_time"),
-            "full_peak",
-            wall_clock("full_peak_t").alias("full_peak_time"),
-            F.expr("greatest(full_peak - peak_value, 0D) AS loss"),
-            "minutes_to_nearest_pair",
-        )
+    )
+    return alignment.named(peaks).select(
+        *SERIES,
+        F.col("peak_value").alias("paired_peak"),
+        wall_clock("peak_t").alias("paired_peak_time"),
+        "full_peak",
+        wall_clock("full_peak_t").alias("full_peak_time"),
+        F.expr("greatest(full_peak - peak_value, 0D) AS loss"),
+        "minutes_to_nearest_pair",
     )
 
 

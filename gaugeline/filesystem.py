@@ -27,6 +27,11 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return _locate(spark, location)[1].toUri().getPath().rstrip("/")
 
 
+def root_of(spark: SparkSession, location: str) -> str:
+    """The URI of the top folder of the file system that holds a location, ending in a slash."""
+    return _locate(spark, location)[1].toUri().resolve("/").toString()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """List the names directly inside a folder; an absent folder is empty."""
     system, path = _locate(spark, folder)

@@ -2,13 +2,13 @@
 
 Gauges and solvers both record local time without a zone. Operators carry it in a column ``t`` as
 microseconds since 1970-01-01 00:00 on that clock, which no session time zone can shift, and results
-show it as ``timestamp_ntz``.
+show it as ``timestamp_ntz``. Each function takes column names or SQL formulas.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import ColumnOrName, as_column
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
@@ -18,26 +18,25 @@ DAY = 24 * HOUR
 SPAN = 32 * DAY
 
 
-def epoch() -> Column:
-    """The wall-clock time at which ``t`` is zero."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
-def wall_clock(t: ColumnOrName) -> Column:
+def wall_clock(t: str) -> Column:
     """Turn microseconds into a ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", t, epoch())
+    return F.expr(f"timestampadd(MICROSECOND, {t}, {EPOCH})")
 
 
-def micros(timestamp: ColumnOrName) -> Column:
+def micros(timestamp: str) -> Column:
     """Turn a ``timestamp_ntz`` into microseconds."""
-    return ((as_column(timestamp) - epoch()).cast("decimal(18,6)") * SECOND).cast("bigint")
+    return F.expr(f"bigint(CAST({timestamp} - {EPOCH} AS decimal(18, 6)) * {SECOND})")
+
+
+def _floor(t: str, width: int) -> str:
+    return f"{t} - pmod({t}, {width}L)"
 
 
-def floor_to(t: ColumnOrName, width: int) -> Column:
+def floor_to(t: str, width: int) -> Column:
     """The start of the period of the given width that holds ``t``."""
-    return as_column(t) - F.pmod(t, F.lit(width))
+    return F.expr(_floor(t, width))
 
 
-def periods_between(start: ColumnOrName, end: ColumnOrName, width: int) -> Column:
+def periods_between(start: str, end: str, width: int) -> Column:
     """The starts of all periods of the given width that the closed range touches, as an array."""
-    return F.sequence(floor_to(start, width), floor_to(end, width), F.lit(width))
+    return F.expr(f"sequence({_floor(start, width)}, {_floor(end, width)}, {width}L)")

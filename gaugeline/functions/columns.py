@@ -16,10 +16,9 @@ def exprs(**formulas: str) -> list[Column]:
     return [F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()]
 
 
-def finite(column: ColumnOrName) -> Column:
+def finite(formula: str) -> Column:
     """Replace NaN and infinities by null, the library's only missing value."""
-    value = as_column(column)
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.expr(f"if(abs({formula}) < double('inf'), {formula}, NULL)")
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -1,9 +1,8 @@
 """Grades for the Nash-Sutcliffe efficiency."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import ColumnOrName, as_column
+from gaugeline.functions.columns import exprs
 
 # The rating bands of Moriasi et al. (2007), best first: exclusive lower limit, grade, display colour.
 BANDS = (
@@ -17,15 +16,12 @@ NO_DATA = ("No data", "#d9d9d9")
 COLORS = dict([*(band[1:] for band in BANDS), BELOW_ALL_BANDS, NO_DATA])
 
 
-def grade(nse: ColumnOrName = "nse") -> list[Column]:
-    """The columns ``index_score`` and ``index_color`` for an efficiency."""
-    nse = as_column(nse)
-    missing = nse.isNull() | nse.isNaN()
-    score, color = F.when(missing, NO_DATA[0]), F.when(missing, NO_DATA[1])
-    for limit, band_score, band_color in BANDS:
-        above = nse > limit
-        score, color = score.when(above, band_score), color.when(above, band_color)
-    return [
-        score.otherwise(BELOW_ALL_BANDS[0]).alias("index_score"),
-        color.otherwise(BELOW_ALL_BANDS[1]).alias("index_color"),
-    ]
+def grade(nse: str = "nse") -> list[Column]:
+    """The columns ``index_score`` and ``index_color`` for the efficiency in the named column."""
+    cases = [(f"{nse} IS NULL OR isnan({nse})", NO_DATA), *((f"{nse} > {limit}D", shown) for limit, *shown in BANDS)]
+
+    def choose(part: int) -> str:
+        branches = " ".join(f"WHEN {applies} THEN '{shown[part]}'" for applies, shown in cases)
+        return f"CASE {branches} ELSE '{BELOW_ALL_BANDS[part]}' END"
+
+    return exprs(index_score=choose(0), index_color=choose(1))

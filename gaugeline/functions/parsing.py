@@ -1,47 +1,55 @@
-"""Tolerant parsing of text cells: whatever cannot be read becomes null and never fails a job."""
+"""Tolerant parsing of text cells: whatever cannot be read becomes null and never fails a job.
+
+Each function takes a column name or an SQL formula.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import SECOND, epoch
-from gaugeline.functions.columns import ColumnOrName, as_column
+from gaugeline.functions.clock import SECOND
 
 _DECIMAL_CHARACTERS = r"^[-+.0-9eE ]++\z"
-_MINUTE_PATTERN = r"^\d\d\d\d-\d\d-\d\d \d\d:\d\d\z"
+_GAUGE_TIME = "yyyy-MM-dd HH:mm"
 _LAST_SOLVER_SECOND = 9e9
 
 
-def number(text: ColumnOrName) -> Column:
+def number(text: str) -> Column:
     """Read finite ASCII decimal notation, ignoring spaces around it.
 
     The cast alone would also accept ``nan``, ``inf``, ``1d`` and hexadecimal notation.
     """
-    text = as_column(text)
-    parsed = F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))
-    return F.nullif(F.nullif(parsed, F.lit(float("inf"))), F.lit(float("-inf")))
+    parsed = f"if({text} RLIKE r'{_DECIMAL_CHARACTERS}', try_cast({text} AS double), NULL)"
+    return F.expr(f"nullif(nullif({parsed}, double('inf')), double('-inf'))")
 
 
-def stripped(text: ColumnOrName) -> Column:
+def stripped(text: str) -> Column:
     """Remove white space of any script from both ends."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+    return F.expr(rf"regexp_replace({text}, r'(?U)^\s+|\s+\z', '')")
 
 
-def is_true(text: ColumnOrName) -> Column:
+def is_true(text: str) -> Column:
     """True for the word TRUE in any case; false for everything else, null included."""
     return F.upper(stripped(text)).eqNullSafe("TRUE")
 
 
-def gauge_time(text: ColumnOrName) -> Column:
-    """Read a real time written exactly as ``yyyy-MM-dd HH:mm`` into microseconds."""
-    text = as_column(text)
-    seconds = (text.try_cast("timestamp_ntz") - epoch()).cast("bigint")
-    return F.when(text.rlike(_MINUTE_PATTERN), seconds * SECOND)
+def gauge_time(text: str) -> Column:
+    """Read a real time written exactly as ``yyyy-MM-dd HH:mm`` as a ``timestamp_ntz``.
+
+    The cast checks the digits and the calendar, but also accepts other layouts. Looking at a few bytes
+    rules those out at a fraction of the cost of a regular expression.
+    """
+    separators = [(place, mark) for place, mark in enumerate(_GAUGE_TIME, start=1) if not mark.isalpha()]
+    layout = [
+        f"octet_length({text}) = {len(_GAUGE_TIME)}",
+        *(f"substr(binary({text}), {place}, 1) = binary('{mark}')" for place, mark in separators),
+        f"substr(binary({text}), -1) >= binary('0') AND substr(binary({text}), -1) <= binary('9')",
+    ]
+    return F.expr(f"if({' AND '.join(layout)}, try_cast({text} AS timestamp_ntz), NULL)")
 
 
-def solver_time(seconds: ColumnOrName) -> Column:
+def solver_time(seconds: str) -> Column:
     """Turn a solver's TIME into the nearest microsecond; null if it is no plausible time."""
-    seconds = as_column(seconds)
-    whole = F.floor(seconds)
     # Scaling only the fraction keeps all the digits of a large TIME.
-    fraction = F.floor((seconds - whole) * SECOND + 0.5)
-    return F.when(seconds.between(0, _LAST_SOLVER_SECOND), whole * SECOND + fraction)
+    fraction = f"floor(({seconds} - floor({seconds})) * {SECOND} + 0.5D)"
+    plausible = f"{seconds} >= 0 AND {seconds} <= {_LAST_SOLVER_SECOND}D"
+    return F.expr(f"if({plausible}, floor({seconds}) * {SECOND} + {fraction}, NULL)")

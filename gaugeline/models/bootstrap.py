@@ -61,7 +61,7 @@ def efficiency_intervals(pairs: DataFrame) -> DataFrame:
     summary = F.struct("block", *_BLOCK_SUMMARY)
     seed = F.shiftrightunsigned(F.xxhash64(*SERIES), 1)
     return (
-        pairs.groupBy(*SERIES, "day", floor_to("t", BLOCK_LENGTH).alias("block"))
+        pairs.groupBy(*SERIES, floor_to("t", BLOCK_LENGTH).alias("block"))
         .agg(*exprs(**_BLOCK_SUMMARY))
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(summary)).alias("summaries"), *exprs(blocks="count(*)", varies="min(low) < max(high)"))

@@ -11,7 +11,7 @@ from gaugeline.operators.ordered import in_overlapping_blocks, with_running_sums
 from gaugeline.operators.skew import join_in_period
 from gaugeline.plans.validation import Validation
 from gaugeline.session import materialize
-from gaugeline.variables import SERIES, WATERLEVEL
+from gaugeline.variables import SERIES, SERIES_NO, WATERLEVEL
 
 LEAST_TRAINING_PAIRS = 12
 LEAD_TIME = HOUR
@@ -25,7 +25,7 @@ _RIDGE_PENALTY = 1e-4
 
 def _with_split(rows: DataFrame) -> DataFrame:
     """Mark the earliest three quarters of each series ``is_training``."""
-    numbered = with_running_sums(rows, SERIES, "day", {"row_no": F.lit(1)})
+    numbered = with_running_sums(rows, SERIES_NO, "block", {"row_no": F.lit(1)})
     return numbered.select(*rows.columns, F.expr("row_no <= 3 * row_no_total DIV 4 AS is_training"))
 
 
@@ -35,7 +35,7 @@ def linear_corrections(pairs: DataFrame) -> DataFrame:
     training = "FILTER (WHERE is_training)"
     lines = (
         _with_split(pairs)
-        .groupBy(*SERIES)
+        .groupBy(*SERIES_NO)
         .agg(
             *exprs(
                 train_points="count_if(is_training)",
@@ -49,7 +49,7 @@ def linear_corrections(pairs: DataFrame) -> DataFrame:
         .where(f"train_points >= {LEAST_TRAINING_PAIRS} AND varies")
     )
     return (
-        join_in_period(pairs, lines, SERIES)
+        join_in_period(pairs, lines, SERIES_NO)
         .groupBy(*SERIES)
         .agg(
             *exprs(
@@ -92,7 +92,7 @@ def error_forecasts(pairs: DataFrame) -> DataFrame:
     One ridge regression over all series learns how the error moves on from its recent drift and from the
     simulated rise. No feature sees an observation after the issue time.
     """
-    by_time = Window.partitionBy(*SERIES, "block").orderBy("t")
+    by_time = Window.partitionBy(*SERIES_NO, "block").orderBy("t")
     earlier = {
         f"{side}_{hours}": F.max(side).over(by_time.rangeBetween(-hours * LEAD_TIME, -hours * LEAD_TIME))
         for hours in range(1, _HOURS_REMEMBERED + 1)

@@ -8,7 +8,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.operators.metrics import series_metrics
 from gaugeline.plans.validation import Validation
 from gaugeline.session import materialize
 from gaugeline.variables import DISCHARGE
@@ -81,6 +80,6 @@ def cluster_patterns(points: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 
 def error_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discharge comparisons of all runs in five clusters of like failure, as a guide to calibration."""
-    components = series_metrics(Validation.of(spark, data_dir, DISCHARGE).pairs).where(F.col("n_points") >= LEAST_POINTS)
+    components = Validation.of(spark, data_dir, DISCHARGE).alignment.metrics.where(F.col("n_points") >= LEAST_POINTS)
     ratios = (f"least(greatest({ratio}, 0D), {LARGEST_RATIO}D) AS {ratio}" for ratio in _AXES[1:])
     return cluster_patterns(components.dropna(subset=list(_AXES)).selectExpr("run_id", "station_id", "r", *ratios))

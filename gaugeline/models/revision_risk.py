@@ -44,7 +44,7 @@ def revision_risks(downloads: DataFrame) -> DataFrame:
     }
     cases = materialize(
         in_overlapping_blocks(review_cases(downloads), SPAN, look_back=_NEIGHBOURHOOD, look_ahead=_NEIGHBOURHOOD)
-        .withColumns({**above, "ts": wall_clock(t)})
+        .withColumns({**above, "ts": wall_clock("t")})
         .where("at_home")
         .select("station_id", "ts", "value", *exprs(**labels, **_FEATURES)),
         "review-cases",

@@ -1,52 +1,108 @@
 """Bring observations and simulations onto one datum and one time axis."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.clock import DAY, MINUTE, floor_to
+from gaugeline.functions.columns import exprs
+from gaugeline.operators.interpolation import interpolate_in_blocks, with_borders
+from gaugeline.operators.metrics import series_metrics
 from gaugeline.operators.observations import readings
-from gaugeline.operators.ordered import interpolate
 from gaugeline.operators.skew import join_in_period
-from gaugeline.operators.solver_files import cell_values
-from gaugeline.variables import RECORD, SERIES, SOLVER_COLUMN, WATERLEVEL
+from gaugeline.operators.solver_files import pick_cells, time_steps, timed_lines
+from gaugeline.session import rows_per_block
+from gaugeline.variables import RECORD, SERIES, SERIES_NO, WATERLEVEL
 
+# What places a time on a series' axis of blocks.
+ON_TIME_AXIS = [*SERIES_NO, "start_t", "block_length"]
 
-def comparison_series(matches: DataFrame, sources: DataFrame, periods: DataFrame, columns: DataFrame) -> DataFrame:
+_BLOCK = "(t - start_t) DIV block_length AS block"
+
+
+def comparison_series(matches: DataFrame, sources: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per matched station and variable whose solver file is there. Both variables share the match.
 
-    Beside the match, a row holds the file's period, the section's ``position`` in it (null if the header
-    lacks it) and ``datum``, the amount to add to readings (null for a level gauge with unknown zero).
+    Beside the match and the file's profile, a row holds:
+
+    - ``series_no``, which is stable once the rows are stored;
+    - ``position``, the section's place in the file, null if the header lacks it;
+    - ``datum``, the amount to add to readings, null for a level gauge with unknown zero;
+    - ``block_length``, the time in which neither the solver nor a gauge writes more than a block of rows.
+      An ordinary series is a single block, and only a long or dense one is divided.
     """
+    closest_step = f"least({MINUTE}, try_divide({DAY} * array_size(days), time_steps))"
     return (
         matches.where("matched")
         .join(sources.where("state = 'ready'").select("run_id", "variable", "file_path"), "run_id")
-        .join(periods, "file_path", "left")
-        .join(columns, ["file_path", "i_id"], "left")
-        .withColumn("datum", F.expr(f"if(variable = '{WATERLEVEL}', gauge_zero_m, 0D)"))
+        .join(profiles, "file_path", "left")
+        .select(
+            "*",
+            *exprs(
+                series_no="monotonically_increasing_id()",
+                position="int(nullif(array_position(labels, i_id), 0) - 1)",
+                datum=f"if(variable = '{WATERLEVEL}', gauge_zero_m, 0D)",
+                block_length=f"ceil({rows_per_block(matches.sparkSession)} * {closest_step})",
+            ),
+        )
+        .drop("labels")
     )
 
 
-def observed_values(series: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Each series' readings within the simulated period, ends included, as ``obs`` on the solver's datum.
+@dataclass(frozen=True)
+class Alignment:
+    """The values of stored ``comparison_series``, read from raw solver ``lines`` and parsed ``downloads``."""
 
-    Downloads are cut to the period first, so that the rest of the archive is never sorted.
-    """
-    periods = series.where("datum IS NOT NULL").select(*SERIES, "datum", "start_t", "end_t")
-    covered = join_in_period(downloads, periods, RECORD)
-    return readings(covered, [*SERIES, "datum"]).selectExpr(*SERIES, "t", "value + datum AS obs")
+    series: DataFrame
+    lines: DataFrame
+    downloads: DataFrame
 
+    @cached_property
+    def observed(self) -> DataFrame:
+        """Each series' readings within the simulated period, ends included, as ``obs`` on the solver's datum.
 
-def simulated_values(series: DataFrame, lines: DataFrame, days: DataFrame) -> DataFrame:
-    """Each series' simulated ``value`` at the solver's own times. Ungauged columns are never parsed."""
-    gauged = series.where("position IS NOT NULL")
-    periods = gauged.select(*SERIES, *SOLVER_COLUMN, "start_t", "end_t")
-    return join_in_period(cell_values(lines, gauged, days), periods, SOLVER_COLUMN).select(*SERIES, "t", "value")
+        Downloads are cut to the period first, so that the rest of the archive is never sorted.
+        """
+        periods = self.series.where("datum IS NOT NULL").select(*SERIES, *ON_TIME_AXIS, "end_t", "datum")
+        covered = join_in_period(self.downloads, periods, RECORD)
+        current = readings(covered, SERIES_NO, carried=[*SERIES, "start_t", "block_length", "datum"])
+        return current.selectExpr(*SERIES, *ON_TIME_AXIS, "t", "value + datum AS obs")
 
+    @cached_property
+    def simulated(self) -> DataFrame:
+        """Each series' simulated ``value`` at the solver's own times. Ungauged columns are never parsed."""
+        return self._knots(self.series)
 
-def align(simulated: DataFrame, observed: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Pair each observation with the simulation interpolated to its time: ``day``, ``t``, ``obs``, ``sim``.
+    def simulated_at(self, probes: DataFrame) -> DataFrame:
+        """Add ``block`` and the interpolated ``sim`` to rows with ``t`` and the columns ``ON_TIME_AXIS``."""
+        knots, divided = self.simulated, self.series.where("end_t - start_t >= block_length")
+        if not divided.isEmpty():
+            knots = with_borders(knots, SERIES_NO, divided=self._knots(divided))
+        return interpolate_in_blocks(knots, probes.selectExpr("*", _BLOCK), SERIES_NO, name="sim").drop("prev_t")
 
-    Observations are never interpolated, since that would hide the gaps in a record.
-    """
-    return interpolate(simulated, observed, keys, name="sim").drop("prev_t")
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """Each observation with the simulation at its time, partitioned by series number and ``block``.
+
+        Observations are never interpolated, since that would hide the gaps in a record.
+        """
+        day = floor_to("t", DAY).alias("day")
+        return self.simulated_at(self.observed).select(*SERIES, *SERIES_NO, "block", day, "t", "obs", "sim")
+
+    @property
+    def metrics(self) -> DataFrame:
+        """The moments and metrics of each series that has pairs."""
+        return self.named(series_metrics(self.pairs, SERIES_NO))
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Add run, station and variable to rows that have only the series number."""
+        return rows.join(self.series.select(*SERIES, *SERIES_NO), SERIES_NO)
+
+    def _knots(self, series: DataFrame) -> DataFrame:
+        picks = series.where("position IS NOT NULL").select(
+            *SERIES, *ON_TIME_AXIS, "file_path", "position", F.explode("days").alias("day")
+        )
+        values = pick_cells(time_steps(timed_lines(self.lines), days=picks), picks, value="position")
+        return values.selectExpr(*SERIES, *SERIES_NO, _BLOCK, "t", "value")

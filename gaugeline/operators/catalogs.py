@@ -38,6 +38,23 @@ def river_codes(sections: DataFrame) -> DataFrame:
     )
 
 
+def catalog_profiles(sections: DataFrame) -> DataFrame:
+    """Per catalog: whether a river name is ``ambiguous``, its coordinate ``systems`` and its ``longest_river``."""
+    several_codes = "river_name IS NOT NULL AND min(array(river_code)) != max(array(river_code))"
+    return (
+        sections.groupBy("catalog_path", "river_name")
+        .agg(*exprs(ambiguous=several_codes, systems="collect_set(crs)", sections="count(river_name)"))
+        .groupBy("catalog_path")
+        .agg(
+            *exprs(
+                ambiguous="bool_or(ambiguous)",
+                systems="array_distinct(flatten(collect_set(systems)))",
+                longest_river="max(sections)",
+            )
+        )
+    )
+
+
 def numbered_sections(sections: DataFrame, order: str) -> DataFrame:
     """Number each catalog's sections from 1 as ``section_ord``, in the layout of the catalog store."""
     ranked = with_rank(sections, ["catalog_path"], [order])

@@ -4,77 +4,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import exprs
-from gaugeline.operators.observations import malformed
+from gaugeline.operators.observations import HAS_MALFORMED_TIME
 from gaugeline.variables import DISCHARGE, RECORD, WATERLEVEL
 
-_SERIES_ERRORS = ("section_not_in_series", "repeated_time", "bad_datetime")
+IS_DEFECTIVE = "(section_not_in_series OR repeated_time OR bad_datetime)"
 
 
-def damaged_records(downloads: DataFrame) -> DataFrame:
-    """The stations and variables that have a row with an unreadable time."""
-    return malformed(downloads).select(*RECORD).distinct()
+def record_states(downloads: DataFrame) -> DataFrame:
+    """Each station and variable with any download, and whether a row's unreadable time has ``damaged`` it."""
+    return downloads.groupBy(*RECORD).agg(F.expr(f"count_if({HAS_MALFORMED_TIME}) > 0 AS damaged"))
 
 
-def with_series_errors(series: DataFrame, damaged: DataFrame) -> DataFrame:
-    """Add one boolean column for each defect that makes a series unfit for comparison."""
-    return (
-        series.join(damaged.withColumn("damaged", F.lit(True)), RECORD, "left")
-        .select(
-            "*",
-            *exprs(
-                section_not_in_series="position IS NULL",
-                repeated_time="coalesce(data_lines > time_steps, false)",
-                bad_datetime="damaged IS NOT NULL AND datum IS NOT NULL",
-            ),
-        )
-        .drop("damaged")
+def with_series_errors(series: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``has_record`` and one boolean column for each defect that makes a series unfit for comparison."""
+    flags = exprs(
+        has_record="damaged IS NOT NULL",
+        section_not_in_series="position IS NULL",
+        repeated_time="coalesce(data_lines > time_steps, false)",
+        bad_datetime="damaged IS true AND datum IS NOT NULL",
     )
+    return series.join(records, RECORD, "left").select("*", *flags).drop("damaged")
 
 
 def run_verdicts(series: DataFrame) -> DataFrame:
     """For each run with a matched station, whether its water level and its discharge have a series error."""
-    defective = " OR ".join(_SERIES_ERRORS)
     return series.groupBy("run_id").agg(
         *exprs(
-            level_failed=f"bool_or(variable = '{WATERLEVEL}' AND ({defective}))",
-            discharge_failed=f"bool_or(variable = '{DISCHARGE}' AND ({defective}))",
+            level_failed=f"bool_or(variable = '{WATERLEVEL}' AND {IS_DEFECTIVE})",
+            discharge_failed=f"bool_or(variable = '{DISCHARGE}' AND {IS_DEFECTIVE})",
         )
     )
 
 
-def _reached(series: DataFrame) -> DataFrame:
-    """The series that get checked, with ``passed``. Discharge is reached only after a sound water level."""
-    return (
-        series.join(run_verdicts(series), "run_id")
-        .where(f"variable = '{WATERLEVEL}' OR NOT level_failed")
-        .withColumn("passed", F.expr(f"NOT if(variable = '{WATERLEVEL}', level_failed, discharge_failed)"))
-    )
-
-
 def passed_series(series: DataFrame) -> DataFrame:
-    """The series of the runs and variables that no error stops."""
-    return _reached(series).where("passed").select(*series.columns)
+    """The series of the runs and variables that no error stops. A water-level error stops discharge too."""
+    stopped = series.where(IS_DEFECTIVE).selectExpr("run_id", f"stack(2, variable, '{DISCHARGE}') AS variable")
+    return series.join(stopped, ["run_id", "variable"], "left_anti")
 
 
-def _set_up_errors(sources: DataFrame, stations: DataFrame, ambiguous: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Why each run without a single matched station has none."""
-    first_failure = F.expr(
-        """CASE WHEN state != 'ready' THEN state
-                WHEN has_stations IS NULL THEN 'no_stations'
-                WHEN river_name IS NOT NULL THEN 'ambiguous_river'
-                ELSE 'no_matches' END"""
-    )
+def _set_up_errors(runs: DataFrame, stations: DataFrame, ambiguous: DataFrame) -> DataFrame:
+    """Why each of the given runs has not a single matched station."""
+    first_failure = """CASE WHEN state != 'ready' THEN state
+                            WHEN has_stations IS NULL THEN 'no_stations'
+                            WHEN river_name IS NOT NULL THEN 'ambiguous_river'
+                            ELSE 'no_matches' END AS check_name"""
     return (
-        sources.where(F.col("variable") == WATERLEVEL)
-        .join(verdicts, "run_id", "left_anti")
-        .join(stations.selectExpr("water_system", "true AS has_stations").distinct(), "water_system", "left")
-        .join(
-            ambiguous.selectExpr("catalog_path AS ambiguous_catalog", "river_name"),
-            F.expr("catalog_path = ambiguous_catalog AND has_stations"),
-            "left",
-        )
-        .withColumn("check_name", first_failure)
-        .selectExpr("run_id", "variable", "check_name", "coalesce(river_name, '') AS subject", "'error' AS severity")
+        runs.join(stations.selectExpr("water_system", "true AS has_stations").distinct(), "water_system", "left")
+        .join(ambiguous.selectExpr("*", "true AS has_stations"), ["catalog_path", "has_stations"], "left")
+        .selectExpr("run_id", "variable", first_failure, "coalesce(river_name, '') AS subject", "'error' AS severity")
     )
 
 
@@ -82,10 +59,13 @@ def findings(sources: DataFrame, stations: DataFrame, ambiguous: DataFrame, seri
     """List every run's errors and warnings: ``variable``, ``check_name``, ``subject`` and ``severity``.
 
     ``ambiguous`` names the rivers with several codes; ``series`` carries the error columns and ``n_points``.
+    Discharge is checked only after a sound water level.
     """
     verdicts = run_verdicts(series)
     in_series = (
-        _reached(series)
+        series.join(verdicts, "run_id", "left")
+        .where(f"variable = '{WATERLEVEL}' OR NOT level_failed")
+        .selectExpr("*", f"NOT if(variable = '{WATERLEVEL}', level_failed, discharge_failed) AS passed")
         .selectExpr(
             "run_id",
             "variable",
@@ -105,4 +85,5 @@ def findings(sources: DataFrame, stations: DataFrame, ambiguous: DataFrame, seri
         .join(verdicts.where("NOT level_failed"), "run_id", "left_semi")
         .selectExpr("run_id", "variable", "state AS check_name", "'' AS subject", "'warn' AS severity")
     )
-    return _set_up_errors(sources, stations, ambiguous, verdicts).unionByName(in_series).unionByName(absent_discharge)
+    without_matches = sources.where(f"variable = '{WATERLEVEL}'").join(series.select("run_id"), "run_id", "left_anti")
+    return _set_up_errors(without_matches, stations, ambiguous).unionByName(in_series).unionByName(absent_discharge)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.projection import project
 from gaugeline.operators.catalogs import usable_sections
 from gaugeline.operators.nearest import NearestJoin
+from gaugeline.operators.ranking import greatest
 from gaugeline.operators.skew import salted_join
 from gaugeline.operators.stations import HAS_POSITION
 
@@ -25,22 +26,17 @@ _nearest_on_own_river = NearestJoin(
 def match(runs: DataFrame, stations: DataFrame, sections: DataFrame, crs_params: DataFrame) -> DataFrame:
     """Match each station of a run's water system with the nearest section of its own river.
 
-    ``runs`` holds ``run_id``, ``water_system``, ``catalog_path`` and ``max_distance_m``. The result has
-    one row per run and station: the section if ``matched``, else the ``reason``. A closer section of
-    another river never wins. The search runs once per catalog and station, however many runs share them.
+    ``runs`` are water-level rows of ``run_sources``. The result has one row per run and station: the
+    section if ``matched``, else the ``reason``. A closer section of another river never wins. The search
+    runs once per catalog and station, however many runs share them.
     """
-    targets = usable_sections(sections)
-    modelled_rivers = (
-        runs.select("catalog_path", "water_system")
-        .distinct()
-        .join(targets.select("catalog_path", "river_name", "crs").distinct(), "catalog_path")
-    )
-    placed = stations.where(HAS_POSITION).join(modelled_rivers, ["water_system", "river_name"])
+    searches = runs.selectExpr("catalog_path", "water_system", "explode(systems) AS crs").distinct()
+    placed = stations.where(HAS_POSITION).join(searches, "water_system")
     probes = project(placed.select("catalog_path", "river_name", "crs", "station_id", "lat", "lon"), crs_params)
-    closest = _nearest_on_own_river(probes.drop("lat", "lon"), targets).drop("river_name")
+    closest = _nearest_on_own_river(probes, usable_sections(sections), largest_group=greatest(runs, "longest_river"))
     return (
         salted_join(stations, runs, ["water_system"], spread_by="station_id")
-        .join(closest, ["catalog_path", "station_id"], "left")
+        .join(closest.drop("river_name", "lat", "lon"), ["catalog_path", "station_id"], "left")
         .withColumn("reason", F.expr(_REASON))
         .selectExpr(
             "run_id",

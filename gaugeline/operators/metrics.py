@@ -1,7 +1,7 @@
 """Error metrics of paired series.
 
-Pairs are first reduced to *moments* per series and day. Moments merge exactly (Chan, Golub and LeVeque,
-1983), so a long series is never handled by one task, and a stream recomputes only the days that changed.
+Pairs are first reduced to *moments* per series and block of time. Moments merge exactly (Chan, Golub and LeVeque,
+1983), so a long series is never handled by one task, and a stream recomputes only the blocks that changed.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import HOUR, SECOND, wall_clock
 from gaugeline.functions.columns import exprs, finite
-from gaugeline.variables import SERIES
 
 _SIDES = ("obs", "sim")
 
@@ -45,16 +44,16 @@ def _for_both_sides(**formulas: str) -> list[Column]:
     return exprs(**{f"{side}_{name}": formula.format(side) for name, formula in formulas.items() for side in _SIDES})
 
 
-def daily_moments(pairs: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Reduce pairs to sums, centred squares, extremes, end points and volumes per series and day."""
-    in_day = Window.partitionBy(*keys, "day").orderBy("t")
-    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def block_moments(pairs: DataFrame, keys: Sequence[str], block: str = "block") -> DataFrame:
+    """Reduce pairs to sums, centred squares, extremes, end points and volumes per series and block."""
+    in_block = Window.partitionBy(*keys, block).orderBy("t")
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     steps = pairs.select(
         "*",
-        *(F.lag(name).over(in_day).alias(f"prev_{name}") for name in ("t", *_SIDES)),
-        *(F.max(side).over(whole_day).alias(f"{side}_top") for side in _SIDES),
+        *(F.lag(name).over(in_block).alias(f"prev_{name}") for name in ("t", *_SIDES)),
+        *(F.max(side).over(whole_block).alias(f"{side}_top") for side in _SIDES),
     )
-    return steps.groupBy(*keys, "day").agg(
+    return steps.groupBy(*keys, block).agg(
         *exprs(
             n_points="count(*)",
             first_t="min(t)",
@@ -77,12 +76,12 @@ def daily_moments(pairs: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
-def merged_moments(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Merge daily moments into one row per series, bridging the volume between consecutive days."""
-    along = Window.partitionBy(*keys).orderBy("day")
+def merged_moments(blocks: DataFrame, keys: Sequence[str], block: str = "block") -> DataFrame:
+    """Merge the moments of blocks into one row per series, bridging the volume from each block to the next."""
+    along = Window.partitionBy(*keys).orderBy(block)
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     points = F.sum("n_points").over(whole)
-    linked = days.select(
+    linked = blocks.select(
         "*",
         *(F.lag(name).over(along).alias(f"prev_{name}") for name in ("last_t", "obs_last", "sim_last")),
         *(F.max(f"{side}_peak").over(whole).alias(f"{side}_top") for side in _SIDES),
@@ -144,9 +143,9 @@ def with_metrics(moments: DataFrame) -> DataFrame:
         "peak_time_diff_hours": f"(sim_peak_t - obs_peak_t) / {HOUR}",
         "volume_diff_percent": "100 * try_divide(sim_volume_m3 - obs_volume_m3, obs_volume_m3)",
     }
-    return components.withColumns({name: finite(F.expr(formula)) for name, formula in formulas.items()})
+    return components.withColumns({name: finite(formula) for name, formula in formulas.items()})
 
 
-def series_metrics(pairs: DataFrame) -> DataFrame:
+def series_metrics(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row of moments and metrics per series that has pairs."""
-    return with_metrics(merged_moments(daily_moments(pairs)))
+    return with_metrics(merged_moments(block_moments(pairs, keys), keys))

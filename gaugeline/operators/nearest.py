@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.operators.ranking import first_rows
+from gaugeline.operators.ranking import first_rows, greatest
 from gaugeline.session import materialize
 
 CELL_CAPACITY = 2048
@@ -40,10 +40,15 @@ class NearestJoin:
     unlike: tuple[str, str] | None = None
     capacity: int = CELL_CAPACITY
 
-    def __call__(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
-        """One row per probe that finds a target: the probe's other columns, the target's, and ``distance``."""
+    def __call__(self, probes: DataFrame, targets: DataFrame, largest_group: int | None = None) -> DataFrame:
+        """One row per probe that finds a target: the probe's other columns, the target's, and ``distance``.
+
+        A caller who knows an upper bound for the targets in one group spares the join counting them.
+        """
+        if largest_group is None:
+            largest_group = greatest(targets.groupBy(*self.on).count(), "count")
         probes = probes.withColumnsRenamed({axis: f"probe_{axis}" for axis in self.axes})
-        if targets.groupBy(*self.on).count().where(F.col("count") > self.capacity).isEmpty():
+        if largest_group <= self.capacity:
             candidates = probes.join(targets, list(self.on))
         else:
             candidates = self._descend(probes, targets)

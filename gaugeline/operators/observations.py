@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import HOUR, SPAN, floor_to
+from gaugeline.functions.clock import EPOCH, HOUR, SECOND, SPAN, floor_to
 from gaugeline.functions.columns import with_computed
 from gaugeline.functions.parsing import gauge_time, number
 from gaugeline.sources.tables import Inputs
@@ -20,17 +20,16 @@ from gaugeline.variables import DISCHARGE, RECORD, VARIABLES, WATERLEVEL
 # Each variable's raw table and value column.
 DOWNLOAD_TABLES = {WATERLEVEL: ("obs_levels", "water_level_m"), DISCHARGE: ("obs_discharges", "discharge_m3s")}
 
-HAS_MALFORMED_TIME = "t IS NULL AND datetime != ''"
+HAS_MALFORMED_TIME = "ts IS NULL AND datetime != ''"
 # Readings farther apart than this are not taken to follow on from each other.
 LONGEST_UNBROKEN_STEP = 3 * HOUR
 
 
 def parse_downloads(raw: DataFrame, variable: str) -> DataFrame:
-    """Add ``variable``, ``t``, ``span`` and ``value`` to raw rows; what cannot be read is null."""
+    """Add ``variable``, ``ts``, ``t`` and ``value`` to raw rows; what cannot be read is null."""
     text = raw.withColumnRenamed(DOWNLOAD_TABLES[variable][1], "value_text")
-    return with_computed(text, t=gauge_time("datetime")).withColumns(
-        {"variable": F.lit(variable), "span": floor_to("t", SPAN), "value": number("value_text")}
-    )
+    timed = with_computed(text, ts=gauge_time("datetime")).selectExpr("*", f"bigint(ts - {EPOCH}) * {SECOND} AS t")
+    return timed.withColumns({"variable": F.lit(variable), "value": number("value_text")})
 
 
 def downloads_of(inputs: Inputs, variables: Sequence[str] = VARIABLES) -> DataFrame:
@@ -46,25 +45,26 @@ def retrieved_before(time: datetime) -> Column:
 
 def malformed(downloads: DataFrame) -> DataFrame:
     """The raw rows whose time is filled in but unreadable."""
-    return downloads.where(HAS_MALFORMED_TIME).drop("t", "span", "value")
+    return downloads.where(HAS_MALFORMED_TIME).drop("ts", "t", "value")
 
 
-def winners(downloads: DataFrame, keys: Sequence[str] = RECORD) -> DataFrame:
+def winners(downloads: DataFrame, keys: Sequence[str] = RECORD, carried: Sequence[str] = ()) -> DataFrame:
     """The latest download per key and time; ties go to the greatest value, a missing one last.
 
     The choice does not depend on order or repetition, so winners can compete again with new downloads.
+    ``carried`` names further columns to keep, which follow from the keys.
     """
     return (
         downloads.where("t IS NOT NULL")
         .groupBy("t", *keys)
-        .agg(F.max(F.struct("retrieved_at", "value")).alias("latest"))
-        .select(*keys, floor_to("t", SPAN).alias("span"), "t", "latest.value", "latest.retrieved_at")
+        .agg(F.max(F.struct("retrieved_at", "value")).alias("latest"), *(F.first(name).alias(name) for name in carried))
+        .select(*keys, *carried, floor_to("t", SPAN).alias("span"), "t", "latest.value", "latest.retrieved_at")
     )
 
 
-def readings(downloads: DataFrame, keys: Sequence[str] = RECORD) -> DataFrame:
+def readings(downloads: DataFrame, keys: Sequence[str] = RECORD, carried: Sequence[str] = ()) -> DataFrame:
     """The winners that hold a value."""
-    return winners(downloads, keys).where("value IS NOT NULL")
+    return winners(downloads, keys, carried).where("value IS NOT NULL")
 
 
 def side_by_side(current: DataFrame) -> DataFrame:

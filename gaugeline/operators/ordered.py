@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import DAY, floor_to, periods_between
+from gaugeline.functions.clock import floor_to, periods_between
 from gaugeline.functions.columns import exprs
 
 
@@ -93,41 +93,11 @@ def in_overlapping_blocks(rows: DataFrame, width: int, look_back: int = 0, look_
 
     A window of bounded reach can then run per block. Afterwards keep the rows marked ``at_home``.
     """
-    t = F.col("t")
-    copies = rows.withColumn("block", F.explode(periods_between(t - look_ahead, t + look_back, width)))
-    return copies.withColumn("at_home", F.col("block") == floor_to(t, width))
+    copies = rows.withColumn("block", F.explode(periods_between(f"t - {look_ahead}", f"t + {look_back}", width)))
+    return copies.withColumn("at_home", F.col("block") == floor_to("t", width))
 
 
 def peak(value: str = "value", t: str = "t") -> list[Column]:
     """The aggregates ``peak_value`` and ``peak_t``: a group's greatest value and the earliest time it has it."""
     top = f"max(named_struct('value', {value}, 'earliness', -{t}))"
     return exprs(peak_value=f"{top}.value", peak_t=f"-{top}.earliness")
-
-
-def interpolate(knots: DataFrame, probes: DataFrame, keys: Sequence[str], name: str = "value") -> DataFrame:
-    """Evaluate the series in ``knots`` (keys, ``t``, ``value``) linearly at the times of ``probes``.
-
-    Gaps are bridged; probes outside their series are dropped rather than extrapolated. The result has
-    the probes' columns, their ``day``, the value under ``name`` and ``prev_t``, the time of the knot at
-    or before the probe. It stays partitioned by keys and day, so grouping by these needs no shuffle.
-    """
-    carried = [column for column in probes.columns if column not in (*keys, "t", "day")]
-    # With the probe packed into one column, the block summaries and the windows read the same columns
-    # and so share a single shuffle.
-    timeline = (
-        knots.select(*keys, "t", "value")
-        .unionByName(probes.select(*keys, "t", F.struct(*carried).alias("probe")), allowMissingColumns=True)
-        .withColumn("day", floor_to("t", DAY))
-        .transform(partitioned_by_block, keys, "day")
-    )
-    knots_first = ("t", F.col("probe").isNotNull())
-    between = with_neighbours(timeline, keys, "day", ["t", "value"], among="probe IS NULL", order=knots_first)
-    line = "prev_value + (next_value - prev_value) * ((t - prev_t) / (next_t - prev_t))"
-    return between.where("probe IS NOT NULL AND (prev_t = t OR prev_t < next_t)").selectExpr(
-        *keys,
-        "day",
-        "t",
-        *(f"probe.{column}" for column in carried),
-        f"if(prev_t = t, prev_value, {line}) AS {name}",
-        "prev_t",
-    )

@@ -9,6 +9,12 @@ from gaugeline.functions.columns import ColumnOrName
 from gaugeline.session import materialize
 
 
+def greatest(rows: DataFrame, count: str) -> int:
+    """The greatest value in a column of counts, or 0 if there is none."""
+    top = rows.select(count).orderBy(F.desc(count)).first()
+    return (top and top[0]) or 0
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int = 1) -> DataFrame:
     """Each group's first rows. Spark applies such a limit before the shuffle too, so a hot group does no harm."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import finite, with_computed
 from gaugeline.functions.paths import resolved
-from gaugeline.operators.solver_files import catalog_pointers
+from gaugeline.operators.catalogs import catalog_profiles
+from gaugeline.operators.solver_files import catalog_pointers, pointed_catalog
 from gaugeline.variables import DISCHARGE, WATERLEVEL
 
 DEFAULT_MAX_DISTANCE_M = 200.0
@@ -13,14 +14,16 @@ DEFAULT_MAX_DISTANCE_M = 200.0
 
 def run_files(runs: DataFrame) -> DataFrame:
     """One row per run and variable with the solver's ``file_path``, null where no file is named."""
-    named = runs.select(
+    located = with_computed(
+        runs, level_path=resolved("result_dir", "waterlevel_csv"), flow_path=resolved("result_dir", "discharge_csv")
+    )
+    return located.select(
         "run_id",
         "water_system",
-        "result_dir",
+        "level_path",
         F.coalesce(finite("max_distance_m"), F.lit(DEFAULT_MAX_DISTANCE_M)).alias("max_distance_m"),
-        F.expr(f"stack(2, '{WATERLEVEL}', waterlevel_csv, '{DISCHARGE}', discharge_csv) AS (variable, file_name)"),
+        F.expr(f"stack(2, '{WATERLEVEL}', level_path, '{DISCHARGE}', flow_path) AS (variable, file_path)"),
     )
-    return with_computed(named, file_path=resolved("result_dir", "file_name")).drop("result_dir", "file_name")
 
 
 def run_catalogs(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -30,16 +33,16 @@ def run_catalogs(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def run_sources(files: DataFrame, lines: DataFrame, sections: DataFrame) -> DataFrame:
-    """Add to ``run_files`` the run's ``catalog_path`` and a ``state`` that names the first absent input."""
-    state = F.expr(
-        f"""CASE WHEN variable = '{DISCHARGE}' AND file_path IS NULL THEN 'not_configured'
-                 WHEN has_file IS NULL THEN 'file_missing'
-                 WHEN variable = '{WATERLEVEL}' AND has_catalog IS NULL THEN 'catalog_missing'
-                 ELSE 'ready' END"""
-    )
+    """Add to ``run_files`` the run's catalog with its profile, and a ``state`` that names the first absent input."""
+    first_lines = lines.groupBy("file_path").agg(F.expr("max(if(line_no = 1, line, '')) AS first_line"))
+    found = files.join(first_lines, "file_path", "left").join(first_lines.toDF("level_path", "pointer"), "level_path", "left")
+    state = f"""CASE WHEN variable = '{DISCHARGE}' AND file_path IS NULL THEN 'not_configured'
+                     WHEN first_line IS NULL THEN 'file_missing'
+                     WHEN variable = '{WATERLEVEL}' AND systems IS NULL THEN 'catalog_missing'
+                     ELSE 'ready' END"""
     return (
-        files.join(lines.selectExpr("file_path", "true AS has_file").distinct(), "file_path", "left")
-        .join(run_catalogs(files, lines), "run_id", "left")
-        .join(sections.selectExpr("catalog_path", "true AS has_catalog").distinct(), "catalog_path", "left")
-        .select(*files.columns, "catalog_path", state.alias("state"))
+        with_computed(found, catalog_path=pointed_catalog("level_path", "pointer"))
+        .join(catalog_profiles(sections), "catalog_path", "left")
+        .withColumn("state", F.expr(state))
+        .drop("level_path", "first_line", "pointer")
     )

@@ -18,7 +18,7 @@ def join_in_period(rows: DataFrame, periods: DataFrame, on: Sequence[str]) -> Da
     return rows.withColumn("span", floor_to("t", SPAN)).join(per_span, [*on, "span"]).where("t BETWEEN start_t AND end_t")
 
 
-def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str, lanes: int = 16) -> DataFrame:
+def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str, lanes: int = 8) -> DataFrame:
     """Inner join in which the rows of one key in ``many`` are dealt over several lanes.
 
     Adaptive execution splits a key by the size of its input. It misses keys that are modest going in
@@ -26,5 +26,4 @@ def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: s
     """
     dealt = many.withColumn("lane", F.pmod(F.hash(spread_by), F.lit(lanes)))
     copied = few.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    # A broadcast would undo the dealing, and Spark's size estimate does not count the copies.
-    return dealt.join(copied.hint("merge"), [*on, "lane"]).drop("lane")
+    return dealt.join(copied, [*on, "lane"]).drop("lane")

@@ -4,7 +4,7 @@ Line 1 names the section catalog, line 2 is ``TIME`` and one section label (``i_
 the rest are time steps. Every file has its own columns, so headers are data that is joined to the lines.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import DAY, floor_to
@@ -13,27 +13,36 @@ from gaugeline.functions.parsing import number, solver_time, stripped
 from gaugeline.functions.paths import folder_of, resolved
 from gaugeline.operators.ranking import first_rows
 
+_FILE_DAY = ["day", "file_path"]
+
+
+def pointed_catalog(file_path: str, first_line: str) -> Column:
+    """The catalog that a file's first line names, resolved against the file's folder."""
+    return resolved(folder_of(file_path), stripped(first_line))
+
 
 def catalog_pointers(lines: DataFrame) -> DataFrame:
-    """The ``catalog_path`` that each file's first line points to."""
-    pointers = with_computed(lines.where("line_no = 1"), catalog_path=resolved(folder_of("file_path"), stripped("line")))
+    """The ``catalog_path`` of each file that has a first line."""
+    pointers = with_computed(lines.where("line_no = 1"), catalog_path=pointed_catalog("file_path", "line"))
     return pointers.select("file_path", "catalog_path")
 
 
+def headers(lines: DataFrame) -> DataFrame:
+    """Each file's ``labels``: the ``i_id`` at every position, null for TIME and for anything that is no label."""
+    label = r"if(position > 0 AND cell RLIKE r'^ *\d{1,18} *\z', try_cast(cell AS bigint), NULL)"
+    labels = f"transform(split(line, ','), (cell, position) -> {label}) AS labels"
+    return lines.where("line_no = 2").selectExpr("file_path", labels)
+
+
 def header_columns(lines: DataFrame) -> DataFrame:
     """The ``position`` of each ``i_id`` in its file, TIME being 0. Of a repeated label the leftmost counts."""
-    return (
-        lines.where("line_no = 2")
-        .select("file_path", F.posexplode(F.split("line", ",")).alias("position", "label"))
-        .where(r"position > 0 AND label RLIKE r'^ *\d{1,18} *\z'")
-        .groupBy("file_path", F.col("label").try_cast("bigint").alias("i_id"))
-        .agg(F.min("position").alias("position"))
-    )
+    labelled = headers(lines).selectExpr("*", "posexplode_outer(labels) AS (position, i_id)")
+    return labelled.where("position = array_position(labels, i_id) - 1").drop("labels")
 
 
 def timed_lines(lines: DataFrame) -> DataFrame:
     """The lines below the header with their ``t`` and ``day``, both null where a line is not a time step."""
-    body = with_computed(lines.where("line_no > 2"), seconds=number(F.substring_index("line", ",", 1)))
+    body = with_computed(lines.where("line_no > 2"), seconds=number("substring_index(line, ',', 1)"))
     return with_computed(body, t=solver_time("seconds")).withColumn("day", floor_to("t", DAY)).drop("seconds")
 
 
@@ -42,56 +51,60 @@ def skipped_lines(lines: DataFrame) -> DataFrame:
     return timed_lines(lines).where(r"t IS NULL AND line RLIKE r'(?U)\S'").select(*lines.columns)
 
 
-def file_days(lines: DataFrame) -> DataFrame:
-    """Count each file's lines and distinct times per simulated day; lines without a time have a null day."""
-    return (
+def file_profiles(lines: DataFrame) -> DataFrame:
+    """Each file's ``labels``, line counts, simulated period and ``days``, of which the calendar bounds the number."""
+    per_day = (
         timed_lines(lines)
-        .groupBy("file_path", "day", "t")
+        .groupBy("t", *_FILE_DAY)
         .count()
-        .groupBy("file_path", "day")
+        .groupBy(*_FILE_DAY)
         .agg(*exprs(line_count="sum(count)", time_steps="count(t)", first_t="min(t)", last_t="max(t)"))
     )
-
-
-def file_periods(days: DataFrame) -> DataFrame:
-    """Sum ``file_days`` up to each file's simulated period and line counts."""
-    return days.groupBy("file_path").agg(
-        *exprs(
-            data_lines="sum(if(day IS NULL, 0, line_count))",
-            skipped_lines="sum(if(day IS NULL, line_count, 0))",
-            time_steps="sum(time_steps)",
-            start_t="min(first_t)",
-            end_t="max(last_t)",
+    return (
+        per_day.unionByName(headers(lines), allowMissingColumns=True)
+        .groupBy("file_path")
+        .agg(
+            *exprs(
+                labels="first(labels) IGNORE NULLS",
+                data_lines="sum(if(day IS NULL, 0, line_count))",
+                skipped_lines="sum(if(day IS NULL, line_count, 0))",
+                time_steps="sum(time_steps)",
+                start_t="min(first_t)",
+                end_t="max(last_t)",
+                days="collect_list(day)",
+            )
         )
     )
 
 
-def latest_lines(timed: DataFrame) -> DataFrame:
-    """Keep the last line written for each time, as a restarted solver repeats some."""
-    return first_rows(timed, ["t", "day", "file_path"], [F.desc("line_no")])
+def on_each_day(picks: DataFrame, timed: DataFrame) -> DataFrame:
+    """Repeat rows about files for every day on which their file has a line in ``timed``."""
+    return picks.join(timed.select(*_FILE_DAY).distinct(), "file_path")
+
 
+def time_steps(timed: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """The last of the ``timed_lines`` written for each time, as a restarted solver repeats some.
+
+    Only the given ``days`` of files are kept, if any are given. This is the one shuffle of the wide lines;
+    it goes by day, so that a very long file is spread over many tasks.
+    """
+    wanted = timed.where("t IS NOT NULL") if days is None else timed.join(days, _FILE_DAY, "left_semi")
+    return first_rows(wanted.repartition(*_FILE_DAY), [*_FILE_DAY, "t"], [F.desc("line_no")])
 
-def pick_cells(lines: DataFrame, picks: DataFrame, days: DataFrame | None = None, **values: str) -> DataFrame:
-    """Give each time step one row for each of its file's ``picks``, with the numbers in the picked cells.
+
+def pick_cells(steps: DataFrame, picks: DataFrame, **values: str) -> DataFrame:
+    """Join each of the ``time_steps`` to the ``picks`` of its file and day, and read the picked cells.
 
     ``values`` names each new column and the column of ``picks`` that holds its position. No other cell is
-    parsed, and a row is left out unless all its cells are readable. A file's picks are repeated for each
-    of its ``days``, so that a very long file is spread over many tasks.
+    parsed, and a row is left out unless all its cells are numbers.
     """
-    timed = timed_lines(lines)
-    days = timed.select("file_path", "day").distinct() if days is None else days.select("file_path", "day")
-    # Picks are positions in a header, which is a single row itself, so they fit into one too.
-    layouts = picks.groupBy("file_path").agg(F.collect_set(F.struct(*picks.drop("file_path").columns)).alias("layout"))
-    cells = (
-        latest_lines(timed.join(days.join(layouts, "file_path"), ["file_path", "day"]))
-        .selectExpr("*", "split(line, ',') AS cells")
-        .selectExpr("*", "inline(layout)")
-    )
-    parsed = with_computed(cells, **{name: number(F.get("cells", position)) for name, position in values.items()})
+    # The steps are already sorted for a merge join, which also splits each line once and not once per pick.
+    cells = steps.selectExpr("*", "split(line, ',') AS cells").join(picks.hint("merge"), _FILE_DAY)
+    parsed = with_computed(cells, **{name: number(f"get(cells, {position})") for name, position in values.items()})
     readable = parsed.where(" AND ".join(f"{name} IS NOT NULL" for name in values))
-    return readable.drop("line_no", "line", "layout", "cells", *values.values())
+    return readable.drop("line_no", "line", "cells", *values.values())
 
 
-def cell_values(lines: DataFrame, columns: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    """Unpivot the given ``header_columns`` into ``file_path``, ``i_id``, ``day``, ``t`` and ``value``."""
-    return pick_cells(lines, columns.select("file_path", "i_id", "position"), days, value="position")
+def cell_values(timed: DataFrame, columns: DataFrame) -> DataFrame:
+    """Unpivot the given ``header_columns`` of ``timed_lines`` into one row with a ``value`` per time."""
+    return pick_cells(time_steps(timed), on_each_day(columns, timed), value="position")

@@ -28,8 +28,8 @@ def typed_stations(register: DataFrame) -> DataFrame:
     if absent:
         raise ValueError(f"The station register lacks the columns {', '.join(absent)}.")
 
-    def text(name: str) -> Column:
-        return F.col(name) if name in present else F.lit(None).cast("string")
+    def text(name: str) -> str:
+        return name if name in present else "string(NULL)"
 
     return register.select(
         *REQUIRED_COLUMNS,

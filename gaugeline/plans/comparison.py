@@ -31,10 +31,7 @@ def validate_runs(
 
     A run that fails a check stops no other, and validating a run again replaces only its own outputs.
     """
-    inputs = Inputs(spark, data_dir)
-    if run_ids:
-        inputs = inputs.replace(model_runs=inputs["model_runs"].where(F.col("run_id").isin(*run_ids)))
-    return validate(inputs, output_dir)
+    return validate(Inputs(spark, data_dir).of_runs(run_ids), output_dir)
 
 
 def _comparison(spark: SparkSession, data_dir: str, output_dir: str | None, variable: str) -> DataFrame:
@@ -76,7 +73,7 @@ def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matched station's readings within the simulated period, levels raised to the solver's datum."""
-    return Validation.of(spark, data_dir).observed.select(*SERIES, wall_clock("t").alias("ts"), "obs")
+    return Validation.of(spark, data_dir).alignment.observed.select(*SERIES, wall_clock("t").alias("ts"), "obs")
 
 
 def aligned_series(spark: SparkSession, data_dir: str) -> DataFrame:

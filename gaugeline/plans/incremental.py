@@ -17,6 +17,8 @@ from gaugeline.sinks.store import RunStore
 from gaugeline.sources.tables import Inputs
 from gaugeline.variables import RECORD, SERIES
 
+BATCH_JOB = "batch"
+
 
 def _in_batches(runs: DataFrame, count: int) -> Iterator[DataFrame]:
     """Cut runs into at most ``count`` ranges of ids of about equal size, none of them empty."""
@@ -66,7 +68,7 @@ def progress(store: RunStore) -> DataFrame:
 
 def resume_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate all runs in two attempts, the first of which stops half-way, and report the stored progress."""
-    inputs, root = Inputs(spark, data_dir), table_folder(output_folder(spark, output_dir), "batch")
+    inputs, root = Inputs(spark, data_dir), table_folder(output_folder(spark, output_dir), BATCH_JOB)
     validate_pending(inputs, RunStore(spark, root), batches=2, stop_after=1)
     validate_pending(inputs, RunStore(spark, root))
     return progress(RunStore(spark, root))

@@ -64,16 +64,14 @@ def ingest_solver_output(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def file_inventory(lines: DataFrame) -> DataFrame:
     """One row per solver file with its sections, line counts, period and number of unreadable cells."""
-    columns = solver_files.header_columns(lines)
-    series = columns.groupBy("file_path").agg(F.count("*").alias("series_count"))
-    values = solver_files.cell_values(lines, columns).groupBy("file_path").agg(F.count("*").alias("readable_cells"))
+    values = solver_files.cell_values(solver_files.timed_lines(lines), solver_files.header_columns(lines))
+    series_count = F.array_size(F.array_distinct(F.array_compact("labels"))).cast("bigint")
     counts = ["series_count", "data_lines", "skipped_lines", "time_steps"]
     return (
         lines.select("file_path")
         .distinct()
-        .join(series, "file_path", "left")
-        .join(solver_files.file_periods(solver_files.file_days(lines)), "file_path", "left")
-        .join(values, "file_path", "left")
+        .join(solver_files.file_profiles(lines).withColumn("series_count", series_count), "file_path", "left")
+        .join(values.groupBy("file_path").agg(F.count("*").alias("readable_cells")), "file_path", "left")
         .fillna(0, [*counts, "readable_cells"])
         .select(
             "file_path",

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.grades import grade
-from gaugeline.operators import alignment, catalogs, checks, reports, solver_files
+from gaugeline.operators import catalogs, checks, reports, solver_files
+from gaugeline.operators.alignment import Alignment, comparison_series
 from gaugeline.operators.matching import UNMATCHED_COLUMNS, match
 from gaugeline.operators.metrics import METRIC_COLUMNS, series_metrics
 from gaugeline.operators.observations import downloads_of
@@ -16,7 +17,7 @@ from gaugeline.operators.scoring import run_outcomes, summarize
 from gaugeline.operators.stations import alert_levels, typed_stations
 from gaugeline.session import concurrently, materialize
 from gaugeline.sources.tables import Inputs
-from gaugeline.variables import SERIES, VARIABLES, WATERLEVEL
+from gaugeline.variables import SERIES_NO, VARIABLES, WATERLEVEL
 
 
 class Validation:
@@ -73,7 +74,7 @@ class Validation:
         """Every value in the files of the validated variables. A file that runs share is read once."""
         in_use = _only(self.files, self.variables).select("file_path")
         columns = solver_files.header_columns(self.lines).join(in_use, "file_path", "left_semi")
-        return solver_files.cell_values(self.lines, columns)
+        return solver_files.cell_values(solver_files.timed_lines(self.lines), columns)
 
     def per_run(self, rows: DataFrame) -> DataFrame:
         """Repeat rows about solver files for each run and validated variable that uses the file."""
@@ -86,37 +87,36 @@ class Validation:
         return materialize(run_sources(self.files, self.lines, self.sections), "sources")
 
     @cached_property
-    def file_days(self) -> DataFrame:
-        """The simulated days of the files in use."""
+    def file_profiles(self) -> DataFrame:
+        """The header and the simulated period of each file in use."""
         in_use = _only(self.files, self._checked_variables).select("file_path")
-        return materialize(solver_files.file_days(self.lines).join(in_use, "file_path", "left_semi"), "file-days")
-
-    @cached_property
-    def ambiguous_rivers(self) -> DataFrame:
-        """The river names with several codes, which make their whole catalog untrustworthy."""
-        return catalogs.river_codes(self.sections).where("ambiguous").select("catalog_path", "river_name")
+        return materialize(solver_files.file_profiles(self.lines).join(in_use, "file_path", "left_semi"), "files")
 
     @cached_property
     def matches(self) -> DataFrame:
         """Each station's section, or the reason for having none, in every run with a sound catalog."""
-        runs = (
-            self.sources.where(f"variable = '{WATERLEVEL}' AND state = 'ready'")
-            .join(self.ambiguous_rivers, "catalog_path", "left_anti")
-            .select("run_id", "water_system", "catalog_path", "max_distance_m")
-        )
+        runs = self.sources.where(f"variable = '{WATERLEVEL}' AND state = 'ready' AND NOT ambiguous")
         return materialize(match(runs, self.stations, self.sections, self.inputs["crs_params"]), "matches")
 
     @cached_property
-    def _series_to_check(self) -> DataFrame:
-        matches, days = concurrently(self.spark, lambda: self.matches, lambda: self.file_days)
-        sources = _only(self.sources, self._checked_variables)
-        periods, columns = solver_files.file_periods(days), solver_files.header_columns(self.lines)
-        return materialize(alignment.comparison_series(matches, sources, periods, columns), "series")
+    def records(self) -> DataFrame:
+        """The stations and variables with downloads, and whether these are damaged."""
+        return materialize(checks.record_states(downloads_of(self.inputs, self._checked_variables)), "records")
+
+    def _series(self, variables: Sequence[str]) -> DataFrame:
+        matches, profiles = concurrently(self.spark, lambda: self.matches, lambda: self.file_profiles)
+        return comparison_series(matches, _only(self.sources, variables), profiles)
 
     @cached_property
     def series(self) -> DataFrame:
         """What is compared: one row per run, matched station and variable."""
-        return _only(self._series_to_check, self.variables)
+        return materialize(self._series(self.variables), "series")
+
+    @cached_property
+    def checked_series(self) -> DataFrame:
+        """The series with their error columns. They are numbered apart from ``series``."""
+        series, records = concurrently(self.spark, lambda: self._series(self._checked_variables), lambda: self.records)
+        return materialize(checks.with_series_errors(series, records), "checked-series")
 
     @cached_property
     def downloads(self) -> DataFrame:
@@ -124,37 +124,22 @@ class Validation:
         return downloads_of(self.inputs, self.variables)
 
     @cached_property
-    def observed(self) -> DataFrame:
-        """Each series' readings, cut to the simulated period and on the solver's datum."""
-        return alignment.observed_values(self.series, self.downloads)
+    def alignment(self) -> Alignment:
+        """The values of all series, whatever the checks would find."""
+        return Alignment(self.series, self.lines, self.downloads)
 
-    @cached_property
-    def simulated(self) -> DataFrame:
-        """Each series' simulated values at the solver's own times."""
-        return alignment.simulated_values(self.series, self.lines, self.file_days)
-
-    @cached_property
+    @property
     def pairs(self) -> DataFrame:
         """Every observation beside the simulated value at its time."""
-        return alignment.align(self.simulated, self.observed)
-
-    @cached_property
-    def checked_series(self) -> DataFrame:
-        """The series with their error columns."""
-        downloads = downloads_of(self.inputs, self._checked_variables)
-        series, damaged = concurrently(
-            self.spark,
-            lambda: self._series_to_check,
-            lambda: materialize(checks.damaged_records(downloads), "damaged-records"),
-        )
-        return checks.with_series_errors(series, damaged)
+        return self.alignment.pairs
 
     @cached_property
     def measured_series(self) -> DataFrame:
         """``checked_series`` with metrics and grade. A series without pairs stays, with no points."""
-        checked = self.checked_series.withColumnRenamed("distance_m", "match_distance_m")
-        metrics = series_metrics(self.pairs).select(*SERIES, *METRIC_COLUMNS)
-        measured = checked.join(metrics, SERIES, "left").fillna({"n_points": 0})
+        series = self.checked_series.withColumnRenamed("distance_m", "match_distance_m")
+        worth_aligning = series.where(f"has_record AND datum IS NOT NULL AND NOT {checks.IS_DEFECTIVE}")
+        metrics = series_metrics(Alignment(worth_aligning, self.lines, self.downloads).pairs, SERIES_NO)
+        measured = series.join(metrics.select(*SERIES_NO, *METRIC_COLUMNS), SERIES_NO, "left").fillna({"n_points": 0})
         return materialize(measured.select("*", *grade()), "measured")
 
     @cached_property
@@ -170,13 +155,14 @@ class Validation:
     @cached_property
     def findings(self) -> DataFrame:
         """Every run's errors, and its warnings about the validated variables."""
-        found = checks.findings(self.sources, self.stations, self.ambiguous_rivers, self.measured_series)
+        ambiguous = catalogs.river_codes(self.sections).where("ambiguous").select("catalog_path", "river_name")
+        found = checks.findings(self.sources, self.stations, ambiguous, self.measured_series)
         return found.where((F.col("severity") == "error") | F.col("variable").isin(*self.variables))
 
     @cached_property
     def unmatched(self) -> DataFrame:
         """The stations without a section, in the runs whose water-level series are sound."""
-        stopped = checks.run_verdicts(self.checked_series).where("level_failed")
+        stopped = _only(self.checked_series, [WATERLEVEL]).where(checks.IS_DEFECTIVE).select("run_id")
         reported = self.matches.where("NOT matched").join(stopped, "run_id", "left_anti")
         return reported.withColumnRenamed("distance_m", "nearest_distance_m").select("run_id", *UNMATCHED_COLUMNS)
 
@@ -184,12 +170,8 @@ class Validation:
     def hydrograph_lines(self) -> DataFrame:
         """The lines to draw for each series that passes the checks."""
         passed = materialize(_only(checks.passed_series(self.checked_series), self.variables), "passed")
-        return reports.hydrograph_lines(
-            passed,
-            alignment.simulated_values(passed, self.lines, self.file_days),
-            alignment.observed_values(passed, self.downloads),
-            alert_levels(self.stations),
-        )
+        values = Alignment(passed, self.lines, self.downloads)
+        return reports.hydrograph_lines(passed, values.simulated, values.observed, alert_levels(self.stations))
 
     @cached_property
     def outcomes(self) -> DataFrame:

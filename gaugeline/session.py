@@ -31,6 +31,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def rows_per_block(spark: SparkSession) -> int:
+    """About how many time steps of one series a task is given; a longer series is divided."""
+    return int(spark.conf.get("spark.gaugeline.rowsPerBlock", "250000"))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.functions.clock import SPAN, floor_to
 from gaugeline.operators.observations import malformed, winners
 from gaugeline.session import concurrently
 from gaugeline.sinks.store import Store
@@ -65,7 +66,7 @@ class ReadingStore:
         return self.store.spark.read.parquet(self._quarantine).distinct()
 
     def _merge_timed(self, downloads: DataFrame) -> Merge:
-        arrived = downloads.select(*RECORD, "span", "t", "value", "retrieved_at")
+        arrived = downloads.select(*RECORD, floor_to("t", SPAN).alias("span"), "t", "value", "retrieved_at")
         with self.store.replacing(arrived.select(*_UNIT).distinct()) as change:
             stored = change.stored("winners", like=arrived)
             merged = change.write("winners", winners(stored.unionByName(arrived))).where(_IS_READING)

@@ -4,15 +4,16 @@ Each table absorbs parsed downloads, as ``downloads_of`` makes them from raw str
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import HOUR, SPAN, floor_to, periods_between, wall_clock
+from gaugeline.functions.clock import HOUR, SPAN, periods_between, wall_clock
 from gaugeline.functions.columns import exprs
 from gaugeline.functions.grades import grade
-from gaugeline.operators.alignment import align, observed_values
-from gaugeline.operators.metrics import daily_moments, merged_moments, with_metrics
+from gaugeline.operators.interpolation import interpolate_in_blocks, with_borders
+from gaugeline.operators.metrics import block_moments, merged_moments, with_metrics
 from gaugeline.operators.observations import DOWNLOAD_TABLES, downloads_of, side_by_side
 from gaugeline.operators.ordered import partitioned_by_block, with_neighbours
 from gaugeline.operators.stations import alert_stage, typed_stations
@@ -22,7 +23,7 @@ from gaugeline.sinks.readings import ReadingStore
 from gaugeline.sinks.store import Store
 from gaugeline.sources.tables import Inputs
 from gaugeline.streaming.live_table import LiveTable, replay
-from gaugeline.variables import RECORD, SERIES, VARIABLES, WATERLEVEL
+from gaugeline.variables import RECORD, SERIES, SERIES_NO, VARIABLES, WATERLEVEL
 
 WINDOW_LENGTH = 6 * HOUR
 WINDOW_SLIDE = 3 * HOUR
@@ -66,7 +67,7 @@ class LiveLevelWindows(LiveTable):
 
     @staticmethod
     def _window_parts(levels: DataFrame) -> DataFrame:
-        starts = periods_between(F.col("t") - (WINDOW_LENGTH - WINDOW_SLIDE), "t", WINDOW_SLIDE)
+        starts = periods_between(f"t - {WINDOW_LENGTH - WINDOW_SLIDE}", "t", WINDOW_SLIDE)
         return (
             levels.withColumn("start_t", F.explode(starts))
             .groupBy("span", "station_id", "start_t")
@@ -137,35 +138,35 @@ class LiveAlertLog(LiveTable):
 class LiveScores(LiveTable):
     """The scores of finished simulations against the readings so far.
 
-    A span stores the daily moments of its pairs. A batch aligns only the spans it touches and merges the
+    A span stores the moments of its pairs. A batch aligns only the spans it touches and merges the
     stored moments of their stations into new scores.
     """
 
     def __init__(self, validation: Validation, root: str | None = None):
         super().__init__(validation.spark, root)
-        self._series = validation.series
-        self._knots = materialize(self._knots_by_span(validation.simulated), "knots")
+        self._alignment = validation.alignment
+        knots = self._in_spans(self._alignment.simulated)
+        self._knots = materialize(self._alignment.named(with_borders(knots, SERIES_NO)), "knots")
         self.readings = ReadingStore(self.spark, f"{self.root}/readings", moments=self._moments)
         self.scores = Store(self.spark, f"{self.root}/scores", ["station_id"])
 
     @staticmethod
-    def _knots_by_span(simulated: DataFrame) -> DataFrame:
-        """List each simulated value under every span in which interpolation needs it."""
-        blocks = partitioned_by_block(simulated.withColumn("span", floor_to("t", SPAN)), SERIES, "span")
-        needed_in = periods_between(F.coalesce("prev_t", "t"), F.coalesce("next_t", "t"), SPAN)
-        linked = with_neighbours(blocks, SERIES, "span", ["t"])
-        return linked.select(*SERIES, "t", "value", F.explode(needed_in).alias("span"))
+    def _in_spans(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("block", F.expr(f"t DIV {SPAN}"))
 
     def _moments(self, readings: DataFrame) -> DataFrame:
-        keys = [*SERIES, "span"]
-        knots = self._knots.join(readings.select(*RECORD, "span").distinct(), [*RECORD, "span"], "left_semi")
-        observed = observed_values(self._series, readings).withColumn("span", floor_to("t", SPAN))
-        return daily_moments(align(knots, observed, keys), keys)
+        touched = self._in_spans(readings).select(*RECORD, "block").distinct()
+        knots = self._knots.join(touched, [*RECORD, "block"], "left_semi")
+        observed = self._in_spans(replace(self._alignment, downloads=readings).observed.select(*SERIES_NO, "t", "obs"))
+        pairs = interpolate_in_blocks(knots, observed, SERIES_NO, name="sim").drop("prev_t")
+        # Series numbers do not outlast the application, so moments are stored under the series' own key.
+        moments = self._alignment.named(block_moments(pairs, SERIES_NO)).drop(*SERIES_NO)
+        return moments.withColumn("span", F.col("block") * SPAN)
 
     def absorb(self, batch: DataFrame) -> None:
         with self.scores.replacing(self.readings.merge(batch).units.select("station_id").distinct()) as change:
-            days = self.readings.store.read("moments").join(change.units, "station_id", "left_semi")
-            scores = with_metrics(merged_moments(days)).select(
+            spans = self.readings.store.read("moments").join(change.units, "station_id", "left_semi")
+            scores = with_metrics(merged_moments(spans, SERIES)).select(
                 *SERIES, "n_points", "rmse_m", "bias_m", "nse", *grade(), wall_clock("last_t").alias("last_ts")
             )
             change.write("scores", scores)

@@ -77,10 +77,10 @@ class LiveSolverPeaks(LiveTable):
             touched = touched.unionByName(self.days.units().join(new_headers, "file_path", "left_semi"))
         with self.days.replacing(touched.distinct()) as change:
             known = steps.unionByName(change.stored("lines", like=steps))
-            lines = change.write("lines", solver_files.latest_lines(known))
-            columns = solver_files.header_columns(headers.join(change.units, "file_path", "left_semi"))
+            lines = change.write("lines", solver_files.time_steps(known))
+            columns = solver_files.header_columns(headers.join(change.units, "file_path", "left_semi").distinct())
             peaks = (
-                solver_files.cell_values(lines.select(*batch.columns), columns, change.units)
+                solver_files.pick_cells(lines, columns.join(change.units, "file_path"), value="position")
                 .groupBy(*SOLVER_COLUMN, "day")
                 .agg(*peak(), *exprs(value_count="count(*)", last_t="max(t)", last_value="max_by(value, t)"))
             )

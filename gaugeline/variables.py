@@ -10,3 +10,5 @@ RECORD = ["station_id", "variable"]
 SOLVER_COLUMN = ["i_id", "file_path"]
 # One record set against one simulation run.
 SERIES = ["run_id", "station_id", "variable"]
+# Within one validation a series also has a number, which is far cheaper to shuffle and sort by.
+SERIES_NO = ["series_no"]
