@@ -3,7 +3,7 @@ WITH members AS (
     SELECT run_id, variable, min(run_id) OVER (PARTITION BY study, catalog_path) AS baseline_run_id
     FROM resolve_run_sources JOIN model_runs USING (run_id) SEMI JOIN ingest_solver_output USING (run_id, variable)
     WHERE variable = 'waterlevel' AND study IS NOT NULL AND catalog_path IS NOT NULL
-), differences AS (
+), differences AS MATERIALIZED (
     SELECT v.run_id, v.i_id, baseline_run_id, value -
            if(ts = from_ts, from_value,
               from_value + (to_value - from_value) * (epoch(ts - from_ts) / epoch(to_ts - from_ts))) AS difference

@@ -83,8 +83,9 @@ def with_running_sums(
     return (
         rows.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
         .join(offsets, [*keys, block])
-        .withColumns({name: F.col(f"{name}_before") + F.col(name) for name in terms})
-        .drop(*(f"{name}_before" for name in terms))
+        .selectExpr(
+            *rows.columns, *(f"{name}_before + {name} AS {name}" for name in terms), *(f"{name}_total" for name in terms)
+        )
     )
 
 
