@@ -1,16 +1,18 @@
--- uses: simulated_segments
+-- All values of a study's section on one time line, the baseline's first.
+-- uses: ingest_solver_output
 WITH members AS (
-    SELECT run_id, variable, min(run_id) OVER (PARTITION BY study, catalog_path) AS baseline_run_id
-    FROM resolve_run_sources JOIN model_runs USING (run_id) SEMI JOIN ingest_solver_output USING (run_id, variable)
+    SELECT run_id, i_id, ts, value, min(run_id) OVER (PARTITION BY study, catalog_path) AS baseline_run_id,
+           if(run_id = baseline_run_id, struct_pack(ts, value), NULL) AS knot
+    FROM ingest_solver_output JOIN resolve_run_sources USING (run_id, variable) JOIN model_runs USING (run_id)
     WHERE variable = 'waterlevel' AND study IS NOT NULL AND catalog_path IS NOT NULL
-), differences AS MATERIALIZED (
-    SELECT v.run_id, v.i_id, baseline_run_id, value -
-           if(ts = from_ts, from_value,
-              from_value + (to_value - from_value) * (epoch(ts - from_ts) / epoch(to_ts - from_ts))) AS difference
-    FROM (FROM ingest_solver_output JOIN members USING (run_id, variable) WHERE run_id != baseline_run_id) AS v
-    ASOF JOIN simulated_segments AS s
-        ON s.run_id = baseline_run_id AND s.variable = v.variable AND s.i_id = v.i_id AND ts >= from_ts
+), enclosed AS (
+    SELECT *, lag(knot IGNORE NULLS) OVER along AS a, lead(knot IGNORE NULLS) OVER along AS b
+    FROM members WINDOW along AS (PARTITION BY baseline_run_id, i_id ORDER BY ts, run_id)
+), differences AS (
+    SELECT *, value - if(ts = a.ts, a.value,
+                         a.value + (b.value - a.value) * (epoch(ts - a.ts) / epoch(b.ts - a.ts))) AS difference
+    FROM enclosed
 )
-SELECT run_id, i_id, baseline_run_id, count(*) AS n_points, avg(difference) AS mean_diff_m, min(difference) AS min_diff_m,
-       max(difference) AS max_diff_m, sqrt(avg(difference ^ 2)) AS rms_diff_m
-FROM differences WHERE difference IS NOT NULL GROUP BY ALL
+SELECT run_id, i_id, baseline_run_id, count(*) AS n_points, avg(difference) AS mean_diff_m,
+       min(difference) AS min_diff_m, max(difference) AS max_diff_m, sqrt(avg(difference ^ 2)) AS rms_diff_m
+FROM differences WHERE difference IS NOT NULL AND run_id != baseline_run_id GROUP BY ALL
