@@ -10,11 +10,10 @@ from gaugeline.operators.interpolation import interpolate
 from gaugeline.operators.metrics import block_moments, merged_moments
 from gaugeline.operators.ordered import partitioned_by_block, peak, with_neighbours
 from gaugeline.operators.ranking import with_successor
-from gaugeline.operators.runs import run_catalogs
 from gaugeline.operators.skew import salted_join
 from gaugeline.plans.validation import Validation
 from gaugeline.session import materialize
-from gaugeline.variables import DISCHARGE, SOLVER_COLUMN, WATERLEVEL
+from gaugeline.variables import COLUMN_NO, DISCHARGE, SOLVER_COLUMN, WATERLEVEL, only
 
 ZIGZAG_STEP_M = 0.05
 LEAST_REVERSALS = 3
@@ -25,17 +24,17 @@ _VARIANTS_PER_LANE = 16
 def longitudinal_peak_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simulated peak of water level and discharge, and its time, at every cross-section of every run."""
     validation = Validation.of(spark, data_dir)
-    extremes = validation.solver_values.groupBy(*SOLVER_COLUMN).agg(*peak(), F.min_by("value", "t").alias("first_value"))
-    peaks = materialize(validation.per_run(extremes).withColumn("peak_time", wall_clock("peak_t")), "peaks")
-    levels = peaks.where(F.col("variable") == WATERLEVEL).selectExpr(
+    extremes = validation.solver_values.groupBy(*COLUMN_NO).agg(*peak(), F.min_by("value", "t").alias("first_value"))
+    peaks = materialize(validation.per_section(extremes).withColumn("peak_time", wall_clock("peak_t")), "peaks")
+    levels = only(peaks, WATERLEVEL).selectExpr(
         "run_id", "i_id", "peak_value AS peak_level_m", "peak_time AS peak_level_time", "peak_value - first_value AS rise_m"
     )
-    flows = peaks.where(F.col("variable") == DISCHARGE).selectExpr(
+    flows = only(peaks, DISCHARGE).selectExpr(
         "run_id", "i_id", "peak_value AS peak_discharge_m3s", "peak_time AS peak_discharge_time"
     )
     both = levels.join(flows, ["run_id", "i_id"], "left")
     return (
-        both.join(run_catalogs(validation.files, validation.lines), "run_id")
+        both.join(validation.run_catalogs, "run_id")
         .join(validation.sections, ["catalog_path", "i_id"])
         .select("run_id", "section_id", "river_name", "kp", *both.drop("run_id").columns)
     )
@@ -47,13 +46,9 @@ def reach_volume_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     river = ["catalog_path", "river_name"]
     chained = validation.sections.select(*river, "kp", "section_id", "i_id").dropna()
     reaches = with_successor(chained, river, [F.desc("kp"), "section_id"], ["section_id", "i_id"])
-    runs = (
-        validation.files.where(F.col("variable") == DISCHARGE)
-        .join(run_catalogs(validation.files, validation.lines), "run_id")
-        .select("run_id", "file_path", "catalog_path")
-    )
-    columns = solver_files.header_columns(validation.lines)
-    downstream = columns.selectExpr("file_path", "i_id AS next_i_id", "position AS next_position")
+    runs = only(validation.files, DISCHARGE).select("run_id", "file_path").join(validation.run_catalogs, "run_id")
+    columns = validation.solver_columns
+    downstream = columns.withColumnsRenamed({name: f"next_{name}" for name in ("i_id", "position", "column_no")})
     run_reaches = materialize(
         salted_join(reaches, runs, ["catalog_path"], spread_by="section_id")
         .join(columns, SOLVER_COLUMN)
@@ -61,9 +56,9 @@ def reach_volume_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         "reaches",
     )
     # Both ends of a reach stand in one line, so their series need no join. They are integrated like a pair.
-    ends = [*SOLVER_COLUMN, "next_i_id"]
+    ends = ["column_no", "next_column_no"]
     timed = solver_files.timed_lines(validation.lines)
-    picks = solver_files.on_each_day(run_reaches.select(*ends, "position", "next_position").distinct(), timed)
+    picks = solver_files.on_each_day(run_reaches.select(*ends, "file_path", "position", "next_position").distinct(), timed)
     flows = solver_files.pick_cells(solver_files.time_steps(timed), picks, obs="position", sim="next_position")
     volumes = merged_moments(block_moments(flows, ends, "day"), ends, "day").where("n_points > 1")
     return run_reaches.join(volumes, ends).selectExpr(
@@ -80,39 +75,38 @@ def reach_volume_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reversals(values: DataFrame) -> DataFrame:
     """The solver values at which a series turns sharply, with the smaller of the two steps as ``swing``."""
-    blocks = partitioned_by_block(values, SOLVER_COLUMN, "day")
-    steps = with_neighbours(blocks, SOLVER_COLUMN, "day", ["value"]).selectExpr(
-        *SOLVER_COLUMN, "t", "value - prev_value AS step_in", "next_value - value AS step_out"
+    blocks = partitioned_by_block(values, COLUMN_NO, "day")
+    steps = with_neighbours(blocks, COLUMN_NO, "day", ["value"]).selectExpr(
+        *COLUMN_NO, "t", "value - prev_value AS step_in", "next_value - value AS step_out"
     )
     # Rounding is slow, so it is left to the few turns that are about large enough.
     smaller = "least(abs(step_in), abs(step_out))"
     swing = f"if(step_in * step_out < 0 AND {smaller} > {ZIGZAG_STEP_M}D, round({smaller}, 6), NULL) AS swing"
-    return steps.selectExpr(*SOLVER_COLUMN, "t", swing).where(F.col("swing") > ZIGZAG_STEP_M)
+    return steps.selectExpr(*COLUMN_NO, "t", swing).where(F.col("swing") > ZIGZAG_STEP_M)
 
 
 def solver_oscillations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simulated water-level series that zigzag from step to step, which betrays numerical instability."""
     validation = Validation.of(spark, data_dir, WATERLEVEL)
-    zigzags = reversals(validation.solver_values).groupBy(*SOLVER_COLUMN).agg(
+    zigzags = reversals(validation.solver_values).groupBy(*COLUMN_NO).agg(
         F.count("*").alias("reversals"),
         wall_clock("min(t)").alias("first_ts"),
         wall_clock("max(t)").alias("last_ts"),
         F.max("swing").alias("max_swing_m"),
     )
-    return validation.per_run(zigzags.where(F.col("reversals") >= LEAST_REVERSALS)).drop("variable")
+    return validation.per_section(zigzags.where(F.col("reversals") >= LEAST_REVERSALS)).drop("variable")
 
 
 def _variants(validation: Validation, values: DataFrame) -> DataFrame:
     """Each run with its baseline: the first run of its study and catalog that has simulated anything."""
     family = ["study", "catalog_path"]
-    members = (
-        validation.files.where(F.col("variable") == WATERLEVEL)
-        .join(values.select("file_path").distinct(), "file_path", "left_semi")
+    simulated = validation.solver_columns.join(values.select(*COLUMN_NO).distinct(), COLUMN_NO, "left_semi")
+    members = materialize(
+        validation.per_run(simulated.select("file_path").distinct())
         .join(validation.studies, "run_id")
-        .join(run_catalogs(validation.files, validation.lines), "run_id")
-        .select(*family, "run_id", "file_path")
+        .join(validation.run_catalogs, "run_id"),
+        "study-members",
     )
-    members = materialize(members, "study-members")
     baselines = members.groupBy(*family).agg(
         *exprs(
             baseline_run_id="min(run_id)",
@@ -124,21 +118,23 @@ def _variants(validation: Validation, values: DataFrame) -> DataFrame:
 
 
 def run_field_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each variant's water level differs from its study's baseline, section by section."""
+    """How each variant's water level differs from its study's baseline, section by section.
+
+    The variants of a large study are dealt into lanes, each with its own copy of the baseline.
+    """
     validation = Validation.of(spark, data_dir, WATERLEVEL)
-    values = materialize(validation.solver_values, "solver-values").withColumn("block", F.expr(f"t DIV {DAY}"))
-    variants = _variants(validation, values)
-    # A file is compared once, under the first run that uses it. The variants of a large study are dealt
-    # into lanes, each with its own copy of the baseline.
-    comparisons = materialize(
-        variants.groupBy("baseline_run_id", "baseline_file", "file_path").agg(
-            *exprs(first_user="min(run_id)", lane="pmod(hash(min(run_id)), max(lanes))")
-        ),
-        "comparisons",
+    columns, keys = validation.solver_columns, ["baseline_column", "lane"]
+    values = materialize(validation.solver_values.drop("day"), "values").selectExpr("*", f"t DIV {DAY} AS block")
+    of_baseline = columns.selectExpr("file_path AS baseline_file", "i_id", "column_no AS baseline_column")
+    compared = materialize(
+        _variants(validation, values)
+        .join(columns, "file_path")
+        .join(of_baseline, ["baseline_file", "i_id"])
+        .selectExpr("run_id", "i_id", "baseline_run_id", *COLUMN_NO, keys[0], "pmod(hash(file_path), lanes) AS lane"),
+        "compared-columns",
     )
-    keys = ["baseline_run_id", "lane", "i_id"]
-    lanes = comparisons.selectExpr("baseline_run_id", "lane", "baseline_file AS file_path").distinct()
-    probes = values.join(comparisons, "file_path").selectExpr(*keys, "block", "t", "first_user", "value AS level")
+    knots = values.withColumnRenamed("column_no", "baseline_column").join(compared.select(*keys).distinct(), keys[0])
+    probes = values.withColumnRenamed("value", "level").join(compared.select(*COLUMN_NO, *keys).distinct(), COLUMN_NO)
     statistics = {
         "n_points": "count(*)",
         "mean_diff_m": "avg(level - baseline)",
@@ -146,13 +142,5 @@ def run_field_differences(spark: SparkSession, data_dir: str) -> DataFrame:
         "max_diff_m": "max(level - baseline)",
         "rms_diff_m": "sqrt(avg((level - baseline) * (level - baseline)))",
     }
-    differences = (
-        interpolate(values.join(lanes, "file_path"), probes, keys, name="baseline")
-        .groupBy("first_user", "i_id")
-        .agg(*exprs(**statistics))
-    )
-    return (
-        variants.join(comparisons, ["baseline_run_id", "file_path"])
-        .join(differences, "first_user")
-        .select("run_id", "i_id", "baseline_run_id", *statistics)
-    )
+    differences = interpolate(knots, probes, keys, name="baseline").groupBy(*COLUMN_NO, *keys).agg(*exprs(**statistics))
+    return compared.join(differences, [*COLUMN_NO, *keys]).select("run_id", "i_id", "baseline_run_id", *statistics)

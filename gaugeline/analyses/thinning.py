@@ -5,11 +5,11 @@ ends and peak whether the whole series needs them or not, so such *loose* points
 wherever they make up a noticeable share of the result.
 """
 
-from itertools import count
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import wall_clock
@@ -17,11 +17,10 @@ from gaugeline.functions.columns import exprs
 from gaugeline.operators import solver_files
 from gaugeline.operators.interpolation import interpolate
 from gaugeline.operators.ordered import peak, with_neighbours
-from gaugeline.operators.ranking import with_rank
 from gaugeline.operators.skew import join_in_period
 from gaugeline.plans.validation import Validation
 from gaugeline.session import materialize
-from gaugeline.variables import SOLVER_COLUMN, WATERLEVEL
+from gaugeline.variables import COLUMN_NO, WATERLEVEL
 
 TOLERANCE_M = 0.02
 STEPS_PER_STRETCH = 4096
@@ -73,14 +72,14 @@ def _thinned_by_stretch(values: DataFrame, tolerance: float) -> DataFrame:
         return _thin_stretches(stretches, tolerance)
 
     kept = materialize(
-        values.groupBy(*SOLVER_COLUMN, "block")
+        values.groupBy(*COLUMN_NO, "block")
         .agg(F.sort_array(F.collect_list(F.struct("t", "value"))).alias("points"))
-        .select(*SOLVER_COLUMN, "block", F.inline(thin("points"))),
+        .select(*COLUMN_NO, "block", F.inline(thin("points"))),
         "thinned",
     )
-    landmarks = kept.groupBy(*SOLVER_COLUMN).agg(*exprs(start_t="min(t)", end_t="max(t)"), *peak())
-    return join_in_period(kept, landmarks, SOLVER_COLUMN).selectExpr(
-        *SOLVER_COLUMN, "block", "t", "value", "t NOT IN (start_t, end_t, peak_t) AS optional", "pinned AND optional AS loose"
+    landmarks = kept.groupBy(*COLUMN_NO).agg(*exprs(start_t="min(t)", end_t="max(t)"), *peak())
+    return join_in_period(kept, landmarks, COLUMN_NO).selectExpr(
+        *COLUMN_NO, "block", "t", "value", "t NOT IN (start_t, end_t, peak_t) AS optional", "pinned AND optional AS loose"
     )
 
 
@@ -88,51 +87,66 @@ def _weed_once(kept: DataFrame, values: DataFrame, tolerance: float, seed: int)
     """Try leaving out some loose points, no two of them adjacent. Each either goes or proves to be needed."""
     lot = F.expr(f"if(loose, struct(hash(t, {seed}) AS draw, t), struct(2147483647 AS draw, t))")
     trial = materialize(
-        with_neighbours(kept.withColumn("lot", lot), SOLVER_COLUMN, "block", ["t", "lot"]).withColumn(
+        with_neighbours(kept.withColumn("lot", lot), COLUMN_NO, "block", ["t", "lot"]).withColumn(
             "on_trial", F.expr("loose AND lot < prev_lot AND lot < next_lot")
         ),
         "thinning-trial",
     )
-    redrawn = interpolate(trial.where("NOT on_trial"), values.selectExpr(*SOLVER_COLUMN, "block", "t", "value AS exact"), SOLVER_COLUMN)
-    strained = redrawn.where(F.abs(F.col("exact") - F.col("value")) > tolerance).select(*SOLVER_COLUMN, "prev_t")
+    redrawn = interpolate(trial.where("NOT on_trial"), values.selectExpr(*COLUMN_NO, "block", "t", "value AS exact"), COLUMN_NO)
+    strained = redrawn.where(F.abs(F.col("exact") - F.col("value")) > tolerance).select(*COLUMN_NO, "prev_t")
     # The neighbours of a dropped point face a longer segment and have to be tried again.
     verdicts = (
         trial.where("on_trial")
-        .join(strained.distinct(), [*SOLVER_COLUMN, "prev_t"], "left_anti")
-        .selectExpr(*SOLVER_COLUMN, "stack(3, t, true, prev_t, false, next_t, false) AS (t, dropped)")
+        .join(strained.distinct(), [*COLUMN_NO, "prev_t"], "left_anti")
+        .selectExpr(*COLUMN_NO, "stack(3, t, true, prev_t, false, next_t, false) AS (t, dropped)")
         .distinct()
     )
     return (
-        trial.join(verdicts, [*SOLVER_COLUMN, "t"], "left")
+        trial.join(verdicts, [*COLUMN_NO, "t"], "left")
         .where("dropped IS NOT true")
         .withColumn("loose", F.expr("optional AND (dropped IS false OR (loose AND NOT on_trial))"))
         .select(*kept.columns)
     )
 
 
-def thin_files(
-    lines: DataFrame, files: DataFrame, tolerance_m: float = TOLERANCE_M, steps_per_stretch: int = STEPS_PER_STRETCH
+def _in_stretches(lines: DataFrame, columns: DataFrame, steps_per_stretch: int) -> DataFrame:
+    """The columns' values, with the number of their stretch of time steps as ``block``."""
+    timed = solver_files.timed_lines(lines)
+    earlier_days = Window.partitionBy("file_path").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = timed.where("t IS NOT NULL").groupBy("file_path", "day").count()
+    days = days.select("file_path", "day", F.sum("count").over(earlier_days).alias("earlier_steps"))
+    in_day = Window.partitionBy("day", "file_path").orderBy("t")
+    steps = solver_files.time_steps(timed).withColumn("step", F.row_number().over(in_day) - 1)
+    values = solver_files.pick_cells(steps, columns.join(days, "file_path"), value="position")
+    stretch = f"(coalesce(earlier_steps, 0) + step) DIV {steps_per_stretch} AS block"
+    return values.selectExpr(*COLUMN_NO, stretch, "t", "value")
+
+
+def _slack_columns(kept: DataFrame, columns: DataFrame) -> DataFrame:
+    """All columns of the files in which too many of the kept points are loose."""
+    counts = kept.groupBy(*COLUMN_NO).agg(*exprs(points="count(*)", loose="count_if(loose)"))
+    shares = counts.join(columns, COLUMN_NO).groupBy("file_path").agg(F.expr("sum(loose) / sum(points) AS share"))
+    return columns.join(shares.where(F.col("share") > _LOOSE_SHARE), "file_path", "left_semi")
+
+
+def thin_columns(
+    lines: DataFrame, columns: DataFrame, tolerance_m: float = TOLERANCE_M, steps_per_stretch: int = STEPS_PER_STRETCH
 ) -> DataFrame:
-    """Thin every series of the given files, always keeping its first and last point and its first peak."""
-    tolerance = tolerance_m + _SLACK_M
-    wanted = lines.join(files.select("file_path"), "file_path", "left_semi")
-    steps = with_rank(solver_files.timed_lines(wanted).where("t IS NOT NULL"), ["file_path"], ["t"])
-    stretches = steps.withColumn("block", F.expr(f"(rank - 1) DIV {steps_per_stretch}"))
-    values = solver_files.cell_values(stretches, solver_files.header_columns(wanted))
-    kept, finished = _thinned_by_stretch(values, tolerance), None
-    for seed in count():
-        shares = kept.groupBy("file_path").agg(F.expr("count_if(loose) / count(*) AS share"))
-        slack_files = materialize(shares.where(F.col("share") > _LOOSE_SHARE), "slack-files")
-        tight = kept.join(slack_files, "file_path", "left_anti").select(*SOLVER_COLUMN, "t", "value")
-        finished = tight if finished is None else finished.unionByName(tight)
-        if slack_files.isEmpty():
-            return finished
-        slack, exact = (rows.join(slack_files, "file_path", "left_semi") for rows in (kept, values))
-        kept = materialize(_weed_once(slack, exact, tolerance, seed), "thinned")
+    """Thin the series in numbered header ``columns``, keeping each one's first and last point and first peak."""
+    tolerance, finished = tolerance_m + _SLACK_M, []
+    kept = _thinned_by_stretch(_in_stretches(lines, columns, steps_per_stretch), tolerance)
+    while True:
+        columns = materialize(_slack_columns(kept, columns), "slack-columns")
+        finished.append(kept.join(columns, COLUMN_NO, "left_anti").select(*COLUMN_NO, "t", "value"))
+        if columns.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        exact = _in_stretches(lines.join(columns, "file_path", "left_semi"), columns, steps_per_stretch)
+        slack = kept.join(columns, COLUMN_NO, "left_semi")
+        kept = materialize(_weed_once(slack, exact, tolerance, seed=len(finished)), "thinned")
 
 
 def hydrograph_thinning(spark: SparkSession, data_dir: str) -> DataFrame:
     """All simulated water levels, thinned to the points that redraw them within two centimetres."""
     validation = Validation.of(spark, data_dir, WATERLEVEL)
-    kept = thin_files(validation.lines, validation.files.where(F.col("variable") == WATERLEVEL))
-    return validation.per_run(kept).select("run_id", "i_id", wall_clock("t").alias("ts"), "value")
+    kept = validation.per_section(thin_columns(validation.lines, validation.solver_columns))
+    return kept.select("run_id", "i_id", wall_clock("t").alias("ts"), "value")

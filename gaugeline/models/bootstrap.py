@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import HOUR, floor_to
 from gaugeline.functions.columns import exprs
 from gaugeline.plans.validation import Validation
+from gaugeline.session import spread
 from gaugeline.variables import SERIES, WATERLEVEL
 
 BLOCK_LENGTH = 3 * HOUR
@@ -63,6 +64,7 @@ def efficiency_intervals(pairs: DataFrame) -> DataFrame:
     return (
         pairs.groupBy(*SERIES, floor_to("t", BLOCK_LENGTH).alias("block"))
         .agg(*exprs(**_BLOCK_SUMMARY))
+        .transform(spread, *SERIES)
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(summary)).alias("summaries"), *exprs(blocks="count(*)", varies="min(low) < max(high)"))
         .where(f"blocks >= {LEAST_BLOCKS} AND varies")

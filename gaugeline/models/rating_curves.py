@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from gaugeline.analyses.records import with_suspicion
 from gaugeline.functions.columns import exprs
 from gaugeline.operators.observations import downloads_of, readings, side_by_side
-from gaugeline.operators.skew import salted_join
-from gaugeline.session import materialize
+from gaugeline.session import materialize, spread
 from gaugeline.sources.tables import Inputs
 
 LEAST_POINTS = 30
@@ -23,6 +22,7 @@ SHALLOWEST_M, DEEPEST_M = 0.01, 10.0
 
 _PASSES = 4
 _STEPS_EACH_SIDE = 16
+_LANES = 4
 
 
 def _narrow(stages: DataFrame, fits: DataFrame, step: float) -> DataFrame:
@@ -30,7 +30,7 @@ def _narrow(stages: DataFrame, fits: DataFrame, step: float) -> DataFrame:
     station = ["station_id", "n_points", "h_min", "h_max", "y_mean"]
     depth = f"least(greatest(depth * exp(trial * {step}D), {SHALLOWEST_M}D), {DEEPEST_M}D)"
     return (
-        salted_join(stages, fits.select(*station, "depth"), ["station_id"], spread_by="h")
+        spread(stages.join(fits.select(*station, "depth"), "station_id"), "station_id", "lane")
         .withColumn("trial", F.explode(F.sequence(F.lit(-_STEPS_EACH_SIDE), F.lit(_STEPS_EACH_SIDE))))
         .withColumn("depth", F.expr(depth))
         # Measuring x from the lowest stage and y from its mean keeps the sums from cancelling.
@@ -56,7 +56,7 @@ def fit_rating_curves(points: DataFrame) -> DataFrame:
     stages = materialize(
         points.groupBy("station_id", "h").agg(*exprs(n="count(*)", y="avg(ln(q))", y_scatter="var_pop(ln(q)) * count(*)")),
         "stages",
-    )
+    ).withColumn("lane", F.pmod(F.hash("h"), F.lit(_LANES)))
     fits = (
         stages.groupBy("station_id")
         .agg(*exprs(n_points="sum(n)", stages="count(*)", h_min="min(h)", h_max="max(h)", y_mean="sum(n * y) / sum(n)"))

@@ -77,7 +77,8 @@ class Alignment:
 
     def simulated_at(self, probes: DataFrame) -> DataFrame:
         """Add ``block`` and the interpolated ``sim`` to rows with ``t`` and the columns ``ON_TIME_AXIS``."""
-        knots, divided = self.simulated, self.series.where("end_t - start_t >= block_length")
+        observable = self.series.where("datum IS NOT NULL")
+        knots, divided = self._knots(observable), observable.where("end_t - start_t >= block_length")
         if not divided.isEmpty():
             knots = with_borders(knots, SERIES_NO, divided=self._knots(divided))
         return interpolate_in_blocks(knots, probes.selectExpr("*", _BLOCK), SERIES_NO, name="sim").drop("prev_t")

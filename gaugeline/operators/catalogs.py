@@ -39,17 +39,18 @@ def river_codes(sections: DataFrame) -> DataFrame:
 
 
 def catalog_profiles(sections: DataFrame) -> DataFrame:
-    """Per catalog: whether a river name is ``ambiguous``, its coordinate ``systems`` and its ``longest_river``."""
+    """Per catalog: whether a river name is ``ambiguous``, its coordinate ``systems`` and its section counts."""
     several_codes = "river_name IS NOT NULL AND min(array(river_code)) != max(array(river_code))"
     return (
         sections.groupBy("catalog_path", "river_name")
-        .agg(*exprs(ambiguous=several_codes, systems="collect_set(crs)", sections="count(river_name)"))
+        .agg(*exprs(ambiguous=several_codes, systems="collect_set(crs)", sections="count(*)"))
         .groupBy("catalog_path")
         .agg(
             *exprs(
                 ambiguous="bool_or(ambiguous)",
                 systems="array_distinct(flatten(collect_set(systems)))",
-                longest_river="max(sections)",
+                longest_river="max(if(river_name IS NULL, 0, sections))",
+                sections="sum(sections)",
             )
         )
     )

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import exprs
-from gaugeline.operators.observations import HAS_MALFORMED_TIME
-from gaugeline.variables import DISCHARGE, RECORD, WATERLEVEL
+from gaugeline.functions.parsing import gauge_time
+from gaugeline.variables import DISCHARGE, RECORD, WATERLEVEL, only
 
 IS_DEFECTIVE = "(section_not_in_series OR repeated_time OR bad_datetime)"
 
 
-def record_states(downloads: DataFrame) -> DataFrame:
-    """Each station and variable with any download, and whether a row's unreadable time has ``damaged`` it."""
-    return downloads.groupBy(*RECORD).agg(F.expr(f"count_if({HAS_MALFORMED_TIME}) > 0 AS damaged"))
+def record_states(raw: DataFrame) -> DataFrame:
+    """Each station and variable with any raw download, and whether a row's unreadable time has ``damaged`` it."""
+    is_malformed = gauge_time("datetime").isNull() & F.expr("(datetime != '') IS true")
+    return raw.groupBy(*RECORD).agg(F.bool_or(is_malformed).alias("damaged"))
 
 
 def with_series_errors(series: DataFrame, records: DataFrame) -> DataFrame:
@@ -85,5 +86,5 @@ def findings(sources: DataFrame, stations: DataFrame, ambiguous: DataFrame, seri
         .join(verdicts.where("NOT level_failed"), "run_id", "left_semi")
         .selectExpr("run_id", "variable", "state AS check_name", "'' AS subject", "'warn' AS severity")
     )
-    without_matches = sources.where(f"variable = '{WATERLEVEL}'").join(series.select("run_id"), "run_id", "left_anti")
+    without_matches = only(sources, WATERLEVEL).join(series.select("run_id"), "run_id", "left_anti")
     return _set_up_errors(without_matches, stations, ambiguous).unionByName(in_series).unionByName(absent_discharge)

@@ -20,22 +20,25 @@ from gaugeline.variables import DISCHARGE, RECORD, VARIABLES, WATERLEVEL
 # Each variable's raw table and value column.
 DOWNLOAD_TABLES = {WATERLEVEL: ("obs_levels", "water_level_m"), DISCHARGE: ("obs_discharges", "discharge_m3s")}
 
-HAS_MALFORMED_TIME = "ts IS NULL AND datetime != ''"
+HAS_MALFORMED_TIME = "t IS NULL AND datetime != ''"
 # Readings farther apart than this are not taken to follow on from each other.
 LONGEST_UNBROKEN_STEP = 3 * HOUR
 
 
-def parse_downloads(raw: DataFrame, variable: str) -> DataFrame:
-    """Add ``variable``, ``ts``, ``t`` and ``value`` to raw rows; what cannot be read is null."""
-    text = raw.withColumnRenamed(DOWNLOAD_TABLES[variable][1], "value_text")
-    timed = with_computed(text, ts=gauge_time("datetime")).selectExpr("*", f"bigint(ts - {EPOCH}) * {SECOND} AS t")
-    return timed.withColumns({"variable": F.lit(variable), "value": number("value_text")})
+def raw_downloads(inputs: Inputs, variables: Sequence[str] = VARIABLES) -> DataFrame:
+    """The raw rows of the given variables, from tables or streams, with ``variable`` and ``value_text``."""
+    labelled = (
+        inputs[table].withColumnRenamed(value, "value_text").withColumn("variable", F.lit(variable))
+        for variable, (table, value) in DOWNLOAD_TABLES.items()
+        if variable in variables
+    )
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def downloads_of(inputs: Inputs, variables: Sequence[str] = VARIABLES) -> DataFrame:
-    """The parsed downloads of the given variables, from tables or streams."""
-    parsed = (parse_downloads(inputs[DOWNLOAD_TABLES[variable][0]], variable) for variable in variables)
-    return reduce(DataFrame.unionByName, parsed)
+    """The ``raw_downloads`` with their ``t`` and ``value``, null where these cannot be read."""
+    t = (gauge_time("datetime") - F.expr(EPOCH)).cast("bigint") * SECOND
+    return with_computed(raw_downloads(inputs, variables), t=t).withColumn("value", number("value_text"))
 
 
 def retrieved_before(time: datetime) -> Column:
@@ -45,7 +48,7 @@ def retrieved_before(time: datetime) -> Column:
 
 def malformed(downloads: DataFrame) -> DataFrame:
     """The raw rows whose time is filled in but unreadable."""
-    return downloads.where(HAS_MALFORMED_TIME).drop("ts", "t", "value")
+    return downloads.where(HAS_MALFORMED_TIME).drop("t", "value")
 
 
 def winners(downloads: DataFrame, keys: Sequence[str] = RECORD, carried: Sequence[str] = ()) -> DataFrame:

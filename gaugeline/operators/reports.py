@@ -7,7 +7,7 @@ from gaugeline.functions.clock import wall_clock
 from gaugeline.functions.display import DECIMALS, SIGNED, fixed
 from gaugeline.functions.paths import safe_name
 from gaugeline.operators.ranking import with_rank
-from gaugeline.variables import DISCHARGE, SERIES, WATERLEVEL
+from gaugeline.variables import DISCHARGE, SERIES, WATERLEVEL, only
 
 # Wording of the score sheets: titles, column headings and the labels of the closing row.
 SHEET_TITLES = {WATERLEVEL: "観測所別 水位 総合評価スコア表", DISCHARGE: "観測所別 流量 総合評価スコア表"}
@@ -122,7 +122,7 @@ def hydrograph_lines(series: DataFrame, simulated: DataFrame, observed: DataFram
         .select(*SERIES, "series_kind", "label", wall_clock("t").alias("ts"), "value")
     )
     alerts = (
-        series.where(F.col("variable") == WATERLEVEL)
+        only(series, WATERLEVEL)
         .join(levels, "station_id")
         .selectExpr(*SERIES, "'level' AS series_kind", "label", "level_m AS value")
     )
@@ -155,7 +155,7 @@ def point_layers(scores: DataFrame) -> DataFrame:
     """Two points per compared station, the gauge and its cross-section, both with the water-level results."""
     points = f"stack(2, '{STATION_LAYER}', lon, lat, 'EPSG:4326', '{SECTION_LAYER}', x, y, crs) AS (layer, x, y, crs)"
     return (
-        scores.where(F.col("variable") == WATERLEVEL)
+        only(scores, WATERLEVEL)
         .withColumns({"match_dist_m": F.col("match_distance_m"), "used_in_cmp": F.col("n_points") > 0})
         .selectExpr("run_id", *LAYER_ATTRIBUTES, points)
         .select("run_id", "layer", *LAYER_ATTRIBUTES, "x", "y", "crs")

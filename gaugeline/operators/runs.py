@@ -7,7 +7,7 @@ from gaugeline.functions.columns import finite, with_computed
 from gaugeline.functions.paths import resolved
 from gaugeline.operators.catalogs import catalog_profiles
 from gaugeline.operators.solver_files import catalog_pointers, pointed_catalog
-from gaugeline.variables import DISCHARGE, WATERLEVEL
+from gaugeline.variables import DISCHARGE, WATERLEVEL, only
 
 DEFAULT_MAX_DISTANCE_M = 200.0
 
@@ -28,7 +28,7 @@ def run_files(runs: DataFrame) -> DataFrame:
 
 def run_catalogs(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each run's ``catalog_path``. The water-level file decides it for both variables."""
-    level_files = files.where(F.col("variable") == WATERLEVEL)
+    level_files = only(files, WATERLEVEL)
     return level_files.join(catalog_pointers(lines), "file_path").select("run_id", "catalog_path")
 
 

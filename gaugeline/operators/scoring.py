@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import exprs
 from gaugeline.functions.grades import grade
-from gaugeline.variables import DISCHARGE, VARIABLES, WATERLEVEL
+from gaugeline.variables import DISCHARGE, VARIABLES, WATERLEVEL, only
 
 # The station metrics that are averaged for a run, and the variables for which each is reported.
 _SUMMARY_MEANS = {
@@ -32,9 +32,13 @@ def summarize(scores: DataFrame) -> DataFrame:
     return scores.groupBy("run_id", "variable").agg(*counts, *means).select("*", *grade())
 
 
+def match_counts(matches: DataFrame) -> DataFrame:
+    """How many ``stations`` each run has and how many of them are ``matched``."""
+    return matches.groupBy("run_id").agg(*exprs(stations="count(*)", matched="count_if(matched)"))
+
+
 def run_outcomes(sources: DataFrame, matches: DataFrame, verdicts: DataFrame, summary: DataFrame) -> DataFrame:
     """One row per run: how it ended, how many stations it matched and its headline scores."""
-    counts = matches.groupBy("run_id").agg(*exprs(stations="count(*)", matched="count_if(matched)"))
     level, discharge = (f"FILTER (WHERE variable = '{variable}')" for variable in VARIABLES)
     headlines = summary.groupBy("run_id").agg(
         *exprs(
@@ -48,9 +52,9 @@ def run_outcomes(sources: DataFrame, matches: DataFrame, verdicts: DataFrame, su
         )
     )
     return (
-        sources.where(F.col("variable") == DISCHARGE)
+        only(sources, DISCHARGE)
         .join(verdicts, "run_id", "left")
-        .join(counts, "run_id", "left")
+        .join(match_counts(matches), "run_id", "left")
         .join(headlines, "run_id", "left")
         # A run without a verdict never got as far as a matched station.
         .fillna({"level_failed": True, "stations": 0, "matched": 0, "level_stations": 0, "discharge_stations": 0})

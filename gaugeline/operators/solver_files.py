@@ -68,7 +68,7 @@ def file_profiles(lines: DataFrame) -> DataFrame:
                 labels="first(labels) IGNORE NULLS",
                 data_lines="sum(if(day IS NULL, 0, line_count))",
                 skipped_lines="sum(if(day IS NULL, line_count, 0))",
-                time_steps="sum(time_steps)",
+                time_steps="sum(coalesce(time_steps, 0))",
                 start_t="min(first_t)",
                 end_t="max(last_t)",
                 days="collect_list(day)",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import wall_clock
+from gaugeline.operators.scoring import match_counts
 from gaugeline.plans.publishing import COMPARISON_COLUMNS, RESULT_TABLES, publish
 from gaugeline.plans.validation import Validation
 from gaugeline.sources.tables import Inputs
@@ -71,6 +72,34 @@ def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Validation.of(spark, data_dir).summary
 
 
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One log line per compared run and variable: what was simulated, what was matched and how well it fits."""
+    validation = Validation.of(spark, data_dir)
+    return (
+        validation.summary.join(validation.runs.select("run_id", "event_name"), "run_id")
+        .join(validation.sources, ["run_id", "variable"])
+        .join(validation.file_profiles, "file_path")
+        .join(match_counts(validation.matches), "run_id")
+        .select(
+            "run_id",
+            "variable",
+            "event_name",
+            wall_clock("start_t").alias("sim_start"),
+            wall_clock("end_t").alias("sim_end"),
+            "time_steps",
+            "sections",
+            "stations",
+            "matched",
+            F.expr("stations - matched AS unmatched"),
+            "stations_with_data",
+            "rmse_m",
+            "nse",
+            "kge",
+            "index_score",
+        )
+    )
+
+
 def clipped_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matched station's readings within the simulated period, levels raised to the solver's datum."""
     return Validation.of(spark, data_dir).alignment.observed.select(*SERIES, wall_clock("t").alias("ts"), "obs")

@@ -1,17 +1,16 @@
 """Validation that builds on stored results: resuming a batch, and catching up with new downloads."""
 
-from collections.abc import Iterator
 from datetime import datetime
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import exprs
 from gaugeline.operators.observations import DOWNLOAD_TABLES, downloads_of, retrieved_before
+from gaugeline.operators.ranking import greatest
 from gaugeline.plans.ingest import FIRST_LOAD_END
 from gaugeline.plans.publishing import RESULT_TABLES, table_folder
-from gaugeline.plans.validation import Validation
+from gaugeline.plans.validation import ArchiveProfile, Validation
 from gaugeline.session import materialize, output_folder, scratch_scope
 from gaugeline.sinks.store import RunStore
 from gaugeline.sources.tables import Inputs
@@ -20,14 +19,15 @@ from gaugeline.variables import RECORD, SERIES
 BATCH_JOB = "batch"
 
 
-def _in_batches(runs: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Cut runs into at most ``count`` ranges of ids of about equal size, none of them empty."""
-    run_id = F.col("run_id")
-    shares = [number / count for number in range(1, count + 1)]
-    remaining = runs
-    for last_id in sorted(set(runs.agg(F.percentile_approx(run_id, shares)).first()[0] or ())):
-        yield remaining.where(run_id <= last_id)
-        remaining = runs.where(run_id > last_id)
+def _in_batches(runs: DataFrame, count: int) -> list[DataFrame]:
+    """Cut runs into at most ``count`` ranges of ids of about equal size."""
+    run_id, shares = F.col("run_id"), [number / count for number in range(1, count)]
+    cuts = shares and runs.agg(F.percentile_approx(run_id, shares)).first()[0]
+    batches, remaining = [], runs
+    for cut in sorted(set(cuts or ())):
+        batches.append(remaining.where(run_id <= cut))
+        remaining = runs.where(run_id > cut)
+    return [*batches, remaining]
 
 
 def validate_pending(inputs: Inputs, store: RunStore, batches: int = 1, stop_after: int | None = None) -> None:
@@ -39,12 +39,14 @@ def validate_pending(inputs: Inputs, store: RunStore, batches: int = 1, stop_aft
     pending, attempt = inputs["model_runs"], 1
     if not store.is_empty:
         pending = materialize(pending.join(store.units(), "run_id", "left_anti"), "pending-runs")
-        attempt += store.units().agg(F.max("attempt")).first()[0] or 0
-    parts = list(islice(_in_batches(pending, batches), stop_after))
-    # Even an empty manifest leaves a store that can be read.
-    for runs in parts or [pending] * store.is_empty:
+        if pending.isEmpty():
+            return
+        attempt += greatest(store.units(), "attempt")
+    parts = _in_batches(pending, batches)[:stop_after]
+    archive = ArchiveProfile.of(inputs) if len(parts) > 1 else None
+    for runs in parts:
         with scratch_scope():
-            validation = Validation(inputs.replace(model_runs=runs))
+            validation = Validation(inputs.replace(model_runs=runs), archive=archive)
             store.replace(
                 validation.outcomes.select("run_id", "status", F.lit(attempt).alias("attempt")),
                 scores=RESULT_TABLES["scores"](validation),

@@ -52,7 +52,8 @@ def upsert_observations(
 def ingest_solver_output(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn every run's wide solver files into one long typed table, and quarantine the unreadable lines."""
     validation = Validation.of(spark, data_dir)
-    values = validation.per_run(validation.solver_values)
+    columns = validation.per_run(solver_files.header_columns(validation.lines))
+    values = solver_files.cell_values(solver_files.timed_lines(validation.lines), columns)
     store = RunStore(spark, table_folder(output_folder(spark, output_dir), "solver_output"))
     store.replace(
         validation.runs.select("run_id"),

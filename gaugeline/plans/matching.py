@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.functions.projection import project
 from gaugeline.operators.catalogs import river_codes
 from gaugeline.operators.matching import MATCH_COLUMNS
-from gaugeline.operators.runs import run_catalogs, run_sources
+from gaugeline.operators.runs import run_sources
 from gaugeline.operators.stations import HAS_POSITION, alert_levels
 from gaugeline.plans.validation import Validation
 
@@ -26,8 +26,7 @@ def project_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's position in the coordinate systems of the catalogs that it is compared with."""
     validation = Validation.of(spark, data_dir)
     systems = (
-        run_catalogs(validation.files, validation.lines)
-        .join(validation.runs, "run_id")
+        validation.run_catalogs.join(validation.runs, "run_id")
         .join(validation.sections.select("catalog_path", "crs").distinct(), "catalog_path")
         .select("water_system", "crs")
         .distinct()

@@ -88,10 +88,9 @@ def publish(validation: Validation, output_dir: str | None, job: str, *tables: s
     spark = validation.spark
     output_dir = output_folder(spark, output_dir)
     store, root = RunStore(spark, table_folder(output_dir, job)), report_root(output_dir)
-    results = {name: RESULT_TABLES[name](validation) for name in tables}
     csv_reports = [report for report in _csv_reports(validation.variables) if report.table in tables]
     with store.replacing(validation.runs.select("run_id", "output_dir")) as change:
-        stored = change.write_all(results)
+        stored = change.write_all(tables, lambda table: RESULT_TABLES[table](validation))
         writers = [partial(write_csv_reports, change.units, stored, csv_reports, root)] if csv_reports else []
         if "layers" in stored:
             writers.append(partial(write_layer_packages, change.units, stored["layers"], root))

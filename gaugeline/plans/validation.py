@@ -1,131 +1,158 @@
 """How the operators fit together, from raw inputs to graded stations."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.grades import grade
-from gaugeline.operators import catalogs, checks, reports, solver_files
+from gaugeline.operators import catalogs, checks, reports, scoring, solver_files
 from gaugeline.operators.alignment import Alignment, comparison_series
 from gaugeline.operators.matching import UNMATCHED_COLUMNS, match
 from gaugeline.operators.metrics import METRIC_COLUMNS, series_metrics
-from gaugeline.operators.observations import downloads_of
-from gaugeline.operators.runs import run_files, run_sources
-from gaugeline.operators.scoring import run_outcomes, summarize
+from gaugeline.operators.observations import downloads_of, raw_downloads
+from gaugeline.operators.runs import run_catalogs, run_files, run_sources
 from gaugeline.operators.stations import alert_levels, typed_stations
-from gaugeline.session import concurrently, materialize
+from gaugeline.session import built_once, concurrently, materialize
 from gaugeline.sources.tables import Inputs
-from gaugeline.variables import SERIES_NO, VARIABLES, WATERLEVEL
+from gaugeline.variables import COLUMN_NO, SERIES_NO, VARIABLES, WATERLEVEL, only
+
+
+@dataclass(frozen=True)
+class ArchiveProfile:
+    """The profiles of all solver files and gauge records, for a job that validates runs batch by batch."""
+
+    files: DataFrame
+    records: DataFrame
+
+    @classmethod
+    def of(cls, inputs: Inputs) -> "ArchiveProfile":
+        """Read the solver lines and the downloads once and store what the checks need of them."""
+        files, records = concurrently(
+            inputs.spark,
+            lambda: materialize(solver_files.file_profiles(inputs["solver_lines"]), "files"),
+            lambda: materialize(checks.record_states(raw_downloads(inputs)), "records"),
+        )
+        return cls(files, records)
 
 
 class Validation:
     """The tables of one validation of all runs in ``inputs``, each built when it is first asked for.
 
-    Tables with a row per run or per station feed several steps and are stored once. Those with a row per
+    Tables with a row per run, file or station feed several steps and are stored once. Those with a row per
     time step stay lazy, so that a job reads only the columns and series it needs.
     """
 
-    def __init__(self, inputs: Inputs, variables: Sequence[str] = VARIABLES):
+    def __init__(self, inputs: Inputs, variables: Sequence[str] = VARIABLES, archive: ArchiveProfile | None = None):
         self.inputs = inputs
         self.spark = inputs.spark
         self.variables = tuple(variables)
         # A water-level error stops a run's discharge too, so water level is checked even when it is not scored.
         self._checked_variables = tuple(dict.fromkeys((WATERLEVEL, *variables)))
+        self._archive = archive
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, *variables: str) -> "Validation":
         """Validate the tables in ``data_dir``, for the given variables or for both."""
         return cls(Inputs(spark, data_dir), variables or VARIABLES)
 
+    # The inputs.
+
     @property
     def runs(self) -> DataFrame:
         """The run manifest."""
         return self.inputs["model_runs"]
 
-    @property
-    def lines(self) -> DataFrame:
-        """The text lines of all solver files."""
-        return self.inputs["solver_lines"]
-
     @property
     def studies(self) -> DataFrame:
         """The ``study`` of each run that belongs to one."""
         return self.runs.select("run_id", "study").where("study IS NOT NULL")
 
-    @cached_property
+    @property
+    def lines(self) -> DataFrame:
+        """The text lines of all solver files."""
+        return self.inputs["solver_lines"]
+
+    @built_once
     def stations(self) -> DataFrame:
         """The typed station register."""
         return typed_stations(self.inputs["stations"])
 
-    @cached_property
+    @built_once
     def sections(self) -> DataFrame:
         """The cross-sections of all catalogs."""
         return catalogs.clean_sections(self.inputs["cross_sections"])
 
-    @cached_property
+    @built_once
+    def downloads(self) -> DataFrame:
+        """The parsed raw observations."""
+        return downloads_of(self.inputs, self.variables)
+
+    # What each run has simulated.
+
+    @built_once
     def files(self) -> DataFrame:
         """Each run's solver file for either variable."""
         return run_files(self.runs)
 
-    @cached_property
-    def solver_values(self) -> DataFrame:
-        """Every value in the files of the validated variables. A file that runs share is read once."""
-        in_use = _only(self.files, self.variables).select("file_path")
-        columns = solver_files.header_columns(self.lines).join(in_use, "file_path", "left_semi")
-        return solver_files.cell_values(solver_files.timed_lines(self.lines), columns)
-
-    def per_run(self, rows: DataFrame) -> DataFrame:
-        """Repeat rows about solver files for each run and validated variable that uses the file."""
-        uses = _only(self.files, self.variables).select("run_id", "variable", "file_path")
-        return uses.join(rows, "file_path").drop("file_path")
+    @built_once
+    def run_catalogs(self) -> DataFrame:
+        """Each run's ``catalog_path``."""
+        return run_catalogs(self.files, self.lines)
 
-    @cached_property
+    @built_once
     def sources(self) -> DataFrame:
         """Each run's files and catalog, and whether they are there."""
         return materialize(run_sources(self.files, self.lines, self.sections), "sources")
 
-    @cached_property
+    @built_once
     def file_profiles(self) -> DataFrame:
         """The header and the simulated period of each file in use."""
-        in_use = _only(self.files, self._checked_variables).select("file_path")
-        return materialize(solver_files.file_profiles(self.lines).join(in_use, "file_path", "left_semi"), "files")
+        if self._archive:
+            return self._archive.files
+        return materialize(self._in_use(solver_files.file_profiles(self.lines), self._checked_variables), "files")
+
+    @built_once
+    def solver_columns(self) -> DataFrame:
+        """The numbered header columns of the validated variables' files. A file that runs share counts once."""
+        columns = self._in_use(solver_files.header_columns(self.lines), self.variables)
+        return materialize(columns.withColumn("column_no", F.monotonically_increasing_id()), "columns")
+
+    @built_once
+    def solver_values(self) -> DataFrame:
+        """Every ``value`` of the ``solver_columns``, by ``column_no``, ``day`` and ``t``."""
+        values = solver_files.cell_values(solver_files.timed_lines(self.lines), self.solver_columns)
+        return values.select(*COLUMN_NO, "day", "t", "value")
+
+    def per_run(self, rows: DataFrame) -> DataFrame:
+        """Repeat rows about solver files for each run and validated variable that uses the file."""
+        return only(self.files, *self.variables).select("run_id", "variable", "file_path").join(rows, "file_path")
+
+    def per_section(self, rows: DataFrame) -> DataFrame:
+        """Replace the ``column_no`` of rows by each run, variable and ``i_id`` that the column stands for."""
+        columns = self.per_run(self.solver_columns).select("run_id", "variable", "i_id", *COLUMN_NO)
+        return columns.join(rows, COLUMN_NO).drop(*COLUMN_NO)
 
-    @cached_property
+    def _in_use(self, rows: DataFrame, variables: Sequence[str]) -> DataFrame:
+        return rows.join(only(self.files, *variables).select("file_path"), "file_path", "left_semi")
+
+    # What is compared with what.
+
+    @built_once
     def matches(self) -> DataFrame:
         """Each station's section, or the reason for having none, in every run with a sound catalog."""
-        runs = self.sources.where(f"variable = '{WATERLEVEL}' AND state = 'ready' AND NOT ambiguous")
+        runs = only(self.sources, WATERLEVEL).where("state = 'ready' AND NOT ambiguous")
         return materialize(match(runs, self.stations, self.sections, self.inputs["crs_params"]), "matches")
 
-    @cached_property
-    def records(self) -> DataFrame:
-        """The stations and variables with downloads, and whether these are damaged."""
-        return materialize(checks.record_states(downloads_of(self.inputs, self._checked_variables)), "records")
-
-    def _series(self, variables: Sequence[str]) -> DataFrame:
-        matches, profiles = concurrently(self.spark, lambda: self.matches, lambda: self.file_profiles)
-        return comparison_series(matches, _only(self.sources, variables), profiles)
-
-    @cached_property
+    @built_once
     def series(self) -> DataFrame:
-        """What is compared: one row per run, matched station and variable."""
+        """One row per run, matched station and validated variable."""
         return materialize(self._series(self.variables), "series")
 
-    @cached_property
-    def checked_series(self) -> DataFrame:
-        """The series with their error columns. They are numbered apart from ``series``."""
-        series, records = concurrently(self.spark, lambda: self._series(self._checked_variables), lambda: self.records)
-        return materialize(checks.with_series_errors(series, records), "checked-series")
-
-    @cached_property
-    def downloads(self) -> DataFrame:
-        """The parsed raw observations."""
-        return downloads_of(self.inputs, self.variables)
-
-    @cached_property
+    @built_once
     def alignment(self) -> Alignment:
-        """The values of all series, whatever the checks would find."""
+        """The values of all ``series``, whatever the checks would find."""
         return Alignment(self.series, self.lines, self.downloads)
 
     @property
@@ -133,52 +160,66 @@ class Validation:
         """Every observation beside the simulated value at its time."""
         return self.alignment.pairs
 
-    @cached_property
+    def _series(self, variables: Sequence[str]) -> DataFrame:
+        matches, profiles = concurrently(self.spark, lambda: self.matches, lambda: self.file_profiles)
+        return comparison_series(matches, only(self.sources, *variables), profiles)
+
+    # Checks and scores.
+
+    @built_once
+    def records(self) -> DataFrame:
+        """The stations and variables with downloads, and whether these are damaged."""
+        if self._archive:
+            return self._archive.records
+        return materialize(checks.record_states(raw_downloads(self.inputs, self._checked_variables)), "records")
+
+    @built_once
+    def checked_series(self) -> DataFrame:
+        """The series with their error columns. They are numbered apart from ``series``."""
+        series, records = concurrently(self.spark, lambda: self._series(self._checked_variables), lambda: self.records)
+        return materialize(checks.with_series_errors(series, records), "checked-series")
+
+    @built_once
     def measured_series(self) -> DataFrame:
         """``checked_series`` with metrics and grade. A series without pairs stays, with no points."""
         series = self.checked_series.withColumnRenamed("distance_m", "match_distance_m")
-        worth_aligning = series.where(f"has_record AND datum IS NOT NULL AND NOT {checks.IS_DEFECTIVE}")
-        metrics = series_metrics(Alignment(worth_aligning, self.lines, self.downloads).pairs, SERIES_NO)
+        promising = only(series, *self.variables).where(f"has_record AND NOT {checks.IS_DEFECTIVE}")
+        metrics = series_metrics(Alignment(promising, self.lines, self.downloads).pairs, SERIES_NO)
         measured = series.join(metrics.select(*SERIES_NO, *METRIC_COLUMNS), SERIES_NO, "left").fillna({"n_points": 0})
         return materialize(measured.select("*", *grade()), "measured")
 
-    @cached_property
+    @built_once
     def scores(self) -> DataFrame:
         """The measured series of the runs and variables that pass all checks."""
-        return _only(checks.passed_series(self.measured_series), self.variables)
+        return only(checks.passed_series(self.measured_series), *self.variables)
 
-    @cached_property
+    @built_once
     def summary(self) -> DataFrame:
         """The mean scores per run and variable."""
-        return summarize(self.scores)
+        return scoring.summarize(self.scores)
 
-    @cached_property
+    @built_once
     def findings(self) -> DataFrame:
         """Every run's errors, and its warnings about the validated variables."""
         ambiguous = catalogs.river_codes(self.sections).where("ambiguous").select("catalog_path", "river_name")
         found = checks.findings(self.sources, self.stations, ambiguous, self.measured_series)
         return found.where((F.col("severity") == "error") | F.col("variable").isin(*self.variables))
 
-    @cached_property
+    @built_once
     def unmatched(self) -> DataFrame:
         """The stations without a section, in the runs whose water-level series are sound."""
-        stopped = _only(self.checked_series, [WATERLEVEL]).where(checks.IS_DEFECTIVE).select("run_id")
+        stopped = only(self.checked_series, WATERLEVEL).where(checks.IS_DEFECTIVE).select("run_id")
         reported = self.matches.where("NOT matched").join(stopped, "run_id", "left_anti")
         return reported.withColumnRenamed("distance_m", "nearest_distance_m").select("run_id", *UNMATCHED_COLUMNS)
 
-    @cached_property
+    @built_once
     def hydrograph_lines(self) -> DataFrame:
         """The lines to draw for each series that passes the checks."""
-        passed = materialize(_only(checks.passed_series(self.checked_series), self.variables), "passed")
+        passed = materialize(only(checks.passed_series(self.checked_series), *self.variables), "passed")
         values = Alignment(passed, self.lines, self.downloads)
         return reports.hydrograph_lines(passed, values.simulated, values.observed, alert_levels(self.stations))
 
-    @cached_property
+    @built_once
     def outcomes(self) -> DataFrame:
         """How each run ended."""
-        verdicts = checks.run_verdicts(self.measured_series)
-        return run_outcomes(self.sources, self.matches, verdicts, self.summary)
-
-
-def _only(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
-    return rows.where(F.col("variable").isin(*variables))
+        return scoring.run_outcomes(self.sources, self.matches, checks.run_verdicts(self.measured_series), self.summary)

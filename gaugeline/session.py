@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cached_property, wraps
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -81,6 +83,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition few rows that stand for much work, which adaptive execution would merge into one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def built_once(build: Callable[[Any], Any]) -> cached_property:
+    """A cached property that is built once even if jobs running side by side ask for it together."""
+    name = build.__name__
+
+    @wraps(build)
+    def get(owner: Any) -> Any:
+        known = vars(owner)
+        with known.setdefault(f"_{name}_lock", Lock()):
+            return known[name] if name in known else known.setdefault(name, build(owner))
+
+    return cached_property(get)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline import filesystem
-from gaugeline.session import materialize
+from gaugeline.session import materialize, spread
 
 _WRITTEN = pa.schema([("path", pa.string()), ("size_bytes", pa.int64())])
 _BUFFER_BYTES = 1 << 16
@@ -44,6 +44,6 @@ def write_files(pieces: DataFrame, root: str, order: Iterable[str] = ()) -> Data
         ]
         yield pa.RecordBatch.from_pylist(written, _WRITTEN)
 
-    in_order = pieces.repartition("path").sortWithinPartitions("path", *order)
+    in_order = spread(pieces, "path").sortWithinPartitions("path", *order)
     listing = in_order.select("path", F.col("content").cast("binary")).mapInArrow(write, "path string, size_bytes bigint")
     return materialize(listing, "written-files")

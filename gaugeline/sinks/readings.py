@@ -69,7 +69,7 @@ class ReadingStore:
         arrived = downloads.select(*RECORD, floor_to("t", SPAN).alias("span"), "t", "value", "retrieved_at")
         with self.store.replacing(arrived.select(*_UNIT).distinct()) as change:
             stored = change.stored("winners", like=arrived)
-            merged = change.write("winners", winners(stored.unionByName(arrived))).where(_IS_READING)
-            for table, derive in self._derived.items():
-                change.write(table, derive(merged))
-        return Merge(change.units, stored.where(_IS_READING), merged)
+            [merged] = change.write_all(["winners"], lambda _: winners(stored.unionByName(arrived))).values()
+            current = merged.where(_IS_READING)
+            change.write_all(self._derived, lambda table: self._derived[table](current))
+        return Merge(change.units, stored.where(_IS_READING), current)

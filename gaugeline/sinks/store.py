@@ -8,7 +8,7 @@ A store has one writer at a time.
 
 import json
 import time
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from gaugeline import filesystem
-from gaugeline.session import concurrently
+from gaugeline.session import built_once, concurrently
 
 _UNITS = "units"
 # A table that has this column gets one folder for each of its values.
@@ -31,8 +31,13 @@ class Change:
     def __init__(self, store: "Store", version: int, units: DataFrame):
         self._store = store
         self._version = version
+        self._units = units
         self.schemas: dict[str, dict] = {}
-        self.units = self.write(_UNITS, units)
+
+    @built_once
+    def units(self) -> DataFrame:
+        """The changed units, as written."""
+        return self.write(_UNITS, self._units)
 
     def stored(self, table: str, like: DataFrame) -> DataFrame:
         """The rows that the changed units have in ``table`` so far; none, in the layout of ``like``, at first.
@@ -55,10 +60,15 @@ class Change:
         self.schemas[table] = rows.schema.jsonValue()
         return self._store.spark.read.schema(rows.schema).parquet(folder).drop(_SHARD)
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """``write`` several independent tables side by side."""
-        writers = (partial(self.write, table, rows) for table, rows in tables.items())
-        return dict(zip(tables, concurrently(self._store.spark, *writers)))
+    def write_all(self, tables: Collection[str], rows_of: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        """Build and ``write`` several independent tables side by side."""
+
+        def build_and_write(table: str) -> DataFrame:
+            return self.write(table, rows_of(table))
+
+        writers = (partial(build_and_write, table) for table in tables)
+        _, *written = concurrently(self._store.spark, lambda: self.units, *writers)
+        return dict(zip(tables, written))
 
 
 class Store:
@@ -97,15 +107,16 @@ class Store:
         version = max(time.time_ns() // 1000, max(last["versions"], default=0) + 1)
         change = Change(self, version, units)
         yield change
-        if last["schemas"] and last["schemas"].keys() != change.schemas.keys():
+        schemas = {_UNITS: change.units.schema.jsonValue()} | change.schemas
+        if last["schemas"] and last["schemas"].keys() != schemas.keys():
             raise ValueError(f"A change to {self.root} must write exactly the tables {sorted(last['schemas'])}.")
-        commit = {"versions": [version] if everything else [*last["versions"], version], "schemas": change.schemas}
+        commit = {"versions": [version] if everything else [*last["versions"], version], "schemas": schemas}
         filesystem.create_text(self.spark, f"{self.root}/commits/{version}.json", json.dumps(commit))
 
     def replace(self, units: DataFrame, **tables: DataFrame) -> None:
         """Replace the given units by their rows in ``tables``."""
         with self.replacing(units) as change:
-            change.write_all(tables)
+            change.write_all(tables, tables.get)
 
     def compact(self) -> None:
         """Rewrite the current rows as one version. Older folders are no longer read and may be expired."""

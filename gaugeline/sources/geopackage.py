@@ -10,17 +10,15 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from gaugeline import filesystem
 from gaugeline.operators.catalogs import SECTION_ATTRIBUTES
+from gaugeline.session import spread
 
 # The layer's attributes for river name, river code, chainage and solver column label.
 LAYER_ATTRIBUTES = {"river_name": "河川名", "river_code": "W05_002", "kp": "KP", "i_id": "i_ID"}
 
-_LAYER = (
-    "struct<problem string, crs string, points array<struct<"
-    "fid bigint, river_name string, river_code string, kp double, i_id bigint, x double, y double>>>"
-)
 _POINT = pa.struct(
     {
         "fid": pa.int64(),
@@ -32,7 +30,7 @@ _POINT = pa.struct(
         "y": pa.float64(),
     }
 )
-_ARROW_LAYER = pa.struct({"problem": pa.string(), "crs": pa.string(), "points": pa.list_(_POINT)})
+_LAYER = pa.struct({"problem": pa.string(), "crs": pa.string(), "points": pa.list_(_POINT)})
 
 _FEATURE_TABLES = """
     SELECT contents.table_name, geometry.column_name, srs.organization || ':' || srs.organization_coordsys_id
@@ -61,6 +59,8 @@ def _coordinates(geometry: bytes | None) -> tuple[float | None, float | None]:
 
 def _point(fid: int, name, code, kp, i_id, geometry: bytes | None) -> tuple:
     """SQLite lets any cell hold any type, so attributes are converted to what their column should hold."""
+    if isinstance(name, bytes) or isinstance(code, bytes) or (isinstance(i_id, float) and not i_id.is_integer()):
+        raise ValueError(f"feature {fid} has an attribute of the wrong type")
     kinds = zip((str, str, float, int), (name, code, kp, i_id))
     return fid, *(None if value is None else kind(value) for kind, value in kinds), *_coordinates(geometry)
 
@@ -89,18 +89,18 @@ def _read_layer(content: bytes | None) -> tuple[str, list[tuple]]:
 def _layer_or_problem(content: bytes | None) -> pa.Scalar:
     try:
         crs, points = _read_layer(content)
-        return pa.scalar({"crs": crs, "points": points}, _ARROW_LAYER)
+        return pa.scalar({"crs": crs, "points": points}, _LAYER)
     except (sqlite3.Error, struct.error, ValueError, TypeError, IndexError, OverflowError, AttributeError) as error:
-        return pa.scalar({"problem": str(error)}, _ARROW_LAYER)
+        return pa.scalar({"problem": str(error)}, _LAYER)
 
 
 def _decode(contents: pa.Array) -> pa.Array:
-    return pa.array([_layer_or_problem(content.as_py()) for content in contents], _ARROW_LAYER)
+    return pa.array([_layer_or_problem(content.as_py()) for content in contents], _LAYER)
 
 
 def decode_packages(packages: DataFrame) -> DataFrame:
     """Replace each row's ``content`` by its ``crs`` and ``points``, or by the ``problem`` that makes it unreadable."""
-    layer = F.arrow_udf(_decode, _LAYER)("content")
+    layer = F.arrow_udf(_decode, from_arrow_type(_LAYER))("content")
     return packages.withColumn("layer", layer).select("*", "layer.*").drop("content", "layer")
 
 
@@ -124,5 +124,5 @@ def read_catalogs(pointers: DataFrame, root: str) -> DataFrame:
                 with system.open_input_file(base + path) as file:
                     yield pa.record_batch({"catalog_path": [path], "content": [file.read()]})
 
-    paths = pointers.select("catalog_path").dropna().distinct()
+    paths = spread(pointers.select("catalog_path").dropna().distinct(), "catalog_path")
     return as_cross_sections(paths.mapInArrow(load, "catalog_path string, content binary"))

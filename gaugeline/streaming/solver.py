@@ -8,7 +8,7 @@ from gaugeline.functions.columns import exprs
 from gaugeline.operators import solver_files
 from gaugeline.operators.ordered import peak
 from gaugeline.plans.publishing import RESULT_TABLES
-from gaugeline.plans.validation import Validation
+from gaugeline.plans.validation import ArchiveProfile, Validation
 from gaugeline.session import materialize
 from gaugeline.sinks.store import RunStore, Store
 from gaugeline.sources.tables import Inputs
@@ -22,10 +22,12 @@ class LiveValidation(LiveTable):
     def __init__(self, inputs: Inputs, root: str | None = None):
         super().__init__(inputs.spark, root)
         self._inputs = inputs
+        self._archive = ArchiveProfile.of(inputs)
         self.store = RunStore(self.spark, f"{self.root}/runs")
 
     def absorb(self, batch: DataFrame) -> None:
-        validation = Validation(self._inputs.replace(model_runs=materialize(batch, "arrived-runs")))
+        arrived = self._inputs.replace(model_runs=materialize(batch, "arrived-runs"))
+        validation = Validation(arrived, archive=self._archive)
         self.store.replace(validation.outcomes, scores=RESULT_TABLES["scores"](validation))
 
     def current(self) -> DataFrame:

@@ -1,5 +1,8 @@
 """The two compared variables and the keys that identify their series."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 WATERLEVEL = "waterlevel"
 DISCHARGE = "discharge"
 VARIABLES = (WATERLEVEL, DISCHARGE)
@@ -10,5 +13,11 @@ RECORD = ["station_id", "variable"]
 SOLVER_COLUMN = ["i_id", "file_path"]
 # One record set against one simulation run.
 SERIES = ["run_id", "station_id", "variable"]
-# Within one validation a series also has a number, which is far cheaper to shuffle and sort by.
+# Within one validation, solver columns and series also have numbers, which are far cheaper to shuffle and sort by.
+COLUMN_NO = ["column_no"]
 SERIES_NO = ["series_no"]
+
+
+def only(rows: DataFrame, *variables: str) -> DataFrame:
+    """The rows of the given variables."""
+    return rows.where(F.col("variable").isin(*variables))

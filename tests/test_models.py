@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.analyses.thinning import thin_files
+from gaugeline.analyses.thinning import thin_columns
 from gaugeline.functions.clock import HOUR, wall_clock
 from gaugeline.models.blending import best_mix, blend_weights
 from gaugeline.models.bootstrap import efficiency_intervals
@@ -17,6 +17,7 @@ from gaugeline.models.error_patterns import cluster_patterns
 from gaugeline.models.rating_curves import fit_rating_curves
 from gaugeline.models.revision_risk import revision_risks
 from gaugeline.operators.observations import downloads_of
+from gaugeline.operators.solver_files import header_columns
 from gaugeline.sources.tables import SCHEMAS, Inputs
 from tests.properties import assert_best_blend, assert_settled_clusters, assert_tightly_thinned
 from tests.support import assert_same_rows, frame, local
@@ -53,9 +54,10 @@ def test_thinning_weeds_out_the_seams_of_long_flat_series(spark):
     rows = [(60 * step, 5.0, round(step / 400, 3), 1.0 if step == 37 else 0.0) for step in range(100)]
     text = ["catalog", "TIME,1,2,3", *(",".join(map(str, row)) for row in rows)]
     lines = frame(spark, (("/f", no, line) for no, line in enumerate(text, start=1)), SCHEMAS["solver_lines"])
-    kept = thin_files(lines, lines, steps_per_stretch=25).select("i_id", wall_clock("t").alias("ts"), "value")
+    columns = header_columns(lines).withColumnRenamed("i_id", "column_no")
+    kept = thin_columns(lines, columns, steps_per_stretch=25).select("column_no", wall_clock("t").alias("ts"), "value")
     values = [(i_id, pd.Timestamp(row[0], unit="s"), row[i_id]) for row in rows for i_id in (1, 2, 3)]
-    assert_tightly_thinned(local(kept), pd.DataFrame(values, columns=kept.columns), ["i_id"])
+    assert_tightly_thinned(local(kept), pd.DataFrame(values, columns=kept.columns), ["column_no"])
 
 
 def test_rating_curve_recovers_an_exact_power_law(spark):

@@ -7,13 +7,13 @@ from urllib.parse import urlparse
 
 import pytest
 
-from gaugeline.operators.observations import parse_downloads
+from gaugeline.operators.observations import downloads_of
 from gaugeline.plans.ingest import ingest_solver_output, ingest_stations
 from gaugeline.plans.publishing import table_folder
 from gaugeline.session import concurrently, materialize, scratch_folder, scratch_scope
 from gaugeline.sinks.readings import ReadingStore
 from gaugeline.sinks.store import RunStore
-from gaugeline.sources.tables import SCHEMAS
+from gaugeline.sources.tables import SCHEMAS, Inputs
 from tests.support import frame
 
 
@@ -63,7 +63,7 @@ def test_one_run_is_read_from_its_own_folder(store, capsys):
 def test_an_older_download_never_revives_a_withdrawn_reading(spark, tmp_path):
     def downloads(year: int, *rows: tuple):
         raw = [("s", time, value, None, False, datetime(year, 1, 1)) for time, value in rows]
-        return parse_downloads(frame(spark, raw, SCHEMAS["obs_levels"]), "waterlevel")
+        return downloads_of(Inputs(spark, obs_levels=frame(spark, raw, SCHEMAS["obs_levels"])), ["waterlevel"])
 
     first = downloads(2020, ("2019-01-01 00:00", "1"), ("2019-01-01 01:00", "2"), ("2015-06-01 00:00", "7"), ("noon", "3"))
     second = downloads(2022, ("2019-01-01 00:00", ""), ("2019-01-01 01:00", "2.0"), ("2019-01-01 02:00", "4"))
