@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import exprs
 from gaugeline.functions.projection import project
 from gaugeline.operators.catalogs import usable_sections
-from gaugeline.operators.nearest import NearestJoin
+from gaugeline.operators.nearest import CAPACITY_WITH_LIMIT, NearestJoin
 from gaugeline.operators.ranking import with_successor
 from gaugeline.operators.skew import salted_join
 from gaugeline.plans.validation import Validation
@@ -15,7 +15,11 @@ from gaugeline.plans.validation import Validation
 TRIED_CAPS_M = (50, 100, 200, 500, 1000)
 
 _nearest_on_any_river = NearestJoin(
-    on=("catalog_path", "crs"), probe_key=("catalog_path", "station_id"), tie_break="section_id", within="widest_cap"
+    on=("catalog_path", "crs"),
+    probe_key=("catalog_path", "station_id"),
+    tie_break="section_id",
+    within="widest_cap",
+    capacity=CAPACITY_WITH_LIMIT,
 )
 
 

@@ -47,19 +47,27 @@ def daily_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_errors(pairs: DataFrame, length: int = TRAILING_WINDOW) -> DataFrame:
-    """Add to each pair its error and the count, bias and RMSE of the pairs less than ``length`` before it."""
-    trailing = Window.partitionBy(*SERIES_NO, "block").orderBy("t").rangeBetween(1 - length, 0)
-    error = F.col("error_m")
+    """Add to each pair its error and the count, bias and RMSE of the pairs less than ``length`` before it.
+
+    Spark sums a sliding frame afresh for every row, which is slow on a dense record. Here time is cut into
+    panes as long as the window. A window is then the start of one pane and the rest of the pane before, and
+    both are running sums, with no subtraction that could cost precision.
+    """
+    terms = {"points": "1", "total": "error_m", "squares": "error_m * error_m"}
+    pane = "PARTITION BY pane, series_no ORDER BY offset"
+    rest = {name: f"sum(if(is_own, 0, {term})) OVER ({pane} DESC, is_own DESC)" for name, term in terms.items()}
+    start = {name: f"sum({term}) OVER ({pane})" for name, term in terms.items()}
     return (
-        in_overlapping_blocks(pairs.selectExpr("*", "sim - obs AS error_m"), SPAN, look_back=length)
+        pairs.selectExpr("*", "sim - obs AS error_m", f"pmod(t, {length}L) AS offset")
+        .selectExpr("*", f"stack(2, t - offset, true, t - offset + {length}L, false) AS (pane, is_own)")
+        .select("*", *exprs(**rest))
+        .where("is_own")
+        .withColumns({name: F.expr(f"{name} + {start[name]}") for name in terms})
         .select(
-            "*",
-            F.count("*").over(trailing).alias("window_points"),
-            F.avg(error).over(trailing).alias("window_bias_m"),
-            F.sqrt(F.avg(error * error).over(trailing)).alias("window_rmse_m"),
+            *pairs.columns,
+            "error_m",
+            *exprs(window_points="points", window_bias_m="total / points", window_rmse_m="sqrt(squares / points)"),
         )
-        .where("at_home")
-        .drop("block", "at_home")
     )
 
 

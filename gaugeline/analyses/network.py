@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import exprs
 from gaugeline.operators.graphs import connected_components, trace_chains
-from gaugeline.operators.nearest import NearestJoin
+from gaugeline.operators.nearest import CAPACITY_WITH_LIMIT, NearestJoin
 from gaugeline.operators.stations import HAS_POSITION
 from gaugeline.plans.validation import Validation
 from gaugeline.session import materialize
@@ -24,6 +24,7 @@ _nearest_other_river = NearestJoin(
     tie_break="section_id",
     within="reach",
     unlike=("node", "river_name"),
+    capacity=CAPACITY_WITH_LIMIT,
 )
 _nearest_in_cube = NearestJoin(
     on=("cube",), probe_key=("visitor", "cube"), tie_break="station_id", axes=_AXES, within="reach"

@@ -11,7 +11,7 @@ from gaugeline.functions.columns import exprs
 from gaugeline.operators.interpolation import interpolate_in_blocks, with_borders
 from gaugeline.operators.metrics import series_metrics
 from gaugeline.operators.observations import readings
-from gaugeline.operators.skew import join_in_period
+from gaugeline.operators.skew import join_in_period, near_any_period
 from gaugeline.operators.solver_files import pick_cells, time_steps, timed_lines
 from gaugeline.session import rows_per_block
 from gaugeline.variables import RECORD, SERIES, SERIES_NO, WATERLEVEL
@@ -63,12 +63,12 @@ class Alignment:
     def observed(self) -> DataFrame:
         """Each series' readings within the simulated period, ends included, as ``obs`` on the solver's datum.
 
-        Downloads are cut to the period first, so that the rest of the archive is never sorted.
+        Downloads that no run covers are dropped first, so that the rest of the archive is never sorted.
+        The others are reduced to readings before they are repeated for each run.
         """
         periods = self.series.where("datum IS NOT NULL").select(*SERIES, *ON_TIME_AXIS, "end_t", "datum")
-        covered = join_in_period(self.downloads, periods, RECORD)
-        current = readings(covered, SERIES_NO, carried=[*SERIES, "start_t", "block_length", "datum"])
-        return current.selectExpr(*SERIES, *ON_TIME_AXIS, "t", "value + datum AS obs")
+        current = readings(near_any_period(self.downloads, periods, RECORD))
+        return join_in_period(current, periods, RECORD).selectExpr(*SERIES, *ON_TIME_AXIS, "t", "value + datum AS obs")
 
     @cached_property
     def simulated(self) -> DataFrame:

@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.operators.ranking import first_rows, greatest
-from gaugeline.session import materialize
+from gaugeline.session import materialize, spread
 
-CELL_CAPACITY = 2048
-_CUTS_PER_AXIS = 8
+# Candidates beyond a ``within`` limit are dropped before they are sorted, so many more can be afforded.
+CAPACITY = 256
+CAPACITY_WITH_LIMIT = 2048
+
+_PARTS_PER_SPLIT = 256
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ class NearestJoin:
     axes: Sequence[str] = ("x", "y")
     within: str | None = None
     unlike: tuple[str, str] | None = None
-    capacity: int = CELL_CAPACITY
+    capacity: int = CAPACITY
 
     def __call__(self, probes: DataFrame, targets: DataFrame, largest_group: int | None = None) -> DataFrame:
         """One row per probe that finds a target: the probe's other columns, the target's, and ``distance``.
@@ -75,7 +78,7 @@ class NearestJoin:
             targets = materialize(self._split(targets, boxes), "targets")
             boxes = materialize(self._boxes(targets), "boxes")
             probes = materialize(self._follow(probes, boxes), "probes")
-        return probes.join(targets, cell).drop("cell", "parent")
+        return spread(probes, *self.probe_key).join(targets, cell).drop("cell", "parent")
 
     def _without_shadowed(self, targets: DataFrame) -> DataFrame:
         """Of targets at one position, which no grid can separate, keep those that can win."""
@@ -97,7 +100,8 @@ class NearestJoin:
     def _split(self, targets: DataFrame, boxes: DataFrame) -> DataFrame:
         # Halving keeps the width of a box finite for any two finite coordinates.
         share = "try_divide({0} / 2 - low_{0} / 2, high_{0} / 2 - low_{0} / 2)"
-        strips = (F.expr(f"least(floor({share.format(a)} * {_CUTS_PER_AXIS}), {_CUTS_PER_AXIS - 1})") for a in self.axes)
+        cuts = round(_PARTS_PER_SPLIT ** (1 / len(self.axes)))
+        strips = (F.expr(f"least(floor({share.format(axis)} * {cuts}), {cuts - 1})") for axis in self.axes)
         part = F.when(F.col("crowded"), F.concat_ws(".", "cell", *strips)).otherwise(F.col("cell"))
         placed = targets.join(boxes.drop("parent"), [*self.on, "cell"])
         return placed.withColumns({"parent": F.col("cell"), "cell": part}).select(*targets.columns)

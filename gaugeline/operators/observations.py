@@ -51,23 +51,22 @@ def malformed(downloads: DataFrame) -> DataFrame:
     return downloads.where(HAS_MALFORMED_TIME).drop("t", "value")
 
 
-def winners(downloads: DataFrame, keys: Sequence[str] = RECORD, carried: Sequence[str] = ()) -> DataFrame:
-    """The latest download per key and time; ties go to the greatest value, a missing one last.
+def winners(downloads: DataFrame) -> DataFrame:
+    """The latest download per station, variable and time; ties go to the greatest value, a missing one last.
 
     The choice does not depend on order or repetition, so winners can compete again with new downloads.
-    ``carried`` names further columns to keep, which follow from the keys.
     """
     return (
         downloads.where("t IS NOT NULL")
-        .groupBy("t", *keys)
-        .agg(F.max(F.struct("retrieved_at", "value")).alias("latest"), *(F.first(name).alias(name) for name in carried))
-        .select(*keys, *carried, floor_to("t", SPAN).alias("span"), "t", "latest.value", "latest.retrieved_at")
+        .groupBy("t", *RECORD)
+        .agg(F.max(F.struct("retrieved_at", "value")).alias("latest"))
+        .select(*RECORD, floor_to("t", SPAN).alias("span"), "t", "latest.value", "latest.retrieved_at")
     )
 
 
-def readings(downloads: DataFrame, keys: Sequence[str] = RECORD, carried: Sequence[str] = ()) -> DataFrame:
+def readings(downloads: DataFrame) -> DataFrame:
     """The winners that hold a value."""
-    return winners(downloads, keys, carried).where("value IS NOT NULL")
+    return winners(downloads).where("value IS NOT NULL")
 
 
 def side_by_side(current: DataFrame) -> DataFrame:

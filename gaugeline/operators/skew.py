@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import SPAN, floor_to, periods_between
+from gaugeline.functions.columns import exprs
+
+
+def _per_span(periods: DataFrame) -> DataFrame:
+    return periods.withColumn("span", F.explode(periods_between("start_t", "end_t", SPAN)))
+
+
+def _join_by_span(rows: DataFrame, per_span: DataFrame, on: Sequence[str]) -> DataFrame:
+    placed = rows.withColumn("span", floor_to("t", SPAN))
+    return placed.join(per_span, [*on, "span"]).where("t BETWEEN start_t AND end_t")
 
 
 def join_in_period(rows: DataFrame, periods: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -14,8 +24,13 @@ def join_in_period(rows: DataFrame, periods: DataFrame, on: Sequence[str]) -> Da
     Each period is repeated for the spans it touches and the span joins as a key. So a long record is
     spread over many tasks, and a row meets only the periods near its time.
     """
-    per_span = periods.withColumn("span", F.explode(periods_between("start_t", "end_t", SPAN)))
-    return rows.withColumn("span", floor_to("t", SPAN)).join(per_span, [*on, "span"]).where("t BETWEEN start_t AND end_t")
+    return _join_by_span(rows, _per_span(periods), on)
+
+
+def near_any_period(rows: DataFrame, periods: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Keep, once each, the rows that ``join_in_period`` could match, and perhaps some between two close periods."""
+    hulls = _per_span(periods).groupBy(*on, "span").agg(*exprs(start_t="min(start_t)", end_t="max(end_t)"))
+    return _join_by_span(rows, hulls, on).drop("start_t", "end_t")
 
 
 def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str, lanes: int = 8) -> DataFrame:
