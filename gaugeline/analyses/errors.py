@@ -1,12 +1,12 @@
 """Take a station's error apart: by component, by day, over a trailing window and as a growing volume."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import HOUR, SPAN, wall_clock
+from gaugeline.functions.clock import HOUR, wall_clock
 from gaugeline.functions.columns import exprs
 from gaugeline.operators.metrics import block_moments, trapezoid, with_metrics
-from gaugeline.operators.ordered import in_overlapping_blocks, with_neighbours, with_running_sums
+from gaugeline.operators.ordered import with_neighbours, with_running_sums
 from gaugeline.plans.validation import Validation
 from gaugeline.session import materialize
 from gaugeline.variables import DISCHARGE, SERIES, SERIES_NO, WATERLEVEL
@@ -74,7 +74,13 @@ def trailing_errors(pairs: DataFrame, length: int = TRAILING_WINDOW) -> DataFram
 def rolling_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The water-level error over the six hours up to every observation."""
     return trailing_errors(Validation.of(spark, data_dir, WATERLEVEL).pairs).select(
-        "run_id", "station_id", wall_clock("t").alias("ts"), "error_m", "window_points", "window_bias_m", "window_rmse_m"
+        "run_id",
+        "station_id",
+        wall_clock("t").alias("ts"),
+        "error_m",
+        "window_points",
+        "window_bias_m",
+        "window_rmse_m",
     )
 
 

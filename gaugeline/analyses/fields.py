@@ -27,7 +27,11 @@ def longitudinal_peak_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     extremes = validation.solver_values.groupBy(*COLUMN_NO).agg(*peak(), F.min_by("value", "t").alias("first_value"))
     peaks = materialize(validation.per_section(extremes).withColumn("peak_time", wall_clock("peak_t")), "peaks")
     levels = only(peaks, WATERLEVEL).selectExpr(
-        "run_id", "i_id", "peak_value AS peak_level_m", "peak_time AS peak_level_time", "peak_value - first_value AS rise_m"
+        "run_id",
+        "i_id",
+        "peak_value AS peak_level_m",
+        "peak_time AS peak_level_time",
+        "peak_value - first_value AS rise_m",
     )
     flows = only(peaks, DISCHARGE).selectExpr(
         "run_id", "i_id", "peak_value AS peak_discharge_m3s", "peak_time AS peak_discharge_time"
@@ -58,7 +62,9 @@ def reach_volume_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both ends of a reach stand in one line, so their series need no join. They are integrated like a pair.
     ends = ["column_no", "next_column_no"]
     timed = solver_files.timed_lines(validation.lines)
-    picks = solver_files.on_each_day(run_reaches.select(*ends, "file_path", "position", "next_position").distinct(), timed)
+    picks = solver_files.on_each_day(
+        run_reaches.select(*ends, "file_path", "position", "next_position").distinct(), timed
+    )
     flows = solver_files.pick_cells(solver_files.time_steps(timed), picks, obs="position", sim="next_position")
     volumes = merged_moments(block_moments(flows, ends, "day"), ends, "day").where("n_points > 1")
     return run_reaches.join(volumes, ends).selectExpr(

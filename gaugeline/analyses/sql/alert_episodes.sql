@@ -1,6 +1,7 @@
 -- uses: ingest_observations, alert_heights
 WITH marked AS (
-    SELECT *, value < height_m OR ts - lag(ts) OVER (PARTITION BY station_id, level_no ORDER BY ts) > INTERVAL 3 HOUR AS breaks
+    SELECT *, value < height_m
+              OR ts - lag(ts) OVER (PARTITION BY station_id, level_no ORDER BY ts) > INTERVAL 3 HOUR AS breaks
     FROM ingest_observations JOIN alert_heights USING (station_id) WHERE variable = 'waterlevel'
 ), numbered AS (
     SELECT *, sum(if(breaks, 1, 0)) OVER (PARTITION BY station_id, level_no ORDER BY ts) AS spell FROM marked

@@ -11,4 +11,6 @@ SELECT *, mean_nse - (
     SELECT avg(nse) FROM choices AS other
     WHERE other.study = own.study AND other.variable = own.variable AND other.boundary_no = own.boundary_no
       AND other.option_digit != own.option_digit) AS effect
-FROM (SELECT study, variable, boundary_no, option_digit, count(*) AS runs, avg(nse) AS mean_nse FROM choices GROUP BY ALL) AS own
+FROM (
+    SELECT study, variable, boundary_no, option_digit, count(*) AS runs, avg(nse) AS mean_nse FROM choices GROUP BY ALL
+) AS own

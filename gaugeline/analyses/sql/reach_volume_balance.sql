@@ -5,14 +5,16 @@ WITH reaches AS (
     FROM finite_sections WHERE river_name IS NOT NULL AND kp IS NOT NULL AND i_id IS NOT NULL
     WINDOW down AS (PARTITION BY catalog_path, river_name ORDER BY kp DESC, section_id)
 ), inflows AS MATERIALIZED (
-    SELECT * FROM resolve_run_sources JOIN reaches USING (catalog_path) JOIN ingest_solver_output USING (run_id, variable, i_id)
+    SELECT * FROM resolve_run_sources JOIN reaches USING (catalog_path)
+    JOIN ingest_solver_output USING (run_id, variable, i_id)
     WHERE variable = 'discharge'
 ), steps AS (
     SELECT a.run_id, upstream_section_id, downstream_section_id, river_name,
            (a.value + lag(a.value) OVER along) / 2 * epoch(a.ts - lag(a.ts) OVER along) AS flowed_in,
            (b.value + lag(b.value) OVER along) / 2 * epoch(a.ts - lag(a.ts) OVER along) AS flowed_out
     FROM inflows AS a
-    JOIN ingest_solver_output AS b ON b.run_id = a.run_id AND b.variable = a.variable AND b.i_id = next_i_id AND b.ts = a.ts
+    JOIN ingest_solver_output AS b
+        ON b.run_id = a.run_id AND b.variable = a.variable AND b.i_id = next_i_id AND b.ts = a.ts
     WINDOW along AS (PARTITION BY a.run_id, upstream_section_id ORDER BY a.ts)
 )
 SELECT run_id, upstream_section_id, downstream_section_id, river_name, count(*) AS time_steps,

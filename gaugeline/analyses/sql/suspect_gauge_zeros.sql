@@ -1,5 +1,6 @@
 -- uses: waterlevel_comparison
-SELECT station_id, count(*) AS runs, median(excess) AS offset_m, min(excess) AS min_excess_m, max(excess) AS max_excess_m,
+SELECT station_id, count(*) AS runs, median(excess) AS offset_m,
+       min(excess) AS min_excess_m, max(excess) AS max_excess_m,
        gauge_zero_m + offset_m AS suggested_zero_m, runs >= 2 AND round(abs(offset_m), 6) > 0.8 AS suspect
 FROM (
     SELECT station_id, bias_m - median(bias_m) OVER (PARTITION BY run_id) AS excess

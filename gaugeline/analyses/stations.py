@@ -40,11 +40,20 @@ def suspect_gauge_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = with_rank(biases.select("run_id", "station_id", "gauge_zero_m", "bias_m"), ["run_id"], ["bias_m"])
     comparable = ranked.where(F.col("group_size") >= LEAST_STATIONS)
     typical = comparable.groupBy("run_id").agg(*exprs(typical_bias_m=ranked_median("bias_m")))
-    excesses = ranked.join(typical, "run_id").selectExpr("station_id", "gauge_zero_m", "bias_m - typical_bias_m AS excess")
+    excesses = ranked.join(typical, "run_id").selectExpr(
+        "station_id", "gauge_zero_m", "bias_m - typical_bias_m AS excess"
+    )
     return (
         with_rank(excesses, ["station_id"], ["excess"])
         .groupBy("station_id", "gauge_zero_m")
-        .agg(*exprs(runs="count(*)", offset_m=ranked_median("excess"), min_excess_m="min(excess)", max_excess_m="max(excess)"))
+        .agg(
+            *exprs(
+                runs="count(*)",
+                offset_m=ranked_median("excess"),
+                min_excess_m="min(excess)",
+                max_excess_m="max(excess)",
+            )
+        )
         .selectExpr(
             "*",
             "gauge_zero_m + offset_m AS suggested_zero_m",

@@ -68,7 +68,9 @@ def run_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scores, pair = _study_scores(spark, data_dir), ["run_a", "run_b", "variable"]
     first, second = (
-        scores.selectExpr("study", *RECORD, f"run_id AS run_{side}", f"nse AS nse_{side}", f"index_score AS grade_{side}")
+        scores.selectExpr(
+            "study", *RECORD, f"run_id AS run_{side}", f"nse AS nse_{side}", f"index_score AS grade_{side}"
+        )
         for side in "ab"
     )
     gains = (
@@ -132,7 +134,11 @@ def pareto_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         "discharge_kge": "max(kge)",
         "abs_volume_diff_percent": "abs(max(volume_diff_percent))",
     }
-    losses = {"level_loss": "level_rmse_m", "discharge_loss": "-discharge_kge", "volume_loss": "abs_volume_diff_percent"}
+    losses = {
+        "level_loss": "level_rmse_m",
+        "discharge_loss": "-discharge_kge",
+        "volume_loss": "abs_volume_diff_percent",
+    }
     rated = materialize(
         validation.summary.groupBy("run_id")
         .agg(*exprs(**criteria))

@@ -79,7 +79,12 @@ def _thinned_by_stretch(values: DataFrame, tolerance: float) -> DataFrame:
     )
     landmarks = kept.groupBy(*COLUMN_NO).agg(*exprs(start_t="min(t)", end_t="max(t)"), *peak())
     return join_in_period(kept, landmarks, COLUMN_NO).selectExpr(
-        *COLUMN_NO, "block", "t", "value", "t NOT IN (start_t, end_t, peak_t) AS optional", "pinned AND optional AS loose"
+        *COLUMN_NO,
+        "block",
+        "t",
+        "value",
+        "t NOT IN (start_t, end_t, peak_t) AS optional",
+        "pinned AND optional AS loose",
     )
 
 
@@ -92,7 +97,9 @@ def _weed_once(kept: DataFrame, values: DataFrame, tolerance: float, seed: int)
         ),
         "thinning-trial",
     )
-    redrawn = interpolate(trial.where("NOT on_trial"), values.selectExpr(*COLUMN_NO, "block", "t", "value AS exact"), COLUMN_NO)
+    redrawn = interpolate(
+        trial.where("NOT on_trial"), values.selectExpr(*COLUMN_NO, "block", "t", "value AS exact"), COLUMN_NO
+    )
     strained = redrawn.where(F.abs(F.col("exact") - F.col("value")) > tolerance).select(*COLUMN_NO, "prev_t")
     # The neighbours of a dropped point face a longer segment and have to be tried again.
     verdicts = (

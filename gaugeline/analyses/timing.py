@@ -72,7 +72,8 @@ def _cheapest_paths(t: np.ndarray, obs: np.ndarray, sim: np.ndarray, sizes: np.n
     older[0] = 0.0
     costs = np.empty(days)
     for diagonal in range(2 * length - 1):
-        i = np.arange(max(0, diagonal - length + 1, (diagonal - band) // 2), min(length - 1, diagonal, (diagonal + band) // 2) + 1)
+        first = max(0, diagonal - length + 1, (diagonal - band) // 2)
+        i = np.arange(first, diagonal - first + 1)
         j = diagonal - i
         arrival = np.minimum(np.minimum(old[i], old[i + 1]), older[i])
         new = np.full_like(old, np.inf)
@@ -98,10 +99,11 @@ def _warping_costs(days: pa.Array) -> pa.Array:
 
 def warped_errors(pairs: DataFrame) -> DataFrame:
     """Each series' and day's mean absolute error, plain and after warping time. A day has at most 1,440 pairs."""
+    in_time_order = "sort_array(collect_list(struct(t, obs, sim)))"
     warped_mae = F.arrow_udf(_warping_costs, "double")("points") / F.col("n_points")
     return (
         pairs.groupBy(*SERIES_NO, "day")
-        .agg(*exprs(n_points="count(*)", mae_m="avg(abs(sim - obs))", points="sort_array(collect_list(struct(t, obs, sim)))"))
+        .agg(*exprs(n_points="count(*)", mae_m="avg(abs(sim - obs))", points=in_time_order))
         .where(F.col("n_points") >= LEAST_POINTS)
         .select(*SERIES_NO, "day", "n_points", "mae_m", F.least(warped_mae, "mae_m").alias("warped_mae_m"))
     )

@@ -66,7 +66,10 @@ def efficiency_intervals(pairs: DataFrame) -> DataFrame:
         .agg(*exprs(**_BLOCK_SUMMARY))
         .transform(spread, *SERIES)
         .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(summary)).alias("summaries"), *exprs(blocks="count(*)", varies="min(low) < max(high)"))
+        .agg(
+            F.sort_array(F.collect_list(summary)).alias("summaries"),
+            *exprs(blocks="count(*)", varies="min(low) < max(high)"),
+        )
         .where(f"blocks >= {LEAST_BLOCKS} AND varies")
         .withColumn("estimate", F.arrow_udf(_estimates, "array<double>")("summaries", seed))
         .selectExpr(*SERIES, "blocks", "estimate[0] AS nse", "estimate[1] AS nse_low", "estimate[2] AS nse_high")

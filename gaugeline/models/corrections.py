@@ -80,7 +80,9 @@ def _forecast_features() -> dict[str, str]:
     return {
         "drift": _limited(f"if(abs({drift}) <= {_ORDINARY_DRIFT_M}D, {drift}, NULL)", _ORDINARY_DRIFT_M),
         "earlier_drift": _limited(f"if({ordinary_before}, {earlier_drift}, NULL)", _ORDINARY_DRIFT_M),
-        "fresh_jump": _limited(f"if(abs({drift}) > {_ORDINARY_DRIFT_M}D AND {ordinary_before}, {drift}, NULL)", _LARGEST_CHANGE_M),
+        "fresh_jump": _limited(
+            f"if(abs({drift}) > {_ORDINARY_DRIFT_M}D AND {ordinary_before}, {drift}, NULL)", _LARGEST_CHANGE_M
+        ),
         "coming_rise": _limited("sim - sim_1", _LARGEST_CHANGE_M),
         "recent_rise": _limited("coalesce(sim_1 - sim_2, sim - sim_1)", _LARGEST_CHANGE_M),
     }

@@ -54,7 +54,9 @@ def _narrow(stages: DataFrame, fits: DataFrame, step: float) -> DataFrame:
 def fit_rating_curves(points: DataFrame) -> DataFrame:
     """Fit each station's curve to its points (``station_id``, stage ``h``, discharge ``q`` above zero)."""
     stages = materialize(
-        points.groupBy("station_id", "h").agg(*exprs(n="count(*)", y="avg(ln(q))", y_scatter="var_pop(ln(q)) * count(*)")),
+        points.groupBy("station_id", "h").agg(
+            *exprs(n="count(*)", y="avg(ln(q))", y_scatter="var_pop(ln(q)) * count(*)")
+        ),
         "stages",
     ).withColumn("lane", F.pmod(F.hash("h"), F.lit(_LANES)))
     fits = (

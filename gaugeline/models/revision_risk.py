@@ -39,7 +39,7 @@ def revision_risks(downloads: DataFrame) -> DataFrame:
         for name, shift in (("above_prev", F.lag), ("above_next", F.lead))
     }
     labels = {
-        "role": f"CASE WHEN outcome = 'pending' THEN outcome WHEN day(ts) % {TEST_DAY_STEP} = 0 THEN 'test' ELSE 'train' END",
+        "role": f"if(outcome = 'pending', outcome, if(day(ts) % {TEST_DAY_STEP} = 0, 'test', 'train'))",
         "revised": "if(outcome = 'pending', NULL, outcome != 'confirmed')",
     }
     cases = materialize(

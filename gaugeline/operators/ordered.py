@@ -84,7 +84,9 @@ def with_running_sums(
         rows.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
         .join(offsets, [*keys, block])
         .selectExpr(
-            *rows.columns, *(f"{name}_before + {name} AS {name}" for name in terms), *(f"{name}_total" for name in terms)
+            *rows.columns,
+            *(f"{name}_before + {name} AS {name}" for name in terms),
+            *(f"{name}_total" for name in terms),
         )
     )
 

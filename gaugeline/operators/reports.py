@@ -107,7 +107,10 @@ def score_sheets(scores: DataFrame, summary: DataFrame) -> DataFrame:
             "station_id",
             "station_name",
             "river_name",
-            *(F.coalesce(fixed(name, places, name in SIGNED), F.lit("-")).alias(name) for name, places in DECIMALS.items()),
+            *(
+                F.coalesce(fixed(name, places, name in SIGNED), F.lit("-")).alias(name)
+                for name, places in DECIMALS.items()
+            ),
             "index_score",
             "index_color",
         )

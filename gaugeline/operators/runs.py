@@ -35,7 +35,8 @@ def run_catalogs(files: DataFrame, lines: DataFrame) -> DataFrame:
 def run_sources(files: DataFrame, lines: DataFrame, sections: DataFrame) -> DataFrame:
     """Add to ``run_files`` the run's catalog with its profile, and a ``state`` that names the first absent input."""
     first_lines = lines.groupBy("file_path").agg(F.expr("max(if(line_no = 1, line, '')) AS first_line"))
-    found = files.join(first_lines, "file_path", "left").join(first_lines.toDF("level_path", "pointer"), "level_path", "left")
+    pointers = first_lines.toDF("level_path", "pointer")
+    found = files.join(first_lines, "file_path", "left").join(pointers, "level_path", "left")
     state = f"""CASE WHEN variable = '{DISCHARGE}' AND file_path IS NULL THEN 'not_configured'
                      WHEN first_line IS NULL THEN 'file_missing'
                      WHEN variable = '{WATERLEVEL}' AND systems IS NULL THEN 'catalog_missing'

@@ -36,7 +36,8 @@ def validate_runs(
 
 
 def _comparison(spark: SparkSession, data_dir: str, output_dir: str | None, variable: str) -> DataFrame:
-    store = publish(Validation.of(spark, data_dir, variable), output_dir, f"{variable}_comparison", "scores", "findings")
+    validation = Validation.of(spark, data_dir, variable)
+    store = publish(validation, output_dir, f"{variable}_comparison", "scores", "findings")
     return store.read("scores").select("run_id", *COMPARISON_COLUMNS)
 
 

@@ -106,7 +106,10 @@ def duplicate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that occurs more than once in a raw series; more than one variant makes it a conflict."""
     inputs = Inputs(spark, data_dir)
     observed = downloads_of(inputs).selectExpr(
-        f"if(variable = '{WATERLEVEL}', 'obs_levels', 'obs_discharges') AS source", "station_id AS subject", "t", "value"
+        f"if(variable = '{WATERLEVEL}', 'obs_levels', 'obs_discharges') AS source",
+        "station_id AS subject",
+        "t",
+        "value",
     )
     # Lines are wide and repeats rare, so their text is shuffled only once a time is known to repeat.
     timed = solver_files.timed_lines(inputs["solver_lines"])

@@ -1,7 +1,8 @@
 -- uses: printed_scores
 SELECT run_id, station_id, variable,
        regexp_replace(station_id || '_' || station_name || '.png', '[\\/:*?"<>|]', '_', 'g') AS file_name,
-       station_name || ' (' || station_id || ') — ' || river_name || ' KP=' || coalesce(ltrim(shown['kp'], '+'), '?') AS title,
+       station_name || ' (' || station_id || ') — ' || river_name
+           || ' KP=' || coalesce(ltrim(shown['kp'], '+'), '?') AS title,
        if(variable = 'waterlevel', 'Water level [m, T.P.]', 'Discharge [m3/s]') AS y_label,
        CASE WHEN n_points = 0 THEN NULL
             WHEN variable = 'waterlevel' THEN concat_ws(

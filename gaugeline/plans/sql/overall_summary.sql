@@ -8,7 +8,8 @@ SELECT *,
 FROM (
     SELECT run_id, variable, count(*) FILTER (n_points > 0) AS stations_with_data,
            CAST(sum(n_points) AS BIGINT) AS n_points, avg(match_distance_m) FILTER (n_points > 0) AS match_distance_m,
-           avg(rmse_m) FILTER (variable = 'waterlevel') AS rmse_m, avg(bias_m) FILTER (variable = 'waterlevel') AS bias_m,
+           avg(rmse_m) FILTER (variable = 'waterlevel') AS rmse_m,
+           avg(bias_m) FILTER (variable = 'waterlevel') AS bias_m,
            avg(nse) AS nse, avg(kge) FILTER (variable = 'discharge') AS kge,
            avg(pbias_percent) FILTER (variable = 'discharge') AS pbias_percent,
            avg(peak_diff_m) AS peak_diff_m, avg(peak_time_diff_hours) AS peak_time_diff_hours,

@@ -9,7 +9,8 @@ WITH sheet_rows AS (
 SELECT run_id, variable, station_id, coalesce(station_name, '') AS station_name, coalesce(river_name, '') AS river_name,
        n_points, index_score, index_color,
        CAST(row_number() OVER (PARTITION BY run_id, variable
-                               ORDER BY station_id IS NULL, round(nse, 9) DESC NULLS LAST, station_id) AS INT) AS row_no,
+                               ORDER BY station_id IS NULL, round(nse, 9) DESC NULLS LAST, station_id
+       ) AS INT) AS row_no,
        map(['kp', 'distance', 'rmse', 'bias', 'nse', 'kge', 'pbias', 'peak', 'delay', 'volume'], list_transform(
            list_zip([kp, match_distance_m, rmse_m, bias_m, nse, kge, pbias_percent, peak_diff_m, peak_time_diff_hours,
                      volume_diff_percent], [1, 0, 2, 2, 2, 2, 1, 2, 1, 1]),

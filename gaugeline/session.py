@@ -84,8 +84,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition few rows that stand for much work, which adaptive execution would merge into one task."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Deal few rows that stand for much work over all cores; adaptive execution would give them to one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def built_once(build: Callable[[Any], Any]) -> cached_property:

@@ -45,5 +45,5 @@ def write_files(pieces: DataFrame, root: str, order: Iterable[str] = ()) -> Data
         yield pa.RecordBatch.from_pylist(written, _WRITTEN)
 
     in_order = spread(pieces, "path").sortWithinPartitions("path", *order)
-    listing = in_order.select("path", F.col("content").cast("binary")).mapInArrow(write, "path string, size_bytes bigint")
-    return materialize(listing, "written-files")
+    encoded = in_order.select("path", F.col("content").cast("binary"))
+    return materialize(encoded.mapInArrow(write, "path string, size_bytes bigint"), "written-files")

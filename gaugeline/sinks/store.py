@@ -3,7 +3,7 @@
 Nothing is rewritten in place. A change writes the new rows of its units into fresh ``version=`` folders
 and then one small commit file. Readers take each unit from the last committed version that names it. So
 a change covers several tables at once, can leave a unit without rows, and is invisible if interrupted.
-A store has one writer at a time.
+A store has one writer at a time, and leaves it to its owner to expire the folders no commit lists any more.
 """
 
 import json
@@ -11,6 +11,7 @@ import time
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ _SHARD = "shard"
 _RUNS_PER_SHARD = 64
 
 
+class _Commit(NamedTuple):
+    """The live versions, oldest first, with the number of changes in each, and the schema of each table."""
+
+    versions: dict[str, int]
+    schemas: dict[str, dict]
+
+
 class Change:
     """A version of a store while it is being written."""
 
@@ -77,6 +85,8 @@ class Store:
     Rows are sorted by the keys, so a condition on the leading key skips most of what is stored.
     """
 
+    fold_after = 16
+
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
         self.spark = spark
         self.root = root
@@ -85,11 +95,11 @@ class Store:
     @property
     def is_empty(self) -> bool:
         """True until the first change is committed."""
-        return not self._last_commit()["versions"]
+        return not self._last_commit().versions
 
     def read(self, table: str, where: Column | None = None) -> DataFrame:
         """The current rows of a table, optionally only of the units that meet a condition on the keys."""
-        return self._current(table, where).drop(_SHARD)
+        return self._current(self._last_commit(), table, where).drop(_SHARD)
 
     def units(self) -> DataFrame:
         """The stored units, with whatever was recorded beside their keys."""
@@ -100,50 +110,64 @@ class Store:
         return self._all_versions(self._last_commit(), _UNITS)
 
     @contextmanager
-    def replacing(self, units: DataFrame, *, everything: bool = False) -> Iterator[Change]:
+    def replacing(self, units: DataFrame) -> Iterator[Change]:
         """Replace the given units by what the block writes. The change counts only if the block ends normally."""
-        last = self._last_commit()
-        # Taken from the clock, a version never meets the folders of an interrupted change.
-        version = max(time.time_ns() // 1000, max(last["versions"], default=0) + 1)
-        change = Change(self, version, units)
-        yield change
-        schemas = {_UNITS: change.units.schema.jsonValue()} | change.schemas
-        if last["schemas"] and last["schemas"].keys() != schemas.keys():
-            raise ValueError(f"A change to {self.root} must write exactly the tables {sorted(last['schemas'])}.")
-        commit = {"versions": [version] if everything else [*last["versions"], version], "schemas": schemas}
-        filesystem.create_text(self.spark, f"{self.root}/commits/{version}.json", json.dumps(commit))
+        with self._committing(units, earlier=self._last_commit().versions) as change:
+            yield change
+        # Small versions are folded together, and so in turn are the folds. This keeps the versions few
+        # while a row is rewritten only a logarithmic number of times.
+        while self._is_due_for_folding():
+            self.compact(self.fold_after)
 
     def replace(self, units: DataFrame, **tables: DataFrame) -> None:
         """Replace the given units by their rows in ``tables``."""
         with self.replacing(units) as change:
             change.write_all(tables, tables.get)
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one version. Older folders are no longer read and may be expired."""
-        tables = self._last_commit()["schemas"].keys() - {_UNITS}
-        with self.replacing(self.units(), everything=True) as change:
-            for table in tables:
-                change.write(table, self._current(table))
+    def compact(self, latest: int | None = None) -> None:
+        """Rewrite all versions, or the ``latest`` few, as one. Their folders are no longer read afterwards."""
+        last = self._last_commit()
+        versions, start = list(last.versions.items()), -latest if latest else 0
+        folded = _Commit(dict(versions[start:]), last.schemas)
+        changes = sum(folded.versions.values())
+        with self._committing(self._current(folded, _UNITS), dict(versions[:start]), changes) as change:
+            change.write_all(folded.schemas.keys() - {_UNITS}, partial(self._current, folded))
+
+    @contextmanager
+    def _committing(self, units: DataFrame, earlier: dict[str, int], changes: int = 1) -> Iterator[Change]:
+        last = self._last_commit()
+        # Taken from the clock, a version never meets the folders of an interrupted change.
+        version = max(time.time_ns() // 1000, int(max(last.versions, default=0)) + 1)
+        change = Change(self, version, units)
+        yield change
+        schemas = {_UNITS: change.units.schema.jsonValue()} | change.schemas
+        if last.schemas and last.schemas.keys() != schemas.keys():
+            raise ValueError(f"A change to {self.root} must write exactly the tables {sorted(last.schemas)}.")
+        commit = _Commit(earlier | {str(version): changes}, schemas)
+        filesystem.create_text(self.spark, f"{self.root}/commits/{version}.json", json.dumps(commit._asdict()))
+
+    def _is_due_for_folding(self) -> bool:
+        sizes = list(self._last_commit().versions.values())[-self.fold_after :]
+        return len(sizes) == self.fold_after and len(set(sizes)) == 1
 
-    def _last_commit(self) -> dict:
+    def _last_commit(self) -> _Commit:
         commits = [name for name in filesystem.names_in(self.spark, f"{self.root}/commits") if name.endswith(".json")]
         if not commits:
-            return {"versions": [], "schemas": {}}
-        return json.loads(filesystem.read_text(self.spark, f"{self.root}/commits/{max(commits)}"))
+            return _Commit({}, {})
+        return _Commit(**json.loads(filesystem.read_text(self.spark, f"{self.root}/commits/{max(commits)}")))
 
-    def _all_versions(self, commit: dict, table: str, where: Column | None = None) -> DataFrame:
-        if table not in commit["schemas"]:
+    def _all_versions(self, commit: _Commit, table: str, where: Column | None = None) -> DataFrame:
+        if table not in commit.schemas:
             raise KeyError(f"The store at {self.root} has no table {table}.")
-        schema = StructType.fromJson(commit["schemas"][table]).add("version", LongType())
-        folders = (f"{self.root}/{table}/version={version}" for version in commit["versions"])
+        schema = StructType.fromJson(commit.schemas[table]).add("version", LongType())
+        folders = (f"{self.root}/{table}/version={version}" for version in commit.versions)
         rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*folders)
         return rows if where is None else rows.where(where)
 
-    def _current(self, table: str, where: Column | None = None) -> DataFrame:
-        commit = self._last_commit()
+    def _current(self, commit: _Commit, table: str, where: Column | None = None) -> DataFrame:
         rows = self._all_versions(commit, table, where)
         columns = [name for name in rows.columns if name != "version"]
-        if len(commit["versions"]) > 1:
+        if len(commit.versions) > 1:
             written = self._all_versions(commit, _UNITS, where)
             latest = written.groupBy(*self.keys).agg(F.max("version").alias("version"))
             rows = rows.join(latest, [*self.keys, "version"], "left_semi")
@@ -167,7 +191,7 @@ class RunStore(Store):
 
     def read_run(self, table: str, run_id: int) -> DataFrame:
         """The current rows of one run; of a sharded table only that run's folder is opened."""
-        rows = self._current(table, F.col("run_id") == run_id)
+        rows = self._current(self._last_commit(), table, F.col("run_id") == run_id)
         if _SHARD in rows.columns:
             rows = rows.where(F.col(_SHARD) == _shard_of(F.lit(run_id)))
         return rows.drop(_SHARD)

@@ -7,7 +7,6 @@ from collections.abc import Iterator
 from contextlib import closing
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type

@@ -18,7 +18,7 @@ from tests.support import arrow_table
 
 FLOOD_START = datetime(2021, 3, 13, 6)
 SPAN_BORDER = datetime(2021, 1, 29)
-CATALOG = "/survey/main.gpkg"
+CATALOG = "/catalogs/main.gpkg"
 NAN = float("nan")
 
 # Each run: folder, water system, discharge file, cap, study and event.
@@ -69,7 +69,7 @@ def _data_lines(times: list[datetime], scale: float = 1, offset: float = 10, del
 
 
 def _solver_files() -> dict[str, list[str | None]]:
-    head = ["../../survey/main.gpkg \t", "TIME,001, 2 ,3,4,5,2,x"]
+    head = ["../../catalogs/main.gpkg \t", "TIME,001, 2 ,3,4,5,2,x"]
     flood_times = steps(FLOOD_START, 48, 10)
     levels, flows = _data_lines(flood_times), _data_lines(flood_times[6:], 30, 5)
     sparse = [SPAN_BORDER + timedelta(days=days) for days in (-700, -100, -1, 0.5, 130)]
@@ -80,9 +80,9 @@ def _solver_files() -> dict[str, list[str | None]]:
         "high/q": [*head, *_data_lines(flood_times, 36, 1)],
         "late/h": [*head, *_data_lines(flood_times, 0.9, 9.8, delay_minutes=60)],
         "late/q": [*head, *_data_lines(flood_times, 29, 6, delay_minutes=60)],
-        "lost/h": ["../../survey/MAIN.gpkg", head[1], *levels[:9]],
+        "lost/h": ["../../catalogs/MAIN.gpkg", head[1], *levels[:9]],
         "blank/h": ["　 ", head[1], *levels[:9]],
-        "twins/h": ["/survey/twins.gpkg", head[1], *levels[:9]],
+        "twins/h": ["/catalogs/twins.gpkg", head[1], *levels[:9]],
         "narrow/h": [head[0], "TIME,1,2", *levels],
         "restart/h": [*head, *levels],
         "restart/q": [*head, *flows[:80], *head, *_data_lines(flood_times[40:], 20, 5)],
@@ -91,7 +91,7 @@ def _solver_files() -> dict[str, list[str | None]]:
         "headless/h": [head[0], None, *levels[:30]],
         "long/h": [*head, *_data_lines(steps(SPAN_BORDER - timedelta(days=3), 50 * 24, 90))],
         "sparse/h": [*head, "16", *_data_lines(sparse)],
-        "degrees/h": ["/survey/degrees.gpkg", head[1], *levels],
+        "degrees/h": ["/catalogs/degrees.gpkg", head[1], *levels],
         "unused/h": [head[0]],
     }
 
@@ -118,8 +118,8 @@ def _sections() -> list[tuple]:
     twins = [("本川", "A"), ("本川", None), ("第2支川", "b"), ("第2支川", "B"), ("孫川", "C")]
     rows = [(CATALOG, *row, "EPSG:6671") for row in main]
     rows += [(CATALOG, "本川", "A", 0.1, 1, 0.0, 10.0, crs) for crs in ("EPSG:1", None)]
-    rows += [("/survey/twins.gpkg", *row, 0.0, 1, 0.0, 0.0, "EPSG:6671") for row in twins]
-    rows += [("/survey/degrees.gpkg", "本川", "A", 0.0, 1, 132.1667, 36.0, "EPSG:4326")]
+    rows += [("/catalogs/twins.gpkg", *row, 0.0, 1, 0.0, 0.0, "EPSG:6671") for row in twins]
+    rows += [("/catalogs/degrees.gpkg", "本川", "A", 0.0, 1, 132.1667, 36.0, "EPSG:4326")]
     return [(number, *row) for number, row in enumerate(rows, start=1)][::-1]
 
 
@@ -152,10 +152,13 @@ def _downloads(station: str, times: list[datetime], scale: float = 1, offset: fl
     dice, rows = random.Random(station), []
     for time in times:
         value, text = offset + scale * (flood(time) + dice.gauss(0, 0.05)), f"{time:%Y-%m-%d %H:%M}"
-        rows += [(station, text, f"{value:.2f}", dice.choice([None, "*"]), True, datetime(2020, 6, 1))] * dice.randint(1, 2)
+        provisional = (station, text, f"{value:.2f}", dice.choice([None, "*"]), True, datetime(2020, 6, 1))
+        rows += [provisional] * dice.randint(1, 2)
         for _ in range(dice.choice([0, 0, 0, 1, 2])):
             revised = dice.choice([f"{value:.2f}", f" {value:.3f} ", f"{value + 0.1:.2f}", None, "欠測", "1,204.5"])
-            rows.append((station, text, revised, None, dice.choice([False, False, None]), datetime(2021, dice.randint(1, 2), 1)))
+            rows.append(
+                (station, text, revised, None, dice.choice([False, False, None]), datetime(2021, dice.randint(1, 2), 1))
+            )
     return rows
 
 
@@ -214,8 +217,8 @@ def _packages() -> list[tuple]:
         (3, CATALOG, datetime(2021, 1, 1), package(("本川", "A", 0.0, 8, 0.0, 0.0))),
         (4, CATALOG, datetime(2023, 1, 1), b"<html>not a package</html>"),
         (5, CATALOG, datetime(2023, 2, 1), package()),
-        (6, "/survey/MAIN.gpkg", datetime(2022, 1, 1), package(("本川", "A", 0.0, 1, 0.0, 0.0), (None,) * 6)),
-        (7, "/survey/twins.gpkg", datetime(2022, 1, 1), None),
+        (6, "/catalogs/MAIN.gpkg", datetime(2022, 1, 1), package(("本川", "A", 0.0, 1, 0.0, 0.0), (None,) * 6)),
+        (7, "/catalogs/twins.gpkg", datetime(2022, 1, 1), None),
     ]
 
 

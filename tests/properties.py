@@ -209,7 +209,9 @@ def revalidate_after_downloads(result: pd.DataFrame, data_dir: str) -> None:
     earlier = f"FROM ({DEFINITIONS['parsed_downloads']}) WHERE retrieved_at < '2021-01-01'\n"
     old = run_sql(sql_definitions.statement("station_scores", DEFINITIONS | {"parsed_downloads": earlier}), data_dir)
     old, new = (
-        scores.set_index([*RUN_STATION, "variable"]).rename(columns={"index_score": "score"})[["n_points", "nse", "score"]]
+        scores.set_index([*RUN_STATION, "variable"]).rename(columns={"index_score": "score"})[
+            ["n_points", "nse", "score"]
+        ]
         for scores in (old, defined("station_scores", data_dir))
     )
     expected = old.add_prefix("old_").join(new.add_prefix("new_"), how="outer").reset_index()

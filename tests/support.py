@@ -24,7 +24,9 @@ def t_of(time: str) -> int:
 def arrow_table(rows: Iterable[tuple | dict], schema: str) -> pa.Table:
     """Rows as an Arrow table with a schema in DDL; a dictionary may leave columns out."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:

@@ -54,8 +54,14 @@ def test_gauge_time_accepts_one_layout_and_real_times_only(evaluate):
     # Made up for the test: a time that New York's clocks skip, corrupted in every two places.
     good = "2021-03-14 02:30"
     texts = {good, "", good + ":00", " " + good, "2021-02-29 00:00", "2020-02-29 23:59", "2021-03-14 24:00"}
-    for (i, j), (a, b) in itertools.product(itertools.combinations(range(16), 2), itertools.product("39 -+:.TZ\t", repeat=2)):
-        texts |= {good[:i] + a + good[i + 1 :], good[:j] + b + good[j + 1 :], good[:i] + a + good[i + 1 : j] + b + good[j + 1 :]}
+    for (i, j), (a, b) in itertools.product(
+        itertools.combinations(range(16), 2), itertools.product("39 -+:.TZ\t", repeat=2)
+    ):
+        texts |= {
+            good[:i] + a + good[i + 1 :],
+            good[:j] + b + good[j + 1 :],
+            good[:i] + a + good[i + 1 : j] + b + good[j + 1 :],
+        }
     assert evaluate(gauge_time("x"), texts) == {text: expected(text) for text in texts}
 
 
@@ -66,7 +72,10 @@ def test_solver_time_is_wall_clock_time_to_the_microsecond(evaluate):
 
 
 def test_clock_ignores_the_session_time_zone(evaluate):
-    times = {t_of(text): datetime.fromisoformat(text) for text in ("2021-03-14 02:30:00.000001", "1969-12-31 23:00", "9999-01-01")}
+    times = {
+        t_of(text): datetime.fromisoformat(text)
+        for text in ("2021-03-14 02:30:00.000001", "1969-12-31 23:00", "9999-01-01")
+    }
     assert evaluate(wall_clock("x"), times, "bigint") == times
     assert evaluate(micros("x"), times.values(), "timestamp_ntz") == {time: t for t, time in times.items()}
     assert evaluate(floor_to("x", DAY), [-1, 0, DAY - 1], "bigint") == {-1: -DAY, 0: 0, DAY - 1: 0}
@@ -121,7 +130,9 @@ def test_projection_gives_known_coordinates(spark):
         ("EPSG:32654", 0.0, 141.0, 500000.0, 0.0),
         ("EPSG:4326", 35.3, 132.9, 132.9, 35.3),
     ]
-    points = frame(spark, [*known, ("EPSG:1", 0.0, 0.0)], "crs string, lat double, lon double, east double, north double")
+    points = frame(
+        spark, [*known, ("EPSG:1", 0.0, 0.0)], "crs string, lat double, lon double, east double, north double"
+    )
     projected = project(points, japanese_systems(spark)).collect()
     assert len(projected) == len(known)
     for point in projected:

@@ -34,7 +34,9 @@ def test_best_mix_of_alike_identical_and_very_unequal_members(points, members):
     random_source = np.random.default_rng(points)
     for _ in range(50):
         shared = random_source.normal(size=(points, 1)) * random_source.choice([0, 1, 100])
-        errors = (shared + random_source.normal(size=(points, members))) * random_source.choice([0.01, 1, 1, 10], members)
+        errors = (shared + random_source.normal(size=(points, members))) * random_source.choice(
+            [0.01, 1, 1, 10], members
+        )
         errors[:, -1] = errors[:, random_source.integers(members)]
         weights = best_mix((errors.T @ errors).ravel())
         blend = errors @ weights
@@ -61,7 +63,11 @@ def test_thinning_weeds_out_the_seams_of_long_flat_series(spark):
 
 
 def test_rating_curve_recovers_an_exact_power_law(spark):
-    rows = [(station, step / 10, 12 * (step / 10 + 0.7) ** 1.8) for station, size in (("a", 40), ("few", 29)) for step in range(size)]
+    rows = [
+        (station, step / 10, 12 * (step / 10 + 0.7) ** 1.8)
+        for station, size in (("a", 40), ("few", 29))
+        for step in range(size)
+    ]
     [fit] = fit_rating_curves(frame(spark, rows, "station_id string, h double, q double")).collect()
     assert (math.exp(fit.ln_a), fit.b, fit.h0) == pytest.approx((12, 1.8, -0.7), rel=1e-3)
     assert fit.log_rmse < 1e-4
@@ -76,7 +82,9 @@ def test_bootstrap_does_not_depend_on_partitioning(spark):
 def test_forecast_sees_no_observation_after_the_issue_time(spark):
     sim = [math.sin(hour / 5) for hour in range(41)]
     obs = [math.sin(hour / 5 + 0.4) for hour in range(41)]
-    honest, tampered = (error_forecasts(hourly_pairs(spark, values, sim)).drop("obs") for values in (obs, [*obs[:-1], 99.0]))
+    honest, tampered = (
+        error_forecasts(hourly_pairs(spark, values, sim)).drop("obs") for values in (obs, [*obs[:-1], 99.0])
+    )
     assert_same_rows(honest, tampered)
 
 

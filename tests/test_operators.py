@@ -22,7 +22,11 @@ from tests.support import assert_same_rows, frame
 def points() -> pd.DataFrame:
     """Three series in time order: a hot one, one with empty blocks between its rows, and a single row."""
     dice = random.Random(1)
-    rows = [(key, t, dice.random()) for key, size in enumerate((900, 12, 1)) for t in sorted(dice.sample(range(-500, 1500), size))]
+    rows = [
+        (key, t, dice.random())
+        for key, size in enumerate((900, 12, 1))
+        for t in sorted(dice.sample(range(-500, 1500), size))
+    ]
     return pd.DataFrame(rows, columns=["key", "t", "value"]).eval("block = t // 40")
 
 
@@ -32,17 +36,23 @@ def test_neighbours_are_found_across_blocks(spark, points):
         prev_value=known.transform(lambda values: values.shift(1).ffill()),
         next_value=known.transform(lambda values: values.shift(-1).bfill()),
     )
-    assert_same_rows(with_neighbours(spark.createDataFrame(points), ["key"], "block", ["value"], among="value > 0.8"), expected)
+    assert_same_rows(
+        with_neighbours(spark.createDataFrame(points), ["key"], "block", ["value"], among="value > 0.8"), expected
+    )
 
 
 def test_running_sums_continue_across_blocks(spark, points):
     values = points.groupby("key").value
     expected = points.assign(mass=values.cumsum(), mass_total=values.transform("sum"))
-    assert_same_rows(with_running_sums(spark.createDataFrame(points), ["key"], "block", {"mass": F.col("value")}), expected)
+    assert_same_rows(
+        with_running_sums(spark.createDataFrame(points), ["key"], "block", {"mass": F.col("value")}), expected
+    )
 
 
 def test_interpolation_bridges_empty_blocks_and_never_extrapolates(spark, points):
-    probes = pd.DataFrame([(key, t, t // 40) for key in range(4) for t in range(-600, 1600)], columns=["key", "t", "block"])
+    probes = pd.DataFrame(
+        [(key, t, t // 40) for key in range(4) for t in range(-600, 1600)], columns=["key", "t", "block"]
+    )
     expected = pd.concat(
         probes[probes.key == key].assign(value=np.interp(range(-600, 1600), knots.t, knots.value, np.nan, np.nan))
         for key, knots in points.groupby("key")
@@ -59,7 +69,9 @@ def test_ranks_successors_and_medians_of_a_group_that_spans_tasks(spark, points)
     assert_same_rows(medians(rows, ["key"], "value", "value"), groups.value.median().reset_index())
 
 
-@pytest.mark.parametrize("options", [{}, {"within": "reach", "unlike": ("own_kind", "kind")}], ids=["any", "other kind in reach"])
+@pytest.mark.parametrize(
+    "options", [{}, {"within": "reach", "unlike": ("own_kind", "kind")}], ids=["any", "other kind in reach"]
+)
 def test_nearest_join_is_exact_in_crowded_groups(spark, options):
     dice = random.Random(2)
 
@@ -72,7 +84,9 @@ def test_nearest_join_is_exact_in_crowded_groups(spark, options):
     expected = {}
     for group, probe, own_kind, reach, *position in probes:
         options_found = [
-            (math.sqrt((x - position[0]) ** 2 + (y - position[1]) ** 2), no, kind) for g, no, kind, x, y in targets if g == group
+            (math.sqrt((x - position[0]) ** 2 + (y - position[1]) ** 2), no, kind)
+            for g, no, kind, x, y in targets
+            if g == group
         ]
         allowed = [(d, no) for d, no, kind in options_found if not options or (d <= reach and kind != own_kind)]
         expected |= {probe: min(allowed)} if allowed else {}
@@ -97,7 +111,11 @@ def _components(nodes, linked) -> dict:
 def test_components_of_long_chains_and_hubs(spark):
     dice = random.Random(3)
     chain = dice.sample(range(300), 300)
-    edges = [*zip(chain, chain[1:]), *((450, no) for no in range(400, 500)), *(dice.sample(range(600, 700), 2) for _ in range(60))]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((450, no) for no in range(400, 500)),
+        *(dice.sample(range(600, 700), 2) for _ in range(60)),
+    ]
     groups = _components({node for edge in edges for node in edge}, edges)
     found = dict(connected_components(frame(spark, edges, "a int, b int")).collect())
     assert found == {node: min(group) for node, group in groups.items() if node != min(group)}
@@ -125,7 +143,11 @@ def test_chains_of_any_length_with_and_without_cycles(spark):
 
 def test_dominance_counts_with_ties_and_copies(spark):
     dice = random.Random(5)
-    rows = [(study, *(float(dice.randint(-3, 3)) for _ in "xyz")) for study, size in enumerate((300, 2, 1)) for _ in range(size)]
+    rows = [
+        (study, *(float(dice.randint(-3, 3)) for _ in "xyz"))
+        for study, size in enumerate((300, 2, 1))
+        for _ in range(size)
+    ]
     expected = [
         (*row, sum(other[0] == row[0] and other != row and all(a <= b for a, b in zip(other, row)) for other in rows))
         for row in rows
@@ -145,7 +167,13 @@ def test_station_sites_in_a_crowd_at_a_pole_and_on_the_date_line(spark):
         share = math.sin((a[0] - b[0]) / 2) ** 2 + math.cos(a[0]) * math.cos(b[0]) * math.sin((a[1] - b[1]) / 2) ** 2
         return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(share))
 
-    groups = _components(named, [(a, b) for a in named for b in named if a < b and haversine(named[a], named[b]) <= 100])
-    stations = frame(spark, ((name, *place, True) for name, place in zip(named, places)), "station_id string, lat double, lon double, is_active boolean")
+    groups = _components(
+        named, [(a, b) for a in named for b in named if a < b and haversine(named[a], named[b]) <= 100]
+    )
+    stations = frame(
+        spark,
+        ((name, *place, True) for name, place in zip(named, places)),
+        "station_id string, lat double, lon double, is_active boolean",
+    )
     expected = [(name, min(group), len(group), len(group)) for name, group in groups.items() if len(group) > 1]
     assert sorted(map(tuple, station_sites(stations).collect())) == expected

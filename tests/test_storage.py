@@ -39,6 +39,14 @@ def test_a_change_replaces_empties_and_adds_units_and_compaction_keeps_them(stor
     assert reopened.history().count() == 4
 
 
+def test_many_small_changes_are_folded_into_few_versions(store):
+    store.fold_after = 2
+    for note in "wxyz":
+        _replace(store, [1, 2], [(2, note)])
+    assert sorted(store.read("notes").collect()) == [(2, "z"), (500, "d")]
+    assert store.history().select("version").distinct().count() == 2
+
+
 def test_an_interrupted_change_is_invisible(store):
     with pytest.raises(KeyboardInterrupt), store.replacing(store.units()) as change:
         change.write("notes", store.read("notes").limit(1))
@@ -65,12 +73,16 @@ def test_an_older_download_never_revives_a_withdrawn_reading(spark, tmp_path):
         raw = [("s", time, value, None, False, datetime(year, 1, 1)) for time, value in rows]
         return downloads_of(Inputs(spark, obs_levels=frame(spark, raw, SCHEMAS["obs_levels"])), ["waterlevel"])
 
-    first = downloads(2020, ("2019-01-01 00:00", "1"), ("2019-01-01 01:00", "2"), ("2015-06-01 00:00", "7"), ("noon", "3"))
+    first = downloads(
+        2020, ("2019-01-01 00:00", "1"), ("2019-01-01 01:00", "2"), ("2015-06-01 00:00", "7"), ("noon", "3")
+    )
     second = downloads(2022, ("2019-01-01 00:00", ""), ("2019-01-01 01:00", "2.0"), ("2019-01-01 02:00", "4"))
     readings = ReadingStore(spark, str(tmp_path))
     readings.merge(first)
     changes = readings.merge(second).changes()
-    assert sorted(changes.select("action", "old_value", "new_value").collect()) == [("delete", 1, None), ("insert", None, 4)]
+    assert sorted(changes.select("action", "old_value", "new_value").collect()) == [
+        ("delete", 1, None), ("insert", None, 4)
+    ]
     assert readings.merge(first).changes().isEmpty()
     assert sorted(row.value for row in readings.readings().collect()) == [2, 4, 7]
     assert [row.datetime for row in readings.quarantined().collect()] == ["noon"]
@@ -83,7 +95,11 @@ def test_unreadable_solver_lines_are_quarantined_unless_blank(spark, basin_dir,
 
 
 def test_the_register_needs_only_its_four_names(spark, tmp_path):
-    register = frame(spark, [("007", "a", "b", "c")], "station_id string, station_name string, river_name string, water_system string")
+    register = frame(
+        spark,
+        [("007", "a", "b", "c")],
+        "station_id string, station_name string, river_name string, water_system string",
+    )
     register.write.parquet(str(tmp_path / "bare/stations.parquet"))
     register.drop("river_name").write.parquet(str(tmp_path / "broken/stations.parquet"))
     [station] = ingest_stations(spark, str(tmp_path / "bare")).collect()
@@ -94,7 +110,9 @@ def test_the_register_needs_only_its_four_names(spark, tmp_path):
 
 def test_scratch_lies_in_the_shared_folder_and_goes_with_its_scope(spark, tmp_path):
     session = spark.newSession()
-    shared = SimpleNamespace(conf={"spark.checkpoint.dir": str(tmp_path)}, sparkContext=spark.sparkContext, _jvm=spark._jvm, _jsc=spark._jsc)
+    shared = SimpleNamespace(
+        conf={"spark.checkpoint.dir": str(tmp_path)}, sparkContext=spark.sparkContext, _jvm=spark._jvm, _jsc=spark._jsc
+    )
     assert Path(scratch_folder(shared, "kept")).is_relative_to(tmp_path)
     kept = materialize(session.range(3), "kept")
     with scratch_scope():

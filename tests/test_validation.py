@@ -70,7 +70,8 @@ def test_each_defect_stops_its_own_run_only(store):
 def test_stations_match_their_own_river_and_the_first_of_equally_near_sections(store):
     sections = {row.station_id: row.i_id for row in store.read_run("scores", 1).collect()}
     assert sections == {"001": 1, "01": 2, "1": 2, "chained": 2, "no-kp": 3, "level-sim": 4, "level-obs": 5}
-    assert {row.station_id: (row.reason, row.nearest_distance_m) for row in store.read_run("unmatched", 1).collect()} == {
+    unmatched = store.read_run("unmatched", 1).collect()
+    assert {row.station_id: (row.reason, row.nearest_distance_m) for row in unmatched} == {
         "far": ("no_cross_section_within_max_distance", pytest.approx(554.7, abs=0.1)),
         "spelt": ("river_not_in_network", None),
         "nameless": ("river_not_in_network", None),
