@@ -61,12 +61,10 @@ def reach_volume_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Both ends of a reach stand in one line, so their series need no join. They are integrated like a pair.
     ends = ["column_no", "next_column_no"]
-    timed = solver_files.timed_lines(validation.lines)
-    picks = solver_files.on_each_day(
-        run_reaches.select(*ends, "file_path", "position", "next_position").distinct(), timed
-    )
-    flows = solver_files.pick_cells(solver_files.time_steps(timed), picks, obs="position", sim="next_position")
-    volumes = merged_moments(block_moments(flows, ends, "day"), ends, "day").where("n_points > 1")
+    sliced, cell_pairs = validation.sliced_lines, run_reaches.select(*ends, "file_path", "position", "next_position")
+    picks = solver_files.for_each_slice(cell_pairs.distinct(), sliced)
+    flows = solver_files.pick_cells(solver_files.time_steps(sliced), picks, obs="position", sim="next_position")
+    volumes = merged_moments(block_moments(flows, ends, "slice"), ends, "slice").where("n_points > 1")
     return run_reaches.join(volumes, ends).selectExpr(
         "run_id",
         "section_id AS upstream_section_id",
@@ -81,8 +79,8 @@ def reach_volume_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reversals(values: DataFrame) -> DataFrame:
     """The solver values at which a series turns sharply, with the smaller of the two steps as ``swing``."""
-    blocks = partitioned_by_block(values, COLUMN_NO, "day")
-    steps = with_neighbours(blocks, COLUMN_NO, "day", ["value"]).selectExpr(
+    blocks = partitioned_by_block(values, COLUMN_NO, "slice")
+    steps = with_neighbours(blocks, COLUMN_NO, "slice", ["value"]).selectExpr(
         *COLUMN_NO, "t", "value - prev_value AS step_in", "next_value - value AS step_out"
     )
     # Rounding is slow, so it is left to the few turns that are about large enough.
@@ -130,7 +128,7 @@ def run_field_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     validation = Validation.of(spark, data_dir, WATERLEVEL)
     columns, keys = validation.solver_columns, ["baseline_column", "lane"]
-    values = materialize(validation.solver_values.drop("day"), "values").selectExpr("*", f"t DIV {DAY} AS block")
+    values = materialize(validation.solver_values.drop("slice"), "values").selectExpr("*", f"t DIV {DAY} AS block")
     of_baseline = columns.selectExpr("file_path AS baseline_file", "i_id", "column_no AS baseline_column")
     compared = materialize(
         _variants(validation, values)

@@ -116,15 +116,14 @@ def _weed_once(kept: DataFrame, values: DataFrame, tolerance: float, seed: int)
     )
 
 
-def _in_stretches(lines: DataFrame, columns: DataFrame, steps_per_stretch: int) -> DataFrame:
+def _in_stretches(sliced: DataFrame, columns: DataFrame, steps_per_stretch: int) -> DataFrame:
     """The columns' values, with the number of their stretch of time steps as ``block``."""
-    timed = solver_files.timed_lines(lines)
-    earlier_days = Window.partitionBy("file_path").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = timed.where("t IS NOT NULL").groupBy("file_path", "day").count()
-    days = days.select("file_path", "day", F.sum("count").over(earlier_days).alias("earlier_steps"))
-    in_day = Window.partitionBy("day", "file_path").orderBy("t")
-    steps = solver_files.time_steps(timed).withColumn("step", F.row_number().over(in_day) - 1)
-    values = solver_files.pick_cells(steps, columns.join(days, "file_path"), value="position")
+    earlier = Window.partitionBy("file_path").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sliced.where("t IS NOT NULL").groupBy("file_path", "slice").count()
+    slices = sizes.select("file_path", "slice", F.sum("count").over(earlier).alias("earlier_steps"))
+    in_slice = Window.partitionBy("slice", "file_path").orderBy("t")
+    steps = solver_files.time_steps(sliced).withColumn("step", F.row_number().over(in_slice) - 1)
+    values = solver_files.pick_cells(steps, columns.join(slices, "file_path"), value="position")
     stretch = f"(coalesce(earlier_steps, 0) + step) DIV {steps_per_stretch} AS block"
     return values.selectExpr(*COLUMN_NO, stretch, "t", "value")
 
@@ -137,17 +136,17 @@ def _slack_columns(kept: DataFrame, columns: DataFrame) -> DataFrame:
 
 
 def thin_columns(
-    lines: DataFrame, columns: DataFrame, tolerance_m: float = TOLERANCE_M, steps_per_stretch: int = STEPS_PER_STRETCH
+    sliced: DataFrame, columns: DataFrame, tolerance_m: float = TOLERANCE_M, steps_per_stretch: int = STEPS_PER_STRETCH
 ) -> DataFrame:
-    """Thin the series in numbered header ``columns``, keeping each one's first and last point and first peak."""
+    """Thin the numbered header ``columns`` of sliced lines, keeping each one's first and last point and first peak."""
     tolerance, finished = tolerance_m + _SLACK_M, []
-    kept = _thinned_by_stretch(_in_stretches(lines, columns, steps_per_stretch), tolerance)
+    kept = _thinned_by_stretch(_in_stretches(sliced, columns, steps_per_stretch), tolerance)
     while True:
         columns = materialize(_slack_columns(kept, columns), "slack-columns")
         finished.append(kept.join(columns, COLUMN_NO, "left_anti").select(*COLUMN_NO, "t", "value"))
         if columns.isEmpty():
             return reduce(DataFrame.unionByName, finished)
-        exact = _in_stretches(lines.join(columns, "file_path", "left_semi"), columns, steps_per_stretch)
+        exact = _in_stretches(sliced.join(columns, "file_path", "left_semi"), columns, steps_per_stretch)
         slack = kept.join(columns, COLUMN_NO, "left_semi")
         kept = materialize(_weed_once(slack, exact, tolerance, seed=len(finished)), "thinned")
 
@@ -155,5 +154,5 @@ def thin_columns(
 def hydrograph_thinning(spark: SparkSession, data_dir: str) -> DataFrame:
     """All simulated water levels, thinned to the points that redraw them within two centimetres."""
     validation = Validation.of(spark, data_dir, WATERLEVEL)
-    kept = validation.per_section(thin_columns(validation.lines, validation.solver_columns))
+    kept = validation.per_section(thin_columns(validation.sliced_lines, validation.solver_columns))
     return kept.select("run_id", "i_id", wall_clock("t").alias("ts"), "value")

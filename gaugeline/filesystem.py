@@ -11,7 +11,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     return system, system.makeQualified(path)
 
@@ -32,10 +32,15 @@ def root_of(spark: SparkSession, location: str) -> str:
     return _locate(spark, location)[1].toUri().resolve("/").toString()
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """List the names directly inside a folder; an absent folder is empty."""
+def last_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """The name that sorts last among those in a folder with the given ending, if there is one."""
     system, path = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
+    if not system.exists(path):
+        return None
+    entries = system.listStatus(path)
+    spark._jvm.java.util.Arrays.sort(entries)
+    names = (entry.getPath().getName() for entry in reversed(entries))
+    return next((name for name in names if name.endswith(suffix)), None)
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -12,7 +12,7 @@ from gaugeline.operators.interpolation import interpolate_in_blocks, with_border
 from gaugeline.operators.metrics import series_metrics
 from gaugeline.operators.observations import readings
 from gaugeline.operators.skew import join_in_period, near_any_period
-from gaugeline.operators.solver_files import pick_cells, time_steps, timed_lines
+from gaugeline.operators.solver_files import pick_cells, time_steps
 from gaugeline.session import rows_per_block
 from gaugeline.variables import RECORD, SERIES, SERIES_NO, WATERLEVEL
 
@@ -33,7 +33,8 @@ def comparison_series(matches: DataFrame, sources: DataFrame, profiles: DataFram
     - ``block_length``, the time in which neither the solver nor a gauge writes more than a block of rows.
       An ordinary series is a single block, and only a long or dense one is divided.
     """
-    closest_step = f"least({MINUTE}, try_divide({DAY} * array_size(days), time_steps))"
+    days = f"array_size(array_distinct(transform(slices, start -> start DIV {DAY})))"
+    closest_step = f"least({MINUTE}, try_divide({DAY} * {days}, time_steps))"
     return (
         matches.where("matched")
         .join(sources.where("state = 'ready'").select("run_id", "variable", "file_path"), "run_id")
@@ -53,7 +54,7 @@ def comparison_series(matches: DataFrame, sources: DataFrame, profiles: DataFram
 
 @dataclass(frozen=True)
 class Alignment:
-    """The values of stored ``comparison_series``, read from raw solver ``lines`` and parsed ``downloads``."""
+    """The values of stored ``comparison_series``, read from sliced solver ``lines`` and parsed ``downloads``."""
 
     series: DataFrame
     lines: DataFrame
@@ -103,7 +104,7 @@ class Alignment:
 
     def _knots(self, series: DataFrame) -> DataFrame:
         picks = series.where("position IS NOT NULL").select(
-            *SERIES, *ON_TIME_AXIS, "file_path", "position", F.explode("days").alias("day")
+            *SERIES, *ON_TIME_AXIS, "file_path", "position", F.explode("slices").alias("slice")
         )
-        values = pick_cells(time_steps(timed_lines(self.lines), days=picks), picks, value="position")
+        values = pick_cells(time_steps(self.lines, wanted=picks), picks, value="position")
         return values.selectExpr(*SERIES, *SERIES_NO, _BLOCK, "t", "value")

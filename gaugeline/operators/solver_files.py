@@ -12,8 +12,10 @@ from gaugeline.functions.columns import exprs, with_computed
 from gaugeline.functions.parsing import number, solver_time, stripped
 from gaugeline.functions.paths import folder_of, resolved
 from gaugeline.operators.ranking import first_rows
+from gaugeline.session import bytes_per_slice, materialize
 
-_FILE_DAY = ["day", "file_path"]
+_FILE_SLICE = ["slice", "file_path"]
+_LONG_LINE_BYTES = 8192
 
 
 def pointed_catalog(file_path: str, first_line: str) -> Column:
@@ -51,60 +53,83 @@ def skipped_lines(lines: DataFrame) -> DataFrame:
     return timed_lines(lines).where(r"t IS NULL AND line RLIKE r'(?U)\S'").select(*lines.columns)
 
 
-def file_profiles(lines: DataFrame) -> DataFrame:
-    """Each file's ``labels``, line counts, simulated period and ``days``, of which the calendar bounds the number."""
-    per_day = (
-        timed_lines(lines)
-        .groupBy("t", *_FILE_DAY)
+def in_slices(timed: DataFrame) -> DataFrame:
+    """Add to ``timed_lines`` the start of their ``slice``, the part of a file that one task parses.
+
+    A slice is a day, or an equal share of a day that holds too much text. Only a long file can have such
+    a day, so the search for them skips each file's first lines, and with these most files altogether.
+    """
+    limit = bytes_per_slice(timed.sparkSession)
+    dense_days = (
+        timed.where(f"line_no > {limit // _LONG_LINE_BYTES} AND t IS NOT NULL")
+        .groupBy("day", "file_path")
+        .agg(*exprs(size="sum(octet_length(line))", extent="max(t) - min(t) + 1"))
+        .where(f"size > {limit}")
+        .selectExpr("day", "file_path", f"ceil(extent / ceil(size / {limit})) AS slice_length")
+    )
+    if dense_days.isEmpty():
+        return timed.selectExpr("*", "day AS slice")
+    divided = timed.join(materialize(dense_days, "dense-days"), ["day", "file_path"], "left")
+    return divided.selectExpr(*timed.columns, "coalesce(t - pmod(t - day, slice_length), day) AS slice")
+
+
+def sliced_lines(lines: DataFrame) -> DataFrame:
+    """The lines below the header with their ``t``, ``day`` and ``slice``."""
+    return in_slices(timed_lines(lines))
+
+
+def file_profiles(lines: DataFrame, sliced: DataFrame) -> DataFrame:
+    """Each file's ``labels``, line counts, simulated period and the list of its ``slices``."""
+    per_slice = (
+        sliced.groupBy("t", *_FILE_SLICE)
         .count()
-        .groupBy(*_FILE_DAY)
+        .groupBy(*_FILE_SLICE)
         .agg(*exprs(line_count="sum(count)", time_steps="count(t)", first_t="min(t)", last_t="max(t)"))
     )
     return (
-        per_day.unionByName(headers(lines), allowMissingColumns=True)
+        per_slice.unionByName(headers(lines), allowMissingColumns=True)
         .groupBy("file_path")
         .agg(
             *exprs(
                 labels="first(labels) IGNORE NULLS",
-                data_lines="sum(if(day IS NULL, 0, line_count))",
-                skipped_lines="sum(if(day IS NULL, line_count, 0))",
+                data_lines="sum(if(slice IS NULL, 0, line_count))",
+                skipped_lines="sum(if(slice IS NULL, coalesce(line_count, 0), 0))",
                 time_steps="sum(coalesce(time_steps, 0))",
                 start_t="min(first_t)",
                 end_t="max(last_t)",
-                days="collect_list(day)",
+                slices="collect_list(slice)",
             )
         )
     )
 
 
-def on_each_day(picks: DataFrame, timed: DataFrame) -> DataFrame:
-    """Repeat rows about files for every day on which their file has a line in ``timed``."""
-    return picks.join(timed.select(*_FILE_DAY).distinct(), "file_path")
+def for_each_slice(picks: DataFrame, sliced: DataFrame) -> DataFrame:
+    """Repeat rows about files for every slice that their file has."""
+    return picks.join(sliced.select(*_FILE_SLICE).distinct(), "file_path")
 
 
-def time_steps(timed: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    """The last of the ``timed_lines`` written for each time, as a restarted solver repeats some.
+def time_steps(sliced: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The last line written for each time, as a restarted solver repeats some; optionally of ``wanted`` slices only.
 
-    Only the given ``days`` of files are kept, if any are given. This is the one shuffle of the wide lines;
-    it goes by day, so that a very long file is spread over many tasks.
+    This is the one shuffle of the wide lines. It goes by slice, so a very long file is spread over many tasks.
     """
-    wanted = timed.where("t IS NOT NULL") if days is None else timed.join(days, _FILE_DAY, "left_semi")
-    return first_rows(wanted.repartition(*_FILE_DAY), [*_FILE_DAY, "t"], [F.desc("line_no")])
+    steps = sliced.where("t IS NOT NULL") if wanted is None else sliced.join(wanted, _FILE_SLICE, "left_semi")
+    return first_rows(steps.repartition(*_FILE_SLICE), [*_FILE_SLICE, "t"], [F.desc("line_no")])
 
 
 def pick_cells(steps: DataFrame, picks: DataFrame, **values: str) -> DataFrame:
-    """Join each of the ``time_steps`` to the ``picks`` of its file and day, and read the picked cells.
+    """Join each of the ``time_steps`` to the ``picks`` of its file and slice, and read the picked cells.
 
     ``values`` names each new column and the column of ``picks`` that holds its position. No other cell is
     parsed, and a row is left out unless all its cells are numbers.
     """
     # The steps are already sorted for a merge join, which also splits each line once and not once per pick.
-    cells = steps.selectExpr("*", "split(line, ',') AS cells").join(picks.hint("merge"), _FILE_DAY)
+    cells = steps.selectExpr("*", "split(line, ',') AS cells").join(picks.hint("merge"), _FILE_SLICE)
     parsed = with_computed(cells, **{name: number(f"get(cells, {position})") for name, position in values.items()})
     readable = parsed.where(" AND ".join(f"{name} IS NOT NULL" for name in values))
     return readable.drop("line_no", "line", "cells", *values.values())
 
 
-def cell_values(timed: DataFrame, columns: DataFrame) -> DataFrame:
-    """Unpivot the given ``header_columns`` of ``timed_lines`` into one row with a ``value`` per time."""
-    return pick_cells(time_steps(timed), on_each_day(columns, timed), value="position")
+def cell_values(sliced: DataFrame, columns: DataFrame) -> DataFrame:
+    """Unpivot the given ``header_columns`` of sliced lines into one row with a ``value`` per time."""
+    return pick_cells(time_steps(sliced), for_each_slice(columns, sliced), value="position")

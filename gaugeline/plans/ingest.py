@@ -53,7 +53,7 @@ def ingest_solver_output(spark: SparkSession, data_dir: str, output_dir: str | N
     """Turn every run's wide solver files into one long typed table, and quarantine the unreadable lines."""
     validation = Validation.of(spark, data_dir)
     columns = validation.per_run(solver_files.header_columns(validation.lines))
-    values = solver_files.cell_values(solver_files.timed_lines(validation.lines), columns)
+    values = solver_files.cell_values(validation.sliced_lines, columns)
     store = RunStore(spark, table_folder(output_folder(spark, output_dir), "solver_output"))
     store.replace(
         validation.runs.select("run_id"),
@@ -65,13 +65,14 @@ def ingest_solver_output(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def file_inventory(lines: DataFrame) -> DataFrame:
     """One row per solver file with its sections, line counts, period and number of unreadable cells."""
-    values = solver_files.cell_values(solver_files.timed_lines(lines), solver_files.header_columns(lines))
+    sliced = solver_files.sliced_lines(lines)
+    values = solver_files.cell_values(sliced, solver_files.header_columns(lines))
     series_count = F.array_size(F.array_distinct(F.array_compact("labels"))).cast("bigint")
     counts = ["series_count", "data_lines", "skipped_lines", "time_steps"]
     return (
         lines.select("file_path")
         .distinct()
-        .join(solver_files.file_profiles(lines).withColumn("series_count", series_count), "file_path", "left")
+        .join(solver_files.file_profiles(lines, sliced).withColumn("series_count", series_count), "file_path", "left")
         .join(values.groupBy("file_path").agg(F.count("*").alias("readable_cells")), "file_path", "left")
         .fillna(0, [*counts, "readable_cells"])
         .select(

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from gaugeline.operators.catalogs import newest_deliveries, numbered_sections
 from gaugeline.plans.publishing import table_folder
 from gaugeline.plans.validation import Validation
-from gaugeline.session import concurrently, materialize, output_folder
+from gaugeline.session import concurrently, materialize, output_folder, spread
 from gaugeline.sinks.store import Store
 from gaugeline.sources.geopackage import decode_packages, package_points
 from gaugeline.sources.tables import Inputs
 
 
 def _decoded(packages: DataFrame) -> DataFrame:
-    return materialize(decode_packages(packages), "packages")
+    return materialize(decode_packages(spread(packages, "package_id")), "packages")
 
 
 def _with_points(decoded: DataFrame) -> DataFrame:

@@ -23,18 +23,20 @@ from gaugeline.variables import COLUMN_NO, SERIES_NO, VARIABLES, WATERLEVEL, onl
 class ArchiveProfile:
     """The profiles of all solver files and gauge records, for a job that validates runs batch by batch."""
 
+    sliced_lines: DataFrame
     files: DataFrame
     records: DataFrame
 
     @classmethod
     def of(cls, inputs: Inputs) -> "ArchiveProfile":
         """Read the solver lines and the downloads once and store what the checks need of them."""
+        sliced = solver_files.sliced_lines(inputs["solver_lines"])
         files, records = concurrently(
             inputs.spark,
-            lambda: materialize(solver_files.file_profiles(inputs["solver_lines"]), "files"),
+            lambda: materialize(solver_files.file_profiles(inputs["solver_lines"], sliced), "files"),
             lambda: materialize(checks.record_states(raw_downloads(inputs)), "records"),
         )
-        return cls(files, records)
+        return cls(sliced, files, records)
 
 
 class Validation:
@@ -74,6 +76,11 @@ class Validation:
         """The text lines of all solver files."""
         return self.inputs["solver_lines"]
 
+    @built_once
+    def sliced_lines(self) -> DataFrame:
+        """The lines below the headers, with their times and slices."""
+        return self._archive.sliced_lines if self._archive else solver_files.sliced_lines(self.lines)
+
     @built_once
     def stations(self) -> DataFrame:
         """The typed station register."""
@@ -111,7 +118,8 @@ class Validation:
         """The header and the simulated period of each file in use."""
         if self._archive:
             return self._archive.files
-        return materialize(self._in_use(solver_files.file_profiles(self.lines), self._checked_variables), "files")
+        profiles = solver_files.file_profiles(self.lines, self.sliced_lines)
+        return materialize(self._in_use(profiles, self._checked_variables), "files")
 
     @built_once
     def solver_columns(self) -> DataFrame:
@@ -121,9 +129,9 @@ class Validation:
 
     @built_once
     def solver_values(self) -> DataFrame:
-        """Every ``value`` of the ``solver_columns``, by ``column_no``, ``day`` and ``t``."""
-        values = solver_files.cell_values(solver_files.timed_lines(self.lines), self.solver_columns)
-        return values.select(*COLUMN_NO, "day", "t", "value")
+        """Every ``value`` of the ``solver_columns``, by ``column_no``, ``slice`` and ``t``."""
+        sliced, columns = concurrently(self.spark, lambda: self.sliced_lines, lambda: self.solver_columns)
+        return solver_files.cell_values(sliced, columns).select(*COLUMN_NO, "slice", "t", "value")
 
     def per_run(self, rows: DataFrame) -> DataFrame:
         """Repeat rows about solver files for each run and validated variable that uses the file."""
@@ -153,7 +161,7 @@ class Validation:
     @built_once
     def alignment(self) -> Alignment:
         """The values of all ``series``, whatever the checks would find."""
-        return Alignment(self.series, self.lines, self.downloads)
+        return Alignment(self.series, self.sliced_lines, self.downloads)
 
     @property
     def pairs(self) -> DataFrame:
@@ -184,7 +192,7 @@ class Validation:
         """``checked_series`` with metrics and grade. A series without pairs stays, with no points."""
         series = self.checked_series.withColumnRenamed("distance_m", "match_distance_m")
         promising = only(series, *self.variables).where(f"has_record AND NOT {checks.IS_DEFECTIVE}")
-        metrics = series_metrics(Alignment(promising, self.lines, self.downloads).pairs, SERIES_NO)
+        metrics = series_metrics(Alignment(promising, self.sliced_lines, self.downloads).pairs, SERIES_NO)
         measured = series.join(metrics.select(*SERIES_NO, *METRIC_COLUMNS), SERIES_NO, "left").fillna({"n_points": 0})
         return materialize(measured.select("*", *grade()), "measured")
 
@@ -216,7 +224,7 @@ class Validation:
     def hydrograph_lines(self) -> DataFrame:
         """The lines to draw for each series that passes the checks."""
         passed = materialize(only(checks.passed_series(self.checked_series), *self.variables), "passed")
-        values = Alignment(passed, self.lines, self.downloads)
+        values = Alignment(passed, self.sliced_lines, self.downloads)
         return reports.hydrograph_lines(passed, values.simulated, values.observed, alert_levels(self.stations))
 
     @built_once

@@ -38,6 +38,11 @@ def rows_per_block(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.gaugeline.rowsPerBlock", "250000"))
 
 
+def bytes_per_slice(spark: SparkSession) -> int:
+    """About how much text of one solver file's day a task is given; a denser day is divided."""
+    return int(spark.conf.get("spark.gaugeline.bytesPerSlice", "16000000"))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -3,10 +3,11 @@
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,13 @@ from gaugeline import filesystem
 from gaugeline.session import materialize, spread
 
 _WRITTEN = pa.schema([("path", pa.string()), ("size_bytes", pa.int64())])
-_BUFFER_BYTES = 1 << 16
+
+
+def _joined_pieces(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """Each path in a sorted batch with all its content."""
+    paths = pc.run_end_encode(batch["path"])
+    pieces = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["content"])
+    return zip(paths.values.to_pylist(), pc.binary_join(pieces, pa.scalar(b"", pieces.type.value_type)).to_pylist())
 
 
 def _write_whole(system: pyarrow.fs.FileSystem, path: str, pieces: Iterable[bytes]) -> int:
@@ -23,7 +30,7 @@ def _write_whole(system: pyarrow.fs.FileSystem, path: str, pieces: Iterable[byte
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+    with system.open_output_stream(draft, compression=None) as stream:
         size = sum(map(stream.write, pieces))
     system.move(draft, path)
     return size
@@ -37,7 +44,7 @@ def write_files(pieces: DataFrame, root: str, order: Iterable[str] = ()) -> Data
     system, base = filesystem.for_tasks(pieces.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
+        rows = chain.from_iterable(map(_joined_pieces, batches))
         written = [
             {"path": path, "size_bytes": _write_whole(system, f"{base}/{path}", map(itemgetter(1), parts))}
             for path, parts in groupby(rows, key=itemgetter(0))

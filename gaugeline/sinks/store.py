@@ -151,10 +151,10 @@ class Store:
         return len(sizes) == self.fold_after and len(set(sizes)) == 1
 
     def _last_commit(self) -> _Commit:
-        commits = [name for name in filesystem.names_in(self.spark, f"{self.root}/commits") if name.endswith(".json")]
-        if not commits:
+        name = filesystem.last_name(self.spark, f"{self.root}/commits", ".json")
+        if name is None:
             return _Commit({}, {})
-        return _Commit(**json.loads(filesystem.read_text(self.spark, f"{self.root}/commits/{max(commits)}")))
+        return _Commit(**json.loads(filesystem.read_text(self.spark, f"{self.root}/commits/{name}")))
 
     def _all_versions(self, commit: _Commit, table: str, where: Column | None = None) -> DataFrame:
         if table not in commit.schemas:

@@ -58,7 +58,8 @@ def _coordinates(geometry: bytes | None) -> tuple[float | None, float | None]:
 
 def _point(fid: int, name, code, kp, i_id, geometry: bytes | None) -> tuple:
     """SQLite lets any cell hold any type, so attributes are converted to what their column should hold."""
-    if isinstance(name, bytes) or isinstance(code, bytes) or (isinstance(i_id, float) and not i_id.is_integer()):
+    is_label = i_id is None or (float(i_id).is_integer() and int(i_id).bit_length() < 64)
+    if isinstance(name, bytes) or isinstance(code, bytes) or not is_label:
         raise ValueError(f"feature {fid} has an attribute of the wrong type")
     kinds = zip((str, str, float, int), (name, code, kp, i_id))
     return fid, *(None if value is None else kind(value) for kind, value in kinds), *_coordinates(geometry)
@@ -85,12 +86,12 @@ def _read_layer(content: bytes | None) -> tuple[str, list[tuple]]:
         return crs, [_point(*row) for row in package.execute(f"SELECT rowid, {columns} FROM {_quoted(table)} AS layer")]
 
 
-def _layer_or_problem(content: bytes | None) -> pa.Scalar:
+def _layer_or_problem(content: bytes | None) -> dict:
     try:
         crs, points = _read_layer(content)
-        return pa.scalar({"crs": crs, "points": points}, _LAYER)
-    except (sqlite3.Error, struct.error, ValueError, TypeError, IndexError, OverflowError, AttributeError) as error:
-        return pa.scalar({"problem": str(error)}, _LAYER)
+        return {"crs": crs, "points": points}
+    except (sqlite3.Error, struct.error, ValueError, TypeError, IndexError) as error:
+        return {"problem": str(error)}
 
 
 def _decode(contents: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ from gaugeline.models.error_patterns import cluster_patterns
 from gaugeline.models.rating_curves import fit_rating_curves
 from gaugeline.models.revision_risk import revision_risks
 from gaugeline.operators.observations import downloads_of
-from gaugeline.operators.solver_files import header_columns
+from gaugeline.operators.solver_files import header_columns, sliced_lines
 from gaugeline.sources.tables import SCHEMAS, Inputs
 from tests.properties import assert_best_blend, assert_settled_clusters, assert_tightly_thinned
 from tests.support import assert_same_rows, frame, local
@@ -57,7 +57,9 @@ def test_thinning_weeds_out_the_seams_of_long_flat_series(spark):
     text = ["catalog", "TIME,1,2,3", *(",".join(map(str, row)) for row in rows)]
     lines = frame(spark, (("/f", no, line) for no, line in enumerate(text, start=1)), SCHEMAS["solver_lines"])
     columns = header_columns(lines).withColumnRenamed("i_id", "column_no")
-    kept = thin_columns(lines, columns, steps_per_stretch=25).select("column_no", wall_clock("t").alias("ts"), "value")
+    kept = thin_columns(sliced_lines(lines), columns, steps_per_stretch=25).select(
+        "column_no", wall_clock("t").alias("ts"), "value"
+    )
     values = [(i_id, pd.Timestamp(row[0], unit="s"), row[i_id]) for row in rows for i_id in (1, 2, 3)]
     assert_tightly_thinned(local(kept), pd.DataFrame(values, columns=kept.columns), ["column_no"])
 

@@ -6,8 +6,10 @@ from contextlib import closing
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import SPAN
+from gaugeline.operators.ranking import greatest
 from gaugeline.plans import incremental
 from gaugeline.plans.comparison import VALIDATION_JOB, validate, validate_runs
 from gaugeline.plans.publishing import COMPARISON_COLUMNS, RESULT_TABLES, table_folder
@@ -144,6 +146,13 @@ def test_only_runs_with_an_updated_station_are_scored_again(spark, basin_dir, tm
     assert_same_rows(scores.read("scores"), before)
 
 
+def test_long_series_and_dense_days_are_divided(strained_spark, basin_dir):
+    validation = Validation.of(strained_spark, basin_dir)
+    text = validation.sliced_lines.groupBy("file_path", "slice").agg(F.sum(F.octet_length("line")).alias("size"))
+    assert greatest(text, "size") < 3200
+    assert greatest(validation.pairs.groupBy("series_no", "block").count(), "count") <= 300
+
+
 def test_alignment_needs_no_python_no_cross_join_and_no_single_partition(strained_spark, basin_dir, capsys):
     Validation.of(strained_spark, basin_dir).alignment.metrics.explain()
     plan = capsys.readouterr().out
