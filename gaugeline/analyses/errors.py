@@ -20,7 +20,8 @@ _QUANTILE_ACCURACY = 5000
 
 def efficiency_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' Kling-Gupta components, and its mean square error split into offset, amplitude and timing."""
-    return Validation.of(spark, data_dir).alignment.metrics.select(
+    alignment = Validation.of(spark, data_dir).alignment
+    return alignment.named(alignment.metrics).select(
         *SERIES,
         "n_points",
         "r",

@@ -34,13 +34,9 @@ def root_of(spark: SparkSession, location: str) -> str:
 
 def last_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
     """The name that sorts last among those in a folder with the given ending, if there is one."""
-    system, path = _locate(spark, folder)
-    if not system.exists(path):
-        return None
-    entries = system.listStatus(path)
-    spark._jvm.java.util.Arrays.sort(entries)
-    names = (entry.getPath().getName() for entry in reversed(entries))
-    return next((name for name in names if name.endswith(suffix)), None)
+    system, pattern = _locate(spark, f"{folder}/*{suffix}")
+    in_order = system.globStatus(pattern)
+    return in_order[-1].getPath().getName() if in_order else None
 
 
 def read_text(spark: SparkSession, location: str) -> str:

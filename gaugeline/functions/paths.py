@@ -7,6 +7,7 @@ from gaugeline.functions.columns import ColumnOrName, as_column
 
 # Characters that common file systems forbid in a name.
 _FORBIDDEN_IN_NAMES = r'[\\/:*?"<>|]'
+_LONGEST_NAME_BYTES = 255
 
 
 def _descend(folders: Column, part: Column) -> Column:
@@ -46,10 +47,17 @@ def safe_name(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, _FORBIDDEN_IN_NAMES, "_")
 
 
-def confined(path: ColumnOrName) -> Column:
-    """Turn a path from the data into a relative one that stays inside the folder it is appended to.
+def storable_name(text: ColumnOrName) -> Column:
+    """A ``safe_name`` that any file system accepts and that Spark does not take for a hidden file.
 
-    A name that starts with a dot or an underscore gets a leading dash, since Spark would not list it.
+    Control characters are replaced, and a name that is too long has its middle replaced by a hash.
     """
+    name = F.regexp_replace(F.regexp_replace(safe_name(text), r"\p{Cntrl}", "_"), "^(?=[._])", "-")
+    shortened = F.concat(F.substring(name, 1, 40), F.md5(name), F.substring(name, -10, 10))
+    return F.when(F.octet_length(name) <= _LONGEST_NAME_BYTES, name).otherwise(shortened)
+
+
+def confined(path: ColumnOrName) -> Column:
+    """Turn a path from the data into a storable relative one that stays inside the folder it is appended to."""
     names = F.array_remove(F.split(normalized(F.concat(F.lit("/"), path)), "/"), "")
-    return F.array_join(F.transform(names, lambda name: F.regexp_replace(safe_name(name), "^(?=[._])", "-")), "/")
+    return F.array_join(F.transform(names, storable_name), "/")

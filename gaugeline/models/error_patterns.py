@@ -80,6 +80,7 @@ def cluster_patterns(points: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 
 def error_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discharge comparisons of all runs in five clusters of like failure, as a guide to calibration."""
-    components = Validation.of(spark, data_dir, DISCHARGE).alignment.metrics.where(F.col("n_points") >= LEAST_POINTS)
+    alignment = Validation.of(spark, data_dir, DISCHARGE).alignment
+    components = alignment.named(alignment.metrics).where(F.col("n_points") >= LEAST_POINTS)
     ratios = (f"least(greatest({ratio}, 0D), {LARGEST_RATIO}D) AS {ratio}" for ratio in _AXES[1:])
     return cluster_patterns(components.dropna(subset=list(_AXES)).selectExpr("run_id", "station_id", "r", *ratios))

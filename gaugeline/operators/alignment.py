@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import DAY, MINUTE, floor_to
 from gaugeline.functions.columns import exprs
 from gaugeline.operators.interpolation import interpolate_in_blocks, with_borders
-from gaugeline.operators.metrics import series_metrics
+from gaugeline.operators.metrics import block_moments, merged_moments, with_metrics
 from gaugeline.operators.observations import readings
 from gaugeline.operators.skew import join_in_period, near_any_period
-from gaugeline.operators.solver_files import pick_cells, time_steps
+from gaugeline.operators.solver_files import labels_in, pick_cells, time_steps
 from gaugeline.session import rows_per_block
 from gaugeline.variables import RECORD, SERIES, SERIES_NO, WATERLEVEL
 
@@ -37,7 +37,7 @@ def comparison_series(matches: DataFrame, sources: DataFrame, profiles: DataFram
     closest_step = f"least({MINUTE}, try_divide({DAY} * {days}, time_steps))"
     return (
         matches.where("matched")
-        .join(sources.where("state = 'ready'").select("run_id", "variable", "file_path"), "run_id")
+        .join(sources.where("state = 'ready'").select("run_id", "variable", "file_path", labels_in("header")), "run_id")
         .join(profiles, "file_path", "left")
         .select(
             "*",
@@ -67,7 +67,7 @@ class Alignment:
         Downloads that no run covers are dropped first, so that the rest of the archive is never sorted.
         The others are reduced to readings before they are repeated for each run.
         """
-        periods = self.series.where("datum IS NOT NULL").select(*SERIES, *ON_TIME_AXIS, "end_t", "datum")
+        periods = self._observable.select(*SERIES, *ON_TIME_AXIS, "end_t", "datum")
         current = readings(near_any_period(self.downloads, periods, RECORD))
         return join_in_period(current, periods, RECORD).selectExpr(*SERIES, *ON_TIME_AXIS, "t", "value + datum AS obs")
 
@@ -78,10 +78,9 @@ class Alignment:
 
     def simulated_at(self, probes: DataFrame) -> DataFrame:
         """Add ``block`` and the interpolated ``sim`` to rows with ``t`` and the columns ``ON_TIME_AXIS``."""
-        observable = self.series.where("datum IS NOT NULL")
-        knots, divided = self._knots(observable), observable.where("end_t - start_t >= block_length")
-        if not divided.isEmpty():
-            knots = with_borders(knots, SERIES_NO, divided=self._knots(divided))
+        knots = self._knots(self._observable)
+        if self._divided is not None:
+            knots = with_borders(knots, SERIES_NO, divided=self._knots(self._divided))
         return interpolate_in_blocks(knots, probes.selectExpr("*", _BLOCK), SERIES_NO, name="sim").drop("prev_t")
 
     @cached_property
@@ -95,13 +94,24 @@ class Alignment:
 
     @property
     def metrics(self) -> DataFrame:
-        """The moments and metrics of each series that has pairs."""
-        return self.named(series_metrics(self.pairs, SERIES_NO))
+        """The moments and metrics of each series that has pairs, by series number."""
+        moments = block_moments(self.pairs, SERIES_NO)
+        return with_metrics(moments if self._divided is None else merged_moments(moments, SERIES_NO))
 
     def named(self, rows: DataFrame) -> DataFrame:
         """Add run, station and variable to rows that have only the series number."""
         return rows.join(self.series.select(*SERIES, *SERIES_NO), SERIES_NO)
 
+    @cached_property
+    def _observable(self) -> DataFrame:
+        return self.series.where("datum IS NOT NULL")
+
+    @cached_property
+    def _divided(self) -> DataFrame | None:
+        """The series of more than one block, if there are any."""
+        divided = self._observable.where("end_t - start_t >= block_length")
+        return None if divided.isEmpty() else divided
+
     def _knots(self, series: DataFrame) -> DataFrame:
         picks = series.where("position IS NOT NULL").select(
             *SERIES, *ON_TIME_AXIS, "file_path", "position", F.explode("slices").alias("slice")

@@ -1,12 +1,12 @@
 """The run manifest: which files and which catalog each run stands on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import finite, with_computed
 from gaugeline.functions.paths import resolved
 from gaugeline.operators.catalogs import catalog_profiles
-from gaugeline.operators.solver_files import catalog_pointers, pointed_catalog
+from gaugeline.operators.solver_files import catalog_pointers, file_heads, pointed_catalog
 from gaugeline.variables import DISCHARGE, WATERLEVEL, only
 
 DEFAULT_MAX_DISTANCE_M = 200.0
@@ -20,7 +20,6 @@ def run_files(runs: DataFrame) -> DataFrame:
     return located.select(
         "run_id",
         "water_system",
-        "level_path",
         F.coalesce(finite("max_distance_m"), F.lit(DEFAULT_MAX_DISTANCE_M)).alias("max_distance_m"),
         F.expr(f"stack(2, '{WATERLEVEL}', level_path, '{DISCHARGE}', flow_path) AS (variable, file_path)"),
     )
@@ -33,17 +32,19 @@ def run_catalogs(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def run_sources(files: DataFrame, lines: DataFrame, sections: DataFrame) -> DataFrame:
-    """Add to ``run_files`` the run's catalog with its profile, and a ``state`` that names the first absent input."""
-    first_lines = lines.groupBy("file_path").agg(F.expr("max(if(line_no = 1, line, '')) AS first_line"))
-    pointers = first_lines.toDF("level_path", "pointer")
-    found = files.join(first_lines, "file_path", "left").join(pointers, "level_path", "left")
+    """Add to ``run_files`` the file's ``header``, the run's catalog with its profile, and a ``state``.
+
+    The state names the first input that is absent, or is 'ready'.
+    """
+    found = files.join(file_heads(lines), "file_path", "left")
+    of_level_file = F.when(F.col("variable") == WATERLEVEL, pointed_catalog("file_path", "first_line"))
     state = f"""CASE WHEN variable = '{DISCHARGE}' AND file_path IS NULL THEN 'not_configured'
                      WHEN first_line IS NULL THEN 'file_missing'
                      WHEN variable = '{WATERLEVEL}' AND systems IS NULL THEN 'catalog_missing'
                      ELSE 'ready' END"""
     return (
-        with_computed(found, catalog_path=pointed_catalog("level_path", "pointer"))
+        found.withColumn("catalog_path", F.max(of_level_file).over(Window.partitionBy("run_id")))
         .join(catalog_profiles(sections), "catalog_path", "left")
         .withColumn("state", F.expr(state))
-        .drop("level_path", "first_line", "pointer")
+        .drop("first_line")
     )

@@ -29,17 +29,27 @@ def catalog_pointers(lines: DataFrame) -> DataFrame:
     return pointers.select("file_path", "catalog_path")
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``labels``: the ``i_id`` at every position, null for TIME and for anything that is no label."""
+def file_heads(lines: DataFrame) -> DataFrame:
+    """One row per file with its ``first_line`` and its ``header``, empty where absent."""
+    heads = exprs(first_line="max(if(line_no = 1, line, ''))", header="max(if(line_no = 2, line, ''))")
+    return lines.groupBy("file_path").agg(*heads)
+
+
+def labels_in(header: str) -> Column:
+    """The ``i_id`` at every position of a header, null for TIME and for anything that is no label."""
     label = r"if(position > 0 AND cell RLIKE r'^ *\d{1,18} *\z', try_cast(cell AS bigint), NULL)"
-    labels = f"transform(split(line, ','), (cell, position) -> {label}) AS labels"
-    return lines.where("line_no = 2").selectExpr("file_path", labels)
+    return F.expr(f"transform(split({header}, ','), (cell, position) -> {label}) AS labels")
 
 
 def header_columns(lines: DataFrame) -> DataFrame:
     """The ``position`` of each ``i_id`` in its file, TIME being 0. Of a repeated label the leftmost counts."""
-    labelled = headers(lines).selectExpr("*", "posexplode_outer(labels) AS (position, i_id)")
-    return labelled.where("position = array_position(labels, i_id) - 1").drop("labels")
+    return (
+        lines.where("line_no = 2")
+        .select("file_path", labels_in("line"))
+        .selectExpr("*", "posexplode_outer(labels) AS (position, i_id)")
+        .where("position = array_position(labels, i_id) - 1")
+        .drop("labels")
+    )
 
 
 def timed_lines(lines: DataFrame) -> DataFrame:
@@ -78,23 +88,19 @@ def sliced_lines(lines: DataFrame) -> DataFrame:
     return in_slices(timed_lines(lines))
 
 
-def file_profiles(lines: DataFrame, sliced: DataFrame) -> DataFrame:
-    """Each file's ``labels``, line counts, simulated period and the list of its ``slices``."""
-    per_slice = (
+def file_profiles(sliced: DataFrame) -> DataFrame:
+    """Each file's line counts, simulated period and the list of its ``slices``."""
+    return (
         sliced.groupBy("t", *_FILE_SLICE)
         .count()
         .groupBy(*_FILE_SLICE)
         .agg(*exprs(line_count="sum(count)", time_steps="count(t)", first_t="min(t)", last_t="max(t)"))
-    )
-    return (
-        per_slice.unionByName(headers(lines), allowMissingColumns=True)
         .groupBy("file_path")
         .agg(
             *exprs(
-                labels="first(labels) IGNORE NULLS",
                 data_lines="sum(if(slice IS NULL, 0, line_count))",
-                skipped_lines="sum(if(slice IS NULL, coalesce(line_count, 0), 0))",
-                time_steps="sum(coalesce(time_steps, 0))",
+                skipped_lines="sum(if(slice IS NULL, line_count, 0))",
+                time_steps="sum(time_steps)",
                 start_t="min(first_t)",
                 end_t="max(last_t)",
                 slices="collect_list(slice)",

@@ -79,7 +79,8 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         validation.summary.join(validation.runs.select("run_id", "event_name"), "run_id")
         .join(validation.sources, ["run_id", "variable"])
-        .join(validation.file_profiles, "file_path")
+        .join(validation.file_profiles, "file_path", "left")
+        .fillna({"time_steps": 0})
         .join(match_counts(validation.matches), "run_id")
         .select(
             "run_id",

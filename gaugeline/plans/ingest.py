@@ -67,12 +67,12 @@ def file_inventory(lines: DataFrame) -> DataFrame:
     """One row per solver file with its sections, line counts, period and number of unreadable cells."""
     sliced = solver_files.sliced_lines(lines)
     values = solver_files.cell_values(sliced, solver_files.header_columns(lines))
-    series_count = F.array_size(F.array_distinct(F.array_compact("labels"))).cast("bigint")
+    series_count = F.array_size(F.array_distinct(F.array_compact(solver_files.labels_in("header")))).cast("bigint")
     counts = ["series_count", "data_lines", "skipped_lines", "time_steps"]
     return (
-        lines.select("file_path")
-        .distinct()
-        .join(solver_files.file_profiles(lines, sliced).withColumn("series_count", series_count), "file_path", "left")
+        solver_files.file_heads(lines)
+        .select("file_path", series_count.alias("series_count"))
+        .join(solver_files.file_profiles(sliced), "file_path", "left")
         .join(values.groupBy("file_path").agg(F.count("*").alias("readable_cells")), "file_path", "left")
         .fillna(0, [*counts, "readable_cells"])
         .select(

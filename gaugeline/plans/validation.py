@@ -10,7 +10,7 @@ from gaugeline.functions.grades import grade
 from gaugeline.operators import catalogs, checks, reports, scoring, solver_files
 from gaugeline.operators.alignment import Alignment, comparison_series
 from gaugeline.operators.matching import UNMATCHED_COLUMNS, match
-from gaugeline.operators.metrics import METRIC_COLUMNS, series_metrics
+from gaugeline.operators.metrics import METRIC_COLUMNS
 from gaugeline.operators.observations import downloads_of, raw_downloads
 from gaugeline.operators.runs import run_catalogs, run_files, run_sources
 from gaugeline.operators.stations import alert_levels, typed_stations
@@ -33,7 +33,7 @@ class ArchiveProfile:
         sliced = solver_files.sliced_lines(inputs["solver_lines"])
         files, records = concurrently(
             inputs.spark,
-            lambda: materialize(solver_files.file_profiles(inputs["solver_lines"], sliced), "files"),
+            lambda: materialize(solver_files.file_profiles(sliced), "files"),
             lambda: materialize(checks.record_states(raw_downloads(inputs)), "records"),
         )
         return cls(sliced, files, records)
@@ -115,10 +115,10 @@ class Validation:
 
     @built_once
     def file_profiles(self) -> DataFrame:
-        """The header and the simulated period of each file in use."""
+        """The line counts and the simulated period of each file in use."""
         if self._archive:
             return self._archive.files
-        profiles = solver_files.file_profiles(self.lines, self.sliced_lines)
+        profiles = solver_files.file_profiles(self.sliced_lines)
         return materialize(self._in_use(profiles, self._checked_variables), "files")
 
     @built_once
@@ -192,7 +192,7 @@ class Validation:
         """``checked_series`` with metrics and grade. A series without pairs stays, with no points."""
         series = self.checked_series.withColumnRenamed("distance_m", "match_distance_m")
         promising = only(series, *self.variables).where(f"has_record AND NOT {checks.IS_DEFECTIVE}")
-        metrics = series_metrics(Alignment(promising, self.sliced_lines, self.downloads).pairs, SERIES_NO)
+        metrics = Alignment(promising, self.sliced_lines, self.downloads).metrics
         measured = series.join(metrics.select(*SERIES_NO, *METRIC_COLUMNS), SERIES_NO, "left").fillna({"n_points": 0})
         return materialize(measured.select("*", *grade()), "measured")
 

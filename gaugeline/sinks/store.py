@@ -26,6 +26,12 @@ _SHARD = "shard"
 _RUNS_PER_SHARD = 64
 
 
+def in_periods_of(rows: DataFrame, period: str) -> Column:
+    """A condition by which Parquet can skip all periods of time but those of ``rows``; the calendar bounds the list."""
+    periods = [f"{number}L" for (number,) in rows.select(period).distinct().collect()]
+    return F.expr(f"{period} IN ({', '.join(periods) or 'NULL'})")
+
+
 class _Commit(NamedTuple):
     """The live versions, oldest first, with the number of changes in each, and the schema of each table."""
 
@@ -50,14 +56,11 @@ class Change:
     def stored(self, table: str, like: DataFrame) -> DataFrame:
         """The rows that the changed units have in ``table`` so far; none, in the layout of ``like``, at first.
 
-        The store's leading key must be a period of time. The periods in the change, which the calendar
-        bounds, become a filter that lets Parquet skip all others.
+        The store's leading key must be a period of time.
         """
         if self._store.is_empty:
             return like.where("false")
-        period = self._store.keys[0]
-        starts = [f"{start}L" for (start,) in self.units.select(period).distinct().collect()]
-        nearby = self._store.read(table, F.expr(f"{period} IN ({', '.join(starts) or 'NULL'})"))
+        nearby = self._store.read(table, in_periods_of(self.units, self._store.keys[0]))
         return nearby.join(self.units, self._store.keys, "left_semi")
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from gaugeline.operators.stations import alert_stage, typed_stations
 from gaugeline.plans.validation import Validation
 from gaugeline.session import concurrently, materialize
 from gaugeline.sinks.readings import ReadingStore
-from gaugeline.sinks.store import Store
+from gaugeline.sinks.store import Store, in_periods_of
 from gaugeline.sources.tables import Inputs
 from gaugeline.streaming.live_table import LiveTable, replay
 from gaugeline.variables import RECORD, SERIES, SERIES_NO, VARIABLES, WATERLEVEL
@@ -145,8 +145,8 @@ class LiveScores(LiveTable):
     def __init__(self, validation: Validation, root: str | None = None):
         super().__init__(validation.spark, root)
         self._alignment = validation.alignment
-        knots = self._in_spans(self._alignment.simulated)
-        self._knots = materialize(self._alignment.named(with_borders(knots, SERIES_NO)), "knots")
+        knots = self._alignment.named(with_borders(self._in_spans(self._alignment.simulated), SERIES_NO))
+        self._knots = materialize(knots.sortWithinPartitions("block"), "knots")
         self.readings = ReadingStore(self.spark, f"{self.root}/readings", moments=self._moments)
         self.scores = Store(self.spark, f"{self.root}/scores", ["station_id"])
 
@@ -156,7 +156,7 @@ class LiveScores(LiveTable):
 
     def _moments(self, readings: DataFrame) -> DataFrame:
         touched = self._in_spans(readings).select(*RECORD, "block").distinct()
-        knots = self._knots.join(touched, [*RECORD, "block"], "left_semi")
+        knots = self._knots.where(in_periods_of(touched, "block")).join(touched, [*RECORD, "block"], "left_semi")
         observed = self._in_spans(replace(self._alignment, downloads=readings).observed.select(*SERIES_NO, "t", "obs"))
         pairs = interpolate_in_blocks(knots, observed, SERIES_NO, name="sim").drop("prev_t")
         # Series numbers do not outlast the application, so moments are stored under the series' own key.
