@@ -134,10 +134,12 @@ def run_field_differences(spark: SparkSession, data_dir: str) -> DataFrame:
         _variants(validation, values)
         .join(columns, "file_path")
         .join(of_baseline, ["baseline_file", "i_id"])
-        .selectExpr("run_id", "i_id", "baseline_run_id", *COLUMN_NO, keys[0], "pmod(hash(file_path), lanes) AS lane"),
+        .withColumn("lane", F.pmod(F.hash("file_path"), "lanes"))
+        .select("run_id", "i_id", "baseline_run_id", *COLUMN_NO, *keys),
         "compared-columns",
     )
-    knots = values.withColumnRenamed("column_no", "baseline_column").join(compared.select(*keys).distinct(), keys[0])
+    lanes = compared.select(*keys).distinct()
+    knots = values.withColumnRenamed("column_no", "baseline_column").join(lanes, "baseline_column")
     probes = values.withColumnRenamed("value", "level").join(compared.select(*COLUMN_NO, *keys).distinct(), COLUMN_NO)
     statistics = {
         "n_points": "count(*)",

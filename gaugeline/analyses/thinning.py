@@ -90,16 +90,11 @@ def _thinned_by_stretch(values: DataFrame, tolerance: float) -> DataFrame:
 
 def _weed_once(kept: DataFrame, values: DataFrame, tolerance: float, seed: int) -> DataFrame:
     """Try leaving out some loose points, no two of them adjacent. Each either goes or proves to be needed."""
-    lot = F.expr(f"if(loose, struct(hash(t, {seed}) AS draw, t), struct(2147483647 AS draw, t))")
-    trial = materialize(
-        with_neighbours(kept.withColumn("lot", lot), COLUMN_NO, "block", ["t", "lot"]).withColumn(
-            "on_trial", F.expr("loose AND lot < prev_lot AND lot < next_lot")
-        ),
-        "thinning-trial",
-    )
-    redrawn = interpolate(
-        trial.where("NOT on_trial"), values.selectExpr(*COLUMN_NO, "block", "t", "value AS exact"), COLUMN_NO
-    )
+    # Each loose point draws a lot and goes on trial if it is lower than those of both neighbours.
+    lots = kept.selectExpr("*", f"struct(NOT loose AS exempt, hash(t, {seed}) AS draw, t) AS lot")
+    drawn = with_neighbours(lots, COLUMN_NO, "block", ["t", "lot"])
+    trial = materialize(drawn.selectExpr("*", "loose AND lot < least(prev_lot, next_lot) AS on_trial"), "trial")
+    redrawn = interpolate(trial.where("NOT on_trial"), values.withColumnRenamed("value", "exact"), COLUMN_NO)
     strained = redrawn.where(F.abs(F.col("exact") - F.col("value")) > tolerance).select(*COLUMN_NO, "prev_t")
     # The neighbours of a dropped point face a longer segment and have to be tried again.
     verdicts = (

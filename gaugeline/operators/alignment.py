@@ -80,7 +80,9 @@ class Alignment:
         """Add ``block`` and the interpolated ``sim`` to rows with ``t`` and the columns ``ON_TIME_AXIS``."""
         knots = self._knots(self._observable)
         if self._divided is not None:
-            knots = with_borders(knots, SERIES_NO, divided=self._knots(self._divided))
+            every_block = "explode(sequence(0, (end_t - start_t) DIV block_length)) AS block"
+            blocks = self._divided.selectExpr(*SERIES_NO, every_block)
+            knots = with_borders(knots, blocks, SERIES_NO, divided=self._knots(self._divided))
         return interpolate_in_blocks(knots, probes.selectExpr("*", _BLOCK), SERIES_NO, name="sim").drop("prev_t")
 
     @cached_property

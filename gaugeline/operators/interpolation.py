@@ -7,28 +7,37 @@ a series spreads over as many tasks as it has blocks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from gaugeline.functions.columns import exprs
 
 
-def with_borders(knots: DataFrame, keys: Sequence[str], divided: DataFrame | None = None) -> DataFrame:
-    """Copy into each block the nearest knot before it and after it, however many empty blocks lie between.
+def with_borders(
+    knots: DataFrame, blocks: DataFrame, keys: Sequence[str], divided: DataFrame | None = None
+) -> DataFrame:
+    """Copy into each of ``blocks`` the nearest knot before it and after it, however many empty blocks lie between.
 
     If only some series have several blocks, passing their knots as ``divided`` spares reading the rest twice.
     """
-    along = Window.partitionBy(*keys).orderBy("block")
-    ends = "stack(2, first_t, first_value, prev_block, block - 1, last_t, last_value, block + 1, next_block)"
+    along = f"IGNORE NULLS OVER (PARTITION BY {', '.join(keys)} ORDER BY block)"
+    nearest = exprs(
+        prev_t=f"lag(last_t) {along}",
+        prev_value=f"lag(last_value) {along}",
+        next_t=f"lead(first_t) {along}",
+        next_value=f"lead(first_value) {along}",
+    )
+    columns = [*keys, "block", "t", "value"]
     copies = (
         (knots if divided is None else divided)
+        .select(*columns)
+        .unionByName(blocks.select(*keys, "block"), allowMissingColumns=True)
         .groupBy(*keys, "block")
         .agg(*exprs(first_t="min(t)", first_value="min_by(value, t)", last_t="max(t)", last_value="max_by(value, t)"))
-        .withColumns({"prev_block": F.lag("block").over(along), "next_block": F.lead("block").over(along)})
-        .selectExpr(*keys, f"{ends} AS (t, value, from_block, to_block)")
-        .selectExpr(*keys, "explode(sequence(from_block, to_block)) AS block", "t", "value")
+        .select(*keys, "block", *nearest)
+        .selectExpr(*keys, "block", "stack(2, prev_t, prev_value, next_t, next_value) AS (t, value)")
+        .where("t IS NOT NULL")
     )
-    return knots.select(*keys, "block", "t", "value").unionByName(copies)
+    return knots.select(*columns).unionByName(copies)
 
 
 def interpolate_in_blocks(knots: DataFrame, probes: DataFrame, keys: Sequence[str], name: str = "value") -> DataFrame:
@@ -55,4 +64,4 @@ def interpolate(knots: DataFrame, probes: DataFrame, keys: Sequence[str], name:
 
     Gaps are bridged. Probes outside their series are dropped rather than extrapolated.
     """
-    return interpolate_in_blocks(with_borders(knots, keys), probes, keys, name)
+    return interpolate_in_blocks(with_borders(knots, probes, keys), probes, keys, name)

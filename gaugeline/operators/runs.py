@@ -27,8 +27,7 @@ def run_files(runs: DataFrame) -> DataFrame:
 
 def run_catalogs(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each run's ``catalog_path``. The water-level file decides it for both variables."""
-    level_files = only(files, WATERLEVEL)
-    return level_files.join(catalog_pointers(lines), "file_path").select("run_id", "catalog_path")
+    return only(files, WATERLEVEL).join(catalog_pointers(lines), "file_path").select("run_id", "catalog_path")
 
 
 def run_sources(files: DataFrame, lines: DataFrame, sections: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a raw table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 class Inputs:
     """The raw tables of a job, by name.
 
@@ -54,7 +59,7 @@ class Inputs:
         if name not in self._tables:
             if self._data_dir is None:
                 raise KeyError(f"The job needs the table {name}, which was not given.")
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._data_dir}/{name}.parquet")
+            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self._data_dir, name))
         return self._tables[name]
 
     def replace(self, **tables: DataFrame) -> "Inputs":

@@ -5,11 +5,12 @@ Each table absorbs parsed downloads, as ``downloads_of`` makes them from raw str
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import HOUR, SPAN, periods_between, wall_clock
+from gaugeline.functions.clock import HOUR, SPAN, floor_to, periods_between, wall_clock
 from gaugeline.functions.columns import exprs
 from gaugeline.functions.grades import grade
 from gaugeline.operators.interpolation import interpolate_in_blocks, with_borders
@@ -145,14 +146,15 @@ class LiveScores(LiveTable):
     def __init__(self, validation: Validation, root: str | None = None):
         super().__init__(validation.spark, root)
         self._alignment = validation.alignment
-        knots = self._alignment.named(with_borders(self._in_spans(self._alignment.simulated), SERIES_NO))
+        spans = validation.series.withColumn("block", F.explode(periods_between("start_t", "end_t", SPAN)))
+        knots = self._alignment.named(with_borders(self._in_spans(self._alignment.simulated), spans, SERIES_NO))
         self._knots = materialize(knots.sortWithinPartitions("block"), "knots")
         self.readings = ReadingStore(self.spark, f"{self.root}/readings", moments=self._moments)
         self.scores = Store(self.spark, f"{self.root}/scores", ["station_id"])
 
     @staticmethod
     def _in_spans(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("block", F.expr(f"t DIV {SPAN}"))
+        return rows.withColumn("block", floor_to("t", SPAN))
 
     def _moments(self, readings: DataFrame) -> DataFrame:
         touched = self._in_spans(readings).select(*RECORD, "block").distinct()
@@ -161,7 +163,7 @@ class LiveScores(LiveTable):
         pairs = interpolate_in_blocks(knots, observed, SERIES_NO, name="sim").drop("prev_t")
         # Series numbers do not outlast the application, so moments are stored under the series' own key.
         moments = self._alignment.named(block_moments(pairs, SERIES_NO)).drop(*SERIES_NO)
-        return moments.withColumn("span", F.col("block") * SPAN)
+        return moments.withColumn("span", F.col("block"))
 
     def absorb(self, batch: DataFrame) -> None:
         with self.scores.replacing(self.readings.merge(batch).units.select("station_id").distinct()) as change:
@@ -175,35 +177,35 @@ class LiveScores(LiveTable):
         return self.scores.read("scores")
 
 
-def _replayed_downloads(inputs: Inputs, variables: Sequence[str] = VARIABLES) -> DataFrame:
+def _replayed_downloads(spark: SparkSession, data_dir: str, variables: Sequence[str] = VARIABLES) -> DataFrame:
     tables = [DOWNLOAD_TABLES[variable][0] for variable in variables]
-    streams = concurrently(inputs.spark, *(lambda table=table: replay(inputs, table) for table in tables))
-    return downloads_of(inputs.replace(**dict(zip(tables, streams))), variables)
+    streams = concurrently(spark, *(partial(replay, spark, table, data_dir) for table in tables))
+    return downloads_of(Inputs(spark, **dict(zip(tables, streams))), variables)
 
 
 def stream_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all downloads into a table of current readings and return that table."""
-    return LiveReadings(spark).catch_up(_replayed_downloads(Inputs(spark, data_dir)))
+    return LiveReadings(spark).catch_up(_replayed_downloads(spark, data_dir))
 
 
 def stream_stage_discharge_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both variables into the simultaneous pairs on which rating curves are checked."""
-    return LiveStageDischargePairs(spark).catch_up(_replayed_downloads(Inputs(spark, data_dir)))
+    return LiveStageDischargePairs(spark).catch_up(_replayed_downloads(spark, data_dir))
 
 
 def stream_level_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the water levels into six-hour statistics per station that slide by three hours."""
-    return LiveLevelWindows(spark).catch_up(_replayed_downloads(Inputs(spark, data_dir), [WATERLEVEL]))
+    return LiveLevelWindows(spark).catch_up(_replayed_downloads(spark, data_dir, [WATERLEVEL]))
 
 
 def stream_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the water levels into the log of every change of a station's flood alert stage."""
-    inputs = Inputs(spark, data_dir)
-    return LiveAlertLog(typed_stations(inputs["stations"])).catch_up(_replayed_downloads(inputs, [WATERLEVEL]))
+    log = LiveAlertLog(typed_stations(Inputs(spark, data_dir)["stations"]))
+    return log.catch_up(_replayed_downloads(spark, data_dir, [WATERLEVEL]))
 
 
 def stream_running_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the water levels into running scores of all simulations."""
     validation = Validation.of(spark, data_dir, WATERLEVEL)
-    scores = LiveScores(validation).catch_up(_replayed_downloads(validation.inputs, [WATERLEVEL]))
+    scores = LiveScores(validation).catch_up(_replayed_downloads(spark, data_dir, [WATERLEVEL]))
     return scores.drop("variable", "index_color")

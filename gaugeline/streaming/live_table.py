@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.session import output_folder, scratch_folder, scratch_scope
-from gaugeline.sources.tables import SCHEMAS, Inputs
+from gaugeline.sources.tables import SCHEMAS, Inputs, table_path
 
 REPLAY_BATCHES = 3
 
@@ -31,14 +31,17 @@ def landing_stream(spark: SparkSession, table: str, folder: str, files_per_batch
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(inputs: Inputs, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a whole stored table in about ``batches`` parts, as for filling a live table from an archive."""
-    spark = inputs.spark
-    folder = scratch_folder(spark, "landing")
-    files = batches * spark.sparkContext.defaultParallelism
-    inputs[table].repartitionByRange(files, *_ARRIVAL[table]).write.mode("append").parquet(folder)
-    landed = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
-    return landing_stream(spark, table, folder, math.ceil(landed / batches))
+def replay(spark: SparkSession, table: str, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Stream a whole stored table in about ``batches`` parts, as for filling a live table from an archive.
+
+    A table of enough files is streamed where it lies. Any other is first cut into files in scratch space.
+    """
+    rows, folder = Inputs(spark, data_dir)[table], table_path(data_dir, table)
+    if len(rows.inputFiles()) < batches:
+        folder, files = scratch_folder(spark, "landing"), batches * spark.sparkContext.defaultParallelism
+        rows.repartitionByRange(files, *_ARRIVAL[table]).write.mode("append").parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return landing_stream(spark, table, folder, math.ceil(len(rows.inputFiles()) / batches))
 
 
 class LiveTable(ABC):

@@ -92,8 +92,7 @@ class LiveSolverPeaks(LiveTable):
 
 def stream_run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the run manifest, validate each run as it arrives and return how all of them ended."""
-    inputs = Inputs(spark, data_dir)
-    outcomes = LiveValidation(inputs).catch_up(replay(inputs, "model_runs"))
+    outcomes = LiveValidation(Inputs(spark, data_dir)).catch_up(replay(spark, "model_runs", data_dir))
     return outcomes.select(
         "run_id", "status", "matched", "unmatched", "level_nse", "discharge_state", "discharge_nse", "score_rows"
     )
@@ -101,4 +100,4 @@ def stream_run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_solver_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the lines of all solver files into the peak and the latest value at every section."""
-    return LiveSolverPeaks(spark).catch_up(replay(Inputs(spark, data_dir), "solver_lines"))
+    return LiveSolverPeaks(spark).catch_up(replay(spark, "solver_lines", data_dir))
