@@ -1,6 +1,6 @@
 """Bring observations and simulations onto one datum and one time axis."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from gaugeline.operators.metrics import block_moments, merged_moments, with_metr
 from gaugeline.operators.observations import readings
 from gaugeline.operators.skew import join_in_period, near_any_period
 from gaugeline.operators.solver_files import labels_in, pick_cells, time_steps
-from gaugeline.session import rows_per_block
+from gaugeline.session import concurrently, materialize, rows_per_block
 from gaugeline.variables import RECORD, SERIES, SERIES_NO, WATERLEVEL
 
 # What places a time on a series' axis of blocks.
@@ -59,6 +59,8 @@ class Alignment:
     series: DataFrame
     lines: DataFrame
     downloads: DataFrame
+    stored_simulated: DataFrame | None = None
+    stored_observed: DataFrame | None = None
 
     @cached_property
     def observed(self) -> DataFrame:
@@ -67,6 +69,8 @@ class Alignment:
         Downloads that no run covers are dropped first, so that the rest of the archive is never sorted.
         The others are reduced to readings before they are repeated for each run.
         """
+        if self.stored_observed is not None:
+            return self.stored_observed
         periods = self._observable.select(*SERIES, *ON_TIME_AXIS, "end_t", "datum")
         current = readings(near_any_period(self.downloads, periods, RECORD))
         return join_in_period(current, periods, RECORD).selectExpr(*SERIES, *ON_TIME_AXIS, "t", "value + datum AS obs")
@@ -104,6 +108,15 @@ class Alignment:
         """Add run, station and variable to rows that have only the series number."""
         return rows.join(self.series.select(*SERIES, *SERIES_NO), SERIES_NO)
 
+    def stored(self) -> "Alignment":
+        """Read the raw tables once, now, for a job that needs the values themselves as well as the pairs."""
+        simulated, observed = concurrently(
+            self.series.sparkSession,
+            lambda: materialize(self.simulated, "simulated"),
+            lambda: materialize(self.observed, "observed"),
+        )
+        return replace(self, stored_simulated=simulated, stored_observed=observed)
+
     @cached_property
     def _observable(self) -> DataFrame:
         return self.series.where("datum IS NOT NULL")
@@ -115,6 +128,9 @@ class Alignment:
         return None if divided.isEmpty() else divided
 
     def _knots(self, series: DataFrame) -> DataFrame:
+        """The simulated values of at least the given series."""
+        if self.stored_simulated is not None:
+            return self.stored_simulated
         picks = series.where("position IS NOT NULL").select(
             *SERIES, *ON_TIME_AXIS, "file_path", "position", F.explode("slices").alias("slice")
         )

@@ -15,6 +15,7 @@ from gaugeline.operators.ranking import first_rows
 from gaugeline.session import bytes_per_slice, materialize
 
 _FILE_SLICE = ["slice", "file_path"]
+_CELLS = "split(line, ',') AS cells"
 _LONG_LINE_BYTES = 8192
 
 
@@ -123,6 +124,12 @@ def time_steps(sliced: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     return first_rows(steps.repartition(*_FILE_SLICE), [*_FILE_SLICE, "t"], [F.desc("line_no")])
 
 
+def _read_cells(picked: DataFrame, **values: str) -> DataFrame:
+    parsed = with_computed(picked, **{name: number(f"get(cells, {position})") for name, position in values.items()})
+    readable = parsed.where(" AND ".join(f"{name} IS NOT NULL" for name in values))
+    return readable.drop("line_no", "line", "cells", *values.values())
+
+
 def pick_cells(steps: DataFrame, picks: DataFrame, **values: str) -> DataFrame:
     """Join each of the ``time_steps`` to the ``picks`` of its file and slice, and read the picked cells.
 
@@ -130,12 +137,24 @@ def pick_cells(steps: DataFrame, picks: DataFrame, **values: str) -> DataFrame:
     parsed, and a row is left out unless all its cells are numbers.
     """
     # The steps are already sorted for a merge join, which also splits each line once and not once per pick.
-    cells = steps.selectExpr("*", "split(line, ',') AS cells").join(picks.hint("merge"), _FILE_SLICE)
-    parsed = with_computed(cells, **{name: number(f"get(cells, {position})") for name, position in values.items()})
-    readable = parsed.where(" AND ".join(f"{name} IS NOT NULL" for name in values))
-    return readable.drop("line_no", "line", "cells", *values.values())
+    return _read_cells(steps.selectExpr("*", _CELLS).join(picks.hint("merge"), _FILE_SLICE), **values)
 
 
 def cell_values(sliced: DataFrame, columns: DataFrame) -> DataFrame:
     """Unpivot the given ``header_columns`` of sliced lines into one row with a ``value`` per time."""
     return pick_cells(time_steps(sliced), for_each_slice(columns, sliced), value="position")
+
+
+def steps_with_layout(sliced: DataFrame, columns: DataFrame) -> DataFrame:
+    """The first half of ``cell_values``: time steps that are still whole lines, and so cheap to shuffle again.
+
+    A ``layout`` holds no more than one header does.
+    """
+    owner = columns.drop("i_id", "position").columns
+    layouts = columns.groupBy(*owner).agg(F.expr("collect_list(struct(i_id, position)) AS layout"))
+    return time_steps(sliced).join(for_each_slice(layouts, sliced).hint("merge"), _FILE_SLICE)
+
+
+def unpivot(steps: DataFrame) -> DataFrame:
+    """The second half of ``cell_values``: one row per readable cell of ``steps_with_layout``."""
+    return _read_cells(steps.selectExpr("*", _CELLS).selectExpr("*", "inline(layout)").drop("layout"), value="position")

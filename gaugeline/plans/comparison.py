@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import wall_clock
 from gaugeline.operators.scoring import match_counts
 from gaugeline.plans.publishing import COMPARISON_COLUMNS, RESULT_TABLES, publish
-from gaugeline.plans.validation import Validation
+from gaugeline.plans.validation import IllustratedValidation, Validation
 from gaugeline.sources.tables import Inputs
 from gaugeline.variables import DISCHARGE, SERIES, WATERLEVEL
 
@@ -21,7 +21,7 @@ VALIDATION_JOB = "validation"
 
 def validate(inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Validate all runs of ``inputs``, write every result and return how each of these runs ended."""
-    store = publish(Validation(inputs), output_dir, VALIDATION_JOB, *RESULT_TABLES)
+    store = publish(IllustratedValidation(inputs), output_dir, VALIDATION_JOB, *RESULT_TABLES)
     return store.read("outcomes").join(inputs["model_runs"], "run_id", "left_semi")
 
 

@@ -14,7 +14,7 @@ from gaugeline.plans.publishing import table_folder
 from gaugeline.plans.validation import Validation
 from gaugeline.session import materialize, output_folder
 from gaugeline.sinks.readings import ReadingStore
-from gaugeline.sinks.store import RunStore, Store
+from gaugeline.sinks.store import SHARD, RunStore, Store
 from gaugeline.sources.tables import Inputs
 from gaugeline.variables import RECORD, WATERLEVEL
 
@@ -53,11 +53,11 @@ def ingest_solver_output(spark: SparkSession, data_dir: str, output_dir: str | N
     """Turn every run's wide solver files into one long typed table, and quarantine the unreadable lines."""
     validation = Validation.of(spark, data_dir)
     columns = validation.per_run(solver_files.header_columns(validation.lines))
-    values = solver_files.cell_values(validation.sliced_lines, columns)
+    values = solver_files.unpivot(RunStore.sharded(solver_files.steps_with_layout(validation.sliced_lines, columns)))
     store = RunStore(spark, table_folder(output_folder(spark, output_dir), "solver_output"))
     store.replace(
         validation.runs.select("run_id"),
-        values=RunStore.sharded(values.select("run_id", "variable", "i_id", wall_clock("t").alias("ts"), "value")),
+        values=values.select("run_id", "variable", "i_id", wall_clock("t").alias("ts"), "value", SHARD),
         quarantine=validation.per_run(solver_files.skipped_lines(validation.lines)),
     )
     return store.read("values")

@@ -191,9 +191,8 @@ class Validation:
     def measured_series(self) -> DataFrame:
         """``checked_series`` with metrics and grade. A series without pairs stays, with no points."""
         series = self.checked_series.withColumnRenamed("distance_m", "match_distance_m")
-        promising = only(series, *self.variables).where(f"has_record AND NOT {checks.IS_DEFECTIVE}")
-        metrics = Alignment(promising, self.sliced_lines, self.downloads).metrics
-        measured = series.join(metrics.select(*SERIES_NO, *METRIC_COLUMNS), SERIES_NO, "left").fillna({"n_points": 0})
+        metrics = self._values_to_measure.metrics.select(*SERIES_NO, *METRIC_COLUMNS)
+        measured = series.join(metrics, SERIES_NO, "left").fillna({"n_points": 0})
         return materialize(measured.select("*", *grade()), "measured")
 
     @built_once
@@ -223,11 +222,32 @@ class Validation:
     @built_once
     def hydrograph_lines(self) -> DataFrame:
         """The lines to draw for each series that passes the checks."""
-        passed = materialize(only(checks.passed_series(self.checked_series), *self.variables), "passed")
-        values = Alignment(passed, self.sliced_lines, self.downloads)
-        return reports.hydrograph_lines(passed, values.simulated, values.observed, alert_levels(self.stations))
+        values = self._values_to_draw
+        return reports.hydrograph_lines(values.series, values.simulated, values.observed, alert_levels(self.stations))
 
     @built_once
     def outcomes(self) -> DataFrame:
         """How each run ended."""
         return scoring.run_outcomes(self.sources, self.matches, checks.run_verdicts(self.measured_series), self.summary)
+
+    @property
+    def _values_to_measure(self) -> Alignment:
+        promising = only(self.checked_series, *self.variables).where(f"has_record AND NOT {checks.IS_DEFECTIVE}")
+        return Alignment(promising, self.sliced_lines, self.downloads)
+
+    @property
+    def _values_to_draw(self) -> Alignment:
+        passed = materialize(only(checks.passed_series(self.checked_series), *self.variables), "passed")
+        return Alignment(passed, self.sliced_lines, self.downloads)
+
+
+class IllustratedValidation(Validation):
+    """A validation that is asked for both scores and hydrographs, and so parses their values only once."""
+
+    @built_once
+    def _values_to_draw(self) -> Alignment:
+        return super()._values_to_draw.stored()
+
+    @property
+    def _values_to_measure(self) -> Alignment:
+        return self._values_to_draw

@@ -22,7 +22,7 @@ from gaugeline.session import built_once, concurrently
 
 _UNITS = "units"
 # A table that has this column gets one folder for each of its values.
-_SHARD = "shard"
+SHARD = "shard"
 _RUNS_PER_SHARD = 64
 
 
@@ -66,10 +66,12 @@ class Change:
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write all rows that the changed units have in ``table``, and return them as written."""
         folder = f"{self._store.root}/{table}/version={self._version}"
-        shards = [_SHARD] if _SHARD in rows.columns else []
-        rows.sortWithinPartitions(*shards, *self._store.keys).write.partitionBy(*shards).parquet(folder)
+        if SHARD in rows.columns:
+            rows.write.partitionBy(SHARD).parquet(folder)
+        else:
+            rows.sortWithinPartitions(*self._store.keys).write.parquet(folder)
         self.schemas[table] = rows.schema.jsonValue()
-        return self._store.spark.read.schema(rows.schema).parquet(folder).drop(_SHARD)
+        return self._store.spark.read.schema(rows.schema).parquet(folder).drop(SHARD)
 
     def write_all(self, tables: Collection[str], rows_of: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
         """Build and ``write`` several independent tables side by side."""
@@ -85,7 +87,7 @@ class Change:
 class Store:
     """Tables under ``root`` that are replaced together, by the units that ``keys`` identify.
 
-    Rows are sorted by the keys, so a condition on the leading key skips most of what is stored.
+    Rows are sorted by the keys or sharded, so a condition on the leading key skips most of what is stored.
     """
 
     fold_after = 16
@@ -102,7 +104,7 @@ class Store:
 
     def read(self, table: str, where: Column | None = None) -> DataFrame:
         """The current rows of a table, optionally only of the units that meet a condition on the keys."""
-        return self._current(self._last_commit(), table, where).drop(_SHARD)
+        return self._current(self._last_commit(), table, where).drop(SHARD)
 
     def units(self) -> DataFrame:
         """The stored units, with whatever was recorded beside their keys."""
@@ -190,14 +192,14 @@ class RunStore(Store):
         One folder per run would leave millions of small files. Rebalancing splits the folder of a very
         long run into files of ordinary size.
         """
-        return rows.withColumn(_SHARD, _shard_of(F.col("run_id"))).hint("rebalance", _SHARD)
+        return rows.withColumn(SHARD, _shard_of(F.col("run_id"))).hint("rebalance", SHARD)
 
     def read_run(self, table: str, run_id: int) -> DataFrame:
         """The current rows of one run; of a sharded table only that run's folder is opened."""
         rows = self._current(self._last_commit(), table, F.col("run_id") == run_id)
-        if _SHARD in rows.columns:
-            rows = rows.where(F.col(_SHARD) == _shard_of(F.lit(run_id)))
-        return rows.drop(_SHARD)
+        if SHARD in rows.columns:
+            rows = rows.where(F.col(SHARD) == _shard_of(F.lit(run_id)))
+        return rows.drop(SHARD)
 
 
 def _shard_of(run_id: Column) -> Column:
