@@ -98,6 +98,27 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def binary_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as a byte string."""
+    data = np.ascontiguousarray(matrix).view(np.uint8)
+    return binary_array(data, np.arange(len(data) + 1) * data.shape[1]).cast(pa.binary())
+
+
+def matrix_of(rows: pa.Array, dtype: type) -> np.ndarray:
+    """Byte strings of one length as the rows of a matrix; the inverse of ``binary_rows``."""
+    return flat_bytes(rows)[0].view(dtype).reshape(len(rows), -1)
+
+
+def numpy_columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """Columns without nulls as NumPy arrays."""
+    return [batch[name].to_numpy(zero_copy_only=False) for name in names]
+
+
+def flat_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of lists without nulls, end to end, and each list's length; the inverse of ``list_array``."""
+    return lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy().astype(np.int64)
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     """Consecutive runs of values as lists."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)

@@ -3,6 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.session import scratch_folder
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small row groups keep tables of texts and sketches splittable, and a reader's batch of them small.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 8 << 20}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
@@ -22,3 +28,21 @@ def fold(folds: int) -> Column:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def write_step(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write a table, and have Spark release the shuffle files that led to it, which nothing can need again."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).mode("append").parquet(folder)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into the shared scratch folder, where they outlive any executor, and read them back."""
+    folder = scratch_folder(rows.sparkSession, label)
+    write_step(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

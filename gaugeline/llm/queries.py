@@ -1,11 +1,18 @@
 """Each corpus operator applied to a whole table of a folder, with its production parameters."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaugeline.llm.embedding_dedup import near_duplicate_vectors
 from gaugeline.llm.frames import fold, read_table
 from gaugeline.llm.html_extraction import extract_main_text
+from gaugeline.llm.katz import train_katz
 from gaugeline.llm.language_id import fit_languages
+from gaugeline.llm.minhash import MinHash, near_duplicate_groups
 from gaugeline.llm.mixing import cyclic_weights, mix_sources
+from gaugeline.llm.repeats import remove_repeats
+from gaugeline.llm.tokenization import PieceTokenizer
+from gaugeline.llm.toxicity import fit_toxicity
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -28,3 +35,45 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     guess = fit_languages(docs.where(~held_out)).guess("text")
     guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
     return guessed.select("doc_id", "held_out", "guess.*")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, with its evidence. The labels of one fifth are ``held_out`` from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(5) == 0
+    scores = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of embeddings that cosines of at least 0.9 link."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents linked by sharing at least 80% of their pairs of consecutive words."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(shingle_words=2, threshold=0.8))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when all passages of 400 bytes that occur twice are removed."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), window=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model and a baseline; one tenth is ``held_out`` from both."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(10) == 0
+    model = train_katz(docs.where(~held_out), order=3)
+    baseline, scores = model.unigram_baseline(docs), model.score(docs).toDF("scored_id", "score")
+    both = baseline.join(scores, F.expr("doc_id <=> scored_id"))
+    return both.select("doc_id", held_out.alias("held_out"), *baseline.columns[1:], "score")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The piece ids of every document, and whether decoding them gives its text back."""
+    return PieceTokenizer.load(spark, model_path).encode_checked(read_table(spark, data_dir, "documents"))
