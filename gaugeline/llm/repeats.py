@@ -4,8 +4,8 @@ Merging every shard's suffix array with every other's would be quadratic, so sha
 
 1. A window's *anchor* is the least hash among its grams, so equal windows have equal anchors. Consecutive windows
    with one anchor form a *segment*. If an anchor occurs once in the corpus, its windows are proven unique.
-2. Identical segments are counted before they are moved, and those with copies are repeated from end to end.
-3. Different segments with one anchor go to one shard, whose suffix array and common prefixes show equal windows.
+2. All other segments go to the shard of their anchor; identical ones travel once, with their number.
+3. Each shard's suffix array and common prefixes bring equal windows together, and so count them.
 4. An anchor with many segments is dealt over several shards. Each emits its windows as a sorted run, and the runs are
    cut into ranges and merged by binary search.
 
@@ -32,10 +32,14 @@ _LANES_PER_RANGE = 2
 
 # A document is known by its id and a hash of its text, so that rows which share an id keep their own spans.
 _DOCUMENT = ["doc", "tag"]
-_SPAN = "doc long, tag long, start long, stop long"
-_SEGMENT = f"{_SPAN}, anchor long, high long, low long, loops boolean"
-_WINDOW = np.dtype([("key", "S16"), ("doc", np.int64), ("tag", np.int64), ("start", np.int64)])
-_NUMBERS = ("doc", "tag", "start", "stop", "anchor", "range")
+# A segment's content is known by the halves of its digest.
+_CONTENT = ["high", "low"]
+_SPAN = "high long, low long, start long, stop long"
+_SEGMENT = "doc long, tag long, start long, stop long, anchor long, high long, low long, loops boolean"
+# A window in a sorted run. One that its own shard has already found repeated needs no place.
+_WINDOW = np.dtype([("key", "S16"), ("high", np.int64), ("low", np.int64), ("start", np.int64)])
+_SETTLED = -1
+_NUMBERS = (*_CONTENT, "start", "stop", "anchor", "range")
 _FINDING = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("run", pa.binary())])
 
 
@@ -108,16 +112,15 @@ def _segment_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _spans(windows: np.ndarray, window: int) -> dict[str, np.ndarray]:
     """Join windows that follow each other byte by byte into spans."""
-    heads = arrays.run_heads(windows["doc"], windows["tag"], windows["start"] - np.arange(len(windows)))
+    heads = arrays.run_heads(windows["high"], windows["low"], windows["start"] - np.arange(len(windows)))
     firsts, lasts = windows[heads], windows[np.roll(heads, -1)]
-    return {"doc": firsts["doc"], "tag": firsts["tag"], "start": firsts["start"], "stop": lasts["start"] + window}
+    return {"high": firsts["high"], "low": firsts["low"], "start": firsts["start"], "stop": lasts["start"] + window}
 
 
 def _search_shard(shard: pa.RecordBatch, window: int, lane_segments: int) -> Iterator[pa.RecordBatch]:
     """The spans that repeat within a shard, and sorted runs of the windows whose anchor other shards hold too."""
     data, offsets = arrays.flat_bytes(shard["text"])
-    docs, tags, starts = arrays.numpy_columns(shard, *_DOCUMENT, "start")
-    anchors, copies, occurrences = arrays.numpy_columns(shard, "anchor", "copies", "occurrences")
+    highs, lows, anchors, copies, occurrences = arrays.numpy_columns(shard, *_CONTENT, "anchor", "copies", "occurrences")
     order = suffix_array(data)
     # Suffixes that start with the same window stand together and get one number.
     numbers = np.empty(len(data), np.int64)
@@ -128,19 +131,19 @@ def _search_shard(shard: pa.RecordBatch, window: int, lane_segments: int) -> Ite
 
     def windows(which: np.ndarray) -> np.ndarray:
         found, segments = np.zeros(len(which), _WINDOW), owners[which]
-        found["doc"], found["tag"] = docs[segments], tags[segments]
-        found["start"] = starts[segments] + places[which] - offsets[segments]
+        found["high"], found["low"], found["start"] = highs[segments], lows[segments], places[which] - offsets[segments]
         return found
 
-    repeated = (np.bincount(numbers)[numbers] > 1) & (copies[owners] == 1)
+    repeated = np.bincount(numbers, copies[owners])[numbers] > 1
     spans = _spans(windows(np.flatnonzero(repeated)), window)
-    yield pa.record_batch([spans.get(name, [None] * len(spans["doc"])) for name in _FINDING.names], schema=_FINDING)
+    yield pa.record_batch([spans.get(name, [None] * len(spans["low"])) for name in _FINDING.names], schema=_FINDING)
 
     firsts = np.flatnonzero(arrays.run_heads(anchors))
     edges = arrays.offsets_of(np.add.reduceat(counts, firsts))
     for group in np.flatnonzero(np.add.reduceat(copies, firsts) < occurrences[firsts]):
         distinct = edges[group] + np.unique(numbers[edges[group] : edges[group + 1]], return_index=True)[1]
         run = windows(distinct)
+        run[repeated[distinct]] = (b"", 0, 0, _SETTLED)
         run["key"] = np.frombuffer(_digests(data, places[distinct], places[distinct] + window), "S16")
         run = run[np.argsort(run["key"])]
         range_count = -(-int(occurrences[firsts[group]]) // (_LANES_PER_RANGE * lane_segments))
@@ -160,36 +163,32 @@ def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int, lane_segmen
     def merge(runs: pa.Table) -> pa.Table:
         merged = merge_runs([np.frombuffer(run, _WINDOW) for run in runs["run"].to_pylist()])
         heads = arrays.run_heads(merged["key"])
-        repeated = merged[~(heads & np.roll(heads, -1))]
-        return pa.table(_spans(repeated[np.lexsort((repeated["start"], repeated["doc"]))], window))
+        repeated = merged[~(heads & np.roll(heads, -1)) & (merged["start"] != _SETTLED)]
+        return pa.table(_spans(repeated[np.lexsort((repeated["start"], repeated["low"]))], window))
 
     long_texts = texts.where(F.length("text") >= window).select(*_DOCUMENT, "text")
     segments = stored(long_texts.mapInArrow(partial(_segments, window=window), _SEGMENT), "segments")
-    anchors = segments.groupBy("anchor").agg(
-        F.count("*").alias("occurrences"),
-        F.expr("if(count(*) = 1, bool_or(loops), min(low) != max(low)) AS contested"),
-    )
-    suspects = stored(segments.join(anchors.where("occurrences > 1 OR contested"), "anchor"), "suspects")
+    anchors = segments.groupBy("anchor").agg(F.count("*").alias("occurrences"), F.bool_or("loops").alias("loops"))
+    recurring = anchors.where("occurrences > 1 OR loops").drop("loops")
+    suspects = stored(segments.drop("loops").join(recurring, "anchor"), "suspects")
 
-    content, place = ["anchor", "high", "low"], [*_DOCUMENT, "start", "stop"]
-    distinct = suspects.groupBy(*content, "occurrences", "contested").agg(
+    place = [*_DOCUMENT, "start", "stop"]
+    distinct = suspects.groupBy(*_CONTENT, "anchor", "occurrences").agg(
         F.count("*").alias("copies"), *(F.min_by(name, F.xxhash64(*place)).alias(name) for name in place)
     )
-    distinct = stored(distinct, "distinct-segments")
-    copied = suspects.join(distinct.where("copies > 1"), content, "left_semi")
-
-    contested = distinct.where("contested").select(*place, "anchor", "low", "occurrences", "copies")
-    wanted = contested.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(*contested.columns)).alias("wanted"))
+    wanted = distinct.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(*distinct.columns)).alias("wanted"))
     with_texts = long_texts.join(wanted, _DOCUMENT).mapInArrow(
-        _segment_texts, contested.withColumn("text", F.lit(b"")).schema
+        _segment_texts, distinct.withColumn("text", F.lit(b"")).schema
     )
     lane = F.pmod("low", F.ceil(F.col("occurrences") / lane_segments))
-    shards = with_texts.repartition(shuffle_partitions(texts.sparkSession), "anchor", lane)
+    shards = with_texts.drop(*place).repartition(shuffle_partitions(texts.sparkSession), "anchor", lane)
     findings = shards.sortWithinPartitions("anchor").mapInArrow(search, f"{_SPAN}, anchor long, range long, run binary")
     findings = stored(findings, "shard-findings")
     runs = findings.where("run IS NOT NULL").select("anchor", "range", "run")
     across = runs.groupBy("anchor", "range").applyInArrow(merge, _SPAN)
-    return copied.select(place).union(findings.where("doc IS NOT NULL").select(place)).union(across)
+    in_segments = findings.where("start IS NOT NULL").select(across.columns).union(across)
+    in_documents = suspects.selectExpr(*_DOCUMENT, *_CONTENT, "start AS base").join(in_segments, _CONTENT)
+    return in_documents.selectExpr(*_DOCUMENT, "base + start AS start", "base + stop AS stop")
 
 
 def _maximal_spans(found: pa.Array) -> pa.Array:
