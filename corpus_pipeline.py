@@ -16,6 +16,8 @@ from gaugeline.llm.repeats import remove_repeats
 from gaugeline.llm.tokenization import PieceTokenizer
 
 LEAST_LANGUAGE_SCORE = 0.5
+# Fifty words of prose are hardly ever shorter than this.
+PASSAGE_BYTES = 250
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,11 +44,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, widened to whole characters, and count ``n_chars`` anew.
+    """Cut out all ``PASSAGE_BYTES`` that occur twice, widened to whole characters, and count ``n_chars`` anew.
 
     A document that this leaves blank goes, as repeated long rows do. Null, empty and uncut texts stay as they are.
     """
-    cut = remove_repeats(docs, window=400, whole_characters=True, carry=["*"])
+    cut = remove_repeats(docs, window=PASSAGE_BYTES, whole_characters=True, carry=["*"])
     text, is_uncut = F.col("kept").cast("string"), F.size("spans") == 0
     shortened = F.col("carried").withField("text", text)
     if "n_chars" in docs.columns:
