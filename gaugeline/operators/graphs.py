@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.operators.skew import summary_to_join
 from gaugeline.session import materialize
 
 
@@ -22,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower")
     links = materialize(ordered.distinct(), "links")
     while not _is_set_of_stars(links):
-        below = links.groupBy(F.col("node").alias("lower")).agg(F.min("lower").alias("lowest"))
+        below = summary_to_join(links, "node", F.min("lower")).toDF("lower", "lowest")
         hooked = links.join(below, "lower", "left").selectExpr("node", "coalesce(lowest, lower) AS lower")
-        centres = hooked.groupBy("node").agg(F.min("lower").alias("centre"))
+        centres = summary_to_join(hooked, "node", F.min("lower").alias("centre"))
         starred = hooked.join(centres, "node").selectExpr("if(lower = centre, node, lower) AS node", "centre AS lower")
         links = materialize(starred.distinct(), "links")
     return links.withColumnRenamed("lower", "component")

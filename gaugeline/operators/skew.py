@@ -1,12 +1,16 @@
 """Joins on keys of which one may hold a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import SPAN, floor_to, periods_between
 from gaugeline.functions.columns import exprs
+from gaugeline.session import shuffle_tasks
+
+_LEAST_LANES = 8
 
 
 def _per_span(periods: DataFrame) -> DataFrame:
@@ -33,12 +37,23 @@ def near_any_period(rows: DataFrame, periods: DataFrame, on: Sequence[str]) -> D
     return _join_by_span(rows, hulls, on).drop("start_t", "end_t")
 
 
-def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str, lanes: int = 8) -> DataFrame:
+def summary_to_join(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregate rows by a key, for a join back onto rows among which that key may be hot.
+
+    Adaptive execution splits a hot key only between two plain shuffles, and the join would reuse the aggregate's
+    own. Returning the key as an aggregate gives the small summary a shuffle of its own.
+    """
+    return rows.groupBy(F.col(key).alias("group")).agg(F.first(key).alias(key), *aggregates).drop("group")
+
+
+def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
     """Inner join in which the rows of one key in ``many`` are dealt over several lanes.
 
     Adaptive execution splits a key by the size of its input. It misses keys that are modest going in
-    and multiply coming out, such as the runs and the stations of one large water system.
+    and multiply coming out, such as the runs and the stations of one large water system. Each lane
+    costs a copy of ``few``, so their number grows with the root of the number of tasks.
     """
+    lanes = max(_LEAST_LANES, math.isqrt(shuffle_tasks(many.sparkSession)))
     dealt = many.withColumn("lane", F.pmod(F.hash(spread_by), F.lit(lanes)))
     copied = few.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return dealt.join(copied, [*on, "lane"]).drop("lane")

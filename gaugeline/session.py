@@ -43,6 +43,16 @@ def bytes_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.gaugeline.bytesPerSlice", "16000000"))
 
 
+def broadcast_series(spark: SparkSession) -> int:
+    """Up to how many series the list of their columns is sent to every task; beyond that it is joined by a shuffle."""
+    return int(spark.conf.get("spark.gaugeline.broadcastSeries", "500000"))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of shuffle partitions, which is set for the size of the data, but at least one for each core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -89,8 +99,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal few rows that stand for much work over all cores; adaptive execution would give them to one task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Deal few rows that stand for much work over many tasks; adaptive execution would give them to one."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
 def built_once(build: Callable[[Any], Any]) -> cached_property:
