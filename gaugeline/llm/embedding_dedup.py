@@ -120,7 +120,9 @@ def _with_buckets(batches: Iterator[pa.RecordBatch], family: CrossPolytopes) ->
                 yield alike[rows].append_column("buckets", lists)
 
 
-def _first_meetings(buckets: np.ndarray, ids: np.ndarray, tables: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _first_meetings(
+    buckets: np.ndarray, ids: np.ndarray, tables: np.ndarray, a: np.ndarray, b: np.ndarray
+) -> np.ndarray:
     """The pairs that meet in no earlier table. If both probe each other's home, the lower id's visit counts."""
     undecided, first = np.arange(len(a)), np.zeros(len(a), bool)
     for table in range(buckets.shape[1]):

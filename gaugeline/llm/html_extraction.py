@@ -201,7 +201,7 @@ def _smoothed(paths: list[_Path]) -> dict[_Path, float]:
 
 
 def _main_text(page: str, threshold: float) -> str:
-    blocks = _blocks(page.removeprefix("﻿"))
+    blocks = _blocks(page.removeprefix("\N{BYTE ORDER MARK}"))
     ratios = _smoothed([path for path, _ in blocks])
     least = max(1.0, threshold * max(ratios.values(), default=0.0))
     return "\n\n".join(text for path, text in blocks if ratios[path] >= least)

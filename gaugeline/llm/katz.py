@@ -190,7 +190,8 @@ def _merged(arriving: Iterator[Packet]) -> np.ndarray:
 
 def _collected_sums(partial: DataFrame, fields: int) -> tuple[np.ndarray, np.ndarray]:
     table = packets.add_up(partial).toArrow()
-    return table["key"].to_numpy().view(np.uint64), table["sums"].combine_chunks().flatten().to_numpy().reshape(-1, fields)
+    sums = table["sums"].combine_chunks().flatten().to_numpy()
+    return table["key"].to_numpy().view(np.uint64), sums.reshape(-1, fields)
 
 
 def _by_shard(arriving: DataFrame, handle: Callable[[int, Iterator[Packet]], Iterator[Packet]]) -> DataFrame:

@@ -23,6 +23,7 @@ from gaugeline.llm import arrays
 from gaugeline.llm.frames import shuffle_partitions, stored
 from gaugeline.llm.tiles import Pairs, compare_in_buckets
 from gaugeline.operators.graphs import connected_components
+from gaugeline.operators.skew import summary_to_join
 
 _EMPTY = np.iinfo(np.uint64).max
 _ROUND_BITS = 12
@@ -170,14 +171,11 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, sketches: DataFrame, setti
     members = shared.join(labels.withColumnRenamed("node", "id"), "id", "left").selectExpr(
         "bucket", "id", "coalesce(component, id) AS component"
     )
-    mixed = (
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components"))
-        .where("components > 1")
-    )
-    roles = members.join(mixed, "bucket").selectExpr(*members.columns, "component != largest AS seeks", "true AS offers")
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    sizes = members.groupBy("bucket", "component").count()
+    mixed = summary_to_join(sizes, "bucket", largest, F.count("*").alias("components")).where("components > 1")
+    roles = stored(members.join(mixed, "bucket").selectExpr(*members.columns, "component != largest AS seeks"), "roles")
+    roles = roles.withColumn("offers", F.lit(True))
     details = sketches.select("id", "n_shingles", "low_bytes", "parities")
     search = partial(_likely_links, settings=settings, quota=quota)
     found = compare_in_buckets(roles, details, search, "a long, b long, more boolean", settings.lane_rows)
@@ -188,8 +186,8 @@ def _components(sketches: DataFrame, texts: DataFrame, settings: MinHash) -> Dat
     """The ``component`` of each linked representative (``node``) but the least of each."""
     spread = sketches.select("id", "buckets").repartition(shuffle_partitions(sketches.sparkSession), "id")
     visits = spread.select("id", F.explode("buckets").alias("bucket"))
-    leaders = visits.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("crowd")).where("crowd > 1")
-    shared = stored(visits.join(leaders.drop("crowd"), "bucket"), "shared-buckets")
+    leaders = summary_to_join(visits, "bucket", F.min("id").alias("leader"), F.count("*").alias("crowd"))
+    shared = stored(visits.join(leaders.where("crowd > 1").drop("crowd"), "bucket"), "shared-buckets")
     texts = stored(texts.join(shared.select("id").distinct(), "id", "left_semi").distinct(), "compared-texts")
     meetings = shared.where("id != leader").groupBy(F.col("id").alias("a"), "leader").count()
     usual = meetings.where(F.col("count") >= min(_LEADER_BANDS, settings.bands)).groupBy("a")

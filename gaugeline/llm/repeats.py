@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm import arrays
 from gaugeline.llm.frames import shuffle_partitions, stored
 from gaugeline.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
+from gaugeline.operators.skew import summary_to_join
 
 _SCAN_BYTES = 1 << 15
 _SEGMENT_WINDOWS = 1024
@@ -117,10 +118,19 @@ def _spans(windows: np.ndarray, window: int) -> dict[str, np.ndarray]:
     return {"high": firsts["high"], "low": firsts["low"], "start": firsts["start"], "stop": lasts["start"] + window}
 
 
+def _in_ranges(run: np.ndarray, anchor: int, range_count: int) -> pa.RecordBatch:
+    """Cut a sorted run, by binary search, at the places that divide all digests into equal ranges."""
+    splitters = np.array([((part << 128) // range_count).to_bytes(16) for part in range(1, range_count)], "S16")
+    parts = enumerate(np.split(run, np.searchsorted(run["key"], splitters)))
+    rows = [{"anchor": anchor, "range": number, "run": part.tobytes()} for number, part in parts if len(part)]
+    return pa.RecordBatch.from_pylist(rows, _FINDING)
+
+
 def _search_shard(shard: pa.RecordBatch, window: int, lane_segments: int) -> Iterator[pa.RecordBatch]:
     """The spans that repeat within a shard, and sorted runs of the windows whose anchor other shards hold too."""
     data, offsets = arrays.flat_bytes(shard["text"])
-    highs, lows, anchors, copies, occurrences = arrays.numpy_columns(shard, *_CONTENT, "anchor", "copies", "occurrences")
+    highs, lows = arrays.numpy_columns(shard, *_CONTENT)
+    anchors, copies, occurrences = arrays.numpy_columns(shard, "anchor", "copies", "occurrences")
     order = suffix_array(data)
     # Suffixes that start with the same window stand together and get one number.
     numbers = np.empty(len(data), np.int64)
@@ -145,12 +155,8 @@ def _search_shard(shard: pa.RecordBatch, window: int, lane_segments: int) -> Ite
         run = windows(distinct)
         run[repeated[distinct]] = (b"", 0, 0, _SETTLED)
         run["key"] = np.frombuffer(_digests(data, places[distinct], places[distinct] + window), "S16")
-        run = run[np.argsort(run["key"])]
         range_count = -(-int(occurrences[firsts[group]]) // (_LANES_PER_RANGE * lane_segments))
-        splitters = np.array([((part << 128) // range_count).to_bytes(16) for part in range(1, range_count)], "S16")
-        parts = enumerate(np.split(run, np.searchsorted(run["key"], splitters)))
-        rows = [{"anchor": anchors[firsts[group]], "range": at, "run": part.tobytes()} for at, part in parts if len(part)]
-        yield pa.RecordBatch.from_pylist(rows, _FINDING)
+        yield _in_ranges(run[np.argsort(run["key"])], anchors[firsts[group]], range_count)
 
 
 def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int, lane_segments: int) -> DataFrame:
@@ -168,7 +174,7 @@ def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int, lane_segmen
 
     long_texts = texts.where(F.length("text") >= window).select(*_DOCUMENT, "text")
     segments = stored(long_texts.mapInArrow(partial(_segments, window=window), _SEGMENT), "segments")
-    anchors = segments.groupBy("anchor").agg(F.count("*").alias("occurrences"), F.bool_or("loops").alias("loops"))
+    anchors = summary_to_join(segments, "anchor", F.count("*").alias("occurrences"), F.bool_or("loops").alias("loops"))
     recurring = anchors.where("occurrences > 1 OR loops").drop("loops")
     suspects = stored(segments.drop("loops").join(recurring, "anchor"), "suspects")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import numpy_columns, portions, ranges, run_heads
 from gaugeline.llm.frames import shuffle_partitions
+from gaugeline.operators.skew import summary_to_join
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -57,7 +58,9 @@ def compare_in_buckets(
     ``details`` are joined by ``id`` to those members only that have someone to meet. ``compare`` gets a batch of
     such rows and the pairs among them, with all pairs of one seeker together, and returns what it finds.
     """
-    crowds = members.groupBy("bucket").agg(
+    crowds = summary_to_join(
+        members,
+        "bucket",
         F.count("*").alias("crowd"),
         F.ceil(F.count_if("seeks") / lane_rows).alias("seeking_lanes"),
         F.ceil(F.count_if("offers") / lane_rows).alias("offering_lanes"),

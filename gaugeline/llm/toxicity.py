@@ -204,8 +204,8 @@ class ToxicityModel:
                     }
                 )
 
-        evidence = "evidence array<struct<doc_id long, cosine double, toxic double>>"
-        return _texts(docs).mapInArrow(score, f"doc_id long, score double, predicted int, terms array<string>, {evidence}")
+        reasons = "terms array<string>, evidence array<struct<doc_id long, cosine double, toxic double>>"
+        return _texts(docs).mapInArrow(score, f"doc_id long, score double, predicted int, {reasons}")
 
 
 def _texts(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark(spark: SparkSession) -> SparkSession:
-    """A session that broadcasts nothing and sends tasks tiny batches, so that small rows take the paths of large ones."""
+    """A session that broadcasts nothing and sends tasks tiny batches, so that small data takes the paths of large."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.leafNodeDefaultParallelism", "2")

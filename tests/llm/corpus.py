@@ -30,7 +30,8 @@ def prose(seed: int, words: int, lang: str = "ka") -> str:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add useless columns that are named like the operators' own, and one with a dot in its name."""
-    return rows.select("*", *(F.lit("clash").alias(name) for name in [*_CLASHING, "odd.name"] if name not in rows.columns))
+    names = (name for name in [*_CLASHING, "odd.name"] if name not in rows.columns)
+    return rows.select("*", *(F.lit("clash").alias(name) for name in names))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

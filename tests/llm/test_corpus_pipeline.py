@@ -36,15 +36,16 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_repeated_passages_are_cut_at_whole_characters(spark):
     passage, long_text = prose(3, 100), prose(5, 9000)
-    rows = [(1, f"ä{passage}ä x"), (2, f"Ĥ{passage}ö y"), *[(3, prose(4, 100))] * 2, (4, None), (5, ""), (None, long_text)]
-    left = staged(spark, corpus_pipeline.cut_repeated_passages, rows)
+    rows = [(1, f"ä{passage}ä x"), (2, f"Ĥ{passage}ö y"), *[(3, prose(4, 100))] * 2]
+    left = staged(spark, corpus_pipeline.cut_repeated_passages, [*rows, (4, None), (5, ""), (None, long_text)])
     expected = {1: (" x", 2), 2: (" y", 2), 4: (None, None), 5: ("", None), None: (long_text, None)}
     assert {row["doc_id"]: (row["text"], row["n_chars"]) for row in left} == expected
 
 
 def test_documents_are_repeated_or_left_out_by_weight(spark):
     rows = [(at, prose(at, 32), None, ["a", "b", None][at % 3]) for at in range(238)]
-    mixed = staged(spark, corpus_pipeline.mix_to_weights, [*rows, rows[1], (None, prose(0, 32)), (300, None), (301, "")])
+    rows += [rows[1], (None, prose(0, 32)), (300, None), (301, "")]
+    mixed = staged(spark, corpus_pipeline.mix_to_weights, rows)
     assert Counter(row["source"] for row in mixed) == {"a": 150, "b": 60, None: 30}
 
 

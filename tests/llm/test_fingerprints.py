@@ -50,5 +50,6 @@ def test_stored_fingerprints_give_small_differences_without_the_texts(spark):
 
 
 def test_what_is_no_fingerprint_has_no_difference(spark):
-    assert versions(spark, [(None, "AAAA"), ("?", "")]).select(subtract_fingerprints("old", "new")).collect() == [(None,)] * 2
+    malformed = versions(spark, [(None, "AAAA"), ("?", "")])
+    assert malformed.select(subtract_fingerprints("old", "new")).collect() == [(None,)] * 2
     assert versions(spark, []).select(fingerprint("old"), compare_versions("old", "new")).collect() == []

@@ -28,7 +28,8 @@ PAGES = {
     "inside a form": (f"<form><div>{LINKS}</div><div>{f'<p>{ONE}</p>' * 6}</div></form>", [ONE] * 6),
     "markup": (
         "<title>No</title><style>p{}</style><script>var t='</p><p>';</script><!-- <p>no</p> --><P title='a>b'>"
-        "x &lt;b&gt; &amp;amp;\n\t<b>y</b><i>z<br>w &#x1F30A; 1 < 2<p hidden>no<p style='display: none'>no<p>end<!-- cut",
+        "x &lt;b&gt; &amp;amp;\n\t<b>y</b><i>z<br>w &#x1F30A; 1 < 2"
+        "<p hidden>no<p style='display: none'>no<p>end<!-- cut",
         ["x <b> &amp; yz w 🌊 1 < 2", "end"],
     ),
     "plain text": ("just  words", ["just words"]),

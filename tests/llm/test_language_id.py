@@ -31,7 +31,8 @@ def test_the_automaton_parses_into_the_longest_known_phrases(known, texts, repea
 
 def test_unseen_and_odd_texts(spark):
     training = [(at, prose(at, 60, lang), lang) for at, lang in enumerate(["ka"] * 40 + ["zu"] * 4)]
-    model = fit_languages(documents(spark, [*training, *training, (None, None, "xx"), (1, "12", "xx"), (2, "ka", None)]))
+    unusable = [(None, None, "xx"), (1, "12", "xx"), (2, "ka", None)]
+    model = fit_languages(documents(spark, [*training, *training, *unusable]))
     assert model.languages == ("ka", "zu")
     texts = [prose(at, words, lang).upper() for at, words in enumerate((8, 40, 90_000), 99) for lang in model.languages]
     *known, foreign = guesses(spark, model, [*texts, None, "", "1 + 2 ½", "漢字だけの文章"])

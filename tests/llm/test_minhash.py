@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from gaugeline.llm.minhash import MinHash, near_duplicate_groups, similarity_sketches
-from tests.llm.corpus import documents, least_linked, prose, rows_of
+from tests.llm.corpus import documents, least_linked, prose
 
 
 def shingles(text: str | None, width: int) -> set:
@@ -47,12 +47,12 @@ def test_groups_are_those_of_all_pairs(spark, width):
     links = [(a, b) for a, b in combinations(ids, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0]
     least = least_linked(ids, links)
     result = near_duplicate_groups(documents(spark, zip(ids, texts)), MinHash(width, lane_rows=8))
-    assert sorted(map(tuple, result.collect())) == [(at, len(sets[at]), least[at], least[at] == at) for at in sorted(ids)]
+    assert sorted(result.collect()) == [(at, len(sets[at]), least[at], least[at] == at) for at in sorted(ids)]
 
 
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(2, "a b c"), (2, "a b c"), (3, "a b c"), (None, "a b c"), (None, None)]
-    found = [(row["doc_id"], row["component_id"], row["kept"]) for row in rows_of(near_duplicate_groups(documents(spark, rows)))]
+    found = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id", "kept").collect()
     assert sorted(found, key=str) == [(2, 2, True), (2, 2, True), (3, 2, False), *[(None, None, True)] * 2]
 
 

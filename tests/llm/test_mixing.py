@@ -22,9 +22,9 @@ def test_seats_go_to_the_highest_quotients(spark):
     draw = random.Random(0)
     elections = [([53, 24, 23], 7), ([1] * 9, 4), ([900, *[7] * 40], 50), ([5, 0], 3), ([0, 0], 0)]
     elections += [(draw.choices(range(1, 99), k=draw.randint(1, 12)), draw.randrange(300)) for _ in range(40)]
-    rows = [(no, party, count, house) for no, (votes, house) in enumerate(elections) for party, count in enumerate(votes)]
+    rows = [(no, *party, house) for no, (votes, house) in enumerate(elections) for party in enumerate(votes)]
     found = sainte_lague(frame(spark, rows, "no int, party int, votes long, house long"), "party", ["no"]).collect()
-    assert [row.seats for row in sorted(found)] == [seats for election in elections for seats in seat_by_seat(*election)]
+    assert [row.seats for row in sorted(found)] == [seats for held in elections for seats in seat_by_seat(*held)]
 
 
 def test_targets_are_capped_and_reshared_and_then_met(spark):
@@ -48,6 +48,7 @@ def test_targets_are_capped_and_reshared_and_then_met(spark):
 
 def test_sources_without_weight_or_words_give_nothing(spark):
     docs = documents(spark, [(1, "w " * 64, None, "a"), (2, "w " * 64, None, "b"), (3, "", None, "c")])
-    weights = frame(spark, [("a", 1.0), ("b", float("nan")), ("c", 9.0), ("absent", 9.0)], "source string, weight double")
+    given = [("a", 1.0), ("b", float("nan")), ("c", 9.0), ("absent", 9.0)]
+    weights = frame(spark, given, "source string, weight double")
     assert sorted(mix_sources(docs, weights).select("doc_id", "copies").collect()) == [(1, 2), (2, 0), (3, 0)]
     assert mix_sources(documents(spark, []), weights).isEmpty()

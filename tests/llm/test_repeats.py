@@ -57,7 +57,8 @@ def test_exactly_the_repeated_windows_go(spark, window, shard_bytes, lane_segmen
         *[prose(103, 120)] * 12,
         f"{prose(104, 90)} {prose(105, 40 * window)} {prose(104, 90)}",
     ]
-    rows = [*enumerate(texts), (0, prose(106, 99)), (None, passage), (None, prose(107, 99)), *[(-1, prose(108, 99))] * 2]
+    rows = [*enumerate(texts), (0, prose(106, 99)), (None, passage), (None, prose(107, 99))]
+    rows += [(-1, prose(108, 99))] * 2
     result = remove_repeats(documents(spark, rows), window, shard_bytes=shard_bytes, lane_segments=lane_segments)
     assert sorted(rows_of(result), key=str) == sorted(by_counting(rows, window), key=str)
 

@@ -67,7 +67,8 @@ def test_texts_survive_a_round_trip_except_for_the_space_mark(spark):
 def test_odd_ids_decode_to_defined_texts(spark):
     hello, lone_byte, unknown = WHOLE.encode("hello"), WHOLE.piece_to_id("<0xE6>"), WHOLE.decode([0])
     cases = [(None, None), ([], ""), ([1, *hello, 2], "hello"), ([lone_byte], "�"), ([None, -1, 10**6], 3 * unknown)]
-    decoded = frame(spark, cases, "ids array<int>, text string").select(PieceTokenizer.load(spark).decode("ids"), "text")
+    rows = frame(spark, cases, "ids array<int>, text string")
+    decoded = rows.select(PieceTokenizer.load(spark).decode("ids"), "text")
     assert all(found == expected for found, expected in decoded.collect())
 
 
