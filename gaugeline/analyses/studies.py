@@ -78,8 +78,11 @@ def run_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("run_a < run_b")
         .selectExpr(*pair, "study", "nse_b - nse_a AS gain", "grade_a != grade_b AS regraded")
     )
+    # A pair has no more rows than a run has stations, so one shuffle by pair serves both the ranks and the sums.
+    of_pair = Window.partitionBy(*pair).orderBy("gain")
+    whole = of_pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        with_rank(gains, pair, ["gain"])
+        gains.withColumns({"rank": F.row_number().over(of_pair), "group_size": F.count("*").over(whole)})
         .groupBy(*pair, "study")
         .agg(
             *exprs(

@@ -42,8 +42,10 @@ def best_mix(products: np.ndarray) -> np.ndarray:
         return np.eye(size)[lengths.argmin()]
     target = lengths.min() / lengths
     normal = gram / np.outer(lengths, lengths) + np.outer(target, target)
-    amounts = np.zeros(size)
-    for _ in range(10 * size):
+    amounts, tried = np.zeros(size), set()
+    # Each step lowers the error, so only rounding at the optimum can lead back to a set of members already tried.
+    while (support := (amounts > 0).tobytes()) not in tried:
+        tried.add(support)
         gains = np.where(amounts > 0, 0, target - normal @ amounts)
         if gains.max() <= 1e-15:
             break

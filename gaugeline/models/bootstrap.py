@@ -2,19 +2,20 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import HOUR, floor_to
 from gaugeline.functions.columns import exprs
 from gaugeline.plans.validation import Validation
-from gaugeline.session import spread
+from gaugeline.session import materialize, spread
 from gaugeline.variables import SERIES, WATERLEVEL
 
 BLOCK_LENGTH = 3 * HOUR
 LEAST_BLOCKS = 8
-RESAMPLES = 400
+RESAMPLES = 640
 INTERVAL = (0.05, 0.95)
+BLOCKS_PER_CHUNK = 1024
 
 _BLOCK_SUMMARY = {
     "size": "double(count(*))",
@@ -24,56 +25,97 @@ _BLOCK_SUMMARY = {
     "low": "min(obs)",
     "high": "max(obs)",
 }
-_DRAWS_AT_ONCE = 1_000_000
+# What a resample sums over its blocks. Observations are taken from the series' centre, so no digits cancel.
+_TERMS = {
+    "size": "size",
+    "total": "size * (mean - centre)",
+    "squares": "scatter + size * pow(mean - centre, 2)",
+    "squared_error": "squared_error",
+}
+_SAMPLE = (*_TERMS, "low", "high")
+_ESTIMATE = ("nse", "nse_low", "nse_high")
 
 
-def _efficiencies(blocks: np.ndarray, drawn: np.ndarray) -> np.ndarray:
-    """The efficiency of each row of drawn block numbers, leaving out rows whose observations are all equal."""
-    size, mean, scatter, squared_error, low, high = (column[drawn] for column in blocks)
-    overall_mean = (size * mean).sum(axis=1, keepdims=True) / size.sum(axis=1, keepdims=True)
-    total_scatter = (scatter + size * (mean - overall_mean) ** 2).sum(axis=1)
-    varies = low.min(axis=1) < high.max(axis=1)
-    return 1 - squared_error.sum(axis=1)[varies] / total_scatter[varies]
+def _samples(blocks: np.ndarray, seed: int, chunk: int, series_blocks: int, chunk_blocks: int) -> np.ndarray:
+    """One chunk's part of the ``_SAMPLE`` values (rows) of the series itself and of each resample (columns).
 
+    All chunks of a series derive the same split of each resample's draws from the seed, and then draw their own share.
+    """
+    count, sizes = blocks.shape[1], np.diff([*range(0, series_blocks, chunk_blocks), series_blocks])
+    draws = np.random.default_rng(seed).multinomial(series_blocks, sizes / series_blocks, RESAMPLES)[:, chunk]
+    drawn = np.random.default_rng([seed, chunk + 1]).integers(count, size=draws.sum())
+    copies = np.bincount(np.repeat(np.arange(RESAMPLES), draws) * count + drawn, minlength=RESAMPLES * count)
+    copies = np.vstack([np.ones(count), copies.reshape(RESAMPLES, count)])
+    *terms, low, high = blocks
+    extremes = np.where(copies > 0, low, np.inf).min(axis=1), np.where(copies > 0, high, -np.inf).max(axis=1)
+    return np.stack([*((copies * term).sum(axis=1) for term in terms), *extremes])
 
-def _estimate(blocks: np.ndarray, seed: int) -> list[float]:
-    """The efficiency of one series, followed by the ends of its interval."""
-    count, random = blocks.shape[1], np.random.default_rng(seed)
-    resamples_at_once = int(np.clip(_DRAWS_AT_ONCE // count, 1, RESAMPLES))
-    resampled = np.empty(0)
-    while len(resampled) < RESAMPLES:
-        resampled = np.append(resampled, _efficiencies(blocks, random.integers(count, size=(resamples_at_once, count))))
-    return [*_efficiencies(blocks, np.arange(count)[None]), *np.quantile(resampled, INTERVAL, method="nearest")]
 
+def _estimate(samples: np.ndarray) -> list[float]:
+    """The efficiency of a whole series and the ends of its interval. Resamples without variation are left out."""
+    size, total, squares, squared_error = samples[:-2, samples[-2] < samples[-1]]
+    efficiencies = 1 - squared_error / (squares - total**2 / size)
+    return [efficiencies[0], *np.quantile(efficiencies[1:], INTERVAL, method="inverted_cdf")]
 
-def _estimates(series: pa.Array, seeds: pa.Array) -> pa.Array:
-    blocks = series.flatten()
-    columns = np.stack([blocks.field(name).to_numpy() for name in _BLOCK_SUMMARY])
-    per_series = np.split(columns, np.cumsum(series.value_lengths().to_numpy())[:-1], axis=1)
-    return pa.array(map(_estimate, per_series, seeds.to_pylist()), pa.list_(pa.float64()))
 
+def _resampled(chunks: DataFrame, chunk_blocks: int) -> DataFrame:
+    """Add ``values``: the ``_estimate`` of a series that is one chunk, or else the chunk's ``_samples``."""
 
-def efficiency_intervals(pairs: DataFrame) -> DataFrame:
-    """Each series' efficiency with a 90% interval. Draws are seeded by the series, so results repeat.
+    def resample(summaries: pa.Array, seeds: pa.Array, numbers: pa.Array, totals: pa.Array) -> pa.Array:
+        columns = np.stack([summaries.flatten().field(name).to_numpy() for name in _SAMPLE])
+        per_chunk, values = np.split(columns, np.cumsum(summaries.value_lengths().to_numpy())[:-1], axis=1), []
+        for blocks, seed, chunk, total in zip(per_chunk, seeds.to_pylist(), numbers.to_pylist(), totals.to_pylist()):
+            samples = _samples(blocks, seed, chunk, total, chunk_blocks)
+            values.append([_estimate(samples)] if total <= chunk_blocks else samples.T.tolist())
+        return pa.array(values, pa.list_(pa.list_(pa.float64())))
 
-    Spark reduces the pairs to six numbers per block. Only these meet in one row, and the calendar bounds
-    them: eight blocks a day however dense the record is, or 14 MB for a century.
-    """
-    summary = F.struct("block", *_BLOCK_SUMMARY)
     seed = F.shiftrightunsigned(F.xxhash64(*SERIES), 1)
+    values = F.arrow_udf(resample, "array<array<double>>")("summaries", seed, "chunk", "blocks")
+    return chunks.select(*SERIES, "blocks", values.alias("values"))
+
+
+def block_chunks(pairs: DataFrame, chunk_blocks: int) -> DataFrame:
+    """Reduce pairs to six numbers per block, in rows of at most ``chunk_blocks`` blocks of one series."""
+    in_order = Window.partitionBy(*SERIES).orderBy("block")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    of_series = {
+        "chunk": F.floor((F.row_number().over(in_order) - 1) / chunk_blocks),
+        "blocks": F.count("*").over(whole),
+        "centre": F.avg("mean").over(whole),
+        "varies": F.min("low").over(whole) < F.max("high").over(whole),
+    }
     return (
         pairs.groupBy(*SERIES, floor_to("t", BLOCK_LENGTH).alias("block"))
         .agg(*exprs(**_BLOCK_SUMMARY))
-        .transform(spread, *SERIES)
-        .groupBy(*SERIES)
-        .agg(
-            F.sort_array(F.collect_list(summary)).alias("summaries"),
-            *exprs(blocks="count(*)", varies="min(low) < max(high)"),
-        )
+        .withColumns(of_series)
         .where(f"blocks >= {LEAST_BLOCKS} AND varies")
-        .withColumn("estimate", F.arrow_udf(_estimates, "array<double>")("summaries", seed))
-        .selectExpr(*SERIES, "blocks", "estimate[0] AS nse", "estimate[1] AS nse_low", "estimate[2] AS nse_high")
+        .transform(spread, *SERIES, "chunk")
+        .groupBy(*SERIES, "chunk", "blocks")
+        .agg(F.sort_array(F.collect_list(F.struct("block", *exprs(**_TERMS), "low", "high"))).alias("summaries"))
+    )
+
+
+def efficiency_intervals(pairs: DataFrame, chunk_blocks: int = BLOCKS_PER_CHUNK) -> DataFrame:
+    """Each series' efficiency with a 90% interval. Draws are seeded by the series, so results repeat.
+
+    A long series is resampled in chunks, whose sums Spark adds up, so no row grows with the length of a record.
+    """
+    series = [*SERIES, "blocks"]
+    resampled = materialize(_resampled(block_chunks(pairs, chunk_blocks), chunk_blocks), "resamples")
+    rows, is_whole = resampled.select(*series, F.posexplode("values")), F.col("blocks") <= chunk_blocks
+    ends = (f"percentile_disc({share}) WITHIN GROUP (ORDER BY if(pos > 0, nse, NULL))" for share in INTERVAL)
+    merged = (
+        rows.where(~is_whole)
+        .withColumns({name: F.col("col")[place] for place, name in enumerate(_SAMPLE)})
+        .groupBy(*series, "pos")
+        .agg(*(F.sum(name).alias(name) for name in _TERMS), F.expr("min(low) < max(high) AS varies"))
+        .where("varies")
+        .withColumn("nse", F.expr("1 - try_divide(squared_error, squares - total * total / size)"))
+        .groupBy(*series)
+        .agg(*exprs(**dict(zip(_ESTIMATE, ("min_by(nse, pos)", *ends)))))
     )
+    estimates = (F.col("col")[place].alias(name) for place, name in enumerate(_ESTIMATE))
+    return rows.where(is_whole).select(*series, *estimates).unionByName(merged)
 
 
 def nse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
