@@ -3,53 +3,74 @@
 import argparse
 import inspect
 import os
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeline.jobs import all_jobs
-from gaugeline.plans.comparison import VALIDATION_JOB, validate
-from gaugeline.plans.files import inputs_from_configs
+from gaugeline.plans.configs import DEFAULT_BASE_DIR, validate_config_files, validate_stored_configs
 from gaugeline.plans.incremental import BATCH_JOB, progress, validate_pending
 from gaugeline.plans.publishing import table_folder
-from gaugeline.plans.reports import draw_stored
+from gaugeline.plans.reports import validate_and_report
+from gaugeline.plans.subsets import clustered, of_runs
 from gaugeline.session import build_session
 from gaugeline.sinks.store import RunStore
 from gaugeline.sources.tables import Inputs
 
-_SHOWN_ROWS = 50
-
-
-def _report(outcomes: DataFrame) -> int:
-    """Print how the runs ended, failures first, and return the exit code."""
-    outcomes.orderBy("status", "run_id").show(_SHOWN_ROWS, truncate=False)
-    runs, failed = outcomes.agg(F.count("*"), F.count_if(F.col("status") == "failed")).first()
+_PREVIEW_ROWS = 50
+# What is printed about a run. A line is left out if any of its values is missing.
+_RUN_LINES = (
+    "{path}: {reason}",
+    "{event_name}: {status}",
+    "  simulated    {sim_start} to {sim_end} in {time_steps} steps",
+    "  stations     {matched} matched, {unmatched} unmatched",
+    "  water level  {level_stations} with data, RMSE {level_rmse_m:.3f} m, NSE {level_nse:.3f} ({level_score})",
+    "  discharge    {discharge_stations} with data, NSE {discharge_nse:.3f}, KGE {discharge_kge:.3f}",
+    "  stored       {score_rows} scores, {unmatched_rows} unmatched stations",
+    "  reports      {report_folder}",
+)
+
+
+def _describe(run: dict) -> Iterator[str]:
+    known = {name: value for name, value in run.items() if value is not None}
+    for line in _RUN_LINES:
+        with suppress(KeyError):
+            yield line.format_map(known)
+
+
+def _report(log: DataFrame) -> int:
+    """Print how every run ended, failures last, and return the exit code. Rows are fetched a partition at a time."""
+    runs = failed = 0
+    for run in log.orderBy(log["status"].desc(), "event_name").toLocalIterator():
+        print(*_describe(run.asDict()), sep="\n")
+        runs, failed = runs + 1, failed + (run.status != "ok")
     print(f"{runs} runs validated, {failed} failed")
     return 1 if failed else 0
 
 
-def _validate_and_draw(inputs: Inputs, arguments: argparse.Namespace) -> DataFrame:
-    outcomes = validate(inputs, arguments.output)
-    if arguments.images:
-        draw_stored(inputs, RunStore(inputs.spark, table_folder(arguments.output, VALIDATION_JOB)), arguments.output)
-    return outcomes
+def _validate_tables(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    inputs = of_runs(Inputs(spark, arguments.tables), arguments.run_id)
+    return _report(validate_and_report(inputs, arguments.output, draw=arguments.images))
 
 
-def _validate_tables(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    return _report(_validate_and_draw(Inputs(spark, arguments.tables).of_runs(arguments.run_id), arguments))
+def _validate_configs(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    return _report(validate_stored_configs(Inputs(spark, arguments.tables), arguments.output, arguments.base_dir))
 
 
 def _validate_files(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    batches = inputs_from_configs(spark, arguments.config, arguments.base_dir)
-    return _report(reduce(DataFrame.unionByName, [_validate_and_draw(inputs, arguments) for inputs in batches]))
+    return _report(validate_config_files(spark, arguments.config, arguments.base_dir, arguments.output))
 
 
 def _resume(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    store = RunStore(spark, table_folder(arguments.output, BATCH_JOB))
-    validate_pending(Inputs(spark, arguments.tables), store, arguments.batches)
-    return _report(progress(store))
+    inputs, store = Inputs(spark, arguments.tables), RunStore(spark, table_folder(arguments.output, BATCH_JOB))
+    validate_pending(inputs, store, arguments.batches)
+    return _report(progress(store).join(inputs["model_runs"].select("run_id", "event_name"), "run_id"))
+
+
+def _cluster(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    clustered(Inputs(spark, arguments.tables), arguments.output)
+    return 0
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -57,24 +78,28 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if arguments.result:
         result.write.parquet(arguments.result)
     else:
-        result.show(_SHOWN_ROWS, truncate=False)
+        result.show(_PREVIEW_ROWS, truncate=False)
     return 0
 
 
 def _parser() -> argparse.ArgumentParser:
-    tables, output, images = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    tables, output = (argparse.ArgumentParser(add_help=False) for _ in range(2))
     tables.add_argument("--tables", required=True, help="folder of the raw Parquet tables")
     output.add_argument("--output", required=True, help="folder for result tables and report files")
-    images.add_argument("--images", action="store_true", help="also draw hydrographs and score sheets")
 
     parser = argparse.ArgumentParser(prog="gaugeline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    command = commands.add_parser("validate", parents=[tables, output, images], help="validate runs from tables")
+    command = commands.add_parser("validate", parents=[tables, output], help="validate runs from tables")
     command.add_argument("--run-id", type=int, nargs="+", default=[], help="validate only these runs")
+    command.add_argument("--images", action="store_true", help="also draw hydrographs and score sheets")
     command.set_defaults(action=_validate_tables)
 
-    command = commands.add_parser("validate-files", parents=[output, images], help="validate runs from CSV files")
+    command = commands.add_parser("validate-configs", parents=[tables, output], help="validate the stored YAML files")
+    command.add_argument("--base-dir", default=DEFAULT_BASE_DIR, help="folder that paths in the YAML files start from")
+    command.set_defaults(action=_validate_configs)
+
+    command = commands.add_parser("validate-files", parents=[output], help="validate runs from CSV files")
     command.add_argument("--config", required=True, nargs="+", help="one YAML file per run")
     command.add_argument("--base-dir", default=os.getcwd(), help="folder that paths in the YAML files start from")
     command.set_defaults(action=_validate_files)
@@ -83,6 +108,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--batches", type=int, default=1, help="commit the work in this many parts")
     command.set_defaults(action=_resume)
 
+    command = commands.add_parser("cluster", parents=[tables], help="copy tables so that single runs read little")
+    command.add_argument("--output", required=True, help="new folder for the clustered tables")
+    command.set_defaults(action=_cluster)
+
     jobs = all_jobs()
     command = commands.add_parser(
         "job",

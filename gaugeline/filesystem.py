@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system Spark is set up for."""
 
+import errno
+import uuid
 from collections.abc import Callable
 from contextlib import closing
 
@@ -8,6 +10,8 @@ from pyspark.sql import SparkSession
 
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Errors that lie in the path or the file itself, so that trying again would not help.
+_LASTING_ERRORS = (errno.EACCES, errno.ELOOP, errno.ENAMETOOLONG, errno.ENOENT, errno.ENOTDIR)
 
 
 def _locate(spark: SparkSession, location: str):
@@ -32,13 +36,6 @@ def root_of(spark: SparkSession, location: str) -> str:
     return _locate(spark, location)[1].toUri().resolve("/").toString()
 
 
-def last_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
-    """The name that sorts last among those in a folder with the given ending, if there is one."""
-    system, pattern = _locate(spark, f"{folder}/*{suffix}")
-    in_order = system.globStatus(pattern)
-    return in_order[-1].getPath().getName() if in_order else None
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a small text file."""
     system, path = _locate(spark, location)
@@ -47,13 +44,14 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all."""
+    """Create a small text file that appears whole or not at all, and never in place of another."""
     system, path = _locate(spark, location)
-    draft = path.suffix(".draft")
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())
-    if not system.rename(draft, path):
-        raise OSError(f"Could not create {location}")
+    if system.exists(path) or not system.rename(draft, path):
+        system.delete(draft, False)
+        raise (FileExistsError if system.exists(path) else OSError)(f"Could not create {location}")
 
 
 def make_temporary(spark: SparkSession, folder: str) -> Callable[[], None]:
@@ -79,3 +77,19 @@ def for_tasks(spark: SparkSession, location: str) -> tuple[pyarrow.fs.FileSystem
     scheme, rest = uri.toASCIIString().split(":", 1)
     system, path = pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
     return system, path.rstrip("/")
+
+
+def stays_inside(path: str) -> bool:
+    """Tell whether a path, appended to a folder, names something within that folder."""
+    return ".." not in path.split("/") and "\0" not in path
+
+
+def open_below(system: pyarrow.fs.FileSystem, base: str, path: str) -> pyarrow.NativeFile | None:
+    """In a task, open an absolute path as if ``base`` were ``/``. None if it leaves ``base`` or is no readable file."""
+    try:
+        if path.startswith("/") and stays_inside(path) and system.get_file_info(base + path).is_file:
+            return system.open_input_file(base + path)
+    except OSError as error:
+        if error.errno not in _LASTING_ERRORS:
+            raise
+    return None

@@ -36,27 +36,22 @@ def folder_of(path: ColumnOrName) -> Column:
     return F.regexp_replace(path, r"[^/]+\z", "")
 
 
-def path_of_uri(uri: ColumnOrName) -> Column:
-    """The decoded path of a file URI, without scheme and host."""
-    path = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
 def safe_name(text: ColumnOrName) -> Column:
     """Make text usable as one file name."""
     return F.regexp_replace(text, _FORBIDDEN_IN_NAMES, "_")
 
 
-def storable_name(text: ColumnOrName) -> Column:
-    """A ``safe_name`` that any file system accepts and that Spark does not take for a hidden file.
-
-    Control characters are replaced, and a name that is too long has its middle replaced by a hash.
-    """
-    name = F.regexp_replace(F.regexp_replace(safe_name(text), r"\p{Cntrl}", "_"), "^(?=[._])", "-")
+def short_enough(name: Column) -> Column:
+    """Replace the middle of a name that is too long for a file by a hash."""
     shortened = F.concat(F.substring(name, 1, 40), F.md5(name), F.substring(name, -10, 10))
     return F.when(F.octet_length(name) <= _LONGEST_NAME_BYTES, name).otherwise(shortened)
 
 
+def storable_name(text: ColumnOrName) -> Column:
+    """A ``safe_name`` without control characters that is ``short_enough`` and that Spark does not take for hidden."""
+    return short_enough(F.regexp_replace(F.regexp_replace(safe_name(text), r"\p{Cntrl}", "_"), "^(?=[._])", "-"))
+
+
 def confined(path: ColumnOrName) -> Column:
     """Turn a path from the data into a storable relative one that stays inside the folder it is appended to."""
     names = F.array_remove(F.split(normalized(F.concat(F.lit("/"), path)), "/"), "")

@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import DAY, MINUTE, floor_to
@@ -12,14 +12,15 @@ from gaugeline.operators.interpolation import interpolate_in_blocks, with_border
 from gaugeline.operators.metrics import block_moments, merged_moments, with_metrics
 from gaugeline.operators.observations import readings
 from gaugeline.operators.skew import join_in_period, near_any_period
-from gaugeline.operators.solver_files import labels_in, pick_cells, time_steps
-from gaugeline.session import concurrently, materialize, rows_per_block
+from gaugeline.operators.solver_files import gauged_cells, labels_in
+from gaugeline.session import broadcast_series, built_once, concurrently, materialize, rows_per_block
 from gaugeline.variables import RECORD, SERIES, SERIES_NO, WATERLEVEL
 
 # What places a time on a series' axis of blocks.
 ON_TIME_AXIS = [*SERIES_NO, "start_t", "block_length"]
 
 _BLOCK = "(t - start_t) DIV block_length AS block"
+_IS_DIVIDED = "datum IS NOT NULL AND end_t - start_t >= block_length"
 
 
 def comparison_series(matches: DataFrame, sources: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -33,8 +34,7 @@ def comparison_series(matches: DataFrame, sources: DataFrame, profiles: DataFram
     - ``block_length``, the time in which neither the solver nor a gauge writes more than a block of rows.
       An ordinary series is a single block, and only a long or dense one is divided.
     """
-    days = f"array_size(array_distinct(transform(slices, start -> start DIV {DAY})))"
-    closest_step = f"least({MINUTE}, try_divide({DAY} * {days}, time_steps))"
+    closest_step = f"least({MINUTE}, try_divide({DAY} * days, time_steps))"
     return (
         matches.where("matched")
         .join(sources.where("state = 'ready'").select("run_id", "variable", "file_path", labels_in("header")), "run_id")
@@ -54,7 +54,7 @@ def comparison_series(matches: DataFrame, sources: DataFrame, profiles: DataFram
 
 @dataclass(frozen=True)
 class Alignment:
-    """The values of stored ``comparison_series``, read from sliced solver ``lines`` and parsed ``downloads``."""
+    """The values of stored ``comparison_series``, read from raw solver ``lines`` and parsed ``downloads``."""
 
     series: DataFrame
     lines: DataFrame
@@ -71,23 +71,24 @@ class Alignment:
         """
         if self.stored_observed is not None:
             return self.stored_observed
-        periods = self._observable.select(*SERIES, *ON_TIME_AXIS, "end_t", "datum")
+        periods = self.series.where("datum IS NOT NULL").select(*SERIES, *ON_TIME_AXIS, "end_t", "datum")
         current = readings(near_any_period(self.downloads, periods, RECORD))
         return join_in_period(current, periods, RECORD).selectExpr(*SERIES, *ON_TIME_AXIS, "t", "value + datum AS obs")
 
     @cached_property
     def simulated(self) -> DataFrame:
         """Each series' simulated ``value`` at the solver's own times. Ungauged columns are never parsed."""
-        return self._knots(self.series)
+        if self.stored_simulated is not None:
+            return self.stored_simulated
+        picks = self.series.where("position IS NOT NULL").select(*SERIES, *ON_TIME_AXIS, "file_path", "position")
+        cells = gauged_cells(self.lines, picks, self._extent.series <= broadcast_series(picks.sparkSession))
+        if self._extent.any_restarted:
+            cells = cells.groupBy("t", *ON_TIME_AXIS, *SERIES).agg(F.max_by("value", "line_no").alias("value"))
+        return cells.where("value IS NOT NULL").selectExpr(*SERIES, *SERIES_NO, _BLOCK, "t", "value")
 
     def simulated_at(self, probes: DataFrame) -> DataFrame:
         """Add ``block`` and the interpolated ``sim`` to rows with ``t`` and the columns ``ON_TIME_AXIS``."""
-        knots = self._knots(self._observable)
-        if self._divided is not None:
-            every_block = "explode(sequence(0, (end_t - start_t) DIV block_length)) AS block"
-            blocks = self._divided.selectExpr(*SERIES_NO, every_block)
-            knots = with_borders(knots, blocks, SERIES_NO, divided=self._knots(self._divided))
-        return interpolate_in_blocks(knots, probes.selectExpr("*", _BLOCK), SERIES_NO, name="sim").drop("prev_t")
+        return interpolate_in_blocks(self._knots, probes.selectExpr("*", _BLOCK), SERIES_NO, name="sim").drop("prev_t")
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -102,7 +103,7 @@ class Alignment:
     def metrics(self) -> DataFrame:
         """The moments and metrics of each series that has pairs, by series number."""
         moments = block_moments(self.pairs, SERIES_NO)
-        return with_metrics(moments if self._divided is None else merged_moments(moments, SERIES_NO))
+        return with_metrics(merged_moments(moments, SERIES_NO) if self._extent.any_divided else moments)
 
     def named(self, rows: DataFrame) -> DataFrame:
         """Add run, station and variable to rows that have only the series number."""
@@ -117,22 +118,21 @@ class Alignment:
         )
         return replace(self, stored_simulated=simulated, stored_observed=observed)
 
-    @cached_property
-    def _observable(self) -> DataFrame:
-        return self.series.where("datum IS NOT NULL")
-
-    @cached_property
-    def _divided(self) -> DataFrame | None:
-        """The series of more than one block, if there are any."""
-        divided = self._observable.where("end_t - start_t >= block_length")
-        return None if divided.isEmpty() else divided
-
-    def _knots(self, series: DataFrame) -> DataFrame:
-        """The simulated values of at least the given series."""
-        if self.stored_simulated is not None:
-            return self.stored_simulated
-        picks = series.where("position IS NOT NULL").select(
-            *SERIES, *ON_TIME_AXIS, "file_path", "position", F.explode("slices").alias("slice")
-        )
-        values = pick_cells(time_steps(self.lines, wanted=picks), picks, value="position")
-        return values.selectExpr(*SERIES, *SERIES_NO, _BLOCK, "t", "value")
+    @built_once
+    def _extent(self) -> Row:
+        """What decides the plan: how many series there are, and whether any has several blocks or repeated times."""
+        restarted = "bool_or(data_lines > time_steps)"
+        facts = exprs(series="count(*)", any_divided=f"bool_or({_IS_DIVIDED})", any_restarted=restarted)
+        return self.series.agg(*facts).first()
+
+    @built_once
+    def _knots(self) -> DataFrame:
+        """The simulated values, with copies of those next to a block's borders."""
+        if not self._extent.any_divided:
+            return self.simulated
+        # Borders and blocks both need the values, and must not each read the solver's text for them.
+        knots = self.simulated if self.stored_simulated is not None else materialize(self.simulated, "simulated")
+        every_block = "explode(sequence(0, (end_t - start_t) DIV block_length)) AS block"
+        divided = self.series.where(_IS_DIVIDED)
+        blocks = divided.selectExpr(*SERIES_NO, every_block)
+        return with_borders(knots, blocks, SERIES_NO, divided=knots.join(divided, SERIES_NO, "left_semi"))

@@ -5,26 +5,28 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import exprs
 from gaugeline.functions.parsing import gauge_time
+from gaugeline.operators.observations import UNREADABLE_FILE
 from gaugeline.variables import DISCHARGE, RECORD, WATERLEVEL, only
 
-IS_DEFECTIVE = "(section_not_in_series OR repeated_time OR bad_datetime)"
+IS_DEFECTIVE = "(section_not_in_series OR repeated_time OR bad_record)"
 
 
 def record_states(raw: DataFrame) -> DataFrame:
-    """Each station and variable with any raw download, and whether a row's unreadable time has ``damaged`` it."""
+    """Each station and variable with any raw download, and the name of the ``damage`` to its record, if any."""
     is_malformed = gauge_time("datetime").isNull() & F.expr("(datetime != '') IS true")
-    return raw.groupBy(*RECORD).agg(F.bool_or(is_malformed).alias("damaged"))
+    damage = F.when(F.bool_or(F.col("datetime").startswith(UNREADABLE_FILE)), "unreadable_gauge_file")
+    return raw.groupBy(*RECORD).agg(damage.when(F.bool_or(is_malformed), "bad_datetime").otherwise("").alias("damage"))
 
 
 def with_series_errors(series: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``has_record`` and one boolean column for each defect that makes a series unfit for comparison."""
     flags = exprs(
-        has_record="damaged IS NOT NULL",
+        has_record="damage IS NOT NULL",
         section_not_in_series="position IS NULL",
         repeated_time="coalesce(data_lines > time_steps, false)",
-        bad_datetime="damaged IS true AND datum IS NOT NULL",
+        bad_record="(damage != '') IS true AND datum IS NOT NULL",
     )
-    return series.join(records, RECORD, "left").select("*", *flags).drop("damaged")
+    return series.join(records, RECORD, "left").select("*", *flags)
 
 
 def run_verdicts(series: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def findings(sources: DataFrame, stations: DataFrame, ambiguous: DataFrame, seri
             """stack(4,
                 section_not_in_series,   'section_not_in_series', station_id, 'error',
                 repeated_time,           'repeated_time',         '',         'error',
-                bad_datetime,            'bad_datetime',          station_id, 'error',
+                bad_record,              damage,                  station_id, 'error',
                 passed AND n_points = 0, 'no_overlap',            station_id, 'warn'
             ) AS (found, check_name, subject, severity)""",
         )
@@ -84,7 +86,8 @@ def findings(sources: DataFrame, stations: DataFrame, ambiguous: DataFrame, seri
     absent_discharge = (
         sources.where(f"variable = '{DISCHARGE}' AND state = 'file_missing'")
         .join(verdicts.where("NOT level_failed"), "run_id", "left_semi")
-        .selectExpr("run_id", "variable", "state AS check_name", "'' AS subject", "'warn' AS severity")
+        .withColumn("severity", F.expr("if(needs_discharge, 'error', 'warn')"))
+        .selectExpr("run_id", "variable", "state AS check_name", "'' AS subject", "severity")
     )
     without_matches = only(sources, WATERLEVEL).join(series.select("run_id"), "run_id", "left_anti")
     return _set_up_errors(without_matches, stations, ambiguous).unionByName(in_series).unionByName(absent_discharge)

@@ -21,6 +21,8 @@ from gaugeline.variables import DISCHARGE, RECORD, VARIABLES, WATERLEVEL
 DOWNLOAD_TABLES = {WATERLEVEL: ("obs_levels", "water_level_m"), DISCHARGE: ("obs_discharges", "discharge_m3s")}
 
 HAS_MALFORMED_TIME = "t IS NULL AND datetime != ''"
+# A gauge file that cannot be read stands in the raw table as one row whose time is this, followed by the reason.
+UNREADABLE_FILE = "unreadable file: "
 # Readings farther apart than this are not taken to follow on from each other.
 LONGEST_UNBROKEN_STEP = 3 * HOUR
 

@@ -13,13 +13,17 @@ DEFAULT_MAX_DISTANCE_M = 200.0
 
 
 def run_files(runs: DataFrame) -> DataFrame:
-    """One row per run and variable with the solver's ``file_path``, null where no file is named."""
+    """One row per run and variable with the solver's ``file_path``, null where no file is named.
+
+    A manifest may mark runs as ``needs_discharge``; for them a missing discharge file is an error.
+    """
     located = with_computed(
         runs, level_path=resolved("result_dir", "waterlevel_csv"), flow_path=resolved("result_dir", "discharge_csv")
     )
     return located.select(
         "run_id",
         "water_system",
+        F.expr("needs_discharge IS true" if "needs_discharge" in runs.columns else "false").alias("needs_discharge"),
         F.coalesce(finite("max_distance_m"), F.lit(DEFAULT_MAX_DISTANCE_M)).alias("max_distance_m"),
         F.expr(f"stack(2, '{WATERLEVEL}', level_path, '{DISCHARGE}', flow_path) AS (variable, file_path)"),
     )

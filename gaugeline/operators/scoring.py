@@ -58,10 +58,11 @@ def run_outcomes(sources: DataFrame, matches: DataFrame, verdicts: DataFrame, su
         .join(headlines, "run_id", "left")
         # A run without a verdict never got as far as a matched station.
         .fillna({"level_failed": True, "stations": 0, "matched": 0, "level_stations": 0, "discharge_stations": 0})
+        .selectExpr("*", "level_failed OR discharge_failed OR needs_discharge AND state = 'file_missing' AS failed")
         .selectExpr(
             "run_id",
-            "if(level_failed OR discharge_failed, 'failed', 'ok') AS status",
-            "if(level_failed OR discharge_failed, 1, 0) AS exit_code",
+            "if(failed, 'failed', 'ok') AS status",
+            "if(failed, 1, 0) AS exit_code",
             "stations",
             "matched",
             "stations - matched AS unmatched",

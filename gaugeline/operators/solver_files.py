@@ -16,7 +16,6 @@ from gaugeline.session import bytes_per_slice, materialize
 
 _FILE_SLICE = ["slice", "file_path"]
 _CELLS = "split(line, ',') AS cells"
-_LONG_LINE_BYTES = 8192
 
 
 def pointed_catalog(file_path: str, first_line: str) -> Column:
@@ -31,9 +30,13 @@ def catalog_pointers(lines: DataFrame) -> DataFrame:
 
 
 def file_heads(lines: DataFrame) -> DataFrame:
-    """One row per file with its ``first_line`` and its ``header``, empty where absent."""
+    """One row per file with its ``first_line`` and its ``header``, empty where absent.
+
+    The text of other lines is not read: their paths alone tell which files exist.
+    """
     heads = exprs(first_line="max(if(line_no = 1, line, ''))", header="max(if(line_no = 2, line, ''))")
-    return lines.groupBy("file_path").agg(*heads)
+    existing = lines.select("file_path").distinct()
+    return lines.where("line_no <= 2").unionByName(existing, allowMissingColumns=True).groupBy("file_path").agg(*heads)
 
 
 def labels_in(header: str) -> Column:
@@ -47,9 +50,10 @@ def header_columns(lines: DataFrame) -> DataFrame:
     return (
         lines.where("line_no = 2")
         .select("file_path", labels_in("line"))
-        .selectExpr("*", "posexplode_outer(labels) AS (position, i_id)")
-        .where("position = array_position(labels, i_id) - 1")
-        .drop("labels")
+        .selectExpr("file_path", "posexplode_outer(labels) AS (position, i_id)")
+        .where("i_id IS NOT NULL")
+        .groupBy("file_path", "i_id")
+        .agg(F.min("position").alias("position"))
     )
 
 
@@ -67,20 +71,20 @@ def skipped_lines(lines: DataFrame) -> DataFrame:
 def in_slices(timed: DataFrame) -> DataFrame:
     """Add to ``timed_lines`` the start of their ``slice``, the part of a file that one task parses.
 
-    A slice is a day, or an equal share of a day that holds too much text. Only a long file can have such
-    a day, so the search for them skips each file's first lines, and with these most files altogether.
+    A slice is a day, or an equal share of a day that holds too much text. Every line is measured.
     """
     limit = bytes_per_slice(timed.sparkSession)
-    dense_days = (
-        timed.where(f"line_no > {limit // _LONG_LINE_BYTES} AND t IS NOT NULL")
+    dense_days = materialize(
+        timed.where("t IS NOT NULL")
         .groupBy("day", "file_path")
         .agg(*exprs(size="sum(octet_length(line))", extent="max(t) - min(t) + 1"))
         .where(f"size > {limit}")
-        .selectExpr("day", "file_path", f"ceil(extent / ceil(size / {limit})) AS slice_length")
+        .selectExpr("day", "file_path", f"ceil(extent / ceil(size / {limit})) AS slice_length"),
+        "dense-days",
     )
     if dense_days.isEmpty():
         return timed.selectExpr("*", "day AS slice")
-    divided = timed.join(materialize(dense_days, "dense-days"), ["day", "file_path"], "left")
+    divided = timed.join(dense_days, ["day", "file_path"], "left")
     return divided.selectExpr(*timed.columns, "coalesce(t - pmod(t - day, slice_length), day) AS slice")
 
 
@@ -89,39 +93,54 @@ def sliced_lines(lines: DataFrame) -> DataFrame:
     return in_slices(timed_lines(lines))
 
 
-def file_profiles(sliced: DataFrame) -> DataFrame:
-    """Each file's line counts, simulated period and the list of its ``slices``."""
+def file_profiles(timed: DataFrame) -> DataFrame:
+    """Each file's line counts, its simulated period and the number of ``days`` on which it has time steps."""
     return (
-        sliced.groupBy("t", *_FILE_SLICE)
+        timed.groupBy("t", "day", "file_path")
         .count()
-        .groupBy(*_FILE_SLICE)
+        .groupBy("day", "file_path")
         .agg(*exprs(line_count="sum(count)", time_steps="count(t)", first_t="min(t)", last_t="max(t)"))
         .groupBy("file_path")
         .agg(
             *exprs(
-                data_lines="sum(if(slice IS NULL, 0, line_count))",
-                skipped_lines="sum(if(slice IS NULL, line_count, 0))",
+                data_lines="sum(if(day IS NULL, 0, line_count))",
+                skipped_lines="sum(if(day IS NULL, line_count, 0))",
                 time_steps="sum(time_steps)",
                 start_t="min(first_t)",
                 end_t="max(last_t)",
-                slices="collect_list(slice)",
+                days="count(day)",
             )
         )
     )
 
 
+def gauged_cells(lines: DataFrame, picks: DataFrame, broadcast: bool) -> DataFrame:
+    """For each pick (``file_path``, ``position``) and each time step of its file: ``line_no``, ``t`` and ``value``.
+
+    With ``broadcast``, cells are cut out where the lines are read, so that the wide text is never shuffled. An
+    unreadable cell is null, and a time that the solver wrote again appears again.
+    """
+    place = F.broadcast if broadcast else lambda rows: rows
+    positions = picks.groupBy("file_path").agg(F.collect_set("position").alias("positions"))
+    steps = timed_lines(lines.join(place(positions), "file_path")).where("t IS NOT NULL")
+    cells = steps.selectExpr("*", _CELLS).selectExpr("*", "explode(positions) AS position")
+    picked = cells.selectExpr("file_path", "position", "line_no", "t", "get(cells, position) AS cell")
+    return with_computed(picked, value=number("cell")).drop("cell").join(place(picks), ["file_path", "position"])
+
+
 def for_each_slice(picks: DataFrame, sliced: DataFrame) -> DataFrame:
     """Repeat rows about files for every slice that their file has."""
     return picks.join(sliced.select(*_FILE_SLICE).distinct(), "file_path")
 
 
-def time_steps(sliced: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The last line written for each time, as a restarted solver repeats some; optionally of ``wanted`` slices only.
+def time_steps(sliced: DataFrame) -> DataFrame:
+    """The last line written for each time, as a restarted solver repeats some.
 
-    This is the one shuffle of the wide lines. It goes by slice, so a very long file is spread over many tasks.
+    This shuffles whole lines, for jobs that read all their cells. It goes by slice, so a very long file is spread
+    over many tasks.
     """
-    steps = sliced.where("t IS NOT NULL") if wanted is None else sliced.join(wanted, _FILE_SLICE, "left_semi")
-    return first_rows(steps.repartition(*_FILE_SLICE), [*_FILE_SLICE, "t"], [F.desc("line_no")])
+    steps = sliced.where("t IS NOT NULL").repartition(*_FILE_SLICE)
+    return first_rows(steps, [*_FILE_SLICE, "t"], [F.desc("line_no")])
 
 
 def _read_cells(picked: DataFrame, **values: str) -> DataFrame:

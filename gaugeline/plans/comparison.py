@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import wall_clock
 from gaugeline.operators.scoring import match_counts
-from gaugeline.plans.publishing import COMPARISON_COLUMNS, RESULT_TABLES, publish
-from gaugeline.plans.validation import IllustratedValidation, Validation
+from gaugeline.plans.publishing import COMPARISON_COLUMNS, publish
+from gaugeline.plans.reports import RUN_DETAILS, validate_and_report
+from gaugeline.plans.subsets import of_runs
+from gaugeline.plans.validation import Validation
 from gaugeline.sources.tables import Inputs
 from gaugeline.variables import DISCHARGE, SERIES, WATERLEVEL
 
-VALIDATION_JOB = "validation"
-
 
 def validate(inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Validate all runs of ``inputs``, write every result and return how each of these runs ended."""
-    store = publish(IllustratedValidation(inputs), output_dir, VALIDATION_JOB, *RESULT_TABLES)
-    return store.read("outcomes").join(inputs["model_runs"], "run_id", "left_semi")
+    return validate_and_report(inputs, output_dir).drop(*RUN_DETAILS)
 
 
 def validate_runs(
@@ -32,7 +31,7 @@ def validate_runs(
 
     A run that fails a check stops no other, and validating a run again replaces only its own outputs.
     """
-    return validate(Inputs(spark, data_dir).of_runs(run_ids), output_dir)
+    return validate(of_runs(Inputs(spark, data_dir), run_ids), output_dir)
 
 
 def _comparison(spark: SparkSession, data_dir: str, output_dir: str | None, variable: str) -> DataFrame:

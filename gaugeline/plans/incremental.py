@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import exprs
+from gaugeline.functions.paths import normalized
 from gaugeline.operators.observations import DOWNLOAD_TABLES, downloads_of, retrieved_before
-from gaugeline.operators.ranking import greatest
+from gaugeline.operators.ranking import greatest, with_rank
 from gaugeline.plans.ingest import FIRST_LOAD_END
 from gaugeline.plans.publishing import RESULT_TABLES, table_folder
-from gaugeline.plans.validation import ArchiveProfile, Validation
+from gaugeline.plans.subsets import clustered, narrowed
+from gaugeline.plans.validation import Validation
 from gaugeline.session import materialize, output_folder, scratch_scope
 from gaugeline.sinks.store import RunStore
 from gaugeline.sources.tables import Inputs
@@ -20,14 +22,10 @@ BATCH_JOB = "batch"
 
 
 def _in_batches(runs: DataFrame, count: int) -> list[DataFrame]:
-    """Cut runs into at most ``count`` ranges of ids of about equal size."""
-    run_id, shares = F.col("run_id"), [number / count for number in range(1, count)]
-    cuts = shares and runs.agg(F.percentile_approx(run_id, shares)).first()[0]
-    batches, remaining = [], runs
-    for cut in sorted(set(cuts or ())):
-        batches.append(remaining.where(run_id <= cut))
-        remaining = runs.where(run_id > cut)
-    return [*batches, remaining]
+    """Cut runs into ``count`` parts of about equal size, in the order in which their solver files are clustered."""
+    ranked = with_rank(runs.withColumn("whole", F.lit(0)), ["whole"], [normalized("result_dir"), "run_id"])
+    batch = F.expr(f"(rank - 1) * {count} DIV group_size")
+    return [ranked.where(batch == number).select(runs.columns) for number in range(count)]
 
 
 def validate_pending(inputs: Inputs, store: RunStore, batches: int = 1, stop_after: int | None = None) -> None:
@@ -43,10 +41,10 @@ def validate_pending(inputs: Inputs, store: RunStore, batches: int = 1, stop_aft
             return
         attempt += greatest(store.units(), "attempt")
     parts = _in_batches(pending, batches)[:stop_after]
-    archive = ArchiveProfile.of(inputs) if len(parts) > 1 else None
+    archive = clustered(narrowed(inputs, pending)) if len(parts) > 1 else inputs
     for runs in parts:
         with scratch_scope():
-            validation = Validation(inputs.replace(model_runs=runs), archive=archive)
+            validation = Validation(narrowed(archive, runs))
             store.replace(
                 validation.outcomes.select("run_id", "status", F.lit(attempt).alias("attempt")),
                 scores=RESULT_TABLES["scores"](validation),
@@ -91,7 +89,7 @@ def refresh_scores(inputs: Inputs, store: RunStore, updated_stations: DataFrame)
     """Score again only the runs that matched one of ``updated_stations``; ``inputs`` holds all downloads."""
     touched = store.read("matched").join(updated_stations, "station_id", "left_semi").select("run_id").distinct()
     runs = materialize(inputs["model_runs"].join(touched, "run_id", "left_semi"), "touched-runs")
-    store_scores(inputs.replace(model_runs=runs), store)
+    store_scores(narrowed(inputs, runs), store)
 
 
 def _score_state(store: RunStore, side: str) -> DataFrame:

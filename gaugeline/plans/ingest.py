@@ -23,11 +23,11 @@ FIRST_LOAD_END = datetime(2021, 1, 1)
 
 
 def ingest_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the station register from text into a typed table; an unreadable number becomes null."""
+    """Load the station register from text into a typed table, in place of any earlier one; a bad number is null."""
     # Read without the usual schema, which would pass off an absent required column as an empty one.
     stations = typed_stations(spark.read.parquet(f"{data_dir}/stations.parquet"))
     store = Store(spark, table_folder(output_folder(spark, output_dir), "stations"), ["station_id"])
-    store.replace(stations.select("station_id"), stations=stations)
+    store.overwrite(stations.select("station_id"), stations=stations)
     return store.read("stations")
 
 

@@ -14,7 +14,7 @@ from gaugeline.operators.matching import UNMATCHED_COLUMNS
 from gaugeline.operators.metrics import METRIC_COLUMNS
 from gaugeline.plans.validation import Validation
 from gaugeline.session import concurrently, output_folder
-from gaugeline.sinks.csv_reports import CsvReport, write_csv_reports
+from gaugeline.sinks.csv_reports import CsvReport, run_folders, write_csv_reports
 from gaugeline.sinks.geopackage import write_layer_packages
 from gaugeline.sinks.store import RunStore
 from gaugeline.variables import DISCHARGE, WATERLEVEL
@@ -30,6 +30,7 @@ COMPARISON_COLUMNS = (
     *METRIC_COLUMNS,
 )
 SCORE_COLUMNS = (*COMPARISON_COLUMNS, "index_score", "index_color")
+VALIDATION_JOB = "validation"
 FILE_PREFIXES = {WATERLEVEL: "", DISCHARGE: "discharge_"}
 
 RESULT_TABLES: dict[str, Callable[[Validation], DataFrame]] = {
@@ -57,13 +58,14 @@ def report_root(output_dir: str) -> str:
 
 def _csv_reports(variables: Sequence[str]) -> list[CsvReport]:
     finding = ("variable", "severity", "check_name", "subject")
-    files = [
-        CsvReport("unmatched_stations.csv", "unmatched", UNMATCHED_COLUMNS),
-        CsvReport("checks.csv", "findings", finding, order=f"concat_ws(' ', {', '.join(finding)})"),
-    ]
+    in_order = f"concat_ws(' ', {', '.join(finding)})"
+    files = [CsvReport("unmatched_stations.csv", "unmatched", UNMATCHED_COLUMNS)]
     for variable in variables:
         prefix, rows, headings = FILE_PREFIXES[variable], f"variable = '{variable}'", reports.SHEET_HEADINGS[variable]
+        # A water-level error stops discharge too, so it is listed for both.
+        concerns = f"{rows} OR variable = '{WATERLEVEL}' AND severity = 'error'"
         files += [
+            CsvReport(f"{prefix}checks.csv", "findings", finding, concerns, order=in_order),
             CsvReport(f"{prefix}comparison_metrics.csv", "scores", COMPARISON_COLUMNS, rows),
             CsvReport(f"{prefix}station_scores.csv", "scores", SCORE_COLUMNS, rows),
             CsvReport(
@@ -79,11 +81,14 @@ def _csv_reports(variables: Sequence[str]) -> list[CsvReport]:
     return files
 
 
-def publish(validation: Validation, output_dir: str | None, job: str, *tables: str) -> RunStore:
+def publish(
+    validation: Validation, output_dir: str | None, job: str, *tables: str, folders: DataFrame | None = None
+) -> RunStore:
     """Write the named ``RESULT_TABLES`` with their report files, replacing those of the validated runs only.
 
     The files are written from the stored tables and before these are committed, so a run that the store
-    shows is complete in both.
+    shows is complete in both. ``folders`` (``run_id``, ``folder``) places them elsewhere than usual, and a run
+    that it leaves out gets none.
     """
     spark = validation.spark
     output_dir = output_folder(spark, output_dir)
@@ -91,8 +96,9 @@ def publish(validation: Validation, output_dir: str | None, job: str, *tables: s
     csv_reports = [report for report in _csv_reports(validation.variables) if report.table in tables]
     with store.replacing(validation.runs.select("run_id", "output_dir")) as change:
         stored = change.write_all(tables, lambda table: RESULT_TABLES[table](validation))
-        writers = [partial(write_csv_reports, change.units, stored, csv_reports, root)] if csv_reports else []
+        folders = run_folders(change.units) if folders is None else folders
+        writers = [partial(write_csv_reports, folders, stored, csv_reports, root)] if csv_reports else []
         if "layers" in stored:
-            writers.append(partial(write_layer_packages, change.units, stored["layers"], root))
+            writers.append(partial(write_layer_packages, folders, stored["layers"], root))
         concurrently(spark, *writers)
     return store

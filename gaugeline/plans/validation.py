@@ -1,7 +1,6 @@
 """How the operators fit together, from raw inputs to graded stations."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,26 +18,6 @@ from gaugeline.sources.tables import Inputs
 from gaugeline.variables import COLUMN_NO, SERIES_NO, VARIABLES, WATERLEVEL, only
 
 
-@dataclass(frozen=True)
-class ArchiveProfile:
-    """The profiles of all solver files and gauge records, for a job that validates runs batch by batch."""
-
-    sliced_lines: DataFrame
-    files: DataFrame
-    records: DataFrame
-
-    @classmethod
-    def of(cls, inputs: Inputs) -> "ArchiveProfile":
-        """Read the solver lines and the downloads once and store what the checks need of them."""
-        sliced = solver_files.sliced_lines(inputs["solver_lines"])
-        files, records = concurrently(
-            inputs.spark,
-            lambda: materialize(solver_files.file_profiles(sliced), "files"),
-            lambda: materialize(checks.record_states(raw_downloads(inputs)), "records"),
-        )
-        return cls(sliced, files, records)
-
-
 class Validation:
     """The tables of one validation of all runs in ``inputs``, each built when it is first asked for.
 
@@ -46,13 +25,12 @@ class Validation:
     time step stay lazy, so that a job reads only the columns and series it needs.
     """
 
-    def __init__(self, inputs: Inputs, variables: Sequence[str] = VARIABLES, archive: ArchiveProfile | None = None):
+    def __init__(self, inputs: Inputs, variables: Sequence[str] = VARIABLES):
         self.inputs = inputs
         self.spark = inputs.spark
         self.variables = tuple(variables)
         # A water-level error stops a run's discharge too, so water level is checked even when it is not scored.
         self._checked_variables = tuple(dict.fromkeys((WATERLEVEL, *variables)))
-        self._archive = archive
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, *variables: str) -> "Validation":
@@ -79,7 +57,7 @@ class Validation:
     @built_once
     def sliced_lines(self) -> DataFrame:
         """The lines below the headers, with their times and slices."""
-        return self._archive.sliced_lines if self._archive else solver_files.sliced_lines(self.lines)
+        return solver_files.sliced_lines(self.lines)
 
     @built_once
     def stations(self) -> DataFrame:
@@ -115,16 +93,14 @@ class Validation:
 
     @built_once
     def file_profiles(self) -> DataFrame:
-        """The line counts and the simulated period of each file in use."""
-        if self._archive:
-            return self._archive.files
-        profiles = solver_files.file_profiles(self.sliced_lines)
-        return materialize(self._in_use(profiles, self._checked_variables), "files")
+        """The line counts and the simulated period of each solver file."""
+        return materialize(solver_files.file_profiles(solver_files.timed_lines(self.lines)), "files")
 
     @built_once
     def solver_columns(self) -> DataFrame:
         """The numbered header columns of the validated variables' files. A file that runs share counts once."""
-        columns = self._in_use(solver_files.header_columns(self.lines), self.variables)
+        in_use = only(self.files, *self.variables).select("file_path")
+        columns = solver_files.header_columns(self.lines.join(in_use, "file_path", "left_semi"))
         return materialize(columns.withColumn("column_no", F.monotonically_increasing_id()), "columns")
 
     @built_once
@@ -142,9 +118,6 @@ class Validation:
         columns = self.per_run(self.solver_columns).select("run_id", "variable", "i_id", *COLUMN_NO)
         return columns.join(rows, COLUMN_NO).drop(*COLUMN_NO)
 
-    def _in_use(self, rows: DataFrame, variables: Sequence[str]) -> DataFrame:
-        return rows.join(only(self.files, *variables).select("file_path"), "file_path", "left_semi")
-
     # What is compared with what.
 
     @built_once
@@ -161,7 +134,7 @@ class Validation:
     @built_once
     def alignment(self) -> Alignment:
         """The values of all ``series``, whatever the checks would find."""
-        return Alignment(self.series, self.sliced_lines, self.downloads)
+        return Alignment(self.series, self.lines, self.downloads)
 
     @property
     def pairs(self) -> DataFrame:
@@ -177,8 +150,6 @@ class Validation:
     @built_once
     def records(self) -> DataFrame:
         """The stations and variables with downloads, and whether these are damaged."""
-        if self._archive:
-            return self._archive.records
         return materialize(checks.record_states(raw_downloads(self.inputs, self._checked_variables)), "records")
 
     @built_once
@@ -233,12 +204,12 @@ class Validation:
     @property
     def _values_to_measure(self) -> Alignment:
         promising = only(self.checked_series, *self.variables).where(f"has_record AND NOT {checks.IS_DEFECTIVE}")
-        return Alignment(promising, self.sliced_lines, self.downloads)
+        return Alignment(promising, self.lines, self.downloads)
 
     @property
     def _values_to_draw(self) -> Alignment:
         passed = materialize(only(checks.passed_series(self.checked_series), *self.variables), "passed")
-        return Alignment(passed, self.sliced_lines, self.downloads)
+        return Alignment(passed, self.lines, self.downloads)
 
 
 class IllustratedValidation(Validation):

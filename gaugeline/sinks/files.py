@@ -2,27 +2,28 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaugeline import filesystem
 from gaugeline.session import materialize, spread
+from gaugeline.sinks.store import Store
 
-_WRITTEN = pa.schema([("path", pa.string()), ("size_bytes", pa.int64())])
 
-
-def _joined_pieces(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
-    """Each path in a sorted batch with all its content."""
-    paths = pc.run_end_encode(batch["path"])
-    pieces = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["content"])
-    return zip(paths.values.to_pylist(), pc.binary_join(pieces, pa.scalar(b"", pieces.type.value_type)).to_pylist())
+def _joined_pieces(batch: pa.RecordBatch) -> Iterator[tuple[dict, bytes]]:
+    """Each file in a sorted batch, as its other columns and all its content."""
+    borders = [0, *pc.run_end_encode(batch["path"]).run_ends.to_pylist()]
+    pieces = pa.ListArray.from_arrays(borders, batch["content"])
+    contents = pc.binary_join(pieces, pa.scalar(b"", pieces.type.value_type))
+    return zip(batch.drop_columns("content").take(borders[:-1]).to_pylist(), contents.to_pylist())
 
 
 def _write_whole(system: pyarrow.fs.FileSystem, path: str, pieces: Iterable[bytes]) -> int:
@@ -36,21 +37,58 @@ def _write_whole(system: pyarrow.fs.FileSystem, path: str, pieces: Iterable[byte
     return size
 
 
-def write_files(pieces: DataFrame, root: str, order: Iterable[str] = ()) -> DataFrame:
+def write_files(pieces: DataFrame, root: str, order: Sequence[str] = (), labels: Sequence[str] = ()) -> DataFrame:
     """Write each ``path`` under ``root`` from its rows' ``content``, joined in the given order.
 
-    Pieces are streamed, so no file has to fit into memory. Returns ``path`` and ``size_bytes`` per file.
+    Pieces are streamed, so no file has to fit into memory. A path that leads out of ``root`` is refused. Returns
+    for each file its ``labels``, which are columns that all its pieces agree in, its ``path`` and ``size_bytes``.
     """
     system, base = filesystem.for_tasks(pieces.sparkSession, root)
+    listing = pieces.select(*labels, "path", F.lit(0).cast("bigint").alias("size_bytes")).schema
+    arrow_listing = to_arrow_schema(listing)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(map(_joined_pieces, batches))
-        written = [
-            {"path": path, "size_bytes": _write_whole(system, f"{base}/{path}", map(itemgetter(1), parts))}
-            for path, parts in groupby(rows, key=itemgetter(0))
-        ]
-        yield pa.RecordBatch.from_pylist(written, _WRITTEN)
+        written = []
+        for file, parts in groupby(chain.from_iterable(map(_joined_pieces, batches)), key=itemgetter(0)):
+            if not filesystem.stays_inside(file["path"]):
+                raise ValueError(f"The path {file['path']!r} leads out of the output folder.")
+            size = _write_whole(system, f"{base}/{posixpath.normpath(file['path'])}", map(itemgetter(1), parts))
+            written.append(file | {"size_bytes": size})
+        yield pa.RecordBatch.from_pylist(written, arrow_listing)
 
     in_order = spread(pieces, "path").sortWithinPartitions("path", *order)
-    encoded = in_order.select("path", F.col("content").cast("binary"))
-    return materialize(encoded.mapInArrow(write, "path string, size_bytes bigint"), "written-files")
+    encoded = in_order.select(*labels, "path", F.col("content").cast("binary"))
+    return materialize(encoded.mapInArrow(write, listing), "written-files")
+
+
+class FileSet:
+    """Report files of one kind whose names and number may differ from one validation to the next.
+
+    The files written into each folder are recorded. Those that a later validation does not write again are
+    overwritten with ``blank``, so no outdated result stays readable, and yet nothing is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, kind: str, blank: bytes):
+        self._root = root
+        self._blank = blank
+        self._record = Store(spark, f"{root}/_written/{kind}", ["folder"])
+
+    def replace(self, folders: DataFrame, files: DataFrame) -> DataFrame:
+        """Write ``files`` (``run_id``, ``file_name``, ``content`` and any labels) into their runs' ``folders``."""
+        labels = files.drop("file_name", "content").columns
+        placed = files.join(folders, "run_id").withColumn("path", F.concat_ws("/", "folder", "file_name"))
+        written = write_files(placed, self._root, labels=[*labels, "folder"])
+        self._keep_only(folders, written.select("folder", "path"))
+        return written.drop("folder")
+
+    def retire(self, folders: DataFrame) -> None:
+        """Blank all recorded files of the given folders."""
+        if not self._record.is_empty:
+            self._keep_only(folders, self._record.read("files").where("false"))
+
+    def _keep_only(self, folders: DataFrame, current: DataFrame) -> None:
+        if not self._record.is_empty:
+            earlier = self._record.read("files").join(folders, "folder", "left_semi")
+            outdated = earlier.join(current, "path", "left_anti")
+            write_files(outdated.withColumn("content", F.lit(self._blank)), self._root)
+        self._record.replace(folders.select("folder"), files=current)

@@ -3,11 +3,13 @@
 Nothing is rewritten in place. A change writes the new rows of its units into fresh ``version=`` folders
 and then one small commit file. Readers take each unit from the last committed version that names it. So
 a change covers several tables at once, can leave a unit without rows, and is invisible if interrupted.
-A store has one writer at a time, and leaves it to its owner to expire the folders no commit lists any more.
+Commits are numbered, so of two overlapping writers the later one fails. The store leaves it to its owner to
+expire the folders that no commit lists any more.
 """
 
 import json
 import time
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -37,6 +39,11 @@ class _Commit(NamedTuple):
 
     versions: dict[str, int]
     schemas: dict[str, dict]
+    number: int = 0
+
+
+class ConcurrentChangeError(RuntimeError):
+    """Another writer committed to the store while a change was being written; the change did not take effect."""
 
 
 class Change:
@@ -117,7 +124,8 @@ class Store:
     @contextmanager
     def replacing(self, units: DataFrame) -> Iterator[Change]:
         """Replace the given units by what the block writes. The change counts only if the block ends normally."""
-        with self._committing(units, earlier=self._last_commit().versions) as change:
+        last = self._last_commit()
+        with self._committing(last, units, earlier=last.versions) as change:
             yield change
         # Small versions are folded together, and so in turn are the folds. This keeps the versions few
         # while a row is rewritten only a logarithmic number of times.
@@ -129,18 +137,24 @@ class Store:
         with self.replacing(units) as change:
             change.write_all(tables, tables.get)
 
+    def overwrite(self, units: DataFrame, **tables: DataFrame) -> None:
+        """Replace everything in the store, also the units that are not among the given ones."""
+        with self._committing(self._last_commit(), units, earlier={}) as change:
+            change.write_all(tables, tables.get)
+
     def compact(self, latest: int | None = None) -> None:
         """Rewrite all versions, or the ``latest`` few, as one. Their folders are no longer read afterwards."""
         last = self._last_commit()
         versions, start = list(last.versions.items()), -latest if latest else 0
         folded = _Commit(dict(versions[start:]), last.schemas)
         changes = sum(folded.versions.values())
-        with self._committing(self._current(folded, _UNITS), dict(versions[:start]), changes) as change:
+        with self._committing(last, self._current(folded, _UNITS), dict(versions[:start]), changes) as change:
             change.write_all(folded.schemas.keys() - {_UNITS}, partial(self._current, folded))
 
     @contextmanager
-    def _committing(self, units: DataFrame, earlier: dict[str, int], changes: int = 1) -> Iterator[Change]:
-        last = self._last_commit()
+    def _committing(
+        self, last: _Commit, units: DataFrame, earlier: dict[str, int], changes: int = 1
+    ) -> Iterator[Change]:
         # Taken from the clock, a version never meets the folders of an interrupted change.
         version = max(time.time_ns() // 1000, int(max(last.versions, default=0)) + 1)
         change = Change(self, version, units)
@@ -148,18 +162,32 @@ class Store:
         schemas = {_UNITS: change.units.schema.jsonValue()} | change.schemas
         if last.schemas and last.schemas.keys() != schemas.keys():
             raise ValueError(f"A change to {self.root} must write exactly the tables {sorted(last.schemas)}.")
-        commit = _Commit(earlier | {str(version): changes}, schemas)
-        filesystem.create_text(self.spark, f"{self.root}/commits/{version}.json", json.dumps(commit._asdict()))
+        commit = _Commit(earlier | {str(version): changes}, schemas, last.number + 1)
+        try:
+            filesystem.create_text(self.spark, self._commit_file(commit.number), json.dumps(commit._asdict()))
+        except FileExistsError as error:
+            raise ConcurrentChangeError(f"The store at {self.root} was changed meanwhile.") from error
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.root}/commits/{number}.json"
 
     def _is_due_for_folding(self) -> bool:
         sizes = list(self._last_commit().versions.values())[-self.fold_after :]
         return len(sizes) == self.fold_after and len(set(sizes)) == 1
 
     def _last_commit(self) -> _Commit:
-        name = filesystem.last_name(self.spark, f"{self.root}/commits", ".json")
-        if name is None:
+        """Found by doubling and halving its number, so a long history is never listed."""
+
+        def is_free(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._commit_file(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        if free == 1:
             return _Commit({}, {})
-        return _Commit(**json.loads(filesystem.read_text(self.spark, f"{self.root}/commits/{name}")))
+        last = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        return _Commit(**json.loads(filesystem.read_text(self.spark, self._commit_file(last))))
 
     def _all_versions(self, commit: _Commit, table: str, where: Column | None = None) -> DataFrame:
         if table not in commit.schemas:
@@ -190,9 +218,10 @@ class RunStore(Store):
         """Lay a large table out in folders of consecutive runs.
 
         One folder per run would leave millions of small files. Rebalancing splits the folder of a very
-        long run into files of ordinary size.
+        long run into files of ordinary size, and within a file each run's rows stand together.
         """
-        return rows.withColumn(SHARD, _shard_of(F.col("run_id"))).hint("rebalance", SHARD)
+        balanced = rows.withColumn(SHARD, _shard_of(F.col("run_id"))).hint("rebalance", SHARD)
+        return balanced.sortWithinPartitions(SHARD, "run_id")
 
     def read_run(self, table: str, run_id: int) -> DataFrame:
         """The current rows of one run; of a sharded table only that run's folder is opened."""

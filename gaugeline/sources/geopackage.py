@@ -3,7 +3,6 @@
 import math
 import sqlite3
 import struct
-from collections.abc import Iterator
 from contextlib import closing
 
 import pyarrow as pa
@@ -11,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from gaugeline import filesystem
 from gaugeline.operators.catalogs import SECTION_ATTRIBUTES
-from gaugeline.session import spread
+from gaugeline.sources.raw_files import read_contents
 
 # The layer's attributes for river name, river code, chainage and solver column label.
 LAYER_ATTRIBUTES = {"river_name": "河川名", "river_code": "W05_002", "kp": "KP", "i_id": "i_ID"}
@@ -116,13 +114,5 @@ def as_cross_sections(packages: DataFrame) -> DataFrame:
 
 def read_catalogs(pointers: DataFrame, root: str) -> DataFrame:
     """Read the file of each distinct ``catalog_path`` below ``root``. An absent or damaged one has no sections."""
-    system, base = filesystem.for_tasks(pointers.sparkSession, root)
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["catalog_path"].to_pylist()):
-            if system.get_file_info(base + path).is_file:
-                with system.open_input_file(base + path) as file:
-                    yield pa.record_batch({"catalog_path": [path], "content": [file.read()]})
-
-    paths = spread(pointers.select("catalog_path").dropna().distinct(), "catalog_path")
-    return as_cross_sections(paths.mapInArrow(load, "catalog_path string, content binary"))
+    contents = read_contents(pointers.selectExpr("catalog_path AS file_path"), root)
+    return as_cross_sections(contents.withColumnRenamed("file_path", "catalog_path"))

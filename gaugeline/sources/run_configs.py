@@ -1,56 +1,104 @@
-"""Build the run manifest from YAML files, one per run."""
+"""Turn YAML files, one per run, into a typed manifest. A bad file is a row with its reason, and stops no other."""
 
-import json
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from gaugeline.functions.columns import with_computed
+from gaugeline.functions.parsing import number
 from gaugeline.functions.paths import resolved
-from gaugeline.session import materialize
+from gaugeline.operators.runs import DEFAULT_MAX_DISTANCE_M
+from gaugeline.session import spread
+from gaugeline.sources.raw_files import read_contents
 
 try:
     import yaml
 except ImportError:
     yaml = None
 
-_SETTINGS = (
-    "run_id bigint, event_name string, study string, water_system string, result_dir string, waterlevel_csv string, "
-    "discharge_csv string, wis_output_dir string, output_dir string, match struct<max_distance_m: string>"
-)
+_FOLDERS = ("result_dir", "wis_output_dir", "output_dir")
+_REQUIRED = ("event_name", "water_system", "waterlevel_csv", *_FOLDERS)
+_SETTINGS = (*_REQUIRED, "discharge_csv", "study", "cap")
+_PARSED = pa.struct(dict.fromkeys(("state", "reason", *_SETTINGS), pa.string()))
+_BAD_CAP = "max_distance_m is not a finite number"
 
 
-def _as_json(documents: pd.Series) -> pd.Series:
-    return documents.map(lambda document: json.dumps(yaml.safe_load(document), default=str))
+def _checked_settings(document: dict) -> dict:
+    """The settings of a well-formed file as text; a ValueError names the first that is wrong."""
+    match = {} if document.get("match") is None else document["match"]
+    if not isinstance(match, dict):
+        raise ValueError("match is not a mapping")
+    cap = match.get("max_distance_m", DEFAULT_MAX_DISTANCE_M)
+    if type(cap) not in (int, float, str):
+        raise ValueError(_BAD_CAP)
+    settings = {"cap": str(cap).encode()}
+    for name in _SETTINGS[:-1]:
+        if isinstance(value := document.get(name), str):
+            settings[name] = value.encode()
+        elif name in _REQUIRED or (name == "discharge_csv" and value is not None):
+            raise ValueError(f"{name} is {'missing' if value is None else 'not text'}")
+    return settings
 
 
-def _required(name: str) -> Column:
-    complaint = F.raise_error(F.format_string(f"The run configuration %s lacks {name}.", "config_path"))
-    return F.coalesce(F.col(name), complaint)
+def _parse(text: bytes | None) -> dict:
+    try:
+        document = yaml.safe_load((text or b"").decode("utf-8-sig"))
+    # A scalar that does not fit its tag escapes from PyYAML as a built-in error.
+    except (yaml.YAMLError, ValueError, LookupError, AttributeError, TypeError, RecursionError) as error:
+        return {"state": "unreadable", "reason": " ".join(str(error).split())}
+    if not isinstance(document, dict):
+        return {"state": "unreadable", "reason": "the file is absent or holds no mapping"}
+    try:
+        return {"state": "ok", **_checked_settings(document)}
+    except ValueError as error:
+        return {"state": "invalid", "reason": str(error)}
 
 
-def read_run_configs(spark: SparkSession, paths: Sequence[str], base_dir: str) -> DataFrame:
-    """Read run configurations into the raw table ``model_runs``, plus each run's ``gauge_dir``.
+def _parse_all(texts: pa.Array) -> pa.Array:
+    return pa.array(map(_parse, texts.to_pylist()), _PARSED)
 
-    Input folders are resolved against ``base_dir`` wherever the file itself lies. Unless a file gives a
-    ``run_id``, one is derived from ``event_name`` and ``output_dir``, so it is the same in every batch.
+
+def parse_configs(configs: DataFrame, base_dir: str) -> DataFrame:
+    """Give each row of the raw table ``run_configs`` a ``state``: 'ok', or 'unreadable' or 'invalid' with a ``reason``.
+
+    Only rows that are 'ok' have settings. Their folders are resolved against ``base_dir`` wherever the file itself
+    lies, and the two solver files against the result folder.
     """
     if yaml is None:
         raise ImportError("Reading run configurations needs the PyYAML package.")
-    documents = spark.read.text(list(paths), wholetext=True)
-    settings = F.from_json(F.pandas_udf(_as_json, "string")("value"), _SETTINGS)
-    configs = documents.select(F.col("_metadata.file_path").alias("config_path"), F.inline(F.array(settings)))
-    runs = configs.select(
-        F.coalesce("run_id", F.shiftrightunsigned(F.xxhash64("event_name", "output_dir"), 1)).alias("run_id"),
-        _required("event_name").alias("event_name"),
-        "study",
-        _required("water_system").alias("water_system"),
-        resolved(F.lit(base_dir), _required("result_dir")).alias("result_dir"),
-        _required("waterlevel_csv").alias("waterlevel_csv"),
-        "discharge_csv",
-        F.col("match.max_distance_m").cast("double").alias("max_distance_m"),
-        _required("output_dir").alias("output_dir"),
-        resolved(F.lit(base_dir), _required("wis_output_dir")).alias("gauge_dir"),
+    parsed = F.arrow_udf(_parse_all, from_arrow_type(_PARSED))(F.col("text").cast("binary"))
+    rows = spread(configs, "config_id").withColumn("parsed", parsed).select("config_id", "path", "parsed.*")
+    is_ok = F.col("max_distance_m").isNotNull()
+    rows = with_computed(rows, max_distance_m=number("cap")).withColumns(
+        {
+            "state": F.when(is_ok | (F.col("state") != "ok"), F.col("state")).otherwise("invalid"),
+            "reason": F.when(~is_ok, F.coalesce("reason", F.lit(_BAD_CAP))),
+            **{name: F.when(is_ok, F.col(name)) for name in _SETTINGS},
+        }
+    )
+    folders = {name: resolved(F.lit(base_dir), F.regexp_replace(name, r"^\z", ".")) for name in _FOLDERS}
+    return rows.withColumns(folders).select(
+        *("config_id", "path", "state", "event_name", "water_system", *_FOLDERS),
+        resolved("result_dir", "waterlevel_csv").alias("waterlevel_path"),
+        resolved("result_dir", "discharge_csv").alias("discharge_path"),
+        *("max_distance_m", "study", "reason"),
+    )
+
+
+def as_model_runs(manifest: DataFrame) -> DataFrame:
+    """The sound rows of ``parse_configs`` as the raw table ``model_runs``; a run's id is its ``config_id``."""
+    return manifest.where("state = 'ok'").selectExpr(
+        *("config_id AS run_id", "event_name", "study", "water_system", "result_dir"),
+        *("waterlevel_path AS waterlevel_csv", "discharge_path AS discharge_csv", "max_distance_m", "output_dir"),
+    )
+
+
+def read_config_files(spark: SparkSession, paths: Sequence[str], root: str) -> DataFrame:
+    """Read files into the raw table ``run_configs``. The id comes from the path, so it is the same in every batch."""
+    wanted = spark.createDataFrame(pa.table({"file_path": sorted(set(paths))}))
+    return wanted.join(read_contents(wanted, root), "file_path", "left").selectExpr(
+        "shiftrightunsigned(xxhash64(file_path), 1) AS config_id", "file_path AS path", "string(content) AS text"
     )
-    return materialize(runs, "run-configs")

@@ -1,9 +1,6 @@
 """The raw input tables and their schemas."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _DOWNLOAD = (
     "station_id string, datetime string, {} string, flag string, is_provisional boolean, retrieved_at timestamp_ntz"
@@ -32,6 +29,8 @@ SCHEMAS = {
         "crs string, projected boolean, semi_major_m double, inverse_flattening double, lat0 double, lon0 double, "
         "k0 double, false_easting_m double, false_northing_m double"
     ),
+    "result_archives": "archive_path string, content binary",
+    "run_configs": "config_id bigint, path string, text string",
 }
 
 
@@ -65,7 +64,3 @@ class Inputs:
     def replace(self, **tables: DataFrame) -> "Inputs":
         """The same inputs with some tables exchanged."""
         return Inputs(self.spark, self._data_dir, **(self._tables | tables))
-
-    def of_runs(self, run_ids: Sequence[int]) -> "Inputs":
-        """The same inputs with only the given runs in the manifest, or with all if none is given."""
-        return self.replace(model_runs=self["model_runs"].where(F.col("run_id").isin(*run_ids))) if run_ids else self

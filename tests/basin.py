@@ -4,8 +4,10 @@ Its flood covers 2021-03-14, when New York's clocks skip an hour, and its long r
 of several 32-day spans.
 """
 
+import io
 import math
 import random
+import zipfile
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -222,6 +224,51 @@ def _packages() -> list[tuple]:
     ]
 
 
+def zipped(members: dict[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
+    """A zip file of the given members."""
+    with zipfile.ZipFile(content := io.BytesIO(), "w", compression) as archive:
+        for name, member in members.items():
+            archive.writestr(name, member)
+    return content.getvalue()
+
+
+def _archives() -> dict[str, bytes | None]:
+    """The archive of each result folder that has one."""
+    points = package(("本川", "A", 0.0, 1, 0.0, 5.0), ("本川", "A", 1.0, 3, 0.0, 1100.0), ("本川", "A", 2.0, 4, None, None))
+    other = package(("本川", "A", 7.0, 2, 0.0, 0.0))
+
+    def csv(pointer: str, end: str = "\n") -> str:
+        return end.join([pointer, "TIME,1,2,3,4,5", *_data_lines(steps(FLOOD_START, 20, 30))])
+
+    members = {"bridges.gpkg": other, "old/h.csv": csv("bridges.gpkg"), "gis/断面.gpkg": points, "q.csv": csv("-")}
+    members |= {"h.csv": csv("./gis/断面.gpkg  ", "\r\n"), "second.csv": csv("bridges.gpkg")}
+    stored = zipped({"h.csv": csv("p.gpkg"), "q.csv": csv("intact"), "p.gpkg": points}, zipfile.ZIP_STORED)
+    return {
+        "nowhere": zipped(members),
+        "base": zipped({"h.csv": csv("older.gpkg"), "gone.csv": csv("older.gpkg") + "\n", "older.gpkg": other}),
+        "leaving": zipped({"h.csv": csv("../../catalogs/main.gpkg"), "main.gpkg": points}),
+        "cut": zipped({"h.csv": csv("p.gpkg"), "p.gpkg": points[:5000]}),
+        "checksum": stored.replace(b"intact", b"broken"),
+        "foreign": b"<html>not an archive</html>",
+        "late": None,
+    }
+
+
+def _configs() -> list[str | None]:
+    def config(folder: str, more: str = "") -> str:
+        names = f"event_name: {folder}\nresult_dir: ../../runs/{folder}/\noutput_dir: out/{folder}\n"
+        return f"{names}waterlevel_csv: h.csv\ndischarge_csv: q.csv\nwis_output_dir: ''\nwater_system: 本川\n{more}"
+
+    caps = ("' 7e2 '", ".inf", "null", "yes", "200 m", "1_000")
+    return [
+        *(config(folder) for folder in (*_archives(), "restart", "empty", "absent")),
+        *(config("base", f"match: {{max_distance_m: {cap}}}") for cap in caps),
+        *(config("late", more) for more in ("discharge_csv: gone.csv", "discharge_csv:", "match: 3", "event_name: 7")),
+        "\N{BYTE ORDER MARK}" + config("nowhere", "waterlevel_csv: second.csv\nmatch:").replace("\n", "\r\n"),
+        *(None, "", "- a list", "a: [", config("base", "---\nagain: 1"), config("base", "more: !include other.yaml")),
+    ]
+
+
 def tables() -> dict[str, pa.Table]:
     """All raw tables of the basin."""
     rows = {
@@ -238,6 +285,8 @@ def tables() -> dict[str, pa.Table]:
         ],
         "cross_sections": _sections(),
         "section_packages": _packages(),
+        "result_archives": [(f"/runs/{folder}/GPKG.zip", content) for folder, content in _archives().items()],
+        "run_configs": [(no, f"/configs/{no}.yaml", text) for no, text in enumerate(_configs(), start=101)],
         "stations": _stations(),
         "obs_levels": _levels(),
         "obs_discharges": _discharges(),

@@ -32,6 +32,7 @@ def strained_spark(spark: SparkSession) -> SparkSession:
     """A session that treats small data as large: nothing is broadcast, and series and files are divided."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.gaugeline.broadcastSeries", "0")
     session.conf.set("spark.gaugeline.rowsPerBlock", "300")
     session.conf.set("spark.gaugeline.bytesPerSlice", "3000")
     return session

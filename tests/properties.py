@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 
 from gaugeline import sql_definitions
+from tests import archived
 from tests.support import DEFINITIONS, assert_same_rows, defined, run_sql
 
 RUN_STATION = ["run_id", "station_id"]
@@ -241,6 +242,9 @@ CHECKS = {
         approx_archive_coverage,
         approx_duration_curves,
         approx_error_quantiles,
+        archived.ingest_run_configs,
+        archived.read_result_archives,
+        archived.validate_from_configs,
         ensemble_blend_weights,
         error_pattern_clusters,
         hydrograph_thinning,

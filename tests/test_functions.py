@@ -12,7 +12,7 @@ from gaugeline.functions.clock import DAY, floor_to, micros, wall_clock
 from gaugeline.functions.display import fixed
 from gaugeline.functions.grades import grade
 from gaugeline.functions.parsing import gauge_time, is_true, number, solver_time
-from gaugeline.functions.paths import confined, normalized, path_of_uri, resolved, safe_name, storable_name
+from gaugeline.functions.paths import confined, normalized, resolved, safe_name, storable_name
 from gaugeline.functions.projection import project
 from gaugeline.sources.coordinate_systems import japanese_systems
 from tests.support import frame, t_of
@@ -108,11 +108,6 @@ def test_overlong_names_are_shortened_and_stay_distinct(evaluate):
     assert len(set(names)) == 2 and all(len(name.encode()) <= 255 and name.endswith("川_.svg") for name in names)
 
 
-def test_uris_are_decoded(evaluate):
-    expected = {"file:/a%20b/c+d": "/a b/c+d", "hdfs://host:8020/%E5%B7%9D": "/川"}
-    assert evaluate(path_of_uri("x"), expected) == expected
-
-
 def test_grade_limits_are_strict(evaluate):
     expected = {0.76: "Very good", 0.75: "Good", 0.65: "Satisfactory", 0.5: "Unsatisfactory", -5.0: "Unsatisfactory"}
     assert evaluate(grade("x")[0], expected, "double") == expected

@@ -12,7 +12,7 @@ from gaugeline.plans.ingest import ingest_solver_output, ingest_stations
 from gaugeline.plans.publishing import table_folder
 from gaugeline.session import concurrently, materialize, scratch_folder, scratch_scope
 from gaugeline.sinks.readings import ReadingStore
-from gaugeline.sinks.store import RunStore
+from gaugeline.sinks.store import ConcurrentChangeError, RunStore
 from gaugeline.sources.tables import SCHEMAS, Inputs
 from tests.support import frame
 
@@ -56,6 +56,13 @@ def test_an_interrupted_change_is_invisible(store):
     assert sorted(store.read("notes").collect()) == [(1, "a"), (1, "b"), (500, "d")]
 
 
+def test_of_two_overlapping_changes_the_later_fails_and_leaves_no_trace(store):
+    with pytest.raises(ConcurrentChangeError), store.replacing(store.units()) as change:
+        change.write("notes", RunStore.sharded(store.read("notes").limit(1)))
+        _replace(RunStore(store.spark, store.root), [2], [(2, "first")])
+    assert sorted(store.read("notes").collect()) == [(1, "a"), (1, "b"), (2, "first"), (500, "d")]
+
+
 def test_a_change_must_cover_all_tables(store):
     with pytest.raises(ValueError, match="exactly the tables"):
         store.replace(store.units())

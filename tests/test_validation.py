@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import SPAN
 from gaugeline.operators.ranking import greatest
 from gaugeline.plans import incremental
-from gaugeline.plans.comparison import VALIDATION_JOB, validate, validate_runs
-from gaugeline.plans.publishing import COMPARISON_COLUMNS, RESULT_TABLES, table_folder
+from gaugeline.plans.comparison import validate, validate_runs
+from gaugeline.plans.publishing import COMPARISON_COLUMNS, RESULT_TABLES, VALIDATION_JOB, table_folder
+from gaugeline.plans.subsets import of_runs
 from gaugeline.plans.validation import Validation
 from gaugeline.sinks.store import Change, RunStore
 from gaugeline.sources.tables import Inputs
@@ -105,9 +106,9 @@ def test_layers_open_as_a_geopackage(output):
 
 def test_a_rerun_replaces_only_its_runs_and_a_run_alone_gives_the_same(spark, basin_dir, store, tmp_path):
     inputs, compared = Inputs(spark, basin_dir), "run_id IN (1, 3)"
-    validate(inputs.of_runs([1, 2, 3]), str(tmp_path))
+    validate(of_runs(inputs, [1, 2, 3]), str(tmp_path))
     without_file = inputs.replace(solver_lines=inputs["solver_lines"].where("file_path != '/runs/high/h.csv'"))
-    outcomes = validate(without_file.of_runs([2, 3]), str(tmp_path))
+    outcomes = validate(of_runs(without_file, [2, 3]), str(tmp_path))
     assert sorted(outcomes.select("run_id", "status").collect()) == [(2, "failed"), (3, "ok")]
     rerun = RunStore(spark, table_folder(str(tmp_path), VALIDATION_JOB))
     for table in RESULT_TABLES:
