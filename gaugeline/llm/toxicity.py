@@ -1,10 +1,12 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
 A few words make a long text toxic, and in a vector of all its words they would vanish. So vectors have only the terms,
-words and their beginnings, that the labels single out. The nearest examples vote by their distance, and a logistic
-curve, fitted to each example's vote without itself, turns votes into probabilities (Platt, 1999).
+words and their beginnings, that the labels single out. A cosine cannot tell one mention of a term from many, so its
+repeats are a term of their own. The nearest examples vote by their distance, and a logistic curve, fitted to each
+example's vote without itself, turns votes into probabilities (Platt, 1999).
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -20,11 +22,13 @@ from gaugeline.llm.block_max import BlockMaxIndex
 from gaugeline.llm.frames import stored, valid_text
 
 STEM_LETTERS = (4, 5, 6)
+# The marks that end the name of a word's beginning, and that of a term's repeats.
+STEM, REPEATS = "*", "+"
 
 _SLICE_BYTES = 4 << 20
 _ASCII_TO_SPACE = bytes(byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256))
-# A term must multiply the odds of a toxic label by this much, even this many standard errors below its estimate.
-_LEAST_ODDS_RATIO, _STANDARD_ERRORS = 3.0, 3.0
+# A term must multiply the odds of a toxic label by this much, even at the lower end of its estimate.
+_LEAST_ODDS_RATIO = 3.0
 # The vote of a text starts from the rate among examples without terms, with the weight of one fairly distant neighbour.
 _PRIOR_WEIGHT, _LEAST_DISTANCE = 0.25, 0.05
 
@@ -43,14 +47,18 @@ def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, p
     keys, counts = np.unique(np.repeat(np.arange(len(texts)) << 32, words.lengths) | words.indices, return_counts=True)
     letters = pc.utf8_length(words.distinct)
     stems = (
-        pc.if_else(pc.greater_equal(letters, size), pc.utf8_replace_slice(words.distinct, size, 2**31, "*"), None)
+        pc.if_else(pc.greater_equal(letters, size), pc.utf8_replace_slice(words.distinct, size, 2**31, STEM), None)
         for size in STEM_LETTERS
     )
     return keys >> 32, keys & 0xFFFFFFFF, counts, pa.concat_arrays([words.distinct, *stems])
 
 
+def _with_repeats(vocabulary: pa.Array) -> pa.Array:
+    return pa.concat_arrays([vocabulary, pc.utf8_replace_slice(vocabulary, 2**31, 2**31, REPEATS)])
+
+
 def _term_counts(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """Sorted (row, term, count) for the terms of a vocabulary, which by default has all, and that vocabulary."""
+    """Sorted (row, term, count) for a vocabulary, which by default has all terms, and its repeats; and their names."""
     rows, words, counts, forms = _word_counts(texts)
     vocabulary = forms.drop_null().unique() if vocabulary is None else vocabulary
     numbers = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy().reshape(1 + len(STEM_LETTERS), -1)
@@ -58,7 +66,9 @@ def _term_counts(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[np.ndarr
     terms = numbers.T[words[useful]]
     entries = useful[np.nonzero(terms >= 0)[0]]
     keys, counts = _tally(rows[entries] << 32 | terms[terms >= 0], counts[entries])
-    return keys >> 32, keys & 0xFFFFFFFF, counts, vocabulary
+    again = counts > 1
+    keys, counts = _tally(np.append(keys, keys[again] + len(vocabulary)), np.append(counts, counts[again] - 1))
+    return keys >> 32, keys & 0xFFFFFFFF, counts, _with_repeats(vocabulary)
 
 
 def tf_idf(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -82,19 +92,27 @@ def _document_counts(texts: DataFrame, vocabulary: Broadcast | None) -> DataFram
     return counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("documents", "toxic")))
 
 
-def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
-    z = _STANDARD_ERRORS
+def _wilson_lower_bound(hits: Column, trials: Column, z: float) -> Column:
     return (hits + z * z / 2 - z * F.sqrt(hits * (trials - hits) / trials + z * z / 4)) / (trials + z * z)
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms whose examples are toxic far more often than the others, beyond reasonable chance."""
-    rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
+    """The terms whose examples are toxic far more often than the others, unless a shorter stem tells as much.
+
+    More examples bring more terms that look telling by chance, so the margin widens with their number.
+    """
+    count, rate = examples.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
     least = min(_LEAST_ODDS_RATIO * rate / (1 + (_LEAST_ODDS_RATIO - 1) * rate), max(rate, 0.5))
-    surely = _wilson_lower_bound(F.col("toxic"), F.col("documents"))
+    surely = _wilson_lower_bound(F.col("toxic"), F.col("documents"), z=math.sqrt(1.5 * math.log1p(count)))
     telling = _document_counts(examples, None).where((F.col("toxic") > 0) & (surely > least))
-    best = telling.orderBy(surely.desc(), "term").limit(max_terms).select("term").toArrow()
-    return best["term"].combine_chunks().cast(pa.large_string())
+    best = telling.orderBy(surely.desc(), "term").limit(max_terms).select("term", surely).collect()
+    bounds = {term.removesuffix(REPEATS): bound for term, bound in reversed(best)}
+
+    def adds_to_its_stems(term: str) -> bool:
+        stems = {term[:size] + STEM for size in STEM_LETTERS} - {term}
+        return all(bounds.get(stem, 0) < bounds[term] for stem in stems)
+
+    return pa.array(filter(adds_to_its_stems, sorted(bounds, key=bounds.get, reverse=True)), pa.large_string())
 
 
 def _example_vectors(examples: DataFrame, vocabulary: Broadcast, max_postings: int) -> DataFrame:
@@ -235,10 +253,10 @@ def fit_toxicity(
     labelled = texts.join(F.broadcast(drawn), "doc_id").groupBy("text")
     examples = stored(labelled.agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic")), "examples")
 
-    names = _telling_terms(examples, max_terms)
-    vocabulary = context.broadcast(names)
+    vocabulary = context.broadcast(_telling_terms(examples, max_terms))
+    names = _with_repeats(vocabulary.value)
     frequencies = dict(_document_counts(texts.withColumn("toxic", F.lit(0.0)), vocabulary).drop("toxic").collect())
-    idf = 1 + np.log(texts.count() / np.array([frequencies[name] for name in names.to_pylist()], float))
+    idf = 1 + np.log(texts.count() / np.array([frequencies.get(name, 1) for name in names.to_pylist()], float))
 
     vectors = _example_vectors(examples, vocabulary, max_postings)
     # Examples with the same leading terms share blocks, which keeps the bounds of the other blocks low.

@@ -58,6 +58,14 @@ def test_odd_texts_have_defined_scores(spark, model):
     assert model.score(documents(spark, [])).isEmpty()
 
 
+def test_a_word_that_is_toxic_only_when_repeated(spark):
+    texts = [f"{prose(at, 20)} {'blarg ' * (3, 1, 0, 0, 0, 0)[at % 6]}" for at in range(120)]
+    labels = labels_of(spark, ((at, int(at % 6 == 0)) for at in range(120)))
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    scored = rows_of(model.score(documents(spark, [(1, "blarg"), (2, "blarg blarg")])))
+    assert [row["predicted"] for row in scored] == [0, 1]
+
+
 def test_without_examples_nothing_is_called_toxic(spark):
     untrained = fit_toxicity(documents(spark, []), labels_of(spark, []))
     (row,) = rows_of(untrained.score(documents(spark, [(1, "plonk")])))
