@@ -5,9 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.functions.clock import SPAN, floor_to
 from gaugeline.operators.observations import malformed, winners
-from gaugeline.session import concurrently
+from gaugeline.session import concurrently, materialize
 from gaugeline.sinks.store import Store
 from gaugeline.variables import RECORD
 
@@ -66,10 +65,12 @@ class ReadingStore:
         return self.store.spark.read.parquet(self._quarantine).distinct()
 
     def _merge_timed(self, downloads: DataFrame) -> Merge:
-        arrived = downloads.select(*RECORD, floor_to("t", SPAN).alias("span"), "t", "value", "retrieved_at")
-        with self.store.replacing(arrived.select(*_UNIT).distinct()) as change:
+        """The downloads are parsed once: straight into an empty store, or else into a table that finds its units."""
+        is_first = self.store.is_empty
+        arrived = winners(downloads) if is_first else materialize(winners(downloads), "arrived")
+        with self.store.replacing(None if is_first else arrived.select(*_UNIT).distinct()) as change:
             stored = change.stored("winners", like=arrived)
-            [merged] = change.write_all(["winners"], lambda _: winners(stored.unionByName(arrived))).values()
+            merged = change.write("winners", arrived if is_first else winners(stored.unionByName(arrived)))
             current = merged.where(_IS_READING)
             change.write_all(self._derived, lambda table: self._derived[table](current))
         return Merge(change.units, stored.where(_IS_READING), current)

@@ -49,7 +49,7 @@ class ConcurrentChangeError(RuntimeError):
 class Change:
     """A version of a store while it is being written."""
 
-    def __init__(self, store: "Store", version: int, units: DataFrame):
+    def __init__(self, store: "Store", version: int, units: DataFrame | None):
         self._store = store
         self._version = version
         self._units = units
@@ -78,7 +78,10 @@ class Change:
         else:
             rows.sortWithinPartitions(*self._store.keys).write.parquet(folder)
         self.schemas[table] = rows.schema.jsonValue()
-        return self._store.spark.read.schema(rows.schema).parquet(folder).drop(SHARD)
+        written = self._store.spark.read.schema(rows.schema).parquet(folder).drop(SHARD)
+        if self._units is None:
+            self._units = written.select(*self._store.keys).distinct()
+        return written
 
     def write_all(self, tables: Collection[str], rows_of: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
         """Build and ``write`` several independent tables side by side."""
@@ -122,8 +125,11 @@ class Store:
         return self._all_versions(self._last_commit(), _UNITS)
 
     @contextmanager
-    def replacing(self, units: DataFrame) -> Iterator[Change]:
-        """Replace the given units by what the block writes. The change counts only if the block ends normally."""
+    def replacing(self, units: DataFrame | None) -> Iterator[Change]:
+        """Replace the given units, or else those of the first table written, by what the block writes.
+
+        The change counts only if the block ends normally.
+        """
         last = self._last_commit()
         with self._committing(last, units, earlier=last.versions) as change:
             yield change
@@ -153,7 +159,7 @@ class Store:
 
     @contextmanager
     def _committing(
-        self, last: _Commit, units: DataFrame, earlier: dict[str, int], changes: int = 1
+        self, last: _Commit, units: DataFrame | None, earlier: dict[str, int], changes: int = 1
     ) -> Iterator[Change]:
         # Taken from the clock, a version never meets the folders of an interrupted change.
         version = max(time.time_ns() // 1000, int(max(last.versions, default=0)) + 1)
