@@ -21,6 +21,10 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A validation compiles more stages than the default cache holds, and streams repeat them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without its number in the class name, a stage's code is compiled once for all the plans that have it.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Adaptive execution describes the plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
