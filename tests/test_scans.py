@@ -7,15 +7,18 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from gaugeline.models import bootstrap
 from gaugeline.operators import solver_files
 from gaugeline.operators.ranking import greatest
 from gaugeline.operators.skew import summary_to_join
 from gaugeline.plans import incremental, subsets
 from gaugeline.plans.comparison import validate
 from gaugeline.plans.validation import Validation
+from gaugeline.session import materialize
 from gaugeline.sinks.store import RunStore
 from gaugeline.sources.tables import SCHEMAS, Inputs
-from tests.support import assert_same_rows, frame
+from tests import properties
+from tests.support import assert_same_rows, frame, local
 
 
 def plan_nodes(rows: DataFrame) -> Iterator:
@@ -104,3 +107,12 @@ def test_a_hot_key_is_split_where_it_meets_its_own_summary(spark):
     rows = session.range(20_000).selectExpr("id", "if(id % 10 = 0, id, 0) AS key")
     joined = rows.join(summary_to_join(rows, "key", F.count("*")), "key")
     assert len(joined.collect()) == 20_000 and "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_long_series_is_resampled_in_bounded_chunks(spark, basin_dir):
+    pairs = materialize(Validation.of(spark, basin_dir, "waterlevel").pairs, "pairs")
+    chunks = bootstrap.block_chunks(pairs, chunk_blocks=10)
+    largest_row, longest_series = chunks.agg(F.max(F.size("summaries")), F.max("blocks")).first()
+    assert largest_row == 10 and longest_series > 300
+    intervals = bootstrap.efficiency_intervals(pairs, chunk_blocks=10).drop("variable")
+    properties.nse_bootstrap_interval(local(intervals), basin_dir)
