@@ -3,6 +3,9 @@
 A vector is turned by three rounds of sign flips and fast Hadamard transforms, and hashed to the signed axis that it
 then lies closest to. Several such hashes name its home bucket in a table, and it also probes the buckets that it
 missed most narrowly. Every pair that meets is verified by its cosine in double precision.
+
+Vectors within half the threshold's angle of one centre are all linked, by the triangle inequality. Such a *clique* is
+verified against its centre alone, so a large group of near copies costs one cosine per member.
 """
 
 import math
@@ -17,8 +20,9 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm import arrays
 from gaugeline.llm.frames import shuffle_partitions, stored
-from gaugeline.llm.tiles import Pairs, compare_in_buckets
+from gaugeline.llm.tiles import Pairs, compare_in_buckets, in_mixed_buckets, usual_leaders, with_leaders
 from gaugeline.operators.graphs import connected_components
+from gaugeline.operators.skew import summary_to_join
 
 _ROUNDS = 3
 # In fewer dimensions, three rounds are too far from a random rotation.
@@ -27,6 +31,7 @@ _VALUES_AT_ONCE = 1 << 16
 _TRIAL_PAIRS = 2000
 # Buckets per vector in each table, which keeps chance meetings per vector constant as the input grows.
 _SPARSITY = 16
+_ROUNDING = 1e-12
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -109,6 +114,10 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _cosines(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.vecdot(one, other) / np.sqrt(np.vecdot(one, one) * np.vecdot(other, other))
+
+
 def _with_buckets(batches: Iterator[pa.RecordBatch], family: CrossPolytopes) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = arrays.flat_lists(batch["vector"])[1]
@@ -146,16 +155,15 @@ def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 
 def _links(rows: pa.RecordBatch, pairs: Pairs, family: CrossPolytopes, threshold: float) -> pa.RecordBatch:
-    """Verify pairs where they first meet, and reduce their links to a count and one edge for each vector."""
-    ids, copies, tables = arrays.numpy_columns(rows, "id", "copies", "table")
+    """Verify pairs of different cliques where they first meet, and reduce links to a count and an edge per vector."""
+    ids, copies, tables, centres = arrays.numpy_columns(rows, "id", "copies", "table", "centre")
     buckets = arrays.flat_lists(rows["buckets"])[0].reshape(len(rows), family.tables, -1)
     vectors = _matrix(rows["vector"])
-    squares = np.einsum("ij,ij->i", vectors, vectors)
     links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for a, b in pairs:
-        first = _first_meetings(buckets, ids, tables, a, b)
+        first = _first_meetings(buckets, ids, tables, a, b) & (centres[a] != centres[b])
         a, b = a[first], b[first]
-        close = np.einsum("ij,ij->i", vectors[a], vectors[b]) / np.sqrt(squares[a] * squares[b]) >= threshold
+        close = _cosines(vectors[a], vectors[b]) >= threshold
         a, b = a[close], b[close]
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
@@ -163,6 +171,32 @@ def _links(rows: pa.RecordBatch, pairs: Pairs, family: CrossPolytopes, threshold
     return pa.record_batch({"a": ids, "b": ids[roots], "links": links}).filter(links > 0)
 
 
+def _cliques(hashed: DataFrame, probes: int, threshold: float) -> DataFrame:
+    """Each ``id`` with its ``copies`` and its ``centre``: its home buckets' usual leader if close enough, or itself."""
+
+    @F.arrow_udf("double")
+    def cosine(one: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array(_cosines(*np.split(_matrix(pa.concat_arrays([one, other])), 2)))
+
+    homes = hashed.selectExpr("id", f"explode(filter(buckets, (_, place) -> place % {probes} = 0)) AS bucket")
+    vectors, half_angle = hashed.select("id", "vector"), math.sqrt((1 + threshold) / 2) + _ROUNDING
+    led = usual_leaders(with_leaders(homes), least_meetings=2)
+    pairs = led.join(vectors.toDF("a", "one"), "a").join(vectors.toDF("b", "other"), "b")
+    close = pairs.where(cosine("one", "other") >= half_angle).selectExpr("a AS id", "b")
+    return hashed.join(close, "id", "left").selectExpr("id", "copies", "coalesce(b, id) AS centre")
+
+
+def _meetings(hashed: DataFrame, cliques: DataFrame, probes: int) -> DataFrame:
+    """Who seeks and who is offered in each bucket, such that its largest clique does not meet itself.
+
+    That clique's members seek in a twin of the bucket, in which only the other residents are offered.
+    """
+    visits = hashed.join(cliques, "id").selectExpr("id", "centre", "posexplode(buckets) AS (place, bucket)")
+    mixed = stored(in_mixed_buckets(visits, "centre"), "mixed-buckets").withColumn("home", F.col("place") % probes == 0)
+    roles = "stack(2, bucket, outside, home, ~bucket, NOT outside, outside AND home) AS (bucket, seeks, offers)"
+    return mixed.selectExpr("id", "centre", f"place DIV {probes} AS table", roles).where("seeks OR offers")
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.995, probes: int = 4, lane_rows: int = 256
 ) -> DataFrame:
@@ -186,20 +220,20 @@ def near_duplicate_vectors(
         partial(_with_buckets, family=family), "vector array<double>, id long, copies long, buckets array<long>"
     )
     hashed = stored(hashed, "hashed-vectors")
-    visits = hashed.selectExpr("id", "posexplode(buckets) AS (place, bucket)").selectExpr(
-        "id", "bucket", f"place div {probes} AS table", "true AS seeks", f"place % {probes} = 0 AS offers"
-    )
-    verify = partial(_links, family=family, threshold=threshold)
-    links = stored(compare_in_buckets(visits, hashed, verify, "a long, b long, links long", lane_rows), "vector-links")
+    cliques = stored(_cliques(hashed, probes, threshold), "cliques")
+    meetings, verify = _meetings(hashed, cliques, probes), partial(_links, family=family, threshold=threshold)
+    links = stored(compare_in_buckets(meetings, hashed, verify, "a long, b long, links long", lane_rows), "links")
 
+    sizes = summary_to_join(cliques, "centre", F.sum("copies").alias("size"))
+    links = links.union(cliques.join(sizes, "centre").selectExpr("id", "centre", "size - 1"))
     totals = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     labels = connected_components(links).withColumnRenamed("node", "id")
-    classes = distinct.join(totals, "id", "left").join(labels, "id", "left")
+    classes = distinct.join(totals, "id").join(labels, "id", "left")
     return (
         rows.join(classes, "vector", "left")
         .selectExpr(
             "vec_id",
-            "nvl2(vec_id, coalesce(copies - 1, 0) + coalesce(links, 0), 0) AS n_links",
+            "nvl2(vec_id, coalesce(links, 0), 0) AS n_links",
             "nvl2(vec_id, coalesce(component, id, vec_id), NULL) AS component_id",
         )
         .withColumn("kept", F.expr("vec_id <=> component_id"))

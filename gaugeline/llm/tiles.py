@@ -2,6 +2,7 @@
 
 A bucket's members that seek partners and those that offer themselves are each divided into lanes, and every two
 lanes meet in a tile of their own. A crowded bucket thus becomes many tiles on many tasks, and no pair is left out.
+Most crowds need no tiles: their members are joined through a leader first, and are then not paired with each other.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,6 +22,27 @@ _TILE = ("bucket", "seeking_lane", "offering_lane")
 _PAIRS_AT_ONCE = 4096
 
 
+def with_leaders(members: DataFrame) -> DataFrame:
+    """The rows of each ``bucket`` that has several, with its least ``id`` as their ``leader``."""
+    leaders = summary_to_join(members, "bucket", F.min("id").alias("leader"), F.count("*").alias("crowd"))
+    return members.join(leaders.where("crowd > 1").drop("crowd"), "bucket")
+
+
+def usual_leaders(led: DataFrame, least_meetings: int) -> DataFrame:
+    """Pair each id ``a`` with the leader ``b`` that it meets in most buckets, if that is often enough."""
+    meetings = led.where("id != leader").groupBy(F.col("id").alias("a"), "leader").count()
+    often = meetings.where(F.col("count") >= least_meetings)
+    return often.groupBy("a").agg(F.min(F.struct(-F.col("count"), "leader"))["leader"].alias("b"))
+
+
+def in_mixed_buckets(members: DataFrame, group: str) -> DataFrame:
+    """The rows of each ``bucket`` that holds several groups; those not in its largest one are ``outside``."""
+    largest = F.max(F.struct("count", group))[group].alias("largest")
+    mixed = summary_to_join(members.groupBy("bucket", group).count(), "bucket", largest, F.count("*").alias("groups"))
+    of_mixed = members.join(mixed.where("groups > 1"), "bucket")
+    return of_mixed.selectExpr(*members.columns, f"{group} != largest AS outside")
+
+
 def _tile_heads(batch: pa.RecordBatch) -> np.ndarray:
     return run_heads(*numpy_columns(batch, *_TILE))
 

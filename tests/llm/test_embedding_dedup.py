@@ -27,7 +27,8 @@ def test_links_and_components_are_those_of_all_pairs(spark):
     centres = draw.standard_normal((3, 48))
     chain = [np.cos(angle) * centres[1] + np.sin(angle) * centres[2] for angle in np.arange(0, 3, 0.3)]
     vectors = np.vstack([centres[0] + 0.3 * draw.standard_normal((80, 48)), chain, draw.standard_normal((40, 48))])
-    vectors = draw.permutation(np.vstack([vectors, vectors[[0] * 20 + [85, 100]]]))
+    near_copies = vectors[[1] * 40 + [2] * 15 + [85] * 9] + 0.1 * draw.standard_normal((64, 48))
+    vectors = draw.permutation(np.vstack([vectors, near_copies, vectors[[0] * 20 + [85, 100]]]))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.9
     least = least_linked(range(len(units)), np.argwhere(linked).tolist())
@@ -41,6 +42,11 @@ def test_recall_holds_at_the_threshold_and_nothing_below_it_is_linked(spark):
     assert links.max() == 1 and links[:1400].mean() >= 0.98 and not links[1400:].any()
 
 
+def test_a_large_group_of_near_copies_is_counted_without_its_pairs(spark):
+    vectors = 1 + 0.03 * np.random.default_rng(3).standard_normal((20_000, 16))
+    assert {row[1:3] for row in grouped(spark, enumerate(vectors.tolist()))} == {(19_999, 0)}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
     rows = [*enumerate(odd), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1.0]), (22, [1.0, 0.0, 0.0])]
