@@ -25,7 +25,6 @@ DEFAULT_CELLS = 18
 
 # A table has one part for each cell of a digest. A cell sums ones, digests and check values, modulo 2^64.
 _PARTS = 3
-_COUNT, _DIGEST, _CHECK = range(3)
 
 
 class _Entries(NamedTuple):
@@ -73,7 +72,8 @@ def _tables(entries: _Entries, rows: int, cells: int) -> np.ndarray:
 
 
 def _sizes(tables: np.ndarray) -> np.ndarray:
-    return tables[_COUNT].sum(axis=1).astype(np.int64) // _PARTS
+    counts, _, _ = tables
+    return counts.sum(axis=1).astype(np.int64) // _PARTS
 
 
 def _peel(tables: np.ndarray) -> tuple[_Entries, np.ndarray]:
