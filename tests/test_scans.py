@@ -3,7 +3,6 @@
 import re
 from collections.abc import Iterator
 
-import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
