@@ -9,7 +9,8 @@ on either side. A chunk's transfer matrix holds the best weight from each state
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ SPACE_MARK = "▁"
 # Appended to a model's protocol buffer, this sets normalizer_spec.add_dummy_prefix to false.
 _NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
 _UNKNOWN_PENALTY = 10.0
+_REMEMBERED_PAIRS = 1 << 16
 
 State = tuple[int, int]
 Matrix = dict[tuple[State, State], float]
@@ -35,6 +37,23 @@ class Chunk(NamedTuple):
     stop: int
 
 
+def _state_at(border: int, span: Span) -> State:
+    return border - span[0], span[1] - border
+
+
+def _exit_state(chunk: Chunk, span: Span) -> State:
+    return _state_at(chunk.stop, span) if chunk.stop < len(chunk.text) else OUTSIDE
+
+
+def _maxima[Key](weighted: Iterable[tuple[Key, float]]) -> dict[Key, float]:
+    """The greatest weight of each key, which is what adding means in max-plus algebra."""
+    best = {}
+    for key, weight in weighted:
+        if key not in best or weight > best[key]:
+            best[key] = weight
+    return best
+
+
 class Lattice:
     """The pieces of a model, written with plain spaces. Texts must already have their leading space."""
 
@@ -51,8 +70,9 @@ class Lattice:
             self._is_bpe = not pieces.nbest_encode_as_ids("a", 2)
         except RuntimeError:
             self._is_bpe = True
+        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._are_compatible)
 
-    def _may_follow(self, left: str, right: str) -> bool:
+    def _are_compatible(self, left: str, right: str) -> bool:
         if not self._is_bpe:
             return True
         encode = self.processor.encode
@@ -73,59 +93,54 @@ class Lattice:
         )
         return first, last
 
-    def _best_paths(self, chunk: Chunk, entry: State) -> dict[State, tuple[float, list[Span]]]:
-        """For each exit state, the weight and the spans of the best path that starts in the ``entry`` state.
+    def _steps(self, chunk: Chunk, entries: Sequence[Span]) -> Iterator[tuple[Span, float, list[Span]]]:
+        """From left to right, each span that a path from ``entries`` reaches, its score and the spans it may follow.
 
-        The closed stretch counts as a single span of weight 0, since it adds the same to every path.
+        The closed stretch counts as a single span of score 0, since it adds the same to every path.
         """
-        text, closed = chunk.text, self._closed_stretch(chunk)
-        first = (chunk.start - entry[0], chunk.start + entry[1])
-        best: dict[Span, tuple[float, Span]] = {first: (0.0, first)}
-        ending = defaultdict(list, {first[1]: [first]})
+        text, closed, ending = chunk.text, self._closed_stretch(chunk), defaultdict(list)
+        for span in entries:
+            ending[span[1]].append(span)
         while ending and (at := min(ending)) < chunk.stop:
-            arrived = ending.pop(at)
+            arrived = [(last, text[last[0] : at]) for last in ending.pop(at)]
             is_closed = at == closed[0] < closed[1]
             for span in [closed] if is_closed else self._pieces_from(text, at):
-                piece = text[slice(*span)]
-                score = 0.0 if is_closed else self.scores.get(piece, self._unknown_score)
-                allowed = [last for last in arrived if is_closed or self._may_follow(text[slice(*last)], piece)]
-                if allowed:
-                    best[span] = max((best[last][0] + score, last) for last in allowed)
+                piece = text[at : span[1]]
+                if allowed := [last for last, before in arrived if is_closed or self._may_follow(before, piece)]:
                     ending[span[1]].append(span)
-        paths = {}
-        for span in sorted((span for spans in ending.values() for span in spans), key=best.get):
-            state = (chunk.stop - span[0], span[1] - chunk.stop) if chunk.stop < len(text) else OUTSIDE
-            paths[state] = (best[span][0], path := [])
-            while span != first:
-                path.append(span)
-                span = best[span][1]
-            path.reverse()
-        return paths
+                    yield span, 0.0 if is_closed else self.scores.get(piece, self._unknown_score), allowed
 
     def transfer_matrix(self, chunk: Chunk) -> Matrix:
-        """The chunk's finite weights from entry to exit states."""
-        covering = (span for start in range(chunk.start) for span in self._pieces_from(chunk.text, start))
-        entries = [(chunk.start - start, stop - chunk.start) for start, stop in covering if stop >= chunk.start]
-        return {
-            (entry, state): weight
-            for entry in entries or [OUTSIDE]
-            for state, (weight, _) in self._best_paths(chunk, entry).items()
-        }
+        """The chunk's finite weights from entry to exit states, in one sweep for all entries."""
+        before = (span for start in range(chunk.start) for span in self._pieces_from(chunk.text, start))
+        entries = [span for span in before if span[1] >= chunk.start] or [(0, 0)]
+        weights = {span: {_state_at(chunk.start, span): 0.0} for span in entries}
+        for span, score, allowed in self._steps(chunk, entries):
+            arriving = (item for last in allowed for item in weights[last].items())
+            weights[span] = _maxima((entry, so_far + score) for entry, so_far in arriving)
+        leaving = ((_exit_state(chunk, span), by_entry) for span, by_entry in weights.items() if span[1] >= chunk.stop)
+        return _maxima(((entry, state), weight) for state, by_entry in leaving for entry, weight in by_entry.items())
 
     def backtrace(self, chunk: Chunk, entry: State, exit_state: State) -> list[str]:
         """The pieces that start in a chunk on its best path between two states, with the closed stretch in one."""
-        return [chunk.text[start:stop] for start, stop in self._best_paths(chunk, entry)[exit_state][1]]
+        first = (chunk.start - entry[0], chunk.start + entry[1])
+        best: dict[Span, tuple[float, Span]] = {first: (0.0, first)}
+        for span, score, allowed in self._steps(chunk, [first]):
+            best[span] = max((best[last][0] + score, last) for last in allowed)
+        leaving = (span for span in best if span[1] >= chunk.stop and _exit_state(chunk, span) == exit_state)
+        span, pieces = max(leaving, key=best.get), []
+        while span != first:
+            pieces.append(chunk.text[slice(*span)])
+            span = best[span][1]
+        return pieces[::-1]
 
 
 def max_plus_product(left: Matrix, right: Matrix) -> Matrix:
     """The transfer matrix of two consecutive stretches. The product is associative."""
-    onward, product = defaultdict(list), {}
+    onward = defaultdict(list)
     for (middle, last), weight in right.items():
         onward[middle].append((last, weight))
-    for (first, middle), weight in left.items():
-        for last, more in onward[middle]:
-            product[first, last] = max(product.get((first, last), -float("inf")), weight + more)
-    return product
+    return _maxima(((first, last), a + b) for (first, middle), a in left.items() for last, b in onward[middle])
 
 
 def border_states(matrices: Sequence[Matrix]) -> list[State]:
