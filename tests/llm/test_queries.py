@@ -1,6 +1,7 @@
 """The queries that learn from the sample tables, judged on the rows that they hold out."""
 
 import zlib
+from pathlib import Path
 
 import pandas as pd
 
@@ -14,9 +15,11 @@ def held_out(result: pd.DataFrame, folds: int, fold: int) -> pd.DataFrame:
 
 
 def test_toxic_documents_are_caught_and_clean_ones_left_alone(spark, sample_dir):
-    scores = held_out(local(queries.toxicity_scores(spark, sample_dir)), 5, 0)
-    rates = scores.merge(pd.read_parquet(f"{sample_dir}/labels.parquet")).groupby("toxic").predicted.mean()
-    assert rates[0] <= 0.05 and rates[1] >= 0.7
+    # The smaller sample has three or four toxic examples in some languages, too few to tell their terms from chance.
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    scores = held_out(local(queries.toxicity_scores(spark, data_dir)), 5, 0)
+    rates = scores.merge(pd.read_parquet(f"{data_dir}/labels.parquet")).groupby("toxic").predicted.mean()
+    assert rates[0] <= 0.02 and rates[1] >= 0.85
 
 
 def test_languages_are_recognised(spark, sample_dir):
