@@ -79,7 +79,7 @@ def _sizes(tables: np.ndarray) -> np.ndarray:
 def _peel(tables: np.ndarray) -> tuple[_Entries, np.ndarray]:
     """Empty tables of differences as far as possible. Returns the entries of those emptied, and which they are."""
     cells = tables.reshape(3, -1)
-    found, suspects = [], np.flatnonzero(cells[_COUNT])
+    found, suspects = [], np.flatnonzero(cells[0])
     while not found or len(suspects):
         sign, digest, check = cells[:, suspects]
         alone = (np.abs(sign.view(np.int64)) == 1) & (mix(sign * digest) == sign * check)
