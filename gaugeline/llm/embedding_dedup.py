@@ -29,7 +29,7 @@ _ROUNDS = 3
 _LEAST_WIDTH = 64
 _VALUES_AT_ONCE = 1 << 16
 _TRIAL_PAIRS = 2000
-# Buckets per vector in each table, which keeps chance meetings per vector constant as the input grows.
+# The least number of buckets per vector in each table, which bounds the chance meetings per vector and table.
 _SPARSITY = 16
 _ROUNDING = 1e-12
 
