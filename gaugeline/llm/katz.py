@@ -272,10 +272,14 @@ def _fit_levels(arriving: DataFrame, order: int, layout: Layout) -> tuple[_Level
 
 
 def _ask(records: np.ndarray, level: _Level, layout: Layout) -> Iterator[Packet]:
-    """Send records of a document and an n-gram to the shards of a level that know the n-grams."""
+    """Send records of a document and an n-gram to the shards of a level that know the n-grams.
+
+    As many senders as there are shards share a set of tasks, so a corpus far larger than the model gets more of them.
+    """
     sender = TaskContext.get().partitionId()
+    first_lane = sender - sender % layout.shards
     for packet in packets.deal("questions", records, layout.shards_of(records[1:]), keyed=True):
-        yield packet._replace(lane=sender % level.lanes.get(packet.shard, 1))
+        yield packet._replace(lane=first_lane + sender % level.lanes.get(packet.shard, 1))
 
 
 def _questions(docs: DataFrame, level: _Level, layout: Layout) -> DataFrame:

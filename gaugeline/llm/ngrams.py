@@ -129,8 +129,9 @@ def plan_layout(texts: DataFrame, order: int, shard_tokens: int, max_frequent: i
     frequent = pd.Index(ranked["hash"].to_numpy().view(np.uint64))
 
     tokens = counted.agg(F.max("count")).first()[0] or 0
-    tasks = shuffle_partitions(spark)
-    shards = tasks * max(1, math.ceil(tokens / shard_tokens / tasks))
+    # Every shard sends packets to every other, so there are no more of them than the tokens or the cores call for.
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    shards = max(math.ceil(tokens / shard_tokens), cores)
     crowded = counted.where(~F.col("is_word") & (F.col("count") > tokens / shards / 4))
     contexts = [[], *(row.words for row in crowded.orderBy(F.desc("count"), "words").limit(max_crowded).collect())]
     keys = [keys_of(_coded(np.array(words, np.int64).view(np.uint64), frequent)[:, None]) for words in contexts]
