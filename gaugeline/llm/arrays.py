@@ -67,6 +67,12 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)]))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle Python workers, and each would sit on its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _row_bytes(*columns: pa.Array) -> np.ndarray:
     return sum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) for column in columns) + _ROW_BYTES
 
@@ -76,11 +82,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     for batch in batches:
         for rows in portions(_row_bytes(batch["text"]), limit):
             yield batch[rows]
+    release_memory()
 
 
 def in_slices(compute: Callable[..., pa.Array], *texts: pa.Array, limit: int = SLICE_BYTES) -> pa.Array:
     """Apply a function of text columns to slices of about ``limit`` bytes and join its results."""
     results = [compute(*(column[rows] for column in texts)) for rows in portions(_row_bytes(*texts), limit)]
+    release_memory()
     return pa.concat_arrays(results)
 
 

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import SLICE_BYTES, list_array, run_heads
+from gaugeline.llm.arrays import SLICE_BYTES, list_array, release_memory, run_heads
 from gaugeline.llm.frames import shuffle_partitions
 
 SCHEMA = "kind string, shard long, lane long, tag long, data binary"
@@ -110,6 +110,7 @@ def for_each_shard(
         rows = (Packet(*(value.as_py() for value in row)) for batch in batches for row in zip(*batch.columns))
         for shard, of_shard in groupby(rows, attrgetter("shard")):
             yield from handle(shard, of_shard)
+        release_memory()
 
     tasks = shuffle_partitions(packets.sparkSession)
     dealt = packets.select(*Packet._fields).repartitionById(tasks, F.expr(f"int((shard + lane) % {tasks})"))

@@ -193,6 +193,7 @@ class PieceTokenizer:
                 decoder = decoder or _Decoder(model.value)
                 sizes = lists.value_lengths().to_numpy() + 1
                 yield pa.concat_arrays([decoder.decode(lists[rows]) for rows in arrays.portions(sizes, _IDS_AT_ONCE)])
+            arrays.release_memory()
 
         text = decoded(F.coalesce(ids, F.array()).cast("array<int>")).cast("string")
         return F.when(F.isnotnull(ids), F.make_valid_utf8(text))
