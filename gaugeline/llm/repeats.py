@@ -249,7 +249,8 @@ def remove_repeats(
     found = _repeated_spans(texts, window, shard_bytes, lane_segments).groupBy(*_DOCUMENT)
     found = found.agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     spans = stored(found.withColumn("spans", F.arrow_udf(_maximal_spans, span_list)("spans")), "repeated-spans")
-    marked = texts.join(spans, _DOCUMENT, "left").select(
+    # Spans grow with the corpus and are far larger in memory than on disk, so they are never left to be broadcast.
+    marked = texts.join(spans.hint("merge"), _DOCUMENT, "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array().cast(span_list)).alias("spans"),
