@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm import arrays
 from gaugeline.llm.frames import shuffle_partitions, stored
-from gaugeline.llm.tiles import Pairs, compare_in_buckets
+from gaugeline.llm.tiles import Pairs, compare_in_buckets, in_mixed_buckets, usual_leaders, with_leaders
 from gaugeline.operators.graphs import connected_components
 from gaugeline.operators.skew import summary_to_join
 
@@ -137,7 +137,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: MinHash) -> DataFram
             union = sum(sizes for _, sizes in sides) - shared
             yield batch.select(["a", "b"]).filter(settings.reached(shared, union))
 
-    with_texts = pairs.select("a", "b").join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other"), "b")
+    with_texts = pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other"), "b")
     return with_texts.mapInArrow(verify, "a long, b long")
 
 
@@ -149,7 +149,7 @@ def _likely_links(rows: pa.RecordBatch, pairs: Pairs, settings: MinHash, quota:
     ids, components, seeks, sizes = arrays.numpy_columns(rows, "id", "component", "seeks", "n_shingles")
     low_bytes, parities = arrays.matrix_of(rows["low_bytes"], np.uint8), arrays.matrix_of(rows["parities"], np.uint64)
     least_agreement = settings.bins * settings.threshold - math.sqrt(settings.bins * math.log(1 / _MISS) / 2)
-    found = [(ids[:0], ids[:0], seeks[:0])]
+    buckets, found = rows["bucket"].to_numpy(), [(ids[:0], ids[:0], ids[:0], seeks[:0])]
     for a, b in pairs:
         possible = (components[a] != components[b]) & (~seeks[b] | (ids[b] < ids[a]))
         possible &= settings.reached(np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b]))
@@ -162,8 +162,8 @@ def _likely_links(rows: pa.RecordBatch, pairs: Pairs, settings: MinHash, quota:
         a, b = a[order], b[order]
         first, end = np.searchsorted(a, a), np.searchsorted(a, a, side="right")
         chosen = np.arange(len(a)) - first < quota
-        found.append((ids[a[chosen]], ids[b[chosen]], (end - first > quota)[chosen]))
-    return pa.record_batch([np.concatenate(column) for column in zip(*found)], ["a", "b", "more"])
+        found.append((ids[a[chosen]], ids[b[chosen]], buckets[a[chosen]], (end - first > quota)[chosen]))
+    return pa.record_batch([np.concatenate(column) for column in zip(*found)], ["a", "b", "bucket", "more"])
 
 
 def _open_pairs(shared: DataFrame, labels: DataFrame, sketches: DataFrame, settings: MinHash, quota: int) -> DataFrame:
@@ -171,35 +171,30 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, sketches: DataFrame, setti
     members = shared.join(labels.withColumnRenamed("node", "id"), "id", "left").selectExpr(
         "bucket", "id", "coalesce(component, id) AS component"
     )
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    sizes = members.groupBy("bucket", "component").count()
-    mixed = summary_to_join(sizes, "bucket", largest, F.count("*").alias("components")).where("components > 1")
-    roles = stored(members.join(mixed, "bucket").selectExpr(*members.columns, "component != largest AS seeks"), "roles")
-    roles = roles.withColumn("offers", F.lit(True))
+    mixed = stored(in_mixed_buckets(members, "component"), "mixed-buckets")
+    roles = mixed.selectExpr(*members.columns, "outside AS seeks", "true AS offers")
     details = sketches.select("id", "n_shingles", "low_bytes", "parities")
     search = partial(_likely_links, settings=settings, quota=quota)
-    found = compare_in_buckets(roles, details, search, "a long, b long, more boolean", settings.lane_rows)
-    return found.groupBy("a", "b").agg(F.max("more").alias("more"))
+    return compare_in_buckets(roles, details, search, "a long, b long, bucket long, more boolean", settings.lane_rows)
 
 
 def _components(sketches: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
     """The ``component`` of each linked representative (``node``) but the least of each."""
     spread = sketches.select("id", "buckets").repartition(shuffle_partitions(sketches.sparkSession), "id")
     visits = spread.select("id", F.explode("buckets").alias("bucket"))
-    leaders = summary_to_join(visits, "bucket", F.min("id").alias("leader"), F.count("*").alias("crowd"))
-    shared = stored(visits.join(leaders.where("crowd > 1").drop("crowd"), "bucket"), "shared-buckets")
+    shared = stored(with_leaders(visits), "shared-buckets")
     texts = stored(texts.join(shared.select("id").distinct(), "id", "left_semi").distinct(), "compared-texts")
-    meetings = shared.where("id != leader").groupBy(F.col("id").alias("a"), "leader").count()
-    usual = meetings.where(F.col("count") >= min(_LEADER_BANDS, settings.bands)).groupBy("a")
-    to_leaders = usual.agg(F.min(F.struct(-F.col("count"), "leader"))["leader"].alias("b"))
+    to_leaders = usual_leaders(shared, min(_LEADER_BANDS, settings.bands))
     labels = connected_components(stored(_verified(to_leaders, texts, settings), "links"))
-    quota, more = _FIRST_QUOTA, True
-    while more:
-        pairs = stored(_open_pairs(shared, labels, sketches, settings, quota), "open-pairs")
-        count, more = pairs.agg(F.count("*"), F.max("more")).first()
-        if count and not (links := stored(_verified(pairs, texts, settings), "links")).isEmpty():
+    quota = _FIRST_QUOTA
+    while not (pairs := stored(_open_pairs(shared, labels, sketches, settings, quota), "open-pairs")).isEmpty():
+        links = stored(_verified(pairs.select("a", "b").distinct(), texts, settings), "links")
+        if not links.isEmpty():
             labels = connected_components(links.union(labels.select("node", "component")))
-        quota *= _QUOTA_GROWTH
+        unfinished = pairs.where("more").select("bucket")
+        if unfinished.isEmpty():
+            break
+        shared, quota = shared.join(summary_to_join(unfinished, "bucket"), "bucket"), quota * _QUOTA_GROWTH
     return labels
 
 
