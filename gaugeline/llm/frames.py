@@ -1,11 +1,18 @@
 """Spark helpers that the corpus operators share."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.session import scratch_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Once a table is written, nothing can need the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, outside the heap, on its way to Python. This is about two slices of work.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 # Small row groups keep tables of texts and sketches splittable, and a reader's batch of them small.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 8 << 20}
 
@@ -31,14 +38,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def write_step(rows: DataFrame, folder: str, *partition_by: str) -> None:
-    """Write a table, and have Spark release the shuffle files that led to it, which nothing can need again."""
+    """Write a table, with settings that spare disk and memory while it is computed."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in _STEP_SETTINGS.items():
+            restore.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).mode("append").parquet(folder)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
