@@ -180,12 +180,14 @@ def _contexts(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _merged(arriving: Iterator[Packet]) -> np.ndarray:
     """Add up the counts of a shard's n-grams, and order them by context and contexts by their last word."""
-    records = []
-    for more in packets.gather(arriving, _MERGED_AT_ONCE):
-        more = np.concatenate([*records, more], axis=1) if records else more
-        records = [tally(more[:-1], more[-1])[0]]
-    contexts, last_words = (pd.factorize(keys_of(words))[0] for words in (records[0][:-2], records[0][-3:-2]))
-    return records[0].take(np.argsort(last_words << 32 | contexts), axis=1)
+
+    def add(total: np.ndarray | None, more: np.ndarray) -> np.ndarray:
+        both = more if total is None else np.concatenate([total, more], axis=1)
+        return tally(both[:-1], both[-1])[0]
+
+    records = reduce(add, packets.gather(arriving, _MERGED_AT_ONCE), None)
+    contexts, last_words = (pd.factorize(keys_of(words))[0] for words in (records[:-2], records[-3:-2]))
+    return records.take(np.argsort(last_words << 32 | contexts), axis=1)
 
 
 def _collected_sums(partial: DataFrame, fields: int) -> tuple[np.ndarray, np.ndarray]:

@@ -35,29 +35,35 @@ class Packet(NamedTuple):
     data: bytes
 
 
+def _short_bytes(values: np.ndarray) -> list[np.ndarray]:
+    """Views of the three low bytes of little-endian numbers. A shard's table is too large to copy for each."""
+    return [values.view(np.uint8)[place::8] for place in range(3)]
+
+
 def pack(records: np.ndarray, keyed: bool = False) -> bytes:
     """Compress records. In ``keyed`` ones the first field changes little, and its differences are stored."""
-    values = records.flatten()
+    values = records.astype("<u8", order="C").reshape(-1)
     if keyed:
         values[1 : records.shape[1]] = np.diff(records[0])
-    short = np.minimum(values, _ESCAPE).astype(np.uint32)
+    escaped = values[values >= _ESCAPE]
+    np.minimum(values, _ESCAPE, out=values)
     stream = zstandard.ZstdCompressor(level=1).compressobj()
     parts = [bytes([len(records), keyed]), records.shape[1].to_bytes(6)]
     # Each byte of each field gets a block, and so a code, of its own.
-    for shift in (0, 8, 16):
-        for plane in (short >> shift).astype(np.uint8).reshape(records.shape):
+    for planes in _short_bytes(values):
+        for plane in planes.copy().reshape(records.shape):
             parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, stream.compress(values[short == _ESCAPE]), stream.flush()])
+    return b"".join([*parts, stream.compress(escaped), stream.flush()])
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The records that ``pack`` was given."""
     fields, keyed, count = data[0], data[1], int.from_bytes(data[2:8])
-    raw = zstandard.ZstdDecompressor().decompressobj().decompress(data[8:])
-    low, middle, high = np.frombuffer(raw, np.uint8, 3 * fields * count).reshape(3, -1).astype(np.uint32)
-    short = low | middle << 8 | high << 16
-    values = short.astype(np.uint64)
-    values[short == _ESCAPE] = np.frombuffer(raw, np.uint64, offset=3 * fields * count)
+    raw = zstandard.ZstdDecompressor().decompressobj().decompress(memoryview(data)[8:])
+    values = np.zeros(fields * count, "<u8")
+    for place, planes in enumerate(_short_bytes(values)):
+        planes[:] = np.frombuffer(raw, np.uint8, len(values), offset=place * len(values))
+    values[values == _ESCAPE] = np.frombuffer(raw, "<u8", offset=3 * len(values))
     records = values.reshape(fields, count)
     if keyed:
         records[0] = np.cumsum(records[0])
