@@ -140,12 +140,18 @@ class Words(NamedTuple):
     distinct: pa.Array
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Lower-case A to Z and split texts without nulls at ASCII white space."""
+def flat_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Lower-case A to Z and split texts without nulls at ASCII white space: all words, and each text's number."""
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
     has_words = pc.binary_length(trimmed).to_numpy() > 0
     words = pc.ascii_split_whitespace(trimmed.filter(has_words))
     lengths = np.zeros(len(texts), np.int64)
     lengths[has_words] = pc.list_value_length(words).to_numpy()
-    encoded = words.flatten().dictionary_encode()
+    return words.flatten(), lengths
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The ``flat_words`` of texts, for work that is done once for each distinct word."""
+    words, lengths = flat_words(texts)
+    encoded = words.dictionary_encode()
     return Words(lengths, encoded.indices.to_numpy(), encoded.dictionary)

@@ -24,17 +24,27 @@ BEGIN, END, _FIRST_RANK = range(3)
 # Crowded contexts show among the contexts of every so many tokens.
 _PROBE_STRIDE = 509
 _TALLIED_WORDS = 1 << 21
+# A word of this many bytes fits into two 64-bit numbers together with its size.
+_SHORT_WORD = 15
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def _word_hashes(words: pa.Array) -> np.ndarray:
-    return arrays.hash_strings(words) | np.uint64(1 << 63)
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each whole word that is no rank. Only the rare long words are hashed one by one."""
+    data, offsets = arrays.flat_bytes(words)
+    starts, sizes, padded = offsets[:-1], np.diff(offsets), np.pad(data, (0, 16))
+    number_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    head, tail = (number_at[skipped:][starts] & _LOW_BYTES.take(sizes - skipped, mode="clip") for skipped in (0, 8))
+    hashes, is_long = arrays.mix(arrays.mix(head) ^ tail ^ sizes.view(np.uint64) << 56), sizes > _SHORT_WORD
+    hashes[is_long] = arrays.hash_strings(words.filter(is_long))
+    return hashes | np.uint64(1 << 63)
 
 
-def _ngrams(words: arrays.Words, codes: np.ndarray, order: int) -> np.ndarray:
+def _ngrams(codes: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
     """The n-gram that ends in each token. A text's tokens are its words and an end, and it starts from BEGIN marks."""
-    starts = arrays.offsets_of(words.lengths + order)
+    starts = arrays.offsets_of(lengths + order)
     padded = np.full(starts[-1], BEGIN, np.uint64)
-    padded[arrays.ranges(starts[:-1] + order - 1, words.lengths)] = codes.take(words.indices)
+    padded[arrays.ranges(starts[:-1] + order - 1, lengths)] = codes
     padded[starts[1:] - 1] = END
     is_token = np.ones(len(padded), bool)
     is_token[starts[:-1, None] + np.arange(order - 1)] = False
@@ -67,8 +77,8 @@ class Layout:
 
     def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-grams of all tokens of some texts, and each text's number of tokens."""
-        words = arrays.split_words(texts)
-        return _ngrams(words, _coded(_word_hashes(words.distinct), self.frequent_words.value), order), words.lengths + 1
+        words, lengths = arrays.flat_words(texts)
+        return _ngrams(_coded(word_hashes(words), self.frequent_words.value), lengths, order), lengths + 1
 
     def is_crowded(self, context_keys: np.ndarray) -> np.ndarray:
         """Whether the n-grams of each context may lie in several shards."""
@@ -105,10 +115,11 @@ def _frequencies(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
 
     seen = []
     for batch in arrays.text_slices(batches, SLICE_BYTES):
-        words = arrays.split_words(batch["text"])
-        hashes = _word_hashes(words.distinct)
-        seen.append((hashes, np.bincount(words.indices)))
-        probed = _ngrams(words, hashes, order)[:-1, ::_PROBE_STRIDE]
+        words, lengths = arrays.flat_words(batch["text"])
+        hashes = word_hashes(words)
+        places, distinct = pd.factorize(hashes)
+        seen.append((distinct, np.bincount(places)))
+        probed = _ngrams(hashes, lengths, order)[:-1, ::_PROBE_STRIDE]
         for dropped in range(order):
             yield rows(False, tally(probed[dropped:], np.full(probed.shape[1], _PROBE_STRIDE))[0])
         if sum(len(hashes) for hashes, _ in seen) > _TALLIED_WORDS:

@@ -131,7 +131,8 @@ def _summed(keys: np.ndarray, values: Iterable[np.ndarray]) -> np.ndarray:
 
 def partial_sums(keys: np.ndarray, values: Iterable[np.ndarray], shards: int, tag: int = 0) -> Iterator[Packet]:
     """Sum columns of numbers by key, into packets of the kind ``sums`` for ``add_up``."""
-    records = _summed(keys, values)
+    runs = np.flatnonzero(run_heads(keys))
+    records = _summed(keys[runs], (np.add.reduceat(column, runs, dtype=float) for column in values))
     return deal("sums", records, pd.util.hash_array(records[0]) % shards, tag, keyed=True)
 
 
