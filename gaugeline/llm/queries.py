@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.llm.decontamination import find_contamination
 from gaugeline.llm.embedding_dedup import near_duplicate_vectors
 from gaugeline.llm.frames import fold, read_table
 from gaugeline.llm.html_extraction import extract_main_text
@@ -10,6 +11,7 @@ from gaugeline.llm.katz import train_katz
 from gaugeline.llm.language_id import fit_languages
 from gaugeline.llm.minhash import MinHash, near_duplicate_groups
 from gaugeline.llm.mixing import cyclic_weights, mix_sources
+from gaugeline.llm.postings import build_index
 from gaugeline.llm.repeats import remove_repeats
 from gaugeline.llm.tokenization import PieceTokenizer
 from gaugeline.llm.toxicity import fit_toxicity
@@ -77,3 +79,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The piece ids of every document, and whether decoding them gives its text back."""
     return PieceTokenizer.load(spark, model_path).encode_checked(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of every document that repeat ten consecutive words of a benchmark item, and the items concerned."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    return find_contamination(index, read_table(spark, data_dir, "benchmark"), width=10).selectExpr(
+        *("doc_id", "n_words", "n_hit", "bigint(size(items)) AS n_items"),
+        "sha2(array_join(sort_array(CAST(items AS array<string>)), ','), 256) AS items_sha256",
+        *("contaminated", "items", "spans"),
+    )
