@@ -57,13 +57,18 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses when all passages of 400 bytes that occur twice are removed."""
+    """What every document loses, and the ``text`` that is left, when all passages of 400 bytes that occur twice go.
+
+    The digest covers the remaining bytes as they are. In the text, the rest of a cut character is a replacement one.
+    """
     return remove_repeats(read_table(spark, data_dir, "documents"), window=400).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "make_valid_utf8(string(kept)) AS text",
+        "spans",
     )
 
 
