@@ -7,6 +7,7 @@ estimates the cross-entropy, and the language with the lowest wins.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from gaugeline.llm.frames import valid_text
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
-# Texts are laid out in strips that are parsed side by side; a phrase ends with its strip in every language alike.
+# Texts are laid out in strips that are parsed side by side. Their width changes no count.
 STRIP_BYTES = 256
 _SLICE_BYTES = 8 << 20
 _PADDING, _SPACE = 0, 32
@@ -87,23 +88,46 @@ def _parser(edges: np.ndarray) -> tuple[bytes, np.ndarray]:
     return columns.tobytes(), table
 
 
+def _parse_strips(table: np.ndarray, steps: np.ndarray, continued: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each strip's phrases, and the strips after which these counts cannot be trusted.
+
+    All strips are first parsed from a fresh start. Those that are ``continued`` from another are then taken up in the
+    state in which that one ended, but only until both parses agree, as they mostly do within a word or two.
+    """
+    idle, moves = table.shape[1] ** 2, table.reshape(-1)
+    states, phrases = np.full(steps.shape[1], idle, np.int32), np.zeros(steps.shape[1], np.int16)
+    for step in steps:
+        states = moves.take(states + step)
+        phrases += states < idle
+    both = np.stack([states[continued - 1], np.full(len(continued), idle)])
+    for step in steps:
+        both = moves.take(both + step[continued])
+        phrases[continued] += np.subtract(*(both < idle), dtype=np.int16)
+        continued, both = continued[both[0] != both[1]], both[:, both[0] != both[1]]
+    return phrases, continued
+
+
+def _parse_in_turn(table: np.ndarray, columns: bytes) -> int:
+    idle, moves = table.shape[1] ** 2, memoryview(table.reshape(-1))
+    return sum(state < idle for state in accumulate(columns, lambda state, column: moves[state + column], initial=idle))
+
+
 def count_phrases(texts: Sequence[np.ndarray], automata: Sequence[np.ndarray]) -> np.ndarray:
-    """How many phrases each automaton (row) needs for each non-empty text (column)."""
+    """How many phrases, of any length, each automaton (row) needs for each non-empty text (column)."""
     first_strips = offsets_of(np.array([-(-len(text) // STRIP_BYTES) for text in texts]))
     strips = np.full(first_strips[-1] * STRIP_BYTES, _PADDING, np.uint8)
     for start, text in zip(first_strips * STRIP_BYTES, texts):
         strips[start : start + len(text)] = text
-    steps = strips.reshape(-1, STRIP_BYTES).T.tobytes()
-    counts = []
-    for edges in automata:
-        columns, table = _parser(edges)
-        idle, moves = table.shape[1] ** 2, table.reshape(-1)
-        states, phrases = np.full(first_strips[-1], idle, np.int32), np.zeros(first_strips[-1], np.int16)
-        for step in np.frombuffer(steps.translate(columns), np.uint8).reshape(STRIP_BYTES, -1):
-            states = moves.take(states + step)
-            phrases += states < idle
-        counts.append(np.add.reduceat(phrases, first_strips[:-1], dtype=np.int64))
-    return np.array(counts)
+    steps, continued = strips.reshape(-1, STRIP_BYTES).T.tobytes(), np.setdiff1d(np.arange(first_strips[-1]), first_strips)
+    counts = np.empty((len(automata), len(texts)), np.int64)
+    for row, (columns, table) in zip(counts, map(_parser, automata)):
+        in_columns = np.frombuffer(steps.translate(columns), np.uint8).reshape(STRIP_BYTES, -1)
+        phrases, unsettled = _parse_strips(table, in_columns, continued)
+        row[:] = np.add.reduceat(phrases, first_strips[:-1], dtype=np.int64)
+        # In periodic text the two parses may never agree.
+        for text in np.unique(np.searchsorted(first_strips, unsettled, side="right") - 1):
+            row[text] = _parse_in_turn(table, texts[text].tobytes().translate(columns))
+    return counts
 
 
 def _guesses(texts: pa.Array, model: "LanguageModel") -> pa.Array:
@@ -159,11 +183,12 @@ def fit_languages(
     Each language gets up to ``excerpts_per_language`` excerpts of ``excerpt_chars`` characters, and all together
     ``max_excerpts``. That bounds the broadcast model at three edges per sampled byte. Texts, and the place of the
     excerpt in each, are drawn by their hash, so copies count once and ids, other columns and row order not at all.
+    Of more languages than ``max_excerpts``, the sample has those with the most rows, ties going to the first name.
     """
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), valid_text("text").alias("text"))
-    slots = min(excerpts_per_language, max_excerpts // max(1, labelled.select("lang").distinct().count()))
-    if not slots:
-        raise ValueError("max_excerpts is less than the number of languages")
+    commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_excerpts)
+    slots = min(excerpts_per_language, max_excerpts // max(1, len(commonest)))
+    labelled = labelled.where(F.col("lang").isin([row.lang for row in commonest]))
     draw = F.xxhash64("text")
     start = F.pmod(F.shiftright(draw, 16), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
     excerpt = F.struct(draw, F.substring("text", start.cast("int"), excerpt_chars).alias("text"))

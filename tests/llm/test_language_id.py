@@ -1,18 +1,21 @@
 """Cross-parsing against a plain search for substrings, and guesses on held-out texts."""
 
+import math
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gaugeline.llm.language_id import STRIP_BYTES, count_phrases, fit_languages, suffix_automaton
+from gaugeline.llm.language_id import count_phrases, fit_languages, suffix_automaton
 from tests.llm.corpus import documents, prose
 
 
 def phrases_by_search(text: bytes, known: bytes) -> int:
     phrases = start = 0
     for at in range(len(text)):
-        if at % STRIP_BYTES == 0 or text[start : at + 1] not in known:
+        if at == 0 or text[start : at + 1] not in known:
             phrases, start = phrases + 1, at
     return phrases
 
@@ -29,6 +32,30 @@ def test_the_automaton_parses_into_the_longest_known_phrases(known, texts, repea
     assert counts.tolist() == [phrases_by_search(text, known.encode()) for text in texts]
 
 
+def test_a_phrase_may_be_as_long_as_the_text():
+    text = prose(0, 900).encode()
+    assert count_phrases([np.frombuffer(text, np.uint8)], [suffix_automaton(text)]).tolist() == [[1]]
+
+
+def test_guesses_equal_those_of_a_plain_parse(spark):
+    def normalised(text: str) -> bytes:
+        return re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text} ".lower().encode())
+
+    def entropy(text: str, lang: str) -> float:
+        return phrases_by_search(normalised(text), normalised(known[lang])) * math.log2(len(normalised(known[lang])))
+
+    known = {lang: prose(0, 400, lang) for lang in ("ka", "zu")}
+    model = fit_languages(documents(spark, [(0, text, lang) for lang, text in known.items()]), excerpt_chars=10_000)
+    mixed = [f"{prose(share, share, 'ka')}, {prose(share, 200 - share, 'zu')}" for share in range(60, 180, 3)]
+    expected = [min(known, key=lambda lang: entropy(text, lang)) for text in mixed]
+    assert [lang for lang, _ in guesses(spark, model, mixed)] == expected and len(set(expected)) == 2
+
+
+def test_of_too_many_languages_the_commonest_are_learned(spark):
+    docs = documents(spark, [(at, prose(at, 9), lang) for at, lang in enumerate("abccdde")])
+    assert fit_languages(docs, max_excerpts=3).languages == ("a", "c", "d")
+
+
 def test_unseen_and_odd_texts(spark):
     training = [(at, prose(at, 60, lang), lang) for at, lang in enumerate(["ka"] * 40 + ["zu"] * 4)]
     unusable = [(None, None, "xx"), (1, "12", "xx"), (2, "ka", None)]
