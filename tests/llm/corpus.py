@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return with_clashing_columns(frame(spark, rows, DOCUMENTS))
 
 
+def sample_texts(data_dir: str) -> list[tuple[int, str]]:
+    """The id and text of every document of a folder."""
+    return list(zip(*pq.read_table(f"{data_dir}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     """A result's rows as dictionaries."""
     return result.toArrow().to_pylist()

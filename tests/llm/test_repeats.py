@@ -1,5 +1,6 @@
 """Suffix arrays and the removal of repeated passages against plain sorting and counting."""
 
+import hashlib
 import random
 from collections import Counter
 from itertools import groupby, pairwise
@@ -10,9 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gaugeline.llm import queries
 from gaugeline.llm.repeats import remove_repeats
 from gaugeline.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
-from tests.llm.corpus import documents, prose, rows_of
+from tests.llm.corpus import documents, prose, rows_of, sample_texts
 
 
 def by_counting(rows: list[tuple], window: int) -> list[dict]:
@@ -65,3 +67,12 @@ def test_exactly_the_repeated_windows_go(spark, window, shard_bytes, lane_segmen
 
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
+
+
+def test_the_sample_corpus_loses_what_counting_all_windows_says(spark, sample_dir):
+    found = {row["doc_id"]: row for row in rows_of(queries.repeated_passages(spark, sample_dir))}
+    for row in by_counting(sample_texts(sample_dir), 400):
+        kept = row.pop("kept")
+        row |= {"n_removed": row["n_bytes"] - len(kept), "n_spans": len(row["spans"]), "text": kept.decode(errors="replace")}
+        assert found.pop(row["doc_id"]) == row | {"kept_sha256": hashlib.sha256(kept).hexdigest()}
+    assert not found
