@@ -198,6 +198,17 @@ def _components(sketches: DataFrame, texts: DataFrame, settings: MinHash) -> Dat
     return labels
 
 
+def _merged_by_id(groups: DataFrame, ids: DataFrame) -> DataFrame:
+    """Merge the components into which the rows of one id have fallen."""
+    shared = stored(ids.dropna().toDF("doc_id").groupBy("doc_id").count().where("count > 1"), "shared-ids")
+    if shared.isEmpty():
+        return groups
+    links = groups.join(shared, "doc_id", "left_semi").selectExpr("doc_id AS a", "component_id AS b").where("a != b")
+    merged = connected_components(stored(links.distinct(), "links")).withColumnRenamed("node", "component_id")
+    relabelled = groups.join(merged, "component_id", "left").withColumn("component_id", F.coalesce("component", "component_id"))
+    return relabelled.select(groups.columns)
+
+
 def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """Return each row's ``doc_id``, ``n_shingles``, ``component_id`` (the least linked id) and whether it is ``kept``.
 
@@ -213,8 +224,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     details = (F.first(name).alias(name) for name in sketched.drop("id", "digest").columns)
     distinct = stored(linkable.groupBy("digest").agg(F.min("id").alias("id"), *details), "representatives")
     classes = distinct.selectExpr("digest", "id AS node").join(_components(distinct, texts, settings), "node", "left")
-    return (
-        sketched.join(classes, "digest", "left")
-        .selectExpr("id AS doc_id", "n_shingles", "nvl2(id, coalesce(component, node, id), NULL) AS component_id")
-        .withColumn("kept", F.expr("doc_id <=> component_id"))
+    groups = sketched.join(classes, "digest", "left").selectExpr(
+        "id AS doc_id", "n_shingles", "nvl2(id, coalesce(component, node, id), NULL) AS component_id"
     )
+    return _merged_by_id(groups, sketched.select("id")).withColumn("kept", F.expr("doc_id <=> component_id"))
