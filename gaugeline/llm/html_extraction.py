@@ -1,13 +1,17 @@
 """The main text of web pages, by tag-path ratios (Wu, Li, Hu and Wu, 2013 and 2016).
 
 Blocks of one kind share the path of tags and classes that leads to them from the root. Prose shows in a path's
-totals: much text and punctuation, and much of both per block. A page is judged by itself, so nothing is shuffled.
+totals: much text and punctuation, and much of both per block. These ratios are fused, and then smoothed over similar
+paths and over the order of the page, so that a title, a lead or a table shares in the prose that it belongs to.
+
+Tags and class names are hints. They damp the smoothing at their element, and a name that calls furniture what the
+ratios show to be the article is overruled. A page is judged by itself, so nothing is shuffled.
 """
 
 import math
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -42,37 +46,46 @@ _BLOCKS = _CONTAINERS | set(
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
-# How tags, roles and the words of class names weigh the text below them.
-_LANDMARK_WEIGHTS = {
-    **dict.fromkeys("aside dialog footer menu nav".split(), 0.0),
-    **dict.fromkeys("alert alertdialog banner complementary contentinfo navigation search".split(), 0.0),
-    "header": 1e-4,
-    "form": 1e-3,
-    "article": 30.0,
-    "main": 30.0,
-}
-_FURNITURE_WEIGHT = 1e-4
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disclaimer discussion foot footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo recommended related replies reply share sharing side sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+# Tags and roles that HTML defines as the main text, and as anything but.
+_MAIN_LANDMARKS = {"article", "main"}
+_OTHER_LANDMARKS = set(
+    "alert alertdialog aside banner complementary contentinfo dialog footer menu nav navigation search".split()
+)
+# Words of class names that hint at adverts, and at any furniture.
+_ADVERT_WORDS = set(
+    "ad ads adsbygoogle advert advertisement advertising adverts anzeige publicidad publicite sponsor sponsored "
+    "werbung".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "alert banner breadcrumb breadcrumbs comentario comentarios comment commentaire commentaires comments consent "
+    "cookie cookies copyright disclaimer discussion foot footer form gdpr header kommentar kommentare masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply share "
+    "sharing side sidebar signup social subscribe toolbar topbar widget".split()
 )
 # First words of class names that describe a layout or a topic and not the element: has-sidebar, tag-social.
 _QUALIFIERS = {"category", "has", "is", "layout", "no", "tag", "with", "without"}
 
-# Gaussian weights of the blocks at these distances in page order.
-_KERNEL = {distance: 0.5 * math.exp(-(distance**2) / 8) for distance in (-2, -1, 1, 2)}
+# How much more a ratio counts inside a main landmark, and between the headline and the last prose.
+_LANDMARK_GAIN, _ENCLOSED_GAIN = 30.0, 4.0
+# The share of a ratio that smoothing carries into or out of a container, and of a main landmark.
+_ACROSS_CONTAINER, _ACROSS_LANDMARK = 0.3, 0.01
+
+
+def _words_of(names: str) -> set[str]:
+    parts = (re.findall("[a-z]+", name) for name in names.split())
+    return {word for part in parts if not _QUALIFIERS.intersection(part[:1]) for word in part}
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, repr=False)
 class _Path:
     """A path from the root to a block element, with the totals of all the blocks that it leads to."""
 
-    weight: float = 1.0
-    in_article: bool = False
-    container: "_Path | None" = None
-    outer: "_Path | None" = None
+    parent: "_Path | None" = None
+    tag: str = ""
+    in_main: bool = False
+    is_landmark: bool = False
+    is_excluded: bool = False
+    is_suspect: bool = False
     steps: dict = field(default_factory=dict)
     blocks: int = 0
     length: int = 0
@@ -82,30 +95,23 @@ class _Path:
     def step(self, tag: str, role: str, names: str) -> "_Path":
         """The path one element further down."""
         if (tag, role, names) not in self.steps:
-            parts = [re.findall("[a-z]+", name) for name in names.split()]
-            words = {word for part in parts if not _QUALIFIERS.intersection(part[:1]) for word in part}
-            # The header and the sections of an article are part of its flow.
-            own = {"header", "section", "td"} if self.in_article else set()
-            weight = 1.0 if tag in own and not role else _LANDMARK_WEIGHTS.get(role, _LANDMARK_WEIGHTS.get(tag, 1.0))
-            if (words - own) & _FURNITURE_WORDS:
-                weight = min(weight, _FURNITURE_WEIGHT)
-            elif self.in_article:
-                weight = min(weight, 1.0)
-            path = _Path(self.weight * weight, self.in_article or tag == "article", self.container, self.container)
-            if weight != 1.0 or tag in _CONTAINERS - own:
-                path.container = path
-            self.steps[tag, role, names] = path
+            is_landmark = bool(_MAIN_LANDMARKS & {tag, role})
+            is_excluded = self.is_excluded or bool(_OTHER_LANDMARKS & {tag, role})
+            # The header of an article is part of it.
+            hints = (_words_of(names) | {tag}) - ({"header"} if self.in_main else set())
+            in_main, is_suspect = self.in_main or is_landmark, bool(hints & _FURNITURE_WORDS)
+            self.steps[tag, role, names] = _Path(self, tag, in_main, is_landmark, is_excluded, is_suspect)
         return self.steps[tag, role, names]
 
     def unlinked_share(self) -> float:
-        """The share of the path's text that is not inside links."""
-        return max(0.0, 1 - self.linked / self.length)
+        """The share of the path's text that is not inside links; a headline often links to its own page."""
+        return 1.0 if self.tag == "h1" else max(0.0, 1 - self.linked / self.length)
 
     def fused_ratio(self) -> float:
-        """Text length and punctuation, in total and per block, fused into one weighted number."""
+        """Text length and punctuation, in total and per block, fused into one number."""
         length = self.length * self.unlinked_share()
         features = (length, length / self.blocks, 1 + self.punctuation, 1 + self.punctuation / self.blocks)
-        return self.weight * math.sqrt(math.prod(features))
+        return math.sqrt(math.prod(features))
 
 
 class _Element(NamedTuple):
@@ -119,9 +125,10 @@ class _Element(NamedTuple):
 def _child(parent: _Element, depth: int, tag: str, markup: str) -> _Element:
     given = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(markup.lower())}
     unseen = parent.unseen or tag in _UNSEEN or "hidden" in given or bool(_UNSEEN_STYLE.search(given.get("style", "")))
-    if tag not in _BLOCKS:
-        return _Element(tag, parent.path, parent.block_depth, parent.linked or "href" in given, unseen)
     names = re.sub(r"\d+", "", f"{given.get('class', '')} {given.get('id', '')}") if given else ""
+    if tag not in _BLOCKS:
+        is_advert = tag not in ("html", "body") and bool(_words_of(names) & _ADVERT_WORDS)
+        return _Element(tag, parent.path, parent.block_depth, parent.linked or "href" in given, unseen or is_advert)
     return _Element(tag, parent.path.step(tag, given.get("role", ""), names.strip()), depth, parent.linked, unseen)
 
 
@@ -164,14 +171,14 @@ def _decoded(text: str) -> str:
 
 
 def _blocks(page: str) -> list[tuple[_Path, str]]:
-    """The blocks of text in page order, each added to the totals of its path."""
+    """The blocks of text that HTML itself does not set apart, in page order, each added to the totals of its path."""
     blocks, runs = [], []
     for run in _text_runs(page):
         if run:
             runs.append((run[0], _decoded(run[1])))
         elif runs:
-            if text := " ".join("".join(text for _, text in runs).split()):
-                path = runs[0][0].path
+            path, text = runs[0][0].path, " ".join("".join(text for _, text in runs).split())
+            if text and not path.is_excluded:
                 path.blocks += 1
                 path.length += len(text)
                 path.linked += sum(len(text.strip()) for element, text in runs if element.linked)
@@ -181,30 +188,87 @@ def _blocks(page: str) -> list[tuple[_Path, str]]:
     return blocks
 
 
-def _are_nested(one: _Path | None, other: _Path | None) -> bool:
-    return bool(one and other) and one.weight == other.weight and (one.outer is other or other.outer is one)
+def _with_prefixes(paths: Iterable[_Path]) -> list[_Path]:
+    """Some paths and all that they begin with, each once and after its parent."""
+    found = {}
+    for path in paths:
+        new = []
+        while path and path not in found:
+            new.append(path)
+            path = path.parent
+        found |= dict.fromkeys(reversed(new))
+    return list(found)
 
 
-def _smoothed(paths: list[_Path]) -> dict[_Path, float]:
-    """Smooth the fused ratios, given the path of each block, so that headings and lists share in their prose.
+def _gathered(tree: list[_Path], own: Mapping[_Path, float], passing: Mapping[_Path, float]) -> Counter:
+    """Add to each path's own value those of the paths below it, of which each step lets a share pass, by default all."""
+    totals = Counter(own)
+    for path in reversed(tree[1:]):
+        totals[path.parent] += passing.get(path, 1) * totals[path]
+    return totals
 
-    The paths of one container pool their ratios, and a block draws on nearby blocks one container up or down.
-    """
-    pooled, smoothed = defaultdict(float), defaultdict(float)
-    for path in dict.fromkeys(paths):
-        pooled[path.container] += path.fused_ratio()
-    for at, path in enumerate(paths):
-        near = ((paths[at + step].container, share) for step, share in _KERNEL.items() if 0 <= at + step < len(paths))
-        drawn = sum(share * pooled[other] for other, share in near if _are_nested(path.container, other))
-        smoothed[path] += max(pooled[path.container], drawn) * path.unlinked_share() / path.blocks
-    return smoothed
 
+def _furniture(fused: Mapping[_Path, float]) -> set[_Path]:
+    """The paths through an element whose name hints at furniture, unless it turns out to wrap the article.
 
-def _main_text(page: str, threshold: float) -> str:
+    It does if the page's first main landmark lies in it. On a page without one, it does if it has most of the fused
+    ratio, in several blocks, and no headline stands elsewhere in its stead.
+    """
+    tree, furniture = _with_prefixes(fused), set()
+    ratios, blocks = _gathered(tree, fused, {}), _gathered(tree, {path: path.blocks for path in fused}, {})
+    around_landmark = set(_with_prefixes([path for path in tree if path.is_landmark][:1]))
+    around_headline = set(_with_prefixes(path for path in fused if path.tag == "h1") or tree)
+    for path in tree:
+        dominates = path in around_headline and blocks[path] > 1 and 2 * ratios[path] > ratios[tree[0]]
+        wraps_article = path in around_landmark if around_landmark else dominates
+        if path.parent in furniture or (path.is_suspect and not wraps_article):
+            furniture.add(path)
+    return furniture
+
+
+def _hinted(fused: Mapping[_Path, float], tree: list[_Path]) -> dict[_Path, float]:
+    """Raise the ratios inside main landmarks, and once more inside the innermost one around the headline."""
+    opening = sorted((path for path in fused if path.in_main), key=lambda path: path.tag != "h1")[:1]
+    focus = set([path for path in _with_prefixes(opening) if path.is_landmark][-1:])
+    for path in tree:
+        if path.parent in focus:
+            focus.add(path)
+    return {path: ratio * _LANDMARK_GAIN ** (path.in_main + (path in focus)) for path, ratio in fused.items()}
+
+
+def _smoothed(fused: Mapping[_Path, float]) -> dict[_Path, float]:
+    """Give each path a share of every other's ratio, the smaller the more containers lie on the way between them."""
+    tree = _with_prefixes(fused)
+    branches, passing = Counter(path.parent for path in tree), {}
+    for path in tree[1:]:
+        # An element that is all that its parent holds only wraps the same text once more.
+        is_apart = path.tag in _CONTAINERS and not path.in_main and (branches[path.parent] > 1 or path.parent.blocks)
+        passing[path] = _ACROSS_LANDMARK if path.is_landmark else _ACROSS_CONTAINER if is_apart else 1.0
+    smoothed = _gathered(tree, _hinted(fused, tree), passing)
+    for path in tree[1:]:
+        smoothed[path] += passing[path] * (smoothed[path.parent] - passing[path] * smoothed[path])
+    return {path: smoothed[path] * path.unlinked_share() for path in fused}
+
+
+def _enclosed(paths: list[_Path], prose: set[_Path]) -> list[_Path]:
+    """Of the blocks' paths in page order, those from the headline, or else the first prose, to the last prose."""
+    places = [at for at, path in enumerate(paths) if path in prose]
+    headlines = (at for at in range(places[0], -1, -1) if paths[at].tag == "h1")
+    return paths[next(headlines, places[0]) : places[-1] + 1]
+
+
+def main_text(page: str, threshold: float) -> str:
+    """The blocks of one page whose paths are content."""
     blocks = _blocks(page.removeprefix("\N{BYTE ORDER MARK}"))
-    ratios = _smoothed([path for path, _ in blocks])
-    least = max(1.0, threshold * max(ratios.values(), default=0.0))
-    return "\n\n".join(text for path, text in blocks if ratios[path] >= least)
+    paths = [path for path, _ in blocks]
+    fused = {path: path.fused_ratio() for path in dict.fromkeys(paths)}
+    furniture = _furniture(fused)
+    ratios = _smoothed({path: ratio for path, ratio in fused.items() if path not in furniture})
+    if not (best := max(ratios.values(), default=0.0)):
+        return ""
+    enclosed = Counter(_enclosed(paths, {path for path in ratios if ratios[path] >= min(threshold, 1) * best}))
+    gains = {path: 1 + (_ENCLOSED_GAIN - 1) * enclosed[path] / path.blocks for path in ratios}
+    return "\n\n".join(text for path, text in blocks if path in ratios and gains[path] * ratios[path] >= threshold * best)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
@@ -220,7 +284,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            texts = [_main_text(page, threshold) for page in batch["text"].to_pylist()]
+            texts = [main_text(page, threshold) for page in batch["text"].to_pylist()]
             yield batch.drop_columns("text").append_column("text", pa.array(texts, pa.string()))
 
     source = pages.select("page_id", "url", valid_text("html").alias("text"))

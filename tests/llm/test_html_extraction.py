@@ -1,8 +1,13 @@
 """The main text of made-up pages."""
 
+import html
+import re
+
+import pyarrow.parquet as pq
 import pytest
 
-from gaugeline.llm.html_extraction import extract_main_text
+from gaugeline.llm import html_extraction, queries
+from gaugeline.llm.html_extraction import extract_main_text, main_text
 from tests.llm.corpus import rows_of, with_clashing_columns
 from tests.support import frame
 
@@ -24,6 +29,34 @@ PAGES = {
         f"<p>{TWO}</div></div><div class=e><p>Weather<p>Tides<p>Sport</div><div class=f>(c) 2020, Paper</div>",
         ["Flood", ONE, TWO],
     ),
+    "title above wrappers": (
+        f"<article><h1>Flood</h1><div class=a><div class=b><p>{ONE}<p>{TWO}</div></div></article>",
+        ["Flood", ONE, TWO],
+    ),
+    "lead beside a long body": (
+        f"<div class=a>Tuesday</div><div><div class=t><h1>Flood</h1></div><div class=lead>In short.</div>"
+        f"<div><div><div class=body>{f'<p>{ONE}' * 40}</div></div></div><div class=z>Print</div></div>",
+        ["Flood", "In short.", *[ONE] * 40],
+    ),
+    "table": (
+        f"<main><h1><a href=/>Levels</a></h1><p>{ONE}<div><table><tr><th>Gauge<td>4.2<tr><th>Weir<td>3</table></div></main>",
+        ["Levels", ONE, "Gauge", "4.2", "Weir", "3"],
+    ),
+    "misleading wrapper": (
+        f"<div>We use cookies, as all do.</div><div class=content-sidebar-wrap><article><p>{ONE}</article>"
+        f"<div class=sidebar>{CHATTER}</div></div>",
+        [ONE],
+    ),
+    "misleading wrapper without a landmark": (
+        f"<div>We use cookies.</div><div class=content-sidebar-wrap><h1>Flood</h1><p>{ONE}<p>{TWO}</div>",
+        ["Flood", ONE, TWO],
+    ),
+    "adverts and comments within": (
+        f"<body class=ads><article><p>{ONE} <span class=advert>Buy!</span> {TWO}<ins class=ad>Boots, cheap.</ins>"
+        f"<pre><span class=comment># kept</span></pre><div class=kommentare>{CHATTER}</div></article>",
+        [f"{ONE} {TWO}", "# kept"],
+    ),
+    "unnamed comments": (f"<main><article><p>{ONE}<p>{TWO}</article><div class=x>{CHATTER}</div></main>", [ONE, TWO]),
     "tiny article": (f"<div class=ad>{ONE}</div><article><p>Hi</p></article><footer>{TWO}</footer>", ["Hi"]),
     "inside a form": (f"<form><div>{LINKS}</div><div>{f'<p>{ONE}</p>' * 6}</div></form>", [ONE] * 6),
     "markup": (
@@ -48,7 +81,7 @@ def pages(spark, rows):
 
 @pytest.fixture(scope="module")
 def extracted(spark) -> dict[str, dict]:
-    rows = [(number, name, html) for number, (name, (html, _)) in enumerate(PAGES.items())]
+    rows = [(number, name, page) for number, (name, (page, _)) in enumerate(PAGES.items())]
     return {row["url"]: row for row in rows_of(extract_main_text(pages(spark, rows)))}
 
 
@@ -61,3 +94,25 @@ def test_the_article_is_kept_and_nothing_else(extracted, name):
 def test_repeated_rows_missing_names_and_empty_tables(spark):
     assert extract_main_text(pages(spark, [(None, None, "<p>a.")] * 2)).collect() == [(None, None, "a.", 2)] * 2
     assert extract_main_text(pages(spark, [])).isEmpty()
+
+
+def test_among_meaningless_names_the_ratios_decide(monkeypatch):
+    def page(*texts: str) -> str:
+        return "".join(f"<div class={name}><p>{text}<p>{text}</div>" for name, text in zip("xyz", texts))
+
+    assert main_text(page(ONE, "Tides", "Sport"), 0.25) == main_text(page("Tides", "Sport", ONE), 0.25) == f"{ONE}\n\n{ONE}"
+    monkeypatch.setattr(html_extraction._Path, "fused_ratio", lambda path: 1.0)
+    assert "Sport" in main_text(page(ONE, "Tides", "Sport"), 0.25)
+
+
+def test_the_sample_pages_give_what_their_template_has_as_the_article_with_or_without_its_hints(spark, sample_dir):
+    def article(page: str) -> str:
+        blocks = re.split("</?(?:h1|p)>", re.search("(?s)<article>(.*)</article>", page)[1].replace("<br>", " "))
+        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+
+    sample = {row["page_id"]: row["html"] for row in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()}
+    found = queries.main_texts(spark, sample_dir).select("page_id", "text").collect()
+    assert dict(found) == {page_id: article(page) for page_id, page in sample.items()}
+    for page in (page for page in sample.values() if len(article(page)) > 1500):
+        unhinted = re.sub("<(/?)(article|nav|footer)>", r"<\1div class=x\2>", page).replace('class="ad"', "")
+        assert main_text(unhinted, 0.25) == article(page)
