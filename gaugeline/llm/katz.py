@@ -13,7 +13,7 @@ contexts, whose number is bounded, are collected.
 import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 
 import numpy as np
@@ -72,15 +72,22 @@ def _backoff_weights(totals: np.ndarray, freed: np.ndarray, covered: np.ndarray)
 
 @dataclass(frozen=True)
 class _Folder:
-    """Stored packets by kind. Those of the model's tables are also partitioned by shard."""
+    """Stored packets by kind. Those of the model's tables are also partitioned by shard.
+
+    A shard without records has no file, so ``written`` marks those that have one: a lost file must not pass for empty.
+    """
 
     location: str
     system: pyarrow.fs.FileSystem
     path: str
+    written: dict[str, np.ndarray] = field(default_factory=dict)
 
     def write(self, rows: DataFrame) -> None:
         part = F.when(F.col("kind").isin(*_TABLES), F.col("shard")).otherwise(0)
         write_step(rows.withColumns({"table": F.col("kind"), "part": part}), self.location, "table", "part")
+        for table in _TABLES - self.written.keys():
+            if parts := self._entries(f"table={table}"):
+                self.written[table] = np.bincount([int(part.base_name.removeprefix("part=")) for part in parts]) > 0
 
     @contextmanager
     def passing(self, spark: SparkSession, *kinds: str) -> Iterator[None]:
@@ -95,13 +102,17 @@ class _Folder:
 
     def load(self, table: str, shard: int, fields: int) -> np.ndarray:
         """Inside a task, the records of one shard of a table."""
-        selector = pyarrow.fs.FileSelector(f"{self.path}/table={table}/part={shard}", allow_not_found=True)
-        for file in self.system.get_file_info(selector):
+        for file in self._entries(f"table={table}/part={shard}"):
             if file.extension == "parquet":
                 with pq.ParquetFile(file.path, filesystem=self.system) as rows:
                     return packets.unpack(rows.read(["data"], use_threads=False)["data"][0].as_py())
+        if any(self.written.get(table, ())[shard : shard + 1]):
+            raise FileNotFoundError(f"Shard {shard} of the model's {table} is missing from {self.location}.")
         return np.zeros((fields, 0), np.uint64)
 
+    def _entries(self, folder: str) -> list[pyarrow.fs.FileInfo]:
+        return self.system.get_file_info(pyarrow.fs.FileSelector(f"{self.path}/{folder}", allow_not_found=True))
+
 
 def _new_folder(spark: SparkSession, label: str) -> _Folder:
     location = scratch_folder(spark, label)

@@ -78,7 +78,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_katz(docs.where(~held_out), order=3)
     baseline, scores = model.unigram_baseline(docs), model.score(docs).toDF("scored_id", "score")
     both = baseline.join(scores, F.expr("doc_id <=> scored_id"))
-    return both.select("doc_id", held_out.alias("held_out"), *baseline.columns[1:], "score")
+    per_token = F.try_divide("score", "n_tokens").alias("score_per_token")
+    return both.select("doc_id", held_out.alias("held_out"), *baseline.columns[1:], "score", per_token)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

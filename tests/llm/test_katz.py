@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 
 import numpy as np
@@ -85,6 +86,14 @@ def test_scores_are_those_of_the_plain_model(spark, order, layout):
         assert list(row.values()) == pytest.approx([len(seen), (seen > 0).sum(), counts.total(), base_score], rel=1e-9)
 
 
+def test_a_lost_shard_raises_instead_of_passing_for_empty(spark, tmp_path):
+    folder = train_katz(documents(spark, [(1, "a b")]), order=1).levels[0].folder
+    shard = int(folder.written["counts"].argmax())
+    assert folder.load("counts", shard, 2).size and not folder.load("counts", 10**6, 2).size
+    with pytest.raises(FileNotFoundError, match=f"Shard {shard} "):
+        replace(folder, path=str(tmp_path)).load("counts", shard, 2)
+
+
 def test_empty_tables(spark):
     untrained = train_katz(documents(spark, []), order=2)
     assert rows_of(untrained.score(documents(spark, [(1, "a b")]))) == [{"doc_id": 1, "score": 0.0}]
