@@ -4,13 +4,13 @@ Each stage takes a session, the documents that the stage before it kept and the
 return the columns that they were given, whatever their names. An empty table passes through every stage as empty.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.frames import read_table, stored
 from gaugeline.llm.language_id import LETTER, fit_languages
 from gaugeline.llm.minhash import MinHash, near_duplicate_groups
-from gaugeline.llm.mixing import cyclic_weights, mix_sources
+from gaugeline.llm.mixing import WORD, cyclic_weights, mix_sources
 from gaugeline.llm.queries import SOURCE_WEIGHTS
 from gaugeline.llm.repeats import remove_repeats
 from gaugeline.llm.tokenization import PieceTokenizer
@@ -20,11 +20,17 @@ LEAST_LANGUAGE_SCORE = 0.5
 PASSAGE_BYTES = 250
 
 
+def _with_text(docs: DataFrame, row: Column, text: Column) -> Column:
+    """A row of the documents with another text, and with its ``n_chars`` if they have that column."""
+    row = row.withField("text", text)
+    return row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else row
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that read as one of the labelled languages, whatever their own label says.
 
     Null texts and texts without a letter go. If no row has a ``lang``, nothing can be learned and all others stay.
-    Repeated rows stay or go together.
+    A text of any length is judged whole, and repeated rows stay or go together.
     """
     model = fit_languages(docs)
     if not model.languages:
@@ -35,7 +41,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents linked by 80% of their five-word shingles, keep the one with the least id.
 
-    Of rows that share an id, one stays. Rows without an id or without words belong to no group and stay.
+    Of rows that share an id, one stays. Rows without an id or without words belong to no group and stay. Texts of any
+    length are compared whole.
     """
     groups = near_duplicate_groups(docs, MinHash(shingle_words=5, threshold=0.8))
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(groups.where("kept"), "doc_id", "left_semi")
@@ -46,13 +53,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out all ``PASSAGE_BYTES`` that occur twice, widened to whole characters, and count ``n_chars`` anew.
 
-    A document that this leaves blank goes, as repeated long rows do. Null, empty and uncut texts stay as they are.
+    A document that this leaves blank goes, as repeated long rows do. Null, empty and uncut texts stay as they are,
+    and a very long text is searched whole.
     """
     cut = remove_repeats(docs, window=PASSAGE_BYTES, whole_characters=True, carry=["*"])
     text, is_uncut = F.col("kept").cast("string"), F.size("spans") == 0
-    shortened = F.col("carried").withField("text", text)
-    if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    shortened = _with_text(docs, F.col("carried"), text)
     left = cut.where(is_uncut | text.rlike(r"\S"))
     return left.select(F.when(is_uncut, F.col("carried")).otherwise(shortened).alias("row")).select("row.*")
 
@@ -60,14 +66,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave documents out, or repeat them up to three times under their id, so that sources have their weights.
 
-    A null source is a source of its own, and documents without words go.
+    Where a shard's blocks begin or end within a document, its last copy has only as many words as were taken, so that
+    not even a very long text throws its source off. A null source is a source of its own, repeated rows are documents
+    like any other, and those without words go.
     """
-    mix = mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), carry=["*"])
-    return mix.select("carried", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("carried.*")
+    mix = mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), carry=["*"]).where("taken > 0")
+    copies = mix.selectExpr("carried", "size", "explode(sequence(taken, 1, -size)) AS words_left")
+    words = F.regexp_extract_all("carried.text", F.lit(rf"\G\s*+{WORD}"), 0)
+    partial = _with_text(docs, F.col("carried"), F.array_join(F.slice(words, 1, F.col("words_left").cast("int")), ""))
+    return copies.select(F.when(F.expr("words_left < size"), partial).otherwise(F.col("carried")).alias("row")).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id``, ``n_tokens``, piece ``ids`` and whether they decode to its text; null is empty."""
+    """Give each row's ``doc_id``, ``n_tokens``, piece ``ids`` and whether they decode to its text.
+
+    Null is empty, a very long text is encoded whole, and repeated rows stay repeated.
+    """
     return PieceTokenizer.load(spark).encode_checked(docs)
 
 
