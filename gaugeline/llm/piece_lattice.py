@@ -61,19 +61,20 @@ class Lattice:
         self.processor = pieces = SentencePieceProcessor(model_proto=model + _NO_DUMMY_PREFIX)
         special = (pieces.is_control, pieces.is_unknown, pieces.is_byte, pieces.is_unused)
         ids = [number for number in range(len(pieces)) if not any(test(number) for test in special)]
-        self.scores = {pieces.id_to_piece(number).replace(SPACE_MARK, " "): pieces.get_score(number) for number in ids}
+        self.ids = {pieces.id_to_piece(number).replace(SPACE_MARK, " "): number for number in ids}
+        self.scores = {piece: pieces.get_score(number) for piece, number in self.ids.items()}
         self.longest = max(map(len, self.scores))
         self.joinable = {piece[at : at + 2] for piece in self.scores for at in range(len(piece) - 1)}
-        self._unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
+        self.unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
         try:
             # Only unigram models can list several encodings.
-            self._is_bpe = not pieces.nbest_encode_as_ids("a", 2)
+            self.is_bpe = not pieces.nbest_encode_as_ids("a", 2)
         except RuntimeError:
-            self._is_bpe = True
+            self.is_bpe = True
         self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._are_compatible)
 
     def _are_compatible(self, left: str, right: str) -> bool:
-        if not self._is_bpe:
+        if not self.is_bpe:
             return True
         encode = self.processor.encode
         if len(right) > 1 and len(encode(right)) > 1:
@@ -108,7 +109,7 @@ class Lattice:
                 piece = text[at : span[1]]
                 if allowed := [last for last, before in arrived if is_closed or self._may_follow(before, piece)]:
                     ending[span[1]].append(span)
-                    yield span, 0.0 if is_closed else self.scores.get(piece, self._unknown_score), allowed
+                    yield span, 0.0 if is_closed else self.scores.get(piece, self.unknown_score), allowed
 
     def transfer_matrix(self, chunk: Chunk) -> Matrix:
         """The chunk's finite weights from entry to exit states, in one sweep for all entries."""

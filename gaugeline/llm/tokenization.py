@@ -2,8 +2,9 @@
 
 A document is cut into chunks at arbitrary characters. Each chunk yields a transfer matrix, a scan over the matrices
 fixes the state at every border, and each chunk is then backtraced by itself (see ``piece_lattice``). A document of one
-chunk has no inner border, so it needs no scan and no shuffle. Words that touch no border are closed lattices, which the
-``sentencepiece`` package solves once for each distinct word. The ids are those that it gives for the whole text.
+chunk has no inner border, so it needs no scan and no shuffle. Words that touch no border are closed lattices, which are
+solved once for each distinct word (see ``word_lattices``). The ids are those that ``sentencepiece`` gives for the whole
+text; that package is asked only for the model's pieces and for which two of them may be neighbours.
 """
 
 import os
@@ -20,11 +21,12 @@ from sentencepiece import SentencePieceProcessor
 from gaugeline.llm import arrays
 from gaugeline.llm.frames import shuffle_partitions, stored, valid_text
 from gaugeline.llm.piece_lattice import SPACE_MARK, Chunk, Lattice, border_states
+from gaugeline.llm.word_lattices import WordLattices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _REMEMBERED_BYTES = 8 << 20
-_WORDS_AT_ONCE = 1 << 14
+_WORD_BYTES_AT_ONCE = 1 << 16
 _IDS_AT_ONCE = 1 << 20
 _STATES = pa.list_(pa.int32())
 _MATRIX = pa.list_(pa.struct([("entry", _STATES), ("exit", _STATES), ("weight", pa.float64())]))
@@ -34,17 +36,12 @@ class _WordEncoder:
     """Encodes stretches that no piece enters or leaves, word by word, and remembers a bounded number of words."""
 
     def __init__(self, lattice: Lattice) -> None:
-        self._processor = lattice.processor
+        self._lattices = WordLattices(lattice)
         self._forget()
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoded = self._processor.encode(words.to_numpy(zero_copy_only=False).tolist(), num_threads=1)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        return arrays.list_array(np.fromiter(chain.from_iterable(encoded), np.int32, lengths.sum()), lengths)
-
     def encode(self, stretches: pa.Array, counts: np.ndarray) -> pa.Array:
         """One list of ids for each run of ``counts`` consecutive stretches."""
         data, offsets = arrays.flat_bytes(stretches)
@@ -54,8 +51,9 @@ class _WordEncoder:
         borders, known = np.flatnonzero(is_border), len(self._words)
         words = pa.concat_arrays([self._words, arrays.binary_array(data, borders)]).dictionary_encode()
         self._words = words.dictionary
-        fresh = (self._words[at : at + _WORDS_AT_ONCE] for at in range(known, len(self._words), _WORDS_AT_ONCE))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, fresh)])
+        fresh = self._words[known:]
+        portions = arrays.portions(pc.binary_length(fresh).to_numpy(), _WORD_BYTES_AT_ONCE)
+        self._ids = pa.concat_arrays([self._ids, *(self._lattices.encode(fresh[some]) for some in portions)])
         by_word = self._ids.take(words.indices[known:])
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
@@ -83,7 +81,7 @@ def _scan(matrices: pa.Array) -> pa.Array:
 
 
 class PieceTokenizer:
-    """A trained BPE or unigram model that keeps text as it is and whose pieces do not span words."""
+    """A trained BPE or unigram model that keeps text as it is, falls back on bytes and has no piece across words."""
 
     def __init__(self, spark: SparkSession, model: bytes) -> None:
         lattice, probe = Lattice(model), "ﬁ  A\n"
@@ -91,6 +89,8 @@ class PieceTokenizer:
             raise ValueError("The model must add a leading space and leave text otherwise unchanged")
         if any(pair[0] != " " == pair[1] for pair in lattice.joinable):
             raise ValueError("The model's pieces must not span words")
+        if not lattice.processor.is_byte(lattice.processor.piece_to_id("<0x00>")):
+            raise ValueError("The model must spell unknown characters in bytes")
         self._margin = lattice.longest
         self._model = spark.sparkContext.broadcast(model)
 

@@ -5,19 +5,23 @@ from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from gaugeline.llm import queries
 from gaugeline.llm.piece_lattice import OUTSIDE, Chunk, Lattice, border_states, max_plus_product
 from gaugeline.llm.tokenization import DEFAULT_MODEL, PieceTokenizer
-from tests.llm.corpus import documents, prose, rows_of
+from gaugeline.llm.word_lattices import WordLattices
+from tests.llm.corpus import documents, prose, rows_of, sample_texts
 from tests.support import frame
 
 MODEL = (Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL).read_bytes()
 # The appended field sets trainer_spec.model_type, so that the same pieces and scores form a unigram model.
 LATTICES = {"bpe": Lattice(MODEL), "unigram": Lattice(MODEL + b"\x12\x02\x18\x01")}
+SWEEPS = {kind: WordLattices(lattice) for kind, lattice in LATTICES.items()}
 WHOLE = SentencePieceProcessor(model_proto=MODEL)
 FRAGMENTS = ["a", "aaaaaaa", "the", "inter", "national", "=", "=" * 19, "\n", "ß", "梦", "🌊", "12"]
 
@@ -43,6 +47,22 @@ def test_the_scan_finds_the_heaviest_unigram_path(text, chunk_chars):
     assert sum(map(processor.get_score, ids)) == sum(map(processor.get_score, processor.encode(text)))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, " ", "\0"]), min_size=1, max_size=8).map("".join), min_size=1))
+def test_one_sweep_finds_the_best_paths_of_many_words(words):
+    assert SWEEPS["bpe"].encode(pa.array(words)).to_pylist() == LATTICES["bpe"].processor.encode(words)
+    words, unigram = [word.replace(" ", "b") for word in words], LATTICES["unigram"].processor
+    for word, ids in zip(words, SWEEPS["unigram"].encode(pa.array(words)).to_pylist()):
+        assert sum(map(unigram.get_score, ids)) == sum(map(unigram.get_score, unigram.encode(word)))
+
+
+def test_the_sample_corpus_gets_the_ids_of_whole_texts(spark, sample_dir):
+    found = {
+        row["doc_id"]: row["ids"] for row in rows_of(queries.encoded_documents(spark, sample_dir).where("round_trip"))
+    }
+    assert found == {doc_id: WHOLE.encode(text) for doc_id, text in sample_texts(sample_dir)}
+
+
 def test_the_max_plus_product_is_associative():
     cells = list(product([OUTSIDE, (1, 0), (2, 1)], repeat=2))
     a, b, c = (dict(zip(cells, weights)) for weights in np.random.default_rng(0).integers(-9, 0, (3, 9)))
