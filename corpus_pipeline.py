@@ -23,7 +23,9 @@ PASSAGE_BYTES = 250
 def _with_text(docs: DataFrame, row: Column, text: Column) -> Column:
     """A row of the documents with another text, and with its ``n_chars`` if they have that column."""
     row = row.withField("text", text)
-    return row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else row
+    if "n_chars" in docs.columns:
+        return row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    return row
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +76,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     copies = mix.selectExpr("carried", "size", "explode(sequence(taken, 1, -size)) AS words_left")
     words = F.regexp_extract_all("carried.text", F.lit(rf"\G\s*+{WORD}"), 0)
     partial = _with_text(docs, F.col("carried"), F.array_join(F.slice(words, 1, F.col("words_left").cast("int")), ""))
-    return copies.select(F.when(F.expr("words_left < size"), partial).otherwise(F.col("carried")).alias("row")).select("row.*")
+    row = F.when(F.expr("words_left < size"), partial).otherwise(F.col("carried"))
+    return copies.select(row.alias("row")).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

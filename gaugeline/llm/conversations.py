@@ -90,7 +90,8 @@ def _borders(blocks: pa.Table) -> pa.Table:
 def _with_borders(blocks: DataFrame) -> DataFrame:
     """Add the states in which the best repair of its conversation enters and leaves each block."""
     blocks = stored(blocks.withColumn("block_id", F.monotonically_increasing_id()), "turn-blocks")
-    tables = blocks.select("conv_id", "block", "block_id", F.arrow_udf(_crossings, "binary")("shape").alias("crossings"))
+    crossings = F.arrow_udf(_crossings, "binary")("shape")
+    tables = blocks.select("conv_id", "block", "block_id", crossings.alias("crossings"))
     borders = tables.groupBy("conv_id").applyInArrow(_borders, "block_id long, entry int, exit int")
     return blocks.join(borders, "block_id").drop("block_id")
 
@@ -165,7 +166,8 @@ def repair_report(repairs: DataFrame, expected: DataFrame | None = None) -> Data
     counts = (*FAULTS, "illegal", "cost")
     transcript = "binary(array_join(transform(turns, turn -> turn.role || ':' || turn.text), '\\n')) AS transcript"
     blocks = repairs.selectExpr("conv_id", "block", "gaps", *counts, "audit", transcript)
-    hashed = blocks.repartition("conv_id").sortWithinPartitions("conv_id", "block").mapInArrow(_running_digests, blocks.schema)
+    in_order = blocks.repartition("conv_id").sortWithinPartitions("conv_id", "block")
+    hashed = in_order.mapInArrow(_running_digests, blocks.schema)
     if expected is not None:
         hashed = hashed.unionByName(expected.select("conv_id"), allowMissingColumns=True)
     audits = "collect_list(struct(block, audit)) FILTER (WHERE block IS NOT NULL)"

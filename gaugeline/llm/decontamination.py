@@ -21,7 +21,9 @@ def _covered_spans(matches: DataFrame) -> DataFrame:
     opening = matches.withColumn("opens", F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start")))
     grouped = opening.select("doc_no", F.max("opens").over(in_order).alias("start"), "stop").groupBy("doc_no", "start")
     spans = grouped.agg(F.max("stop").alias("stop")).groupBy("doc_no")
-    return spans.agg(F.expr("sum(stop - start) AS n_hit"), F.expr("sort_array(collect_list(struct(start, stop))) AS spans"))
+    return spans.agg(
+        F.expr("sum(stop - start) AS n_hit"), F.expr("sort_array(collect_list(struct(start, stop))) AS spans")
+    )
 
 
 def find_contamination(index: PositionalIndex, benchmark: DataFrame, width: int = 10, slack: int = 0) -> DataFrame:
@@ -36,7 +38,8 @@ def find_contamination(index: PositionalIndex, benchmark: DataFrame, width: int
     Repeated documents get a row each, other columns are ignored, and an empty benchmark leaves all documents clean.
     """
     windows = stored(item_windows(benchmark, width), "windows")
-    phrases = stored(windows.select("words").distinct().withColumn("phrase_no", F.monotonically_increasing_id()), "phrases")
+    distinct = windows.select("words").distinct()
+    phrases = stored(distinct.withColumn("phrase_no", F.monotonically_increasing_id()), "phrases")
     owners = stored(windows.join(phrases, "words").drop("words"), "phrase-owners")
     matches = stored(index.find(phrases, slack), "matches")
     items = matches.select("doc_no", "phrase_no").distinct().join(owners, "phrase_no").groupBy("doc_no")

@@ -118,7 +118,8 @@ def least_edits(shapes: pa.Array, entries: np.ndarray, exits: np.ndarray) -> pa.
     roles = pa.array(["user", "assistant"]).take(pa.array((states == AFTER_USER).astype(np.int8), mask=edits == _KEEP))
     steps = pa.StructArray.from_arrays([sources, roles], ["source", "role"]).filter(pa.array(edits != _DELETE))
     steps = arrays.list_array(steps, np.bincount(owners[edits != _DELETE], minlength=len(shapes)))
-    return pa.StructArray.from_arrays([ranked.to_go[starts], audits.cast(pa.string()), steps], ["cost", "audit", "steps"])
+    fields = {"cost": ranked.to_go[starts], "audit": audits.cast(pa.string()), "steps": steps}
+    return pa.StructArray.from_arrays(fields.values(), list(fields))
 
 
 def crossings(shapes: pa.Array) -> pa.Array:

@@ -201,7 +201,7 @@ def _with_prefixes(paths: Iterable[_Path]) -> list[_Path]:
 
 
 def _gathered(tree: list[_Path], own: Mapping[_Path, float], passing: Mapping[_Path, float]) -> Counter:
-    """Add to each path's own value those of the paths below it, of which each step lets a share pass, by default all."""
+    """Add to each path's own value those of the paths below it, of which a step may let only a share pass."""
     totals = Counter(own)
     for path in reversed(tree[1:]):
         totals[path.parent] += passing.get(path, 1) * totals[path]
@@ -268,7 +268,8 @@ def main_text(page: str, threshold: float) -> str:
         return ""
     enclosed = Counter(_enclosed(paths, {path for path in ratios if ratios[path] >= min(threshold, 1) * best}))
     gains = {path: 1 + (_ENCLOSED_GAIN - 1) * enclosed[path] / path.blocks for path in ratios}
-    return "\n\n".join(text for path, text in blocks if path in ratios and gains[path] * ratios[path] >= threshold * best)
+    content = {path for path in ratios if gains[path] * ratios[path] >= threshold * best}
+    return "\n\n".join(text for path, text in blocks if path in content)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:

@@ -118,7 +118,8 @@ def count_phrases(texts: Sequence[np.ndarray], automata: Sequence[np.ndarray]) -
     strips = np.full(first_strips[-1] * STRIP_BYTES, _PADDING, np.uint8)
     for start, text in zip(first_strips * STRIP_BYTES, texts):
         strips[start : start + len(text)] = text
-    steps, continued = strips.reshape(-1, STRIP_BYTES).T.tobytes(), np.setdiff1d(np.arange(first_strips[-1]), first_strips)
+    steps = strips.reshape(-1, STRIP_BYTES).T.tobytes()
+    continued = np.setdiff1d(np.arange(first_strips[-1]), first_strips)
     counts = np.empty((len(automata), len(texts)), np.int64)
     for row, (columns, table) in zip(counts, map(_parser, automata)):
         in_columns = np.frombuffer(steps.translate(columns), np.uint8).reshape(STRIP_BYTES, -1)

@@ -89,9 +89,10 @@ class _Tile:
 
 
 def leaf_digest(fields: Sequence[str]) -> Column:
-    """The SHA-256 of a row's fields, each written as ``-`` if null and else as its size in bytes, ``:`` and its text."""
+    """The SHA-256 of a row's fields, each written as its size in bytes, ``:`` and its text, or as ``-`` if null."""
     texts = (F.col(name).cast("string") for name in fields)
-    written = (F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts)
+    sized = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
+    written = (F.coalesce(text, F.lit("-")) for text in sized)
     return F.sha2(F.concat(*written), 256)
 
 
@@ -189,7 +190,8 @@ class Manifest:
         Where received rows share an id, a leaf is folded from its own row if that is among them, and else from the
         one with the least digest; copies count once. Other columns are ignored.
         """
-        digests = stored(received.select(F.struct("doc_id").alias("id"), leaf_digest(self.fields).alias("leaf")), "copy")
+        digests = received.select(F.struct("doc_id").alias("id"), leaf_digest(self.fields).alias("leaf"))
+        digests = stored(digests, "received-leaves")
         intact = summary_to_join(digests, "leaf", F.first(F.lit(True)).alias("intact"))
         same_id = summary_to_join(digests, "id", F.min("leaf").alias("least"))
         node = "struct(place, doc_id AS below, leaf AS digest, if(intact, leaf, least) AS replacement)"
@@ -231,7 +233,8 @@ def build_manifest(
         raise ValueError("A manifest needs an arity of at least 2, and doc_id among its fields.")
     height = max(1, sum(arity**levels <= tile_nodes for levels in range(1, tile_nodes.bit_length())))
     tree = F.coalesce(F.concat(F.lit("+"), F.col(group).cast("string")), F.lit("")).alias("tree")
-    leaves = _placed(stored(docs.select("doc_id", tree, leaf_digest(fields).alias("digest")), "leaves"), "doc_id", "digest")
+    hashed = stored(docs.select("doc_id", tree, leaf_digest(fields).alias("digest")), "leaves")
+    leaves = _placed(hashed, "doc_id", "digest")
     lower = list(_tiers(leaves.withColumnRenamed("doc_id", "below"), arity, height))
     subroots = lower[-1].selectExpr("'' AS tree", "top AS digest", "struct(tree, tile) AS below")
     upper = list(_tiers(_placed(subroots, "below"), arity, height))

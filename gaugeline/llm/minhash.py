@@ -205,7 +205,8 @@ def _merged_by_id(groups: DataFrame, ids: DataFrame) -> DataFrame:
         return groups
     links = groups.join(shared, "doc_id", "left_semi").selectExpr("doc_id AS a", "component_id AS b").where("a != b")
     merged = connected_components(stored(links.distinct(), "links")).withColumnRenamed("node", "component_id")
-    relabelled = groups.join(merged, "component_id", "left").withColumn("component_id", F.coalesce("component", "component_id"))
+    label = F.coalesce("component", "component_id")
+    relabelled = groups.join(merged, "component_id", "left").withColumn("component_id", label)
     return relabelled.select(groups.columns)
 
 

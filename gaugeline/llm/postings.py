@@ -208,4 +208,5 @@ def build_index(docs: DataFrame, segment_bytes: int = 8 << 20) -> PositionalInde
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     numbered = texts.withColumn("doc_no", F.monotonically_increasing_id())
-    return PositionalIndex(stored(numbered.mapInArrow(partial(_inverted, segment_bytes=segment_bytes), _ENTRIES), "index"))
+    entries = numbered.mapInArrow(partial(_inverted, segment_bytes=segment_bytes), _ENTRIES)
+    return PositionalIndex(stored(entries, "index"))

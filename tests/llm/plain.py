@@ -100,7 +100,9 @@ def repair(rows: Sequence[tuple]) -> tuple[dict, list[tuple[str, str]]]:
 
     def with_insertions(attempts: list[tuple]) -> list[tuple]:
         added = [[], ["user"], ["assistant"], ["user", "assistant"], ["assistant", "user"]]
-        return [(c + 2 * len(new), a + "I" * len(new), t + [(r, "") for r in new]) for c, a, t in attempts for new in added]
+        return [
+            (c + 2 * len(new), a + "I" * len(new), t + [(r, "") for r in new]) for c, a, t in attempts for new in added
+        ]
 
     attempts = [(0, "", [])]
     for (role, text), fault in zip(said, faults):

@@ -42,7 +42,9 @@ def test_all_short_shapes_get_the_cheapest_and_then_least_audit():
     at_rest = np.full(len(shapes), edit_paths.START)
     found = edit_paths.least_edits(pa.array([shape + edit_paths.END for shape in shapes]), at_rest, at_rest)
     for shape, edits in zip(shapes, found.to_pylist()):
-        rows = [(at, mark.lower(), "" if mark == "x" else f"{at}{'.' * mark.islower()}") for at, mark in enumerate(shape)]
+        rows = [
+            (at, mark.lower(), "" if mark == "x" else f"{at}{'.' * mark.islower()}") for at, mark in enumerate(shape)
+        ]
         report, _ = plain.repair(rows)
         assert (edits["cost"], edits["audit"]) == (report["cost"], report["audit"]), shape
 
@@ -65,7 +67,8 @@ def test_reports_and_turns_equal_the_plain_repair_in_blocks_of_any_size(spark, b
     assert len(reports) == len(expected)
     assert {row.pop("conv_id"): row for row in reports} == {key: report for key, (report, _) in expected.items()}
     turns = [(key, place, *turn) for key, (_, turns) in expected.items() for place, turn in enumerate(turns)]
-    assert sorted(map(tuple, repaired_turns(repairs).drop("source_turn").collect()), key=repr) == sorted(turns, key=repr)
+    found = repaired_turns(repairs).drop("source_turn").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(turns, key=repr)
 
 
 def test_a_conversation_that_holds_most_rows_is_spread_over_bounded_blocks(spark):

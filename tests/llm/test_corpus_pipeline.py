@@ -53,7 +53,9 @@ def test_sources_of_few_and_long_documents_meet_their_weights_too(spark):
     sizes = {"a": [9000, 30, 7], "b": [5000, 4000], "c": [2500, *[45] * 30]}
     texts = [(prose(size, size), None, source) for source in sizes for size in sizes[source]]
     words = Counter()
-    for row in staged(spark, corpus_pipeline.mix_to_weights, [(at, *rest, len(rest[0])) for at, rest in enumerate(texts)]):
+    for row in staged(
+        spark, corpus_pipeline.mix_to_weights, [(at, *rest, len(rest[0])) for at, rest in enumerate(texts)]
+    ):
         assert texts[row["doc_id"]][0].startswith(row["text"]) and row["n_chars"] == len(row["text"])
         words[row["source"]] += len(row["text"].split())
     eighth = sum(map(sum, sizes.values())) / 8

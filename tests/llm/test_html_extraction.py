@@ -39,7 +39,8 @@ PAGES = {
         ["Flood", "In short.", *[ONE] * 40],
     ),
     "table": (
-        f"<main><h1><a href=/>Levels</a></h1><p>{ONE}<div><table><tr><th>Gauge<td>4.2<tr><th>Weir<td>3</table></div></main>",
+        f"<main><h1><a href=/>Levels</a></h1><p>{ONE}"
+        "<div><table><tr><th>Gauge<td>4.2<tr><th>Weir<td>3</table></div></main>",
         ["Levels", ONE, "Gauge", "4.2", "Weir", "3"],
     ),
     "misleading wrapper": (
@@ -100,7 +101,8 @@ def test_among_meaningless_names_the_ratios_decide(monkeypatch):
     def page(*texts: str) -> str:
         return "".join(f"<div class={name}><p>{text}<p>{text}</div>" for name, text in zip("xyz", texts))
 
-    assert main_text(page(ONE, "Tides", "Sport"), 0.25) == main_text(page("Tides", "Sport", ONE), 0.25) == f"{ONE}\n\n{ONE}"
+    for order in ((ONE, "Tides", "Sport"), ("Tides", "Sport", ONE)):
+        assert main_text(page(*order), 0.25) == f"{ONE}\n\n{ONE}"
     monkeypatch.setattr(html_extraction._Path, "fused_ratio", lambda path: 1.0)
     assert "Sport" in main_text(page(ONE, "Tides", "Sport"), 0.25)
 
@@ -108,7 +110,9 @@ def test_among_meaningless_names_the_ratios_decide(monkeypatch):
 def test_the_sample_pages_give_what_their_template_has_as_the_article_with_or_without_its_hints(spark, sample_dir):
     def article(page: str) -> str:
         blocks = re.split("</?(?:h1|p)>", re.search("(?s)<article>(.*)</article>", page)[1].replace("<br>", " "))
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        return "\n\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
 
     sample = {row["page_id"]: row["html"] for row in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()}
     found = queries.main_texts(spark, sample_dir).select("page_id", "text").collect()

@@ -65,14 +65,18 @@ def test_an_id_with_two_texts_has_the_links_of_both(spark):
 
 def test_pairs_right_at_the_threshold_are_found(spark):
     # Each pair shares 80 of its 100 five-word shingles.
-    texts = [" ".join(f"p{pair}w{word}" for word in range(shift, shift + 94)) for pair in range(1000) for shift in (0, 10)]
+    texts = [
+        " ".join(f"p{pair}w{word}" for word in range(shift, shift + 94)) for pair in range(1000) for shift in (0, 10)
+    ]
     assert near_duplicate_groups(documents(spark, enumerate(texts))).where("NOT kept").count() >= 995
 
 
 def test_the_sample_corpus_has_the_groups_of_all_pairs(spark, sample_dir):
     sets = {doc_id: shingles(text, 2) for doc_id, text in sample_texts(sample_dir)}
     alike = ((a, b) for a, b in combinations(sets, 2) if 0.8 <= len(sets[a]) / max(len(sets[b]), 1) <= 1.25)
-    least = least_linked(sets, [(a, b) for a, b in alike if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))])
+    least = least_linked(
+        sets, [(a, b) for a, b in alike if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
+    )
     expected = [(at, len(sets[at]), least[at], least[at] == at) for at in sorted(sets)]
     assert sorted(queries.similar_documents(spark, sample_dir).collect()) == expected
 

@@ -73,6 +73,8 @@ def test_the_sample_corpus_loses_what_counting_all_windows_says(spark, sample_di
     found = {row["doc_id"]: row for row in rows_of(queries.repeated_passages(spark, sample_dir))}
     for row in by_counting(sample_texts(sample_dir), 400):
         kept = row.pop("kept")
-        row |= {"n_removed": row["n_bytes"] - len(kept), "n_spans": len(row["spans"]), "text": kept.decode(errors="replace")}
+        row |= {
+            "n_removed": row["n_bytes"] - len(kept), "n_spans": len(row["spans"]), "text": kept.decode(errors="replace")
+        }
         assert found.pop(row["doc_id"]) == row | {"kept_sha256": hashlib.sha256(kept).hexdigest()}
     assert not found
