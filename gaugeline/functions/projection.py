@@ -1,12 +1,13 @@
 """Ellipsoidal transverse Mercator projection as column expressions.
 
 This is Krueger's series to sixth order in the third flattening ``n``, as given by Karney (2011),
-"Transverse Mercator with an accuracy of a few nanometers". No datum shift is applied.
+"Transverse Mercator with an accuracy of a few nanometers".
 """
 
 from pyspark.sql import DataFrame
 
 from gaugeline.functions.columns import exprs, with_computed
+from gaugeline.functions.datums import on_datum
 
 # Row j holds the coefficients of n^j, n^(j+1), ... n^6 in the series' j-th amplitude.
 _AMPLITUDES = (
@@ -52,10 +53,12 @@ def project(points: DataFrame, crs_params: DataFrame) -> DataFrame:
     """Add easting ``x`` and northing ``y`` to rows with ``lat``, ``lon`` and a target ``crs``.
 
     A system that is not projected gives longitude and latitude. Rows whose system is not listed in
-    ``crs_params`` are left out.
+    ``crs_params`` are left out. A system with a ``helmert`` transform lies on a datum of its own, and ``lat`` and
+    ``lon`` are carried onto that first.
     """
+    in_system = points.join(_with_constants(crs_params), "crs")
     on_sphere = (
-        points.join(_with_constants(crs_params), "crs")
+        (on_datum(in_system) if "helmert" in crs_params.columns else in_system)
         .selectExpr("*", f"{_conformal_tangent('lat')} AS tangent", "radians(lon - lon0) AS turn")
         .selectExpr(
             "*", "atan2(tangent, cos(turn)) AS xi", "asinh(try_divide(sin(turn), hypot(tangent, cos(turn)))) AS eta"

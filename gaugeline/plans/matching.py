@@ -1,6 +1,7 @@
 """What is known about a run before any series is read: its sources, rivers, stations and their sections."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline.functions.projection import project
 from gaugeline.operators.catalogs import river_codes
@@ -8,6 +9,9 @@ from gaugeline.operators.matching import MATCH_COLUMNS
 from gaugeline.operators.runs import run_sources
 from gaugeline.operators.stations import HAS_POSITION, alert_levels
 from gaugeline.plans.validation import Validation
+from gaugeline.sources.coordinate_systems import on_tokyo_datum
+
+ZONE_REACH_DEGREES = 10
 
 
 def resolve_run_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +26,8 @@ def river_code_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return river_codes(Validation.of(spark, data_dir).sections)
 
 
-def project_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's position in the coordinate systems of the catalogs that it is compared with."""
-    validation = Validation.of(spark, data_dir)
+def _positions_by_system(validation: Validation) -> DataFrame:
+    """Each usable station position, once for every ``crs`` in the catalogs that the station is compared with."""
     systems = (
         validation.run_catalogs.join(validation.runs, "run_id")
         .join(validation.sections.select("catalog_path", "crs").distinct(), "catalog_path")
@@ -32,7 +35,31 @@ def project_stations(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     placed = validation.stations.where(HAS_POSITION).join(systems, "water_system")
-    return project(placed, validation.inputs["crs_params"]).select("station_id", "crs", "x", "y")
+    return placed.select("station_id", "crs", "lat", "lon")
+
+
+def project_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's position in the coordinate systems of the catalogs that it is compared with."""
+    validation = Validation.of(spark, data_dir)
+    return project(_positions_by_system(validation), validation.inputs["crs_params"]).drop("lat", "lon")
+
+
+def shift_station_datum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's position in its plane zones on the old Tokyo datum, and the error of ignoring that datum.
+
+    Legacy surveys give their sections in these zones. ``shift_m`` is the distance from the position that
+    ``project_stations`` gives. A station too far from a zone's central meridian has only its degrees.
+    """
+    validation = Validation.of(spark, data_dir)
+    zones = validation.inputs["crs_params"].where("projected")
+    unshifted = project(_positions_by_system(validation), zones).join(zones.select("crs", "lon0"), "crs")
+    unshifted = unshifted.withColumn("in_zone", F.abs(F.col("lon") - F.col("lon0")) <= ZONE_REACH_DEGREES).drop("lon0")
+    shifted = project(unshifted.withColumnsRenamed({"x": "plain_x", "y": "plain_y"}), on_tokyo_datum(zones))
+    planar = {"x": "x", "y": "y", "shift_m": "hypot(x - plain_x, y - plain_y)"}
+    return shifted.selectExpr(
+        *("station_id", "crs", "lat AS tokyo_lat", "lon AS tokyo_lon"),
+        *(f"if(in_zone, {formula}, NULL) AS {name}" for name, formula in planar.items()),
+    )
 
 
 def match_stations(spark: SparkSession, data_dir: str) -> DataFrame:
