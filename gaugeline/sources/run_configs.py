@@ -1,6 +1,7 @@
 """Turn YAML files, one per run, into a typed manifest. A bad file is a row with its reason, and stops no other."""
 
 from collections.abc import Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,12 +44,23 @@ def _checked_settings(document: dict) -> dict:
     return settings
 
 
+@cache
+def _loader() -> type:
+    class Loader(yaml.SafeLoader):
+        def flatten_mapping(self, node: yaml.MappingNode) -> None:
+            """Keep an entry once however often it is merged in, or a few nested merges would fill all memory."""
+            super().flatten_mapping(node)
+            node.value = list(dict.fromkeys(reversed(node.value)))[::-1]
+
+    return Loader
+
+
 def _parse(text: bytes | None) -> dict:
     try:
-        document = yaml.safe_load((text or b"").decode("utf-8-sig"))
-    # A scalar that does not fit its tag escapes from PyYAML as a built-in error.
-    except (yaml.YAMLError, ValueError, LookupError, AttributeError, TypeError, RecursionError) as error:
-        return {"state": "unreadable", "reason": " ".join(str(error).split())}
+        document = yaml.load((text or b"").decode("utf-8-sig"), _loader())
+    # A scalar that does not fit its tag escapes from PyYAML as any built-in error, and only the text can be at fault.
+    except Exception as error:
+        return {"state": "unreadable", "reason": " ".join(str(error).split()).encode(errors="replace")}
     if not isinstance(document, dict):
         return {"state": "unreadable", "reason": "the file is absent or holds no mapping"}
     try:
