@@ -1,7 +1,9 @@
-"""Make a few runs cost what they read, and not what the archive holds.
+"""Make some runs cost what they read, and not what the archive holds.
 
-Joins cannot keep Parquet from scanning a table, but a condition can. So the large tables are narrowed by conditions
-on their keys before the runs are validated. That changes no result, and pays most on tables clustered by these keys.
+A clustered table lies in *parts*, folders of consecutive keys, and has a directory that tells each key's parts. The
+runs' keys are joined to the directory, and Spark's dynamic partition pruning then opens only the parts found, however
+many and however scattered the keys are. Within those parts, and in a plain table, a condition on the key drops the
+other rows where they are read. None of this changes a result.
 """
 
 from collections.abc import Sequence
@@ -10,10 +12,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.operators.membership import KeyFilter
 from gaugeline.operators.runs import run_files
 from gaugeline.operators.solver_files import catalog_pointers
-from gaugeline.session import concurrently, scratch_folder
-from gaugeline.sources.tables import Inputs, table_path
+from gaugeline.session import concurrently, materialize, scratch_folder
+from gaugeline.sources.tables import PART, Inputs, directory_path, table_path
 
 # The order in which each table of a validation is stored. Its first column is the key that runs ask for.
 CLUSTERING = {
@@ -25,31 +28,45 @@ CLUSTERING = {
     "obs_levels": ("station_id", "datetime"),
     "obs_discharges": ("station_id", "datetime"),
 }
+_IN_PARTS = ("solver_lines", "cross_sections", "obs_levels", "obs_discharges")
 _LISTED_KEYS = 2000
 
 
-def _covering(rows: DataFrame, key: str) -> Column:
-    """A condition that all keys of ``rows`` meet: their list if it is short, or else their range."""
-    keys = rows.select(key).dropna().distinct()
+def _covering(keys: DataFrame) -> Column:
+    """A condition that all the keys meet: a short list, by which Parquet skips row groups, or else their filter."""
+    [key], keys = keys.columns, keys.dropna().distinct()
     listed = [value for (value,) in keys.take(_LISTED_KEYS + 1)]
-    if len(listed) <= _LISTED_KEYS:
-        return F.col(key).isin(listed)
-    return F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+    return F.col(key).isin(listed) if len(listed) <= _LISTED_KEYS else KeyFilter.of(keys, keys.count()).may_hold(key)
+
+
+def _in_parts_of(inputs: Inputs, table: str, keys: DataFrame) -> DataFrame:
+    if not (parts := inputs.parts(table)):
+        return inputs[table]
+    wanted = materialize(parts.directory.join(keys, keys.columns, "left_semi").select(PART).distinct(), "parts")
+    # At most one number per folder is broadcast. Spark prunes only by a side that has a condition of its own.
+    numbers = F.broadcast(wanted.toDF("wanted").where("wanted >= 0"))
+    return parts.rows.join(numbers, F.col(PART) == F.col("wanted"), "left_semi").drop(PART)
+
+
+def with_keys(inputs: Inputs, keys: DataFrame, *tables: str) -> dict[str, DataFrame]:
+    """All rows that the named tables have for a column of keys, and few others."""
+    pruning = (partial(_in_parts_of, inputs, table, keys) for table in tables)
+    covering, *pruned = concurrently(inputs.spark, partial(_covering, keys), *pruning)
+    return {table: rows.where(covering) for table, rows in zip(tables, pruned)}
 
 
 def narrowed(inputs: Inputs, runs: DataFrame) -> Inputs:
     """The inputs with ``runs`` as their manifest, and little more of the large tables than these runs read."""
-    stations = inputs["stations"].join(runs, "water_system", "left_semi")
-    of_files, of_stations = concurrently(
-        inputs.spark, partial(_covering, run_files(runs), "file_path"), partial(_covering, stations, "station_id")
-    )
-    lines = inputs["solver_lines"].where(of_files)
-    return inputs.replace(
-        model_runs=runs,
-        solver_lines=lines,
-        cross_sections=inputs["cross_sections"].where(_covering(catalog_pointers(lines), "catalog_path")),
-        **{table: inputs[table].where(of_stations) for table in ("stations", "obs_levels", "obs_discharges")},
-    )
+
+    def simulated() -> dict[str, DataFrame]:
+        tables = with_keys(inputs, run_files(runs).select("file_path"), "solver_lines")
+        catalogs = catalog_pointers(tables["solver_lines"]).select("catalog_path")
+        return tables | with_keys(inputs, catalogs, "cross_sections")
+
+    stations = inputs["stations"].join(runs, "water_system", "left_semi").select("station_id")
+    observed = partial(with_keys, inputs, stations, "stations", "obs_levels", "obs_discharges")
+    of_solver, of_gauges = concurrently(inputs.spark, simulated, observed)
+    return inputs.replace(model_runs=runs, **of_solver, **of_gauges)
 
 
 def of_runs(inputs: Inputs, run_ids: Sequence[int]) -> Inputs:
@@ -57,15 +74,22 @@ def of_runs(inputs: Inputs, run_ids: Sequence[int]) -> Inputs:
     return narrowed(inputs, inputs["model_runs"].where(F.col("run_id").isin(*run_ids))) if run_ids else inputs
 
 
-def clustered(inputs: Inputs, folder: str | None = None) -> Inputs:
-    """Copy the tables into a new folder, or scratch space, in the order of their keys and in small row groups."""
-    spark, folder = inputs.spark, folder or scratch_folder(inputs.spark, "clustered")
-    row_group_bytes = spark.conf.get("spark.gaugeline.rowGroupBytes", str(4 << 20))
+def cluster_table(inputs: Inputs, table: str, folder: str, parts: int | None = None) -> None:
+    """Copy a table in the order of its keys and in small row groups. Unless told, Spark sizes its parts by the data."""
+    spark, order = inputs.spark, CLUSTERING[table]
+    row_groups = {"parquet.block.size": spark.conf.get("spark.gaugeline.rowGroupBytes", str(4 << 20))}
+    rows = inputs[table].repartitionByRange(*([parts] if parts else []), *order)
+    if table not in _IN_PARTS:
+        rows.sortWithinPartitions(*order).write.options(**row_groups).parquet(table_path(folder, table))
+        return
+    rows = rows.withColumn(PART, F.spark_partition_id()).sortWithinPartitions(PART, *order)
+    rows.write.options(**row_groups).partitionBy(PART).parquet(table_path(folder, table))
+    written = spark.read.schema(rows.schema).parquet(table_path(folder, table))
+    written.select(order[0], PART).distinct().write.parquet(directory_path(folder, table))
 
-    def copy(table: str) -> DataFrame:
-        rows = inputs[table].repartitionByRange(*CLUSTERING[table]).sortWithinPartitions(*CLUSTERING[table])
-        rows.write.option("parquet.block.size", row_group_bytes).parquet(table_path(folder, table))
-        return Inputs(spark, folder)[table]
 
-    copies = concurrently(spark, *(partial(copy, table) for table in CLUSTERING))
-    return inputs.replace(**dict(zip(CLUSTERING, copies)))
+def clustered(inputs: Inputs, folder: str | None = None) -> Inputs:
+    """Cluster all tables of a validation into a new folder, or into scratch space."""
+    folder = folder or scratch_folder(inputs.spark, "clustered")
+    concurrently(inputs.spark, *(partial(cluster_table, inputs, table, folder) for table in CLUSTERING))
+    return Inputs(inputs.spark, folder)

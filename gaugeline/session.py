@@ -48,10 +48,15 @@ def bytes_per_slice(spark: SparkSession) -> int:
 
 
 def broadcast_series(spark: SparkSession) -> int:
-    """Up to how many series the list of their columns is sent to every task; beyond that it is joined by a shuffle."""
+    """Up to how many series the list of their columns is sent to every task; beyond that only a filter of it is."""
     return int(spark.conf.get("spark.gaugeline.broadcastSeries", "500000"))
 
 
+def filter_bytes(spark: SparkSession) -> int:
+    """The greatest size of a filter of keys that is sent to every task."""
+    return int(spark.conf.get("spark.gaugeline.filterBytes", str(32 << 20)))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of shuffle partitions, which is set for the size of the data, but at least one for each core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -1,7 +1,14 @@
 """The raw input tables and their schemas."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline import filesystem
+
+# The column that names the folders of a clustered table.
+PART = "part"
+
 _DOWNLOAD = (
     "station_id string, datetime string, {} string, flag string, is_provisional boolean, retrieved_at timestamp_ntz"
 )
@@ -39,6 +46,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def directory_path(data_dir: str, name: str) -> str:
+    """Where the directory of a table's parts lies, if it has any."""
+    return f"{data_dir}/{name}.parts.parquet"
+
+
+class Parts(NamedTuple):
+    """The ``rows`` of a clustered table with their ``part``, and the ``directory`` of each key's parts."""
+
+    rows: DataFrame
+    directory: DataFrame
+
+
 class Inputs:
     """The raw tables of a job, by name.
 
@@ -53,14 +72,26 @@ class Inputs:
         self.spark = spark
         self._data_dir = data_dir
         self._tables = tables
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            if self._data_dir is None:
-                raise KeyError(f"The job needs the table {name}, which was not given.")
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self._data_dir, name))
-        return self._tables[name]
+        return self._tables[name] if name in self._tables else self._open(name).drop(PART)
+
+    def parts(self, name: str) -> Parts | None:
+        """A table's parts; None if it was given as a DataFrame or is not stored in parts."""
+        if name in self._tables or not filesystem.exists(self.spark, path := directory_path(self._data_dir, name)):
+            return None
+        return Parts(self._open(name), self.spark.read.parquet(path)) if PART in self._open(name).columns else None
 
     def replace(self, **tables: DataFrame) -> "Inputs":
         """The same inputs with some tables exchanged."""
-        return Inputs(self.spark, self._data_dir, **(self._tables | tables))
+        exchanged = Inputs(self.spark, self._data_dir, **(self._tables | tables))
+        exchanged._opened = self._opened
+        return exchanged
+
+    def _open(self, name: str) -> DataFrame:
+        if self._data_dir is None:
+            raise KeyError(f"The job needs the table {name}, which was not given.")
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self._data_dir, name))
+        return self._opened[name]
