@@ -69,16 +69,38 @@ def make_temporary(spark: SparkSession, folder: str) -> Callable[[], None]:
     return discard
 
 
-def for_tasks(spark: SparkSession, location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system and path through which Python tasks reach a location that Spark can reach."""
+def arrow_location(spark: SparkSession, location: str) -> str:
+    """A location that Spark can reach, as an absolute local path or as a URI that Arrow knows."""
     uri = _locate(spark, location)[1].toUri()
-    if uri.getScheme() == "file":
-        return pyarrow.fs.LocalFileSystem(), uri.getPath().rstrip("/")
     scheme, rest = uri.toASCIIString().split(":", 1)
-    system, path = pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+    return uri.getPath() if scheme == "file" else f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
+def arrow_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of an ``arrow_location``, and the path within it."""
+    is_local = location.startswith("/")
+    system, path = (pyarrow.fs.LocalFileSystem(), location) if is_local else pyarrow.fs.FileSystem.from_uri(location)
     return system, path.rstrip("/")
 
 
+def for_tasks(spark: SparkSession, location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path through which Python tasks reach a location that Spark can reach."""
+    return arrow_system(arrow_location(spark, location))
+
+
+def is_mounted(system: pyarrow.fs.FileSystem) -> bool:
+    """Tell whether files can be opened by their path, and so be read and written at any place."""
+    return isinstance(system, pyarrow.fs.LocalFileSystem)
+
+
+def files_below(system: pyarrow.fs.FileSystem, path: str) -> list[pyarrow.fs.FileInfo]:
+    """All files in a folder and its subfolders; a file stands for itself, and an absent path for none."""
+    if (info := system.get_file_info(path)).is_file:
+        return [info]
+    entries = system.get_file_info(pyarrow.fs.FileSelector(path, allow_not_found=True, recursive=True))
+    return [entry for entry in entries if entry.is_file]
+
+
 def stays_inside(path: str) -> bool:
     """Tell whether a path, appended to a folder, names something within that folder."""
     return ".." not in path.split("/") and "\0" not in path

@@ -7,7 +7,7 @@ from gaugeline.functions.columns import ColumnOrName, as_column
 
 # Characters that common file systems forbid in a name.
 _FORBIDDEN_IN_NAMES = r'[\\/:*?"<>|]'
-_LONGEST_NAME_BYTES = 255
+LONGEST_NAME_BYTES = 255
 
 
 def _descend(folders: Column, part: Column) -> Column:
@@ -44,7 +44,7 @@ def safe_name(text: ColumnOrName) -> Column:
 def short_enough(name: Column) -> Column:
     """Replace the middle of a name that is too long for a file by a hash."""
     shortened = F.concat(F.substring(name, 1, 40), F.md5(name), F.substring(name, -10, 10))
-    return F.when(F.octet_length(name) <= _LONGEST_NAME_BYTES, name).otherwise(shortened)
+    return F.when(F.octet_length(name) <= LONGEST_NAME_BYTES, name).otherwise(shortened)
 
 
 def storable_name(text: ColumnOrName) -> Column:
