@@ -111,10 +111,10 @@ def _weed_once(kept: DataFrame, values: DataFrame, tolerance: float, seed: int)
     )
 
 
-def _in_stretches(sliced: DataFrame, columns: DataFrame, steps_per_stretch: int) -> DataFrame:
+def _in_stretches(sliced: solver_files.Sliced, columns: DataFrame, steps_per_stretch: int) -> DataFrame:
     """The columns' values, with the number of their stretch of time steps as ``block``."""
     earlier = Window.partitionBy("file_path").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sliced.where("t IS NOT NULL").groupBy("file_path", "slice").count()
+    sizes = sliced.lines.where("t IS NOT NULL").groupBy("file_path", "slice").count()
     slices = sizes.select("file_path", "slice", F.sum("count").over(earlier).alias("earlier_steps"))
     in_slice = Window.partitionBy("slice", "file_path").orderBy("t")
     steps = solver_files.time_steps(sliced).withColumn("step", F.row_number().over(in_slice) - 1)
@@ -131,7 +131,10 @@ def _slack_columns(kept: DataFrame, columns: DataFrame) -> DataFrame:
 
 
 def thin_columns(
-    sliced: DataFrame, columns: DataFrame, tolerance_m: float = TOLERANCE_M, steps_per_stretch: int = STEPS_PER_STRETCH
+    sliced: solver_files.Sliced,
+    columns: DataFrame,
+    tolerance_m: float = TOLERANCE_M,
+    steps_per_stretch: int = STEPS_PER_STRETCH,
 ) -> DataFrame:
     """Thin the numbered header ``columns`` of sliced lines, keeping each one's first and last point and first peak."""
     tolerance, finished = tolerance_m + _SLACK_M, []

@@ -1,5 +1,6 @@
 """Bring observations and simulations onto one datum and one time axis."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -10,8 +11,7 @@ from gaugeline.functions.clock import DAY, MINUTE, floor_to
 from gaugeline.functions.columns import exprs
 from gaugeline.operators.interpolation import interpolate_in_blocks, with_borders
 from gaugeline.operators.metrics import block_moments, merged_moments, with_metrics
-from gaugeline.operators.observations import readings
-from gaugeline.operators.skew import join_in_period, near_any_period
+from gaugeline.operators.skew import join_in_period
 from gaugeline.operators.solver_files import gauged_cells, labels_in
 from gaugeline.session import broadcast_series, built_once, concurrently, materialize, rows_per_block
 from gaugeline.variables import RECORD, SERIES, SERIES_NO, WATERLEVEL
@@ -52,28 +52,31 @@ def comparison_series(matches: DataFrame, sources: DataFrame, profiles: DataFram
     )
 
 
+def compared_periods(series: DataFrame) -> DataFrame:
+    """The simulated period of each series whose readings can be brought onto the solver's datum."""
+    return series.where("datum IS NOT NULL").select(*SERIES, *ON_TIME_AXIS, "end_t", "datum")
+
+
 @dataclass(frozen=True)
 class Alignment:
-    """The values of stored ``comparison_series``, read from raw solver ``lines`` and parsed ``downloads``."""
+    """The values of stored ``comparison_series``, from raw solver ``lines`` and the readings.
+
+    ``load_readings`` gives at least those within the ``compared_periods``, and is called only if they are needed.
+    """
 
     series: DataFrame
     lines: DataFrame
-    downloads: DataFrame
+    load_readings: Callable[[], DataFrame]
     stored_simulated: DataFrame | None = None
     stored_observed: DataFrame | None = None
 
     @cached_property
     def observed(self) -> DataFrame:
-        """Each series' readings within the simulated period, ends included, as ``obs`` on the solver's datum.
-
-        Downloads that no run covers are dropped first, so that the rest of the archive is never sorted.
-        The others are reduced to readings before they are repeated for each run.
-        """
+        """Each series' readings within the simulated period, ends included, as ``obs`` on the solver's datum."""
         if self.stored_observed is not None:
             return self.stored_observed
-        periods = self.series.where("datum IS NOT NULL").select(*SERIES, *ON_TIME_AXIS, "end_t", "datum")
-        current = readings(near_any_period(self.downloads, periods, RECORD))
-        return join_in_period(current, periods, RECORD).selectExpr(*SERIES, *ON_TIME_AXIS, "t", "value + datum AS obs")
+        in_period = join_in_period(self.load_readings(), compared_periods(self.series), RECORD)
+        return in_period.selectExpr(*SERIES, *ON_TIME_AXIS, "t", "value + datum AS obs")
 
     @cached_property
     def simulated(self) -> DataFrame:
@@ -97,7 +100,8 @@ class Alignment:
         Observations are never interpolated, since that would hide the gaps in a record.
         """
         day = floor_to("t", DAY).alias("day")
-        return self.simulated_at(self.observed).select(*SERIES, *SERIES_NO, "block", day, "t", "obs", "sim")
+        observed, _ = concurrently(self.series.sparkSession, lambda: self.observed, lambda: self._knots)
+        return self.simulated_at(observed).select(*SERIES, *SERIES_NO, "block", day, "t", "obs", "sim")
 
     @property
     def metrics(self) -> DataFrame:

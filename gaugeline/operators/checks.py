@@ -4,27 +4,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import exprs
-from gaugeline.functions.parsing import gauge_time
-from gaugeline.operators.observations import UNREADABLE_FILE
+from gaugeline.operators.observations import HAS_MALFORMED_TIME, UNREADABLE_FILE
+from gaugeline.operators.skew import marked_near
 from gaugeline.variables import DISCHARGE, RECORD, WATERLEVEL, only
 
 IS_DEFECTIVE = "(section_not_in_series OR repeated_time OR bad_record)"
+# What a parsed download shows to be wrong with its record: the fault of its file, a malformed time, or null.
+DAMAGE = f"if({HAS_MALFORMED_TIME}, if(startswith(datetime, '{UNREADABLE_FILE}'), datetime, 'bad_datetime'), NULL)"
 
 
-def record_states(raw: DataFrame) -> DataFrame:
-    """Each station and variable with any raw download, and the name of the ``damage`` to its record, if any."""
-    is_malformed = gauge_time("datetime").isNull() & F.expr("(datetime != '') IS true")
-    damage = F.when(F.bool_or(F.col("datetime").startswith(UNREADABLE_FILE)), "unreadable_gauge_file")
-    return raw.groupBy(*RECORD).agg(damage.when(F.bool_or(is_malformed), "bad_datetime").otherwise("").alias("damage"))
+def screened_downloads(downloads: DataFrame, periods: DataFrame) -> DataFrame:
+    """All that a validation needs of the downloads, from one pass over them.
+
+    Those near one of the ``periods`` keep their time and value. The others shrink, before the shuffle and without a
+    sort, to one row for each record and kind of ``damage``.
+    """
+    t, retrieved_at, value = (F.when(F.col("is_near"), F.col(name)) for name in ("t", "retrieved_at", "value"))
+    keys = t.alias("t"), retrieved_at.alias("retrieved_at"), *RECORD, F.expr(DAMAGE).alias("damage")
+    return marked_near(downloads, periods, RECORD).groupBy(*keys).agg(F.max(value).alias("value"))
+
+
+def record_states(screened: DataFrame) -> DataFrame:
+    """Each station and variable whose record is damaged, with the ``failed_check`` and its ``culprit``."""
+    of_file = f"startswith(damage, '{UNREADABLE_FILE}')"
+    damaged = screened.where("damage IS NOT NULL").groupBy(*RECORD).agg(F.max("damage").alias("damage"))
+    return damaged.selectExpr(
+        *RECORD,
+        f"if({of_file}, 'unreadable_gauge_file', damage) AS failed_check",
+        f"if({of_file}, substr(damage, {len(UNREADABLE_FILE) + 1}), station_id) AS culprit",
+    )
 
 
 def with_series_errors(series: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``has_record`` and one boolean column for each defect that makes a series unfit for comparison."""
+    """Add one boolean column for each defect that makes a series unfit for comparison."""
     flags = exprs(
-        has_record="damage IS NOT NULL",
         section_not_in_series="position IS NULL",
         repeated_time="coalesce(data_lines > time_steps, false)",
-        bad_record="(damage != '') IS true AND datum IS NOT NULL",
+        bad_record="failed_check IS NOT NULL AND datum IS NOT NULL",
     )
     return series.join(records, RECORD, "left").select("*", *flags)
 
@@ -39,22 +55,24 @@ def run_verdicts(series: DataFrame) -> DataFrame:
     )
 
 
-def passed_series(series: DataFrame) -> DataFrame:
-    """The series of the runs and variables that no error stops. A water-level error stops discharge too."""
+def without_stopped(rows: DataFrame, series: DataFrame) -> DataFrame:
+    """The rows of the runs and variables that no error in ``series`` stops. A water-level error stops discharge too."""
     stopped = series.where(IS_DEFECTIVE).selectExpr("run_id", f"stack(2, variable, '{DISCHARGE}') AS variable")
-    return series.join(stopped, ["run_id", "variable"], "left_anti")
+    return rows.join(stopped, ["run_id", "variable"], "left_anti")
 
 
 def _set_up_errors(runs: DataFrame, stations: DataFrame, ambiguous: DataFrame) -> DataFrame:
     """Why each of the given runs has not a single matched station."""
     first_failure = """CASE WHEN state != 'ready' THEN state
+                            WHEN register_fault IS NOT NULL THEN 'unreadable_register'
                             WHEN has_stations IS NULL THEN 'no_stations'
                             WHEN river_name IS NOT NULL THEN 'ambiguous_river'
                             ELSE 'no_matches' END AS check_name"""
+    subject = "coalesce(if(state = 'ready', register_fault, source_fault), river_name, '') AS subject"
     return (
         runs.join(stations.selectExpr("water_system", "true AS has_stations").distinct(), "water_system", "left")
         .join(ambiguous.selectExpr("*", "true AS has_stations"), ["catalog_path", "has_stations"], "left")
-        .selectExpr("run_id", "variable", first_failure, "coalesce(river_name, '') AS subject", "'error' AS severity")
+        .selectExpr("run_id", "variable", first_failure, subject, "'error' AS severity")
     )
 
 
@@ -75,7 +93,7 @@ def findings(sources: DataFrame, stations: DataFrame, ambiguous: DataFrame, seri
             """stack(4,
                 section_not_in_series,   'section_not_in_series', station_id, 'error',
                 repeated_time,           'repeated_time',         '',         'error',
-                bad_record,              damage,                  station_id, 'error',
+                bad_record,              failed_check,            culprit,    'error',
                 passed AND n_points = 0, 'no_overlap',            station_id, 'warn'
             ) AS (found, check_name, subject, severity)""",
         )

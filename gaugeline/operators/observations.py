@@ -48,24 +48,23 @@ def retrieved_before(time: datetime) -> Column:
     return F.col("retrieved_at") < F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
-def malformed(downloads: DataFrame) -> DataFrame:
-    """The raw rows whose time is filled in but unreadable."""
-    return downloads.where(HAS_MALFORMED_TIME).drop("t", "value")
+def latest_downloads(downloads: DataFrame, *more_keys: str) -> DataFrame:
+    """The latest download per station, variable, time and any more keys; ties go to the greatest value, null last.
 
-
-def winners(downloads: DataFrame) -> DataFrame:
-    """The latest download per station, variable and time; ties go to the greatest value, a missing one last.
-
-    The choice does not depend on order or repetition, so winners can compete again with new downloads.
+    The choice does not depend on order or repetition, so the result can compete again with new downloads.
     """
     return (
-        downloads.where("t IS NOT NULL")
-        .groupBy("t", *RECORD)
+        downloads.groupBy("t", *RECORD, *more_keys)
         .agg(F.max(F.struct("retrieved_at", "value")).alias("latest"))
-        .select(*RECORD, floor_to("t", SPAN).alias("span"), "t", "latest.value", "latest.retrieved_at")
+        .select(*RECORD, floor_to("t", SPAN).alias("span"), "t", "latest.value", "latest.retrieved_at", *more_keys)
     )
 
 
+def winners(downloads: DataFrame) -> DataFrame:
+    """The ``latest_downloads`` among those that have a time."""
+    return latest_downloads(downloads.where("t IS NOT NULL"))
+
+
 def readings(downloads: DataFrame) -> DataFrame:
     """The winners that hold a value."""
     return winners(downloads).where("value IS NOT NULL")

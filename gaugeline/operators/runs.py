@@ -10,12 +10,15 @@ from gaugeline.operators.solver_files import catalog_pointers, file_heads, point
 from gaugeline.variables import DISCHARGE, WATERLEVEL, only
 
 DEFAULT_MAX_DISTANCE_M = 200.0
+_FAULT_COLUMNS = ("register_fault", "source_fault")
 
 
 def run_files(runs: DataFrame) -> DataFrame:
     """One row per run and variable with the solver's ``file_path``, null where no file is named.
 
-    A manifest may mark runs as ``needs_discharge``; for them a missing discharge file is an error.
+    A manifest may mark runs as ``needs_discharge``; for them a missing discharge file is an error. Where inputs
+    were read from files, it may tell why a run's register could not be read (``register_fault``), and why its
+    water-level file or catalog could not (``source_fault``).
     """
     located = with_computed(
         runs, level_path=resolved("result_dir", "waterlevel_csv"), flow_path=resolved("result_dir", "discharge_csv")
@@ -24,6 +27,7 @@ def run_files(runs: DataFrame) -> DataFrame:
         "run_id",
         "water_system",
         F.expr("needs_discharge IS true" if "needs_discharge" in runs.columns else "false").alias("needs_discharge"),
+        *(name if name in runs.columns else F.expr(f"string(NULL) AS {name}") for name in _FAULT_COLUMNS),
         F.coalesce(finite("max_distance_m"), F.lit(DEFAULT_MAX_DISTANCE_M)).alias("max_distance_m"),
         F.expr(f"stack(2, '{WATERLEVEL}', level_path, '{DISCHARGE}', flow_path) AS (variable, file_path)"),
     )

@@ -11,15 +11,21 @@ from gaugeline.functions.columns import exprs
 from gaugeline.session import shuffle_tasks
 
 _LEAST_LANES = 8
+_IS_INSIDE = "t BETWEEN start_t AND end_t"
 
 
 def _per_span(periods: DataFrame) -> DataFrame:
     return periods.withColumn("span", F.explode(periods_between("start_t", "end_t", SPAN)))
 
 
-def _join_by_span(rows: DataFrame, per_span: DataFrame, on: Sequence[str]) -> DataFrame:
-    placed = rows.withColumn("span", floor_to("t", SPAN))
-    return placed.join(per_span, [*on, "span"]).where("t BETWEEN start_t AND end_t")
+def _join_by_span(rows: DataFrame, per_span: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Rows that have their ``span`` keep it, and with it any partitioning by it."""
+    placed = rows if "span" in rows.columns else rows.withColumn("span", floor_to("t", SPAN))
+    return placed.join(per_span, [*on, "span"], how)
+
+
+def _hulls(periods: DataFrame, on: Sequence[str]) -> DataFrame:
+    return _per_span(periods).groupBy(*on, "span").agg(*exprs(start_t="min(start_t)", end_t="max(end_t)"))
 
 
 def join_in_period(rows: DataFrame, periods: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -28,13 +34,17 @@ def join_in_period(rows: DataFrame, periods: DataFrame, on: Sequence[str]) -> Da
     Each period is repeated for the spans it touches and the span joins as a key. So a long record is
     spread over many tasks, and a row meets only the periods near its time.
     """
-    return _join_by_span(rows, _per_span(periods), on)
+    return _join_by_span(rows, _per_span(periods), on).where(_IS_INSIDE)
 
 
 def near_any_period(rows: DataFrame, periods: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep, once each, the rows that ``join_in_period`` could match, and perhaps some between two close periods."""
-    hulls = _per_span(periods).groupBy(*on, "span").agg(*exprs(start_t="min(start_t)", end_t="max(end_t)"))
-    return _join_by_span(rows, hulls, on).drop("start_t", "end_t")
+    return _join_by_span(rows, _hulls(periods, on), on).where(_IS_INSIDE).drop("start_t", "end_t")
+
+
+def marked_near(rows: DataFrame, periods: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Keep all rows, and mark as ``is_near`` those that are ``near_any_period``."""
+    return _join_by_span(rows, _hulls(periods, on), on, "left").withColumn("is_near", F.expr(_IS_INSIDE))
 
 
 def summary_to_join(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

@@ -4,6 +4,8 @@ Line 1 names the section catalog, line 2 is ``TIME`` and one section label (``i_
 the rest are time steps. Every file has its own columns, so headers are data that is joined to the lines.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from gaugeline.functions.clock import DAY, floor_to
 from gaugeline.functions.columns import exprs, with_computed
 from gaugeline.functions.parsing import number, solver_time, stripped
 from gaugeline.functions.paths import folder_of, resolved
+from gaugeline.operators.membership import KeyFilter
 from gaugeline.operators.ranking import first_rows
 from gaugeline.session import bytes_per_slice, materialize
 
@@ -68,27 +71,31 @@ def skipped_lines(lines: DataFrame) -> DataFrame:
     return timed_lines(lines).where(r"t IS NULL AND line RLIKE r'(?U)\S'").select(*lines.columns)
 
 
-def in_slices(timed: DataFrame) -> DataFrame:
-    """Add to ``timed_lines`` the start of their ``slice``, the part of a file that one task parses.
+class Sliced(NamedTuple):
+    """Timed ``lines`` with the start of their ``slice``, and the list of each file's ``slices``."""
+
+    lines: DataFrame
+    slices: DataFrame
+
+
+def in_slices(timed: DataFrame) -> Sliced:
+    """Divide ``timed_lines`` into the parts of a file that one task parses, with one pass that measures every line.
 
-    A slice is a day, or an equal share of a day that holds too much text. Every line is measured.
+    A slice is a day, or an equal share of a day that holds too much text.
     """
-    limit = bytes_per_slice(timed.sparkSession)
-    dense_days = materialize(
-        timed.where("t IS NOT NULL")
-        .groupBy("day", "file_path")
-        .agg(*exprs(size="sum(octet_length(line))", extent="max(t) - min(t) + 1"))
-        .where(f"size > {limit}")
-        .selectExpr("day", "file_path", f"ceil(extent / ceil(size / {limit})) AS slice_length"),
-        "dense-days",
-    )
+    limit, extent = bytes_per_slice(timed.sparkSession), "max(t) - min(t) + 1"
+    shares = f"nullif(ceil(sum(octet_length(line)) / {limit}), 1)"
+    measures = exprs(first_t="min(t)", last_t="max(t)", slice_length=f"ceil(({extent}) / {shares})")
+    days = materialize(timed.where("t IS NOT NULL").groupBy("day", "file_path").agg(*measures), "days")
+    starts = "nvl2(slice_length, sequence(first_t, last_t, slice_length), array(day))"
+    slices, dense_days = days.selectExpr(f"explode({starts}) AS slice", "file_path"), days.dropna()
     if dense_days.isEmpty():
-        return timed.selectExpr("*", "day AS slice")
-    divided = timed.join(dense_days, ["day", "file_path"], "left")
-    return divided.selectExpr(*timed.columns, "coalesce(t - pmod(t - day, slice_length), day) AS slice")
+        return Sliced(timed.selectExpr("*", "day AS slice"), slices)
+    start = "coalesce(t - pmod(t - first_t, slice_length), day) AS slice"
+    return Sliced(timed.join(dense_days, ["day", "file_path"], "left").selectExpr(*timed.columns, start), slices)
 
 
-def sliced_lines(lines: DataFrame) -> DataFrame:
+def sliced_lines(lines: DataFrame) -> Sliced:
     """The lines below the header with their ``t``, ``day`` and ``slice``."""
     return in_slices(timed_lines(lines))
 
@@ -114,32 +121,54 @@ def file_profiles(timed: DataFrame) -> DataFrame:
     )
 
 
+def _listed_cells(lines: DataFrame, picks: DataFrame) -> DataFrame:
+    positions = picks.groupBy("file_path").agg(F.collect_set("position").alias("positions"))
+    steps = timed_lines(lines.join(F.broadcast(positions), "file_path")).where("t IS NOT NULL")
+    cells = steps.selectExpr("*", _CELLS).selectExpr("*", "explode(positions) AS position")
+    return cells.selectExpr("file_path", "position", "line_no", "t", "get(cells, position) AS cell")
+
+
+def _likely_cells(lines: DataFrame, picks: DataFrame) -> DataFrame:
+    """The cells that pass a filter of the picks.
+
+    A line that is cut short has no cell to overrule an earlier line of its time with. So the TIME cells pass as well,
+    and tell which line is the last.
+    """
+    keys = picks.selectExpr("xxhash64(file_path) AS file_key", "explode(array(0, position)) AS position")
+    wanted = KeyFilter.of(keys, keys.count())
+    steps = timed_lines(lines.where(wanted.may_hold("xxhash64(file_path)", "0"))).where("t IS NOT NULL")
+    cells = steps.selectExpr("file_path", "xxhash64(file_path) AS file_key", "line_no", "t", _CELLS)
+    cells = cells.selectExpr("*", "posexplode(cells) AS (position, cell)")
+    cells = cells.where(wanted.may_hold("file_key", "position"))
+    last_line = "max(line_no) OVER (PARTITION BY t, file_path) AS last_line"
+    slim = cells.selectExpr("file_path", "position", "line_no", "t", "cell", last_line)
+    return slim.where("line_no = last_line").drop("last_line")
+
+
 def gauged_cells(lines: DataFrame, picks: DataFrame, broadcast: bool) -> DataFrame:
-    """For each pick (``file_path``, ``position``) and each time step of its file: ``line_no``, ``t`` and ``value``.
+    """For each pick (``file_path``, ``position``) and the time steps of its file: ``line_no``, ``t`` and ``value``.
 
-    With ``broadcast``, cells are cut out where the lines are read, so that the wide text is never shuffled. An
-    unreadable cell is null, and a time that the solver wrote again appears again.
+    Cells are cut out where the lines are read, so that the wide text is never shuffled: with ``broadcast`` by the list
+    of the picks, and else by a filter of bounded size. An unreadable cell is null. A time that the solver wrote again
+    may appear again, and then its highest ``line_no`` counts.
     """
-    place = F.broadcast if broadcast else lambda rows: rows
-    positions = picks.groupBy("file_path").agg(F.collect_set("position").alias("positions"))
-    steps = timed_lines(lines.join(place(positions), "file_path")).where("t IS NOT NULL")
-    cells = steps.selectExpr("*", _CELLS).selectExpr("*", "explode(positions) AS position")
-    picked = cells.selectExpr("file_path", "position", "line_no", "t", "get(cells, position) AS cell")
-    return with_computed(picked, value=number("cell")).drop("cell").join(place(picks), ["file_path", "position"])
+    cells = _listed_cells(lines, picks) if broadcast else _likely_cells(lines, picks)
+    values = with_computed(cells, value=number("cell")).drop("cell")
+    return values.join(F.broadcast(picks) if broadcast else picks, ["file_path", "position"])
 
 
-def for_each_slice(picks: DataFrame, sliced: DataFrame) -> DataFrame:
+def for_each_slice(picks: DataFrame, sliced: Sliced) -> DataFrame:
     """Repeat rows about files for every slice that their file has."""
-    return picks.join(sliced.select(*_FILE_SLICE).distinct(), "file_path")
+    return picks.join(sliced.slices, "file_path")
 
 
-def time_steps(sliced: DataFrame) -> DataFrame:
+def time_steps(sliced: Sliced) -> DataFrame:
     """The last line written for each time, as a restarted solver repeats some.
 
     This shuffles whole lines, for jobs that read all their cells. It goes by slice, so a very long file is spread
     over many tasks.
     """
-    steps = sliced.where("t IS NOT NULL").repartition(*_FILE_SLICE)
+    steps = sliced.lines.where("t IS NOT NULL").repartition(*_FILE_SLICE)
     return first_rows(steps, [*_FILE_SLICE, "t"], [F.desc("line_no")])
 
 
@@ -159,12 +188,12 @@ def pick_cells(steps: DataFrame, picks: DataFrame, **values: str) -> DataFrame:
     return _read_cells(steps.selectExpr("*", _CELLS).join(picks.hint("merge"), _FILE_SLICE), **values)
 
 
-def cell_values(sliced: DataFrame, columns: DataFrame) -> DataFrame:
+def cell_values(sliced: Sliced, columns: DataFrame) -> DataFrame:
     """Unpivot the given ``header_columns`` of sliced lines into one row with a ``value`` per time."""
     return pick_cells(time_steps(sliced), for_each_slice(columns, sliced), value="position")
 
 
-def steps_with_layout(sliced: DataFrame, columns: DataFrame) -> DataFrame:
+def steps_with_layout(sliced: Sliced, columns: DataFrame) -> DataFrame:
     """The first half of ``cell_values``: time steps that are still whole lines, and so cheap to shuffle again.
 
     A ``layout`` holds no more than one header does.

@@ -11,27 +11,44 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import wall_clock
 from gaugeline.operators.scoring import match_counts
-from gaugeline.plans.publishing import COMPARISON_COLUMNS, publish
+from gaugeline.plans.publishing import COMPARISON_COLUMNS, publish, table_folder
 from gaugeline.plans.reports import RUN_DETAILS, validate_and_report
 from gaugeline.plans.subsets import of_runs
-from gaugeline.plans.validation import Validation
+from gaugeline.plans.validation import IllustratedValidation, Validation
+from gaugeline.sinks.file_index import FileIndex
+from gaugeline.sinks.readings import BucketedReadings
 from gaugeline.sources.tables import Inputs
 from gaugeline.variables import DISCHARGE, SERIES, WATERLEVEL
 
 
 def validate(inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Validate all runs of ``inputs``, write every result and return how each of these runs ended."""
-    return validate_and_report(inputs, output_dir).drop(*RUN_DETAILS)
+    return validate_and_report(IllustratedValidation(inputs), output_dir).drop(*RUN_DETAILS)
+
+
+def validation_of_tables(
+    tables: Inputs, output_dir: str | None, run_ids: Sequence[int] = (), readings_dir: str | None = None
+) -> IllustratedValidation:
+    """A validation of stored tables that builds on the file index in its output folder, and on any snapshot."""
+    file_index = FileIndex(tables.spark, table_folder(output_dir, "file_index")) if output_dir else None
+    snapshot = BucketedReadings.open(tables.spark, readings_dir) if readings_dir else None
+    return IllustratedValidation(of_runs(tables, run_ids), file_index=file_index, snapshot=snapshot)
 
 
 def validate_runs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ids: Sequence[int] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_ids: Sequence[int] = (),
+    readings_dir: str | None = None,
 ) -> DataFrame:
     """Validate the given runs, or all, for water level and discharge, and report how each ended.
 
-    A run that fails a check stops no other, and validating a run again replaces only its own outputs.
+    A run that fails a check stops no other. Validating a run again replaces only its own outputs, and takes the periods
+    of unchanged solver files from the output folder. ``readings_dir`` names a snapshot to use instead of the downloads.
     """
-    return validate(of_runs(Inputs(spark, data_dir), run_ids), output_dir)
+    validation = validation_of_tables(Inputs(spark, data_dir), output_dir, run_ids, readings_dir)
+    return validate_and_report(validation, output_dir).drop(*RUN_DETAILS)
 
 
 def _comparison(spark: SparkSession, data_dir: str, output_dir: str | None, variable: str) -> DataFrame:

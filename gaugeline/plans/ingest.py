@@ -1,5 +1,6 @@
 """Load the raw register, downloads and solver files into clean tables, and account for what is left out."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,13 @@ from gaugeline.functions.clock import wall_clock
 from gaugeline.functions.columns import exprs
 from gaugeline.operators import solver_files
 from gaugeline.operators.observations import HAS_MALFORMED_TIME, downloads_of, retrieved_before
+from gaugeline.operators.runs import run_files
 from gaugeline.operators.stations import typed_stations
 from gaugeline.plans.publishing import table_folder
 from gaugeline.plans.validation import Validation
-from gaugeline.session import materialize, output_folder
-from gaugeline.sinks.readings import ReadingStore
+from gaugeline.session import materialize, output_folder, scratch_folder
+from gaugeline.sinks.readings import BucketedReadings, ReadingStore
+from gaugeline.sinks.solver_store import SolverStore
 from gaugeline.sinks.store import SHARD, RunStore, Store
 from gaugeline.sources.tables import Inputs
 from gaugeline.variables import RECORD, WATERLEVEL
@@ -21,6 +24,8 @@ from gaugeline.variables import RECORD, WATERLEVEL
 # Unless told otherwise, the incremental jobs take downloads from this time on as the new ones.
 FIRST_LOAD_END = datetime(2021, 1, 1)
 
+_log = logging.getLogger(__name__)
+
 
 def ingest_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the station register from text into a typed table, in place of any earlier one; a bad number is null."""
@@ -34,10 +39,18 @@ def ingest_stations(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ingest_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all downloads into one table of current readings, and quarantine those with a malformed time."""
     store = ReadingStore(spark, table_folder(output_folder(spark, output_dir), "readings"))
-    store.merge(downloads_of(Inputs(spark, data_dir)))
+    tally = store.merge(downloads_of(Inputs(spark, data_dir))).tally
+    _log.info("Of %(downloads)d downloads, %(timed)d had a time and %(malformed)d were quarantined.", tally)
     return store.readings().select(*RECORD, wall_clock("t").alias("ts"), "value", "retrieved_at")
 
 
+def snapshot_readings(inputs: Inputs, folder: str, buckets: int | None = None) -> BucketedReadings:
+    """Reduce all downloads to a snapshot in a new folder, for any number of validations to read without a shuffle."""
+    store = ReadingStore(inputs.spark, scratch_folder(inputs.spark, "readings"))
+    store.merge(downloads_of(inputs))
+    return BucketedReadings.write(store, folder, buckets)
+
+
 def upsert_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, new_since: datetime = FIRST_LOAD_END
 ) -> DataFrame:
@@ -63,6 +76,23 @@ def ingest_solver_output(spark: SparkSession, data_dir: str, output_dir: str | N
     return store.read("values")
 
 
+def sync_solver_output(inputs: Inputs, output_dir: str) -> DataFrame:
+    """Bring the solver store in ``output_dir`` up to date with a delivery, parsing only its new and changed files.
+
+    Returns what was done about each file that the store or the delivery has, what the store now holds of it, and the
+    number of ``stale_runs`` that have to be validated again because of it. The store lists these runs.
+    """
+    store, files = SolverStore(inputs.spark, table_folder(output_dir, "solver_store")), run_files(inputs["model_runs"])
+    actions = store.sync(inputs["solver_lines"], files)
+    readers = store.stale_runs().groupBy("file_path").agg(F.count("*").alias("readers"))
+    described = actions.join(store.index(), "file_path", "left").join(readers, "file_path", "left")
+    return described.select(
+        *("file_path", "action", "time_steps"),
+        *(wall_clock("start_t").alias("sim_start"), wall_clock("end_t").alias("sim_end"), "value_count", "value_sum"),
+        F.expr("if(action = 'unchanged', 0, coalesce(readers, 0)) AS stale_runs"),
+    )
+
+
 def file_inventory(lines: DataFrame) -> DataFrame:
     """One row per solver file with its sections, line counts, period and number of unreadable cells."""
     sliced = solver_files.sliced_lines(lines)
@@ -72,7 +102,7 @@ def file_inventory(lines: DataFrame) -> DataFrame:
     return (
         solver_files.file_heads(lines)
         .select("file_path", series_count.alias("series_count"))
-        .join(solver_files.file_profiles(sliced), "file_path", "left")
+        .join(solver_files.file_profiles(sliced.lines), "file_path", "left")
         .join(values.groupBy("file_path").agg(F.count("*").alias("readable_cells")), "file_path", "left")
         .fillna(0, [*counts, "readable_cells"])
         .select(

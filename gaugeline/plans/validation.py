@@ -1,21 +1,24 @@
 """How the operators fit together, from raw inputs to graded stations."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.grades import grade
 from gaugeline.operators import catalogs, checks, reports, scoring, solver_files
-from gaugeline.operators.alignment import Alignment, comparison_series
+from gaugeline.operators.alignment import Alignment, compared_periods, comparison_series
 from gaugeline.operators.matching import UNMATCHED_COLUMNS, match
 from gaugeline.operators.metrics import METRIC_COLUMNS
-from gaugeline.operators.observations import downloads_of, raw_downloads
+from gaugeline.operators.observations import downloads_of, readings
 from gaugeline.operators.runs import run_catalogs, run_files, run_sources
+from gaugeline.operators.skew import near_any_period
 from gaugeline.operators.stations import alert_levels, typed_stations
 from gaugeline.session import built_once, concurrently, materialize
+from gaugeline.sinks.file_index import FileIndex
+from gaugeline.sinks.readings import BucketedReadings
 from gaugeline.sources.tables import Inputs
-from gaugeline.variables import COLUMN_NO, SERIES_NO, VARIABLES, WATERLEVEL, only
+from gaugeline.variables import COLUMN_NO, RECORD, SERIES_NO, VARIABLES, WATERLEVEL, only
 
 
 class Validation:
@@ -23,12 +26,23 @@ class Validation:
 
     Tables with a row per run, file or station feed several steps and are stored once. Those with a row per
     time step stay lazy, so that a job reads only the columns and series it needs.
+
+    Two things spare a repeated validation its largest passes, and change no result. With a ``file_index`` only new and
+    changed solver files are parsed for their periods, and a ``snapshot`` of the readings stands in for the downloads.
     """
 
-    def __init__(self, inputs: Inputs, variables: Sequence[str] = VARIABLES):
+    def __init__(
+        self,
+        inputs: Inputs,
+        variables: Sequence[str] = VARIABLES,
+        file_index: FileIndex | None = None,
+        snapshot: BucketedReadings | None = None,
+    ):
         self.inputs = inputs
         self.spark = inputs.spark
         self.variables = tuple(variables)
+        self._file_index = file_index
+        self._snapshot = snapshot
         # A water-level error stops a run's discharge too, so water level is checked even when it is not scored.
         self._checked_variables = tuple(dict.fromkeys((WATERLEVEL, *variables)))
 
@@ -55,7 +69,7 @@ class Validation:
         return self.inputs["solver_lines"]
 
     @built_once
-    def sliced_lines(self) -> DataFrame:
+    def sliced_lines(self) -> solver_files.Sliced:
         """The lines below the headers, with their times and slices."""
         return solver_files.sliced_lines(self.lines)
 
@@ -94,6 +108,8 @@ class Validation:
     @built_once
     def file_profiles(self) -> DataFrame:
         """The line counts and the simulated period of each solver file."""
+        if self._file_index:
+            return self._file_index.profiles(self.lines)
         return materialize(solver_files.file_profiles(solver_files.timed_lines(self.lines)), "files")
 
     @built_once
@@ -133,8 +149,13 @@ class Validation:
 
     @built_once
     def alignment(self) -> Alignment:
-        """The values of all ``series``, whatever the checks would find."""
-        return Alignment(self.series, self.lines, self.downloads)
+        """The values of all ``series``, whatever the checks would find.
+
+        Downloads that no run covers are dropped first, so that the rest of the archive is never sorted. The others are
+        reduced to readings before they are repeated for each run.
+        """
+        periods = compared_periods(self.series)
+        return self._aligned(self.series, lambda: near_any_period(self.downloads, periods, RECORD))
 
     @property
     def pairs(self) -> DataFrame:
@@ -145,31 +166,31 @@ class Validation:
         matches, profiles = concurrently(self.spark, lambda: self.matches, lambda: self.file_profiles)
         return comparison_series(matches, only(self.sources, *variables), profiles)
 
-    # Checks and scores.
+    def _aligned(self, series: DataFrame, downloads: Callable[[], DataFrame]) -> Alignment:
+        if self._snapshot:
+            return Alignment(series, self.lines, lambda: self._snapshot.readings)
+        return Alignment(series, self.lines, lambda: readings(downloads()))
 
-    @built_once
-    def records(self) -> DataFrame:
-        """The stations and variables with downloads, and whether these are damaged."""
-        return materialize(checks.record_states(raw_downloads(self.inputs, self._checked_variables)), "records")
+    # Checks and scores.
 
     @built_once
     def checked_series(self) -> DataFrame:
         """The series with their error columns. They are numbered apart from ``series``."""
-        series, records = concurrently(self.spark, lambda: self._series(self._checked_variables), lambda: self.records)
-        return materialize(checks.with_series_errors(series, records), "checked-series")
+        records = self._snapshot.records if self._snapshot else checks.record_states(self._screened)
+        return materialize(checks.with_series_errors(self._series_to_check, records), "checked-series")
 
     @built_once
     def measured_series(self) -> DataFrame:
         """``checked_series`` with metrics and grade. A series without pairs stays, with no points."""
-        series = self.checked_series.withColumnRenamed("distance_m", "match_distance_m")
-        metrics = self._values_to_measure.metrics.select(*SERIES_NO, *METRIC_COLUMNS)
-        measured = series.join(metrics, SERIES_NO, "left").fillna({"n_points": 0})
-        return materialize(measured.select("*", *grade()), "measured")
+        series, metrics = concurrently(self.spark, lambda: self.checked_series, lambda: self._checked_values.metrics)
+        measured = series.join(metrics.select(*SERIES_NO, *METRIC_COLUMNS), SERIES_NO, "left").fillna({"n_points": 0})
+        graded = measured.withColumnRenamed("distance_m", "match_distance_m").select("*", *grade())
+        return materialize(graded, "measured")
 
     @built_once
     def scores(self) -> DataFrame:
         """The measured series of the runs and variables that pass all checks."""
-        return only(checks.passed_series(self.measured_series), *self.variables)
+        return only(checks.without_stopped(self.measured_series, self.checked_series), *self.variables)
 
     @built_once
     def summary(self) -> DataFrame:
@@ -193,32 +214,36 @@ class Validation:
     @built_once
     def hydrograph_lines(self) -> DataFrame:
         """The lines to draw for each series that passes the checks."""
-        values = self._values_to_draw
-        return reports.hydrograph_lines(values.series, values.simulated, values.observed, alert_levels(self.stations))
+        values = self._checked_values
+        lines = reports.hydrograph_lines(values.series, values.simulated, values.observed, alert_levels(self.stations))
+        return checks.without_stopped(lines, self.checked_series).select(lines.columns)
 
     @built_once
     def outcomes(self) -> DataFrame:
         """How each run ended."""
         return scoring.run_outcomes(self.sources, self.matches, checks.run_verdicts(self.measured_series), self.summary)
 
-    @property
-    def _values_to_measure(self) -> Alignment:
-        promising = only(self.checked_series, *self.variables).where(f"has_record AND NOT {checks.IS_DEFECTIVE}")
-        return Alignment(promising, self.lines, self.downloads)
+    @built_once
+    def _series_to_check(self) -> DataFrame:
+        return materialize(self._series(self._checked_variables), "series")
 
-    @property
-    def _values_to_draw(self) -> Alignment:
-        passed = materialize(only(checks.passed_series(self.checked_series), *self.variables), "passed")
-        return Alignment(passed, self.lines, self.downloads)
+    @built_once
+    def _screened(self) -> DataFrame:
+        """The one pass over the downloads, which serves both the checks and the scores."""
+        periods = compared_periods(only(self._series_to_check, *self.variables))
+        downloads = downloads_of(self.inputs, self._checked_variables)
+        return materialize(checks.screened_downloads(downloads, periods), "screened")
+
+    @built_once
+    def _checked_values(self) -> Alignment:
+        return self._kept(self._aligned(only(self._series_to_check, *self.variables), lambda: self._screened))
+
+    def _kept(self, values: Alignment) -> Alignment:
+        return values
 
 
 class IllustratedValidation(Validation):
     """A validation that is asked for both scores and hydrographs, and so parses their values only once."""
 
-    @built_once
-    def _values_to_draw(self) -> Alignment:
-        return super()._values_to_draw.stored()
-
-    @property
-    def _values_to_measure(self) -> Alignment:
-        return self._values_to_draw
+    def _kept(self, values: Alignment) -> Alignment:
+        return values.stored()

@@ -1,17 +1,34 @@
 """The stored table of current readings, kept up to date by merging downloads into it."""
 
+import hashlib
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from gaugeline.operators.observations import malformed, winners
-from gaugeline.session import concurrently, materialize
+from gaugeline import filesystem
+from gaugeline.functions.columns import exprs
+from gaugeline.operators.checks import DAMAGE, record_states
+from gaugeline.operators.observations import HAS_MALFORMED_TIME, latest_downloads
+from gaugeline.session import materialize, shuffle_tasks
 from gaugeline.sinks.store import Store
 from gaugeline.variables import RECORD
 
 _UNIT = ["span", "station_id"]
-_IS_READING = "value IS NOT NULL"
+# Rows with a malformed time are stored under a span that no time falls into.
+_QUARANTINE = -1
+_IS_READING = f"span != {_QUARANTINE} AND value IS NOT NULL"
+_TALLY = {"downloads": "count(*)", "timed": "count(t)", "malformed": f"count_if({HAS_MALFORMED_TIME})"}
+
+
+class TooManyMalformedError(ValueError):
+    """More of a batch of downloads had a malformed time than was allowed; none of it was taken in."""
+
+
+def _tally(observed: Observation) -> dict[str, int]:
+    return dict.fromkeys(_TALLY, 0) | observed.get
 
 
 @dataclass(frozen=True)
@@ -21,6 +38,12 @@ class Merge:
     units: DataFrame
     before: DataFrame
     after: DataFrame
+    observed: Observation
+
+    @property
+    def tally(self) -> dict[str, int]:
+        """How many ``downloads`` came, how many were ``timed`` and how many ``malformed``, counted as they passed."""
+        return _tally(self.observed)
 
     def changes(self) -> DataFrame:
         """The readings that were inserted, updated or deleted, with ``old_value`` and ``new_value``."""
@@ -34,6 +57,15 @@ class Merge:
         )
 
 
+def _routed(rows: DataFrame) -> DataFrame:
+    """Reduce timed rows to their winners and ``rejected`` ones to one copy each, and give each its span."""
+    return latest_downloads(rows, "rejected").fillna({"span": _QUARANTINE})
+
+
+def _readings(routed: DataFrame) -> DataFrame:
+    return routed.where(_IS_READING).drop("rejected")
+
+
 class ReadingStore:
     """Readings stored by station and span, so that a merge rewrites only the spans its downloads fall into.
 
@@ -44,33 +76,78 @@ class ReadingStore:
 
     def __init__(self, spark: SparkSession, root: str, **derived: Callable[[DataFrame], DataFrame]):
         self.store = Store(spark, root, _UNIT)
-        self._quarantine = f"{root}/quarantine"
         self._derived = derived
 
-    def merge(self, downloads: DataFrame) -> Merge:
-        """Take in parsed downloads, setting those with a malformed time aside."""
-        merge, _ = concurrently(
-            self.store.spark,
-            lambda: self._merge_timed(downloads.where("t IS NOT NULL")),
-            lambda: malformed(downloads).write.mode("append").parquet(self._quarantine),
-        )
-        return merge
+    def merge(self, downloads: DataFrame, max_malformed_share: float | None = None) -> Merge:
+        """Take in parsed downloads in a single pass, which counts them and sets those with a malformed time aside.
+
+        If their share exceeds ``max_malformed_share``, as when a provider changes its format, nothing is committed.
+        """
+        is_first, observed = self.store.is_empty, Observation()
+        rejected = F.when(F.isnull("t"), F.struct(*downloads.drop(*RECORD, "t", "value").columns))
+        counted = downloads.observe(observed, *exprs(**_TALLY))
+        arrived = _routed(counted.where("datetime != ''").withColumn("rejected", rejected))
+        # An empty store is written straight away. Otherwise the arrivals first have to tell which units they touch.
+        arrived = arrived if is_first else materialize(arrived, "arrived")
+        with self.store.replacing(None if is_first else arrived.select(*_UNIT).distinct()) as change:
+            stored = change.stored("winners", like=arrived)
+            merged = arrived if is_first else _routed(arrived.unionByName(stored, allowMissingColumns=True))
+            current = _readings(change.write("winners", merged))
+            if max_malformed_share is not None:
+                tally = _tally(observed)
+                if tally["malformed"] > max_malformed_share * tally["downloads"]:
+                    raise TooManyMalformedError("{malformed} of {downloads} times are malformed.".format_map(tally))
+            change.write_all(self._derived, lambda table: self._derived[table](current))
+        return Merge(change.units.where(f"span != {_QUARANTINE}"), _readings(stored), current, observed)
 
     def readings(self) -> DataFrame:
         """The current readings."""
-        return self.store.read("winners").where(_IS_READING)
+        return _readings(self.store.read("winners"))
 
     def quarantined(self) -> DataFrame:
         """The raw rows that were set aside, each once however often it came."""
-        return self.store.spark.read.parquet(self._quarantine).distinct()
+        return self.store.read("winners", F.col("span") == _QUARANTINE).select(*RECORD, "rejected.*")
 
-    def _merge_timed(self, downloads: DataFrame) -> Merge:
-        """The downloads are parsed once: straight into an empty store, or else into a table that finds its units."""
-        is_first = self.store.is_empty
-        arrived = winners(downloads) if is_first else materialize(winners(downloads), "arrived")
-        with self.store.replacing(None if is_first else arrived.select(*_UNIT).distinct()) as change:
-            stored = change.stored("winners", like=arrived)
-            merged = change.write("winners", arrived if is_first else winners(stored.unionByName(arrived)))
-            current = merged.where(_IS_READING)
-            change.write_all(self._derived, lambda table: self._derived[table](current))
-        return Merge(change.units, stored.where(_IS_READING), current)
+
+@dataclass(frozen=True)
+class BucketedReadings:
+    """A snapshot of the ``readings`` that validations join where it lies, and the damaged ``records`` beside it.
+
+    It is bucketed and sorted by station, variable and span, the keys by which readings meet the simulated periods.
+    So only the periods are shuffled, and a long record still falls into many buckets.
+    """
+
+    readings: DataFrame
+    records: DataFrame
+
+    _KEYS = (*RECORD, "span")
+
+    @staticmethod
+    def _table_of(spark: SparkSession, folder: str) -> tuple[str, str]:
+        location = f"{filesystem.root_of(spark, folder)}{filesystem.absolute_path(spark, folder)[1:]}/readings"
+        return f"gaugeline_readings_{hashlib.sha256(location.encode()).hexdigest()[:32]}", location
+
+    @classmethod
+    def write(cls, store: ReadingStore, folder: str, buckets: int | None = None) -> "BucketedReadings":
+        """Write a store's present state into a new folder, by default with a bucket for each shuffle partition."""
+        spark, readings = store.store.spark, store.readings()
+        buckets, (name, location) = buckets or shuffle_tasks(spark), cls._table_of(spark, folder)
+        damage = store.quarantined().withColumn("t", F.lit(None)).withColumn("damage", F.expr(DAMAGE))
+        record_states(damage).write.parquet(f"{folder}/records")
+        writer = readings.repartition(buckets, *cls._KEYS).write.bucketBy(buckets, *cls._KEYS).sortBy(*cls._KEYS, "t")
+        writer.saveAsTable(name, format="parquet", path=location)
+        layout = {"schema": readings.schema.toDDL(), "buckets": buckets}
+        filesystem.create_text(spark, f"{folder}/layout.json", json.dumps(layout))
+        return cls.open(spark, folder)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "BucketedReadings":
+        """Enter a snapshot into the session's catalog, which need not have outlived the session that wrote it."""
+        layout = json.loads(filesystem.read_text(spark, f"{folder}/layout.json"))
+        (name, location), keys = cls._table_of(spark, folder), ", ".join(cls._KEYS)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({layout['schema']}) USING parquet "
+            f"CLUSTERED BY ({keys}) SORTED BY ({keys}, t) INTO {layout['buckets']} BUCKETS LOCATION :location",
+            args={"location": location},
+        )
+        return cls(spark.table(name), spark.read.parquet(f"{folder}/records"))

@@ -82,10 +82,11 @@ class LiveSolverPeaks(LiveTable):
             touched = touched.unionByName(self.days.units().join(new_headers, "file_path", "left_semi"))
         with self.days.replacing(touched.distinct()) as change:
             known = steps.unionByName(change.stored("lines", like=steps).drop("slice"))
-            lines = change.write("lines", solver_files.time_steps(solver_files.in_slices(known)))
+            sliced = solver_files.in_slices(known)
+            lines = change.write("lines", solver_files.time_steps(sliced))
             columns = solver_files.header_columns(headers.join(change.units, "file_path", "left_semi").distinct())
             peaks = (
-                solver_files.pick_cells(lines, solver_files.for_each_slice(columns, lines), value="position")
+                solver_files.pick_cells(lines, solver_files.for_each_slice(columns, sliced), value="position")
                 .groupBy(*SOLVER_COLUMN, "day")
                 .agg(*peak(), *exprs(value_count="count(*)", last_t="max(t)", last_value="max_by(value, t)"))
             )

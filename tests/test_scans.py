@@ -1,13 +1,11 @@
 """What a validation reads and shuffles: little more than its own runs need, and never the solver's wide text."""
 
-import re
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, DataFrameWriter
+import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.models import bootstrap
 from gaugeline.operators import solver_files
+from gaugeline.operators.membership import KeyFilter
 from gaugeline.operators.ranking import greatest
 from gaugeline.operators.skew import summary_to_join
 from gaugeline.plans import incremental, subsets
@@ -17,47 +15,21 @@ from gaugeline.session import materialize
 from gaugeline.sinks.store import RunStore
 from gaugeline.sources.tables import SCHEMAS, Inputs
 from tests import properties
+from tests.plans import carries_line, counted_scans, plan_nodes, scan_metric
 from tests.support import assert_same_rows, frame, local
 
 
-def plan_nodes(rows: DataFrame) -> Iterator:
-    """The operators of a DataFrame's physical plan, with its shuffles."""
-    pending = [rows._jdf.queryExecution().executedPlan()]
-    while pending:
-        node = pending.pop()
-        node = node.initialPlan() if node.nodeName() == "AdaptiveSparkPlan" else node
-        yield node
-        pending += [node.children().apply(place) for place in range(node.children().size())]
-
-
-def carries_line(node) -> bool:
-    return bool({"line", "cells"} & set(node.schema().fieldNames()))
-
-
-def rows_scanned(rows: DataFrame) -> int:
-    """How many rows Parquet hands over for a filtered table."""
-    rows.collect()
-    [scan] = (node for node in plan_nodes(rows) if node.nodeName().startswith("Scan"))
-    return scan.metrics().apply("numOutputRows").value()
-
-
-def test_no_shuffle_of_a_scoring_plan_carries_whole_lines(spark, basin_dir):
-    nodes = list(plan_nodes(Validation(Inputs(spark, basin_dir)).alignment.simulated))
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_no_shuffle_of_a_scoring_plan_carries_whole_lines(request, session, basin_dir):
+    nodes = list(plan_nodes(Validation(Inputs(request.getfixturevalue(session), basin_dir)).alignment.simulated))
     assert any(map(carries_line, nodes))
     assert not [node for node in nodes if "Exchange" in node.nodeName() and carries_line(node)]
 
 
-def test_a_validation_reads_the_text_below_the_heads_twice(spark, basin_dir, monkeypatch):
-    scans, write = [], DataFrameWriter.parquet
-
-    def note_scans(writer, *arguments, **options):
-        nodes = (node for node in plan_nodes(writer._df) if node.nodeName().startswith("Scan") and carries_line(node))
-        scans.extend(node.metadata().apply("PushedFilters") for node in nodes)
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_scans)
-    validate(Inputs(spark, basin_dir))
-    assert len([pushed for pushed in scans if not re.search(r"LessThanOrEqual\(line_no,2\)", pushed)]) == 2
+def test_a_validation_reads_the_text_below_the_heads_twice_and_the_downloads_once(spark, basin_dir):
+    with counted_scans() as scans:
+        validate(Inputs(spark, basin_dir))
+    assert scans == {"solver text": 2, "obs_levels": 1, "obs_discharges": 1}
 
 
 def test_each_batch_scans_its_own_share_of_the_archive(spark, sample_dir, tmp_path, monkeypatch):
@@ -65,7 +37,7 @@ def test_each_batch_scans_its_own_share_of_the_archive(spark, sample_dir, tmp_pa
     session.conf.set("spark.gaugeline.rowGroupBytes", "30000")
 
     def measured(inputs: Inputs) -> Validation:
-        scanned.append(rows_scanned(inputs["solver_lines"]))
+        scanned.append(scan_metric(inputs["solver_lines"], "numOutputRows"))
         return Validation(inputs)
 
     monkeypatch.setattr(incremental, "Validation", measured)
@@ -74,18 +46,50 @@ def test_each_batch_scans_its_own_share_of_the_archive(spark, sample_dir, tmp_pa
     assert len(scanned) == 2 and 0 < max(scanned) < inputs["solver_lines"].count() / 3
 
 
-def test_many_keys_are_narrowed_by_their_range_and_lose_no_row(spark, basin_dir, monkeypatch):
+def test_many_keys_are_narrowed_by_their_filter_and_lose_no_row(spark, basin_dir, monkeypatch):
     inputs, own = Inputs(spark, basin_dir), "file_path LIKE '/runs/base/%' OR file_path LIKE '/runs/late/%'"
     monkeypatch.setattr(subsets, "_LISTED_KEYS", 1)
-    lines = subsets.of_runs(inputs, [1, 3])["solver_lines"]
-    assert lines.where("file_path LIKE '/runs/long/%'").isEmpty()
-    assert_same_rows(lines.where(own), inputs["solver_lines"].where(own))
+    assert_same_rows(subsets.of_runs(inputs, [1, 3])["solver_lines"], inputs["solver_lines"].where(own))
+
+
+def test_thousands_of_scattered_keys_open_only_their_own_parts(strained_spark, tmp_path):
+    lines = strained_spark.range(180_000).selectExpr(
+        "printf('/%05d.csv', id DIV 3) AS file_path", "id AS line_no", "'' AS line"
+    )
+    subsets.cluster_table(Inputs(strained_spark, solver_lines=lines), "solver_lines", str(tmp_path), parts=30)
+    inputs = Inputs(strained_spark, str(tmp_path))
+    # Every other file of three stretches, which lie at both ends and in the middle of the order.
+    keys = strained_spark.range(3000).selectExpr(
+        "printf('/%05d.csv', id DIV 1000 * 29000 + id % 1000 * 2) AS file_path"
+    )
+    narrowed = subsets.with_keys(inputs, keys, "solver_lines")["solver_lines"]
+    own_parts = inputs.parts("solver_lines").rows.join(keys, "file_path").select("part").distinct().count()
+    assert scan_metric(narrowed, "numPartitions") == own_parts <= 8
+    assert narrowed.join(keys, "file_path").count() == 9000 and narrowed.count() < 9300
+
+
+@pytest.mark.parametrize("most_bytes, most_strangers", [(1 << 20, 1000), (2000, 60_000)])
+def test_a_key_filter_passes_all_its_keys_however_small_it_must_be(spark, most_bytes, most_strangers):
+    session = spark.newSession()
+    session.conf.set("spark.gaugeline.filterBytes", most_bytes)
+    wanted = KeyFilter.of(session.range(0, 100_000, 20), 5000)
+    passed = session.range(100_000).where(wanted.may_hold("id"))
+    own, strangers = passed.selectExpr("count_if(id % 20 = 0)", "count_if(id % 20 != 0)").first()
+    assert own == 5000 and strangers < most_strangers and 8 * len(wanted.stored.first().bits) <= most_bytes
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_cut_off_line_overrules_the_earlier_one_of_its_time(spark, broadcast):
+    lines = frame(spark, [("/f", 3, "60,1,2"), ("/f", 4, "120,3,4"), ("/f", 5, "60,5")], SCHEMAS["solver_lines"])
+    cells = solver_files.gauged_cells(lines, frame(spark, [("/f", 2)], "file_path string, position int"), broadcast)
+    assert cells.groupBy("t").agg(F.max_by("value", "line_no").alias("last")).dropna().collect() == [(120_000_000, 4)]
 
 
 def test_a_short_but_very_wide_day_is_divided(strained_spark):
     lines = [("/wide.csv", step + 3, f"{step * 600},{'1.5,' * 250}") for step in range(24)]
     sliced = solver_files.sliced_lines(frame(strained_spark, lines, SCHEMAS["solver_lines"]))
-    assert greatest(sliced.groupBy("slice").count(), "count") <= 3
+    assert greatest(sliced.lines.groupBy("slice").count(), "count") <= 3
+    assert sliced.lines.join(sliced.slices, ["file_path", "slice"]).count() == 24
 
 
 def test_a_header_of_sixty_thousand_columns(spark):

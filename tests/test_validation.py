@@ -149,7 +149,8 @@ def test_only_runs_with_an_updated_station_are_scored_again(spark, basin_dir, tm
 
 def test_long_series_and_dense_days_are_divided(strained_spark, basin_dir):
     validation = Validation.of(strained_spark, basin_dir)
-    text = validation.sliced_lines.groupBy("file_path", "slice").agg(F.sum(F.octet_length("line")).alias("size"))
+    lines = validation.sliced_lines.lines
+    text = lines.groupBy("file_path", "slice").agg(F.sum(F.octet_length("line")).alias("size"))
     assert greatest(text, "size") < 3200
     assert greatest(validation.pairs.groupBy("series_no", "block").count(), "count") <= 300
 
