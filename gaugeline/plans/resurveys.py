@@ -3,25 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.operators.catalogs import newest_deliveries, numbered_sections
+from gaugeline.functions.paths import storable_name
+from gaugeline.operators.catalogs import SECTION_ATTRIBUTES, newest_deliveries, numbered_sections
 from gaugeline.plans.publishing import table_folder
 from gaugeline.plans.validation import Validation
 from gaugeline.session import concurrently, materialize, output_folder, spread
+from gaugeline.sinks.geopackage import write_packages
 from gaugeline.sinks.store import Store
-from gaugeline.sources.geopackage import decode_packages, package_points
+from gaugeline.sources import geopackage
 from gaugeline.sources.tables import Inputs
 
 
-def _decoded(packages: DataFrame) -> DataFrame:
-    return materialize(decode_packages(spread(packages, "package_id")), "packages")
+def _decoded(packages: DataFrame) -> geopackage.Features:
+    return geopackage.sifted(geopackage.decode_packages(spread(packages, "package_id")), "package_id")
 
 
-def _with_points(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.size("points") > 0).select("catalog_path", "received_at", "package_id")
-
-
-def _points_of(decoded: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return package_points(decoded.join(deliveries, "package_id", "left_semi"), "catalog_path", "package_id")
+def _deliveries_of(points: DataFrame) -> DataFrame:
+    return points.select("catalog_path", "received_at", "package_id").distinct()
 
 
 class CatalogStore:
@@ -44,10 +42,10 @@ class CatalogStore:
 
     def apply(self, packages: DataFrame) -> None:
         """Replace or add the catalogs for which ``packages`` holds a newer readable delivery."""
-        decoded, stored = _decoded(packages), self.store.units()
-        newest = newest_deliveries(_with_points(decoded).unionByName(stored.where("package_id IS NOT NULL")))
+        points, stored = _decoded(packages).points, self.store.units()
+        newest = newest_deliveries(_deliveries_of(points).unionByName(stored.where("package_id IS NOT NULL")))
         with self.store.replacing(newest.join(stored, ["catalog_path", "package_id"], "left_anti")) as change:
-            change.write("sections", numbered_sections(_points_of(decoded, change.units), "fid"))
+            change.write("sections", numbered_sections(points.join(change.units, "package_id", "left_semi"), "fid"))
 
     def sections(self) -> DataFrame:
         """The current sections, numbered within their catalog."""
@@ -56,17 +54,45 @@ class CatalogStore:
 
 def ingest_section_packages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode the delivered GeoPackages into cross-section points, and quarantine damaged ones with the reason."""
-    decoded = _decoded(Inputs(spark, data_dir)["section_packages"])
+    packages = Inputs(spark, data_dir)["section_packages"]
+    points, problems = _decoded(packages)
     store = Store(spark, table_folder(output_folder(spark, output_dir), "section_packages"), ["package_id"])
-    points = package_points(decoded, "package_id", "catalog_path")
-    store.replace(
-        decoded.select("package_id"),
-        points=points.select("package_id", "fid", *points.drop("package_id", "fid").columns),
-        quarantine=decoded.where("problem IS NOT NULL").select("package_id", "catalog_path", "received_at", "problem"),
-    )
+    points = points.select("package_id", "fid", "catalog_path", *SECTION_ATTRIBUTES)
+    store.replace(packages.select("package_id"), points=points, quarantine=problems)
     return store.read("points")
 
 
+def consolidate_survey_packages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep each catalog's resurveys in one GeoPackage with a layer per delivery, and return what the files hold.
+
+    The files lie in ``surveys/``. The newest delivery is a file's first layer, so a solver file that names it as its
+    catalog gets the current sections, and the history stays at hand. Unreadable deliveries are quarantined.
+    """
+    packages, output_dir = Inputs(spark, data_dir)["section_packages"], output_folder(spark, output_dir)
+    points, problems = _decoded(packages)
+    # Catalogs of one name lie in many folders, so each gets a folder of its own and notes its path in its layers.
+    name = storable_name(F.concat(F.regexp_replace("catalog_path", r"(?s)^.*/|\.gpkg\z", ""), F.lit(".gpkg")))
+    layers = points.select(
+        F.concat_ws("/", F.md5("catalog_path"), name).alias("path"),
+        F.format_string("survey_%d", "package_id").alias("layer"),
+        F.col("catalog_path").alias("description"),
+        F.struct("received_at", "package_id").alias("layer_order"),
+        *(F.col(column).alias(attribute) for column, attribute in geopackage.LAYER_ATTRIBUTES.items()),
+        *("fid", "x", "y", "crs"),
+    )
+    store = Store(spark, table_folder(output_dir, "survey_packages"), ["package_id"])
+    written, _ = concurrently(
+        spark,
+        lambda: write_packages(layers, f"{output_dir}/surveys", [F.desc("layer_order")], F.col("fid")),
+        lambda: store.overwrite(packages.select("package_id"), quarantine=problems),
+    )
+    stored = geopackage.read_packages(spark, f"{output_dir}/surveys", geopackage.ALL_LAYERS).points
+    current = stored.join(written.selectExpr("'/' || path AS file_path"), "file_path", "left_semi")
+    return current.selectExpr(
+        "description AS catalog_path", "layer", "fid", "layer_no", "layer_no = 1 AS is_default", *SECTION_ATTRIBUTES
+    )
+
+
 def merge_section_catalogs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the resurveys to the stored cross-sections and return the store as it is afterwards."""
     inputs = Inputs(spark, data_dir)
@@ -78,10 +104,10 @@ def merge_section_catalogs(spark: SparkSession, data_dir: str, output_dir: str |
 
 def resurveyed(inputs: Inputs) -> Inputs:
     """The inputs as they would be with each catalog's newest readable delivery accepted."""
-    decoded = _decoded(inputs["section_packages"])
-    newest = newest_deliveries(_with_points(decoded))
+    points = _decoded(inputs["section_packages"]).points
+    newest = newest_deliveries(_deliveries_of(points))
     kept = inputs["cross_sections"].join(newest, "catalog_path", "left_anti")
-    delivered = _points_of(decoded, newest).withColumnRenamed("fid", "section_id").drop("package_id")
+    delivered = geopackage.as_cross_sections(points.join(newest, "package_id", "left_semi"))
     return inputs.replace(cross_sections=materialize(kept.unionByName(delivered), "resurveyed"))
 
 

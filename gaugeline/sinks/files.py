@@ -2,7 +2,8 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -26,15 +27,15 @@ def _joined_pieces(batch: pa.RecordBatch) -> Iterator[tuple[dict, bytes]]:
     return zip(batch.drop_columns("content").take(borders[:-1]).to_pylist(), contents.to_pylist())
 
 
-def _write_whole(system: pyarrow.fs.FileSystem, path: str, pieces: Iterable[bytes]) -> int:
-    """Write under a draft name and then rename, so that a lost or repeated task leaves no partial file."""
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+@contextmanager
+def drafted(system: pyarrow.fs.FileSystem, base: str, path: str) -> Iterator[str]:
+    """In a task, give a draft's path and rename it afterwards, so that a lost task leaves no partial file."""
+    if not filesystem.stays_inside(path):
+        raise ValueError(f"The path {path!r} leads out of the output folder.")
+    folder, name = posixpath.split(f"{base}/{posixpath.normpath(path)}")
     system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None) as stream:
-        size = sum(map(stream.write, pieces))
-    system.move(draft, path)
-    return size
+    yield (draft := f"{folder}/.{uuid.uuid4().hex}.draft")
+    system.move(draft, f"{folder}/{name}")
 
 
 def write_files(pieces: DataFrame, root: str, order: Sequence[str] = (), labels: Sequence[str] = ()) -> DataFrame:
@@ -50,10 +51,8 @@ def write_files(pieces: DataFrame, root: str, order: Sequence[str] = (), labels:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = []
         for file, parts in groupby(chain.from_iterable(map(_joined_pieces, batches)), key=itemgetter(0)):
-            if not filesystem.stays_inside(file["path"]):
-                raise ValueError(f"The path {file['path']!r} leads out of the output folder.")
-            size = _write_whole(system, f"{base}/{posixpath.normpath(file['path'])}", map(itemgetter(1), parts))
-            written.append(file | {"size_bytes": size})
+            with drafted(system, base, file["path"]) as draft, system.open_output_stream(draft, None) as stream:
+                written.append(file | {"size_bytes": sum(stream.write(content) for _, content in parts)})
         yield pa.RecordBatch.from_pylist(written, arrow_listing)
 
     in_order = spread(pieces, "path").sortWithinPartitions("path", *order)

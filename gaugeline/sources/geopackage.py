@@ -1,20 +1,35 @@
-"""Read cross-section points from GeoPackage files (OGC 12-128), one file per row."""
+"""Read cross-section points from GeoPackage files (OGC 12-128), one row per feature.
+
+Features are streamed in batches, and a large file is shared among tasks by ranges of ``fid``. Damage may therefore show
+only after some features were given out. It becomes a row with a ``problem``, and ``sifted`` then drops the rest.
+"""
 
 import math
 import sqlite3
 import struct
+from collections.abc import Callable, Iterator
 from contextlib import closing
+from functools import partial
+from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
+from gaugeline import filesystem
 from gaugeline.operators.catalogs import SECTION_ATTRIBUTES
-from gaugeline.sources.raw_files import read_contents
+from gaugeline.session import bytes_per_slice, materialize
+from gaugeline.sources.raw_files import describe_files, for_each_file
 
 # The layer's attributes for river name, river code, chainage and solver column label.
 LAYER_ATTRIBUTES = {"river_name": "河川名", "river_code": "W05_002", "kp": "KP", "i_id": "i_ID"}
+ALL_LAYERS = "*"
+# The name under which a file lists a coordinate system that is not known.
+UNKNOWN_SYSTEM = "Undefined SRS"
 
 _POINT = pa.struct(
     {
@@ -27,15 +42,23 @@ _POINT = pa.struct(
         "y": pa.float64(),
     }
 )
-_LAYER = pa.struct({"problem": pa.string(), "crs": pa.string(), "points": pa.list_(_POINT)})
+_OF_LAYER = pa.schema(
+    {"layer_no": pa.int32(), **dict.fromkeys(("layer", "description", "crs", "problem"), pa.string())}
+)
+FEATURES = pa.schema([*_POINT, *_OF_LAYER])
+_FILE_FEATURES = from_arrow_schema(FEATURES.insert(0, pa.field("file_path", pa.string())))
 
-_FEATURE_TABLES = """
-    SELECT contents.table_name, geometry.column_name, srs.organization || ':' || srs.organization_coordsys_id
+_FEATURE_TABLES = f"""
+    SELECT contents.table_name, CAST(contents.description AS TEXT),
+           CASE WHEN srs.srs_name IS NOT '{UNKNOWN_SYSTEM}' THEN organization || ':' || organization_coordsys_id END,
+           geometry.column_name
     FROM gpkg_contents AS contents
     JOIN gpkg_geometry_columns AS geometry USING (table_name)
     LEFT JOIN gpkg_spatial_ref_sys AS srs ON srs.srs_id = geometry.srs_id
     WHERE contents.data_type = 'features'
+    ORDER BY contents.rowid
 """
+_FEATURES_AT_ONCE = 10_000
 _ENVELOPE_BYTES = (0, 32, 48, 48, 64)
 _EMPTY_GEOMETRY_FLAG = 0b10000
 
@@ -63,56 +86,184 @@ def _point(fid: int, name, code, kp, i_id, geometry: bytes | None) -> tuple:
     return fid, *(None if value is None else kind(value) for kind, value in kinds), *_coordinates(geometry)
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A name as an SQLite identifier."""
     return '"' + name.replace('"', '""') + '"'
 
 
-def _read_layer(content: bytes | None) -> tuple[str, list[tuple]]:
-    if not content:
-        raise ValueError("no content")
-    with closing(sqlite3.connect(":memory:")) as package:
+def _checked(package: sqlite3.Connection, size: int) -> sqlite3.Connection:
+    try:
+        [(whole_size,)] = package.execute("SELECT page_count * page_size FROM pragma_page_count, pragma_page_size")
+        if size < whole_size or not size:
+            raise ValueError("the file is cut off" if size else "no content")
+    except Exception:
+        package.close()
+        raise
+    return package
+
+
+def in_memory(content: bytes | None) -> sqlite3.Connection:
+    """Open a package from its bytes."""
+    package = sqlite3.connect(":memory:")
+    if content:
         # Bytes 18 and 19 may ask for a write-ahead log, which a file held in memory cannot have.
         package.deserialize(content[:18] + b"\x01\x01" + content[20:])
-        layers = package.execute(_FEATURE_TABLES).fetchall()
-        if len(layers) != 1:
-            raise ValueError(f"{len(layers)} feature tables instead of one")
-        [(whole_size,)] = package.execute("SELECT page_count * page_size FROM pragma_page_count, pragma_page_size")
-        if len(content) < whole_size:
-            raise ValueError("the file is cut off")
-        table, geometry, crs = layers[0]
-        columns = ", ".join(f"layer.{_quoted(name)}" for name in (*LAYER_ATTRIBUTES.values(), geometry))
-        return crs, [_point(*row) for row in package.execute(f"SELECT rowid, {columns} FROM {_quoted(table)} AS layer")]
+    return _checked(package, len(content or b""))
+
+
+def _in_storage(system: pyarrow.fs.FileSystem, path: str) -> sqlite3.Connection:
+    if filesystem.is_mounted(system):
+        package = sqlite3.connect(f"{Path(path).as_uri()}?mode=ro&immutable=1", uri=True)
+        return _checked(package, Path(path).stat().st_size)
+    with system.open_input_file(path) as file:
+        return in_memory(file.read())
 
 
-def _layer_or_problem(content: bytes | None) -> dict:
+def _feature_rows(points: pa.StructArray, **of_layer) -> pa.RecordBatch:
+    shared = (pa.repeat(pa.scalar(of_layer.get(field.name), field.type), len(points)) for field in _OF_LAYER)
+    return pa.record_batch([*points.flatten(), *shared], FEATURES)
+
+
+def problem_row(problem: str) -> pa.RecordBatch:
+    """The one row of ``FEATURES`` that marks a package as unreadable."""
+    return _feature_rows(pa.nulls(1, _POINT), problem=problem.encode(errors="replace"))
+
+
+def _layer_share(package: sqlite3.Connection, table: str, geometry: str, share: int, shares: int) -> Iterator[pa.Array]:
+    ends = (f"(SELECT coalesce({end}(rowid), 0) FROM {quoted(table)})" for end in ("min", "max"))
+    [(least, greatest)] = package.execute(f"SELECT {', '.join(ends)}")
+    first, beyond = (least + (greatest + 1 - least) * border // shares for border in (share, share + 1))
+    columns = ", ".join(f"layer.{quoted(name)}" for name in (*LAYER_ATTRIBUTES.values(), geometry))
+    in_share = f"rowid BETWEEN {first} AND {beyond - 1}"
+    rows = package.execute(f"SELECT rowid, {columns} FROM {quoted(table)} AS layer WHERE {in_share}")
+    while some := rows.fetchmany(_FEATURES_AT_ONCE):
+        yield pa.array([_point(*row) for row in some], _POINT)
+
+
+def read_features(
+    connect: Callable[[], sqlite3.Connection], layer: str | None = None, share: int = 0, shares: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """In a task, stream one share of the ``FEATURES`` of the named layer, of ``ALL_LAYERS``, or else of the first."""
     try:
-        crs, points = _read_layer(content)
-        return {"crs": crs, "points": points}
-    except (sqlite3.Error, struct.error, ValueError, TypeError, IndexError) as error:
-        return {"problem": str(error)}
+        with closing(connect()) as package:
+            layers = enumerate(package.execute(_FEATURE_TABLES), start=1)
+            chosen = [(no, *row) for no, row in layers if layer in (ALL_LAYERS, row[0]) or (layer is None and no == 1)]
+            if not chosen:
+                raise ValueError("no such feature table" if layer else "no feature table")
+            for no, table, description, crs, geometry in chosen:
+                for points in _layer_share(package, table, geometry, share, shares):
+                    yield _feature_rows(points, layer_no=no, layer=table, description=description, crs=crs)
+    except (sqlite3.Error, struct.error, ValueError, TypeError, IndexError, AttributeError) as error:
+        # A failing disk says nothing about the file, and the task is to be tried again.
+        if (getattr(error, "sqlite_errorname", None) or "").startswith("SQLITE_IOERR"):
+            raise
+        yield problem_row(str(error))
+
+
+class Features(NamedTuple):
+    """The ``points`` of the packages that could be read in full, and one of the ``problems`` of each other one."""
+
+    points: DataFrame
+    problems: DataFrame
 
 
-def _decode(contents: pa.Array) -> pa.Array:
-    return pa.array([_layer_or_problem(content.as_py()) for content in contents], _LAYER)
+def sifted(features: DataFrame, package: str) -> Features:
+    """Store ``FEATURES``, and set aside every package that has a problem, given the column that names packages."""
+    features = materialize(features, "features")
+    labels = features.drop(*FEATURES.names).columns
+    problems = features.where("problem IS NOT NULL").select(*labels, "problem").dropDuplicates([package])
+    problems = materialize(problems, "package-problems")
+    return Features(features.join(problems, package, "left_anti").drop("problem"), problems)
 
 
 def decode_packages(packages: DataFrame) -> DataFrame:
-    """Replace each row's ``content`` by its ``crs`` and ``points``, or by the ``problem`` that makes it unreadable."""
-    layer = F.arrow_udf(_decode, from_arrow_type(_LAYER))("content")
-    return packages.withColumn("layer", layer).select("*", "layer.*").drop("content", "layer")
+    """Replace each row's ``content`` by the ``FEATURES`` of its first layer."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, content in enumerate(batch["content"]):
+                for features in read_features(partial(in_memory, content.as_py())):
+                    labels = batch.drop_columns("content").take(pa.repeat(row, len(features)))
+                    yield pa.record_batch([*labels.columns, *features.columns], [*labels.schema.names, *FEATURES.names])
+
+    return packages.mapInArrow(decode, StructType([*packages.drop("content").schema, *from_arrow_schema(FEATURES)]))
+
+
+class _Folder(NamedTuple):
+    """Where package files lie, which layer of them is wanted, and how many bytes of them one task reads."""
+
+    system: pyarrow.fs.FileSystem
+    base: str
+    layer: str | None
+    task_bytes: int
+
+    def shares(self, file_path: str, size: int) -> list[dict]:
+        """Only a mounted file can be read in parts; any other is fetched whole, and so by a single task."""
+        count = size // self.task_bytes + 1 if filesystem.is_mounted(self.system) else 1
+        return [{"file_path": file_path, "share": share, "shares": count} for share in range(count)]
+
+    def read(self, file_path: str, share: int, shares: int) -> Iterator[pa.RecordBatch]:
+        connect = partial(_in_storage, self.system, self.base + file_path)
+        for features in read_features(connect, self.layer, share, shares):
+            yield features.add_column(0, "file_path", pa.repeat(file_path, len(features)))
+
+
+class _Reader(DataSourceReader):
+    def __init__(self, folder: _Folder):
+        self._folder = folder
+
+    def partitions(self) -> list[InputPartition]:
+        """Plan from the listing alone: a large file gets several tasks, and small ones have a task together."""
+        folder, tasks, planned = self._folder, {0: []}, 0
+        for file in filesystem.files_below(folder.system, folder.base):
+            if file.extension == "gpkg":
+                for share in folder.shares(file.path.removeprefix(folder.base), file.size):
+                    tasks.setdefault(planned // folder.task_bytes, []).append(share)
+                    planned += file.size // share["shares"]
+        return [InputPartition(shares) for shares in tasks.values()]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        for share in partition.value:
+            yield from self._folder.read(**share)
+
+
+class GeoPackageSource(DataSource):
+    """The format ``geopackage``, for a file or a folder of ``.gpkg`` files. Options: ``layer`` and ``taskBytes``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "geopackage"
+
+    def schema(self) -> StructType:
+        return _FILE_FEATURES
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        location = filesystem.arrow_system(self.options["path"])
+        return _Reader(_Folder(*location, self.options.get("layer"), int(self.options.get("taskBytes", 16_000_000))))
+
+
+def read_packages(spark: SparkSession, folder: str, layer: str | None = None) -> Features:
+    """Read the named layer, ``ALL_LAYERS`` or else the first, of every package below a folder, by ``file_path``."""
+    spark.dataSource.register(GeoPackageSource)
+    options = {"taskBytes": bytes_per_slice(spark)} | ({"layer": layer} if layer else {})
+    features = spark.read.load(filesystem.arrow_location(spark, folder), GeoPackageSource.name(), **options)
+    return sifted(features, "file_path")
 
 
-def package_points(decoded: DataFrame, *keys: str) -> DataFrame:
-    """One row per feature of the readable packages, with the packages' columns ``keys``."""
-    return decoded.select(*keys, "crs", F.inline("points")).select(*keys, "fid", *SECTION_ATTRIBUTES)
+def as_cross_sections(points: DataFrame) -> DataFrame:
+    """Points with a ``catalog_path`` as the raw table ``cross_sections``. Ties thus go by ``fid``, however read."""
+    return points.selectExpr("fid AS section_id", "catalog_path", *SECTION_ATTRIBUTES)
 
 
-def as_cross_sections(packages: DataFrame) -> DataFrame:
-    """Decode packages with a ``catalog_path`` into the raw table ``cross_sections``."""
-    return package_points(decode_packages(packages), "catalog_path").withColumnRenamed("fid", "section_id")
+def read_catalogs(pointers: DataFrame, root: str) -> Features:
+    """Read the first layer of each distinct ``catalog_path`` below ``root``, which is never listed for that."""
+    spark = pointers.sparkSession
+    folder = _Folder(*filesystem.for_tasks(spark, root), None, bytes_per_slice(spark))
 
+    def plan(file: pa.NativeFile, wanted: dict) -> list[dict]:
+        return folder.shares(wanted["file_path"], file.size())
 
-def read_catalogs(pointers: DataFrame, root: str) -> DataFrame:
-    """Read the file of each distinct ``catalog_path`` below ``root``. An absent or damaged one has no sections."""
-    contents = read_contents(pointers.selectExpr("catalog_path AS file_path"), root)
-    return as_cross_sections(contents.withColumnRenamed("file_path", "catalog_path"))
+    paths = pointers.selectExpr("catalog_path AS file_path").distinct()
+    shares = describe_files(paths, root, plan, "file_path string, share bigint, shares bigint")
+    features = for_each_file(shares, root, lambda _, share: folder.read(**share), _FILE_FEATURES)
+    return sifted(features.withColumnRenamed("file_path", "catalog_path"), "catalog_path")

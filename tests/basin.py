@@ -7,14 +7,16 @@ of several 32-day spans.
 import io
 import math
 import random
+import sqlite3
 import zipfile
+from contextlib import closing
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from gaugeline.sinks.geopackage import encode_package
+from gaugeline.sinks.geopackage import PackageWriter
 from gaugeline.sources.tables import SCHEMAS
 from tests.support import arrow_table
 
@@ -209,7 +211,15 @@ def _discharges() -> list[tuple]:
 def package(*points: tuple) -> bytes:
     """A GeoPackage of sections, each given as river, code, chainage, label, x and y."""
     layer = arrow_table(points, "`河川名` string, W05_002 string, KP double, i_ID bigint, x double, y double")
-    return encode_package({"断面": ("EPSG:6671", layer)})
+    with closing(sqlite3.connect(":memory:")) as database:
+        PackageWriter(database).add_layer(
+            "断面", "EPSG:6671", [pa.RecordBatch.from_pylist(layer.to_pylist(), layer.schema)]
+        )
+        # The spatial index's triggers need a GIS, and would keep tests from damaging the layer.
+        for (trigger,) in database.execute("SELECT name FROM sqlite_master WHERE type = 'trigger'").fetchall():
+            database.execute(f"DROP TRIGGER {trigger}")
+        database.commit()
+        return database.serialize()
 
 
 def _packages() -> list[tuple]:

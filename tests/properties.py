@@ -242,6 +242,7 @@ CHECKS = {
         approx_archive_coverage,
         approx_duration_curves,
         approx_error_quantiles,
+        archived.consolidate_survey_packages,
         archived.ingest_run_configs,
         archived.read_result_archives,
         archived.validate_from_configs,

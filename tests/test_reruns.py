@@ -1,18 +1,14 @@
 """A second validation leaves nothing outdated behind, and no file lands outside its folder or on top of another."""
 
-import sqlite3
-from contextlib import closing
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
-from gaugeline.operators.reports import LAYER_ATTRIBUTES, SHEET_HEADINGS
+from gaugeline.operators.reports import SHEET_HEADINGS
 from gaugeline.plans.comparison import discharge_comparison, waterlevel_comparison
 from gaugeline.plans.ingest import ingest_stations
 from gaugeline.sinks import images
 from gaugeline.sinks.files import write_files
-from gaugeline.sinks.geopackage import write_layer_packages
 from gaugeline.sources.tables import Inputs
 from tests.properties import svg_texts
 from tests.support import frame
@@ -23,25 +19,6 @@ def folders_of(spark, *run_ids: int):
     return frame(spark, [(run_id, f"run{run_id}") for run_id in run_ids], "run_id bigint, folder string")
 
 
-def points_in(path: Path) -> int:
-    with closing(sqlite3.connect(path)) as package:
-        layers = package.execute("SELECT table_name FROM gpkg_contents").fetchall()
-        return sum(package.execute(f"SELECT count(*) FROM {name}").fetchone()[0] for (name,) in layers)
-
-
-def test_a_large_layer_is_written_in_named_parts_that_a_smaller_rerun_empties(spark, tmp_path):
-    def write(points: int) -> dict[str, int]:
-        attributes = (f"string(id) AS {name}" for name in LAYER_ATTRIBUTES)
-        place = ("0D AS x", "0D AS y", "'EPSG:4326' AS crs")
-        layers = spark.range(points).selectExpr("1L AS run_id", "'stations' AS layer", *attributes, *place)
-        write_layer_packages(folders_of(spark, 1), layers, str(tmp_path), points_per_file=20)
-        return {path.stem.removeprefix("matched_stations"): points_in(path) for path in tmp_path.glob("run1/*")}
-
-    parts = write(60)
-    assert sorted(parts) == ["_1_of_3", "_2_of_3", "_3_of_3"] and sum(parts.values()) == 60
-    assert write(7) == {"": 7, **dict.fromkeys(parts, 0)}
-
-
 def test_every_page_has_the_overall_row_and_outdated_pages_are_withdrawn(spark, tmp_path):
     def draw(stations: int, *run_ids: int) -> None:
         names = {name for headings in SHEET_HEADINGS.values() for name in headings}
