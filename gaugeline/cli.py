@@ -9,11 +9,14 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.jobs import all_jobs
+from gaugeline.plans.audits import audit_gauge_folder
+from gaugeline.plans.comparison import validation_of_tables
 from gaugeline.plans.configs import DEFAULT_BASE_DIR, validate_config_files, validate_stored_configs
 from gaugeline.plans.incremental import BATCH_JOB, progress, validate_pending
+from gaugeline.plans.ingest import snapshot_readings, sync_solver_output
 from gaugeline.plans.publishing import table_folder
 from gaugeline.plans.reports import validate_and_report
-from gaugeline.plans.subsets import clustered, of_runs
+from gaugeline.plans.subsets import clustered
 from gaugeline.session import build_session
 from gaugeline.sinks.store import RunStore
 from gaugeline.sources.tables import Inputs
@@ -50,8 +53,9 @@ def _report(log: DataFrame) -> int:
 
 
 def _validate_tables(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    inputs = of_runs(Inputs(spark, arguments.tables), arguments.run_id)
-    return _report(validate_and_report(inputs, arguments.output, draw=arguments.images))
+    tables = Inputs(spark, arguments.tables)
+    validation = validation_of_tables(tables, arguments.output, arguments.run_id, arguments.readings)
+    return _report(validate_and_report(validation, arguments.output, draw=arguments.images))
 
 
 def _validate_configs(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -73,6 +77,25 @@ def _cluster(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    snapshot_readings(Inputs(spark, arguments.tables), arguments.output, arguments.buckets)
+    return 0
+
+
+def _audit_gauges(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    files = audit_gauge_folder(Inputs(spark, arguments.tables), arguments.gauges, arguments.output)
+    states = sorted(files.groupBy("kind", "state").count().collect())
+    for kind, state, count in states:
+        print(f"{kind}: {count} {state}")
+    return 1 if any(row.state != "ok" for row in states) else 0
+
+
+def _sync_solver(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    files = sync_solver_output(Inputs(spark, arguments.tables), arguments.output)
+    print(", ".join(f"{count} {action}" for action, count in sorted(files.groupBy("action").count().collect())))
+    return 0
+
+
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     result = all_jobs()[arguments.name](spark, arguments.tables)
     if arguments.result:
@@ -93,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("validate", parents=[tables, output], help="validate runs from tables")
     command.add_argument("--run-id", type=int, nargs="+", default=[], help="validate only these runs")
     command.add_argument("--images", action="store_true", help="also draw hydrographs and score sheets")
+    command.add_argument("--readings", help="folder of a snapshot to use instead of the downloads")
     command.set_defaults(action=_validate_tables)
 
     command = commands.add_parser("validate-configs", parents=[tables, output], help="validate the stored YAML files")
@@ -112,6 +136,18 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="new folder for the clustered tables")
     command.set_defaults(action=_cluster)
 
+    command = commands.add_parser("snapshot", parents=[tables], help="store the readings ready for many validations")
+    command.add_argument("--output", required=True, help="new folder for the snapshot")
+    command.add_argument("--buckets", type=int, help="number of buckets; by default that of the shuffle partitions")
+    command.set_defaults(action=_snapshot)
+
+    command = commands.add_parser("audit-gauges", parents=[tables, output], help="check a downloader's folder strictly")
+    command.add_argument("--gauges", required=True, help="folder of the registers and gauge files")
+    command.set_defaults(action=_audit_gauges)
+
+    command = commands.add_parser("sync-solver", parents=[tables, output], help="update the stored solver output")
+    command.set_defaults(action=_sync_solver)
+
     jobs = all_jobs()
     command = commands.add_parser(
         "job",
@@ -127,6 +163,6 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code, which is 1 if any run failed its checks."""
+    """Run one command and return its exit code, which is 1 if any run or gauge file failed its checks."""
     arguments = _parser().parse_args(argv)
     return arguments.action(build_session(), arguments)

@@ -1,4 +1,4 @@
-"""Brute-force checks of the jobs on run configurations and zipped archives."""
+"""Brute-force checks of the jobs on run configurations, layered GeoPackages and zipped archives."""
 
 import io
 import math
@@ -9,8 +9,10 @@ import struct
 import tempfile
 import zipfile
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import closing, contextmanager, suppress
+from operator import itemgetter
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -72,6 +74,19 @@ def _sections(path: str, content: bytes) -> list[dict]:
     return [dict(zip(names, (path, system, *feature[:-1], *point))) for feature, point in zip(features, points)]
 
 
+def consolidate_survey_packages(result: pd.DataFrame, data_dir: str) -> None:
+    expected, layers = [], Counter()
+    for package in sorted(_rows(data_dir, "section_packages"), key=itemgetter("received_at", "package_id"))[::-1]:
+        with suppress(sqlite3.Error):
+            sections = _sections(package["catalog_path"], package["content"] or b"?")
+            layers[package["catalog_path"]] += bool(sections)
+            layer = {"layer": f"survey_{package['package_id']}", "layer_no": layers[package["catalog_path"]]}
+            expected += [
+                row | layer | {"fid": row["section_id"], "is_default": layer["layer_no"] == 1} for row in sections
+            ]
+    assert_same_rows(result, pd.DataFrame(expected)[result.columns])
+
+
 @contextmanager
 def _unzipped(data_dir: str, runs: list[dict]) -> Iterator[tuple[str, set[str]]]:
     """A folder of plain tables for the given runs, with their archived files put back, and the paths of these."""
@@ -82,7 +97,7 @@ def _unzipped(data_dir: str, runs: list[dict]) -> Iterator[tuple[str, set[str]]]
     restored, catalogs = set(), {}
     for path in named - {row["file_path"] for row in tables["solver_lines"]}:
         folder, name = posixpath.split(path)
-        with suppress(KeyError, zipfile.BadZipFile, zlib.error, sqlite3.Error):
+        with suppress(KeyError, zipfile.BadZipFile, zlib.error, sqlite3.Error, UnicodeError):
             archive = zipfile.ZipFile(io.BytesIO(archives[f"{folder}/GPKG.zip"]))
             pointer, *lines = archive.read(name).decode().splitlines()
             member = posixpath.normpath(pointer.strip())
@@ -99,17 +114,17 @@ def _unzipped(data_dir: str, runs: list[dict]) -> Iterator[tuple[str, set[str]]]
 
 def read_result_archives(result: pd.DataFrame, data_dir: str) -> None:
     with _unzipped(data_dir, _rows(data_dir, "model_runs")) as (plain_dir, restored):
-        values, sources, sections = (
-            defined(name, plain_dir) for name in ("ingest_solver_output", "resolve_run_sources", "finite_sections")
-        )
+        values, sources = (defined(name, plain_dir) for name in ("ingest_solver_output", "resolve_run_sources"))
+        sections = pd.read_parquet(f"{plain_dir}/cross_sections.parquet")
     extents = values.groupby(["run_id", "variable", "i_id"], as_index=False).agg(
-        value_count=("ts", "size"),
+        n_values=("ts", "size"),
         first_ts=("ts", "min"),
         last_ts=("ts", "max"),
         min_value=("value", "min"),
         max_value=("value", "max"),
     )
-    expected = extents.merge(sources).merge(sections)
+    present = sources[~sources.state.isin(["file_missing", "not_configured"])]
+    expected = present.merge(sections).merge(extents, "left").fillna({"n_values": 0})
     expected["source"] = expected.file_path.isin(restored).map({True: "archive", False: "csv"})
     assert_same_rows(result, expected[result.columns])
 
