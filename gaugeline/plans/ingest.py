@@ -1,6 +1,5 @@
 """Load the raw register, downloads and solver files into clean tables, and account for what is left out."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +23,6 @@ from gaugeline.variables import RECORD, WATERLEVEL
 # Unless told otherwise, the incremental jobs take downloads from this time on as the new ones.
 FIRST_LOAD_END = datetime(2021, 1, 1)
 
-_log = logging.getLogger(__name__)
-
 
 def ingest_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the station register from text into a typed table, in place of any earlier one; a bad number is null."""
@@ -36,11 +33,15 @@ def ingest_stations(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.read("stations")
 
 
-def ingest_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load all downloads into one table of current readings, and quarantine those with a malformed time."""
+def ingest_observations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_malformed_share: float | None = None
+) -> DataFrame:
+    """Load all downloads into one table of current readings, and quarantine those with a malformed time.
+
+    It takes one pass. If these rows exceed ``max_malformed_share``, it raises and leaves the table as it was.
+    """
     store = ReadingStore(spark, table_folder(output_folder(spark, output_dir), "readings"))
-    tally = store.merge(downloads_of(Inputs(spark, data_dir))).tally
-    _log.info("Of %(downloads)d downloads, %(timed)d had a time and %(malformed)d were quarantined.", tally)
+    store.merge(downloads_of(Inputs(spark, data_dir)), max_malformed_share)
     return store.readings().select(*RECORD, wall_clock("t").alias("ts"), "value", "retrieved_at")
 
 

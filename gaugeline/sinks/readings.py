@@ -20,15 +20,29 @@ _UNIT = ["span", "station_id"]
 # Rows with a malformed time are stored under a span that no time falls into.
 _QUARANTINE = -1
 _IS_READING = f"span != {_QUARANTINE} AND value IS NOT NULL"
-_TALLY = {"downloads": "count(*)", "timed": "count(t)", "malformed": f"count_if({HAS_MALFORMED_TIME})"}
+_TALLY = {"downloads": "count(*)", "malformed": f"count_if({HAS_MALFORMED_TIME})"}
 
 
 class TooManyMalformedError(ValueError):
     """More of a batch of downloads had a malformed time than was allowed; none of it was taken in."""
 
 
-def _tally(observed: Observation) -> dict[str, int]:
-    return dict.fromkeys(_TALLY, 0) | observed.get
+def _gated(downloads: DataFrame, max_malformed_share: float | None) -> tuple[DataFrame, Callable[[], None]]:
+    """The downloads, counted as they pass, and a function that afterwards raises if too many were malformed.
+
+    Nothing is observed unless there is a limit: in Spark 4.1 a session that has observed anything can no longer send
+    fitted Spark ML models with their training summary to tasks.
+    """
+    if max_malformed_share is None:
+        return downloads, lambda: None
+    observed = Observation()
+
+    def check() -> None:
+        tally = dict.fromkeys(_TALLY, 0) | observed.get
+        if tally["malformed"] > max_malformed_share * tally["downloads"]:
+            raise TooManyMalformedError("{malformed} of {downloads} times are malformed.".format_map(tally))
+
+    return downloads.observe(observed, *exprs(**_TALLY)), check
 
 
 @dataclass(frozen=True)
@@ -38,12 +52,6 @@ class Merge:
     units: DataFrame
     before: DataFrame
     after: DataFrame
-    observed: Observation
-
-    @property
-    def tally(self) -> dict[str, int]:
-        """How many ``downloads`` came, how many were ``timed`` and how many ``malformed``, counted as they passed."""
-        return _tally(self.observed)
 
     def changes(self) -> DataFrame:
         """The readings that were inserted, updated or deleted, with ``old_value`` and ``new_value``."""
@@ -83,9 +91,8 @@ class ReadingStore:
 
         If their share exceeds ``max_malformed_share``, as when a provider changes its format, nothing is committed.
         """
-        is_first, observed = self.store.is_empty, Observation()
+        is_first, (counted, check_share) = self.store.is_empty, _gated(downloads, max_malformed_share)
         rejected = F.when(F.isnull("t"), F.struct(*downloads.drop(*RECORD, "t", "value").columns))
-        counted = downloads.observe(observed, *exprs(**_TALLY))
         arrived = _routed(counted.where("datetime != ''").withColumn("rejected", rejected))
         # An empty store is written straight away. Otherwise the arrivals first have to tell which units they touch.
         arrived = arrived if is_first else materialize(arrived, "arrived")
@@ -93,12 +100,9 @@ class ReadingStore:
             stored = change.stored("winners", like=arrived)
             merged = arrived if is_first else _routed(arrived.unionByName(stored, allowMissingColumns=True))
             current = _readings(change.write("winners", merged))
-            if max_malformed_share is not None:
-                tally = _tally(observed)
-                if tally["malformed"] > max_malformed_share * tally["downloads"]:
-                    raise TooManyMalformedError("{malformed} of {downloads} times are malformed.".format_map(tally))
+            check_share()
             change.write_all(self._derived, lambda table: self._derived[table](current))
-        return Merge(change.units.where(f"span != {_QUARANTINE}"), _readings(stored), current, observed)
+        return Merge(change.units.where(f"span != {_QUARANTINE}"), _readings(stored), current)
 
     def readings(self) -> DataFrame:
         """The current readings."""

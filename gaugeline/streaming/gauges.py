@@ -159,7 +159,8 @@ class LiveScores(LiveTable):
     def _moments(self, readings: DataFrame) -> DataFrame:
         touched = self._in_spans(readings).select(*RECORD, "block").distinct()
         knots = self._knots.where(in_periods_of(touched, "block")).join(touched, [*RECORD, "block"], "left_semi")
-        observed = self._in_spans(replace(self._alignment, downloads=readings).observed.select(*SERIES_NO, "t", "obs"))
+        of_batch = replace(self._alignment, load_readings=lambda: readings)
+        observed = self._in_spans(of_batch.observed.select(*SERIES_NO, "t", "obs"))
         pairs = interpolate_in_blocks(knots, observed, SERIES_NO, name="sim").drop("prev_t")
         # Series numbers do not outlast the application, so moments are stored under the series' own key.
         moments = self._alignment.named(block_moments(pairs, SERIES_NO)).drop(*SERIES_NO)

@@ -94,15 +94,16 @@ def test_one_pass_over_the_downloads_loads_and_quarantines(spark, basin_dir, tmp
 def test_a_batch_is_counted_as_it_passes_and_refused_if_too_malformed(spark, tmp_path):
     def downloads(*times: str | None):
         raw = [("s", time, "1", None, False, datetime(2021, 1, 1)) for time in times]
-        return downloads_of(Inputs(spark, obs_levels=frame(spark, raw, SCHEMAS["obs_levels"])), ["waterlevel"])
+        return downloads_of(Inputs(session, obs_levels=frame(session, raw, SCHEMAS["obs_levels"])), ["waterlevel"])
 
-    store, batch = ReadingStore(spark, str(tmp_path)), downloads("2020-01-01 00:00", "noon", "", None)
+    session = spark.newSession()
+    store, batch = ReadingStore(session, str(tmp_path)), downloads("2020-01-01 00:00", "noon", "", None)
     with pytest.raises(TooManyMalformedError, match="1 of 4"):
         store.merge(batch, max_malformed_share=0.2)
     assert store.store.is_empty
-    assert store.merge(batch, max_malformed_share=0.25).tally == {"downloads": 4, "timed": 1, "malformed": 1}
-    assert store.merge(downloads(None)).tally == {"downloads": 1, "timed": 0, "malformed": 0}
-    assert store.merge(downloads()).tally == {"downloads": 0, "timed": 0, "malformed": 0}
+    for accepted in (downloads(), batch, downloads(None)):
+        store.merge(accepted, max_malformed_share=0.25)
+    assert store.readings().count() == store.quarantined().count() == 1
 
 
 def test_a_snapshot_meets_the_periods_without_a_shuffle_and_aligns_alike(strained_spark, basin_dir, tmp_path):
