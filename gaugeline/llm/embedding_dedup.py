@@ -29,8 +29,8 @@ _ROUNDS = 3
 _LEAST_WIDTH = 64
 _VALUES_AT_ONCE = 1 << 16
 _TRIAL_PAIRS = 2000
-# The least number of buckets per vector in each table, which bounds the chance meetings per vector and table.
-_SPARSITY = 16
+# The number of buckets per vector in each table, which keeps the chance meetings per vector and table about level.
+_SPARSITY = 128
 _ROUNDING = 1e-12
 
 
@@ -48,10 +48,14 @@ def _width(dimensions: int) -> int:
 
 @dataclass(frozen=True)
 class CrossPolytopes:
-    """A family of hash tables, each of which concatenates ``polytopes`` hashes and is probed ``probes`` times."""
+    """A family of hash tables, each of which concatenates ``polytopes`` hashes and is probed ``probes`` times.
+
+    The last hash chooses among ``last_axes`` axes only, so that the number of buckets can follow that of the vectors.
+    """
 
     tables: int
     polytopes: int
+    last_axes: int
     probes: int
     seed: int = 0
 
@@ -61,8 +65,9 @@ class CrossPolytopes:
 
         Rotations make the chance of a meeting depend on the angle alone, so it is measured on random pairs.
         """
-        width = _width(dimensions)
-        one_table = cls(1, math.ceil(math.log(_SPARSITY * max(rows, 1), 2 * width)), probes)
+        width, buckets = _width(dimensions), _SPARSITY * max(rows, 1)
+        whole_hashes = math.ceil(math.log(buckets, 2 * width)) - 1
+        one_table = cls(1, whole_hashes + 1, math.ceil(buckets / (2 * width) ** whole_hashes / 2), probes)
         planes = np.linalg.qr(np.random.default_rng(0).standard_normal((_TRIAL_PAIRS, width, 2))).Q
         directions = ([1, 0], [threshold, math.sqrt(1 - threshold**2)])
         one, other = (one_table.buckets(planes @ direction)[:, 0] for direction in directions)
@@ -74,9 +79,9 @@ class CrossPolytopes:
         flips = arrays.mix(np.arange(len(columns), dtype=np.uint64), hash((self.seed, table, polytope)))
         for turn in range(_ROUNDS):
             columns = hadamard(columns * np.where(flips >> turn & 1, 1, -1).astype(np.float32)[:, None])
-        rotated = np.ascontiguousarray(columns.T)
+        rotated = np.ascontiguousarray(columns[: self.last_axes if polytope == self.polytopes - 1 else None].T)
         sizes, rows, axes = np.abs(rotated), np.arange(len(rotated)), []
-        for _ in range(min(self.probes, len(columns))):
+        for _ in range(min(self.probes, rotated.shape[1])):
             axes.append(sizes.argmax(axis=1))
             sizes[rows, axes[-1]] = -1
         nearest = np.stack(axes, axis=1)

@@ -1,8 +1,12 @@
 """Near-duplicate vectors against a comparison of all pairs."""
 
+from dataclasses import replace
+
 import numpy as np
+import pandas as pd
 
-from gaugeline.llm.embedding_dedup import hadamard, near_duplicate_vectors
+from gaugeline.llm import queries
+from gaugeline.llm.embedding_dedup import CrossPolytopes, hadamard, near_duplicate_vectors
 from tests.llm.corpus import least_linked, with_clashing_columns
 from tests.support import frame
 
@@ -42,6 +46,27 @@ def test_recall_holds_at_the_threshold_and_nothing_below_it_is_linked(spark):
     assert links.max() == 1 and links[:1400].mean() >= 0.98 and not links[1400:].any()
 
 
+def test_chance_meetings_per_vector_and_table_stay_level_as_the_vectors_grow():
+    def meetings_per_vector(rows: int) -> float:
+        one_table = replace(CrossPolytopes.sized_for(rows, 64, 0.9, 0.995, probes=4), tables=1)
+        vectors = np.random.default_rng(rows).standard_normal((rows // 1000, 1000, 64))
+        _, crowds = np.unique([one_table.buckets(some)[:, 0, 0] for some in vectors], return_counts=True)
+        return (crowds * (crowds - 1)).sum() / rows
+
+    rates = [meetings_per_vector(rows) for rows in (4000, 20_000, 100_000)]
+    assert max(rates) < min(0.1, 2 * min(rates))
+
+
+def test_the_sample_vectors_have_the_links_of_all_pairs(spark, sample_dir):
+    table = pd.read_parquet(f"{sample_dir}/embeddings.parquet").sort_values("vec_id")
+    ids, vectors = table.vec_id.to_numpy(), np.stack(table.embedding).astype(float)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.9
+    least = least_linked(ids, ids[np.argwhere(linked)].tolist())
+    expected = [(at, links - 1, least[at], least[at] == at) for at, links in zip(ids, linked.sum(axis=1))]
+    assert sorted(queries.similar_embeddings(spark, sample_dir).collect()) == expected
+
+
 def test_a_large_group_of_near_copies_is_counted_without_its_pairs(spark):
     vectors = 1 + 0.03 * np.random.default_rng(3).standard_normal((20_000, 16))
     assert {row[1:3] for row in grouped(spark, enumerate(vectors.tolist()))} == {(19_999, 0)}
