@@ -9,12 +9,13 @@ example's vote without itself, turns votes into probabilities (Platt, 1999).
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm import arrays
@@ -26,6 +27,7 @@ STEM_LETTERS = (4, 5, 6)
 STEM, REPEATS = "*", "+"
 
 _SLICE_BYTES = 4 << 20
+_DRAWS = 1024
 _ASCII_TO_SPACE = bytes(byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 # A term must multiply the odds of a toxic label by this much, even at the lower end of its estimate.
 _LEAST_ODDS_RATIO = 3.0
@@ -127,9 +129,10 @@ def _example_vectors(examples: DataFrame, vocabulary: Broadcast, max_postings: i
 
     schema = "doc_id long, toxic double, terms array<long>, counts array<long>"
     vectors = stored(examples.select("doc_id", "toxic", "text").mapInArrow(vectorise, schema), "example-vectors")
-    postings = F.sum(F.size("terms")).over(Window.orderBy(F.xxhash64("doc_id")))
-    fitting = vectors.select("doc_id", postings.alias("postings")).where(F.col("postings") <= max_postings)
-    return vectors.join(F.broadcast(fitting), "doc_id", "left_semi")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)).alias("draw")
+    sizes = sorted(vectors.groupBy(draw).agg(F.sum(F.size("terms"))).collect())
+    totals = accumulate(postings for _, postings in sizes)
+    return vectors.where(draw < next((row.draw for row, total in zip(sizes, totals) if total > max_postings), _DRAWS))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

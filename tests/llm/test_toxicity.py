@@ -1,5 +1,8 @@
 """The block-max search against a dense product, and toxicity scores on held-out texts."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -50,6 +53,34 @@ def test_unseen_texts_are_scored_right_and_with_evidence(spark, model):
             assert [example["doc_id"] % 4 for example in row["evidence"]] == [0] * 5
 
 
+def test_neighbours_and_scores_equal_a_dense_computation_from_the_texts(spark):
+    def counts_of(text: str) -> np.ndarray:
+        words = re.findall(r"\w+", text.lower())
+        terms = Counter(words + [word[:size] + "*" for word in words for size in (4, 5, 6) if len(word) >= size])
+        counts = np.array([terms[term] for term in model.vocabulary.value.to_pylist()])
+        return np.append(counts, np.maximum(counts - 1, 0))
+
+    texts, toxic = [text_of(at) for at in range(300)], np.arange(240) % 4 == 0
+    docs = documents(spark, enumerate(texts))
+    model = fit_toxicity(docs, labels_of(spark, enumerate(toxic.astype(int).tolist())), neighbours=25)
+    counts = np.array(list(map(counts_of, texts)))
+    idf = 1 + np.log(len(texts) / np.maximum((counts > 0).sum(axis=0), 1))
+    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    for row in rows_of(model.score(docs)):
+        cosines, found = vectors[:240] @ vectors[row["doc_id"]], [example["doc_id"] for example in row["evidence"]]
+        assert cosines[found] == pytest.approx(sorted(cosines[cosines > 0], reverse=True)[:25])
+        votes = cosines[found] ** 2 / (1.05 - cosines[found])
+        odds = (votes @ toxic[found] + model.base_rate / 4) / (votes @ ~toxic[found] + (1 - model.base_rate) / 4)
+        assert row["score"] == pytest.approx(1 / (1 + np.exp(-np.polyval(model.calibration, np.log(odds)))))
+
+
+def test_the_index_holds_no_more_postings_than_allowed(spark):
+    docs = documents(spark, ((at, text_of(at)) for at in range(240)))
+    model = fit_toxicity(docs, labels_of(spark, ((at, int(at % 4 == 0)) for at in range(240))), max_postings=40)
+    assert 30 <= len(model.examples.value[-1]) <= 40
+
+
 def test_odd_texts_have_defined_scores(spark, model):
     rows = [(1, None), (2, ""), (3, "grobzilla"), (4, f"{prose(5, 90_000)} plonk"), (None, "plonk"), (None, "plonk")]
     scored = rows_of(model.score(documents(spark, rows)))
