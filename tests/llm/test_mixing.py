@@ -5,10 +5,13 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from gaugeline.llm import queries
+from gaugeline.llm.frames import read_table
 from gaugeline.llm.mixing import cyclic_weights, mix_sources, sainte_lague
 from tests.llm.corpus import documents, rows_of
-from tests.support import frame
+from tests.support import frame, local
 
 
 def seat_by_seat(votes: list[int], house: int) -> list[int]:
@@ -46,6 +49,19 @@ def test_targets_are_capped_and_reshared_and_then_met(spark):
     assert sorted(rows_of(again), key=str) == sorted(found, key=str)
 
 
+def test_the_sample_mix_takes_what_walking_each_ring_word_by_word_takes(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").selectExpr("doc_id", "text", "xxhash64(0, doc_id, text) AS draw")
+    mix = queries.source_mix(spark, sample_dir).withColumn("start", F.expr("xxhash64(0, source, shard)"))
+    rows = local(mix.join(docs, "doc_id")).sort_values("draw")
+    for _, shard in rows.groupby(["source", "shard"]):
+        ring = [doc_id for doc_id, text in zip(shard.doc_id, shard.text) for _ in text.encode().split()]
+        first = int(shard.start.iloc[0]) % (len(ring) // 64 + 1) * 64
+        taken = Counter(ring[word % len(ring)] for word in range(first, first + 64 * shard.quota.iloc[0]))
+        assert shard.taken.tolist() == [min(taken[doc_id], 3 * ring.count(doc_id)) for doc_id in shard.doc_id]
+    sources = rows.groupby("source").agg({"taken": "sum", "target": "first"})
+    assert sources.taken.tolist() == pytest.approx(sources.target.tolist(), rel=0.02)
+
+
 def test_sources_without_weight_or_words_give_nothing(spark):
     docs = documents(spark, [(1, "w " * 64, None, "a"), (2, "w " * 64, None, "b"), (3, "", None, "c")])
     given = [("a", 1.0), ("b", float("nan")), ("c", 9.0), ("absent", 9.0)]
