@@ -12,7 +12,7 @@ from gaugeline.jobs import all_jobs
 from gaugeline.plans.audits import audit_gauge_folder
 from gaugeline.plans.comparison import validation_of_tables
 from gaugeline.plans.configs import DEFAULT_BASE_DIR, validate_config_files, validate_stored_configs
-from gaugeline.plans.incremental import BATCH_JOB, progress, validate_pending
+from gaugeline.plans.incremental import BATCH_JOB, progress, validate_pending, validate_stale_runs
 from gaugeline.plans.ingest import snapshot_readings, sync_solver_output
 from gaugeline.plans.publishing import table_folder
 from gaugeline.plans.reports import validate_and_report
@@ -91,9 +91,10 @@ def _audit_gauges(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _sync_solver(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    files = sync_solver_output(Inputs(spark, arguments.tables), arguments.output)
+    inputs = Inputs(spark, arguments.tables)
+    files = sync_solver_output(inputs, arguments.output)
     print(", ".join(f"{count} {action}" for action, count in sorted(files.groupBy("action").count().collect())))
-    return 0
+    return _report(validate_stale_runs(inputs, arguments.output)) if arguments.validate else 0
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -146,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(action=_audit_gauges)
 
     command = commands.add_parser("sync-solver", parents=[tables, output], help="update the stored solver output")
+    command.add_argument("--validate", action="store_true", help="then validate the runs whose files have changed")
     command.set_defaults(action=_sync_solver)
 
     jobs = all_jobs()

@@ -87,11 +87,12 @@ def in_slices(timed: DataFrame) -> Sliced:
     shares = f"nullif(ceil(sum(octet_length(line)) / {limit}), 1)"
     measures = exprs(first_t="min(t)", last_t="max(t)", slice_length=f"ceil(({extent}) / {shares})")
     days = materialize(timed.where("t IS NOT NULL").groupBy("day", "file_path").agg(*measures), "days")
-    starts = "nvl2(slice_length, sequence(first_t, last_t, slice_length), array(day))"
+    start_of = "coalesce({0} - pmod({0} - day, slice_length), day)".format
+    starts = f"sequence({start_of('first_t')}, last_t, coalesce(slice_length, {DAY}))"
     slices, dense_days = days.selectExpr(f"explode({starts}) AS slice", "file_path"), days.dropna()
     if dense_days.isEmpty():
         return Sliced(timed.selectExpr("*", "day AS slice"), slices)
-    start = "coalesce(t - pmod(t - first_t, slice_length), day) AS slice"
+    start = f"{start_of('t')} AS slice"
     return Sliced(timed.join(dense_days, ["day", "file_path"], "left").selectExpr(*timed.columns, start), slices)
 
 

@@ -1,4 +1,4 @@
-"""Validation that builds on stored results: resuming a batch, and catching up with new downloads."""
+"""Validation that builds on stored results: resuming a batch, and catching up with new downloads or reruns."""
 
 from datetime import datetime
 
@@ -9,11 +9,13 @@ from gaugeline.functions.columns import exprs
 from gaugeline.functions.paths import normalized
 from gaugeline.operators.observations import DOWNLOAD_TABLES, downloads_of, retrieved_before
 from gaugeline.operators.ranking import greatest, with_rank
-from gaugeline.plans.ingest import FIRST_LOAD_END
+from gaugeline.plans.ingest import FIRST_LOAD_END, SOLVER_STORE
 from gaugeline.plans.publishing import RESULT_TABLES, table_folder
+from gaugeline.plans.reports import validate_and_report
 from gaugeline.plans.subsets import clustered, narrowed
-from gaugeline.plans.validation import Validation
+from gaugeline.plans.validation import IllustratedValidation, Validation
 from gaugeline.session import materialize, output_folder, scratch_scope
+from gaugeline.sinks.solver_store import SolverStore
 from gaugeline.sinks.store import RunStore
 from gaugeline.sources.tables import Inputs
 from gaugeline.variables import RECORD, SERIES
@@ -74,6 +76,22 @@ def resume_validation(spark: SparkSession, data_dir: str, output_dir: str | None
     return progress(RunStore(spark, root))
 
 
+def validate_stale_runs(inputs: Inputs, output_dir: str) -> DataFrame:
+    """Validate the runs whose files were touched by a sync that they have not caught up with, and return their log.
+
+    ``inputs`` holds the delivery of the last sync. A run counts as caught up only once its results are committed.
+    """
+    solver = SolverStore(inputs.spark, table_folder(output_dir, SOLVER_STORE))
+    caught_up = RunStore(inputs.spark, table_folder(output_dir, "caught_up"))
+    stale = solver.stale_runs().groupBy("run_id").agg(F.max("sync_no").alias("sync_no"))
+    if not caught_up.is_empty:
+        stale = stale.join(caught_up.units(), stale.columns, "left_anti")
+    runs = materialize(inputs["model_runs"].join(stale, "run_id", "left_semi"), "stale-runs")
+    log = validate_and_report(IllustratedValidation(narrowed(inputs, runs), file_index=solver), output_dir)
+    caught_up.replace(stale)
+    return log
+
+
 def store_scores(inputs: Inputs, store: RunStore) -> None:
     """Score the runs of ``inputs`` into ``store``, and note the stations on which each of them depends."""
     with scratch_scope():

@@ -22,6 +22,7 @@ from gaugeline.variables import RECORD, WATERLEVEL
 
 # Unless told otherwise, the incremental jobs take downloads from this time on as the new ones.
 FIRST_LOAD_END = datetime(2021, 1, 1)
+SOLVER_STORE = "solver_store"
 
 
 def ingest_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,11 +68,12 @@ def ingest_solver_output(spark: SparkSession, data_dir: str, output_dir: str | N
     """Turn every run's wide solver files into one long typed table, and quarantine the unreadable lines."""
     validation = Validation.of(spark, data_dir)
     columns = validation.per_run(solver_files.header_columns(validation.lines))
-    values = solver_files.unpivot(RunStore.sharded(solver_files.steps_with_layout(validation.sliced_lines, columns)))
+    steps = solver_files.steps_with_layout(validation.sliced_lines, columns).withColumn("ts", wall_clock("t"))
+    values = solver_files.unpivot(RunStore.sharded(steps))
     store = RunStore(spark, table_folder(output_folder(spark, output_dir), "solver_output"))
     store.replace(
         validation.runs.select("run_id"),
-        values=values.select("run_id", "variable", "i_id", wall_clock("t").alias("ts"), "value", SHARD),
+        values=values.select("run_id", "variable", "i_id", "ts", "value", SHARD),
         quarantine=validation.per_run(solver_files.skipped_lines(validation.lines)),
     )
     return store.read("values")
@@ -83,7 +85,7 @@ def sync_solver_output(inputs: Inputs, output_dir: str) -> DataFrame:
     Returns what was done about each file that the store or the delivery has, what the store now holds of it, and the
     number of ``stale_runs`` that have to be validated again because of it. The store lists these runs.
     """
-    store, files = SolverStore(inputs.spark, table_folder(output_dir, "solver_store")), run_files(inputs["model_runs"])
+    store, files = SolverStore(inputs.spark, table_folder(output_dir, SOLVER_STORE)), run_files(inputs["model_runs"])
     actions = store.sync(inputs["solver_lines"], files)
     readers = store.stale_runs().groupBy("file_path").agg(F.count("*").alias("readers"))
     described = actions.join(store.index(), "file_path", "left").join(readers, "file_path", "left")

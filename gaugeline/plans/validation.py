@@ -17,6 +17,7 @@ from gaugeline.operators.stations import alert_levels, typed_stations
 from gaugeline.session import built_once, concurrently, materialize
 from gaugeline.sinks.file_index import FileIndex
 from gaugeline.sinks.readings import BucketedReadings
+from gaugeline.sinks.solver_store import SolverStore
 from gaugeline.sources.tables import Inputs
 from gaugeline.variables import COLUMN_NO, RECORD, SERIES_NO, VARIABLES, WATERLEVEL, only
 
@@ -35,7 +36,7 @@ class Validation:
         self,
         inputs: Inputs,
         variables: Sequence[str] = VARIABLES,
-        file_index: FileIndex | None = None,
+        file_index: FileIndex | SolverStore | None = None,
         snapshot: BucketedReadings | None = None,
     ):
         self.inputs = inputs
@@ -227,16 +228,21 @@ class Validation:
     def _series_to_check(self) -> DataFrame:
         return materialize(self._series(self._checked_variables), "series")
 
+    @property
+    def _series_to_score(self) -> DataFrame:
+        """Those that their solver file alone does not already make unfit."""
+        return only(self._series_to_check, *self.variables).where("position IS NOT NULL AND data_lines <=> time_steps")
+
     @built_once
     def _screened(self) -> DataFrame:
         """The one pass over the downloads, which serves both the checks and the scores."""
-        periods = compared_periods(only(self._series_to_check, *self.variables))
+        periods = compared_periods(self._series_to_score)
         downloads = downloads_of(self.inputs, self._checked_variables)
         return materialize(checks.screened_downloads(downloads, periods), "screened")
 
     @built_once
     def _checked_values(self) -> Alignment:
-        return self._kept(self._aligned(only(self._series_to_check, *self.variables), lambda: self._screened))
+        return self._kept(self._aligned(self._series_to_score, lambda: self._screened))
 
     def _kept(self, values: Alignment) -> Alignment:
         return values

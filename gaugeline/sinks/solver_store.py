@@ -40,6 +40,15 @@ class SolverStore:
         """Each file's profile with its ``value_count`` and ``value_sum``."""
         return self.store.read("index")
 
+    def profiles(self, lines: DataFrame) -> DataFrame:
+        """The profiles of the files in ``lines``, which must be of the last delivery, as a ``FileIndex`` would."""
+        return self.index().join(lines.select("file_path").distinct(), "file_path", "left_semi")
+
+    @property
+    def last_sync(self) -> int:
+        """The number of the last sync that changed anything, or 0."""
+        return 0 if self.store.is_empty else greatest(self.store.units(), "sync_no")
+
     def stale_runs(self, after_sync: int = 0) -> DataFrame:
         """The runs to validate again, with the ``file_path`` that is the reason, its ``action`` and the ``sync_no``.
 
@@ -61,8 +70,7 @@ class SolverStore:
             if not is_first:
                 likely = lines.where(KeyFilter.of(touched.select("file_path"), count).may_hold("file_path"))
                 lines = materialize(likely.join(touched, "file_path", "left_semi"), "changed-lines")
-            sync_no = 1 if is_first else greatest(self.store.units(), "sync_no") + 1
-            with self.store.replacing(touched.withColumn("sync_no", F.lit(sync_no))) as change:
+            with self.store.replacing(touched.withColumn("sync_no", F.lit(self.last_sync + 1))) as change:
                 self._load(change, lines, run_files)
         return actions.drop("digest")
 

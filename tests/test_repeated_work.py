@@ -9,6 +9,7 @@ import pytest
 from gaugeline.cli import main
 from gaugeline.operators.observations import downloads_of
 from gaugeline.plans.comparison import validate_runs
+from gaugeline.plans.incremental import validate_stale_runs
 from gaugeline.plans.ingest import ingest_observations, snapshot_readings, sync_solver_output
 from gaugeline.plans.publishing import table_folder
 from gaugeline.plans.validation import Validation
@@ -82,6 +83,17 @@ def test_a_sync_replaces_only_changed_files_and_names_their_runs(strained_spark,
     assert sync(**later, gone=text)["/gone"] == ("added", 1, 1, 7, 1)
 
 
+def test_after_a_solver_rerun_only_its_runs_are_validated_again(spark, basin_dir, tmp_path):
+    def catch_up(inputs: Inputs):
+        sync_solver_output(inputs, str(tmp_path))
+        return validate_stale_runs(inputs, str(tmp_path))
+
+    inputs, expected = Inputs(spark, basin_dir), defined("validate_runs", basin_dir).query("run_id == 3")
+    unfinished = inputs["solver_lines"].where("file_path != '/runs/late/h.csv' OR line_no < 99")
+    assert catch_up(inputs.replace(solver_lines=unfinished)).count() == 20
+    assert_same_rows(catch_up(inputs).select(*expected.columns), expected)
+
+
 def test_one_pass_over_the_downloads_loads_and_quarantines(spark, basin_dir, tmp_path):
     with counted_scans() as scans:
         ingest_observations(spark, basin_dir, str(tmp_path))
