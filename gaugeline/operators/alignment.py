@@ -11,7 +11,7 @@ from gaugeline.functions.clock import DAY, MINUTE, floor_to
 from gaugeline.functions.columns import exprs
 from gaugeline.operators.interpolation import interpolate_in_blocks, with_borders
 from gaugeline.operators.metrics import block_moments, merged_moments, with_metrics
-from gaugeline.operators.skew import join_in_period
+from gaugeline.operators.skew import join_in_period, marked_near
 from gaugeline.operators.solver_files import gauged_cells, labels_in
 from gaugeline.session import broadcast_series, built_once, concurrently, materialize, rows_per_block
 from gaugeline.variables import RECORD, SERIES, SERIES_NO, WATERLEVEL
@@ -52,16 +52,11 @@ def comparison_series(matches: DataFrame, sources: DataFrame, profiles: DataFram
     )
 
 
-def compared_periods(series: DataFrame) -> DataFrame:
-    """The simulated period of each series whose readings can be brought onto the solver's datum."""
-    return series.where("datum IS NOT NULL").select(*SERIES, *ON_TIME_AXIS, "end_t", "datum")
-
-
 @dataclass(frozen=True)
 class Alignment:
     """The values of stored ``comparison_series``, from raw solver ``lines`` and the readings.
 
-    ``load_readings`` gives at least those within the ``compared_periods``, and is called only if they are needed.
+    ``load_readings`` gives at least those within the simulated periods, and is called only if they are needed.
     """
 
     series: DataFrame
@@ -70,12 +65,16 @@ class Alignment:
     stored_simulated: DataFrame | None = None
     stored_observed: DataFrame | None = None
 
+    def marked_near(self, downloads: DataFrame) -> DataFrame:
+        """Mark as ``is_near`` the downloads that a series may need, so that the rest of the archive is never sorted."""
+        return marked_near(downloads, self._periods, RECORD, few=self._has_few_series)
+
     @cached_property
     def observed(self) -> DataFrame:
         """Each series' readings within the simulated period, ends included, as ``obs`` on the solver's datum."""
         if self.stored_observed is not None:
             return self.stored_observed
-        in_period = join_in_period(self.load_readings(), compared_periods(self.series), RECORD)
+        in_period = join_in_period(self.load_readings(), self._periods, RECORD)
         return in_period.selectExpr(*SERIES, *ON_TIME_AXIS, "t", "value + datum AS obs")
 
     @cached_property
@@ -84,7 +83,7 @@ class Alignment:
         if self.stored_simulated is not None:
             return self.stored_simulated
         picks = self.series.where("position IS NOT NULL").select(*SERIES, *ON_TIME_AXIS, "file_path", "position")
-        cells = gauged_cells(self.lines, picks, self._extent.series <= broadcast_series(picks.sparkSession))
+        cells = gauged_cells(self.lines, picks, broadcast=self._has_few_series)
         if self._extent.any_restarted:
             cells = cells.groupBy("t", *ON_TIME_AXIS, *SERIES).agg(F.max_by("value", "line_no").alias("value"))
         return cells.where("value IS NOT NULL").selectExpr(*SERIES, *SERIES_NO, _BLOCK, "t", "value")
@@ -122,6 +121,14 @@ class Alignment:
         )
         return replace(self, stored_simulated=simulated, stored_observed=observed)
 
+    @property
+    def _periods(self) -> DataFrame:
+        return self.series.where("datum IS NOT NULL").select(*SERIES, *ON_TIME_AXIS, "end_t", "datum")
+
+    @property
+    def _has_few_series(self) -> bool:
+        return self._extent.series <= broadcast_series(self.series.sparkSession)
+
     @built_once
     def _extent(self) -> Row:
         """What decides the plan: how many series there are, and whether any has several blocks or repeated times."""

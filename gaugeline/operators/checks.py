@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import exprs
 from gaugeline.operators.observations import HAS_MALFORMED_TIME, UNREADABLE_FILE
-from gaugeline.operators.skew import marked_near
 from gaugeline.variables import DISCHARGE, RECORD, WATERLEVEL, only
 
 IS_DEFECTIVE = "(section_not_in_series OR repeated_time OR bad_record)"
@@ -13,15 +12,15 @@ IS_DEFECTIVE = "(section_not_in_series OR repeated_time OR bad_record)"
 DAMAGE = f"if({HAS_MALFORMED_TIME}, if(startswith(datetime, '{UNREADABLE_FILE}'), datetime, 'bad_datetime'), NULL)"
 
 
-def screened_downloads(downloads: DataFrame, periods: DataFrame) -> DataFrame:
+def screened_downloads(downloads: DataFrame) -> DataFrame:
     """All that a validation needs of the downloads, from one pass over them.
 
-    Those near one of the ``periods`` keep their time and value. The others shrink, before the shuffle and without a
-    sort, to one row for each record and kind of ``damage``.
+    Those marked ``is_near`` keep their time and value. The others shrink, before the shuffle and without a sort,
+    to one row for each record and kind of ``damage``.
     """
     t, retrieved_at, value = (F.when(F.col("is_near"), F.col(name)) for name in ("t", "retrieved_at", "value"))
     keys = t.alias("t"), retrieved_at.alias("retrieved_at"), *RECORD, F.expr(DAMAGE).alias("damage")
-    return marked_near(downloads, periods, RECORD).groupBy(*keys).agg(F.max(value).alias("value"))
+    return downloads.groupBy(*keys).agg(F.max(value).alias("value"))
 
 
 def record_states(screened: DataFrame) -> DataFrame:
@@ -55,10 +54,9 @@ def run_verdicts(series: DataFrame) -> DataFrame:
     )
 
 
-def without_stopped(rows: DataFrame, series: DataFrame) -> DataFrame:
-    """The rows of the runs and variables that no error in ``series`` stops. A water-level error stops discharge too."""
-    stopped = series.where(IS_DEFECTIVE).selectExpr("run_id", f"stack(2, variable, '{DISCHARGE}') AS variable")
-    return rows.join(stopped, ["run_id", "variable"], "left_anti")
+def stopped_variables(series: DataFrame) -> DataFrame:
+    """The runs and variables that an error stops, some more than once. A water-level error stops discharge too."""
+    return series.where(IS_DEFECTIVE).selectExpr("run_id", f"stack(2, variable, '{DISCHARGE}') AS variable")
 
 
 def _set_up_errors(runs: DataFrame, stations: DataFrame, ambiguous: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import SPAN, floor_to, periods_between
+from gaugeline.functions.clock import DAY, SPAN, floor_to, periods_between
 from gaugeline.functions.columns import exprs
+from gaugeline.operators.membership import KeyFilter
 from gaugeline.session import shuffle_tasks
 
 _LEAST_LANES = 8
@@ -24,10 +25,6 @@ def _join_by_span(rows: DataFrame, per_span: DataFrame, on: Sequence[str], how:
     return placed.join(per_span, [*on, "span"], how)
 
 
-def _hulls(periods: DataFrame, on: Sequence[str]) -> DataFrame:
-    return _per_span(periods).groupBy(*on, "span").agg(*exprs(start_t="min(start_t)", end_t="max(end_t)"))
-
-
 def join_in_period(rows: DataFrame, periods: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join of rows to the ``periods`` whose ``start_t`` and ``end_t`` enclose their ``t``.
 
@@ -37,14 +34,17 @@ def join_in_period(rows: DataFrame, periods: DataFrame, on: Sequence[str]) -> Da
     return _join_by_span(rows, _per_span(periods), on).where(_IS_INSIDE)
 
 
-def near_any_period(rows: DataFrame, periods: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keep, once each, the rows that ``join_in_period`` could match, and perhaps some between two close periods."""
-    return _join_by_span(rows, _hulls(periods, on), on).where(_IS_INSIDE).drop("start_t", "end_t")
+def marked_near(rows: DataFrame, periods: DataFrame, on: Sequence[str], few: bool) -> DataFrame:
+    """Keep all rows once, and mark as ``is_near`` those that ``join_in_period`` could match, and some others.
 
-
-def marked_near(rows: DataFrame, periods: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keep all rows, and mark as ``is_near`` those that are ``near_any_period``."""
-    return _join_by_span(rows, _hulls(periods, on), on, "left").withColumn("is_near", F.expr(_IS_INSIDE))
+    If the periods are ``few`` they are joined to the rows. Otherwise a filter of their days decides, since the join
+    would shuffle the whole archive.
+    """
+    if few:
+        hulls = _per_span(periods).groupBy(*on, "span").agg(*exprs(start_t="min(start_t)", end_t="max(end_t)"))
+        return _join_by_span(rows, hulls, on, "left").selectExpr(*rows.columns, f"{_IS_INSIDE} AS is_near")
+    days = periods.select(*on, F.explode(periods_between("start_t", "end_t", DAY)).alias("day")).distinct()
+    return rows.withColumn("is_near", KeyFilter.of(days, days.count()).may_hold(*on, f"t - pmod(t, {DAY})"))
 
 
 def summary_to_join(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

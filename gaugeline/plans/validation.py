@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.grades import grade
 from gaugeline.operators import catalogs, checks, reports, scoring, solver_files
-from gaugeline.operators.alignment import Alignment, compared_periods, comparison_series
+from gaugeline.operators.alignment import Alignment, comparison_series
 from gaugeline.operators.matching import UNMATCHED_COLUMNS, match
 from gaugeline.operators.metrics import METRIC_COLUMNS
 from gaugeline.operators.observations import downloads_of, readings
 from gaugeline.operators.runs import run_catalogs, run_files, run_sources
-from gaugeline.operators.skew import near_any_period
 from gaugeline.operators.stations import alert_levels, typed_stations
 from gaugeline.session import built_once, concurrently, materialize
 from gaugeline.sinks.file_index import FileIndex
 from gaugeline.sinks.readings import BucketedReadings
 from gaugeline.sinks.solver_store import SolverStore
 from gaugeline.sources.tables import Inputs
-from gaugeline.variables import COLUMN_NO, RECORD, SERIES_NO, VARIABLES, WATERLEVEL, only
+from gaugeline.variables import COLUMN_NO, SERIES_NO, VARIABLES, WATERLEVEL, only
 
 
 class Validation:
@@ -152,11 +151,9 @@ class Validation:
     def alignment(self) -> Alignment:
         """The values of all ``series``, whatever the checks would find.
 
-        Downloads that no run covers are dropped first, so that the rest of the archive is never sorted. The others are
-        reduced to readings before they are repeated for each run.
+        Downloads are reduced to readings before they are repeated for each run.
         """
-        periods = compared_periods(self.series)
-        return self._aligned(self.series, lambda: near_any_period(self.downloads, periods, RECORD))
+        return self._aligned(self.series, lambda: self.alignment.marked_near(self.downloads).where("is_near"))
 
     @property
     def pairs(self) -> DataFrame:
@@ -191,7 +188,8 @@ class Validation:
     @built_once
     def scores(self) -> DataFrame:
         """The measured series of the runs and variables that pass all checks."""
-        return only(checks.without_stopped(self.measured_series, self.checked_series), *self.variables)
+        stopped = checks.stopped_variables(self.measured_series)
+        return only(self.measured_series.join(stopped, ["run_id", "variable"], "left_anti"), *self.variables)
 
     @built_once
     def summary(self) -> DataFrame:
@@ -215,9 +213,13 @@ class Validation:
     @built_once
     def hydrograph_lines(self) -> DataFrame:
         """The lines to draw for each series that passes the checks."""
-        values = self._checked_values
+        values, stopped = concurrently(
+            self.spark,
+            lambda: self._checked_values,
+            lambda: materialize(checks.stopped_variables(self.checked_series), "stopped"),
+        )
         lines = reports.hydrograph_lines(values.series, values.simulated, values.observed, alert_levels(self.stations))
-        return checks.without_stopped(lines, self.checked_series).select(lines.columns)
+        return lines.join(stopped, ["run_id", "variable"], "left_anti").select(lines.columns)
 
     @built_once
     def outcomes(self) -> DataFrame:
@@ -228,28 +230,26 @@ class Validation:
     def _series_to_check(self) -> DataFrame:
         return materialize(self._series(self._checked_variables), "series")
 
-    @property
-    def _series_to_score(self) -> DataFrame:
-        """Those that their solver file alone does not already make unfit."""
-        return only(self._series_to_check, *self.variables).where("position IS NOT NULL AND data_lines <=> time_steps")
+    @built_once
+    def _promising(self) -> Alignment:
+        """The values of the series that their solver file alone does not already make unfit."""
+        series = self._series_to_check.where("position IS NOT NULL AND data_lines <=> time_steps")
+        return self._aligned(only(series, *self.variables), lambda: self._screened)
 
     @built_once
     def _screened(self) -> DataFrame:
         """The one pass over the downloads, which serves both the checks and the scores."""
-        periods = compared_periods(self._series_to_score)
-        downloads = downloads_of(self.inputs, self._checked_variables)
-        return materialize(checks.screened_downloads(downloads, periods), "screened")
+        downloads = self._promising.marked_near(downloads_of(self.inputs, self._checked_variables))
+        return materialize(checks.screened_downloads(downloads), "screened")
 
-    @built_once
+    @property
     def _checked_values(self) -> Alignment:
-        return self._kept(self._aligned(self._series_to_score, lambda: self._screened))
-
-    def _kept(self, values: Alignment) -> Alignment:
-        return values
+        return self._promising
 
 
 class IllustratedValidation(Validation):
     """A validation that is asked for both scores and hydrographs, and so parses their values only once."""
 
-    def _kept(self, values: Alignment) -> Alignment:
-        return values.stored()
+    @built_once
+    def _checked_values(self) -> Alignment:
+        return self._promising.stored()

@@ -26,6 +26,13 @@ def test_no_shuffle_of_a_scoring_plan_carries_whole_lines(request, session, basi
     assert not [node for node in nodes if "Exchange" in node.nodeName() and carries_line(node)]
 
 
+def test_without_any_broadcast_far_downloads_are_still_dropped_where_they_are_read(strained_spark, basin_dir):
+    validation = Validation(subsets.of_runs(Inputs(strained_spark, basin_dir), [1]))
+    near = validation.alignment.marked_near(validation.downloads).where("is_near AND station_id = '001'")
+    assert not [node for node in plan_nodes(near) if "Exchange" in node.nodeName()]
+    assert 0 < near.count() < validation.downloads.where("station_id = '001'").count() / 5
+
+
 def test_a_validation_reads_the_text_below_the_heads_twice_and_the_downloads_once(spark, basin_dir):
     with counted_scans() as scans:
         validate(Inputs(spark, basin_dir))
