@@ -65,7 +65,7 @@ def _blocks(numbered: DataFrame) -> DataFrame:
         is_last="bool_or(is_last)",
     )
     blocks = numbered.withColumn("fault", fault).withColumn("symbol", symbol).groupBy("conv_id", "block").agg(*totals)
-    return blocks.selectExpr("*", f"array_join(turns.symbol, '') || if(is_last, '{END}', '') AS shape").drop("is_last")
+    return blocks.selectExpr("*", f"array_join(turns.symbol, '') || if(is_last, '{END}', '') AS shape")
 
 
 def _slices(shapes: pa.Array) -> Iterator[slice]:
@@ -105,8 +105,9 @@ def repair_conversations(conversations: DataFrame, block_bytes: int = 4 << 20) -
     user or assistant 2, to Insert an empty one 2, and to Delete it 3, as blanks and duplicates must be. A truncated
     turn that stays costs 1 more. The ``audit`` has the edits' initials; of equally cheap ones the least is chosen.
 
-    Returns a row per ``conv_id`` and ``block`` with these counts, the ``cost``, the ``audit`` and the repaired
-    ``turns`` (``role``, ``text`` and ``source_turn``). ``repaired_turns`` and ``repair_report`` take it from there.
+    Returns a row per ``conv_id`` and ``block``, of which one ``is_last``, with these counts, the ``cost``, the
+    ``audit`` and the repaired ``turns`` (``role``, ``text`` and ``source_turn``). ``repaired_turns`` and
+    ``repair_report`` take it from there.
 
     A null role or text is read as one space. Turns ascend by number, null first, and ties by role and text, so a
     repeated row is a duplicate. Rows without a ``conv_id`` are one conversation. Texts and conversations of any length
@@ -129,7 +130,8 @@ def repair_conversations(conversations: DataFrame, block_bytes: int = 4 << 20) -
         coalesce(get(turns, step.source).text, '') AS text,
         get(turns, step.source).turn AS source_turn)) AS turns"""
     edited = blocks.withColumn("edits", F.arrow_udf(_least_edits, _EDITS)("shape", "entry", "exit"))
-    return edited.selectExpr("conv_id", "block", "gaps", *FAULTS, "illegal", "edits.cost", "edits.audit", repaired)
+    counts = ("gaps", *FAULTS, "illegal", "edits.cost")
+    return edited.selectExpr("conv_id", "block", "is_last", *counts, "edits.audit", repaired)
 
 
 def repaired_turns(repairs: DataFrame) -> DataFrame:
@@ -142,32 +144,34 @@ def repaired_turns(repairs: DataFrame) -> DataFrame:
 
 
 def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the ``transcript`` of sorted blocks by the SHA-256 of their conversation's transcript so far."""
+    """Give sorted blocks that have no ``digest`` yet that of their conversation's ``transcript`` so far."""
     state, separator = hashlib.sha256(), b""
     for batch in batches:
-        digests = []
-        for block, transcript in zip(batch["block"].to_pylist(), batch["transcript"]):
-            if block == 0:
+        digests = batch["digest"].to_pylist()
+        for row in (row for row, digest in enumerate(digests) if digest is None):
+            if batch["block"][row].as_py() == 0:
                 state, separator = hashlib.sha256(), b""
-            if lines := transcript.as_py():
+            if lines := batch["transcript"][row].as_py():
                 state.update(separator + lines)
                 separator = b"\n"
-            digests.append(state.hexdigest().encode())
-        yield batch.drop_columns("transcript").append_column("transcript", pa.array(digests, pa.binary()))
+            digests[row] = state.hexdigest()
+        yield batch.drop_columns(["transcript", "digest"]).append_column("digest", pa.array(digests, pa.string()))
 
 
 def repair_report(repairs: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """One row per conversation with its counts, ``cost``, ``audit`` and ``repaired_sha256``.
 
-    The digest covers the repaired turns as lines of ``role:text``. SHA-256 cannot be taken in parts, so a
+    The digest covers the repaired turns as lines of ``role:text``. SHA-256 cannot be taken in parts, so a long
     conversation's blocks are streamed through it one after the other. Each ``conv_id`` of ``expected`` that has no
     turns gets zeros, an empty audit and the digest of nothing. ``gaps`` is null if it exceeds 64 bits.
     """
     counts = (*FAULTS, "illegal", "cost")
-    transcript = "binary(array_join(transform(turns, turn -> turn.role || ':' || turn.text), '\\n')) AS transcript"
-    blocks = repairs.selectExpr("conv_id", "block", "gaps", *counts, "audit", transcript)
+    lines = "binary(array_join(transform(turns, turn -> turn.role || ':' || turn.text), '\\n'))"
+    is_whole = "block = 0 AND is_last"
+    either = exprs(transcript=f"if({is_whole}, NULL, {lines})", digest=f"if({is_whole}, sha2({lines}, 256), NULL)")
+    blocks = repairs.select("conv_id", "block", "gaps", *counts, "audit", *either)
     in_order = blocks.repartition("conv_id").sortWithinPartitions("conv_id", "block")
-    hashed = in_order.mapInArrow(_running_digests, blocks.schema)
+    hashed = in_order.mapInArrow(_running_digests, blocks.drop("transcript").schema)
     if expected is not None:
         hashed = hashed.unionByName(expected.select("conv_id"), allowMissingColumns=True)
     audits = "collect_list(struct(block, audit)) FILTER (WHERE block IS NOT NULL)"
@@ -176,6 +180,6 @@ def repair_report(repairs: DataFrame, expected: DataFrame | None = None) -> Data
             gaps="try_cast(coalesce(sum(gaps), 0) AS long)",
             **{name: f"coalesce(sum({name}), 0)" for name in counts},
             audit=f"array_join(sort_array({audits}).audit, '')",
-            repaired_sha256="coalesce(string(max_by(transcript, block)), sha2('', 256))",
+            repaired_sha256="coalesce(max_by(digest, block), sha2('', 256))",
         )
     )
