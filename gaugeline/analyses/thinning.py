@@ -144,7 +144,8 @@ def thin_columns(
         finished.append(kept.join(columns, COLUMN_NO, "left_anti").select(*COLUMN_NO, "t", "value"))
         if columns.isEmpty():
             return reduce(DataFrame.unionByName, finished)
-        exact = _in_stretches(sliced.join(columns, "file_path", "left_semi"), columns, steps_per_stretch)
+        of_slack_files = sliced._replace(lines=sliced.lines.join(columns, "file_path", "left_semi"))
+        exact = _in_stretches(of_slack_files, columns, steps_per_stretch)
         slack = kept.join(columns, COLUMN_NO, "left_semi")
         kept = materialize(_weed_once(slack, exact, tolerance, seed=len(finished)), "thinned")
 
