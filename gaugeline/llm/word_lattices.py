@@ -5,9 +5,10 @@ is its backtrace. One state per character is enough: a unigram model does not ca
 BPE model only one path reaches any place at all.
 """
 
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -17,22 +18,22 @@ from gaugeline.llm.piece_lattice import Lattice
 _CODE_BITS = 21
 # Stands for a character that the model has no piece for, and for the piece before a first one.
 _NO_PIECE = -1
-_MEMORY_BITS = 20
+_MEMORY_BITS = 21
 
 
 class WordLattices:
     """A lattice's pieces as a trie in arrays, with a bounded memory of which pieces may stand side by side."""
 
     def __init__(self, lattice: Lattice) -> None:
-        self._lattice, self._size = lattice, len(lattice.processor)
-        beginnings = sorted({piece[:length] for piece in lattice.ids for length in range(len(piece) + 1)})
+        self._lattice, size = lattice, len(lattice.processor)
+        beginnings = ["", *{piece[: last + 1] for piece in lattice.ids for last in range(len(piece))}]
         nodes = {text: node for node, text in enumerate(beginnings)}
-        edges = sorted((nodes[text[:-1]] << _CODE_BITS | ord(text[-1]), nodes[text]) for text in beginnings[1:])
-        self._edges, self._targets = np.array(edges).T.copy()
+        # The edge at each place leads to the node of the next higher number; the root is node 0.
+        self._edges = pd.Index(np.array([nodes[text[:-1]] << _CODE_BITS | ord(text[-1]) for text in beginnings[1:]]))
         self._piece_at = np.array([lattice.ids.get(text, _NO_PIECE) for text in beginnings])
-        self._scores, self._texts = np.full(self._size + 1, lattice.unknown_score), np.full(self._size + 1, "", object)
-        for text, piece in lattice.ids.items():
-            self._scores[piece], self._texts[piece] = lattice.scores[text], text
+        self._scores, self._texts = np.full(size + 1, lattice.unknown_score), np.full(size + 1, "", object)
+        pieces = list(lattice.ids.values())
+        self._scores[pieces], self._texts[pieces] = list(lattice.scores.values()), list(lattice.ids)
         self._byte_pieces = np.array(lattice.processor.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)]))
         # Each slot holds the last pair that was hashed to it, with its verdict as the lowest bit.
         self._verdicts = np.full(1 << _MEMORY_BITS, -1)
@@ -55,13 +56,12 @@ class WordLattices:
         starts = stops = np.arange(len(codes))
         nodes, found = np.zeros(len(codes), np.int64), []
         while len(starts):
-            wanted, stops = nodes << _CODE_BITS | codes[stops], stops + 1
-            edges = np.searchsorted(self._edges, wanted).clip(max=len(self._edges) - 1)
-            nodes = self._targets[edges] * (self._edges[edges] == wanted)
-            is_arc = (self._piece_at[nodes] != _NO_PIECE) | (not found)
-            found.append((starts[is_arc], stops[is_arc], self._piece_at[nodes[is_arc]]))
-            goes_on = (nodes > 0) & (stops < word_ends[starts])
-            starts, stops, nodes = starts[goes_on], stops[goes_on], nodes[goes_on]
+            nodes, stops = self._edges.get_indexer(nodes << _CODE_BITS | codes[stops]) + 1, stops + 1
+            pieces = self._piece_at[nodes]
+            arcs = np.flatnonzero(pieces != _NO_PIECE) if found else slice(None)
+            found.append((starts[arcs], stops[arcs], pieces[arcs]))
+            going_on = np.flatnonzero((nodes > 0) & (stops < word_ends[starts]))
+            starts, stops, nodes = starts[going_on], stops[going_on], nodes[going_on]
         return tuple(map(np.concatenate, zip(*found)))
 
     def _best_path(self, starts: np.ndarray, stops: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,22 +69,22 @@ class WordLattices:
         places = np.arange(stops.max() + 1)
         covering = np.cumsum(np.bincount(starts + 1, minlength=len(places)) - np.bincount(stops))
         depths = stops - np.maximum.accumulate(places * (covering == 0))[starts]
-        order = np.argsort(depths << 32 | stops)
-        weights, last_arcs = np.full(len(places), -np.inf), np.zeros(len(places), np.int64)
-        for first, beyond in pairwise(np.cumsum(np.bincount(depths)).tolist()):
-            arcs = order[first:beyond]
-            is_inner = covering[starts[arcs]] > 0
-            totals = np.where(is_inner, weights[starts[arcs]], 0) + self._scores[pieces[arcs]]
-            before = np.where(is_inner, pieces[last_arcs[starts[arcs]]], _NO_PIECE)
-            totals[~self._may_follow(before, pieces[arcs])] = -np.inf
-            np.maximum.at(weights, stops[arcs], totals)
-            best = arcs[totals == weights[stops[arcs]]]
-            last_arcs[stops[best]] = best
+        order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
+        starts, stops, pieces = starts[order], stops[order], pieces[order]
+        # Every stretch is entered from place 0, which has weight 0 and no piece.
+        origins, weights = np.where(covering[starts] > 0, starts, 0), np.where(places > 0, -np.inf, 0)
+        last_pieces, last_starts = np.full(len(places), _NO_PIECE), np.zeros(len(places), np.int64)
+        for arcs in starmap(slice, pairwise(np.cumsum(np.bincount(depths)).tolist())):
+            allowed = arcs.start + np.flatnonzero(self._may_follow(last_pieces[origins[arcs]], pieces[arcs]))
+            totals = weights[origins[allowed]] + self._scores[pieces[allowed]]
+            np.maximum.at(weights, stops[allowed], totals)
+            best = allowed[totals == weights[stops[allowed]]]
+            last_pieces[stops[best]], last_starts[stops[best]] = pieces[best], starts[best]
         on_path, reached = np.zeros(len(places), bool), np.flatnonzero(covering == 0)[1:]
         while len(reached):
-            on_path[reached], reached = True, starts[last_arcs[reached]]
+            on_path[reached], reached = True, last_starts[reached]
             reached = reached[covering[reached] > 0]
-        return starts[last_arcs[on_path]], pieces[last_arcs[on_path]]
+        return last_starts[on_path], last_pieces[on_path]
 
     def _may_follow(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         if not self._lattice.is_bpe:
