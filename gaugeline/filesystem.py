@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-# Errors that lie in the path or the file itself, so that trying again would not help.
-_LASTING_ERRORS = (errno.EACCES, errno.ELOOP, errno.ENAMETOOLONG, errno.ENOENT, errno.ENOTDIR)
+# Errors that lie in the path itself, so that trying again would not help.
+_LASTING_ERRORS = (errno.ELOOP, errno.ENAMETOOLONG, errno.ENOENT, errno.ENOTDIR)
 
 
 def _locate(spark: SparkSession, location: str):
@@ -107,7 +107,7 @@ def stays_inside(path: str) -> bool:
 
 
 def open_below(system: pyarrow.fs.FileSystem, base: str, path: str) -> pyarrow.NativeFile | None:
-    """In a task, open an absolute path as if ``base`` were ``/``. None if it leaves ``base`` or is no readable file."""
+    """In a task, open an absolute path as if ``base`` were ``/``. None if it leaves ``base`` or is no file."""
     try:
         if path.startswith("/") and stays_inside(path) and system.get_file_info(base + path).is_file:
             return system.open_input_file(base + path)

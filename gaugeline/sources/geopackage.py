@@ -263,7 +263,10 @@ def read_catalogs(pointers: DataFrame, root: str) -> Features:
     def plan(file: pa.NativeFile, wanted: dict) -> list[dict]:
         return folder.shares(wanted["file_path"], file.size())
 
+    def refused(share: dict) -> list[pa.RecordBatch]:
+        return [problem_row("permission denied").add_column(0, "file_path", pa.array([share["file_path"]]))]
+
     paths = pointers.selectExpr("catalog_path AS file_path").distinct()
     shares = describe_files(paths, root, plan, "file_path string, share bigint, shares bigint")
-    features = for_each_file(shares, root, lambda _, share: folder.read(**share), _FILE_FEATURES)
+    features = for_each_file(shares, root, lambda _, share: folder.read(**share), _FILE_FEATURES, refused)
     return sifted(features.withColumnRenamed("file_path", "catalog_path"), "catalog_path")
