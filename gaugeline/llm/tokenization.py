@@ -9,6 +9,7 @@ text; that package is asked only for the model's pieces and for which two of the
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -26,12 +27,18 @@ from gaugeline.llm.word_lattices import WordLattices
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _REMEMBERED_BYTES = 8 << 20
-_WORD_BYTES_AT_ONCE = 1 << 16
-_IDS_AT_ONCE = 1 << 20
+_WORD_BYTES_AT_ONCE = 1 << 15
+_IDS_AT_ONCE = 1 << 18
 _STATES = pa.list_(pa.int32())
 _MATRIX = pa.list_(pa.struct([("entry", _STATES), ("exit", _STATES), ("weight", pa.float64())]))
 
 
+@lru_cache(1)
+def _lattice_of(model: bytes) -> Lattice:
+    """A Python worker outlives its tasks, and keeps one lattice for all of them."""
+    return Lattice(model)
+
+
 class _WordEncoder:
     """Encodes stretches that no piece enters or leaves, word by word, and remembers a bounded number of words."""
 
@@ -111,8 +118,8 @@ class PieceTokenizer:
 
         def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = None
-            for batch in arrays.text_slices(batches, 2 * arrays.SLICE_BYTES):
-                words = words or _WordEncoder(Lattice(model.value))
+            for batch in arrays.text_slices(batches):
+                words = words or _WordEncoder(_lattice_of(model.value))
                 ids = words.encode(_prepared(batch["text"]), np.ones(len(batch), np.int64))
                 yield batch.drop_columns("text").append_column("ids", ids)
 
@@ -146,17 +153,15 @@ class PieceTokenizer:
                 yield pa.record_batch([*batch.select(document).take(owners).columns, *columns], names)
 
         def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lattice = None
             for batch in arrays.text_slices(batches):
-                lattice = lattice or Lattice(model.value)
-                matrices = map(lattice.transfer_matrix, _chunks_of(batch))
+                matrices = map(_lattice_of(model.value).transfer_matrix, _chunks_of(batch))
                 cells = [[(*states, weight) for states, weight in matrix.items()] for matrix in matrices]
                 yield batch.select(["row", "number"]).append_column("matrix", pa.array(cells, _MATRIX))
 
         def backtrace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lattice = words = None
+            words = None
             for batch in arrays.text_slices(batches):
-                lattice = lattice or Lattice(model.value)
+                lattice = _lattice_of(model.value)
                 words = words or _WordEncoder(lattice)
                 ends = (map(tuple, states) for states in batch["states"].to_pylist())
                 paths = [lattice.backtrace(chunk, *states) for chunk, states in zip(_chunks_of(batch), ends)]

@@ -18,7 +18,7 @@ from gaugeline.llm.piece_lattice import Lattice
 _CODE_BITS = 21
 # Stands for a character that the model has no piece for, and for the piece before a first one.
 _NO_PIECE = -1
-_MEMORY_BITS = 21
+_MEMORY_BITS = 20
 
 
 class WordLattices:
