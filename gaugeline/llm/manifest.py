@@ -96,6 +96,24 @@ def leaf_digest(fields: Sequence[str]) -> Column:
     return F.sha2(F.concat(*written), 256)
 
 
+def is_proven(root: str, proof: Column | str = "proof", fields: Sequence[str] = DOCUMENT_FIELDS) -> Column:
+    """Whether a row's own ``proof``, as ``Manifest.verify`` gives it, leads from its fields to a published ``root``.
+
+    It needs no manifest and no shuffle, so any part of a dataset can be handed on with its proofs and checked alone.
+    It is never null: a null or malformed proof proves nothing. Siblings must be hex digests, since other text could
+    pass a real row off as the parent of a digest that the row merely quotes.
+    """
+
+    def parent(node: Column, step: Column) -> Column:
+        left = F.array_join(F.filter(step.siblings, lambda _, place: place < step.slot), "")
+        right = F.array_join(F.filter(step.siblings, lambda _, place: place >= step.slot), "")
+        are_digests = F.forall(step.siblings, lambda sibling: sibling.rlike(r"^[0-9a-f]{64}\z"))
+        is_sound = are_digests & step.slot.between(0, F.size(step.siblings))
+        return F.when(is_sound, F.sha2(F.concat(left, node, right), 256))
+
+    return F.coalesce(F.aggregate(proof, leaf_digest(fields), parent) == root, F.lit(False))
+
+
 def _placed(nodes: DataFrame, *order: str) -> DataFrame:
     """Add each node's ``place`` in its ``tree``, from 0, and the tree's ``width``."""
     return with_rank(nodes, ["tree"], order).selectExpr(*nodes.columns, "rank - 1 AS place", "group_size AS width")

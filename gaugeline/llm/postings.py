@@ -8,14 +8,14 @@ intersected with those of the other terms, shifted by their offsets, from the ne
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm import arrays
@@ -146,10 +146,27 @@ def _searched(batches: Iterator[pa.RecordBatch], slack: int) -> Iterator[pa.Reco
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """The index of a corpus. ``entries`` is a plain table, which can be written and opened again for later searches."""
+    """The index of a corpus, which can be written and opened again for later searches."""
 
     entries: DataFrame
 
+    def write(self, folder: str) -> None:
+        """Keep the index in a new folder."""
+        self.entries.write.parquet(folder, compression="zstd")
+
+    @classmethod
+    def read(cls, spark: SparkSession, *folders: str) -> "PositionalIndex":
+        """Open written indexes as one, so that a growing corpus has only each new delivery indexed.
+
+        Documents are numbered on from folder to folder, and one that two folders hold counts twice.
+        """
+        parts, offset = [], 0
+        for folder in folders:
+            part = cls(spark.read.schema(_ENTRIES).parquet(folder))
+            parts.append(part.entries.withColumn("segment", F.col("segment") + offset))
+            offset += part._listings.agg(F.expr("coalesce(max(segment + size(doc_ids)), 0)")).first()[0]
+        return cls(reduce(DataFrame.unionByName, parts))
+
     @property
     def postings(self) -> DataFrame:
         """Each ``segment`` and ``term`` with the ``count`` and the ascending ``positions`` of its occurrences."""
