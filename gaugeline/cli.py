@@ -13,7 +13,7 @@ from gaugeline.plans.audits import audit_gauge_folder
 from gaugeline.plans.comparison import validation_of_tables
 from gaugeline.plans.configs import DEFAULT_BASE_DIR, validate_config_files, validate_stored_configs
 from gaugeline.plans.incremental import BATCH_JOB, progress, validate_pending, validate_stale_runs
-from gaugeline.plans.ingest import snapshot_readings, sync_solver_output
+from gaugeline.plans.ingest import extend_snapshot, snapshot_readings, sync_solver_output
 from gaugeline.plans.publishing import table_folder
 from gaugeline.plans.reports import validate_and_report
 from gaugeline.plans.subsets import clustered
@@ -52,6 +52,11 @@ def _report(log: DataFrame) -> int:
     return 1 if failed else 0
 
 
+def _tally(rows: DataFrame) -> str:
+    """How many rows have each ``action``."""
+    return ", ".join(f"{count} {action}" for action, count in sorted(rows.groupBy("action").count().collect()))
+
+
 def _validate_tables(spark: SparkSession, arguments: argparse.Namespace) -> int:
     tables = Inputs(spark, arguments.tables)
     validation = validation_of_tables(tables, arguments.output, arguments.run_id, arguments.readings)
@@ -82,6 +87,11 @@ def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _extend_snapshot(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    print(_tally(extend_snapshot(Inputs(spark, arguments.tables), arguments.readings)) or "no reading changed")
+    return 0
+
+
 def _audit_gauges(spark: SparkSession, arguments: argparse.Namespace) -> int:
     files = audit_gauge_folder(Inputs(spark, arguments.tables), arguments.gauges, arguments.output)
     states = sorted(files.groupBy("kind", "state").count().collect())
@@ -92,8 +102,7 @@ def _audit_gauges(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _sync_solver(spark: SparkSession, arguments: argparse.Namespace) -> int:
     inputs = Inputs(spark, arguments.tables)
-    files = sync_solver_output(inputs, arguments.output)
-    print(", ".join(f"{count} {action}" for action, count in sorted(files.groupBy("action").count().collect())))
+    print(_tally(sync_solver_output(inputs, arguments.output)))
     return _report(validate_stale_runs(inputs, arguments.output)) if arguments.validate else 0
 
 
@@ -142,6 +151,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--buckets", type=int, help="number of buckets; by default that of the shuffle partitions")
     command.set_defaults(action=_snapshot)
 
+    command = commands.add_parser("extend-snapshot", parents=[tables], help="take later downloads into a snapshot")
+    command.add_argument("--readings", required=True, help="folder of the snapshot")
+    command.set_defaults(action=_extend_snapshot)
+
     command = commands.add_parser("audit-gauges", parents=[tables, output], help="check a downloader's folder strictly")
     command.add_argument("--gauges", required=True, help="folder of the registers and gauge files")
     command.set_defaults(action=_audit_gauges)

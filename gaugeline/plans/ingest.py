@@ -53,6 +53,11 @@ def snapshot_readings(inputs: Inputs, folder: str, buckets: int | None = None) -
     return BucketedReadings.write(store, folder, buckets)
 
 
+def extend_snapshot(delivery: Inputs, folder: str) -> DataFrame:
+    """Take a delivery's downloads into the snapshot in ``folder``, and return the readings that they change."""
+    return BucketedReadings.extend(folder, downloads_of(delivery)).changes()
+
+
 def upsert_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, new_since: datetime = FIRST_LOAD_END
 ) -> DataFrame:

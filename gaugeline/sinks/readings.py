@@ -17,6 +17,7 @@ from gaugeline.sinks.store import Store
 from gaugeline.variables import RECORD
 
 _UNIT = ["span", "station_id"]
+_RECORD_SPAN = [*RECORD, "span"]
 # Rows with a malformed time are stored under a span that no time falls into.
 _QUARANTINE = -1
 _IS_READING = f"span != {_QUARANTINE} AND value IS NOT NULL"
@@ -86,24 +87,35 @@ class ReadingStore:
         self.store = Store(spark, root, _UNIT)
         self._derived = derived
 
-    def merge(self, downloads: DataFrame, max_malformed_share: float | None = None) -> Merge:
+    def merge(
+        self, downloads: DataFrame, max_malformed_share: float | None = None, earlier: DataFrame | None = None
+    ) -> Merge:
         """Take in parsed downloads in a single pass, which counts them and sets those with a malformed time aside.
 
         If their share exceeds ``max_malformed_share``, as when a provider changes its format, nothing is committed.
+        Of ``earlier`` winners that are kept elsewhere, those in the spans that the downloads touch are taken in too.
         """
-        is_first, (counted, check_share) = self.store.is_empty, _gated(downloads, max_malformed_share)
+        is_first = self.store.is_empty and earlier is None
+        counted, check_share = _gated(downloads, max_malformed_share)
         rejected = F.when(F.isnull("t"), F.struct(*downloads.drop(*RECORD, "t", "value").columns))
         arrived = _routed(counted.where("datetime != ''").withColumn("rejected", rejected))
         # An empty store is written straight away. Otherwise the arrivals first have to tell which units they touch.
         arrived = arrived if is_first else materialize(arrived, "arrived")
         with self.store.replacing(None if is_first else arrived.select(*_UNIT).distinct()) as change:
             stored = change.stored("winners", like=arrived)
+            if earlier is not None:
+                rivals = earlier.join(arrived.select(*_RECORD_SPAN).distinct(), _RECORD_SPAN, "left_semi")
+                stored = _routed(stored.unionByName(materialize(rivals, "rivals"), allowMissingColumns=True))
             merged = arrived if is_first else _routed(arrived.unionByName(stored, allowMissingColumns=True))
             current = _readings(change.write("winners", merged))
             check_share()
             change.write_all(self._derived, lambda table: self._derived[table](current))
         return Merge(change.units.where(f"span != {_QUARANTINE}"), _readings(stored), current)
 
+    def winners(self) -> DataFrame:
+        """The current readings and, with a null ``value``, the withdrawals."""
+        return self.store.read("winners").where(f"span != {_QUARANTINE}").drop("rejected")
+
     def readings(self) -> DataFrame:
         """The current readings."""
         return _readings(self.store.read("winners"))
@@ -113,45 +125,73 @@ class ReadingStore:
         return self.store.read("winners", F.col("span") == _QUARANTINE).select(*RECORD, "rejected.*")
 
 
+def _damaged_records(store: ReadingStore) -> DataFrame:
+    return record_states(store.quarantined().withColumn("t", F.lit(None)).withColumn("damage", F.expr(DAMAGE)))
+
+
 @dataclass(frozen=True)
 class BucketedReadings:
     """A snapshot of the ``readings`` that validations join where it lies, and the damaged ``records`` beside it.
 
     It is bucketed and sorted by station, variable and span, the keys by which readings meet the simulated periods.
     So only the periods are shuffled, and a long record still falls into many buckets.
+
+    The buckets are never rewritten. A span that later downloads touch moves, whole, into a store beside them, and
+    only such spans are shuffled to their bucket when the snapshot is read.
     """
 
     readings: DataFrame
     records: DataFrame
 
-    _KEYS = (*RECORD, "span")
-
     @staticmethod
     def _table_of(spark: SparkSession, folder: str) -> tuple[str, str]:
         location = f"{filesystem.root_of(spark, folder)}{filesystem.absolute_path(spark, folder)[1:]}/readings"
         return f"gaugeline_readings_{hashlib.sha256(location.encode()).hexdigest()[:32]}", location
 
+    @classmethod
+    def _parts(cls, spark: SparkSession, folder: str) -> tuple[DataFrame, int, ReadingStore]:
+        """The bucketed winners, their number of buckets, and the store of the spans that were touched since."""
+        layout = json.loads(filesystem.read_text(spark, f"{folder}/layout.json"))
+        (name, location), keys = cls._table_of(spark, folder), ", ".join(_RECORD_SPAN)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({layout['schema']}) USING parquet "
+            f"CLUSTERED BY ({keys}) SORTED BY ({keys}, t) INTO {layout['buckets']} BUCKETS LOCATION :location",
+            args={"location": location},
+        )
+        return spark.table(name), layout["buckets"], ReadingStore(spark, f"{folder}/later")
+
     @classmethod
     def write(cls, store: ReadingStore, folder: str, buckets: int | None = None) -> "BucketedReadings":
         """Write a store's present state into a new folder, by default with a bucket for each shuffle partition."""
-        spark, readings = store.store.spark, store.readings()
+        spark, winners = store.store.spark, store.winners()
         buckets, (name, location) = buckets or shuffle_tasks(spark), cls._table_of(spark, folder)
-        damage = store.quarantined().withColumn("t", F.lit(None)).withColumn("damage", F.expr(DAMAGE))
-        record_states(damage).write.parquet(f"{folder}/records")
-        writer = readings.repartition(buckets, *cls._KEYS).write.bucketBy(buckets, *cls._KEYS).sortBy(*cls._KEYS, "t")
-        writer.saveAsTable(name, format="parquet", path=location)
-        layout = {"schema": readings.schema.toDDL(), "buckets": buckets}
+        _damaged_records(store).write.parquet(f"{folder}/records")
+        writer = winners.repartition(buckets, *_RECORD_SPAN).write.bucketBy(buckets, *_RECORD_SPAN)
+        writer.sortBy(*_RECORD_SPAN, "t").saveAsTable(name, format="parquet", path=location)
+        layout = {"schema": winners.schema.toDDL(), "buckets": buckets}
         filesystem.create_text(spark, f"{folder}/layout.json", json.dumps(layout))
         return cls.open(spark, folder)
 
+    @classmethod
+    def extend(cls, folder: str, downloads: DataFrame) -> Merge:
+        """Take more parsed downloads into a snapshot, in any order and any number of times.
+
+        This scans the buckets once and writes only the touched spans. Whoever has the snapshot open keeps seeing it as
+        it was, and an interrupted extension leaves no trace in it.
+        """
+        bucketed, _, later = cls._parts(downloads.sparkSession, folder)
+        return later.merge(downloads, earlier=bucketed)
+
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "BucketedReadings":
         """Enter a snapshot into the session's catalog, which need not have outlived the session that wrote it."""
-        layout = json.loads(filesystem.read_text(spark, f"{folder}/layout.json"))
-        (name, location), keys = cls._table_of(spark, folder), ", ".join(cls._KEYS)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({layout['schema']}) USING parquet "
-            f"CLUSTERED BY ({keys}) SORTED BY ({keys}, t) INTO {layout['buckets']} BUCKETS LOCATION :location",
-            args={"location": location},
-        )
-        return cls(spark.table(name), spark.read.parquet(f"{folder}/records"))
+        (bucketed, buckets, later), records = cls._parts(spark, folder), spark.read.parquet(f"{folder}/records")
+        if later.store.is_empty:
+            return cls(_readings(bucketed), records)
+        touched = later.winners()
+        untouched = bucketed.join(touched.select(*_RECORD_SPAN).distinct(), _RECORD_SPAN, "left_anti")
+        # A union keeps the partitioning that both sides have, but in Spark 4.1 not if a catalog table comes first.
+        winners = touched.repartition(buckets, *_RECORD_SPAN).unionByName(untouched)
+        gravest = F.max(F.struct("failed_check", "culprit")).alias("fault")
+        faults = records.unionByName(_damaged_records(later)).groupBy(*RECORD).agg(gravest)
+        return cls(_readings(winners), faults.select(*RECORD, "fault.*"))
