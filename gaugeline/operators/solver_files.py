@@ -66,34 +66,38 @@ def timed_lines(lines: DataFrame) -> DataFrame:
     return with_computed(body, t=solver_time("seconds")).withColumn("day", floor_to("t", DAY)).drop("seconds")
 
 
-def skipped_lines(lines: DataFrame) -> DataFrame:
-    """The lines below the header that hold text but are not a time step."""
-    return timed_lines(lines).where(r"t IS NULL AND line RLIKE r'(?U)\S'").select(*lines.columns)
-
-
 class Sliced(NamedTuple):
-    """Timed ``lines`` with the start of their ``slice``, and the list of each file's ``slices``."""
+    """Timed ``lines`` with the start of their ``slice``, and the list of each file's ``slices``.
+
+    ``skipped`` has the lines below the header that hold text but are not a time step.
+    """
 
     lines: DataFrame
     slices: DataFrame
+    skipped: DataFrame
 
 
 def in_slices(timed: DataFrame) -> Sliced:
     """Divide ``timed_lines`` into the parts of a file that one task parses, with one pass that measures every line.
 
-    A slice is a day, or an equal share of a day that holds too much text.
+    A slice is a day, or an equal share of a day that holds too much text. The same pass sets the skipped lines aside.
     """
     limit, extent = bytes_per_slice(timed.sparkSession), "max(t) - min(t) + 1"
     shares = f"nullif(ceil(sum(octet_length(line)) / {limit}), 1)"
     measures = exprs(first_t="min(t)", last_t="max(t)", slice_length=f"ceil(({extent}) / {shares})")
-    days = materialize(timed.where("t IS NOT NULL").groupBy("day", "file_path").agg(*measures), "days")
+    untimed = exprs(skipped_no="if(t IS NULL, line_no, NULL)", skipped_line="if(t IS NULL, line, NULL)")
+    measured = materialize(timed.groupBy("day", "file_path", *untimed).agg(*measures), "days")
+    days = measured.where("day IS NOT NULL").drop("skipped_no", "skipped_line")
+    with_text = measured.where(r"skipped_line RLIKE r'(?U)\S'")
+    skipped = with_text.selectExpr("file_path", "skipped_no AS line_no", "skipped_line AS line")
     start_of = "coalesce({0} - pmod({0} - day, slice_length), day)".format
     starts = f"sequence({start_of('first_t')}, last_t, coalesce(slice_length, {DAY}))"
     slices, dense_days = days.selectExpr(f"explode({starts}) AS slice", "file_path"), days.dropna()
     if dense_days.isEmpty():
-        return Sliced(timed.selectExpr("*", "day AS slice"), slices)
+        return Sliced(timed.selectExpr("*", "day AS slice"), slices, skipped)
     start = f"{start_of('t')} AS slice"
-    return Sliced(timed.join(dense_days, ["day", "file_path"], "left").selectExpr(*timed.columns, start), slices)
+    divided = timed.join(dense_days, ["day", "file_path"], "left").selectExpr(*timed.columns, start)
+    return Sliced(divided, slices, skipped)
 
 
 def sliced_lines(lines: DataFrame) -> Sliced:

@@ -79,7 +79,7 @@ def ingest_solver_output(spark: SparkSession, data_dir: str, output_dir: str | N
     store.replace(
         validation.runs.select("run_id"),
         values=values.select("run_id", "variable", "i_id", "ts", "value", SHARD),
-        quarantine=validation.per_run(solver_files.skipped_lines(validation.lines)),
+        quarantine=validation.per_run(validation.sliced_lines.skipped),
     )
     return store.read("values")
 

@@ -10,6 +10,7 @@ from gaugeline.operators.ranking import greatest
 from gaugeline.operators.skew import summary_to_join
 from gaugeline.plans import incremental, subsets
 from gaugeline.plans.comparison import validate
+from gaugeline.plans.ingest import ingest_solver_output
 from gaugeline.plans.validation import Validation
 from gaugeline.session import materialize
 from gaugeline.sinks.store import RunStore
@@ -39,6 +40,20 @@ def test_a_validation_reads_the_text_below_the_heads_twice_and_the_downloads_onc
     assert scans == {"solver text": 2, "obs_levels": 1, "obs_discharges": 1}
 
 
+def test_loading_the_solver_output_needs_no_pass_for_its_quarantine(spark, basin_dir):
+    with counted_scans() as scans:
+        ingest_solver_output(spark, basin_dir)
+    assert scans == {"solver text": 2}
+
+
+def test_every_untimed_line_with_text_is_set_aside_while_the_slices_are_measured(spark):
+    texts = ["catalog", "TIME,1", "60,1", "restart", "", " \t", "restart", "-5,1"]
+    lines = frame(spark, [("/f", no, text) for no, text in enumerate(texts, start=1)], SCHEMAS["solver_lines"])
+    sliced = solver_files.sliced_lines(lines)
+    assert sorted(sliced.skipped.collect()) == [("/f", 4, "restart"), ("/f", 7, "restart"), ("/f", 8, "-5,1")]
+    assert sliced.slices.collect() == [(0, "/f")]
+
+
 def test_each_batch_scans_its_own_share_of_the_archive(spark, sample_dir, tmp_path, monkeypatch):
     session, scanned = spark.newSession(), []
     session.conf.set("spark.gaugeline.rowGroupBytes", "30000")
