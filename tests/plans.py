@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import pytest
@@ -41,6 +41,27 @@ def scan_metric(lines: DataFrame, name: str) -> int:
     return scan.metrics().apply(name).value()
 
 
+@contextmanager
+def written_plans() -> Iterator[list]:
+    """Collect the operators of all the tables that a block writes."""
+    nodes, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, *arguments, **options):
+        nodes.extend(list(plan_nodes(writer._df)))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_plan)
+        yield nodes
+
+
+def shuffles_of_single_values(nodes: Iterable) -> list[str]:
+    """The layout of each shuffle that has a row for every simulated value or drawn point."""
+    layouts = (node.schema().catalogString() for node in nodes if node.nodeName() == "Exchange")
+    of_series = (layout for layout in layouts if re.search(r"\b(series_no|position|label):", layout))
+    return [layout for layout in of_series if re.search(r"\bvalue:double", layout)]
+
+
 @contextmanager
 def counted_scans() -> Iterator[Counter]:
     """Count how often the tables that a block writes scan the downloads, and the solver's text below its heads."""
