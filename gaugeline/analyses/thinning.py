@@ -17,9 +17,10 @@ from gaugeline.functions.columns import exprs
 from gaugeline.operators import solver_files
 from gaugeline.operators.interpolation import interpolate
 from gaugeline.operators.ordered import peak, with_neighbours
+from gaugeline.operators.packing import each_list, merged, packed
 from gaugeline.operators.skew import join_in_period
 from gaugeline.plans.validation import Validation
-from gaugeline.session import materialize
+from gaugeline.session import materialize, partitioned
 from gaugeline.variables import COLUMN_NO, WATERLEVEL
 
 TOLERANCE_M = 0.02
@@ -28,6 +29,7 @@ STEPS_PER_STRETCH = 4096
 # A deviation of exactly the tolerance must pass despite rounding.
 _SLACK_M = 5e-10
 _LOOSE_SHARE = 0.1
+_STRETCH = [*COLUMN_NO, "block"]
 
 
 def _thin_pieces(t: np.ndarray, value: np.ndarray, anchor: np.ndarray, end: np.ndarray, tolerance: float) -> np.ndarray:
@@ -52,11 +54,12 @@ def _thin_pieces(t: np.ndarray, value: np.ndarray, anchor: np.ndarray, end: np.n
     return kept
 
 
-def _thin_stretches(stretches: pa.Array, tolerance: float) -> pa.Array:
-    points, sizes = stretches.flatten(), stretches.value_lengths().to_numpy()
-    t, value = points.field("t").to_numpy(), points.field("value").to_numpy()
+def _thin_stretches(times: pa.Array, values: pa.Array, tolerance: float) -> pa.Array:
+    sizes = times.value_lengths().to_numpy()
     ends = np.cumsum(sizes) - 1
     starts = ends - sizes + 1
+    order = np.concatenate([t.argsort(kind="stable") for t in each_list(times)]) + np.repeat(starts, sizes)
+    t, value = times.flatten().to_numpy()[order], values.flatten().to_numpy()[order]
     tops = np.flatnonzero(value == np.repeat(np.maximum.reduceat(value, starts), sizes))
     peaks = tops[np.searchsorted(tops, starts)]
     pinned = np.zeros(len(t), bool)
@@ -66,18 +69,14 @@ def _thin_stretches(stretches: pa.Array, tolerance: float) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(kept)[ends]).astype(np.int32), survivors)
 
 
-def _thinned_by_stretch(values: DataFrame, tolerance: float) -> DataFrame:
+def _thinned_by_stretch(packs: DataFrame, tolerance: float, size: int) -> DataFrame:
     @F.arrow_udf("array<struct<t bigint, value double, pinned boolean>>")
-    def thin(stretches: pa.Array) -> pa.Array:
-        return _thin_stretches(stretches, tolerance)
-
-    kept = materialize(
-        values.groupBy(*COLUMN_NO, "block")
-        .agg(F.sort_array(F.collect_list(F.struct("t", "value"))).alias("points"))
-        .select(*COLUMN_NO, "block", F.inline(thin("points"))),
-        "thinned",
-    )
-    landmarks = kept.groupBy(*COLUMN_NO).agg(*exprs(start_t="min(t)", end_t="max(t)"), *peak())
+    def thin(times: pa.Array, values: pa.Array) -> pa.Array:
+        return _thin_stretches(times, values, tolerance)
+
+    stretches = merged(partitioned(packs, *_STRETCH, size=size), _STRETCH)
+    kept = materialize(stretches.select(*_STRETCH, F.inline(thin("t", "value"))), "thinned")
+    landmarks = kept.where("pinned").groupBy(*COLUMN_NO).agg(*exprs(start_t="min(t)", end_t="max(t)"), *peak())
     return join_in_period(kept, landmarks, COLUMN_NO).selectExpr(
         *COLUMN_NO,
         "block",
@@ -112,7 +111,7 @@ def _weed_once(kept: DataFrame, values: DataFrame, tolerance: float, seed: int)
 
 
 def _in_stretches(sliced: solver_files.Sliced, columns: DataFrame, steps_per_stretch: int) -> DataFrame:
-    """The columns' values, with the number of their stretch of time steps as ``block``."""
+    """The columns' values in packs, with the number of their stretch of time steps as ``block``."""
     earlier = Window.partitionBy("file_path").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sliced.lines.where("t IS NOT NULL").groupBy("file_path", "slice").count()
     slices = sizes.select("file_path", "slice", F.sum("count").over(earlier).alias("earlier_steps"))
@@ -120,7 +119,7 @@ def _in_stretches(sliced: solver_files.Sliced, columns: DataFrame, steps_per_str
     steps = solver_files.time_steps(sliced).withColumn("step", F.row_number().over(in_slice) - 1)
     values = solver_files.pick_cells(steps, columns.join(slices, "file_path"), value="position")
     stretch = f"(coalesce(earlier_steps, 0) + step) DIV {steps_per_stretch} AS block"
-    return values.selectExpr(*COLUMN_NO, stretch, "t", "value")
+    return packed(values.selectExpr(*COLUMN_NO, stretch, "t", "value"), _STRETCH)
 
 
 def _slack_columns(kept: DataFrame, columns: DataFrame) -> DataFrame:
@@ -137,17 +136,18 @@ def thin_columns(
     steps_per_stretch: int = STEPS_PER_STRETCH,
 ) -> DataFrame:
     """Thin the numbered header ``columns`` of sliced lines, keeping each one's first and last point and first peak."""
-    tolerance, finished = tolerance_m + _SLACK_M, []
-    kept = _thinned_by_stretch(_in_stretches(sliced, columns, steps_per_stretch), tolerance)
+    tolerance, finished, exact = tolerance_m + _SLACK_M, [], None
+    kept = _thinned_by_stretch(_in_stretches(sliced, columns, steps_per_stretch), tolerance, sliced.size)
     while True:
         columns = materialize(_slack_columns(kept, columns), "slack-columns")
         finished.append(kept.join(columns, COLUMN_NO, "left_anti").select(*COLUMN_NO, "t", "value"))
         if columns.isEmpty():
             return reduce(DataFrame.unionByName, finished)
-        of_slack_files = sliced._replace(lines=sliced.lines.join(columns, "file_path", "left_semi"))
-        exact = _in_stretches(of_slack_files, columns, steps_per_stretch)
-        slack = kept.join(columns, COLUMN_NO, "left_semi")
-        kept = materialize(_weed_once(slack, exact, tolerance, seed=len(finished)), "thinned")
+        if exact is None:
+            of_slack_files = sliced._replace(lines=sliced.lines.join(columns, "file_path", "left_semi"))
+            exact = materialize(_in_stretches(of_slack_files, columns, steps_per_stretch), "slack-values")
+        slack, values = (rows.join(columns, COLUMN_NO, "left_semi") for rows in (kept, exact))
+        kept = materialize(_weed_once(slack, values, tolerance, seed=len(finished)), "thinned")
 
 
 def hydrograph_thinning(spark: SparkSession, data_dir: str) -> DataFrame:
