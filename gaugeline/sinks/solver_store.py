@@ -77,8 +77,10 @@ class SolverStore:
     @staticmethod
     def _load(change: Change, lines: DataFrame, run_files: DataFrame) -> None:
         sliced = solver_files.sliced_lines(lines)
-        cells = solver_files.unpivot(solver_files.steps_with_layout(sliced, solver_files.header_columns(lines)))
-        values = change.write("values", cells.select("file_path", "i_id", "t", "value"))
+        steps = solver_files.steps_with_layout(sliced, solver_files.header_columns(lines))
+        # Whole lines are sorted, since their cells would each repeat the path and take many times the room.
+        cells = solver_files.unpivot(steps.sortWithinPartitions("file_path"))
+        values = change.write("values", cells.select("file_path", "i_id", "t", "value"), is_sorted=True)
         totals = values.groupBy("file_path").agg(*exprs(value_count="count(*)", value_sum="sum(value)"))
         present = change.units.where("digest IS NOT NULL").select("file_path")
         profiles = solver_files.file_profiles(sliced.lines)

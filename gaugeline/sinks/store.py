@@ -74,13 +74,16 @@ class Change:
         nearby = self._store.read(table, in_periods_of(self.units, self._store.keys[0]))
         return nearby.join(self.units, self._store.keys, "left_semi")
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write all rows that the changed units have in ``table``, and return them as written."""
+    def write(self, table: str, rows: DataFrame, is_sorted: bool = False) -> DataFrame:
+        """Write all rows that the changed units have in ``table``, and return them as written.
+
+        Each task sorts its rows by the store's keys, unless the caller has seen to it that the table ``is_sorted``.
+        """
         folder = f"{self._store.root}/{table}/version={self._version}"
         if SHARD in rows.columns:
             rows.write.partitionBy(SHARD).parquet(folder)
         else:
-            rows.sortWithinPartitions(*self._store.keys).write.parquet(folder)
+            (rows if is_sorted else rows.sortWithinPartitions(*self._store.keys)).write.parquet(folder)
         self.schemas[table] = rows.schema.jsonValue()
         written = self._store.spark.read.schema(rows.schema).parquet(folder).drop(SHARD)
         if self._units is None:
