@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import HOUR, SPAN, floor_to, periods_between, wall_clock
 from gaugeline.functions.columns import exprs
 from gaugeline.functions.grades import grade
-from gaugeline.operators.interpolation import interpolate_in_blocks, with_borders
+from gaugeline.operators.interpolation import borders, interpolate_in_blocks
 from gaugeline.operators.metrics import block_moments, merged_moments, with_metrics
 from gaugeline.operators.observations import DOWNLOAD_TABLES, downloads_of, side_by_side
 from gaugeline.operators.ordered import partitioned_by_block, with_neighbours
+from gaugeline.operators.packing import packed
 from gaugeline.operators.stations import alert_stage, typed_stations
 from gaugeline.plans.validation import Validation
 from gaugeline.session import concurrently, materialize
@@ -147,8 +148,9 @@ class LiveScores(LiveTable):
         super().__init__(validation.spark, root)
         self._alignment = validation.alignment
         spans = validation.series.withColumn("block", F.explode(periods_between("start_t", "end_t", SPAN)))
-        knots = self._alignment.named(with_borders(self._in_spans(self._alignment.simulated), spans, SERIES_NO))
-        self._knots = materialize(knots.sortWithinPartitions("block"), "knots")
+        packs = packed(self._in_spans(self._alignment.simulated), [*SERIES, *SERIES_NO, "block"])
+        packs = materialize(packs.sortWithinPartitions("block"), "knots")
+        self._knots = packs.unionByName(materialize(self._alignment.named(borders(packs, spans, SERIES_NO)), "borders"))
         self.readings = ReadingStore(self.spark, f"{self.root}/readings", moments=self._moments)
         self.scores = Store(self.spark, f"{self.root}/scores", ["station_id"])
 
@@ -161,7 +163,7 @@ class LiveScores(LiveTable):
         knots = self._knots.where(in_periods_of(touched, "block")).join(touched, [*RECORD, "block"], "left_semi")
         of_batch = replace(self._alignment, load_readings=lambda: readings)
         observed = self._in_spans(of_batch.observed.select(*SERIES_NO, "t", "obs"))
-        pairs = interpolate_in_blocks(knots, observed, SERIES_NO, name="sim").drop("prev_t")
+        pairs = interpolate_in_blocks(knots, observed, SERIES_NO, "sim", self._alignment.step_count).drop("prev_t")
         # Series numbers do not outlast the application, so moments are stored under the series' own key.
         moments = self._alignment.named(block_moments(pairs, SERIES_NO)).drop(*SERIES_NO)
         return moments.withColumn("span", F.col("block"))
