@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import DAY, HOUR, MINUTE, SPAN, floor_to, wall_clock
 from gaugeline.functions.columns import exprs
-from gaugeline.operators.observations import LONGEST_UNBROKEN_STEP, downloads_of, readings, winners
+from gaugeline.operators.observations import LONGEST_UNBROKEN_STEP, downloads_of, raw_downloads, readings, winners
 from gaugeline.operators.ordered import in_overlapping_blocks, partitioned_by_block, with_neighbours
-from gaugeline.session import materialize
+from gaugeline.session import materialize, partitioned
 from gaugeline.sources.tables import Inputs
 from gaugeline.variables import RECORD, WATERLEVEL
 
@@ -25,29 +25,51 @@ _DURATION_QUANTILES = {
 _QUANTILE_ACCURACY = 1000
 # A sketch of 2^14 hashes is exact up to that many items and has a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
+# What a download takes in memory while it is sorted.
+_DOWNLOAD_BYTES = 128
 
 
-def record_gaps(downloads: DataFrame) -> DataFrame:
-    """The intervals between readings that are more than twice their record's most frequent interval."""
-    times = winners(downloads).selectExpr(*RECORD, "span", "t", "value IS NOT NULL AS is_reading")
+def _uneven_times(times: DataFrame) -> DataFrame:
+    """Leave out each reading that lies just midway between two others of its span, as most do.
+
+    Only such readings can be missing before a remaining one, and its ``step`` tells how far apart they were.
+    """
+    along = Window.partitionBy("span", *RECORD).orderBy("t")
+    reading_t = F.when(F.col("is_reading"), F.col("t"))
+    steps = {"step": reading_t - F.lag(reading_t).over(along), "next_step": F.lead(reading_t).over(along) - reading_t}
+    return times.withColumns(steps).where("(step = next_step) IS NOT true").drop("next_step")
+
+
+def record_gaps(downloads: DataFrame, count: int = 0) -> DataFrame:
+    """The intervals between readings that are more than twice their record's most frequent interval.
+
+    An estimate of the downloads' ``count`` bounds the share of them that a task sorts.
+    """
+    timed = downloads.select(*RECORD, floor_to("t", SPAN).alias("span"), "t", "value", "retrieved_at")
+    latest = winners(partitioned(timed, "span", *RECORD, size=count * _DOWNLOAD_BYTES), by_span=True)
+    times = latest.selectExpr(*RECORD, "span", "t", "value IS NOT NULL AS is_reading")
+    times = materialize(_uneven_times(times), "uneven-times")
     linked = with_neighbours(partitioned_by_block(times, RECORD, "span"), RECORD, "span", ["t"], among="is_reading")
-    linked = materialize(linked.where("prev_t IS NOT NULL").select(*RECORD, "prev_t", "t", "is_reading"), "intervals")
-    intervals = linked.where("is_reading").withColumn("gap_minutes", F.expr(f"(t - prev_t) DIV {MINUTE}"))
+    linked = linked.selectExpr(*RECORD, "prev_t", "t", "is_reading", "coalesce(step, t - prev_t) AS step")
+    linked = materialize(linked.where("prev_t IS NOT NULL"), "intervals")
+    intervals = linked.where("is_reading").withColumn("gap_minutes", F.expr(f"step DIV {MINUTE}"))
     usual = (
         intervals.groupBy(*RECORD, "gap_minutes")
-        .count()
+        .agg(*exprs(count="sum((t - prev_t) DIV step)"))
         .groupBy(*RECORD)
         .agg(*exprs(usual_step_minutes="min_by(gap_minutes, struct(-count, gap_minutes))"))
     )
     blanks = linked.where("NOT is_reading").groupBy(*RECORD, "prev_t").agg(*exprs(blank_times="count(*)"))
+    each_start = "explode(sequence(prev_t, t - step, step)) AS prev_t"
     return (
         intervals.join(materialize(usual, "usual-steps"), RECORD)
         .where("gap_minutes > 2 * usual_step_minutes")
+        .selectExpr(*RECORD, "step", "gap_minutes", "usual_step_minutes", each_start)
         .join(blanks, [*RECORD, "prev_t"], "left")
         .select(
             *RECORD,
             wall_clock("prev_t").alias("gap_start"),
-            wall_clock("t").alias("gap_end"),
+            wall_clock("prev_t + step").alias("gap_end"),
             "gap_minutes",
             "usual_step_minutes",
             F.expr("coalesce(blank_times, 0) AS blank_times"),
@@ -57,7 +79,8 @@ def record_gaps(downloads: DataFrame) -> DataFrame:
 
 def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each station's record, judged against its own usual interval."""
-    return record_gaps(downloads_of(Inputs(spark, data_dir)))
+    inputs = Inputs(spark, data_dir)
+    return record_gaps(downloads_of(inputs), raw_downloads(inputs).count())
 
 
 def with_suspicion(levels: DataFrame) -> DataFrame:

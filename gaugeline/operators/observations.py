@@ -48,21 +48,24 @@ def retrieved_before(time: datetime) -> Column:
     return F.col("retrieved_at") < F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
-def latest_downloads(downloads: DataFrame, *more_keys: str) -> DataFrame:
+def latest_downloads(downloads: DataFrame, *more_keys: str, by_span: bool = False) -> DataFrame:
     """The latest download per station, variable, time and any more keys; ties go to the greatest value, null last.
 
     The choice does not depend on order or repetition, so the result can compete again with new downloads.
+    Downloads that are partitioned ``by_span`` and record are reduced where they lie, and come out in order of time.
     """
+    keys = ["span", *RECORD, "t"] if by_span else ["t", *RECORD]
+    span = "span" if by_span else floor_to("t", SPAN).alias("span")
     return (
-        downloads.groupBy("t", *RECORD, *more_keys)
+        downloads.groupBy(*keys, *more_keys)
         .agg(F.max(F.struct("retrieved_at", "value")).alias("latest"))
-        .select(*RECORD, floor_to("t", SPAN).alias("span"), "t", "latest.value", "latest.retrieved_at", *more_keys)
+        .select(*RECORD, span, "t", "latest.value", "latest.retrieved_at", *more_keys)
     )
 
 
-def winners(downloads: DataFrame) -> DataFrame:
+def winners(downloads: DataFrame, by_span: bool = False) -> DataFrame:
     """The ``latest_downloads`` among those that have a time."""
-    return latest_downloads(downloads.where("t IS NOT NULL"))
+    return latest_downloads(downloads.where("t IS NOT NULL"), by_span=by_span)
 
 
 def readings(downloads: DataFrame) -> DataFrame:
