@@ -9,7 +9,6 @@ from gaugeline.functions.clock import DAY, HOUR, MINUTE, floor_to, micros, wall_
 from gaugeline.functions.columns import exprs
 from gaugeline.operators.alignment import ON_TIME_AXIS, Alignment
 from gaugeline.operators.ordered import peak
-from gaugeline.operators.packing import packed
 from gaugeline.operators.ranking import with_successor
 from gaugeline.operators.skew import join_in_period
 from gaugeline.plans.validation import Validation
@@ -122,7 +121,7 @@ def peak_sampling_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each simulated peak the metrics miss by looking only at the times of observations."""
     alignment = Validation.of(spark, data_dir).alignment.stored()
     full = (
-        packed(alignment.simulated.select(*SERIES_NO, "t", "value"), SERIES_NO)
+        alignment.packs.select(*SERIES_NO, "t", "value")
         .selectExpr("*", "int(array_position(value, array_max(value))) - 1 AS top")
         .select(*SERIES_NO, *exprs(top_value="value[top]", top_t="t[top]", first_t="t[0]", last_t="array_max(t)"))
         .groupBy(*SERIES_NO)

@@ -13,13 +13,22 @@ _GAUGE_TIME = "yyyy-MM-dd HH:mm"
 _LAST_SOLVER_SECOND = 9e9
 
 
+def _decimal(text: str) -> str:
+    return f"if({text} RLIKE r'{_DECIMAL_CHARACTERS}', try_cast({text} AS double), NULL)"
+
+
 def number(text: str) -> Column:
     """Read finite ASCII decimal notation, ignoring spaces around it.
 
     The cast alone would also accept ``nan``, ``inf``, ``1d`` and hexadecimal notation.
     """
-    parsed = f"if({text} RLIKE r'{_DECIMAL_CHARACTERS}', try_cast({text} AS double), NULL)"
-    return F.expr(f"nullif(nullif({parsed}, double('inf')), double('-inf'))")
+    return F.expr(f"nullif(nullif({_decimal(text)}, double('inf')), double('-inf'))")
+
+
+def numbers(texts: str) -> Column:
+    """Read each text of an array as a ``number``."""
+    parsed = f"transform({texts}, text -> {_decimal('text')})"
+    return F.expr(f"transform({parsed}, parsed -> if(abs(parsed) < double('inf'), parsed, NULL))")
 
 
 def stripped(text: str) -> Column:

@@ -8,20 +8,25 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import DAY, MINUTE, floor_to
-from gaugeline.functions.columns import exprs
-from gaugeline.operators.interpolation import interpolate_in_blocks, with_borders
+from gaugeline.functions.columns import exprs, with_computed
+from gaugeline.operators.interpolation import SEARCHED_PACK, interpolate_in_packs, with_borders
 from gaugeline.operators.metrics import block_moments, merged_moments, with_metrics
+from gaugeline.operators.packing import unpacked
 from gaugeline.operators.skew import join_in_period, marked_near
-from gaugeline.operators.solver_files import gauged_cells, labels_in
-from gaugeline.session import broadcast_series, built_once, concurrently, materialize, rows_per_block
+from gaugeline.operators.solver_files import gauged_cells, gauged_steps, labels_in
+from gaugeline.session import broadcast_series, built_once, concurrently, materialize, partitioned, rows_per_block
 from gaugeline.variables import RECORD, SERIES, SERIES_NO, WATERLEVEL
 
 # What places a time on a series' axis of blocks.
 ON_TIME_AXIS = [*SERIES_NO, "start_t", "block_length"]
 
 _BLOCK = "(t - start_t) DIV block_length AS block"
+_EVERY_BLOCK = "explode(sequence(0, (end_t - start_t) DIV block_length)) AS block"
 _IS_DIVIDED = "datum IS NOT NULL AND end_t - start_t >= block_length"
 _IS_RESTARTED = "data_lines > time_steps"
+_FILE_BLOCK = ["file_no", "block"]
+# A simulated value's share of the memory that its time step takes while it is sorted.
+_VALUE_BYTES = 48
 
 
 def comparison_series(matches: DataFrame, sources: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -53,6 +58,41 @@ def comparison_series(matches: DataFrame, sources: DataFrame, profiles: DataFram
     )
 
 
+def simulated_packs(lines: DataFrame, series: DataFrame, broadcast: bool, value_count: int = 0) -> DataFrame:
+    """The readable values of stored series, in packs of consecutive times that each lie within one ``block``.
+
+    A file's time steps are shuffled and sorted once, with all their gauged cells in one row, and only then dealt out
+    to the series. So no shuffle has a row for each value. An estimate of the ``value_count`` bounds each task's share.
+    """
+    series = series.where("position IS NOT NULL AND time_steps > 0")
+    files = series.groupBy("file_path", "start_t", "block_length").agg(
+        *exprs(file_no="min(series_no)", positions="sort_array(collect_set(position))")
+    )
+    in_order = "OVER (PARTITION BY file_no, block ORDER BY t, line_no DESC)"
+    stretches = (
+        gauged_steps(lines, files, broadcast)
+        .selectExpr("file_no", _BLOCK, "t", "line_no", "`values`")
+        .transform(partitioned, *_FILE_BLOCK, size=value_count * _VALUE_BYTES)
+        .select("*", *exprs(prev_t=f"lag(t) {in_order}", pack_no=f"(row_number() {in_order} - 1) DIV {SEARCHED_PACK}"))
+        .where("t IS DISTINCT FROM prev_t")
+        .groupBy(*_FILE_BLOCK, "pack_no")
+        .agg(F.sort_array(F.collect_list(F.struct("t", "values"))).alias("steps"))
+    )
+    in_file = exprs(
+        file_no="min(series_no) OVER (PARTITION BY file_path)",
+        slot="dense_rank() OVER (PARTITION BY file_path ORDER BY position) - 1",
+    )
+    # Repeated for each block, the series go to where their steps already lie.
+    slots = series.select("*", *in_file).selectExpr("*", _EVERY_BLOCK).hint("shuffle_hash")
+    own = "transform(steps, step -> named_struct('t', step.t, 'value', step.`values`[slot]))"
+    points = F.expr(f"filter({own}, point -> point.value IS NOT NULL)")
+    return (
+        with_computed(stretches.join(slots, _FILE_BLOCK), points=points)
+        .where("size(points) > 0")
+        .select(*SERIES, *SERIES_NO, "block", *exprs(t="points.t", value="points.value", is_divided=_IS_DIVIDED))
+    )
+
+
 @dataclass(frozen=True)
 class Alignment:
     """The values of stored ``comparison_series``, from raw solver ``lines`` and the readings.
@@ -63,7 +103,7 @@ class Alignment:
     series: DataFrame
     lines: DataFrame
     load_readings: Callable[[], DataFrame]
-    stored_simulated: DataFrame | None = None
+    stored_packs: DataFrame | None = None
     stored_observed: DataFrame | None = None
 
     def marked_near(self, downloads: DataFrame) -> DataFrame:
@@ -81,8 +121,8 @@ class Alignment:
     @cached_property
     def simulated(self) -> DataFrame:
         """Each series' simulated ``value`` at the solver's own times. Ungauged columns are never parsed."""
-        if self.stored_simulated is not None:
-            return self.stored_simulated
+        if self.stored_packs is not None:
+            return unpacked(self.stored_packs).drop("is_divided")
         values = self._cells(restarted=False)
         if self._extent.any_restarted:
             by_time = self._cells(restarted=True).groupBy("t", *ON_TIME_AXIS, *SERIES)
@@ -90,10 +130,17 @@ class Alignment:
             values = values.select(last_written.columns).union(last_written)
         return values.where("value IS NOT NULL").selectExpr(*SERIES, *SERIES_NO, _BLOCK, "t", "value")
 
+    @cached_property
+    def packs(self) -> DataFrame:
+        """The ``simulated`` values in packs of consecutive times."""
+        if self.stored_packs is not None:
+            return self.stored_packs
+        return simulated_packs(self.lines, self.series, self._has_few_series, self.step_count)
+
     def simulated_at(self, probes: DataFrame) -> DataFrame:
         """Add ``block`` and the interpolated ``sim`` to rows with ``t`` and the columns ``ON_TIME_AXIS``."""
         in_blocks = probes.selectExpr("*", _BLOCK)
-        return interpolate_in_blocks(self._knots, in_blocks, SERIES_NO, "sim", self.step_count).drop("prev_t")
+        return interpolate_in_packs(self._knots, in_blocks, SERIES_NO, "sim", self.step_count).drop("prev_t")
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -122,17 +169,17 @@ class Alignment:
 
     def stored(self) -> "Alignment":
         """Read the raw tables once, now, for a job that needs the values themselves as well as the pairs."""
-        simulated, observed = concurrently(
+        packs, observed = concurrently(
             self.series.sparkSession,
-            lambda: materialize(self.simulated, "simulated"),
+            lambda: materialize(self.packs, "simulated"),
             lambda: materialize(self.observed, "observed"),
         )
-        return replace(self, stored_simulated=simulated, stored_observed=observed)
+        return replace(self, stored_packs=packs, stored_observed=observed)
 
     def _cells(self, restarted: bool) -> DataFrame:
         series = self.series.where("position IS NOT NULL").where(F.expr(_IS_RESTARTED) == restarted)
         picks = series.select(*SERIES, *ON_TIME_AXIS, "file_path", "position")
-        return gauged_cells(self.lines, picks, self._has_few_series, restarted)
+        return gauged_cells(self.lines, picks, self._has_few_series)
 
     @property
     def _periods(self) -> DataFrame:
@@ -151,12 +198,10 @@ class Alignment:
 
     @built_once
     def _knots(self) -> DataFrame:
-        """The simulated values, with copies of those next to a block's borders."""
+        """The ``packs``, with copies of the values next to a block's borders."""
         if not self._extent.any_divided:
-            return self.simulated
+            return self.packs
         # Borders and blocks both need the values, and must not each read the solver's text for them.
-        knots = self.simulated if self.stored_simulated is not None else materialize(self.simulated, "simulated")
-        every_block = "explode(sequence(0, (end_t - start_t) DIV block_length)) AS block"
-        divided = self.series.where(_IS_DIVIDED)
-        blocks = divided.selectExpr(*SERIES_NO, every_block)
-        return with_borders(knots, blocks, SERIES_NO, divided=knots.join(divided, SERIES_NO, "left_semi"))
+        knots = self.packs if self.stored_packs is not None else materialize(self.packs, "simulated")
+        blocks = self.series.where(_IS_DIVIDED).selectExpr(*SERIES_NO, _EVERY_BLOCK)
+        return with_borders(knots, blocks, SERIES_NO, divided=knots.where("is_divided"))

@@ -16,6 +16,12 @@ from gaugeline.session import partitioned
 
 # A knot's share of a task's memory, with an allowance for the probes around it.
 _KNOT_BYTES = 128
+# In this form, equal neighbours give exactly their value.
+_ON_LINE = "if(prev_t = t, prev_value, prev_value + (next_value - prev_value) * ((t - prev_t) / (next_t - prev_t)))"
+_HALVINGS = 6
+
+# The most knots in a pack that is searched. Every probe is handed a copy of its pack.
+SEARCHED_PACK = 1 << _HALVINGS
 
 
 def borders(knots: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,16 +73,46 @@ def interpolate_in_blocks(
         for side, shift in (("prev", "lag"), ("next", "lead"))
         for part, column in (("t", "knot_t"), ("value", "value"))
     )
-    # In this form, equal neighbours give exactly their value.
-    line = "prev_value + (next_value - prev_value) * ((t - prev_t) / (next_t - prev_t))"
     return (
         knots.selectExpr(*keys, "block", "t", "t AS knot_t", "value")
         .unionByName(probes, allowMissingColumns=True)
         .transform(partitioned, *keys, "block", size=knot_count * _KNOT_BYTES)
         .selectExpr("*", *neighbours)
         .where("value IS NULL AND (prev_t = t OR prev_t < next_t)")
-        .selectExpr(*probes.columns, f"if(prev_t = t, prev_value, {line}) AS {name}", "prev_t")
+        .selectExpr(*probes.columns, f"{_ON_LINE} AS {name}", "prev_t")
+    )
+
+
+def interpolate_in_packs(
+    packs: DataFrame, probes: DataFrame, keys: Sequence[str], name: str = "value", knot_count: int = 0
+) -> DataFrame:
+    """Like ``interpolate_in_blocks``, for packs of up to ``SEARCHED_PACK`` consecutive knots, which stay packed.
+
+    A pack is shuffled and sorted as one row, by its first knot. A probe searches the last pack before it.
+    """
+    packs_first = f"IGNORE NULLS OVER (PARTITION BY {', '.join(keys)}, block ORDER BY t, value NULLS LAST)"
+    neighbours = exprs(
+        times=f"lag(pack_t) {packs_first}",
+        heights=f"lag(pack_value) {packs_first}",
+        beyond_t=f"lead(knot_t) {packs_first}",
+        beyond_value=f"lead(value) {packs_first}",
+    )
+    placed = (
+        packs.select(*keys, "block", *exprs(t="t[0]", knot_t="t[0]", value="value[0]", pack_t="t", pack_value="value"))
+        .unionByName(probes, allowMissingColumns=True)
+        .transform(partitioned, *keys, "block", size=knot_count * _KNOT_BYTES)
+        .select("*", *neighbours, F.lit(0).alias("place"))
+        .where("value IS NULL AND times IS NOT NULL AND (t <= element_at(times, -1) OR beyond_t IS NOT NULL)")
+    )
+    for step in (SEARCHED_PACK >> halving for halving in range(1, _HALVINGS + 1)):
+        placed = placed.withColumn("place", F.expr(f"place + if(get(times, place + {step}) <= t, {step}, 0)"))
+    around = exprs(
+        prev_t="get(times, place)",
+        prev_value="get(heights, place)",
+        next_t="coalesce(get(times, place + 1), beyond_t)",
+        next_value="coalesce(get(heights, place + 1), beyond_value)",
     )
+    return placed.select(*probes.columns, *around).selectExpr(*probes.columns, f"{_ON_LINE} AS {name}", "prev_t")
 
 
 def interpolate(knots: DataFrame, probes: DataFrame, keys: Sequence[str], name: str = "value") -> DataFrame:

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import DAY, floor_to
 from gaugeline.functions.columns import exprs, with_computed
-from gaugeline.functions.parsing import number, solver_time, stripped
+from gaugeline.functions.parsing import number, numbers, solver_time, stripped
 from gaugeline.functions.paths import folder_of, resolved
-from gaugeline.operators.membership import KeyFilter
+from gaugeline.operators.membership import PositionFilter
 from gaugeline.operators.ranking import first_rows
+from gaugeline.operators.skew import salted_join
 from gaugeline.session import bytes_per_slice, materialize, partitioned
 
 _FILE_SLICE = ["slice", "file_path"]
 _CELLS = "split(line, ',') AS cells"
 # How many times the bytes of its text a line takes in memory, and its cells once they are numbers.
 _EXPANSION = 3
+_PICKS_PER_LIST = 1024
 
 
 def pointed_catalog(file_path: str, first_line: str) -> Column:
@@ -132,43 +134,50 @@ def file_profiles(timed: DataFrame) -> DataFrame:
     )
 
 
-def _listed_cells(lines: DataFrame, picks: DataFrame) -> DataFrame:
-    positions = picks.groupBy("file_path").agg(F.collect_set("position").alias("positions"))
-    steps = timed_lines(lines.join(F.broadcast(positions), "file_path")).where("t IS NOT NULL")
-    cells = steps.selectExpr("*", _CELLS).selectExpr("*", "explode(positions) AS position")
-    return cells.selectExpr("file_path", "position", "line_no", "t", "get(cells, position) AS cell")
+def _listed_steps(lines: DataFrame, files: DataFrame) -> DataFrame:
+    steps = timed_lines(lines.join(F.broadcast(files), "file_path")).where("t IS NOT NULL")
+    # As a column of their own, the cells would be inlined and the line split once for each position.
+    picked = "transform(array(split(line, ',')), cells -> transform(positions, place -> get(cells, place)))[0]"
+    return steps.withColumn("values", numbers(picked))
 
 
-def _likely_cells(lines: DataFrame, picks: DataFrame, restarted: bool) -> DataFrame:
-    """The cells that pass a filter of the picks.
+def _likely_steps(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Shuffle only the cells that pass a filter of the files, which also tells each file where among them its own are.
 
-    A line that is cut short has no cell to overrule an earlier line of its time with. So the TIME cells pass as well,
-    and tell which line is the last.
+    The position of TIME stands for the file, so a line that is cut short stays and can overrule an earlier one.
     """
-    keys = picks.selectExpr("xxhash64(file_path) AS file_key", "explode(array(0, position)) AS position")
-    wanted = KeyFilter.of(keys, keys.count())
-    steps = timed_lines(lines.where(wanted.may_hold("xxhash64(file_path)", "0"))).where("t IS NOT NULL")
-    cells = steps.selectExpr("file_path", "xxhash64(file_path) AS file_key", "line_no", "t", _CELLS)
-    cells = cells.selectExpr("*", "posexplode(cells) AS (position, cell)")
-    cells = cells.where(wanted.may_hold("file_key", "position"))
-    if not restarted:
-        return cells.where("position > 0").select("file_path", "position", "line_no", "t", "cell")
-    last_line = "max(line_no) OVER (PARTITION BY t, file_path) AS last_line"
-    slim = cells.selectExpr("file_path", "position", "line_no", "t", "cell", last_line)
-    return slim.where("line_no = last_line").drop("last_line")
-
-
-def gauged_cells(lines: DataFrame, picks: DataFrame, broadcast: bool, restarted: bool = True) -> DataFrame:
-    """For each pick (``file_path``, ``position``) and the time steps of its file: ``line_no``, ``t`` and ``value``.
+    wanted = PositionFilter.of(files.selectExpr("file_path", "array(0) || positions AS positions"), "file_path")
+    passes = f"place > 0 AND {wanted.may_hold('place')}"
+    steps = timed_lines(wanted.with_mask(lines, "octet_length(line)").where(wanted.may_hold("0")))
+    passed = numbers(f"filter(split(line, ','), (cell, place) -> {passes})").alias("passed")
+    thinned = steps.where("t IS NOT NULL").select("file_path", "line_no", "t", "day", passed)
+    passing = F.expr(f"filter(sequence(0, array_max(positions)), place -> {passes})")
+    slots = "transform(positions, place -> int(array_position(passing, place)) - 1) AS slots"
+    masked = with_computed(wanted.with_mask(files, "array_max(positions)"), passing=passing)
+    located = masked.selectExpr(*files.columns, slots).hint("shuffle_hash")
+    joined = salted_join(thinned, located, ["file_path"], spread_by="day")
+    return joined.withColumn("values", F.expr("transform(slots, slot -> get(passed, slot))"))
+
+
+def gauged_steps(lines: DataFrame, files: DataFrame, broadcast: bool) -> DataFrame:
+    """Join ``files`` (``file_path``, ``positions``) to their time steps: ``line_no``, ``t`` and an array of ``values``.
 
     Cells are cut out where the lines are read, so that the wide text is never shuffled: with ``broadcast`` by the list
-    of the picks, and else by a filter of bounded size. An unreadable cell is null. A time that the solver wrote again
-    may appear again, and then its highest ``line_no`` counts. Files that are known not to be ``restarted`` have no such
-    times, which spares looking for them.
+    of the files, and else by a filter of bounded size. Either way the cells of a step stay together in one row. An
+    unreadable cell is null. A time that the solver wrote again appears again, and then its highest ``line_no`` counts.
     """
-    cells = _listed_cells(lines, picks) if broadcast else _likely_cells(lines, picks, restarted)
-    values = with_computed(cells, value=number("cell")).drop("cell")
-    return values.join(F.broadcast(picks) if broadcast else picks, ["file_path", "position"])
+    steps = _listed_steps(lines, files) if broadcast else _likely_steps(lines, files)
+    return steps.select(*files.columns, "line_no", "t", "values")
+
+
+def gauged_cells(lines: DataFrame, picks: DataFrame, broadcast: bool) -> DataFrame:
+    """The ``gauged_steps`` of picks (``file_path``, ``position``), as one row with a ``value`` per pick and step."""
+    list_no = f"row_number() OVER (PARTITION BY file_path ORDER BY position) DIV {_PICKS_PER_LIST} AS list_no"
+    listed = F.collect_list(F.struct(*picks.drop("file_path").columns)).alias("picks")
+    files = picks.selectExpr("*", list_no).groupBy("file_path", "list_no").agg(listed)
+    steps = gauged_steps(lines, files.selectExpr("file_path", "picks", "picks.position AS positions"), broadcast)
+    cells = steps.selectExpr("file_path", "line_no", "t", "inline_outer(arrays_zip(picks, `values`)) AS (pick, value)")
+    return cells.select("file_path", "pick.*", "line_no", "t", "value")
 
 
 def for_each_slice(picks: DataFrame, sliced: Sliced) -> DataFrame:

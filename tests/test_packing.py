@@ -1,14 +1,16 @@
 """Series cross shuffles in packs, and lose nothing on the way. All series are made up."""
 
+import numpy as np
 import pytest
 
-from gaugeline.operators.interpolation import interpolate
+from gaugeline.operators.alignment import simulated_packs
+from gaugeline.operators.interpolation import SEARCHED_PACK, interpolate, interpolate_in_packs
 from gaugeline.operators.packing import merged, packed, unpacked
 from gaugeline.plans.publishing import RESULT_TABLES
 from gaugeline.plans.validation import IllustratedValidation
 from gaugeline.session import partitioned
 from gaugeline.sinks.geopackage import write_layer_packages
-from gaugeline.sources.tables import Inputs
+from gaugeline.sources.tables import SCHEMAS, Inputs
 from tests.plans import plan_nodes, shuffles_of_single_values
 from tests.support import assert_same_rows, frame
 
@@ -29,6 +31,33 @@ def test_packed_knots_bridge_empty_blocks_and_never_extrapolate(spark):
     assert sorted(found.select("t", "value", "prev_t").collect()) == [(0, 9, 0), (15, 4, 5), (30, 7, 30)]
 
 
+@pytest.mark.parametrize("broadcast, filter_bytes", [(True, 8), (False, 8), (False, 1 << 20)])
+def test_searched_packs_give_the_line_through_the_last_readable_values(spark, broadcast, filter_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.gaugeline.filterBytes", filter_bytes)
+    # Made-up solver files: times fall, some cells are unreadable, and a restart cuts the line of one time short.
+    cells = {t: ["inf" if (t + place) % 7 == 0 else t * t + place for place in range(1, 71)] for t in range(400, 0, -2)}
+    texts = [",".join(map(str, [t, *values])) for t, values in cells.items()] + ["128"]
+    lines = [(path, no, text) for path in ("/a", "/b", "/unused") for no, text in enumerate(texts, start=3)]
+    picks = [("/a", 70), ("/a", 3), ("/a", 3), ("/b", 64), ("/b", 5)]
+    layout = (
+        "series_no long, file_path string, position int, run_id long, station_id string, variable string, "
+        "time_steps long, start_t long, end_t long, block_length long, datum double"
+    )
+    series = [(no, *pick, 1, "s", "v", 200, 0, 10**9, 10**10, 0.0) for no, pick in enumerate(picks)]
+    packs = simulated_packs(frame(session, lines, SCHEMAS["solver_lines"]), frame(session, series, layout), broadcast)
+    probes = session.range(5 * 403).selectExpr("id % 5 AS series_no", "0L AS block", "id DIV 5 * 1000000 AS t")
+    found = interpolate_in_packs(packs, probes, ["series_no"]).collect()
+
+    expected = {}
+    for no, (_, place) in enumerate(picks):
+        times = sorted(t for t in cells if (t + place) % 7 and t != 128)
+        values = [t * t + place for t in times]
+        expected |= {(no, t): np.interp(t, times, values) for t in range(times[0], times[-1] + 1)}
+    assert len(cells) > 3 * SEARCHED_PACK and len(found) == len(expected)
+    assert {(row.series_no, row.t // 1_000_000): row.value for row in found} == pytest.approx(expected, rel=1e-12)
+
+
 @pytest.mark.parametrize("gibibytes, tasks", [(1, 17), (10, 161)])
 def test_the_number_of_partitions_follows_the_size(spark, gibibytes, tasks):
     nodes = plan_nodes(partitioned(spark.range(9), "id", size=gibibytes << 30))
