@@ -7,23 +7,28 @@ from gaugeline.functions.clock import wall_clock
 from gaugeline.functions.columns import exprs
 from gaugeline.operators.ranking import ranked_median
 from gaugeline.plans.validation import Validation
+from gaugeline.session import partitioned
 from gaugeline.variables import RECORD
 
 # A member this close to the observation equals it to six decimals.
 _ON_TARGET = 5e-7
+# An allowance, for each simulated step, for the memory that the members take while they are ranked.
+_STEP_BYTES = 64
 
 
-def ensemble_states(pairs: DataFrame, studies: DataFrame) -> DataFrame:
+def ensemble_states(pairs: DataFrame, studies: DataFrame, step_count: int = 0) -> DataFrame:
     """Describe the members' values at every observation that at least two runs of a study cover.
 
     A group is one instant at one gauge, so even a very large study spreads over the cluster. The mean
     distance between members comes from their ranks (Gini's formula) and not from their pairs.
+    The ``step_count`` of the simulations bounds each task's share.
     """
     instant = ["t", "study", *RECORD]
     by_value = Window.partitionBy(*instant).orderBy("sim")
     whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         pairs.join(studies, "run_id")
+        .transform(partitioned, *instant, size=step_count * _STEP_BYTES)
         .withColumns({"rank": F.row_number().over(by_value), "group_size": F.count("*").over(whole)})
         .where("group_size > 1")
         .groupBy(*instant)
@@ -48,7 +53,7 @@ def ensemble_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band of each study's variants around every observation."""
     validation = Validation.of(spark, data_dir)
     band = ["members", "obs", "sim_min", "sim_mean", "sim_median", "sim_max", "members_below", "inside"]
-    states = ensemble_states(validation.pairs, validation.studies)
+    states = ensemble_states(validation.pairs, validation.studies, validation.alignment.step_count)
     return states.select("study", *RECORD, wall_clock("t").alias("ts"), *band)
 
 
