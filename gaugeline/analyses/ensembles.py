@@ -61,7 +61,7 @@ def ensemble_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the spread of a study's variants is an honest measure of their error at each station."""
     validation = Validation.of(spark, data_dir)
     return (
-        ensemble_states(validation.pairs, validation.studies)
+        ensemble_states(validation.pairs, validation.studies, validation.alignment.step_count)
         .groupBy("study", *RECORD)
         .agg(
             *exprs(
