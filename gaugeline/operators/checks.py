@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import exprs
+from gaugeline.functions.parsing import number
 from gaugeline.operators.observations import HAS_MALFORMED_TIME, UNREADABLE_FILE
 from gaugeline.variables import DISCHARGE, RECORD, WATERLEVEL, only
 
@@ -15,12 +16,11 @@ DAMAGE = f"if({HAS_MALFORMED_TIME}, if(startswith(datetime, '{UNREADABLE_FILE}')
 def screened_downloads(downloads: DataFrame) -> DataFrame:
     """All that a validation needs of the downloads, from one pass over them.
 
-    Those marked ``is_near`` keep their time and value. The others shrink, before the shuffle and without a sort,
-    to one row for each record and kind of ``damage``.
+    Only those that are marked ``is_near`` or show some ``damage`` stay, and nothing is shuffled.
     """
-    t, retrieved_at, value = (F.when(F.col("is_near"), F.col(name)) for name in ("t", "retrieved_at", "value"))
-    keys = t.alias("t"), retrieved_at.alias("retrieved_at"), *RECORD, F.expr(DAMAGE).alias("damage")
-    return downloads.groupBy(*keys).agg(F.max(value).alias("value"))
+    needed = downloads.where(f"is_near OR {HAS_MALFORMED_TIME}")
+    # Read again here, the value is parsed only in the rows that stay.
+    return needed.select(*RECORD, "t", "retrieved_at", number("value_text").alias("value"), *exprs(damage=DAMAGE))
 
 
 def record_states(screened: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import EPOCH, HOUR, SECOND, SPAN, floor_to
 from gaugeline.functions.columns import with_computed
 from gaugeline.functions.parsing import gauge_time, number
+from gaugeline.session import partitioned
 from gaugeline.sources.tables import Inputs
 from gaugeline.variables import DISCHARGE, RECORD, VARIABLES, WATERLEVEL
 
@@ -25,6 +26,8 @@ HAS_MALFORMED_TIME = "t IS NULL AND datetime != ''"
 UNREADABLE_FILE = "unreadable file: "
 # Readings farther apart than this are not taken to follow on from each other.
 LONGEST_UNBROKEN_STEP = 3 * HOUR
+# What a parsed download takes in memory while it is sorted.
+_DOWNLOAD_BYTES = 128
 
 
 def raw_downloads(inputs: Inputs, variables: Sequence[str] = VARIABLES) -> DataFrame:
@@ -73,6 +76,13 @@ def readings(downloads: DataFrame) -> DataFrame:
     return winners(downloads).where("value IS NOT NULL")
 
 
+def readings_by_span(stored: DataFrame) -> DataFrame:
+    """The ``readings`` of stored downloads after one shuffle, by the keys on which they meet the simulated periods."""
+    placed = stored.withColumn("span", floor_to("t", SPAN))
+    shuffled = partitioned(placed, "span", *RECORD, size=stored.count() * _DOWNLOAD_BYTES)
+    return winners(shuffled, by_span=True).where("value IS NOT NULL")
+
+
 def side_by_side(current: DataFrame) -> DataFrame:
     """One row per station and time with its readings as ``level_m`` and ``discharge_m3s``; one may be null."""
     return current.groupBy("t", "station_id", "span").agg(

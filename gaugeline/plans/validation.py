@@ -10,7 +10,7 @@ from gaugeline.operators import catalogs, checks, reports, scoring, solver_files
 from gaugeline.operators.alignment import Alignment, comparison_series
 from gaugeline.operators.matching import UNMATCHED_COLUMNS, match
 from gaugeline.operators.metrics import METRIC_COLUMNS
-from gaugeline.operators.observations import downloads_of, readings
+from gaugeline.operators.observations import downloads_of, readings_by_span
 from gaugeline.operators.packing import packed
 from gaugeline.operators.runs import run_catalogs, run_files, run_sources
 from gaugeline.operators.stations import alert_levels, typed_stations
@@ -154,7 +154,7 @@ class Validation:
 
         Downloads are reduced to readings before they are repeated for each run.
         """
-        return self._aligned(self.series, lambda: self.alignment.marked_near(self.downloads).where("is_near"))
+        return self._aligned(self.series, lambda: self._screen(self.alignment, self.downloads))
 
     @property
     def pairs(self) -> DataFrame:
@@ -168,8 +168,11 @@ class Validation:
     def _aligned(self, series: DataFrame, downloads: Callable[[], DataFrame]) -> Alignment:
         if self._snapshot:
             return Alignment(series, self.lines, lambda: self._snapshot.readings)
-        # These are the keys by which readings meet the periods, and they keep a series together for packing.
-        return Alignment(series, self.lines, lambda: readings(downloads()).repartition(*RECORD, "span"))
+        return Alignment(series, self.lines, lambda: readings_by_span(downloads()))
+
+    @staticmethod
+    def _screen(alignment: Alignment, downloads: DataFrame) -> DataFrame:
+        return materialize(checks.screened_downloads(alignment.marked_near(downloads)), "screened")
 
     # Checks and scores.
 
@@ -243,8 +246,7 @@ class Validation:
     @built_once
     def _screened(self) -> DataFrame:
         """The one pass over the downloads, which serves both the checks and the scores."""
-        downloads = self._promising.marked_near(downloads_of(self.inputs, self._checked_variables))
-        return materialize(checks.screened_downloads(downloads), "screened")
+        return self._screen(self._promising, downloads_of(self.inputs, self._checked_variables))
 
     @property
     def _checked_values(self) -> Alignment:
