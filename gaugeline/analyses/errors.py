@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import HOUR, wall_clock
 from gaugeline.functions.columns import exprs
-from gaugeline.operators.metrics import block_moments, trapezoid, with_metrics
+from gaugeline.operators.metrics import series_metrics, trapezoid
 from gaugeline.operators.ordered import with_neighbours, with_running_sums
 from gaugeline.plans.validation import Validation
 from gaugeline.session import materialize
@@ -39,7 +39,7 @@ def efficiency_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' scores for every calendar day on its own, to see when a long simulation goes wrong."""
     alignment = Validation.of(spark, data_dir).alignment
-    return alignment.named(with_metrics(block_moments(alignment.pairs, SERIES_NO, "day"))).select(
+    return alignment.named(series_metrics(alignment.pairs, [*SERIES_NO, "day"])).select(
         *SERIES,
         wall_clock("day").alias("day_start"),
         "n_points",
