@@ -27,7 +27,7 @@ UNREADABLE_FILE = "unreadable file: "
 # Readings farther apart than this are not taken to follow on from each other.
 LONGEST_UNBROKEN_STEP = 3 * HOUR
 # What a parsed download takes in memory while it is sorted.
-_DOWNLOAD_BYTES = 128
+DOWNLOAD_BYTES = 128
 
 
 def raw_downloads(inputs: Inputs, variables: Sequence[str] = VARIABLES) -> DataFrame:
@@ -79,7 +79,7 @@ def readings(downloads: DataFrame) -> DataFrame:
 def readings_by_span(stored: DataFrame) -> DataFrame:
     """The ``readings`` of stored downloads after one shuffle, by the keys on which they meet the simulated periods."""
     placed = stored.withColumn("span", floor_to("t", SPAN))
-    shuffled = partitioned(placed, "span", *RECORD, size=stored.count() * _DOWNLOAD_BYTES)
+    shuffled = partitioned(placed, "span", *RECORD, size=stored.count() * DOWNLOAD_BYTES)
     return winners(shuffled, by_span=True).where("value IS NOT NULL")
 
 

@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import wall_clock
 from gaugeline.functions.columns import exprs
 from gaugeline.operators import solver_files
-from gaugeline.operators.observations import HAS_MALFORMED_TIME, downloads_of, retrieved_before
+from gaugeline.operators.observations import (
+    DOWNLOAD_BYTES,
+    HAS_MALFORMED_TIME,
+    downloads_of,
+    raw_downloads,
+    retrieved_before,
+)
 from gaugeline.operators.runs import run_files
 from gaugeline.operators.stations import typed_stations
 from gaugeline.plans.publishing import table_folder
 from gaugeline.plans.validation import Validation
-from gaugeline.session import materialize, output_folder, scratch_folder
+from gaugeline.session import bounded_tasks, materialize, output_folder
 from gaugeline.sinks.readings import BucketedReadings, ReadingStore
 from gaugeline.sinks.solver_store import SolverStore
 from gaugeline.sinks.store import SHARD, RunStore, Store
@@ -48,9 +54,8 @@ def ingest_observations(
 
 def snapshot_readings(inputs: Inputs, folder: str, buckets: int | None = None) -> BucketedReadings:
     """Reduce all downloads to a snapshot in a new folder, for any number of validations to read without a shuffle."""
-    store = ReadingStore(inputs.spark, scratch_folder(inputs.spark, "readings"))
-    store.merge(downloads_of(inputs))
-    return BucketedReadings.write(store, folder, buckets)
+    buckets = buckets or bounded_tasks(inputs.spark, raw_downloads(inputs).count() * DOWNLOAD_BYTES)
+    return BucketedReadings.write(downloads_of(inputs), folder, buckets)
 
 
 def extend_snapshot(delivery: Inputs, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline import filesystem
+from gaugeline.functions.clock import SPAN, floor_to
 from gaugeline.functions.columns import exprs
 from gaugeline.operators.checks import DAMAGE, record_states
 from gaugeline.operators.observations import HAS_MALFORMED_TIME, latest_downloads
@@ -158,16 +159,25 @@ class BucketedReadings:
             f"CLUSTERED BY ({keys}) SORTED BY ({keys}, t) INTO {layout['buckets']} BUCKETS LOCATION :location",
             args={"location": location},
         )
-        return spark.table(name), layout["buckets"], ReadingStore(spark, f"{folder}/later")
+        winners = spark.table(name).where(f"span != {_QUARANTINE}").drop("damage")
+        return winners, layout["buckets"], ReadingStore(spark, f"{folder}/later")
 
     @classmethod
-    def write(cls, store: ReadingStore, folder: str, buckets: int | None = None) -> "BucketedReadings":
-        """Write a store's present state into a new folder, by default with a bucket for each shuffle partition."""
-        spark, winners = store.store.spark, store.winners()
+    def write(cls, downloads: DataFrame, folder: str, buckets: int | None = None) -> "BucketedReadings":
+        """Reduce parsed downloads into a new folder, by default with a bucket for each shuffle partition.
+
+        They are shuffled once, to their bucket, and reduced there. Malformed times leave only their ``damage``.
+        """
+        spark = downloads.sparkSession
         buckets, (name, location) = buckets or shuffle_tasks(spark), cls._table_of(spark, folder)
-        _damaged_records(store).write.parquet(f"{folder}/records")
-        writer = winners.repartition(buckets, *_RECORD_SPAN).write.bucketBy(buckets, *_RECORD_SPAN)
+        if filesystem.exists(spark, location):
+            raise FileExistsError(f"{folder} already holds a snapshot.")
+        span = F.coalesce(floor_to("t", SPAN), F.lit(_QUARANTINE))
+        placed = downloads.where("datetime != ''").withColumns({"span": span, "damage": F.expr(DAMAGE)})
+        winners = latest_downloads(placed.repartition(buckets, *_RECORD_SPAN), "damage", by_span=True)
+        writer = winners.write.bucketBy(buckets, *_RECORD_SPAN)
         writer.sortBy(*_RECORD_SPAN, "t").saveAsTable(name, format="parquet", path=location)
+        record_states(spark.table(name)).write.parquet(f"{folder}/records")
         layout = {"schema": winners.schema.toDDL(), "buckets": buckets}
         filesystem.create_text(spark, f"{folder}/layout.json", json.dumps(layout))
         return cls.open(spark, folder)

@@ -10,6 +10,7 @@ from gaugeline.operators.observations import UNREADABLE_FILE
 from gaugeline.plans.ingest import extend_snapshot, snapshot_readings
 from gaugeline.plans.snapshots import delivery_of
 from gaugeline.plans.validation import Validation
+from gaugeline.session import shuffle_tasks
 from gaugeline.sinks.readings import BucketedReadings
 from gaugeline.sinks.store import Change
 from gaugeline.sources.tables import SCHEMAS, Inputs
@@ -97,3 +98,13 @@ def test_an_extended_snapshot_aligns_alike_without_shuffling_its_buckets(straine
     assert not any(node.relation().bucketSpec().isDefined() for node in filter(is_scan, shuffled))
     columns = ["run_id", "station_id", "variable", "t", "obs", "sim"]
     assert_same_rows(validation.pairs.select(columns), Validation(inputs).pairs.select(columns))
+
+
+def test_a_snapshot_has_buckets_for_the_size_of_its_downloads_and_is_never_overwritten(spark, basin_dir, tmp_path):
+    inputs = Inputs(spark.newSession(), basin_dir)
+    downloads = inputs["obs_levels"].count() + inputs["obs_discharges"].count()
+    inputs.spark.conf.set("spark.gaugeline.bytesPerTask", downloads * 64 // shuffle_tasks(spark))
+    [scan] = filter(is_scan, plan_nodes(snapshot_readings(inputs, str(tmp_path)).readings))
+    assert scan.relation().bucketSpec().get().numBuckets() > shuffle_tasks(spark)
+    with pytest.raises(FileExistsError):
+        snapshot_readings(inputs, str(tmp_path))
