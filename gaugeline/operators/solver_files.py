@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import DAY, floor_to
+from gaugeline.functions.clock import DAY, HOUR, MINUTE, floor_to
 from gaugeline.functions.columns import exprs, with_computed
 from gaugeline.functions.parsing import number, numbers, solver_time, stripped
 from gaugeline.functions.paths import folder_of, resolved
@@ -114,12 +114,20 @@ def sliced_lines(lines: DataFrame) -> Sliced:
 
 
 def file_profiles(timed: DataFrame) -> DataFrame:
-    """Each file's line counts, its simulated period and the number of ``days`` on which it has time steps."""
+    """Each file's line counts, its simulated period and the number of ``days`` on which it has time steps.
+
+    The times of an hour that lie whole minutes apart are told apart by the bits of one word, and shuffled as one row.
+    """
+    in_first_minute = F.expr(f"t - pmod(t, {HOUR}L) + pmod(t, {MINUTE}L) AS in_first_minute")
+    minutes = f"bit_or(shiftleft(1L, int(pmod(t, {HOUR}L) DIV {MINUTE})))"
     return (
-        timed.groupBy("t", "day", "file_path")
-        .count()
+        timed.groupBy(in_first_minute, "day", "file_path")
+        .agg(*exprs(line_count="count(*)", minutes=minutes, first_t="min(t)", last_t="max(t)"))
         .groupBy("day", "file_path")
-        .agg(*exprs(line_count="sum(count)", time_steps="count(t)", first_t="min(t)", last_t="max(t)"))
+        .agg(
+            *exprs(line_count="sum(line_count)", time_steps="coalesce(sum(bit_count(minutes)), 0)"),
+            *exprs(first_t="min(first_t)", last_t="max(last_t)"),
+        )
         .groupBy("file_path")
         .agg(
             *exprs(

@@ -141,3 +141,12 @@ def test_a_long_series_is_resampled_in_bounded_chunks(spark, basin_dir):
     assert largest_row == 10 and longest_series > 300
     intervals = bootstrap.efficiency_intervals(pairs, chunk_blocks=10).drop("variable")
     properties.nse_bootstrap_interval(local(intervals), basin_dir)
+
+
+def test_distinct_times_are_counted_without_shuffling_a_row_for_each(spark):
+    seconds = [*range(0, 36_000, 60), 60, 3540, 60.5, 60.5, 120.5, "TIME"]
+    lines = frame(spark, [("/f", no, f"{at},1") for no, at in enumerate(seconds, start=3)], SCHEMAS["solver_lines"])
+    profiles = solver_files.file_profiles(solver_files.timed_lines(lines))
+    assert profiles.collect() == [("/f", 605, 1, 602, 0, 35_940_000_000, 1)]
+    shuffles = (node for node in plan_nodes(profiles, as_run=True) if node.nodeName() == "Exchange")
+    assert sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles) < 60
