@@ -223,9 +223,8 @@ class Validation:
             lambda: self._checked_values,
             lambda: materialize(checks.stopped_variables(self.checked_series), "stopped"),
         )
-        simulated = packed(values.simulated.select(*SERIES, "t", "value"), SERIES)
         observed = packed(values.observed.select(*SERIES, "t", "obs"), SERIES)
-        lines = reports.hydrograph_lines(values.series, simulated, observed, alert_levels(self.stations))
+        lines = reports.hydrograph_lines(values.series, values.packs, observed, alert_levels(self.stations))
         return materialize(lines.join(stopped, ["run_id", "variable"], "left_anti").select(lines.columns), "lines")
 
     @built_once

@@ -11,7 +11,7 @@ from gaugeline.plans.validation import IllustratedValidation
 from gaugeline.session import partitioned
 from gaugeline.sinks.geopackage import write_layer_packages
 from gaugeline.sources.tables import SCHEMAS, Inputs
-from tests.plans import plan_nodes, shuffles_of_single_values
+from tests.plans import plan_nodes, shuffles_of_single_values, written_plans
 from tests.support import assert_same_rows, frame
 
 
@@ -69,6 +69,15 @@ def test_hydrograph_lines_reach_their_files_in_packs_without_any_broadcast(strai
     assert shuffles_of_single_values(plan_nodes(lines)) == []
 
 
+def test_hydrographs_take_the_simulation_in_the_packs_that_it_is_scored_from(spark, basin_dir):
+    validation = IllustratedValidation(Inputs(spark, basin_dir))
+    assert validation.checked_series.columns
+    with written_plans() as nodes:
+        assert validation.hydrograph_lines.where("series_kind = 'sim'").count() > 0
+    packed_anew = [list(node.schema().fieldNames())[-1] for node in nodes if node.nodeName() == "MapInArrow"]
+    assert packed_anew == ["obs"]
+
+
 def test_only_the_values_of_restarted_files_are_searched_for_repeated_times(spark, basin_dir):
     simulated = IllustratedValidation(Inputs(spark, basin_dir)).alignment.simulated
     count = len(simulated.collect())
