@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import exprs
 from gaugeline.functions.paths import normalized
-from gaugeline.operators.observations import DOWNLOAD_TABLES, downloads_of, retrieved_before
+from gaugeline.operators.observations import DOWNLOAD_TABLES, raw_downloads, retrieved_before
 from gaugeline.operators.ranking import greatest, with_rank
 from gaugeline.plans.ingest import FIRST_LOAD_END, SOLVER_STORE
 from gaugeline.plans.publishing import RESULT_TABLES, table_folder
@@ -110,6 +110,12 @@ def refresh_scores(inputs: Inputs, store: RunStore, updated_stations: DataFrame)
     store_scores(narrowed(inputs, runs), store)
 
 
+def updated_records(inputs: Inputs, new_since: datetime) -> DataFrame:
+    """Each station and variable with any download from ``new_since`` on, whatever its time or value."""
+    arrived = raw_downloads(inputs).where(~retrieved_before(new_since))
+    return arrived.selectExpr(*RECORD, "true AS updated").distinct()
+
+
 def _score_state(store: RunStore, side: str) -> DataFrame:
     return store.read("scores").selectExpr(
         *SERIES, f"n_points AS {side}_n_points", f"nse AS {side}_nse", f"index_score AS {side}_score"
@@ -129,8 +135,7 @@ def revalidate_after_downloads(
         earlier = {table: inputs[table].where(retrieved_before(new_since)) for table, _ in DOWNLOAD_TABLES.values()}
         store_scores(inputs.replace(**earlier), store)
     old = _score_state(store, "old")
-    arrived = downloads_of(inputs).where(~retrieved_before(new_since))
-    updated = materialize(arrived.selectExpr(*RECORD, "true AS updated").distinct(), "updated-records")
+    updated = materialize(updated_records(inputs, new_since), "updated-records")
     refresh_scores(inputs, store, updated)
     action = "CASE WHEN new_score IS NULL THEN 'deleted' WHEN updated THEN 'refreshed' ELSE 'kept' END AS action"
     compared = [f"{side}_{name}" for side in ("old", "new") for name in ("n_points", "nse", "score")]

@@ -16,7 +16,7 @@ from gaugeline.session import materialize
 from gaugeline.sinks.store import RunStore
 from gaugeline.sources.tables import SCHEMAS, Inputs
 from tests import properties
-from tests.plans import carries_line, counted_scans, plan_nodes, scan_metric
+from tests.plans import carries_line, counted_scans, is_scan, plan_nodes, scan_metric
 from tests.support import assert_same_rows, frame, local
 
 
@@ -150,3 +150,12 @@ def test_distinct_times_are_counted_without_shuffling_a_row_for_each(spark):
     assert profiles.collect() == [("/f", 605, 1, 602, 0, 35_940_000_000, 1)]
     shuffles = (node for node in plan_nodes(profiles, as_run=True) if node.nodeName() == "Exchange")
     assert sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles) < 60
+
+
+def test_updated_records_are_found_without_reading_times_or_values(spark, basin_dir):
+    inputs = Inputs(spark, basin_dir)
+    updated = incremental.updated_records(inputs, incremental.FIRST_LOAD_END)
+    read = {name for scan in filter(is_scan, plan_nodes(updated)) for name in scan.schema().fieldNames()}
+    assert read == {"station_id", "retrieved_at"}
+    arrived = Validation(inputs).downloads.where("year(retrieved_at) >= 2021")
+    assert set(updated.drop("updated").collect()) == set(arrived.select("station_id", "variable").collect())
