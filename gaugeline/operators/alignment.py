@@ -11,9 +11,16 @@ from gaugeline.functions.clock import DAY, MINUTE, floor_to
 from gaugeline.functions.columns import exprs, with_computed
 from gaugeline.operators.interpolation import SEARCHED_PACK, interpolate_in_packs, with_borders
 from gaugeline.operators.metrics import block_moments, merged_moments, with_metrics
-from gaugeline.operators.packing import unpacked
+from gaugeline.operators.packing import abridged, unabridged, unpacked
 from gaugeline.operators.skew import join_in_period, marked_near
-from gaugeline.operators.solver_files import gauged_cells, gauged_steps, labels_in
+from gaugeline.operators.solver_files import (
+    FILE_STRETCH,
+    for_each_stretch,
+    gauged_cells,
+    gauged_steps,
+    labels_in,
+    steps_by_stretch,
+)
 from gaugeline.session import broadcast_series, built_once, concurrently, materialize, partitioned, rows_per_block
 from gaugeline.variables import RECORD, SERIES, SERIES_NO, WATERLEVEL
 
@@ -58,38 +65,49 @@ def comparison_series(matches: DataFrame, sources: DataFrame, profiles: DataFram
     )
 
 
-def simulated_packs(lines: DataFrame, series: DataFrame, broadcast: bool, value_count: int = 0) -> DataFrame:
+def simulated_packs(
+    lines: DataFrame, series: DataFrame, broadcast: bool, value_count: int = 0, stretch_length: int = DAY
+) -> DataFrame:
     """The readable values of stored series, in packs of consecutive times that each lie within one ``block``.
 
     A file's time steps are shuffled and sorted once, with all their gauged cells in one row, and only then dealt out
     to the series. So no shuffle has a row for each value. An estimate of the ``value_count`` bounds each task's share.
+    Without a ``broadcast`` a line does not know its block, and goes by its stretch of ``stretch_length`` instead.
     """
-    series = series.where("position IS NOT NULL AND time_steps > 0")
-    files = series.groupBy("file_path", "start_t", "block_length").agg(
+    series, size = series.where("position IS NOT NULL AND time_steps > 0"), value_count * _VALUE_BYTES
+    files = series.groupBy("file_path", "start_t", "end_t", "block_length").agg(
         *exprs(file_no="min(series_no)", positions="sort_array(collect_set(position))")
     )
-    in_order = "OVER (PARTITION BY file_no, block ORDER BY t, line_no DESC)"
-    stretches = (
-        gauged_steps(lines, files, broadcast)
-        .selectExpr("file_no", _BLOCK, "t", "line_no", "`values`")
-        .transform(partitioned, *_FILE_BLOCK, size=value_count * _VALUE_BYTES)
-        .select("*", *exprs(prev_t=f"lag(t) {in_order}", pack_no=f"(row_number() {in_order} - 1) DIV {SEARCHED_PACK}"))
-        .where("t IS DISTINCT FROM prev_t")
-        .groupBy(*_FILE_BLOCK, "pack_no")
-        .agg(F.sort_array(F.collect_list(F.struct("t", "values"))).alias("steps"))
-    )
     in_file = exprs(
         file_no="min(series_no) OVER (PARTITION BY file_path)",
         slot="dense_rank() OVER (PARTITION BY file_path ORDER BY position) - 1",
+        is_divided=_IS_DIVIDED,
     )
-    # Repeated for each block, the series go to where their steps already lie.
-    slots = series.select("*", *in_file).selectExpr("*", _EVERY_BLOCK).hint("shuffle_hash")
-    own = "transform(steps, step -> named_struct('t', step.t, 'value', step.`values`[slot]))"
-    points = F.expr(f"filter({own}, point -> point.value IS NOT NULL)")
+    # Repeated for each block or stretch, the series go to where their steps already lie.
+    if broadcast:
+        place, slots = _FILE_BLOCK, series.select("*", *in_file).selectExpr("*", _EVERY_BLOCK)
+        steps = partitioned(gauged_steps(lines, files, broadcast).selectExpr("*", _BLOCK), *place, size=size)
+    else:
+        place, slots = FILE_STRETCH, for_each_stretch(series.select("*", *in_file), stretch_length)
+        steps = steps_by_stretch(lines, files, stretch_length, size).selectExpr("*", _BLOCK)
+    together = list(dict.fromkeys([*_FILE_BLOCK, *place]))
+    in_order = f"OVER (PARTITION BY {', '.join(together)} ORDER BY t, line_no DESC)"
+    numbered = exprs(prev_t=f"lag(t) {in_order}", pack_no=f"(row_number() {in_order} - 1) DIV {SEARCHED_PACK}")
+    gathered = (
+        steps.select(*together, "t", "values", *numbered)
+        .where("t IS DISTINCT FROM prev_t")
+        .groupBy(*together, "pack_no")
+        .agg(F.sort_array(F.collect_list(F.struct("t", "values"))).alias("steps"))
+        .select(*together, *exprs(times="steps.t", cells="steps.`values`"))
+        .join(slots.select(*place, *SERIES, *SERIES_NO, "slot", "is_divided").hint("shuffle_hash"), place)
+    )
+    # No value is NaN, so the search is null just where a cell was unreadable. Other packs need no filtering.
+    readable = "if(array_contains(own, double('nan')) IS NULL, filter({0}, (kept, at) -> own[at] IS NOT NULL), {0})"
+    points = exprs(t=readable.format("times"), value=readable.format("own"))
     return (
-        with_computed(stretches.join(slots, _FILE_BLOCK), points=points)
-        .where("size(points) > 0")
-        .select(*SERIES, *SERIES_NO, "block", *exprs(t="points.t", value="points.value", is_divided=_IS_DIVIDED))
+        with_computed(gathered, own=F.expr("transform(cells, step -> step[slot])"))
+        .where("array_max(own) IS NOT NULL")
+        .select(*SERIES, *SERIES_NO, "block", *points, "is_divided")
     )
 
 
@@ -135,7 +153,8 @@ class Alignment:
         """The ``simulated`` values in packs of consecutive times."""
         if self.stored_packs is not None:
             return self.stored_packs
-        return simulated_packs(self.lines, self.series, self._has_few_series, self.step_count)
+        stretch_length = max(DAY, self._extent.shortest_block or 0)
+        return simulated_packs(self.lines, self.series, self._has_few_series, self.step_count, stretch_length)
 
     def simulated_at(self, probes: DataFrame) -> DataFrame:
         """Add ``block`` and the interpolated ``sim`` to rows with ``t`` and the columns ``ON_TIME_AXIS``."""
@@ -170,12 +189,14 @@ class Alignment:
     def stored(self) -> "Alignment":
         """Read the raw tables once, now, for a job that needs the values themselves as well as the pairs."""
         packs, observed = concurrently(
-            self.series.sparkSession,
-            lambda: materialize(self.packs, "simulated"),
-            lambda: materialize(self.observed, "observed"),
+            self.series.sparkSession, self._store_packs, lambda: materialize(self.observed, "observed")
         )
         return replace(self, stored_packs=packs, stored_observed=observed)
 
+    def _store_packs(self) -> DataFrame:
+        stored = materialize(self.packs.withColumn("t", abridged("t")), "simulated")
+        return stored.withColumn("t", unabridged("t", "value"))
+
     def _cells(self, restarted: bool) -> DataFrame:
         series = self.series.where("position IS NOT NULL").where(F.expr(_IS_RESTARTED) == restarted)
         picks = series.select(*SERIES, *ON_TIME_AXIS, "file_path", "position")
@@ -194,7 +215,7 @@ class Alignment:
         """What decides the plan: the series and their steps, and whether any has several blocks or repeated times."""
         divided, restarted = f"bool_or({_IS_DIVIDED})", f"bool_or({_IS_RESTARTED})"
         facts = exprs(series="count(*)", steps="sum(time_steps)", any_divided=divided, any_restarted=restarted)
-        return self.series.agg(*facts).first()
+        return self.series.agg(*facts, *exprs(shortest_block="min(block_length)")).first()
 
     @built_once
     def _knots(self) -> DataFrame:
@@ -202,6 +223,6 @@ class Alignment:
         if not self._extent.any_divided:
             return self.packs
         # Borders and blocks both need the values, and must not each read the solver's text for them.
-        knots = self.packs if self.stored_packs is not None else materialize(self.packs, "simulated")
+        knots = self.packs if self.stored_packs is not None else self._store_packs()
         blocks = self.series.where(_IS_DIVIDED).selectExpr(*SERIES_NO, _EVERY_BLOCK)
         return with_borders(knots, blocks, SERIES_NO, divided=knots.where("is_divided"))

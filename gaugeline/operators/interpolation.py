@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import exprs
-from gaugeline.operators.packing import is_packed, unpacked
+from gaugeline.operators.packing import abridged, is_packed, unabridged, unpacked
 from gaugeline.session import partitioned
 
 # A knot's share of a task's memory, with an allowance for the probes around it.
@@ -97,10 +97,12 @@ def interpolate_in_packs(
         beyond_t=f"lead(knot_t) {packs_first}",
         beyond_value=f"lead(value) {packs_first}",
     )
+    first_knot = exprs(t="t[0]", knot_t="t[0]", value="value[0]")
     placed = (
-        packs.select(*keys, "block", *exprs(t="t[0]", knot_t="t[0]", value="value[0]", pack_t="t", pack_value="value"))
+        packs.select(*keys, "block", *first_knot, abridged("t").alias("pack_t"), F.col("value").alias("pack_value"))
         .unionByName(probes, allowMissingColumns=True)
         .transform(partitioned, *keys, "block", size=knot_count * _KNOT_BYTES)
+        .withColumn("pack_t", unabridged("pack_t", "pack_value"))
         .select("*", *neighbours, F.lit(0).alias("place"))
         .where("value IS NULL AND times IS NOT NULL AND (t <= element_at(times, -1) OR beyond_t IS NOT NULL)")
     )

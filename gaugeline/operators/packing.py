@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -79,6 +79,21 @@ def merged(packs: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _evenly_spaced(times: str, count: str) -> str:
+    first, step = f"get({times}, 0)", f"(get({times}, 1) - get({times}, 0))"
+    return f"sequence({first}, {first} + {step} * ({count} - 1), {step})"
+
+
+def abridged(times: str) -> Column:
+    """A pack's times as they are shuffled or stored: if they are evenly spaced, the first two stand for all."""
+    return F.expr(f"if({times} = {_evenly_spaced(times, f'size({times})')}, slice({times}, 1, 2), {times})")
+
+
+def unabridged(times: str, values: str) -> Column:
+    """Restore ``abridged`` times, one for each of the pack's values."""
+    return F.expr(f"if(size({times}) < size({values}), {_evenly_spaced(times, f'size({values})')}, {times})")
+
+
 def unpacked(packs: DataFrame) -> DataFrame:
     """One row per point, with the same columns and the same partitioning."""
     arrays = _arrays(packs)

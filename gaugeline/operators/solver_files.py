@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import DAY, HOUR, MINUTE, floor_to
+from gaugeline.functions.clock import DAY, HOUR, MINUTE, floor_to, periods_between
 from gaugeline.functions.columns import exprs, with_computed
 from gaugeline.functions.parsing import number, numbers, solver_time, stripped
 from gaugeline.functions.paths import folder_of, resolved
@@ -18,8 +18,11 @@ from gaugeline.operators.ranking import first_rows
 from gaugeline.operators.skew import salted_join
 from gaugeline.session import bytes_per_slice, materialize, partitioned
 
+FILE_STRETCH = ["stretch", "file_path"]
+
 _FILE_SLICE = ["slice", "file_path"]
 _CELLS = "split(line, ',') AS cells"
+_OWN_VALUES = "transform(slots, slot -> get(passed, slot)) AS `values`"
 # How many times the bytes of its text a line takes in memory, and its cells once they are numbers.
 _EXPANSION = 3
 _PICKS_PER_LIST = 1024
@@ -149,8 +152,8 @@ def _listed_steps(lines: DataFrame, files: DataFrame) -> DataFrame:
     return steps.withColumn("values", numbers(picked))
 
 
-def _likely_steps(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Shuffle only the cells that pass a filter of the files, which also tells each file where among them its own are.
+def _thinned(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The time steps with the cells that ``passed`` a filter of the files, and the files with their ``slots`` in these.
 
     The position of TIME stands for the file, so a line that is cut short stays and can overrule an earlier one.
     """
@@ -162,9 +165,11 @@ def _likely_steps(lines: DataFrame, files: DataFrame) -> DataFrame:
     passing = F.expr(f"filter(sequence(0, array_max(positions)), place -> {passes})")
     slots = "transform(positions, place -> int(array_position(passing, place)) - 1) AS slots"
     masked = with_computed(wanted.with_mask(files, "array_max(positions)"), passing=passing)
-    located = masked.selectExpr(*files.columns, slots).hint("shuffle_hash")
-    joined = salted_join(thinned, located, ["file_path"], spread_by="day")
-    return joined.withColumn("values", F.expr("transform(slots, slot -> get(passed, slot))"))
+    return thinned, masked.selectExpr(*files.columns, slots).hint("shuffle_hash")
+
+
+def _likely_steps(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return salted_join(*_thinned(lines, files), ["file_path"], spread_by="day").selectExpr("*", _OWN_VALUES)
 
 
 def gauged_steps(lines: DataFrame, files: DataFrame, broadcast: bool) -> DataFrame:
@@ -178,6 +183,23 @@ def gauged_steps(lines: DataFrame, files: DataFrame, broadcast: bool) -> DataFra
     return steps.select(*files.columns, "line_no", "t", "values")
 
 
+def for_each_stretch(rows: DataFrame, length: int) -> DataFrame:
+    """Repeat rows for every ``stretch`` of time, of the given length, from their ``start_t`` to their ``end_t``."""
+    return rows.withColumn("stretch", F.explode(periods_between("start_t", "end_t", length)))
+
+
+def steps_by_stretch(lines: DataFrame, files: DataFrame, length: int, size: int = 0) -> DataFrame:
+    """The ``gauged_steps`` of files with ``start_t`` and ``end_t``, partitioned by ``FILE_STRETCH`` with no broadcast.
+
+    A line alone tells its stretch, so the shuffle that brings a step to its file also brings it to its neighbours in
+    time. The ``size`` that the steps take in memory bounds each task's share.
+    """
+    thinned, located = _thinned(lines, files)
+    steps = partitioned(thinned.withColumn("stretch", floor_to("t", length)), *FILE_STRETCH, size=size)
+    joined = steps.join(for_each_stretch(located, length), FILE_STRETCH)
+    return joined.selectExpr(*files.columns, "stretch", "line_no", "t", _OWN_VALUES)
+
+
 def gauged_cells(lines: DataFrame, picks: DataFrame, broadcast: bool) -> DataFrame:
     """The ``gauged_steps`` of picks (``file_path``, ``position``), as one row with a ``value`` per pick and step."""
     list_no = f"row_number() OVER (PARTITION BY file_path ORDER BY position) DIV {_PICKS_PER_LIST} AS list_no"

@@ -5,9 +5,9 @@ import pytest
 
 from gaugeline.operators.alignment import simulated_packs
 from gaugeline.operators.interpolation import SEARCHED_PACK, interpolate, interpolate_in_packs
-from gaugeline.operators.packing import merged, packed, unpacked
+from gaugeline.operators.packing import abridged, merged, packed, unabridged, unpacked
 from gaugeline.plans.publishing import RESULT_TABLES
-from gaugeline.plans.validation import IllustratedValidation
+from gaugeline.plans.validation import IllustratedValidation, Validation
 from gaugeline.session import partitioned
 from gaugeline.sinks.geopackage import write_layer_packages
 from gaugeline.sources.tables import SCHEMAS, Inputs
@@ -90,3 +90,18 @@ def test_a_layer_file_of_few_points_is_small(spark, tmp_path):
     layers = frame(spark, [(1, name, "s", 135.0, 35.0, "EPSG:4326") for name in "ab"], layout)
     write_layer_packages(frame(spark, [(1, "run")], "run_id long, folder string"), layers, str(tmp_path))
     assert (tmp_path / "run/matched_stations.gpkg").stat().st_size < 45_000
+
+
+def test_evenly_spaced_times_are_abridged_and_all_times_come_back(spark):
+    times = [[5], [5, 9], [-10, 0, 10, 20], [0, 10, 15, 30], [0, 1, 9 * 10**15], list(range(0, 640, 10))]
+    packs = frame(spark, [(t, [0.0] * len(t)) for t in times], "t array<long>, value array<double>")
+    brief = packs.withColumn("t", abridged("t"))
+    assert [len(row.t) for row in brief.collect()] == [1, 2, 2, 4, 3, 2]
+    assert [t for (t,) in brief.select(unabridged("t", "value")).collect()] == times
+
+
+def test_without_a_broadcast_time_steps_are_shuffled_once(strained_spark, basin_dir):
+    alignment = Validation(Inputs(strained_spark, basin_dir)).alignment
+    shuffles = (node for node in plan_nodes(alignment.packs) if node.nodeName() == "Exchange")
+    assert sum("line_no" in list(node.schema().fieldNames()) for node in shuffles) == 1
+    assert_same_rows(unpacked(alignment.packs).drop("is_divided"), alignment.simulated)
