@@ -154,7 +154,7 @@ class Validation:
 
         Downloads are reduced to readings before they are repeated for each run.
         """
-        return self._aligned(self.series, lambda: self._screen(self.alignment, self.downloads))
+        return self._aligned(self.series, lambda: self._near_downloads)
 
     @property
     def pairs(self) -> DataFrame:
@@ -168,7 +168,11 @@ class Validation:
     def _aligned(self, series: DataFrame, downloads: Callable[[], DataFrame]) -> Alignment:
         if self._snapshot:
             return Alignment(series, self.lines, lambda: self._snapshot.readings)
-        return Alignment(series, self.lines, lambda: readings_by_span(downloads()))
+        return Alignment(series, self.lines, lambda: readings_by_span(downloads()), load_records=downloads)
+
+    @built_once
+    def _near_downloads(self) -> DataFrame:
+        return self._screen(self.alignment, self.downloads)
 
     @staticmethod
     def _screen(alignment: Alignment, downloads: DataFrame) -> DataFrame:
