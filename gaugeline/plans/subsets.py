@@ -6,6 +6,7 @@ many and however scattered the keys are. Within those parts, and in a plain tabl
 other rows where they are read. None of this changes a result.
 """
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -30,6 +31,8 @@ CLUSTERING = {
 }
 _IN_PARTS = ("solver_lines", "cross_sections", "obs_levels", "obs_discharges")
 _LISTED_KEYS = 2000
+# About how many scans of the tables cost as much as sorting and copying them.
+_SCANS_PER_CLUSTERING = 6
 
 
 def _covering(keys: DataFrame) -> Column:
@@ -60,7 +63,8 @@ def narrowed(inputs: Inputs, runs: DataFrame) -> Inputs:
 
     def simulated() -> dict[str, DataFrame]:
         tables = with_keys(inputs, run_files(runs).select("file_path"), "solver_lines")
-        catalogs = catalog_pointers(tables["solver_lines"]).select("catalog_path")
+        # The keys are read several times, and each time would be a scan of the solver's text.
+        catalogs = materialize(catalog_pointers(tables["solver_lines"]).select("catalog_path").distinct(), "catalogs")
         return tables | with_keys(inputs, catalogs, "cross_sections")
 
     stations = inputs["stations"].join(runs, "water_system", "left_semi").select("station_id")
@@ -93,3 +97,24 @@ def clustered(inputs: Inputs, folder: str | None = None) -> Inputs:
     folder = folder or scratch_folder(inputs.spark, "clustered")
     concurrently(inputs.spark, *(partial(cluster_table, inputs, table, folder) for table in CLUSTERING))
     return Inputs(inputs.spark, folder)
+
+
+class Archive:
+    """Static tables that serve batch after batch of runs, when nobody knows how many batches will come.
+
+    A few large batches touch every part of a clustered table, and gain nothing from it. So the tables are scanned
+    where they lie until that has cost about as much as clustering them, and are clustered for all later batches.
+    """
+
+    def __init__(self, inputs: Inputs):
+        self._inputs = inputs
+        # Made here, the folder outlasts the scratch space of the batch that fills it.
+        self._folder = scratch_folder(inputs.spark, "clustered")
+        self._batches = 0
+
+    def narrowed(self, runs: DataFrame) -> Inputs:
+        """The tables ``narrowed`` to the next batch of runs."""
+        if self._batches == _SCANS_PER_CLUSTERING:
+            self._inputs = clustered(self._inputs, f"{self._folder}/{uuid.uuid4().hex}")
+        self._batches += 1
+        return narrowed(self._inputs, runs)

@@ -8,7 +8,7 @@ from gaugeline.functions.columns import exprs
 from gaugeline.operators import solver_files
 from gaugeline.operators.ordered import peak
 from gaugeline.plans.publishing import RESULT_TABLES
-from gaugeline.plans.subsets import clustered, narrowed
+from gaugeline.plans.subsets import Archive
 from gaugeline.plans.validation import Validation
 from gaugeline.session import materialize
 from gaugeline.sinks.store import RunStore, Store
@@ -20,17 +20,17 @@ from gaugeline.variables import SOLVER_COLUMN
 class LiveValidation(LiveTable):
     """The outcome and scores of every run whose configuration has arrived; the other inputs are static.
 
-    They are clustered once at the start, so that a batch reads only the files and stations of its own runs.
+    A stream that lasts has them clustered once, so that a batch reads only the files and stations of its own runs.
     """
 
     def __init__(self, inputs: Inputs, root: str | None = None):
         super().__init__(inputs.spark, root)
         no_runs_yet = self.spark.createDataFrame([], SCHEMAS["model_runs"]).limit(0)
-        self._archive = clustered(inputs.replace(model_runs=no_runs_yet))
+        self._archive = Archive(inputs.replace(model_runs=no_runs_yet))
         self.store = RunStore(self.spark, f"{self.root}/runs")
 
     def absorb(self, batch: DataFrame) -> None:
-        validation = Validation(narrowed(self._archive, materialize(batch, "arrived-runs")))
+        validation = Validation(self._archive.narrowed(materialize(batch, "arrived-runs")))
         self.store.replace(validation.outcomes, scores=RESULT_TABLES["scores"](validation))
 
     def current(self) -> DataFrame:

@@ -12,9 +12,10 @@ from gaugeline.plans import incremental, subsets
 from gaugeline.plans.comparison import validate
 from gaugeline.plans.ingest import ingest_solver_output
 from gaugeline.plans.validation import Validation
-from gaugeline.session import materialize
+from gaugeline.session import materialize, scratch_scope
 from gaugeline.sinks.store import RunStore
 from gaugeline.sources.tables import SCHEMAS, Inputs
+from gaugeline.streaming.solver import LiveValidation
 from tests import properties
 from tests.plans import carries_line, counted_scans, is_scan, plan_nodes, scan_metric
 from tests.support import assert_same_rows, frame, local
@@ -159,3 +160,20 @@ def test_updated_records_are_found_without_reading_times_or_values(spark, basin_
     assert read == {"station_id", "retrieved_at"}
     arrived = Validation(inputs).downloads.where("year(retrieved_at) >= 2021")
     assert set(updated.drop("updated").collect()) == set(arrived.select("station_id", "variable").collect())
+
+
+def test_a_live_validation_copies_no_table_before_its_first_batch(spark, basin_dir):
+    with counted_scans() as scans:
+        LiveValidation(Inputs(spark, basin_dir))
+    assert not scans
+
+
+def test_an_archive_is_clustered_once_when_batches_keep_coming(spark, basin_dir, monkeypatch):
+    monkeypatch.setattr(subsets, "narrowed", lambda tables, runs: tables)
+    inputs, used = Inputs(spark, basin_dir), []
+    archive = subsets.Archive(inputs)
+    for _ in range(10):
+        with scratch_scope():
+            used.append(archive.narrowed(inputs["model_runs"]))
+    assert used == [inputs] * 6 + [used[-1]] * 4 and used[-1].parts("solver_lines")
+    assert_same_rows(used[-1]["solver_lines"], inputs["solver_lines"])
