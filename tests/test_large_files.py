@@ -1,6 +1,8 @@
 """Large files are written and read without one task holding their records. The records are made up."""
 
+from gaugeline.session import shuffle_tasks
 from gaugeline.sinks import files
+from gaugeline.sources.raw_files import read_contents
 from gaugeline.sources.strict_csv import scan_csv
 from tests.support import frame
 
@@ -30,3 +32,13 @@ def test_more_text_is_read_by_more_tasks(spark, tmp_path):
     (tmp_path / "large.csv").write_text("a,b\n" + "1,2\n" * 25_000)
     scan = scan_csv(frame(session, [("/large.csv", ["a"])], "file_path string, required array<string>"), str(tmp_path))
     assert scan.records(["a"]).rdd.getNumPartitions() > 100
+
+
+def test_many_small_files_are_opened_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", shuffle_tasks(spark))
+    for number in range(200):
+        (tmp_path / str(number)).write_text("a")
+    contents = read_contents(session.range(200).selectExpr("'/' || id AS file_path"), str(tmp_path))
+    tasks = [task for (task,) in contents.selectExpr("spark_partition_id()").collect()]
+    assert len(tasks) == 200 and len(set(tasks)) >= 8
