@@ -125,6 +125,7 @@ class Alignment:
     stored_packs: DataFrame | None = None
     stored_observed: DataFrame | None = None
     load_records: Callable[[], DataFrame] | None = None
+    stored_extent: Row | None = None
 
     def marked_near(self, downloads: DataFrame) -> DataFrame:
         """Mark as ``is_near`` the downloads that a series may need, so that the rest of the archive is never sorted."""
@@ -187,12 +188,14 @@ class Alignment:
         """Add run, station and variable to rows that have only the series number."""
         return rows.join(self.series.select(*SERIES, *SERIES_NO), SERIES_NO)
 
-    def stored(self) -> "Alignment":
-        """Read the raw tables once, now, for a job that needs the values themselves as well as the pairs."""
-        packs, observed = concurrently(
-            self.series.sparkSession, self._store_packs, lambda: materialize(self.observed, "observed")
-        )
-        return replace(self, stored_packs=packs, stored_observed=observed)
+    def stored(self, store_observed: Callable[[], DataFrame] | None = None) -> "Alignment":
+        """Read the raw tables once, now, for a job that needs the values themselves as well as the pairs.
+
+        A job that stores the ``observed`` values anyway passes the function that does so and returns them.
+        """
+        store_observed = store_observed or (lambda: materialize(self.observed, "observed"))
+        packs, observed = concurrently(self.series.sparkSession, self._store_packs, store_observed)
+        return replace(self, stored_packs=packs, stored_observed=observed, stored_extent=self._extent)
 
     def _interpolated(self, knots: DataFrame, probes: DataFrame) -> DataFrame:
         in_blocks = probes.selectExpr("*", _BLOCK)
@@ -218,6 +221,8 @@ class Alignment:
     @built_once
     def _extent(self) -> Row:
         """What decides the plan: the series and their steps, and whether any has several blocks or repeated times."""
+        if self.stored_extent is not None:
+            return self.stored_extent
         divided, restarted = f"bool_or({_IS_DIVIDED})", f"bool_or({_IS_RESTARTED})"
         facts = exprs(series="count(*)", steps="sum(time_steps)", any_divided=divided, any_restarted=restarted)
         return self.series.agg(*facts, *exprs(shortest_block="min(block_length)")).first()

@@ -67,9 +67,13 @@ def header_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def timed_lines(lines: DataFrame) -> DataFrame:
-    """The lines below the header with their ``t`` and ``day``, both null where a line is not a time step."""
-    body = with_computed(lines.where("line_no > 2"), seconds=number("substring_index(line, ',', 1)"))
+def timed_lines(lines: DataFrame, keep_all: bool = False) -> DataFrame:
+    """The lines below the header with their ``t`` and ``day``, both null where a line is not a time step.
+
+    With ``keep_all`` the other lines stay too, and the caller has to tell them apart by their ``line_no``.
+    """
+    kept = lines if keep_all else lines.where("line_no > 2")
+    body = with_computed(kept, seconds=number("substring_index(line, ',', 1)"))
     return with_computed(body, t=solver_time("seconds")).withColumn("day", floor_to("t", DAY)).drop("seconds")
 
 
@@ -116,22 +120,23 @@ def sliced_lines(lines: DataFrame) -> Sliced:
     return in_slices(timed_lines(lines))
 
 
-def file_profiles(timed: DataFrame) -> DataFrame:
+def file_profiles(timed: DataFrame, *more_keys: str) -> DataFrame:
     """Each file's line counts, its simulated period and the number of ``days`` on which it has time steps.
 
     The times of an hour that lie whole minutes apart are told apart by the bits of one word, and shuffled as one row.
+    Lines that differ in any ``more_keys`` are profiled apart.
     """
     in_first_minute = F.expr(f"t - pmod(t, {HOUR}L) + pmod(t, {MINUTE}L) AS in_first_minute")
     minutes = f"bit_or(shiftleft(1L, int(pmod(t, {HOUR}L) DIV {MINUTE})))"
     return (
-        timed.groupBy(in_first_minute, "day", "file_path")
+        timed.groupBy(in_first_minute, "day", "file_path", *more_keys)
         .agg(*exprs(line_count="count(*)", minutes=minutes, first_t="min(t)", last_t="max(t)"))
-        .groupBy("day", "file_path")
+        .groupBy("day", "file_path", *more_keys)
         .agg(
             *exprs(line_count="sum(line_count)", time_steps="coalesce(sum(bit_count(minutes)), 0)"),
             *exprs(first_t="min(first_t)", last_t="max(last_t)"),
         )
-        .groupBy("file_path")
+        .groupBy("file_path", *more_keys)
         .agg(
             *exprs(
                 data_lines="sum(if(day IS NULL, 0, line_count))",
@@ -145,6 +150,20 @@ def file_profiles(timed: DataFrame) -> DataFrame:
     )
 
 
+def file_outlines(lines: DataFrame) -> DataFrame:
+    """A few rows per file, from one pass, that give the same ``file_heads`` as its lines and also hold its profile.
+
+    The head lines stay. All lines below them become a single empty line 3.
+    """
+    folded = {"line": F.expr("if(line_no <= 2, line, '')"), "line_no": F.expr("if(line_no > 2, 3, line_no)")}
+    return file_profiles(timed_lines(lines, keep_all=True).withColumns(folded), *folded)
+
+
+def outlined_profiles(outlines: DataFrame) -> DataFrame:
+    """The ``file_profiles`` that ``file_outlines`` hold."""
+    return outlines.where("line_no > 2").drop("line", "line_no")
+
+
 def _listed_steps(lines: DataFrame, files: DataFrame) -> DataFrame:
     steps = timed_lines(lines.join(F.broadcast(files), "file_path")).where("t IS NOT NULL")
     # As a column of their own, the cells would be inlined and the line split once for each position.

@@ -55,6 +55,12 @@ def written_plans() -> Iterator[list]:
         yield nodes
 
 
+def scanned_tables(nodes: Iterable) -> Counter:
+    """How often each raw, intermediate or stored table is scanned, by its name."""
+    paths = (node.relation().location().rootPaths().head().toString() for node in nodes if is_scan(node))
+    return Counter(re.sub(r"(\.parquet|-[0-9a-f]{32}|/version=\d+)$", "", path).rpartition("/")[2] for path in paths)
+
+
 def shuffles_of_single_values(nodes: Iterable) -> list[str]:
     """The layout of each shuffle that has a row for every simulated value or drawn point."""
     layouts = (node.schema().catalogString() for node in nodes if node.nodeName() == "Exchange")
