@@ -4,13 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.operators import checks, solver_files
+from gaugeline.operators.packing import unpacked
 from gaugeline.plans.publishing import RESULT_TABLES, publish
-from gaugeline.plans.validation import IllustratedValidation, Validation
+from gaugeline.plans.reports import hydrograph_series
+from gaugeline.plans.validation import IllustratedValidation, SeriesValidation, Validation
 from gaugeline.sinks.csv_reports import CsvReport, write_csv_reports
 from gaugeline.sources.tables import SCHEMAS, Inputs
 from gaugeline.variables import SERIES
+from tests import basin
 from tests.plans import is_scan, plan_nodes, scanned_tables, written_plans
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, defined, frame
 
 ODD_LINES = [
     *(("/whole", no, text) for no, text in enumerate(["60", "120,1", "180,1", "180,2", "x", None, "90000,1"], start=1)),
@@ -75,3 +78,26 @@ def test_the_reports_of_one_table_scan_it_once(spark, tmp_path):
     assert scanned_tables(nodes) == {"rows": 1}
     texts = [(tmp_path / name).read_text("utf-8-sig").split() for name in ("one/all", "one/x", "two/x")]
     assert texts == [["station_id,kind", "a,y", "b,x", "b,x", "c,"], ["station_id", "b", "b"], ["station_id"]]
+
+
+def test_hydrographs_take_two_passes_over_the_solver_and_no_copy_of_its_values(spark, basin_dir):
+    with written_plans() as nodes:
+        lines = hydrograph_series(spark, basin_dir)
+    scans = scanned_tables(nodes)
+    assert scans["solver_lines"] == 2 and scans["stopped"] == 1
+    assert not any("value:array" in node.schema().catalogString() for node in filter(is_scan, nodes))
+    assert_same_rows(lines, defined("hydrograph_series", basin_dir))
+
+
+def test_repeated_and_missing_ids_neither_add_nor_lose_points(odd_inputs):
+    validation = SeriesValidation(odd_inputs)
+    values, stopped = validation.alignment, checks.stopped_variables(validation.checked_series)
+    curves = values.simulated.select(*SERIES, "t", "value").union(values.observed.select(*SERIES, "t", "obs"))
+    expected = curves.join(stopped, ["run_id", "variable"], "left_anti").select(curves.columns)
+    points = unpacked(validation.hydrograph_lines)
+    assert_same_rows(points.where("series_kind != 'level'").select(curves.columns), expected)
+    assert validation.hydrograph_sizes.agg(F.sum("points")).first()[0] >= points.count() > 0
+
+
+def test_empty_tables_have_no_hydrographs(spark, tmp_path):
+    assert hydrograph_series(spark, basin.write_tables(tmp_path, empty=True)).isEmpty()
