stream_running_scores: stop rereading readings that no score needs

Symptom: Every batch of stream_running_scores stored all its downloads and then scanned them three times, although most lie outside every simulated period.
Evidence: On 0.09 GB, 35.7M of the 52.1M rows read were stored arrivals and readings; two scans a batch only looked for the touched spans, and the solver lines were scanned five times.
Fix: A bounded filter of the simulated days thins each batch before its first shuffle, touched spans come from the store's own list, and heads and periods come from one pass. A live root therefore serves one set of simulations.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1911 -> 1211 s, shuffle 5.93 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 3.85 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 570 -> 342 MB; at 6 GB of input CPU 8781 -> 5366 s, shuffle 47.45 -> 19.91 GB, spill 9.03 -> 0.13 GB, read 40.66 -> 23.28 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 940 -> 747 MB; with hot keys, at 1 GB of input CPU 1336 -> 674 s, shuffle 3.29 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 2.49 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 537 -> 144 MB.

@@ -81,11 +81,13 @@ class ReadingStore:
 
     Withdrawals are stored too, which keeps an older download from reviving a reading. Merges may therefore
     come in any order and any number of times. Each ``derived`` table is computed from the readings of the
-    rewritten spans and committed together with them; it must keep ``span`` and ``station_id``.
+    rewritten spans and committed together with them; it must keep ``span`` and ``station_id``. ``with_units`` hands
+    it the stored list of these spans as well, so that it need not search the readings for them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, **derived: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, root: str, with_units: bool = False, **derived: Callable[..., DataFrame]):
         self.store = Store(spark, root, _UNIT)
+        self._with_units = with_units
         self._derived = derived
 
     def merge(
@@ -110,7 +112,8 @@ class ReadingStore:
             merged = arrived if is_first else _routed(arrived.unionByName(stored, allowMissingColumns=True))
             current = _readings(change.write("winners", merged))
             check_share()
-            change.write_all(self._derived, lambda table: self._derived[table](current))
+            given = (current, change.units) if self._with_units else (current,)
+            change.write_all(self._derived, lambda table: self._derived[table](*given))
         return Merge(change.units.where(f"span != {_QUARANTINE}"), _readings(stored), current)
 
     def winners(self) -> DataFrame:

@@ -10,16 +10,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import HOUR, SPAN, floor_to, periods_between, wall_clock
+from gaugeline.functions.clock import DAY, HOUR, SPAN, floor_to, periods_between, wall_clock
 from gaugeline.functions.columns import exprs
 from gaugeline.functions.grades import grade
 from gaugeline.operators.interpolation import borders, interpolate_in_blocks
+from gaugeline.operators.membership import KeyFilter
 from gaugeline.operators.metrics import block_moments, merged_moments, with_metrics
 from gaugeline.operators.observations import DOWNLOAD_TABLES, downloads_of, side_by_side
 from gaugeline.operators.ordered import partitioned_by_block, with_neighbours
 from gaugeline.operators.packing import packed
 from gaugeline.operators.stations import alert_stage, typed_stations
-from gaugeline.plans.validation import Validation
+from gaugeline.plans.validation import SeriesValidation, Validation
 from gaugeline.session import concurrently, materialize
 from gaugeline.sinks.readings import ReadingStore
 from gaugeline.sinks.store import Store, in_periods_of
@@ -141,7 +142,8 @@ class LiveScores(LiveTable):
     """The scores of finished simulations against the readings so far.
 
     A span stores the moments of its pairs. A batch aligns only the spans it touches and merges the
-    stored moments of their stations into new scores.
+    stored moments of their stations into new scores. A download for a day that no run simulates at its station can
+    never be paired and need not be stored, so a root serves one set of simulations.
     """
 
     def __init__(self, validation: Validation, root: str | None = None):
@@ -151,16 +153,18 @@ class LiveScores(LiveTable):
         packs = packed(self._in_spans(self._alignment.simulated), [*SERIES, *SERIES_NO, "block"])
         packs = materialize(packs.sortWithinPartitions("block"), "knots")
         self._knots = packs.unionByName(materialize(self._alignment.named(borders(packs, spans, SERIES_NO)), "borders"))
-        self.readings = ReadingStore(self.spark, f"{self.root}/readings", moments=self._moments)
+        days = validation.series.select(*RECORD, F.explode(periods_between("start_t", "end_t", DAY)).alias("day"))
+        self._simulated_days = KeyFilter.of(days, days.count())
+        self.readings = ReadingStore(self.spark, f"{self.root}/readings", with_units=True, moments=self._moments)
         self.scores = Store(self.spark, f"{self.root}/scores", ["station_id"])
 
     @staticmethod
     def _in_spans(rows: DataFrame) -> DataFrame:
         return rows.withColumn("block", floor_to("t", SPAN))
 
-    def _moments(self, readings: DataFrame) -> DataFrame:
-        touched = self._in_spans(readings).select(*RECORD, "block").distinct()
-        knots = self._knots.where(in_periods_of(touched, "block")).join(touched, [*RECORD, "block"], "left_semi")
+    def _moments(self, readings: DataFrame, units: DataFrame) -> DataFrame:
+        touched = units.selectExpr("station_id", "span AS block")
+        knots = self._knots.where(in_periods_of(touched, "block")).join(touched, touched.columns, "left_semi")
         of_batch = replace(self._alignment, load_readings=lambda: readings)
         observed = self._in_spans(of_batch.observed.select(*SERIES_NO, "t", "obs"))
         pairs = interpolate_in_blocks(knots, observed, SERIES_NO, "sim", self._alignment.step_count).drop("prev_t")
@@ -169,7 +173,8 @@ class LiveScores(LiveTable):
         return moments.withColumn("span", F.col("block"))
 
     def absorb(self, batch: DataFrame) -> None:
-        with self.scores.replacing(self.readings.merge(batch).units.select("station_id").distinct()) as change:
+        needed = batch.where(F.isnull("t") | self._simulated_days.may_hold(*RECORD, f"t - pmod(t, {DAY})"))
+        with self.scores.replacing(self.readings.merge(needed).units.select("station_id").distinct()) as change:
             spans = self.readings.store.read("moments").join(change.units, "station_id", "left_semi")
             scores = with_metrics(merged_moments(spans, SERIES)).select(
                 *SERIES, "n_points", "rmse_m", "bias_m", "nse", *grade(), wall_clock("last_t").alias("last_ts")
@@ -209,6 +214,6 @@ def stream_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the water levels into running scores of all simulations."""
-    validation = Validation.of(spark, data_dir, WATERLEVEL)
+    validation = SeriesValidation.of(spark, data_dir, WATERLEVEL)
     scores = LiveScores(validation).catch_up(_replayed_downloads(spark, data_dir, [WATERLEVEL]))
     return scores.drop("variable", "index_color")

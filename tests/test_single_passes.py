@@ -1,16 +1,20 @@
 """What several steps of a job need is read and computed once, with the same results. All odd rows are made up."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.operators import checks, solver_files
+from gaugeline.operators.observations import downloads_of
 from gaugeline.operators.packing import unpacked
 from gaugeline.plans.publishing import RESULT_TABLES, publish
 from gaugeline.plans.reports import hydrograph_series
 from gaugeline.plans.validation import IllustratedValidation, SeriesValidation, Validation
 from gaugeline.sinks.csv_reports import CsvReport, write_csv_reports
 from gaugeline.sources.tables import SCHEMAS, Inputs
-from gaugeline.variables import SERIES
+from gaugeline.streaming.gauges import LiveScores
+from gaugeline.variables import SERIES, WATERLEVEL
 from tests import basin
 from tests.plans import is_scan, plan_nodes, scanned_tables, written_plans
 from tests.support import assert_same_rows, defined, frame
@@ -101,3 +105,26 @@ def test_repeated_and_missing_ids_neither_add_nor_lose_points(odd_inputs):
 
 def test_empty_tables_have_no_hydrographs(spark, tmp_path):
     assert hydrograph_series(spark, basin.write_tables(tmp_path, empty=True)).isEmpty()
+
+
+def test_live_scores_store_only_simulated_days_and_read_them_once_a_batch(spark, basin_dir):
+    def absorb(year: int, *downloads: tuple) -> list:
+        raw = frame(spark, [(*row, None, False, datetime(year, 1, 1)) for row in downloads], SCHEMAS["obs_levels"])
+        live.absorb(downloads_of(Inputs(spark, obs_levels=raw), [WATERLEVEL]))
+        return live.current().select("station_id", "n_points").collect()
+
+    inputs = Inputs(spark, basin_dir)
+    one_run = inputs.replace(model_runs=inputs["model_runs"].where("run_id = 1"))
+    live = LiveScores(SeriesValidation(one_run, [WATERLEVEL]))
+    paired = [("001", time, "1") for time in ("2021-03-13 08:00", "2021-03-14 00:00", "2021-03-15 04:00")]
+    far = [("001", f"{year}-03-14 00:00", "1") for year in range(1960, 2020)]
+    odd = [(None, "2021-03-14 00:00", "1"), ("001", None, "1"), ("001", "", "1"), ("001", "noon", "1")]
+    with written_plans() as nodes:
+        assert absorb(2022, *paired, *paired, *far, *odd) == [("001", 3)]
+    # The first batch also scans its readings for the units of the new store.
+    assert scanned_tables(nodes)["winners"] == 2 and live.readings.readings().count() < len(far) / 4
+    assert [row.datetime for row in live.readings.quarantined().collect()] == ["noon"]
+    assert absorb(2023) == [("001", 3)]
+    assert absorb(2024, ("001", "2021-03-14 00:00", None)) == [("001", 2)]
+    assert absorb(2021, *paired, *far) == [("001", 2)]
+    assert absorb(2025, *((station, time, None) for station, time, _ in paired)) == []
